@@ -7,7 +7,7 @@ stands for the nearest double, and negative zero is zero. ``NaN`` and all other
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,21 +21,22 @@ def double_sql(number: float) -> str:
     return f"double('{float(number)!r}')"
 
 
-def is_finite(column: str) -> Column:
-    """False for NaN and the infinities, null for null."""
-    return F.expr(f"abs({column}) < double('inf')")
+def is_finite(column: str) -> str:
+    """SQL that is false for NaN and the infinities, and null for null."""
+    return f"(abs({column}) < double('inf'))"
 
 
-def epoch_microseconds(column: str) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a zoneless timestamp, whatever the session's time zone."""
-    return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.000001' SECOND")
+def epoch_microseconds(column: str) -> str:
+    """SQL for the microseconds from 1970-01-01 00:00 to a zoneless timestamp, whatever the session's time zone."""
+    return f"(({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.000001' SECOND)"
 
 
 def with_number(rows: DataFrame, column: str = "value", name: str = "value", *, infinite: bool = False) -> DataFrame:
     """Add ``name``: the finite number that ``column`` holds, else null. ``infinite`` admits the infinities too."""
     # Filters cannot sink below a generator, so later predicates never parse the text a second time.
     parsed = rows.withColumn(name, F.expr(f"explode(array(try_cast({quoted(column)} AS double) + 0D))"))
-    return parsed.withColumn(name, F.when(~F.isnan(name) if infinite else is_finite(name), F.expr(name)))
+    is_admitted = f"NOT isnan({name})" if infinite else is_finite(name)
+    return parsed.withColumn(name, F.expr(f"IF({is_admitted}, {name}, NULL)"))
 
 
 def finite_numbers(rows: DataFrame, column: str = "value", *keep: str) -> DataFrame:

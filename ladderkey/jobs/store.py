@@ -51,7 +51,7 @@ def write_sorted_codes(store: DataFrame, path: str, rows_per_file: int = ROWS_PE
         F.expr("max(code) AS greatest_code"),
     )
     write_table(index, f"{path}/index")
-    unsorted = store.where(F.expr("key_id IS NULL OR code IS NULL") | ~is_finite("code"))
+    unsorted = store.where(f"key_id IS NULL OR code IS NULL OR NOT {is_finite('code')}")
     write_table(unsorted.withColumn("reason", F.expr("IF(key_id IS NULL, 'no_key', 'no_finite_code')")), f"{path}/set_aside")
     return written
 

@@ -45,7 +45,7 @@ def store_split_tree(numbers: DataFrame, threshold: int, path: str) -> DataFrame
 def cut_tree(tree: DataFrame, threshold: int) -> Sized:
     """The buckets that splitting at a greater ``threshold`` gives, from a stored tree alone, ready to be scaled."""
     is_bucket = f"(points <= {threshold} OR split_id IS NULL) AND coalesce(parent_points > {threshold}, true)"
-    buckets, measured = materialize_measured(tree.where(is_bucket), buckets="count(*)", largest="max(points)")
+    buckets, measured = materialize_measured(tree.where(is_bucket), largest="max(points)")
     if measured["largest"] > threshold:
         raise UnusableInput(f"the stored tree stops at buckets of {measured['largest']} points")
-    return Sized(buckets.withColumns(end_point_line()), measured["buckets"])
+    return Sized(buckets.withColumns(end_point_line()), measured["row_count"])

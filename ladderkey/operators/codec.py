@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ VALUE_RANGE = ("bucket.min_value", "bucket.max_value")
 CODE_RANGE = ("bucket.min_encrypted_value", "bucket.max_encrypted_value")
 
 
+class Ends(NamedTuple):
+    """The upper bounds of a key's buckets as ``IntervalIndex`` takes them, where they are in memory already."""
+
+    values: pa.Table | None = None
+    codes: pa.Table | None = None
+
+
 class Key:
     """The buckets of one key, or of several that the columns ``by`` tell apart.
 
@@ -24,17 +33,19 @@ class Key:
     broadcast, so that the table is never shuffled; a large one is joined by a shuffle.
     """
 
-    def __init__(self, buckets: Sized, by: Sequence[str] = (), number: str = "bucket_id"):
+    def __init__(
+        self, buckets: Sized, by: Sequence[str] = (), number: str = "bucket_id", ends: Ends | None = None
+    ):
         self.buckets, self.by, self.number = buckets, by, number
+        self._ends = ends or Ends()
 
     @cached_property
     def _values(self) -> IntervalIndex:
-        return IntervalIndex(self.buckets, "min_value", "max_value", self.by)
+        return IntervalIndex(self.buckets, "min_value", "max_value", self.by, ends=self._ends.values)
 
     @cached_property
     def _codes(self) -> IntervalIndex:
-        rising = Sized(self.buckets.frame.where("min_encrypted_value < max_encrypted_value"), self.buckets.rows)
-        return IntervalIndex(rising, "min_encrypted_value", "max_encrypted_value", self.by)
+        return IntervalIndex(self.buckets, "min_encrypted_value", "max_encrypted_value", self.by, ends=self._ends.codes)
 
     def with_every_bucket(self, rows: DataFrame, value: str = "value", how: str = "inner") -> DataFrame:
         """One row per ``bucket`` that contains the number, so two on a shared bound."""
@@ -45,8 +56,11 @@ class Key:
         return self._values.join(rows, value, "bucket", "left", self._is_lowest(value, VALUE_RANGE))
 
     def with_every_code_bucket(self, rows: DataFrame, code: str = "code") -> DataFrame:
-        """One row per rising ``bucket`` whose encrypted range contains the code, or one with a null bucket."""
-        return self._codes.join(rows, code, "bucket", "left")
+        """Under a key of either mode, one row per rising ``bucket`` whose range holds the code, or one with null."""
+        rising = Sized(self.buckets.frame.where("min_encrypted_value < max_encrypted_value"), self.buckets.rows)
+        bounds = ("min_encrypted_value", "max_encrypted_value")
+        index = IntervalIndex(rising, *bounds, self.by, overlapping=True, ends=self._ends.codes)
+        return index.join(rows, code, "bucket", "left")
 
     def with_code_bucket(self, rows: DataFrame, code: str = "code") -> DataFrame:
         """Add the struct ``bucket`` that decodes the code under an order-preserving key, else null."""

@@ -37,8 +37,8 @@ class CompatKey:
         if buckets.rows > MAX_COMPAT_BUCKETS:
             raise UnusableInput(f"{buckets.rows} buckets are too many: raise the threshold or build a monotone key")
         scaled = scale_buckets(buckets).frame
-        self.scaled, measured = materialize_measured(scaled, buckets="count(*)", least="min(min_value)")
-        self.bucket_count, self.min_plaintext = measured["buckets"], measured["least"]
+        self.scaled, measured = materialize_measured(scaled, least="min(min_value)")
+        self.bucket_count, self.min_plaintext = measured["row_count"], measured["least"]
         curves = self.scaled.select("bucket_id", "min_value", "max_value", "quadratic_coefficient", "scale_factor")
         self._curves = Key(Sized(curves, self.bucket_count))
 

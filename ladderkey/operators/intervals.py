@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderkey.functions.numbers import is_finite
 from ladderkey.operators.joins import attach, join_sized
-from ladderkey.workspace import Sized
+from ladderkey.workspace import Sized, materialize_sized
 
 # A cell is divided further while more intervals than this end in it.
 CROWDED = 24
-# Each level divides the most crowded cells, at most this many, which bounds what is collected and broadcast.
-CELLS_PER_LEVEL = 250_000
 MAX_LEVELS = 6
+# The grid over up to this many intervals is fitted in memory, and that over more by aggregations.
+IN_MEMORY_ENDS = 500_000
+# A level divides only the most crowded cells, at most this many, which bounds what is broadcast.
+CELLS_PER_LEVEL = 250_000
+
+
+def group_cell(by: Sequence[str]) -> str:
+    """SQL for the cell that holds a whole group."""
+    return f"xxhash64({', '.join(['0', *by])})"
 
 
 class IntervalIndex:
@@ -25,63 +35,109 @@ class IntervalIndex:
     crowded cells are cut again the same way. An interval is listed under every cell it touches and a
     row lies in exactly one, so joining on the cell leaves a few candidates per row for the exact test.
     The grid decides only how fast the join is, never what it returns.
+
+    Intervals may share more than an end only if ``overlapping`` says so. A caller that has their
+    ``group_cell`` and upper ends in memory saves a job by passing these two columns as ``ends``.
     """
 
-    def __init__(self, intervals: Sized, low: str, high: str, by: Sequence[str] = ()):
+    def __init__(
+        self,
+        intervals: Sized,
+        low: str,
+        high: str,
+        by: Sequence[str] = (),
+        *,
+        overlapping: bool = False,
+        ends: pa.Table | None = None,
+    ):
         self._intervals, self._low, self._high, self._by = intervals, low, high, list(by)
-        self._levels: list[pa.Table] = []
-        ends = self._at_root(intervals.frame).selectExpr("_cell", f"{high} AS _end")
-        crowded = CROWDED if by else 0
-        while len(self._levels) < MAX_LEVELS and intervals.rows > crowded:
-            level = _crowded_cells(ends, crowded)
-            if not level.num_rows:
-                break
-            self._levels.append(level)
-            ends, crowded = _descend(ends, level, _slot("_end")), CROWDED
+        self._overlapping = overlapping
+        if ends is not None:
+            self._levels = list(_fit_in_memory(ends))
+        else:
+            frame = intervals.frame.selectExpr(f"{group_cell(by)} AS _cell", f"{high} AS _end")
+            is_small = intervals.rows <= IN_MEMORY_ENDS
+            self._levels = list(_fit_in_memory(frame.toArrow()) if is_small else _fit_by_aggregation(frame))
 
     def join(self, rows: DataFrame, x: str, name: str, how: str = "inner", where: str = "true") -> DataFrame:
         """Pair rows with the intervals of their group that contain ``x``; the interval's row is the struct ``name``.
 
         ``where`` is a further SQL condition on the pair. Null and NaN lie in no interval.
         """
-        low, high = f"{name}.{self._low}", f"{name}.{self._high}"
-        listed = self._at_root(self._intervals.frame.select(*self._by, F.struct("*").alias(name)))
-        rows = self._at_root(rows)
+        rows = rows.withColumn("_cell", F.expr(group_cell(self._by)))
         for level in self._levels:
-            rows = _descend(rows, level, _slot(x))
-            listed = _descend(listed, level, f"explode(sequence({_slot(low)}, {_slot(high)}))")
-        cells = sum(2 * size for level in self._levels for size in level["_size"].to_pylist())
-        table = Sized(listed, self._intervals.rows + cells)
-        return join_sized(rows, table, [*self._by, "_cell"], how, f"{low} <= {x} AND {x} <= {high} AND ({where})").drop(
-            "_cell"
-        )
-
-    def _at_root(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_cell", F.expr(f"xxhash64({', '.join(['0', *self._by])})"))
-
-
-def _crowded_cells(ends: DataFrame, crowded: int) -> pa.Table:
-    """Size, median and interquartile range of the cells in which more than ``crowded`` intervals end."""
-    finite_end = "IF(abs(_end) < double('inf'), _end, NULL)"
-    cells = ends.groupBy("_cell").agg(
-        F.expr("count(*) AS _size"),
-        F.expr(f"percentile_approx({finite_end}, array(0.25, 0.5, 0.75), 100) AS quartiles"),
-    )
-    described = cells.where(f"_size > {crowded}").selectExpr(
-        "_cell",
-        "_size",
-        "coalesce(quartiles[1], 0D) AS _middle",
-        "coalesce(nullif(quartiles[2] / 2 - quartiles[0] / 2, 0D), 1D) AS _spread",
-    )
-    return described.orderBy(F.desc("_size")).limit(CELLS_PER_LEVEL).toArrow()
+            rows = _descend(rows, level, _cell_of(x))
+        listed = Sized(self._listed.frame.withColumnRenamed("_interval", name), self._listed.rows)
+        contains = f"{name}.{self._low} <= {x} AND {x} <= {name}.{self._high} AND ({where})"
+        return join_sized(rows, listed, [*self._by, "_cell"], how, contains).drop("_cell")
+
+    @cached_property
+    def _listed(self) -> Sized:
+        """Each interval under each of its cells. Without overlaps, only one interval crosses into any cell."""
+        placed = [f"{group_cell(self._by)} AS _cell", f"{self._low} AS _low", f"{self._high} AS _high"]
+        listed = self._intervals.frame.selectExpr(*self._by, *placed, "struct(*) AS _interval")
+        for level in self._levels:
+            listed = _descend(listed, level, f"explode(sequence({_cell_of('_low')}, {_cell_of('_high')}))")
+        listed = listed.drop("_low", "_high")
+        if self._overlapping:
+            return materialize_sized(listed)
+        return Sized(listed, self._intervals.rows + sum(2 * int(np.sum(level["_size"])) for level in self._levels))
 
 
-def _slot(x: str) -> str:
+def _cell_of(x: str) -> str:
     """The part of its cell that ``x`` lies in: an S-curve, finest near the median, that never falls as ``x`` rises."""
     share = f"signum({x} - _middle) * (1 - 1 / (1 + abs({x} - _middle) / _spread))"
-    return f"coalesce(floor({share} * _size), 0L)"
+    return f"coalesce(_base + floor({share} * _size), _cell)"
+
+
+def _descend(frame: DataFrame, level: pa.Table, cell: str) -> DataFrame:
+    return attach(frame, level, "_cell").withColumn("_cell", F.expr(cell)).drop(*level.column_names[1:])
+
+
+def _level(depth: int, cells: np.ndarray, sizes: np.ndarray, quartiles: np.ndarray) -> pa.Table:
+    """How to divide ``cells``. The parts of each are numbered around its ``_base``, apart from all other parts."""
+    spread = quartiles[:, 2] / 2 - quartiles[:, 0] / 2
+    return pa.table(
+        {
+            "_cell": cells,
+            "_base": (depth << 56) + np.cumsum(2 * sizes + 1) - sizes,
+            "_size": sizes,
+            "_middle": quartiles[:, 1],
+            "_spread": np.where(spread > 0, spread, 1.0),
+        }
+    )
 
 
-def _descend(frame: DataFrame, level: pa.Table, slot: str) -> DataFrame:
-    placed = attach(frame, level, "_cell").withColumn("_slot", F.expr(slot))
-    return placed.withColumn("_cell", F.expr("xxhash64(_cell, _slot)")).drop("_slot", "_size", "_middle", "_spread")
+def _fit_in_memory(table: pa.Table) -> Iterator[pa.Table]:
+    cells, ends = (column.to_numpy() for column in table.columns)
+    order = np.lexsort((ends, cells))
+    order = order[np.isfinite(ends[order])]
+    cells, ends = cells[order], ends[order]
+    for depth in range(MAX_LEVELS):
+        cells, starts, sizes = np.unique(cells, return_index=True, return_counts=True)
+        # A lone group is always divided, or the join would be left with a constant for its key.
+        divided = sizes > (0 if depth == 0 and len(cells) == 1 else CROWDED)
+        if not divided.any():
+            return
+        quartiles = ends[starts[divided, None] + sizes[divided, None] * [1, 2, 3] // 4]
+        level = _level(depth, cells[divided], sizes[divided], quartiles)
+        yield level
+        ends = ends[np.repeat(divided, sizes)]
+        base, size, middle, spread = (np.repeat(column.to_numpy(), sizes[divided]) for column in level.columns[1:])
+        with np.errstate(over="ignore"):
+            share = np.sign(ends - middle) * (1 - 1 / (1 + np.abs(ends - middle) / spread))
+        cells = base + np.floor(share * size).astype(np.int64)
+
+
+def _fit_by_aggregation(ends: DataFrame) -> Iterator[pa.Table]:
+    ends = ends.where(is_finite("_end"))
+    for depth in range(MAX_LEVELS):
+        sizes = ends.groupBy("_cell").count().where(f"count > {CROWDED}")
+        crowded = sizes.orderBy(F.desc("count")).limit(CELLS_PER_LEVEL).toArrow()
+        if not crowded.num_rows:
+            return
+        cells = attach(ends, crowded, "_cell").where("count IS NOT NULL").groupBy("_cell", "count")
+        cells = cells.agg(F.expr("percentile_approx(_end, array(0.25, 0.5, 0.75), 100) AS quartiles")).toArrow()
+        level = _level(depth, cells["_cell"].to_numpy(), cells["count"].to_numpy(), np.stack(cells["quartiles"].to_numpy()))
+        yield level
+        ends = _descend(ends, level, _cell_of("_end"))

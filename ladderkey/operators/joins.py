@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderkey.functions.numbers import double_sql
 from ladderkey.workspace import Sized, materialize_measured, materialize_sized
 
 # Lookup rows are a handful of numbers each, so this many stay near 100 MB.
@@ -25,17 +24,19 @@ def broadcast_if_small(table: Sized) -> DataFrame:
 
 
 def attach(rows: DataFrame, table: pa.Table, on: str) -> DataFrame:
-    """Left-join a bounded in-memory table of longs and doubles that is unique in its column ``on``."""
-    if not 0 < table.num_rows <= INLINE_ROWS:
+    """Left-join an in-memory table of longs and doubles on its long column ``on``."""
+    keys = table[on].to_pylist() if table.num_rows <= INLINE_ROWS else []
+    if not keys or len(set(keys)) < len(keys):
         lookup = Sized(rows.sparkSession.createDataFrame(table), table.num_rows)
         return rows.join(broadcast_if_small(lookup), on, "left")
 
-    def case(name: str) -> str:
-        literal = double_sql if pa.types.is_floating(table[name].type) else "{}L".format
-        pairs = zip(table[on].to_pylist(), table[name].to_pylist())
-        return f"CASE {on} " + " ".join(f"WHEN {key}L THEN {literal(cell)}" for key, cell in pairs) + f" END AS {name}"
+    def column(field: pa.Field) -> str:
+        kind = "double" if pa.types.is_floating(field.type) else "bigint"
+        texts = ("NULL" if cell is None else f"'{cell!r}'" for cell in table[field.name].to_pylist())
+        entries = ", ".join(f"{key}L, {kind}({text})" for key, text in zip(keys, texts))
+        return f"try_element_at(map({entries}), {on}) AS {field.name}"
 
-    return rows.selectExpr("*", *[case(name) for name in table.column_names if name != on])
+    return rows.selectExpr("*", *[column(field) for field in table.schema if field.name != on])
 
 
 def join_sized(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner", where: str = "true") -> DataFrame:

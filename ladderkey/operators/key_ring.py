@@ -5,19 +5,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.errors import NoCurrentKey, UnusableInput
 from ladderkey.functions.numbers import double_sql, epoch_microseconds
-from ladderkey.operators.codec import Key
+from ladderkey.operators.codec import Ends, Key
+from ladderkey.operators.intervals import group_cell
 from ladderkey.operators.joins import attach, stacked
 from ladderkey.workspace import Sized
 
 MONOTONE, COMPAT = "monotone", "compat"
-# One summary row per key is held in memory; buckets, however many, stay in their table.
+# One summary row per key is held in memory. Buckets are fetched only if they are few, and else summarized by Spark.
 MAX_KEYS = 10_000
+FETCHED_BUCKETS = 200_000
+
+# How each field of a key's summary is merged from its buckets.
+_SUMMARY = {
+    "mode": "max",
+    "valid_from": "max",
+    "bucket_count": "sum",
+    "built_rows": "sum",
+    "least_value": "min",
+    "greatest_value": "max",
+    "least_code": "min",
+    "greatest_code": "max",
+}
 
 
 class IssuedKey(NamedTuple):
@@ -25,7 +40,7 @@ class IssuedKey(NamedTuple):
 
     key_id: int
     mode: str | None
-    valid_from: int
+    valid_from: int | None
     bucket_count: int
     built_rows: int
     least_value: float
@@ -49,7 +64,8 @@ def uses_one_of(keys: Sequence[IssuedKey]) -> str:
 
 def under_each(rows: DataFrame, keys: Sequence[IssuedKey]) -> DataFrame:
     """Repeat every row for each of ``keys``, with its ``key_id``."""
-    return rows.withColumn("key_id", F.expr(f"explode(CAST(array({_id_list(keys)}) AS array<bigint>))"))
+    ids = _id_list(keys)
+    return rows.withColumn("key_id", F.expr(ids if len(keys) == 1 else f"explode(CAST(array({ids}) AS array<bigint>))"))
 
 
 def with_extent(rows: DataFrame, keys: Sequence[IssuedKey]) -> DataFrame:
@@ -68,7 +84,9 @@ class KeyRing:
 
     def __init__(self, buckets: DataFrame, issued: DataFrame | None = None):
         self.buckets = buckets
-        self.keys = sorted(_summarize(buckets, issued), key=lambda key: (key.valid_from, key.key_id))
+        facts = _facts(buckets, issued)
+        self._fetched = _fetch(facts, FETCHED_BUCKETS)
+        self.keys = _summarize(facts, self._fetched)
         self.monotone = [key for key in self.keys if key.mode == MONOTONE]
         self._opened: dict[tuple[int, ...], Key] = {}
 
@@ -98,18 +116,24 @@ class KeyRing:
         ids = tuple(key.key_id for key in keys)
         if ids not in self._opened:
             buckets = Sized(self.buckets.where(uses_one_of(keys)), sum(key.bucket_count for key in keys))
-            self._opened[ids] = Key(buckets, by=["key_id"], number="bucket_no")
+            self._opened[ids] = Key(buckets, by=["key_id"], number="bucket_no", ends=self._ends(ids))
         return self._opened[ids]
 
+    def _ends(self, ids: Sequence[int]) -> Ends | None:
+        if self._fetched is None:
+            return None
+        chosen = self._fetched.filter(np.isin(self._fetched["key_id"], ids) & self._fetched["cell"].is_valid().to_numpy())
+        return Ends(chosen.select(["cell", "greatest_value"]), chosen.select(["cell", "greatest_code"]))
+
     def under_current(self, rows: DataFrame) -> tuple[Key, DataFrame]:
         """The current key, and ``rows`` with its ``key_id``."""
         return self.open([self.current]), under_each(rows, [self.current])
 
     def in_force(self, time: str) -> Column:
         """The id of the key, of either mode, that was valid at the zoneless timestamp ``time``; null if none was."""
-        moment = epoch_microseconds(time)
-        newest_first = [F.when(moment >= key.valid_from, key.key_id) for key in reversed(self.keys)]
-        return F.coalesce(*newest_first, F.expr("bigint(NULL)"))
+        dated = [key for key in reversed(self.keys) if key.valid_from is not None]
+        newest_first = [f"IF({epoch_microseconds(time)} >= {key.valid_from}L, {key.key_id}L, NULL)" for key in dated]
+        return F.expr(f"coalesce({', '.join([*newest_first, 'bigint(NULL)'])})")
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``key_id``, ``bucket_no`` and ``code`` of the finite or null ``value`` under the current key.
@@ -140,22 +164,37 @@ class KeyRing:
         return bounded.where("least_code <= code AND code <= greatest_code").select(*coded.columns)
 
 
-def _summarize(buckets: DataFrame, issued: DataFrame | None) -> list[IssuedKey]:
-    facts = buckets.selectExpr("*", "string(NULL) AS key_mode", "bigint(NULL) AS valid_from")
-    if issued is not None:
-        dated = issued.select("key_id", "key_mode", epoch_microseconds("valid_from").alias("valid_from"))
-        facts = stacked(facts, dated)
-    summary = [
-        "collect_set(key_mode) AS modes",
-        "coalesce(max(valid_from), 0)",
-        "count(bucket_no) AS bucket_count",
-        "sum(built_rows)",
-        "min(min_value)",
-        "max(max_value)",
-        "min(least(min_encrypted_value, max_encrypted_value))",
-        "max(greatest(min_encrypted_value, max_encrypted_value))",
-    ]
-    keys = facts.groupBy("key_id").agg(*map(F.expr, summary)).where("bucket_count > 0").take(MAX_KEYS + 1)
-    if len(keys) > MAX_KEYS:
+def _facts(buckets: DataFrame, issued: DataFrame | None) -> DataFrame:
+    """One row per bucket and one per issued key, each with its share of its key's ``_SUMMARY``."""
+    facts = buckets.selectExpr(
+        "key_id",
+        f"{group_cell(['key_id'])} AS cell",
+        "string(NULL) AS mode",
+        "bigint(NULL) AS valid_from",
+        "1L AS bucket_count",
+        "built_rows",
+        "min_value AS least_value",
+        "max_value AS greatest_value",
+        "least(min_encrypted_value, max_encrypted_value) AS least_code",
+        "greatest(min_encrypted_value, max_encrypted_value) AS greatest_code",
+    )
+    if issued is None:
+        return facts
+    return stacked(facts, issued.selectExpr("key_id", "key_mode AS mode", f"{epoch_microseconds('valid_from')} AS valid_from"))
+
+
+def _fetch(frame: DataFrame, most: int) -> pa.Table | None:
+    """All of ``frame`` if it has no more than ``most`` rows."""
+    table = frame.coalesce(1).limit(most + 1).toArrow()
+    return table if table.num_rows <= most else None
+
+
+def _summarize(facts: DataFrame, fetched: pa.Table | None) -> list[IssuedKey]:
+    if fetched is None:
+        merged = facts.groupBy("key_id").agg(*[F.expr(f"{merge}({name}) AS {name}") for name, merge in _SUMMARY.items()])
+        fetched = merged.limit(MAX_KEYS + 1).toArrow()
+    summary = fetched.group_by("key_id").aggregate(list(_SUMMARY.items())).to_pylist()
+    if len(summary) > MAX_KEYS:
         raise UnusableInput(f"a key ring holds at most {MAX_KEYS} keys; apply more with Key(buckets, by=['key_id'])")
-    return [IssuedKey(key_id, modes[0] if modes else None, *rest) for key_id, modes, *rest in keys]
+    keys = [IssuedKey(row["key_id"], **{name: row[f"{name}_{merge}"] for name, merge in _SUMMARY.items()}) for row in summary]
+    return sorted((key for key in keys if key.bucket_count), key=lambda key: (key.valid_from or 0, key.key_id))

@@ -18,7 +18,7 @@ from ladderkey.workspace import Sized, materialize, materialize_sized
 def profile_text(rows: DataFrame, by: str, record: str) -> DataFrame:
     """Per ``by`` and ``kind`` of the text ``value``, its rows, records, spellings and, if finite, its numbers."""
     parsed = with_number(rows, "value", "number", infinite=True)
-    parsed = parsed.withColumn("finite", F.when(is_finite("number"), F.expr("number")))
+    parsed = parsed.withColumn("finite", F.expr(f"IF({is_finite('number')}, number, NULL)"))
     kind = r"""CASE WHEN finite IS NOT NULL THEN 'finite'
                     WHEN number IS NOT NULL THEN 'infinite'
                     WHEN value RLIKE r'[^\x00-\x20]' THEN 'not_number' ELSE 'missing' END"""
@@ -43,7 +43,7 @@ def dataset_statuses(datasets: DataFrame, counts: DataFrame) -> DataFrame:
     ``fingerprint`` changes whenever the dataset's key would.
     """
     found = (
-        counts.withColumn("finite", F.when(is_finite("value"), F.expr("value")))
+        counts.withColumn("finite", F.expr(f"IF({is_finite('value')}, value, NULL)"))
         .groupBy("dataset_id")
         .agg(
             F.expr("sum(cnt) AS entries"),

@@ -116,9 +116,9 @@ class ExtremesIndex:
         codes = decoded.selectExpr(*group, with_last_gap).distinct()
         before = {"previous_code": highest("next_code"), "previous_value": highest("next_value")}
         gaps = scan(codes, ["next_code"], before, by=group).fillna({"previous_code": float("-inf")})
-        gaps, measured = materialize_measured(gaps, gaps="count(*)", lanes="array_join(collect_set(lane), ', ')")
+        gaps, measured = materialize_measured(gaps, lanes="array_join(collect_set(lane), ', ')")
         self._lanes = measured["lanes"] or "0"
-        self._gaps = IntervalIndex(Sized(gaps, measured["gaps"]), "previous_code", "next_code", group)
+        self._gaps = IntervalIndex(Sized(gaps, measured["row_count"]), "previous_code", "next_code", group)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Per request, the least and the greatest decoded amount that matches it; null if none does."""

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderkey.functions.numbers import quoted
 from ladderkey.workspace import materialize_measured
 
 # A group proven to have no more rows than this is left to an ordinary window.
@@ -64,31 +65,29 @@ def scan(
     identifier where they can be many. ``group_rows`` is a proven bound on the size of a group, if known.
     """
     overall = overall or {}
-    if by and group_rows is not None and group_rows <= WINDOW_ROWS:
-        return rows.selectExpr(
+
+    def within(frame: DataFrame, part: Sequence[str]) -> DataFrame:
+        return frame.selectExpr(
             "*",
-            *[f"{fold.merged(_over(fold, by, order))} AS {name}" for name, fold in before.items()],
-            *[f"{fold.merged(_over(fold, by))} AS {name}" for name, fold in overall.items()],
+            *[f"{fold.merged(_over(fold, part, order))} AS {name}" for name, fold in before.items()],
+            *[f"{fold.merged(_over(fold, part))} AS {name}" for name, fold in overall.items()],
         )
 
+    if by and group_rows is not None and group_rows <= WINDOW_ROWS:
+        return within(rows, by)
+
     # The checkpoint pins the sampled slice bounds, so that both readers below see the same slices.
-    sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _slice")
     sliced, measured = materialize_measured(sliced, slices="coalesce(max(_slice), 0) + 1")
     part = ["_slice", *by]
+    if measured["slices"] == 1:
+        return within(sliced.coalesce(1), part).drop("_slice")
     same_part = F.expr(" AND ".join(f"{name} <=> _beyond_{name}" for name in part))
-    beyond = F.broadcast(_beyond_slice(sliced, before, overall, by))
+    merged = [f"{fold.merged(name, f'_beyond_{name}')} AS {name}" for name, fold in {**before, **overall}.items()]
     return (
-        sliced.repartitionById(measured["slices"], "_slice")
-        .selectExpr(
-            "*",
-            *[f"{_over(fold, part, order)} AS {name}" for name, fold in before.items()],
-            *[f"{_over(fold, part)} AS {name}" for name, fold in overall.items()],
-        )
-        .join(beyond, same_part, "left")
-        .selectExpr(
-            *rows.columns,
-            *[f"{fold.merged(name, f'_beyond_{name}')} AS {name}" for name, fold in {**before, **overall}.items()],
-        )
+        within(sliced.repartitionById(measured["slices"], "_slice"), part)
+        .join(F.broadcast(_beyond_slice(sliced, before, overall, by)), same_part, "left")
+        .selectExpr(*map(quoted, rows.columns), *merged)
     )
 
 
@@ -109,7 +108,7 @@ def _beyond_slice(
     group = list(by) or ["_slice >= 0"]
     earlier = {name: _over(Fold(fold.function, name), group, ["_slice"]) for name, fold in before.items()}
     others = {
-        name: _over(Fold(fold.function, name), group) + (f" - {name}" if fold.function == "sum" else "")
+        name: _over(Fold(fold.function, name), group) + (f" - coalesce({name}, 0)" if fold.function == "sum" else "")
         for name, fold in overall.items()
     }
     return parts.selectExpr(

@@ -33,8 +33,8 @@ from ladderkey.operators.scans import ROW_COUNT, scan
 from ladderkey.operators.segments import Node, Pivot, Point, Segment, consecutive, descend
 from ladderkey.workspace import Sized, materialize_measured
 
-# Pieces are sized to keep every core busy, within these limits (1 MB to 32 MB of points).
-MIN_PIECE_POINTS = 1 << 16
+# Pieces are sized to keep every core busy, within these limits (4 MB to 32 MB of points).
+MIN_PIECE_POINTS = 1 << 18
 MAX_PIECE_POINTS = 1 << 21
 
 _LONG, _DOUBLE = pa.int64(), pa.float64()
@@ -248,14 +248,13 @@ def _cut_pieces(blocks: DataFrame, outlines: dict[int, Outline], pieces: list[tu
         for column_id, (segment, _, _) in pieces
         for block in _blocks_under(outlines[column_id], segment)
     ]
-    parts = Sized(blocks.sparkSession.createDataFrame(_table(rows, _PART)), len(rows))
     whole_column = {
         "min_id": F.expr("coalesce(min_id, first_id)"),
         "max_id": F.expr("coalesce(max_id, first_id + size(values) - 1)"),
     }
     shared = "int(start - first_id + 1), int(max_id - start + 1)"
     return (
-        blocks.join(broadcast_if_small(parts), "block", "left")
+        attach(blocks, _table(rows, _PART), "block")
         .where("IF(at_edge, min_id IS NOT NULL, size(values) > 1)")
         .withColumns({**whole_column, "start": F.expr("greatest(min_id, first_id)")})
         .selectExpr(

@@ -127,7 +127,7 @@ def sampled_buckets(numbers: DataFrame, fraction: float, threshold: int, seed: i
     drawn = numbers.withColumn("drawn", F.rand(seed) < fraction)
     counts = drawn.groupBy("value").agg(F.expr("count(*) AS full_rows"), F.expr("count_if(drawn) AS cnt"))
     counts, measured = materialize_measured(counts, least="coalesce(min(value), 0)", greatest="coalesce(max(value), 0)")
-    extremes = ", ".join(map(double_sql, measured.values()))
+    extremes = f"{double_sql(measured['least'])}, {double_sql(measured['greatest'])}"
     counts = counts.withColumn("cnt", F.expr(f"IF(value IN ({extremes}), greatest(cnt, 1), cnt)"))
     buckets = split(curve_of_counts(counts.where("cnt > 0")), threshold).buckets().frame
     key = Key(materialize_sized(buckets.select("bucket_id", "min_value", "max_value")))

@@ -39,7 +39,7 @@ def encode_lineitem_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the nearly unique event times, so that events can still be sorted and filtered by time."""
     events = Tables(spark, data_dir).read("events")
-    times = events.select("event_id", epoch_microseconds("ts").cast("double").alias("value"))
+    times = events.selectExpr("event_id", f"double({epoch_microseconds('ts')}) AS value")
     key = Key(fit_monotone_key(times.where("value IS NOT NULL")))
     return key.encode(times).select("event_id", "bucket_id", "code")
 

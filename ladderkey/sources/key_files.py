@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderkey.errors import BrokenKey
+from ladderkey.functions.numbers import is_finite
 from ladderkey.operators.codec import Key
 from ladderkey.operators.scans import ROW_COUNT, highest, scan
 from ladderkey.workspace import materialize_sized
@@ -101,7 +102,7 @@ def load_key(spark: SparkSession, path: str) -> Key:
     placed = scan(buckets.frame, ["bucket_id"], before, by=["column_id"], group_rows=buckets.rows)
     is_sound = " AND ".join(
         ["bucket_id = earlier + 1", "min_value = coalesce(reached, min_value)", "min_value < max_value"]
-        + [f"abs({bound}) < double('inf')" for bound in bounds]
+        + [is_finite(bound) for bound in bounds]
     )
     faulty = placed.selectExpr(f"IF(count(*) = 0, 1, min(IF({is_sound}, NULL, earlier + 1)))").first()[0]
     if faulty is not None:

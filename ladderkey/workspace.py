@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ladderkey.errors import NoSharedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A result of no more rows than this is read as one partition, which spares later steps their shuffles.
+ONE_TASK_ROWS = 20_000
 
 
 class Sized(NamedTuple):
@@ -29,8 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _single_machine_folder(context.master))
+    if folder := context.getCheckpointDir():
+        return folder
+    context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _single_machine_folder(context.master))
     return context.getCheckpointDir()
 
 
@@ -47,20 +50,22 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and read it from a reliable checkpoint from then on."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``frame`` and evaluate SQL aggregates over it in the same pass."""
+    """Compute ``frame`` once into a reliable checkpoint, and SQL aggregates and its ``row_count`` in the same pass."""
+    shared_folder(frame.sparkSession)
     observation = Observation()
-    measures = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    return materialize(frame.observe(observation, *measures)), observation.get
+    measures = [F.expr(f"{sql} AS {name}") for name, sql in {**aggregates, "row_count": "count(*)"}.items()]
+    stored = frame.observe(observation, *measures).checkpoint()
+    measured = observation.get
+    return stored.coalesce(1) if measured["row_count"] <= ONE_TASK_ROWS else stored, measured
 
 
 def materialize_sized(frame: DataFrame) -> Sized:
-    """Materialize ``frame`` and count its rows in the same pass."""
-    stored, measured = materialize_measured(frame, row_count="count(*)")
+    """Materialize ``frame`` and count its rows."""
+    stored, measured = materialize_measured(frame)
     return Sized(stored, measured["row_count"])
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, for several readers."""
+    return materialize_sized(frame).frame
