@@ -21,7 +21,7 @@ def rotate_key(store: DataFrame, ring: KeyRing, output_path: str, leftovers_path
     as they were and are also listed at ``leftovers_path``. Decoded numbers exist only inside tasks, and the
     source is not touched, so a run that stopped is simply run again.
     """
-    current = ring.current.key_id
+    current, store = ring.current.key_id, store.drop("old_key_id", "status")
     decoded = ring.open(ring.monotone).decode(store).withColumnsRenamed({"key_id": "old_key_id", "code": "old_code"})
     key, decoded = ring.under_current(decoded)
     status = f"""CASE WHEN old_key_id = {current}L THEN 'kept' WHEN value IS NULL THEN 'unreadable'

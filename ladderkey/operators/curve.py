@@ -16,7 +16,7 @@ from ladderkey.errors import UnusableInput
 from ladderkey.operators.joins import attach
 from ladderkey.operators.ranking import count_by
 from ladderkey.operators.segments import Stretch, consecutive
-from ladderkey.workspace import materialize_measured
+from ladderkey.workspace import checkpoint_measured
 
 BLOCK_POINTS = 1 << 20
 # An outline keeps one point in this many, and all outlines together stay within the budget (64 MB).
@@ -70,7 +70,7 @@ def curves_of(counts: DataFrame) -> Curve:
     """
     ordered = counts.repartitionByRange("column_id", "value").sortWithinPartitions("column_id", "value")
     packed = ordered.mapInArrow(_pack, _PACKED).withColumn("block", F.monotonically_increasing_id())
-    packed, measured = materialize_measured(packed, points="coalesce(sum(size(values)), 0)", edges="count_if(at_edge)")
+    packed, measured = checkpoint_measured(packed, points="coalesce(sum(size(values)), 0)", edges="count_if(at_edge)")
     share = max(2, OUTLINE_BUDGET // max(1, measured["edges"]))
     edges = packed.where("at_edge").selectExpr(
         "block", "column_id", "origin", f"slice(outline, 1, {share}) AS outline"

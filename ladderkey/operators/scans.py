@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.functions.numbers import quoted
-from ladderkey.workspace import materialize_measured
+from ladderkey.workspace import checkpoint_measured
 
 # A group proven to have no more rows than this is left to an ordinary window.
 WINDOW_ROWS = 250_000
@@ -78,7 +78,7 @@ def scan(
 
     # The checkpoint pins the sampled slice bounds, so that both readers below see the same slices.
     sliced = rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _slice")
-    sliced, measured = materialize_measured(sliced, slices="coalesce(max(_slice), 0) + 1")
+    sliced, measured = checkpoint_measured(sliced, slices="coalesce(max(_slice), 0) + 1")
     part = ["_slice", *by]
     if measured["slices"] == 1:
         return within(sliced.coalesce(1), part).drop("_slice")

@@ -50,13 +50,17 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Compute ``frame`` once into a reliable checkpoint, and SQL aggregates and its ``row_count`` in the same pass."""
+def checkpoint_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute ``frame`` once into a reliable checkpoint, and evaluate SQL aggregates over it in the same pass."""
     shared_folder(frame.sparkSession)
     observation = Observation()
-    measures = [F.expr(f"{sql} AS {name}") for name, sql in {**aggregates, "row_count": "count(*)"}.items()]
-    stored = frame.observe(observation, *measures).checkpoint()
-    measured = observation.get
+    measures = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    return frame.observe(observation, *measures).checkpoint(), observation.get
+
+
+def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint_measured`` for rows of ordinary size, which also measures their ``row_count``."""
+    stored, measured = checkpoint_measured(frame, **aggregates, row_count="count(*)")
     return stored.coalesce(1) if measured["row_count"] <= ONE_TASK_ROWS else stored, measured
 
 

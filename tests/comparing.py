@@ -2,56 +2,34 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable
 from pathlib import Path
-from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ladderkey import plans
 from ladderkey.sources.tables import SCHEMAS
 
 # Sums of doubles depend on the order of their terms. Every other double must match to the last bit.
 SUMMED_COLUMNS = {"mean_difference", "mean_position", "entropy_bits", "slope", "center_value", "r_squared"}
 
 
-class Query(NamedTuple):
-    run: Callable[..., DataFrame]
-    sql: str
-
-
-def stated_queries() -> dict[str, Query]:
-    """The queries that have SQL, which stands under their name in capitals in the module beside theirs."""
-    found = {}
-    names = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        module, sql = (importlib.import_module(f"{plans.__name__}.{name}{suffix}") for suffix in ("", "_sql"))
-        for query, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not query.startswith("_") and hasattr(sql, query.upper()):
-                found[query] = Query(function, getattr(sql, query.upper()))
-    return found
-
-
 def run_sql(sql: str, folder: str) -> pa.Table:
+    """Run DuckDB SQL over the standard tables in ``folder``."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and types, and the same rows in any order."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     order = [(name, "ascending") for name in actual.column_names if name not in SUMMED_COLUMNS]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
@@ -63,5 +41,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert not differing, f"{len(differing)} rows differ in {name}, first {differing[0]}"
 
 
+def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small result as sorted tuples."""
+    chosen = frame.select(*columns) if columns else frame
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    return [(field.name, field.type) for field in table.schema]
+
+
 def _same(got: object, wanted: object) -> bool:
     return got == wanted or (got != got and wanted != wanted)
