@@ -19,3 +19,7 @@ class NoCurrentKey(LadderKeyError):
 
 class NoSharedFolder(LadderKeyError):
     """The cluster names no folder that all executors can reach."""
+
+
+class OverlappingPaths(LadderKeyError):
+    """Writing an output would replace an input or another output."""

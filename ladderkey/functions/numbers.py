@@ -41,4 +41,5 @@ def with_number(rows: DataFrame, column: str = "value", name: str = "value", *,
 
 def finite_numbers(rows: DataFrame, column: str = "value", *keep: str) -> DataFrame:
     """The columns ``keep`` and the number, as ``value``, of each row whose ``column`` is a finite number."""
-    return with_number(rows, column).select(*keep, "value").where("value IS NOT NULL")
+    present = rows.where(f"{quoted(column)} IS NOT NULL")
+    return with_number(present, column).select(*keep, "value").where("value IS NOT NULL")

@@ -11,21 +11,25 @@ from ladderkey.operators.curve import curve_of
 from ladderkey.operators.flattening import CompatKey, compat_threshold
 from ladderkey.operators.splitting import check_threshold, split
 from ladderkey.sources.deliveries import WRITE_OPTIONS, CsvLayout, Delivery
+from ladderkey.sources.files import check_apart, side_by_side, write_table
 from ladderkey.sources.key_files import load_key, read_key_file, write_key_file
 from ladderkey.sources.member_files import read_members, recover_buckets, write_members
-from ladderkey.workspace import Sized, materialize_measured
+from ladderkey.workspace import Sized, materialize_measured, run_folder
 
 
 def ingest_csv(
     spark: SparkSession, input_path: str, table_path: str, quarantine_path: str, layout: CsvLayout | None = None
 ) -> DataFrame:
     """Write the accepted lines as a typed table and return it; refused ``files`` and rejected ``lines`` are quarantined."""
+    check_apart(spark, [input_path], [table_path, quarantine_path])
     delivery = Delivery(spark, input_path, layout)
-    accepted = delivery.accepted()
-    delivery.refused.frame.write.parquet(f"{quarantine_path}/files", mode="overwrite")
-    delivery.rejected().write.parquet(f"{quarantine_path}/lines", mode="overwrite")
-    accepted.write.parquet(table_path, mode="overwrite")
-    return spark.read.schema(accepted.schema).parquet(table_path)
+    table, *_ = side_by_side(
+        spark,
+        lambda: write_table(delivery.accepted(), table_path),
+        lambda: write_table(delivery.rejected(), f"{quarantine_path}/lines"),
+        lambda: write_table(delivery.refused.frame, f"{quarantine_path}/files"),
+    )
+    return table
 
 
 def build_key_file(
@@ -38,16 +42,20 @@ def build_key_file(
 ) -> DataFrame:
     """Build the compat key of the value column of CSV files, write it as one file, and return what was written.
 
-    Without a threshold, one is chosen that gives a few hundred buckets. The member folder, by default
-    ``output_path`` plus ``_members``, is replaced on the way. If the formulas fail for a bucket, the
-    error names it and an earlier key stays in place.
+    Without a threshold, one is chosen that gives a few hundred buckets. The member folder is replaced on
+    the way; unless it is named, it is a fresh one in the shared folder. If the formulas fail for a bucket,
+    the error names it and an earlier key stays in place.
     """
     if threshold is not None:
         check_threshold(threshold)
+    members_path = members_path or run_folder(spark, "members")
+    check_apart(spark, [input_path], [output_path, members_path])
     curve = curve_of(Delivery(spark, input_path, layout).accepted())
     tree = split(curve, threshold or compat_threshold(curve.point_count))
-    write_members(tree, members_path or f"{output_path.rstrip('/')}_members")
-    write_key_file(CompatKey(tree.leaves()).checked_bounds(), output_path)
+    _, bounds = side_by_side(
+        spark, lambda: write_members(tree, members_path), lambda: CompatKey(tree.leaves()).checked_bounds()
+    )
+    write_key_file(bounds, output_path)
     return read_key_file(spark, output_path)
 
 
@@ -55,6 +63,7 @@ def resume_key_file(
     spark: SparkSession, input_path: str, output_path: str, members_path: str, layout: CsvLayout | None = None
 ) -> DataFrame:
     """Finish a ``build_key_file`` that stopped after writing its member folder, without splitting again."""
+    check_apart(spark, [input_path, members_path], [output_path])
     buckets = reload_buckets(Delivery(spark, input_path, layout).accepted(), members_path)
     write_key_file(CompatKey(buckets).checked_bounds(), output_path)
     return read_key_file(spark, output_path)
@@ -79,6 +88,7 @@ def encode_csv(
     spark: SparkSession, input_path: str, key_path: str, output_path: str, layout: CsvLayout | None = None
 ) -> DataFrame:
     """Write the accepted lines as CSV files with ``bucket_id`` and ``code`` in place of the value, and return them."""
+    check_apart(spark, [input_path, key_path], [output_path])
     coded = load_key(spark, key_path).encode(Delivery(spark, input_path, layout).accepted()).drop("value")
     coded.write.options(**WRITE_OPTIONS).csv(output_path, mode="overwrite")
     return spark.read.csv(output_path, coded.schema, header=True)

@@ -10,7 +10,7 @@ from ladderkey.operators.codec import Key
 from ladderkey.operators.joins import broadcast_if_small, join_sized, stacked
 from ladderkey.operators.profiling import Datasets
 from ladderkey.operators.scaling import BOUNDS_RISE, monotone_buckets
-from ladderkey.sources.files import matching_paths, write_table
+from ladderkey.sources.files import check_apart_from, matching_paths, write_table
 from ladderkey.workspace import Sized, materialize, materialize_sized
 
 _STORED_KEY = (
@@ -18,6 +18,7 @@ _STORED_KEY = (
     "quadratic_coefficient double, k double, scale_factor double, min_encrypted_value double, "
     "max_encrypted_value double, fingerprint long, bucket_count long, dataset_id long"
 )
+_SAME_INPUT = ["dataset_id", "fingerprint"]
 
 
 def build_dataset_keys(datasets: DataFrame, entries: DataFrame, keys_path: str, skipped_path: str) -> DataFrame:
@@ -27,35 +28,44 @@ def build_dataset_keys(datasets: DataFrame, entries: DataFrame, keys_path: str,
     builds only what is missing, and a later run replaces only the keys of changed datasets. Datasets that
     can have no key are listed at ``skipped_path`` with the ``reason``.
     """
-    spark = datasets.sparkSession
-    found = Datasets(datasets, entries)
-
-    def per_dataset(table: DataFrame) -> Sized:
-        return Sized(table, found.count)
-
-    same_input = ["dataset_id", "fingerprint"]
-    finished = _stored_keys(spark, keys_path).groupBy(*same_input, "bucket_count").count().where("count = bucket_count")
-    pending, pending_count = materialize_sized(found.ready().join(finished, same_input, "left_anti"))
+    check_apart_from(entries, keys_path, skipped_path)
+    spark, found = datasets.sparkSession, Datasets(datasets, entries)
+    pending = Sized(found.ready(), found.count)
+    if matching_paths(spark, keys_path):
+        stored = _stored_keys(spark, keys_path).groupBy(*_SAME_INPUT, "bucket_count").count()
+        pending = materialize_sized(found.ready().join(stored.where("count = bucket_count"), _SAME_INPUT, "left_anti"))
     skipped = found.statuses.where("status != 'ready'").selectExpr("dataset_id", "status AS reason")
-    if pending_count:
-        buckets = materialize(monotone_buckets(found.buckets(pending)).frame.withColumnRenamed("column_id", "dataset_id"))
-        checks = stacked(buckets, pending.select(*same_input)).groupBy("dataset_id").agg(
-            F.expr("max(fingerprint) AS fingerprint"),
-            F.expr("count(bucket_id) AS bucket_count"),
-            F.expr(f"count(bucket_id) = count_if({BOUNDS_RISE}) AS rises"),
-        )
-        sound = join_sized(buckets, per_dataset(checks.where("rises").drop("rises")), ["dataset_id"])
-        sound.write.option("partitionOverwriteMode", "dynamic").parquet(keys_path, "overwrite", partitionBy="dataset_id")
-        skipped = skipped.union(checks.where("NOT rises").selectExpr("dataset_id", "'overflow'"))
+    if pending.rows:
+        skipped = skipped.union(_store_keys(found, pending, keys_path).selectExpr("dataset_id", "'faulty_bounds'"))
     write_table(skipped, skipped_path)
-    return _stored_keys(spark, keys_path).join(broadcast_if_small(per_dataset(found.ready())), same_input, "left_semi")
+    ready = broadcast_if_small(Sized(found.ready(), found.count))
+    return _stored_keys(spark, keys_path).join(ready, _SAME_INPUT, "left_semi")
 
 
 def encode_datasets(entries: DataFrame, keys: DataFrame, output_path: str) -> DataFrame:
     """Write the entries by dataset, with ``bucket_id`` and ``code`` under their dataset's key in place of ``value``."""
+    check_apart_from(entries, output_path)
     key = Key(materialize_sized(keys), by=["dataset_id"])
     return write_table(key.encode(with_number(entries)).drop("value"), output_path, by="dataset_id")
 
 
+def _store_keys(found: Datasets, pending: Sized, path: str) -> DataFrame:
+    """Replace the keys of the ``pending`` datasets, except those whose bounds do not rise, which are returned."""
+    buckets = monotone_buckets(found.buckets(pending.frame)).frame
+    buckets = materialize(buckets.withColumnRenamed("column_id", "dataset_id"))
+    checks = (
+        stacked(buckets, pending.frame.select(*_SAME_INPUT))
+        .groupBy("dataset_id")
+        .agg(
+            F.expr("max(fingerprint) AS fingerprint"),
+            F.expr("count(bucket_id) AS bucket_count"),
+            F.expr(f"count(bucket_id) = count_if({BOUNDS_RISE}) AS rises"),
+        )
+    )
+    sound = join_sized(buckets, Sized(checks.where("rises").drop("rises"), pending.rows), ["dataset_id"])
+    sound.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="dataset_id")
+    return checks.where("NOT rises")
+
+
 def _stored_keys(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_STORED_KEY).parquet(*matching_paths(spark, path))

@@ -11,6 +11,7 @@ from ladderkey.operators.joins import broadcast_if_small, join_sized, stacked
 from ladderkey.operators.key_ring import KeyRing
 from ladderkey.operators.ranking import count_by
 from ladderkey.sources.batch_table import BatchTable, without_repeats
+from ladderkey.sources.files import side_by_side
 from ladderkey.workspace import Sized, materialize, materialize_sized
 
 
@@ -31,8 +32,12 @@ class CodedRecords:
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, corrections and deletions under the current key, and quarantine invalid changes."""
         number = self._records.next_number()
-        self.quarantine.add(feed.invalid_changes(changes), number)
-        self._records.replace(feed.upsert(self._records.read(), feed.coded_changes(changes, self._ring)), number)
+        coded = feed.coded_changes(changes, self._ring)
+        side_by_side(
+            changes.sparkSession,
+            lambda: self._records.replace(feed.upsert(self._records.read(), coded), number),
+            lambda: self.quarantine.add(feed.invalid_changes(changes), number),
+        )
 
     def read(self) -> DataFrame:
         """The records that exist, with the ``change_id`` that last set each, or null."""

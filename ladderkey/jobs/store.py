@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderkey.functions.numbers import is_finite
+from ladderkey.functions.numbers import double_sql, is_finite
 from ladderkey.operators.key_ring import KeyRing
 from ladderkey.operators.leakage import keyed_codes
 from ladderkey.operators.scans import ROW_COUNT, scan
-from ladderkey.sources.files import matching_paths, write_table
+from ladderkey.sources.files import check_apart_from, matching_paths, side_by_side, write_table
 
 ROWS_PER_FILE = 4_000_000
 
@@ -21,6 +21,7 @@ def rotate_key(store: DataFrame, ring: KeyRing, output_path: str, leftovers_path
     as they were and are also listed at ``leftovers_path``. Decoded numbers exist only inside tasks, and the
     source is not touched, so a run that stopped is simply run again.
     """
+    check_apart_from(store, output_path, leftovers_path)
     current, store = ring.current.key_id, store.drop("old_key_id", "status")
     decoded = ring.open(ring.monotone).decode(store).withColumnsRenamed({"key_id": "old_key_id", "code": "old_code"})
     key, decoded = ring.under_current(decoded)
@@ -40,22 +41,42 @@ def write_sorted_codes(store: DataFrame, path: str, rows_per_file: int = ROWS_PE
     several. ``index`` gives every file's key, row count and code range, so that a search opens only a few.
     ``set_aside`` has the rows without a key or a finite code.
     """
-    placed = scan(keyed_codes(store), ["code", "coded_id"], {"sort_position": ROW_COUNT}, by=["key_id"])
+    check_apart_from(store, path)
+    unsorted = store.where(f"key_id IS NULL OR code IS NULL OR NOT {is_finite('code')}")
+    unsorted = unsorted.withColumn("reason", F.expr("IF(key_id IS NULL, 'no_key', 'no_finite_code')"))
+    written, _ = side_by_side(
+        store.sparkSession,
+        lambda: _write_in_order(keyed_codes(store), path, rows_per_file),
+        lambda: write_table(unsorted, f"{path}/set_aside"),
+    )
+    return written
+
+
+def _write_in_order(rows: DataFrame, path: str, rows_per_file: int) -> DataFrame:
+    placed = scan(rows, ["code", "coded_id"], {"sort_position": ROW_COUNT}, by=["key_id"])
     writer = placed.sortWithinPartitions("key_id", "sort_position").write.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(f"{path}/codes", mode="overwrite", partitionBy="key_id")
-    written = store.sparkSession.read.schema(placed.schema).parquet(f"{path}/codes")
-    index = written.groupBy("key_id", F.expr("_metadata.file_path AS file_path")).agg(
+    written = rows.sparkSession.read.schema(placed.schema).parquet(f"{path}/codes")
+    index = written.groupBy("key_id", F.expr("_metadata.file_name AS file_name")).agg(
         F.expr("count(*) AS row_count"),
         F.expr("min(sort_position) AS first_position"),
         F.expr("min(code) AS least_code"),
         F.expr("max(code) AS greatest_code"),
     )
     write_table(index, f"{path}/index")
-    unsorted = store.where(f"key_id IS NULL OR code IS NULL OR NOT {is_finite('code')}")
-    write_table(unsorted.withColumn("reason", F.expr("IF(key_id IS NULL, 'no_key', 'no_finite_code')")), f"{path}/set_aside")
     return written
 
 
+def read_code_range(spark: SparkSession, path: str, key_id: int, low_code: float, high_code: float) -> DataFrame:
+    """One key's rows between two codes, both included, from only those files of a sorted store that can hold any."""
+    low, high = double_sql(low_code), double_sql(high_code)
+    index = spark.read.parquet(f"{path}/index").where(f"key_id = {key_id}L")
+    names = index.where(f"greatest_code >= {low} AND least_code <= {high}").select("file_name").collect()
+    files = [f"{path}/codes/key_id={key_id}/{name}" for (name,) in names]
+    rows = spark.read.schema("coded_id long, code double, sort_position long").parquet(*files)
+    return rows.where(f"code BETWEEN {low} AND {high}")
+
+
 def publish_key_version(buckets: DataFrame, ring: KeyRing, versions_path: str) -> DataFrame:
     """Store a refined or extended key under an unused ``key_id``, with its ``parent_key_id``, and return it.
 

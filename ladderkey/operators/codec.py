@@ -56,11 +56,11 @@ class Key:
         return self._values.join(rows, value, "bucket", "left", self._is_lowest(value, VALUE_RANGE))
 
     def with_every_code_bucket(self, rows: DataFrame, code: str = "code") -> DataFrame:
-        """Under a key of either mode, one row per rising ``bucket`` whose range holds the code, or one with null."""
+        """Under a key of either mode, one row per rising ``bucket`` whose encrypted range contains the code."""
         rising = Sized(self.buckets.frame.where("min_encrypted_value < max_encrypted_value"), self.buckets.rows)
         bounds = ("min_encrypted_value", "max_encrypted_value")
         index = IntervalIndex(rising, *bounds, self.by, overlapping=True, ends=self._ends.codes)
-        return index.join(rows, code, "bucket", "left")
+        return index.join(rows, code, "bucket")
 
     def with_code_bucket(self, rows: DataFrame, code: str = "code") -> DataFrame:
         """Add the struct ``bucket`` that decodes the code under an order-preserving key, else null."""

@@ -65,13 +65,11 @@ def equal_amounts(records: DataFrame, store: DataFrame, ring: KeyRing) -> DataFr
     same = ["account_id", "key_id", "code"]
     stored = store.where(uses_one_of(ring.monotone)).dropna(subset=same).groupBy(*same)
     stored = stored.agg(F.expr("count(*) AS matches"), F.expr("min(coded_id) AS first_coded_id"))
-    records = records.select("record_id", "account_id", "value").where("account_id IS NOT NULL").distinct()
-    coded = ring.open(ring.monotone).encode(under_each(records, ring.monotone))
-    return (
-        look_up(coded, stored, same)
-        .groupBy("record_id", "account_id", "value")
-        .agg(F.expr("sum(matches) AS matches"), F.expr("min(first_coded_id) AS first_coded_id"))
-        .drop("value")
+    coded = ring.open(ring.monotone).encode(under_each(records.where("account_id IS NOT NULL"), ring.monotone))
+    # Copies of a record are dropped only after the join, when most rows are gone.
+    hits = look_up(coded, stored, same).select("record_id", "account_id", "matches", "first_coded_id").distinct()
+    return hits.groupBy("record_id", "account_id").agg(
+        F.expr("sum(matches) AS matches"), F.expr("min(first_coded_id) AS first_coded_id")
     )
 
 

@@ -22,6 +22,7 @@ from ladderkey.workspace import Sized, materialize, materialize_measured
 
 # Every bucket lists all earlier ones, so a compat key of this many buckets already fills 100 TB.
 MAX_COMPAT_BUCKETS = 1_000_000
+LIST_ENTRIES_PER_TASK = 2_000_000
 TARGET_PARTS = 200
 
 
@@ -55,6 +56,8 @@ class CompatKey:
     def lists(self) -> DataFrame:
         """One row per bucket and entry of its list, which holds the widths of buckets 1 to itself."""
         entries = self.entries.withColumnsRenamed({"bucket_id": "list_position", "width": "listed_width"})
+        if (tasks := self.bucket_count**2 // (2 * LIST_ENTRIES_PER_TASK)) > 1:
+            entries = entries.repartition(tasks, "list_position")
         return entries.selectExpr(
             f"explode(sequence(list_position, {self.bucket_count}L)) AS bucket_id",
             "list_position",

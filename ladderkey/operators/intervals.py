@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.functions.numbers import is_finite
-from ladderkey.operators.joins import attach, join_sized
+from ladderkey.operators.joins import attach, is_small, join_sized
 from ladderkey.workspace import Sized, materialize_sized
 
 # A cell is divided further while more intervals than this end in it.
@@ -56,26 +56,41 @@ class IntervalIndex:
             self._levels = list(_fit_in_memory(ends))
         else:
             frame = intervals.frame.selectExpr(f"{group_cell(by)} AS _cell", f"{high} AS _end")
-            is_small = intervals.rows <= IN_MEMORY_ENDS
-            self._levels = list(_fit_in_memory(frame.toArrow()) if is_small else _fit_by_aggregation(frame))
+            fits = intervals.rows <= IN_MEMORY_ENDS
+            self._levels = list(_fit_in_memory(frame.toArrow()) if fits else _fit_by_aggregation(frame))
 
     def join(self, rows: DataFrame, x: str, name: str, how: str = "inner", where: str = "true") -> DataFrame:
         """Pair rows with the intervals of their group that contain ``x``; the interval's row is the struct ``name``.
 
         ``where`` is a further SQL condition on the pair. Null and NaN lie in no interval.
         """
+        listed = Sized(self._listed.frame.withColumnRenamed("_interval", name), self._listed.rows)
+        return join_sized(self._placed(rows, x), listed, ["_cell"], how, self._contains(x, name, where)).drop("_cell")
+
+    def probe(self, rows: Sized, x: str, name: str, where: str = "true") -> DataFrame:
+        """An inner ``join`` that, if the rows are few, sends them to the intervals so that those are not shuffled."""
+        if not is_small(rows):
+            return self.join(rows.frame, x, name, where=where)
+        listed, placed = self._listed.frame.withColumnRenamed("_interval", name), self._placed(rows.frame, x)
+        return join_sized(listed, Sized(placed, rows.rows), ["_cell"], where=self._contains(x, name, where)).drop("_cell")
+
+    def _placed(self, rows: DataFrame, x: str) -> DataFrame:
         rows = rows.withColumn("_cell", F.expr(group_cell(self._by)))
         for level in self._levels:
             rows = _descend(rows, level, _cell_of(x))
-        listed = Sized(self._listed.frame.withColumnRenamed("_interval", name), self._listed.rows)
-        contains = f"{name}.{self._low} <= {x} AND {x} <= {name}.{self._high} AND ({where})"
-        return join_sized(rows, listed, [*self._by, "_cell"], how, contains).drop("_cell")
+        return rows
+
+    def _contains(self, x: str, name: str, where: str) -> str:
+        # Stated as a range, the test of the group stays out of the join key, and one long hashes much faster.
+        ranges = [(self._low, x, self._high), *((column, column, column) for column in self._by)]
+        tests = [f"{name}.{low} <= {inner} AND {inner} <= {name}.{high}" for low, inner, high in ranges]
+        return " AND ".join([*tests, f"({where})"])
 
     @cached_property
     def _listed(self) -> Sized:
         """Each interval under each of its cells. Without overlaps, only one interval crosses into any cell."""
         placed = [f"{group_cell(self._by)} AS _cell", f"{self._low} AS _low", f"{self._high} AS _high"]
-        listed = self._intervals.frame.selectExpr(*self._by, *placed, "struct(*) AS _interval")
+        listed = self._intervals.frame.selectExpr(*placed, "struct(*) AS _interval")
         for level in self._levels:
             listed = _descend(listed, level, f"explode(sequence({_cell_of('_low')}, {_cell_of('_high')}))")
         listed = listed.drop("_low", "_high")

@@ -14,13 +14,18 @@ from ladderkey.workspace import Sized, materialize_measured, materialize_sized
 # Lookup rows are a handful of numbers each, so this many stay near 100 MB.
 BROADCAST_ROWS = 1_000_000
 # Up to this many rows are cheaper to search as a literal than to broadcast.
-INLINE_ROWS = 32
+INLINE_ROWS = 8
 HOT_KEY_SAMPLE = 0.001
 
 
+def is_small(table: Sized) -> bool:
+    """Whether the proven row count allows a broadcast."""
+    return table.rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(table: Sized) -> DataFrame:
-    """Hint a broadcast only if the proven row count allows one."""
-    return F.broadcast(table.frame) if table.rows <= BROADCAST_ROWS else table.frame
+    """The table, with a broadcast hint only if it is small. For joins in which no key is hot."""
+    return F.broadcast(table.frame) if is_small(table) else table.frame
 
 
 def attach(rows: DataFrame, table: pa.Table, on: str) -> DataFrame:
@@ -33,8 +38,8 @@ def attach(rows: DataFrame, table: pa.Table, on: str) -> DataFrame:
     def column(field: pa.Field) -> str:
         kind = "double" if pa.types.is_floating(field.type) else "bigint"
         texts = ("NULL" if cell is None else f"'{cell!r}'" for cell in table[field.name].to_pylist())
-        entries = ", ".join(f"{key}L, {kind}({text})" for key, text in zip(keys, texts))
-        return f"try_element_at(map({entries}), {on}) AS {field.name}"
+        cases = " ".join(f"WHEN {key}L THEN {kind}({text})" for key, text in zip(keys, texts))
+        return f"CASE {on} {cases} END AS {field.name}"
 
     return rows.selectExpr("*", *[column(field) for field in table.schema if field.name != on])
 
@@ -42,10 +47,10 @@ def attach(rows: DataFrame, table: pa.Table, on: str) -> DataFrame:
 def join_sized(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner", where: str = "true") -> DataFrame:
     """Equi-join ``rows`` to ``table`` under the further SQL condition ``where``.
 
-    ``rows`` may be skewed at will; ``table`` must have few rows per key. ``how`` is an inner or a left join.
+    ``rows`` may be skewed at will; ``table`` must have few rows per key. ``how`` is any inner or left join.
     """
     lookup = broadcast_if_small(table)
-    if table.rows > BROADCAST_ROWS and not rows.isStreaming:
+    if not is_small(table) and not rows.isStreaming:
         rows, lookup = _salt_hot_keys(rows, lookup, on)
         on = [*on, "_salt"]
     renamed = {name: f"_other_{name}" for name in on}

@@ -107,10 +107,11 @@ def range_answer_errors(numbers: DataFrame, requests: DataFrame, ring: KeyRing,
 
 def round_trip(numbers: DataFrame, ring: KeyRing, tolerance: float) -> DataFrame:
     """Per key, how many rows get no code, get one that no bucket decodes, come back within ``tolerance``, or do not."""
-    key = ring.open(ring.keys)
-    coded = key.encode(under_each(count_by(numbers, "value"), ring.keys))
-    decoded = F.min_by(rescale("code", CODE_RANGE, VALUE_RANGE), "bucket.bucket_no").alias("decoded")
-    trips = key.with_every_code_bucket(coded).groupBy("value", "key_id", "cnt", "code").agg(decoded)
+    coded = ring.open(ring.keys).encode(under_each(count_by(numbers, "value"), ring.keys))
+    decoders = IntervalIndex(_decoding_buckets(ring), "low", "high", ["key_id"])
+    inside = "bucket.low = bucket.high OR (bucket.low < code AND code < bucket.high)"
+    trips = decoders.join(coded, "code", "bucket", "left", inside)
+    trips = trips.withColumn("decoded", rescale("code", CODE_RANGE, VALUE_RANGE)).drop("bucket")
     is_close = f"abs(decoded - value) <= {double_sql(tolerance)}"
     outcomes = {
         "uncoded_rows": "code IS NULL",
@@ -177,3 +178,16 @@ def _coverage(ring: KeyRing) -> Sized:
     before = {"depth": total("opening - closing"), "previous_cut": highest("cut")}
     tiles = scan(cuts, ["cut"], before, by=["key_id"], group_rows=2 * ring.largest)
     return materialize_sized(tiles.fillna({"previous_cut": float("-inf")}))
+
+
+def _decoding_buckets(ring: KeyRing) -> Sized:
+    """The lowest-numbered rising bucket over each cut and over each open stretch between two, from ``low`` to ``high``.
+
+    Settling overlaps on the key leaves one candidate per code, however many buckets share it.
+    """
+    over_cuts = ring.open(ring.keys).with_every_code_bucket(_coverage(ring).frame, "cut")
+    places = over_cuts.selectExpr("bucket.*", "explode(array(previous_cut, cut)) AS low", "cut AS high")
+    line = "min_value, max_value, min_encrypted_value, max_encrypted_value"
+    lowest = places.where("min_encrypted_value <= low").groupBy("key_id", "low", "high")
+    lowest = lowest.agg(F.expr(f"min_by(struct({line}), bucket_no) AS line"))
+    return materialize_sized(lowest.select("key_id", "low", "high", "line.*"))

@@ -58,7 +58,7 @@ def count_matches(requests: DataFrame, store: DataFrame, ring: KeyRing) -> DataF
     """Per request, the stored rows inside its range and the number of keys among them; nothing is decoded."""
     stored = _in_both_scopes(store.where(f"{uses_one_of(ring.monotone)} AND code IS NOT NULL"))
     points = stored.groupBy(*_SCOPE, F.expr("code AS x")).agg(F.expr("count(*) AS weight"))
-    ranges = _code_ranges(requests, ring).withColumnsRenamed({"low_code": "low", "high_code": "high"})
+    ranges = _code_ranges(requests, ring).frame.withColumnsRenamed({"low_code": "low", "high_code": "high"})
     per_key = weight_in_ranges(points, ranges, _SCOPE, ["request_id"])
     return _per_request(requests, per_key, "coalesce(sum(weight), 0) AS matches", "count_if(weight > 0) AS keys_hit")
 
@@ -72,7 +72,7 @@ def first_page(requests: DataFrame, store: DataFrame, ring: KeyRing, size: int)
     place_in_code = f"row_number() OVER (PARTITION BY {', '.join(_SCOPE)}, code ORDER BY coded_id)"
     stored = _in_both_scopes(ring.readable(store)).selectExpr(*_SCOPE, "code", "coded_id", f"{place_in_code} AS place")
     stored = stored.where(f"place <= {size}").selectExpr(*_SCOPE, "code", "coded_id", "0 AS side")
-    ends = with_extent(_code_ranges(requests, ring), ring.monotone).selectExpr(
+    ends = with_extent(_code_ranges(requests, ring).frame, ring.monotone).selectExpr(
         *_SCOPE,
         "request_id",
         "low_code",
@@ -116,25 +116,25 @@ class ExtremesIndex:
         codes = decoded.selectExpr(*group, with_last_gap).distinct()
         before = {"previous_code": highest("next_code"), "previous_value": highest("next_value")}
         gaps = scan(codes, ["next_code"], before, by=group).fillna({"previous_code": float("-inf")})
-        gaps, measured = materialize_measured(gaps, lanes="array_join(collect_set(lane), ', ')")
-        self._lanes = measured["lanes"] or "0"
+        gaps, measured = materialize_measured(gaps, lanes="array_join(collect_set(lane), ' ')")
+        self._lanes = measured["lanes"].split()
         self._gaps = IntervalIndex(Sized(gaps, measured["row_count"]), "previous_code", "next_code", group)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Per request, the least and the greatest decoded amount that matches it; null if none does."""
-        ranges = _code_ranges(requests, self._ring)
-        ranges = ranges.withColumn("lane", F.expr(f"explode(CAST(array({self._lanes}) AS array<bigint>))"))
+        ranges, count = _code_ranges(requests, self._ring)
+        ranges = ranges.withColumn("lane", F.expr(f"explode(CAST(array({', '.join(self._lanes)}) AS array<bigint>))"))
         ends = ranges.selectExpr("*", "stack(2, false, low_code, true, high_code) AS (is_high, code)")
         leads_inside = """IF(is_high, code < gap.next_code AND gap.previous_code >= low_code,
                                       code > gap.previous_code AND gap.next_code <= high_code)"""
-        found = self._gaps.join(ends, "code", "gap", where=leads_inside)
+        found = self._gaps.probe(Sized(ends, 2 * len(self._lanes) * count), "code", "gap", leads_inside)
         found = found.selectExpr("request_id", "IF(is_high, gap.previous_value, gap.next_value) AS value")
         return _per_request(requests, found, "min(value) AS least_value", "max(value) AS greatest_value")
 
 
-def _code_ranges(requests: DataFrame, ring: KeyRing) -> DataFrame:
+def _code_ranges(requests: DataFrame, ring: KeyRing) -> Sized:
     ranges = rewrite_requests(requests, ring, ring.monotone).where("low_code <= high_code")
-    return ranges.selectExpr("request_id", "key_id", *_REQUEST_SCOPE, "low_code", "high_code")
+    return materialize_sized(ranges.selectExpr("request_id", "key_id", *_REQUEST_SCOPE, "low_code", "high_code"))
 
 
 def _in_both_scopes(stored: DataFrame) -> DataFrame:

@@ -79,11 +79,16 @@ def monotone_buckets(buckets: Sized) -> Sized:
     return Sized(keyed.select("column_id", *MONOTONE_KEY_COLUMNS), buckets.rows)
 
 
-def fit_monotone_key(numbers: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Sized:
-    """The checked and materialized order-preserving key of a column of finite numbers named ``value``."""
-    check_threshold(threshold)
-    key, count = monotone_buckets(split(curve_of(numbers), threshold).leaves())
-    key, measured = materialize_measured(key.drop("column_id"), faulty=f"min(IF({BOUNDS_RISE}, NULL, bucket_id))")
+def checked_monotone_key(buckets: Sized) -> Sized:
+    """The materialized order-preserving key over one column's buckets; raises unless its bounds are finite and rise."""
+    key = monotone_buckets(buckets).frame.drop("column_id")
+    key, measured = materialize_measured(key, faulty=f"min(IF({BOUNDS_RISE}, NULL, bucket_id))")
     if measured["faulty"] is not None:
         raise BrokenKey(f"the encrypted bounds of bucket {measured['faulty']} are not finite or do not rise")
-    return Sized(key, count)
+    return Sized(key, buckets.rows)
+
+
+def fit_monotone_key(numbers: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Sized:
+    """The checked order-preserving key of a column of finite numbers named ``value``."""
+    check_threshold(threshold)
+    return checked_monotone_key(split(curve_of(numbers), threshold).leaves())

@@ -20,14 +20,13 @@ def ingest_csv_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_key_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the compat key of the delivered numbers as one CSV file, and read back its numeric columns."""
-    key_path = f"{run_folder(spark, 'key-file')}/key"
-    return numeric_columns(csv_keys.build_key_file(spark, restored_files(spark, data_dir), key_path, layout=BRANCH_FILES))
+    return numeric_columns(_write_key_file(spark, restored_files(spark, data_dir), run_folder(spark, "key-file")))
 
 
 def encode_csv_with_key_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load that key file, and write every accepted line with its code in place of its value."""
     files, folder = restored_files(spark, data_dir), run_folder(spark, "coded-files")
-    csv_keys.build_key_file(spark, files, f"{folder}/key", layout=BRANCH_FILES)
+    _write_key_file(spark, files, folder)
     coded = csv_keys.encode_csv(spark, files, f"{folder}/key", f"{folder}/coded", BRANCH_FILES)
     return coded.select("file_id", "ref", "branch", "bucket_id", "code")
 
@@ -49,3 +48,7 @@ def numeric_columns(key_file: DataFrame) -> DataFrame:
     remains = {f"{end}_remainder": f"double(split_part({end}_remainder, ',', 1)) AS {end}_remain" for end in ("min", "max")}
     names = [name for _, name, kind in KEY_FILE_COLUMNS if kind != "string" or name in remains]
     return key_file.selectExpr(*[remains.get(name, name) for name in names])
+
+
+def _write_key_file(spark: SparkSession, files: str, folder: str) -> DataFrame:
+    return csv_keys.build_key_file(spark, files, f"{folder}/key", members_path=f"{folder}/members", layout=BRANCH_FILES)

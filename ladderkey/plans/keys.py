@@ -17,6 +17,7 @@ from ladderkey.sources.tables import Tables
 from ladderkey.workspace import run_folder
 
 BOUNDS = ("min_id", "max_id", "min_value", "max_value")
+COARSER_THRESHOLD = 1024
 
 
 def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,12 @@ def split_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree.select("min_id", "max_id", "points", "depth", "split_id", "split_value", "difference")
 
 
+def cut_coarser_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-preserving key for threshold 1024, cut from that stored tree without reading the amounts again."""
+    tree = trees.store_split_tree(Tables(spark, data_dir).numbers(), DEFAULT_THRESHOLD, run_folder(spark, "split-tree"))
+    return scaling.checked_monotone_key(trees.cut_tree(tree, COARSER_THRESHOLD)).frame
+
+
 def export_bucket_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the distinct amounts of every bucket to a member folder, and read them back."""
     folder = run_folder(spark, "members")

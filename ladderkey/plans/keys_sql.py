@@ -33,13 +33,13 @@ RELOAD_BUCKET_MEMBERS = query(
     AMOUNT_BUCKETS,
 )
 
-BUILD_MONOTONE_KEY = query(
-    f"""SELECT bucket_id, {_BOUNDS}, width, n, quadratic_coefficient, k, scale_factor,
-               min_encrypted_value, max_encrypted_value
-        FROM monotone_key""",
-    AMOUNT_BUCKETS,
-    shared.MONOTONE_KEY,
-)
+WHOLE_MONOTONE_KEY = f"""
+SELECT bucket_id, {_BOUNDS}, width, n, quadratic_coefficient, k, scale_factor, min_encrypted_value, max_encrypted_value
+FROM monotone_key"""
+
+BUILD_MONOTONE_KEY = query(WHOLE_MONOTONE_KEY, AMOUNT_BUCKETS, shared.MONOTONE_KEY)
+
+CUT_COARSER_KEY = query(WHOLE_MONOTONE_KEY, AMOUNTS, shared.bucketed("numbers", "1024"), shared.MONOTONE_KEY)
 
 SCALE_BUCKETS = query(
     f"""SELECT bucket_id, {_BOUNDS}, width, n, quadratic_coefficient, min_scale_factor, minimum_width, k, scale_factor

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderkey.jobs import store
 from ladderkey.jobs.merges import CodedRecords, ValueCounts
 from ladderkey.operators import key_upkeep
+from ladderkey.operators.curve import curve_of_counts
 from ladderkey.operators.key_ring import KeyRing
+from ladderkey.operators.scaling import DEFAULT_THRESHOLD, checked_monotone_key
+from ladderkey.operators.splitting import split
 from ladderkey.sources.tables import Tables
 from ladderkey.workspace import run_folder
 
@@ -64,3 +67,11 @@ def merge_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored counts per distinct amount from the change feed, and list the counts that moved."""
     tables = Tables(spark, data_dir)
     return ValueCounts(tables.read("amounts"), run_folder(spark, "value-counts")).merge(tables.read("amount_changes"))
+
+
+def rebuild_key_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next order-preserving key, for the records as they are after the change feed, from the stored counts alone."""
+    tables = Tables(spark, data_dir)
+    counts = ValueCounts(tables.read("amounts"), run_folder(spark, "value-counts"))
+    counts.merge(tables.read("amount_changes"))
+    return checked_monotone_key(split(curve_of_counts(counts.read()), DEFAULT_THRESHOLD).leaves()).frame

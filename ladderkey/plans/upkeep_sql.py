@@ -1,5 +1,7 @@
 """What the queries of ``upkeep`` return, in DuckDB SQL."""
 
+from ladderkey.plans import shared_sql as shared
+from ladderkey.plans.keys_sql import WHOLE_MONOTONE_KEY
 from ladderkey.plans.shared_sql import AMOUNTS, KEYS, READABLE, WINNING_CHANGES, bucketed, code_of, encoded, query
 
 _RECORDS = """old_records AS (SELECT DISTINCT record_id, x FROM numbers),
@@ -92,3 +94,12 @@ MERGE_VALUE_COUNTS = query(
     WINNING_CHANGES,
     _RECORDS,
 )
+
+REBUILD_KEY_FROM_COUNTS = query(
+    WHOLE_MONOTONE_KEY,
+    AMOUNTS,
+    WINNING_CHANGES,
+    _RECORDS,
+    bucketed("(SELECT 0 AS g, x FROM new_records)"),
+    shared.MONOTONE_KEY,
+)

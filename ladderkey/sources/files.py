@@ -1,18 +1,55 @@
-"""Listing files and writing tables on any file system that Spark can read."""
+"""Paths and Parquet tables on any file system that Spark can read."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations, product
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ladderkey.errors import OverlappingPaths
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def check_apart(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
+    """Refuse an output that is, holds or lies inside an input or another output, since writing it replaces a folder."""
+
+    def folders(paths: Sequence[str]) -> list[str]:
+        resolved = (_resolve(spark, path) for path in paths)
+        return [file_system.makeQualified(path).toString().rstrip("/") + "/" for file_system, path in resolved]
+
+    read, written = folders(inputs), folders(outputs)
+    for one, other in [*product(read, written), *combinations(written, 2)]:
+        if one.startswith(other) or other.startswith(one):
+            raise OverlappingPaths(f"writing to {other} would damage {one}")
+
+
+def check_apart_from(table: DataFrame, *outputs: str) -> None:
+    """``check_apart`` for an input table, which is taken to lie where its first file does."""
+    files = table._jdf.inputFiles()
+    check_apart(table.sparkSession, [files[0]] if len(files) else [], outputs)
 
 
 def write_table(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
     """Overwrite the Parquet table at ``path``, with one subfolder per value of the column ``by``, and read it back."""
     rows.write.parquet(path, mode="overwrite", partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run independent writes at once, so that a small one uses the cores that a large one leaves idle."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in running]
+
+
+def _resolve(spark: SparkSession, name: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

@@ -9,7 +9,8 @@ from ladderkey.operators import changes as feed
 from ladderkey.operators.key_ring import KeyRing
 from ladderkey.operators.range_search import ExtremesIndex
 from ladderkey.sources.batch_table import BatchTable, without_repeats
-from ladderkey.streaming.job import StreamJob
+from ladderkey.sources.files import side_by_side
+from ladderkey.streaming.job import STATE_ON_DISK, StreamJob, first_deliveries
 from ladderkey.workspace import materialize
 
 
@@ -25,11 +26,11 @@ def encode_records(records: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
     def store(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
         uncoded = batch.where("status != 'coded'").selectExpr("record_id", "account_id", "key_id", "status AS reason")
-        quarantine.add(uncoded, number)
-        table.add(batch.where("status = 'coded'").drop("status"), number)
+        with_code = batch.where("status = 'coded'").drop("status")
+        side_by_side(spark, lambda: table.add(with_code, number), lambda: quarantine.add(uncoded, number))
 
     coded = ring.encode(with_number(records.select("record_id", "account_id", "value"))).drop("value")
-    return StreamJob(coded.dropDuplicates(["record_id"]), folder, store, table, quarantine)
+    return StreamJob(first_deliveries(coded, "record_id"), folder, store, table, quarantine, defaults=STATE_ON_DISK)
 
 
 def replicate_changes(changes: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
@@ -39,8 +40,8 @@ def replicate_changes(changes: DataFrame, ring: KeyRing, folder: str) -> StreamJ
     quarantine = BatchTable(spark, f"{folder}/quarantine", feed.INVALID_CHANGE, without_repeats)
 
     def store(batch: DataFrame, number: int) -> None:
-        quarantine.add(feed.invalid_changes(batch), number)
-        table.add(feed.latest_per_record(feed.coded_changes(batch, ring)), number)
+        winners, invalid = feed.latest_per_record(feed.coded_changes(batch, ring)), feed.invalid_changes(batch)
+        side_by_side(spark, lambda: table.add(winners, number), lambda: quarantine.add(invalid, number))
 
     return StreamJob(changes, folder, store, table, quarantine)
 
@@ -53,4 +54,4 @@ def answer_requests(requests: DataFrame, store: DataFrame, ring: KeyRing, folder
     def answer(batch: DataFrame, number: int) -> None:
         table.add(index.answer(materialize(batch)), number)
 
-    return StreamJob(requests.dropDuplicates(["request_id"]), folder, answer, table)
+    return StreamJob(first_deliveries(requests, "request_id"), folder, answer, table, defaults=STATE_ON_DISK)

@@ -2,40 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ladderkey.sources.batch_table import BatchTable
 
+# For state that grows with the data, and so must live on the executors' disks and not in their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
+
+@dataclass(frozen=True)
 class StreamJob:
-    """A stream and the ``table`` it keeps, with a ``quarantine`` if it sets anything aside.
+    """A stream and the ``table`` that ``store`` keeps from it, with a ``quarantine`` if it sets anything aside.
 
     Spark replays an unfinished micro-batch under its old number after a restart, and the tables take each
-    number once. To restart a job, create it again with the same folder.
+    number once. To restart a job, create it again with the same folder. ``defaults`` are settings for
+    this stream alone, where the session has none of its own.
     """
 
-    def __init__(
-        self,
-        stream: DataFrame,
-        folder: str,
-        store: Callable[[DataFrame, int], None],
-        table: BatchTable,
-        quarantine: BatchTable | None = None,
-        mode: str = "append",
-    ):
-        self.table, self.quarantine = table, quarantine
-        self._writer: DataStreamWriter = (
-            stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress").foreachBatch(store)
-        )
+    stream: DataFrame
+    folder: str
+    store: Callable[[DataFrame, int], None]
+    table: BatchTable
+    quarantine: BatchTable | None = None
+    mode: str = "append"
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped."""
-        return self._writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        self._writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.table.read()
+
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(self.store).trigger(**trigger)
+        settings = self.stream.sparkSession.conf
+        unset = [name for name in self.defaults if settings.get(name, None) is None]
+        try:
+            for name in unset:
+                settings.set(name, self.defaults[name])
+            # A stream copies the session's settings when it starts.
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
+        finally:
+            for name in unset:
+                settings.unset(name)
+
+
+def first_deliveries(stream: DataFrame, identifier: str) -> DataFrame:
+    """Each row once, however much later an exact copy arrives; run it with ``STATE_ON_DISK``.
+
+    Spark shuffles every row to the task that holds its id, so copies are first thinned out where they
+    are read. A row that is sent over and over then cannot swamp that task.
+    """
+
+    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.Table.from_batches([batch]).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([identifier])

@@ -6,10 +6,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderkey import workspace
-from ladderkey.operators import curve, intervals, isotonic, joins, key_ring, scans, splitting
 from ladderkey.session import open_session
 from tests import odd_tables
+from tests.limits import lowered_limits
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # A zone with daylight saving shows up any result that depends on the session's zone.
     settings = {
         "spark.master": "local[*, 2]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
@@ -42,27 +42,9 @@ def numbers(spark: SparkSession) -> Callable[..., DataFrame]:
 
 
 @pytest.fixture
-def large_data_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Lowers every size limit, so that a few rows take the paths that are meant for billions."""
-    limits = {
-        curve: {"BLOCK_POINTS": 97},
-        splitting: {"MIN_PIECE_POINTS": 24, "MAX_PIECE_POINTS": 300},
-        isotonic: {"CHUNK_ROWS": 37, "MAX_PARTS": 8},
-        intervals: {"IN_MEMORY_ENDS": 0, "CROWDED": 8},
-        joins: {"BROADCAST_ROWS": 0, "INLINE_ROWS": 1, "HOT_KEY_SAMPLE": 1.0},
-        key_ring: {"FETCHED_BUCKETS": 0},
-        scans: {"WINDOW_ROWS": 0},
-        workspace: {"ONE_TASK_ROWS": 0},
-    }
-    for module, values in limits.items():
-        for name, value in values.items():
-            monkeypatch.setattr(module, name, value)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def large_data_plans(spark: SparkSession) -> Iterator[None]:
+    with lowered_limits(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -51,7 +51,7 @@ def test_the_range_join_finds_every_interval_once(spark, tiles, either_plan):
 def test_no_cell_of_the_range_join_stays_crowded(tiles, either_plan):
     cells = IntervalIndex(tiles, "low", "high", ["shape"])._listed
     assert cells.frame.count() <= cells.rows
-    assert cells.frame.groupBy("shape", "_cell").count().agg(F.max("count")).first()[0] <= 2 * intervals.CROWDED
+    assert cells.frame.groupBy("_cell").count().agg(F.max("count")).first()[0] <= 2 * intervals.CROWDED
 
 
 def test_the_scan_matches_a_loop(spark, either_plan):

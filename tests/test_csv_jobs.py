@@ -51,10 +51,10 @@ def delivery(tmp_path):
 
 
 def test_the_key_file_is_one_file_with_the_exact_text(spark, delivery, tmp_path, either_plan):
-    build_key_file(spark, delivery, str(tmp_path / "key"), 3)
-    assert main(["build-key-file", delivery, str(tmp_path / "key"), "2"]) == 0
+    build_key_file(spark, delivery, f"{tmp_path}/key", 3, f"{tmp_path}/members")
+    assert main(["build-key-file", delivery, f"{tmp_path}/key", "2", "--members-path", f"{tmp_path}/members"]) == 0
     assert files_in(tmp_path / "key") == [KEY_LINES]
-    members = files_in(tmp_path / "key_members")
+    members = files_in(tmp_path / "members")
     assert {lines[0] for lines in members} == {MEMBER_LINES[0]}
     assert sorted(line for lines in members for line in lines[1:]) == MEMBER_LINES[1:]
 

@@ -1,25 +1,89 @@
 """Every exact query returns what its SQL states, bit for bit."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from ladderkey.errors import UnusableInput
 from ladderkey.plans import steps
 from ladderkey.plans.catalog import all_queries, stating_sql
+from tests import odd_tables
 from tests.comparing import assert_same_rows, run_sql
+from tests.limits import lowered_limits
 
-STATED = {name: query for name, query in all_queries().items() if stating_sql(query)}
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if stating_sql(query)]
 # The steps only expose parts of a job that is checked as a whole here.
-WHOLE_JOBS = [name for name, query in STATED.items() if query.__module__ != steps.__name__]
+WHOLE_JOBS = [name for name in STATED if QUERIES[name].__module__ != steps.__name__]
+NEED_TWO_NUMBERS = {
+    *("build_key_file", "encode_csv_with_key_file", "spline_residuals", "bucketize_values", "split_tree"),
+    *("export_bucket_members", "reload_bucket_members", "build_monotone_key", "scale_buckets", "width_lookups"),
+    *("flat_bounds", "flat_values", "encode_table", "encode_event_times", "compare_under_shared_key"),
+    *("bucket_fit_errors", "fit_bucket_lines", "threshold_sweep", "tune_threshold", "bucketize_by_error"),
+    *("merge_small_buckets", "sampled_buckets", "cut_coarser_key", "rebuild_key_from_counts"),
+}
+
+
+@pytest.fixture(scope="class")
+def runs(request, spark, folder):
+    """The results of a class's selected queries. They run side by side, as one alone leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def assert_as_stated(runs, folder, name):
+    assert_same_rows(runs[name].result(), run_sql(stating_sql(QUERIES[name]), folder))
+
+
+class TestStandardTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(data_root):
+        return f"{data_root}/sf0.001"
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, runs, folder, name):
+        assert_as_stated(runs, folder, name)
+
+
+class TestOddRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(odd_dir):
+        return odd_dir
 
+    @pytest.mark.parametrize("name", WHOLE_JOBS)
+    def test_result(self, runs, folder, name):
+        assert_as_stated(runs, folder, name)
 
-def check(spark, name, folder):
-    assert_same_rows(STATED[name](spark, folder).toArrow(), run_sql(stating_sql(STATED[name]), folder))
 
+class TestOddRowsUnderLargeDataPlans(TestOddRows):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(spark, odd_dir):
+        with lowered_limits(spark):
+            yield odd_dir
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_standard_tables(spark, data_root, name):
-    check(spark, name, f"{data_root}/sf0.001")
 
+class TestWithoutData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(tmp_path_factory):
+        """Keys, datasets and requests, but not one row of data."""
+        kept = {"issued_keys", "key_buckets", "datasets", "range_requests"}
+        tables = {name: rows if name in kept else [] for name, rows in odd_tables.all_tables().items()}
+        return odd_tables.write_tables(tmp_path_factory.mktemp("no-data"), tables)
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_odd_rows(spark, odd_dir, either_plan, name):
-    check(spark, name, odd_dir)
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name in WHOLE_JOBS or name not in STATED])
+    def test_result(self, runs, folder, name):
+        if name in NEED_TWO_NUMBERS:
+            with pytest.raises(UnusableInput, match="two distinct"):
+                runs[name].result()
+        elif name in STATED:
+            assert_as_stated(runs, folder, name)
+        elif name == "approx_range_counts":
+            assert runs[name].result()["estimated_rows"].to_pylist() == [0] * 500
+        else:
+            assert runs[name].result().num_rows == 0

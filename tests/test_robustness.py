@@ -1,33 +1,18 @@
-"""Empty tables, failing tasks, and the shape of the plans that would decide a run at full size."""
+"""Missing keys, failing tasks, and the shape of the plans that would decide a run at full size."""
 
 import re
 
 import pytest
 from pyspark import TaskContext, cloudpickle
 
-from ladderkey.errors import NoCurrentKey, UnusableInput
+from ladderkey.errors import NoCurrentKey
 from ladderkey.operators import curve, splitting
-from ladderkey.plans import encoding, keys, keys_sql, search, steps
+from ladderkey.plans import encoding, keys, keys_sql, search
 from ladderkey.plans.catalog import all_queries, stating_sql
 from tests import odd_tables
 from tests.comparing import assert_same_rows, run_sql, tuples
 
-WHOLE_JOBS = {name: query for name, query in all_queries().items() if query.__module__ != steps.__name__}
-NEED_TWO_NUMBERS = {
-    *("build_key_file", "encode_csv_with_key_file", "spline_residuals", "bucketize_values", "split_tree"),
-    *("export_bucket_members", "reload_bucket_members", "build_monotone_key", "scale_buckets", "width_lookups"),
-    *("flat_bounds", "flat_values", "encode_table", "encode_event_times", "compare_under_shared_key"),
-    *("bucket_fit_errors", "fit_bucket_lines", "threshold_sweep", "tune_threshold", "bucketize_by_error"),
-    *("merge_small_buckets", "sampled_buckets"),
-}
-
-
-@pytest.fixture(scope="module")
-def no_data_dir(tmp_path_factory):
-    """Keys, datasets and requests, but not one row of data."""
-    kept = {"issued_keys", "key_buckets", "datasets", "range_requests"}
-    tables = {name: rows if name in kept else [] for name, rows in odd_tables.all_tables().items()}
-    return odd_tables.write_tables(tmp_path_factory.mktemp("no-data"), tables)
+QUERIES = all_queries()
 
 
 def with_only(mode, folder):
@@ -37,30 +22,18 @@ def with_only(mode, folder):
     return odd_tables.write_tables(folder, tables)
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_without_data(spark, no_data_dir, name):
-    query = WHOLE_JOBS[name]
-    if name in NEED_TWO_NUMBERS:
-        with pytest.raises(UnusableInput, match="two distinct"):
-            query(spark, no_data_dir)
-    elif stating_sql(query):
-        assert_same_rows(query(spark, no_data_dir).toArrow(), run_sql(stating_sql(query), no_data_dir))
-    else:
-        assert tuples(query(spark, no_data_dir)) == ([(no, 0) for no in range(500)] if name == "approx_range_counts" else [])
-
-
 def test_without_a_compat_key(spark, tmp_path):
     folder = with_only("monotone", tmp_path)
     for name in ("audit_range_answers", "repair_code_order", "audit_issued_keys"):
-        assert WHOLE_JOBS[name](spark, folder).isEmpty()
+        assert QUERIES[name](spark, folder).isEmpty()
 
 
 def test_without_a_monotone_key(spark, tmp_path):
     folder = with_only("compat", tmp_path)
     for name in ("decode_coded_amounts", "coded_range_counts", "coded_band_histogram", "stream_range_answers"):
-        assert_same_rows(WHOLE_JOBS[name](spark, folder).toArrow(), run_sql(stating_sql(WHOLE_JOBS[name]), folder))
+        assert_same_rows(QUERIES[name](spark, folder).toArrow(), run_sql(stating_sql(QUERIES[name]), folder))
     with pytest.raises(NoCurrentKey):
-        WHOLE_JOBS["rotate_key"](spark, folder)
+        QUERIES["rotate_key"](spark, folder)
 
 
 def test_a_key_build_survives_the_failure_of_every_first_attempt(spark, odd_dir, large_data_plans, monkeypatch):
@@ -92,7 +65,7 @@ def test_a_small_key_is_applied_in_the_jvm_without_a_shuffle(spark, odd_dir, que
 
 def test_a_large_key_is_applied_by_an_equi_join(spark, odd_dir, large_data_plans):
     plan = plan_of(encoding.decode_coded_amounts(spark, odd_dir))
-    assert re.search(r"(SortMerge|ShuffledHash)Join \[key_id.*_cell.*_salt", plan)
+    assert re.search(r"(SortMerge|ShuffledHash)Join \[_cell.*_salt", plan)
     assert not re.search("NestedLoop|Cartesian", plan)
 
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ladderkey.cli import main
-from ladderkey.errors import BrokenKey, NoCurrentKey
+from ladderkey.errors import BrokenKey, NoCurrentKey, OverlappingPaths
 from ladderkey.functions.numbers import with_number
 from ladderkey.jobs import protect, store
 from ladderkey.jobs.dataset_keys import build_dataset_keys
@@ -46,6 +46,14 @@ def test_a_key_that_overflows_replaces_nothing(spark, numbers, tmp_path):
     assert tuples(spark.read.parquet(path), "min_value", "max_value") == [(1, 2)]
 
 
+@pytest.mark.parametrize(("key", "output"), [("source", "out"), ("key", "."), ("key", "x/../source/"), ("out/key", "out")])
+def test_no_output_may_replace_the_source_or_the_key(spark, numbers, tmp_path, key, output):
+    numbers([1, 2]).write.parquet(f"{tmp_path}/source")
+    with pytest.raises(OverlappingPaths):
+        protect.encode_table(spark.read.parquet(f"{tmp_path}/source"), "value", 2, f"{tmp_path}/{key}", f"{tmp_path}/{output}")
+    assert [path.name for path in tmp_path.iterdir()] == ["source"]
+
+
 def test_encoding_needs_a_current_key_and_stores_no_plain_value(spark, tables, tmp_path):
     only_compat = KeyRing(tables.read("key_buckets"), tables.read("issued_keys").where("key_mode = 'compat'"))
     with pytest.raises(NoCurrentKey):
@@ -69,7 +77,7 @@ def test_dataset_keys_are_kept_or_replaced_one_by_one(spark, tmp_path):
         return tuples(keys, "dataset_id", "max_value"), files
 
     _, before = build()
-    skipped = [(4, "bad_threshold"), (5, "too_few_values"), (6, "overflow")]
+    skipped = [(4, "bad_threshold"), (5, "too_few_values"), (6, "faulty_bounds")]
     assert tuples(spark.read.parquet(f"{tmp_path}/skipped")) == skipped
 
     half_written = spark.read.parquet(f"{tmp_path}/keys/dataset_id=2").limit(1).toArrow()
@@ -104,6 +112,10 @@ def test_sorted_files_hold_unbroken_runs_that_the_index_describes(spark, tables,
     assert tuples(index, "key_id", "row_count", "least_code", "greatest_code") == sorted(described)
     assert written.count() + spark.read.parquet(f"{tmp_path}/set_aside").count() == source.count()
 
+    found = store.read_code_range(spark, str(tmp_path), 3, 3.0, 50.0)
+    assert tuples(found, "coded_id") == tuples(source.where("key_id = 3 AND code BETWEEN 3 AND 50"), "coded_id")
+    assert len(found.inputFiles()) <= 3 < index.where("key_id = 3").count()
+
 
 @pytest.mark.parametrize("change", [refine_key, extend_key])
 def test_a_new_key_version_keeps_all_codes(tables, tmp_path, change):
