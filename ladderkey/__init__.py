@@ -4,5 +4,30 @@ import sys
 
 from pyspark import cloudpickle
 
+from ladderkey.errors import LadderKeyError
+from ladderkey.functions.numbers import finite_numbers, with_number
+from ladderkey.jobs.csv_keys import build_key_file, encode_csv, ingest_csv, resume_key_file
+from ladderkey.jobs.protect import build_monotone_key, encode_columns, encode_table, read_key
+from ladderkey.operators.codec import Key
+from ladderkey.operators.key_ring import KeyRing
+from ladderkey.session import open_session
+
+__all__ = [
+    "Key",
+    "KeyRing",
+    "LadderKeyError",
+    "build_key_file",
+    "build_monotone_key",
+    "encode_columns",
+    "encode_csv",
+    "encode_table",
+    "finite_numbers",
+    "ingest_csv",
+    "open_session",
+    "read_key",
+    "resume_key_file",
+    "with_number",
+]
+
 # Task functions travel with their tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -21,7 +21,9 @@ def _build_monotone_key(spark: SparkSession, table_path: str, column: str, thres
     protect.build_monotone_key(spark.read.parquet(table_path), column, threshold, key_path)
 
 
-def _encode_table(spark: SparkSession, table_path: str, column: str, threshold: int, key_path: str, output_path: str) -> None:
+def _encode_table(
+    spark: SparkSession, table_path: str, column: str, threshold: int, key_path: str, output_path: str
+) -> None:
     """Build that key, and write the table with codes in place of the column."""
     protect.encode_table(spark.read.parquet(table_path), column, threshold, key_path, output_path)
 

@@ -20,7 +20,7 @@ from ladderkey.workspace import Sized, materialize_measured, run_folder
 def ingest_csv(
     spark: SparkSession, input_path: str, table_path: str, quarantine_path: str, layout: CsvLayout | None = None
 ) -> DataFrame:
-    """Write the accepted lines as a typed table and return it; refused ``files`` and rejected ``lines`` are quarantined."""
+    """Write the accepted lines as a typed table, and quarantine refused ``files`` and rejected ``lines``."""
     check_apart(spark, [input_path], [table_path, quarantine_path])
     delivery = Delivery(spark, input_path, layout)
     table, *_ = side_by_side(

@@ -45,7 +45,7 @@ class CodedRecords:
 
 
 class ValueCounts:
-    """The stored count of records per finite number, in the folder ``path``, for a source that is only corrected by feed.
+    """The count of records per finite number, stored in the folder ``path`` and kept current from a change feed.
 
     ``source`` has ``record_id`` and the text ``value`` before any change. The changes applied so far are
     stored too: they tell what a record holds now, and which changes of a new feed are old news.
@@ -64,7 +64,7 @@ class ValueCounts:
         return self._counts.read(before=self._next_merge())
 
     def merge(self, changes: DataFrame) -> DataFrame:
-        """Apply a feed without recounting, and return ``value``, ``old_count`` and ``new_count`` where the two differ."""
+        """Apply a feed without recounting; returns ``value``, ``old_count`` and ``new_count`` where they differ."""
         number = self._next_merge()
         moves = materialize(self._moves(changes))
         steps = moves.selectExpr("stack(2, old_value, -1L, value, 1L) AS (value, step)").where("value IS NOT NULL")
@@ -88,5 +88,6 @@ class ValueCounts:
             join_sized(self._source, touched, ["record_id"], "left_semi"),
             self._applied.read().join(broadcast_if_small(touched), "record_id", "left_semi"),
         )
-        held = feed.latest_per_record(held).selectExpr("record_id", "value AS old_value", "(changed_at, change_id) AS held")
-        return winners.frame.join(held, "record_id", "left").where("held IS NULL OR (changed_at, change_id) > held").drop("held")
+        version = "(changed_at, change_id)"
+        held = feed.latest_per_record(held).selectExpr("record_id", "value AS old_value", f"{version} AS held")
+        return winners.frame.join(held, "record_id", "left").where(f"held IS NULL OR {version} > held").drop("held")

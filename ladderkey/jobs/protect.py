@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderkey.errors import BrokenKey, LadderKeyError
@@ -27,6 +27,12 @@ def build_monotone_key(table: DataFrame, column: str, threshold: int, key_path:
     return Key(Sized(write_table(buckets, key_path), count))
 
 
+def read_key(spark: SparkSession, key_path: str) -> Key:
+    """A key that ``build_monotone_key`` or ``encode_table`` stored, ready to encode and decode."""
+    buckets = spark.read.parquet(key_path)
+    return Key(Sized(buckets, buckets.count()))
+
+
 def encode_table(table: DataFrame, column: str, threshold: int, key_path: str, output_path: str) -> DataFrame:
     """Build a key from ``column`` and write the table with ``bucket_id`` and ``code`` in its place.
 
@@ -61,7 +67,8 @@ def _build_column_keys(table: DataFrame, thresholds: Mapping[str, int], key_path
     for threshold in thresholds.values():
         check_threshold(threshold)
     cells = ", ".join(f"{place}L, try_cast({quoted(name)} AS double)" for place, name in enumerate(names))
-    numbers = finite_numbers(table.selectExpr(f"stack({len(names)}, {cells}) AS (column_id, value)"), "value", "column_id")
+    unpivoted = table.selectExpr(f"stack({len(names)}, {cells}) AS (column_id, value)")
+    numbers = finite_numbers(unpivoted, "value", "column_id")
     limits = table.sparkSession.createDataFrame(
         pa.table({"column_id": range(len(names)), "threshold": list(thresholds.values())})
     )

@@ -72,7 +72,7 @@ class Key:
         return self.with_bucket(rows, value).withColumns(added).drop("bucket")
 
     def encode_along_curve(self, rows: DataFrame, value: str = "value") -> DataFrame:
-        """Add a ``code`` that follows the bucket's quadratic curve, and ``predicted``, the curve at the number itself."""
+        """Add a ``code`` along the bucket's quadratic curve, and ``predicted``, that curve at the number itself."""
         curve = ("bucket.quadratic_coefficient", "bucket.scale_factor")
         added = {
             self.number: F.expr(f"bucket.{self.number}"),

@@ -23,7 +23,8 @@ def top_per_account(store: DataFrame, ring: KeyRing, places: int) -> DataFrame:
     """
     decoded = ring.decode(ring.readable(store).where("account_id IS NOT NULL"))
     place = "row_number() OVER (PARTITION BY account_id ORDER BY value DESC, coded_id)"
-    return decoded.selectExpr("account_id", f"{place} AS place", "coded_id", "key_id", "value").where(f"place <= {places}")
+    placed = decoded.selectExpr("account_id", f"{place} AS place", "coded_id", "key_id", "value")
+    return placed.where(f"place <= {places}")
 
 
 def order_statistics(store: DataFrame, accounts: DataFrame, ring: KeyRing) -> DataFrame:

@@ -84,20 +84,22 @@ class CompatKey:
         predicted = self._with_flat_values(self.entries, ends).withColumns(
             {"min_predict": quadratic("min_value", *own_curve), "max_predict": quadratic("max_value", *own_curve)}
         )
-        return predicted.withColumn("flat_min_value", F.expr("min_by(min_predict, bucket_id) OVER (PARTITION BY column_id)"))
+        anchor = F.expr("min_by(min_predict, bucket_id) OVER (PARTITION BY column_id)")
+        return predicted.withColumn("flat_min_value", anchor)
 
     def checked_bounds(self) -> DataFrame:
         """``bounds``, materialized; raises and names the first bucket for which the formulas have no result."""
         faults = {
             "failed_lookup": "source_bucket_id IS NULL",
             "zero_denominator": "scale_factor IS NULL",
-            "numeric_overflow": "NOT coalesce(abs(min_encrypted_value) + abs(max_encrypted_value) < double('inf'), false)",
+            "numeric_overflow": f"NOT coalesce({is_finite('max_encrypted_value - min_encrypted_value')}, false)",
         }
         first = {fault: f"min(IF({test}, bucket_id, NULL))" for fault, test in faults.items()}
         bounds, measured = materialize_measured(self.bounds(), **first)
         for fault in faults:
             if measured[fault] is not None:
-                raise BrokenKey(f"{fault.replace('_', ' ')} in bucket {measured[fault]}: these numbers have no compat key")
+                problem = f"{fault.replace('_', ' ')} in bucket {measured[fault]}"
+                raise BrokenKey(f"{problem}: these numbers have no compat key")
         return bounds
 
     def _with_flat_values(self, rows: DataFrame, targets: dict[str, tuple[str, str]]) -> DataFrame:

@@ -72,7 +72,8 @@ class IntervalIndex:
         if not is_small(rows):
             return self.join(rows.frame, x, name, where=where)
         listed, placed = self._listed.frame.withColumnRenamed("_interval", name), self._placed(rows.frame, x)
-        return join_sized(listed, Sized(placed, rows.rows), ["_cell"], where=self._contains(x, name, where)).drop("_cell")
+        contains = self._contains(x, name, where)
+        return join_sized(listed, Sized(placed, rows.rows), ["_cell"], where=contains).drop("_cell")
 
     def _placed(self, rows: DataFrame, x: str) -> DataFrame:
         rows = rows.withColumn("_cell", F.expr(group_cell(self._by)))
@@ -153,6 +154,7 @@ def _fit_by_aggregation(ends: DataFrame) -> Iterator[pa.Table]:
             return
         cells = attach(ends, crowded, "_cell").where("count IS NOT NULL").groupBy("_cell", "count")
         cells = cells.agg(F.expr("percentile_approx(_end, array(0.25, 0.5, 0.75), 100) AS quartiles")).toArrow()
-        level = _level(depth, cells["_cell"].to_numpy(), cells["count"].to_numpy(), np.stack(cells["quartiles"].to_numpy()))
+        quartiles = np.stack(cells["quartiles"].to_numpy())
+        level = _level(depth, cells["_cell"].to_numpy(), cells["count"].to_numpy(), quartiles)
         yield level
         ends = _descend(ends, level, _cell_of("_end"))

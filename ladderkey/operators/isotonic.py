@@ -46,7 +46,7 @@ def pool_violators(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def isotonic_fit(rows: DataFrame, x: str, y: str, weight: str) -> DataFrame:
-    """Add ``id``, the rank of the distinct double ``x`` from 0, and ``fitted``, the isotonic fit of the double ``y``."""
+    """Add ``id``, the rank of ``x`` from 0, and ``fitted``, the fit of ``y``. Both are doubles, and ``x`` is unique."""
 
     def fit_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_ROWS):
@@ -95,7 +95,8 @@ def _levels(blocks: pd.DataFrame) -> pd.DataFrame:
 
 def _is_cut(blocks: pd.DataFrame, levels: pd.DataFrame) -> pd.Series:
     both = blocks.merge(levels, on="chunk")
-    inside = [both[level].between(both["least"], both["greatest"], inclusive="neither") for level in ("floor", "ceiling")]
+    least, greatest = both["least"], both["greatest"]
+    inside = [both[level].between(least, greatest, inclusive="neither") for level in ("floor", "ceiling")]
     return inside[0] | inside[1]
 
 

@@ -131,7 +131,8 @@ def stored_code_statuses(store: DataFrame, ring: KeyRing) -> DataFrame:
                       WHEN tile IS NULL OR (code < tile.cut AND tile.depth = 0) THEN 'no_bucket'
                       WHEN tile.depth - IF(code = tile.cut, tile.closing, 0) >= 2 THEN 'ambiguous' ELSE 'ok' END"""
     return (
-        tiles.join(store.withColumn("in_force", ring.in_force("stored_at")), "code", "tile", "left", "code > tile.previous_cut")
+        tiles.join(store, "code", "tile", "left", "code > tile.previous_cut")
+        .withColumn("in_force", ring.in_force("stored_at"))
         .groupBy("key_id", F.expr(f"{status} AS status"))
         .agg(F.expr("count(*) AS row_count"), F.expr("count_if(key_id != in_force) AS wrong_key_rows"))
     )
@@ -139,7 +140,8 @@ def stored_code_statuses(store: DataFrame, ring: KeyRing) -> DataFrame:
 
 def code_flatness(store: DataFrame, ring: KeyRing) -> DataFrame:
     """Per key, the mean position of its codes in its code space and their exact Kolmogorov distance from uniform."""
-    inside = with_extent(store, ring.keys).where("code BETWEEN least_code AND greatest_code AND least_code < greatest_code")
+    keys = [key for key in ring.keys if key.least_code < key.greatest_code]
+    inside = with_extent(store, keys).where("code BETWEEN least_code AND greatest_code")
     positions = inside.selectExpr("key_id", "try_divide(code - least_code, greatest_code - least_code) AS u")
     ranked = scan(count_by(positions, "key_id", "u"), ["u"], {"below": total("cnt")}, {"m": total("cnt")}, ["key_id"])
     return ranked.groupBy("key_id").agg(
@@ -173,7 +175,8 @@ def _code_spans(ring: KeyRing, keys: Sequence[IssuedKey]) -> Sized:
 def _coverage(ring: KeyRing) -> Sized:
     """Each key's code space, cut at every bound: how many ranges cover each tile and how many close at its end."""
     opens = "int(min_encrypted_value != max_encrypted_value)"
-    bounds = ring.buckets.selectExpr("key_id", f"stack(2, {_LESSER}, {opens}, 0, {_GREATER}, 0, {opens}) AS (cut, opens, closes)")
+    both_ends = f"stack(2, {_LESSER}, {opens}, 0, {_GREATER}, 0, {opens}) AS (cut, opens, closes)"
+    bounds = ring.buckets.selectExpr("key_id", both_ends)
     cuts = bounds.groupBy("key_id", "cut").agg(F.expr("sum(opens) AS opening"), F.expr("sum(closes) AS closing"))
     before = {"depth": total("opening - closing"), "previous_cut": highest("cut")}
     tiles = scan(cuts, ["cut"], before, by=["key_id"], group_rows=2 * ring.largest)

@@ -122,7 +122,8 @@ class KeyRing:
     def _ends(self, ids: Sequence[int]) -> Ends | None:
         if self._fetched is None:
             return None
-        chosen = self._fetched.filter(np.isin(self._fetched["key_id"], ids) & self._fetched["cell"].is_valid().to_numpy())
+        buckets = self._fetched.filter(self._fetched["cell"].is_valid())
+        chosen = buckets.filter(np.isin(buckets["key_id"], ids))
         return Ends(chosen.select(["cell", "greatest_value"]), chosen.select(["cell", "greatest_code"]))
 
     def under_current(self, rows: DataFrame) -> tuple[Key, DataFrame]:
@@ -180,7 +181,8 @@ def _facts(buckets: DataFrame, issued: DataFrame | None) -> DataFrame:
     )
     if issued is None:
         return facts
-    return stacked(facts, issued.selectExpr("key_id", "key_mode AS mode", f"{epoch_microseconds('valid_from')} AS valid_from"))
+    valid_from = f"{epoch_microseconds('valid_from')} AS valid_from"
+    return stacked(facts, issued.selectExpr("key_id", "key_mode AS mode", valid_from))
 
 
 def _fetch(frame: DataFrame, most: int) -> pa.Table | None:
@@ -191,10 +193,12 @@ def _fetch(frame: DataFrame, most: int) -> pa.Table | None:
 
 def _summarize(facts: DataFrame, fetched: pa.Table | None) -> list[IssuedKey]:
     if fetched is None:
-        merged = facts.groupBy("key_id").agg(*[F.expr(f"{merge}({name}) AS {name}") for name, merge in _SUMMARY.items()])
+        merges = [F.expr(f"{merge}({name}) AS {name}") for name, merge in _SUMMARY.items()]
+        merged = facts.groupBy("key_id").agg(*merges)
         fetched = merged.limit(MAX_KEYS + 1).toArrow()
     summary = fetched.group_by("key_id").aggregate(list(_SUMMARY.items())).to_pylist()
     if len(summary) > MAX_KEYS:
         raise UnusableInput(f"a key ring holds at most {MAX_KEYS} keys; apply more with Key(buckets, by=['key_id'])")
-    keys = [IssuedKey(row["key_id"], **{name: row[f"{name}_{merge}"] for name, merge in _SUMMARY.items()}) for row in summary]
+    columns = {name: f"{name}_{merge}" for name, merge in _SUMMARY.items()}
+    keys = [IssuedKey(row["key_id"], **{name: row[column] for name, column in columns.items()}) for row in summary]
     return sorted((key for key in keys if key.bucket_count), key=lambda key: (key.valid_from or 0, key.key_id))

@@ -22,9 +22,12 @@ _OLD_CODES = ("min_encrypted_value", "max_encrypted_value")
 def recount_buckets(numbers: DataFrame, ring: KeyRing) -> DataFrame:
     """Per bucket of every key, today's rows and distinct numbers, and its share of the rows relative to build time."""
     hits = ring.open(ring.keys).with_every_bucket(under_each(count_by(numbers, "value"), ring.keys))
-    parts = stacked(hits.select("key_id", "bucket.bucket_no", "cnt"), ring.buckets.select("key_id", "bucket_no", "built_rows"))
+    every_bucket = ring.buckets.select("key_id", "bucket_no", "built_rows")
+    parts = stacked(hits.select("key_id", "bucket.bucket_no", "cnt"), every_bucket)
     buckets = parts.groupBy("key_id", "bucket_no").agg(
-        F.expr("coalesce(sum(cnt), 0) AS n"), F.expr("count(cnt) AS distinct_values"), F.expr("max(built_rows) AS built")
+        F.expr("coalesce(sum(cnt), 0) AS n"),
+        F.expr("count(cnt) AS distinct_values"),
+        F.expr("max(built_rows) AS built"),
     )
     overall = {"key_n": total("n"), "key_built": total("built")}
     return scan(buckets, ["bucket_no"], {}, overall, ["key_id"], ring.largest).selectExpr(
@@ -83,7 +86,8 @@ def refine_key(numbers: DataFrame, ring: KeyRing) -> DataFrame:
     sizes = members.groupBy("key_id", "column_id").agg(F.expr("count(*) AS points"), F.expr("sum(cnt) AS n"))
     sizes = scan(sizes, ["column_id"], {"origin": total("points - 1")}, by=["key_id"], group_rows=old_count)
     overfull = Sized(sizes.where(f"points > {threshold}").select("column_id", "origin"), old_count)
-    parts, part_count = split(curves_of(join_sized(members.drop("key_id"), overfull, ["column_id"])), threshold).leaves()
+    curves = curves_of(join_sized(members.drop("key_id"), overfull, ["column_id"]))
+    parts, part_count = split(curves, threshold).leaves()
     parts = stacked(
         parts.selectExpr("column_id AS bucket_no", "n", "min_value AS low", "max_value AS high"),
         sizes.where(f"points <= {threshold}").selectExpr("column_id AS bucket_no", "n"),
@@ -110,7 +114,8 @@ def extend_key(numbers: DataFrame, ring: KeyRing) -> DataFrame:
     """
     key = ring.current
     old, old_count = ring.open([key]).buckets
-    least, greatest, low, high = map(double_sql, (key.least_value, key.greatest_value, key.least_code, key.greatest_code))
+    least, greatest = double_sql(key.least_value), double_sql(key.greatest_value)
+    low, high = double_sql(key.least_code), double_sql(key.greatest_code)
     per_row = f"(({high} - {low}) / {key.built_rows}L)"
     outside = numbers.selectExpr(
         f"count_if({key.is_below('value')}) AS below",

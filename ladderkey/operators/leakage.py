@@ -82,7 +82,8 @@ def estimate_from_labels(store: DataFrame, labels: DataFrame) -> DataFrame:
     store = keyed_codes(store).select("coded_id", "key_id", "code")
     labels = labels.where(is_finite("known_value")).groupBy("coded_id")
     labels = broadcast_if_small(materialize_sized(labels.agg(F.expr("percentile_approx(known_value, 0.5) AS label"))))
-    labelled = scan(store.join(labels, "coded_id"), ["code", "coded_id"], {"place": ROW_COUNT}, {"m": ROW_COUNT}, ["key_id"])
+    labelled = store.join(labels, "coded_id")
+    labelled = scan(labelled, ["code", "coded_id"], {"place": ROW_COUNT}, {"m": ROW_COUNT}, by=["key_id"])
     run = f"place * least({MAX_KNOTS}, ceil(m / {LABELS_PER_KNOT})) div m"
     knots = labelled.groupBy("key_id", F.expr(f"{run} AS run")).agg(
         F.expr("percentile_approx(code, 0.5) AS code"),
@@ -95,5 +96,6 @@ def estimate_from_labels(store: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _rising_lines(knots: pa.Table) -> pa.Table:
     knots = knots.sort_by("run")
-    lines = lines_through(knots["code"].to_numpy(), pool_violators(knots["label"].to_numpy(), knots["weight"].to_numpy()))
+    rising = pool_violators(knots["label"].to_numpy(), knots["weight"].to_numpy())
+    lines = lines_through(knots["code"].to_numpy(), rising)
     return lines.append_column("key_id", pa.repeat(knots["key_id"][0], lines.num_rows))

@@ -38,7 +38,7 @@ def dataset_counts(entries: DataFrame) -> DataFrame:
 
 
 def dataset_statuses(datasets: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per dataset, what its ``dataset_counts`` hold and its ``status``: ``ready``, ``bad_threshold`` or ``too_few_values``.
+    """Per dataset, what its counts hold and its ``status``: ``ready``, ``bad_threshold`` or ``too_few_values``.
 
     ``fingerprint`` changes whenever the dataset's key would.
     """
@@ -80,7 +80,8 @@ class Datasets:
         """Split the ``chosen`` ready datasets side by side in one run; ``column_id`` is the ``dataset_id``."""
         thresholds = Sized(chosen.selectExpr("dataset_id AS column_id", "threshold"), self.count)
         counts = self._counts.where(is_finite("value")).withColumnRenamed("dataset_id", "column_id")
-        return split_each(curves_of(join_sized(counts, thresholds, ["column_id"]).drop("threshold")), thresholds).leaves()
+        curves = curves_of(join_sized(counts, thresholds, ["column_id"], "left_semi"))
+        return split_each(curves, thresholds).leaves()
 
     def compat_faults(self) -> DataFrame:
         """Per ready dataset, in how many buckets the compat formulas fail or misbehave, and whether they give a key."""

@@ -95,7 +95,8 @@ def first_page(requests: DataFrame, store: DataFrame, ring: KeyRing, size: int)
         )
         .withColumn("page", F.expr(f"explode(sequence(first div {size}, last div {size}))"))
     )
-    pages = line.frame.where("side = 0").selectExpr(*_SCOPE, f"position div {size} AS page", "code", "coded_id", "value")
+    page = f"position div {size} AS page"
+    pages = line.frame.where("side = 0").selectExpr(*_SCOPE, page, "code", "coded_id", "value")
     found = join_sized(windows, Sized(pages, line.rows), [*_SCOPE, "page"], where="code BETWEEN low_code AND high_code")
     place = "row_number() OVER (PARTITION BY request_id ORDER BY value, coded_id)"
     return found.selectExpr("request_id", f"{place} AS place", "coded_id", "value").where(f"place <= {size}")
@@ -150,7 +151,8 @@ def _decode_with_level(rows: DataFrame, ring: KeyRing) -> DataFrame:
     next. ``level`` is the value without that excess, and never falls as codes rise. ``lane`` is the
     bucket's number for such a code and 0 for all others; within a lane, values never fall.
     """
-    decoded = ring.open(ring.monotone).with_code_bucket(rows).withColumn("value", rescale("code", CODE_RANGE, VALUE_RANGE))
+    placed = ring.open(ring.monotone).with_code_bucket(rows)
+    decoded = placed.withColumn("value", rescale("code", CODE_RANGE, VALUE_RANGE))
     order = {
         "level": F.expr("least(value, bucket.max_value)"),
         "lane": F.expr("IF(value > bucket.max_value, bucket.bucket_no, 0)"),

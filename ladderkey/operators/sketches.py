@@ -33,7 +33,7 @@ def distinct_estimates(numbers: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, its exact ``finite_rows`` and a HyperLogLog ``distinct_estimate`` of ``value``."""
     return numbers.groupBy(*by).agg(
         F.expr("count(*) AS finite_rows"),
-        F.expr(f"least(hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {HLL_BITS})), count(*)) AS distinct_estimate"),
+        F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {HLL_BITS})) AS distinct_estimate"),
     )
 
 
@@ -53,7 +53,7 @@ def percentiles(rows: DataFrame, column: str, pcts: Sequence[int], by: Sequence[
 
 
 def weighted_summary(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, at most ``STAND_INS`` values, each with its ``weight`` out of ``STAND_INS``, and the exact ``row_count``.
+    """Per group, its exact ``row_count`` and a few of its values, whose ``weight`` adds up to ``STAND_INS``.
 
     The weight inside any range, be it a single value, is within 0.2% of that range's share of the rows.
     """
@@ -70,7 +70,7 @@ def frequent_values(rows: DataFrame, column: str, share: float, by: Sequence[str
 
 
 def estimate_range_rows(requests: DataFrame, summary: DataFrame) -> DataFrame:
-    """Add ``estimated_rows`` between ``low_value`` and ``high_value`` from the ``weighted_summary`` of a column ``value``."""
+    """Add ``estimated_rows`` from ``low_value`` to ``high_value``, by the ``weighted_summary`` of ``value``."""
     columns = ["value", "weight", "row_count"]
     closed = summary.select(*columns).union(summary.selectExpr("double('inf')", "0L", "max(row_count)"))
     before = {"below": total("weight"), "previous": highest("value")}

@@ -111,9 +111,10 @@ class SplitTree:
         return Sized(numbered.withColumn("bucket_id", F.expr("earlier + 1")).drop("earlier"), count)
 
     def members(self, segments: Sized, layers: int = 1) -> DataFrame:
-        """Pair ``segments`` with the ``id`` and ``value`` of each point in them; they cover the curve ``layers`` times."""
+        """Pair ``segments``, which cover the curve ``layers`` times, with the ``id`` and ``value`` of their points."""
         stride = max(1, self.curve.point_count // max(1, self.bucket_count))
-        listed = segments.frame.withColumn("_cell", F.expr(f"explode(sequence(min_id div {stride}, max_id div {stride}))"))
+        cells = F.expr(f"explode(sequence(min_id div {stride}, max_id div {stride}))")
+        listed = segments.frame.withColumn("_cell", cells)
         listed_rows = segments.rows + layers * (self.curve.point_count // stride)
         points = self.curve.points().withColumn("_cell", F.expr(f"id div {stride}"))
         pairs = points.join(broadcast_if_small(Sized(listed, listed_rows)), ["column_id", "_cell"])
@@ -230,7 +231,8 @@ def _true_pivots(curve: Curve, segments: list[tuple[int, Segment]]) -> pa.Table:
                 yield from _table(rows, _PIVOT).to_batches()
 
     blocks = curve.blocks.where("at_edge").select("block", "column_id", "first_id", "rows_before", "values", "counts")
-    farthest = "max_by(struct(id, value, below, through, difference), (difference, -abs(2 * id - min_id - max_id), -id))"
+    merit = "(difference, -abs(2 * id - min_id - max_id), -id)"
+    farthest = f"max_by(struct(id, value, below, through, difference), {merit})"
     nominees = blocks.mapInArrow(nominate, PIVOT_SCHEMA)
     winners = nominees.groupBy("column_id", "min_id", "max_id").agg(F.expr(f"{farthest} AS winner"))
     return winners.select("column_id", "min_id", "max_id", "winner.*").toArrow()

@@ -117,7 +117,9 @@ def merge_neighbours(tree: SplitTree, threshold: int) -> DataFrame:
     widened = """struct(done[0].min_id AS min_id, next.max_id AS max_id, done[0].min_value AS min_value,
                         next.max_value AS max_value, done[0].merged_buckets + 1 AS merged_buckets)"""
     newest_first = f"""aggregate(slice(chain, 2, size(chain)), slice(chain, 1, 1), (done, next) ->
-        IF(next.max_id - done[0].min_id < {threshold}, array({widened}) || slice(done, 2, size(done)), array(next) || done))"""
+        IF(next.max_id - done[0].min_id < {threshold},
+           array({widened}) || slice(done, 2, size(done)),
+           array(next) || done))"""
     groups = along(chains.selectExpr("column_id", f"inline({newest_first})"), earlier=ROW_COUNT)
     return groups.selectExpr("earlier + 1 AS bucket_id", "min_id", "max_id", "min_value", "max_value", "merged_buckets")
 

@@ -14,53 +14,59 @@ EXPOSED_FROM_ROWS = 10
 
 
 def profile_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the raw column a key build would lose, by category and reason."""
+    """Data quality of the amounts: per category, the rows that are finite, infinite, missing or no number."""
     return profile_text(Tables(spark, data_dir).read("amounts"), by="category", record="record_id")
 
 
 def audit_issued_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buckets of stored keys that break order, and how many stored codes lie in each."""
+    """Where keys lose order: each reversed or backward-stepping bucket, with the stored rows that it affects."""
     tables = Tables(spark, data_dir)
     return key_audits.faulty_buckets(tables.read("coded_amounts"), KeyRing(tables.read("key_buckets")))
 
 
 def audit_order_preservation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each key puts two of today's amounts in the wrong order or gives them one code."""
+    """What those faults do to today's distinct amounts: per key, shared codes, falling steps and swapped pairs."""
     tables = Tables(spark, data_dir)
     return key_audits.order_preservation(tables.numbers(), tables.key_ring())
 
 
 def audit_range_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each range search would miss or wrongly return under the latest compat key."""
+    """What they do to searches: per request, the right, returned, missed and extra rows under the last compat key.
+
+    Accounts are ignored. There are no rows if no compat key was ever issued.
+    """
     tables = Tables(spark, data_dir)
     ring = tables.key_ring()
     return key_audits.range_answer_errors(tables.numbers(), tables.requests(), ring, ring.latest_compat).drop("key_id")
 
 
 def audit_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each key gives back the amounts it encodes; the check to run before plain values are deleted."""
+    """Per key, how many amounts survive encoding and decoding to a millionth; run it before dropping plain values."""
     tables = Tables(spark, data_dir)
     return key_audits.round_trip(tables.numbers(), tables.key_ring(), RECOVERY_TOLERANCE)
 
 
 def audit_stored_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows with an unknown key, a damaged or ambiguous code, or a key that was not in force at the time."""
+    """The health of the store: rows per key and ``status``, and those stored while another key was in force."""
     tables = Tables(spark, data_dir)
     return key_audits.stored_code_statuses(tables.read("coded_amounts"), tables.key_ring())
 
 
 def audit_code_flatness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly the stored codes fill each key's encrypted space, which is what flattening is for."""
+    """Per key, how far the stored codes are from uniform; the nearer, the less they show of the amounts' shape."""
     tables = Tables(spark, data_dir)
     return key_audits.code_flatness(tables.read("coded_amounts"), KeyRing(tables.read("key_buckets")))
 
 
 def frequency_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much repeated codes give away, since equal amounts always get equal codes."""
+    """Per key, the repeats among its codes and their entropy, which anyone who sees the store can count."""
     return leakage.frequency_profile(Tables(spark, data_dir).read("coded_amounts"), EXPOSED_FROM_ROWS)
 
 
 def rank_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well someone who knows the distribution of ``amounts`` guesses stored amounts from code order alone."""
+    """Per key, the errors of an attacker who matches the ranks of codes to the ranks of ``amounts``.
+
+    A guess is close if it is within a cent plus a tenth of the true amount.
+    """
     tables = Tables(spark, data_dir)
     return leakage.rank_guess_errors(tables.read("coded_amounts"), tables.numbers(), tables.key_ring())

@@ -8,7 +8,8 @@ _UNDER_EVERY_KEY = encoded("coded", "(SELECT * FROM counts, issued_keys)")
 PROFILE_RAW_VALUES = query(
     r"""SELECT category,
                CASE WHEN value IS NULL OR regexp_full_match(value, '[\x00-\x20]*') THEN 'missing'
-                    WHEN x IS NOT NULL THEN 'finite' WHEN isinf(any_number) THEN 'infinite' ELSE 'not_number' END AS kind,
+                    WHEN x IS NOT NULL THEN 'finite'
+                    WHEN isinf(any_number) THEN 'infinite' ELSE 'not_number' END AS kind,
                count(*) AS row_count, count(DISTINCT record_id) AS records, count(DISTINCT value) AS spellings,
                nullif(count(DISTINCT x), 0) AS distinct_values, min(x) AS min_value, max(x) AS max_value
         FROM numbers GROUP BY category, kind""",
@@ -17,12 +18,14 @@ PROFILE_RAW_VALUES = query(
 
 AUDIT_ISSUED_KEYS = query(
     """SELECT b.key_id, bucket_no, is_reversed, falls_back, count(code) AS stored_rows
-       FROM faults b LEFT JOIN coded_amounts c ON c.key_id = b.key_id AND code BETWEEN least(lo, hi) AND greatest(lo, hi)
+       FROM faults b
+       LEFT JOIN coded_amounts c ON c.key_id = b.key_id AND code BETWEEN least(lo, hi) AND greatest(lo, hi)
        GROUP BY ALL""",
     """faults AS (
         SELECT key_id, bucket_no, min_encrypted_value AS lo, max_encrypted_value AS hi, hi <= lo AS is_reversed,
                coalesce(lo < max(greatest(lo, hi)) OVER (
-                   PARTITION BY key_id ORDER BY bucket_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS falls_back
+                   PARTITION BY key_id ORDER BY bucket_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+               ), false) AS falls_back
         FROM key_buckets QUALIFY is_reversed OR falls_back)""",
 )
 
@@ -45,7 +48,8 @@ AUDIT_ORDER_PRESERVATION = query(
 )
 
 AUDIT_RANGE_ANSWERS = query(
-    """SELECT request_id, sum(IF(is_true, cnt, 0))::BIGINT AS true_rows, sum(IF(is_returned, cnt, 0))::BIGINT AS returned_rows,
+    """SELECT request_id, sum(IF(is_true, cnt, 0))::BIGINT AS true_rows,
+              sum(IF(is_returned, cnt, 0))::BIGINT AS returned_rows,
               sum(IF(is_true AND NOT is_returned, cnt, 0))::BIGINT AS missed_rows,
               sum(IF(is_returned AND NOT is_true, cnt, 0))::BIGINT AS extra_rows
        FROM (SELECT request_id, cnt, NOT is_empty AND x BETWEEN low_end AND high_end AS is_true,
@@ -64,13 +68,15 @@ AUDIT_ROUND_TRIP = query(
               coalesce(sum(cnt) FILTER (code IS NOT NULL AND back IS NULL), 0)::BIGINT AS lost_rows,
               coalesce(sum(cnt) FILTER (abs(back - x) <= 1e-6), 0)::BIGINT AS recovered_rows,
               coalesce(sum(cnt) FILTER (abs(back - x) > 1e-6), 0)::BIGINT AS wrong_rows
-       FROM issued_keys LEFT JOIN (SELECT * FROM coded LEFT JOIN decoded USING (key_id, x)) USING (key_id) GROUP BY key_id""",
+       FROM issued_keys LEFT JOIN (SELECT * FROM coded LEFT JOIN decoded USING (key_id, x)) USING (key_id)
+       GROUP BY key_id""",
     AMOUNTS,
     _COUNTS,
     _UNDER_EVERY_KEY,
     f"""decoded AS (
         SELECT c.key_id, x, arg_min({value_of("code")}, b.bucket_no) AS back
-        FROM coded c JOIN key_buckets b ON b.key_id = c.key_id AND code BETWEEN min_encrypted_value AND max_encrypted_value
+        FROM coded c
+        JOIN key_buckets b ON b.key_id = c.key_id AND code BETWEEN min_encrypted_value AND max_encrypted_value
         WHERE min_encrypted_value < max_encrypted_value GROUP BY c.key_id, x)""",
 )
 
@@ -92,7 +98,8 @@ AUDIT_STORED_CODES = query(
 )
 
 AUDIT_CODE_FLATNESS = query(
-    """SELECT key_id, count(*) AS row_count, avg(u) AS mean_position, max(greatest(i / m - u, u - (i - 1) / m)) AS distance
+    """SELECT key_id, count(*) AS row_count, avg(u) AS mean_position,
+              max(greatest(i / m - u, u - (i - 1) / m)) AS distance
        FROM (SELECT key_id, (code - least_code) / (greatest_code - least_code) AS u,
                     row_number() OVER (PARTITION BY key_id ORDER BY code) AS i, count(*) OVER (PARTITION BY key_id) AS m
              FROM coded_amounts JOIN keys USING (key_id)

@@ -9,7 +9,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderkey.plans import audits, csv_files, datasets, encoding, estimates, keys, search, steps, streams, tuning, upkeep
+from ladderkey.plans import (
+    audits,
+    csv_files,
+    datasets,
+    encoding,
+    estimates,
+    keys,
+    search,
+    steps,
+    streams,
+    tuning,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -29,7 +41,9 @@ def all_queries() -> dict[str, Query]:
 def stating_sql(query: Query) -> str | None:
     """The DuckDB SQL for a query: its name in capitals, in the module beside its own. Inexact queries have none."""
     module = f"{query.__module__}_sql"
-    return getattr(importlib.import_module(module), query.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
 def _is_query(signature: inspect.Signature) -> bool:

@@ -12,19 +12,25 @@ from ladderkey.workspace import run_folder
 
 
 def ingest_csv_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that hold a finite number, as a typed table; bad files and bad lines are quarantined."""
+    """The typed table that ingestion writes: one row per line with a finite number, repeats included.
+
+    Files with a wrong header and lines without such a number go to a quarantine, each with its reason.
+    """
     files, folder = restored_files(spark, data_dir), run_folder(spark, "ingest")
     table = csv_keys.ingest_csv(spark, files, f"{folder}/values", f"{folder}/quarantine", BRANCH_FILES)
     return table.select("file_id", "ref", "branch", "value")
 
 
 def build_key_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the compat key of the delivered numbers as one CSV file, and read back its numeric columns."""
+    """The compat key file of the delivered numbers, as read back: one row per bucket, without the lists."""
     return numeric_columns(_write_key_file(spark, restored_files(spark, data_dir), run_folder(spark, "key-file")))
 
 
 def encode_csv_with_key_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load that key file, and write every accepted line with its code in place of its value."""
+    """The coded CSV files, as read back: each accepted line with its bucket and code under that key file.
+
+    A compat key is applied as it is, so these codes need not be in the order of their numbers.
+    """
     files, folder = restored_files(spark, data_dir), run_folder(spark, "coded-files")
     _write_key_file(spark, files, folder)
     coded = csv_keys.encode_csv(spark, files, f"{folder}/key", f"{folder}/coded", BRANCH_FILES)
@@ -32,7 +38,7 @@ def encode_csv_with_key_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of every delivered file, and name the files that were delivered twice."""
+    """A balance per delivered file: blank, accepted and rejected lines, and the earliest file it is a copy of."""
     return account_for_lines(Tables(spark, data_dir).read("csv_lines"), BRANCH_FILES)
 
 
@@ -45,7 +51,10 @@ def restored_files(spark: SparkSession, data_dir: str) -> str:
 
 def numeric_columns(key_file: DataFrame) -> DataFrame:
     """A key file's rows without their lists; of each remainder only the number is kept."""
-    remains = {f"{end}_remainder": f"double(split_part({end}_remainder, ',', 1)) AS {end}_remain" for end in ("min", "max")}
+    remains = {
+        "min_remainder": "double(split_part(min_remainder, ',', 1)) AS min_remain",
+        "max_remainder": "double(split_part(max_remainder, ',', 1)) AS max_remain",
+    }
     names = [name for _, name, kind in KEY_FILE_COLUMNS if kind != "string" or name in remains]
     return key_file.selectExpr(*[remains.get(name, name) for name in names])
 

@@ -12,13 +12,13 @@ from ladderkey.workspace import run_folder
 
 
 def validate_key_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which datasets have a usable threshold and enough distinct numbers for a key."""
+    """A check to run before building keys: per dataset, what its entries hold and whether it is ``ready``."""
     tables = Tables(spark, data_dir)
     return dataset_statuses(tables.read("datasets"), dataset_counts(tables.read("dataset_values"))).drop("fingerprint")
 
 
 def build_dataset_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the order-preserving keys of all ready datasets in one run."""
+    """The stored order-preserving keys of the ready datasets, each from its own numbers and threshold."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "dataset-keys")
     inputs = tables.read("datasets"), tables.read("dataset_values")
     keys = dataset_keys.build_dataset_keys(*inputs, f"{folder}/keys", f"{folder}/skipped")
@@ -26,13 +26,16 @@ def build_dataset_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_dataset_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every entry encoded under the key of its own dataset."""
+    """Every entry, as stored, coded under its dataset's key; the code is null where there is no key or number."""
     entries, keys = Tables(spark, data_dir).read("dataset_values"), build_dataset_keys(spark, data_dir)
     coded = dataset_keys.encode_datasets(entries, keys, run_folder(spark, "coded-datasets"))
     return coded.select("entry_id", "dataset_id", "bucket_id", "code")
 
 
 def audit_compat_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ready dataset, whether the compat formulas would give a key at all, and in how many buckets they go wrong."""
+    """A dry run of the compat formulas: per ready dataset, the buckets with each kind of fault.
+
+    Failed lookups and null scale factors rule a key out; negative factors and falling curves only spoil it.
+    """
     tables = Tables(spark, data_dir)
     return Datasets(tables.read("datasets"), tables.read("dataset_values")).compat_faults()

@@ -38,7 +38,8 @@ ENCODE_DATASET_VALUES = query(
 AUDIT_COMPAT_FORMULAS = query(
     """SELECT g AS dataset_id, count(*) AS bucket_count,
               count(*) FILTER (width < min_plaintext OR width > max_plaintext) AS failed_lookups,
-              count(*) FILTER (scale_factor IS NULL) AS null_scales, count(*) FILTER (scale_factor < 0) AS negative_scales,
+              count(*) FILTER (scale_factor IS NULL) AS null_scales,
+              count(*) FILTER (scale_factor < 0) AS negative_scales,
               count(*) FILTER (1 + 2 * q * width <= 0) AS falling_curves,
               failed_lookups = 0 AND null_scales = 0 AS buildable
        FROM (SELECT *, max(max_value) OVER (PARTITION BY g) AS max_plaintext FROM scaled) GROUP BY g""",

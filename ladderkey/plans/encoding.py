@@ -16,14 +16,17 @@ LINEITEM_THRESHOLDS = {"l_extendedprice": 1024, "l_quantity": 8, "l_discount": 8
 
 
 def encode_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a key from the amounts, and store the table with an order-preserving code in place of each value."""
+    """The protected amounts, as stored: every row with a code under a key built from the column itself.
+
+    Rows without a finite number stay, with a null bucket and code.
+    """
     amounts, folder = Tables(spark, data_dir).read("amounts"), run_folder(spark, "protected")
     coded = protect.encode_table(amounts, "value", DEFAULT_THRESHOLD, f"{folder}/key", f"{folder}/amounts")
     return coded.select("record_id", "account_id", "bucket_id", "code")
 
 
 def encode_lineitem_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store ``lineitem`` with its price, quantity, discount and tax each encoded under a key of its own."""
+    """The protected ``lineitem``, as stored: four columns replaced by codes under four independent keys."""
     lineitem, folder = Tables(spark, data_dir).read("lineitem"), run_folder(spark, "protected")
     coded = protect.encode_columns(lineitem, LINEITEM_THRESHOLDS, f"{folder}/keys", f"{folder}/lineitem")
     return coded.selectExpr(
@@ -37,7 +40,7 @@ def encode_lineitem_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the nearly unique event times, so that events can still be sorted and filtered by time."""
+    """Events with a code for their time, which keeps their order; the key is built on epoch microseconds."""
     events = Tables(spark, data_dir).read("events")
     times = events.selectExpr("event_id", f"double({epoch_microseconds('ts')}) AS value")
     key = Key(fit_monotone_key(times.where("value IS NOT NULL")))
@@ -45,14 +48,17 @@ def encode_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_under_shared_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode amounts and spending limits under one key, and count each account's amounts over its limit on codes alone."""
+    """Per account with a spending limit, how many of its amounts exceed it, decided without plain numbers.
+
+    Codes compare only under one key, so the key is built from the amounts and the limits together.
+    """
     tables = Tables(spark, data_dir)
     amounts, limits = tables.numbers("account_id"), finite_numbers(tables.read("accounts"), "spend_limit", "account_id")
     return compare_with_limits(amounts, limits, Key(fit_monotone_key(amounts.union(limits))))
 
 
 def bucket_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each amount with every bucket of the current key whose closed value range contains it."""
+    """The buckets of the current key that each amount lies in: two on a shared bound, none outside the key."""
     tables = Tables(spark, data_dir)
     key, numbers = tables.key_ring().under_current(tables.numbers("record_id"))
     on_bound = "value IN (bucket.min_value, bucket.max_value) AS on_bound"
@@ -60,29 +66,33 @@ def bucket_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_with_issued_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the amounts encoded under the current key; rows without a code are quarantined with the reason."""
+    """Every row of the amounts, as stored under the current key, with a ``status`` that explains a missing code."""
     tables = Tables(spark, data_dir)
     coded = protect.encode_with_current_key(tables.read("amounts"), tables.key_ring(), run_folder(spark, "coded"))
     return coded.select("record_id", "key_id", "bucket_no", "code", "status")
 
 
 def encode_by_key_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill history: encode each record once, under the key that was in force when it was booked."""
+    """Each record once, coded as it would have been at booking time, under the key of either mode then valid.
+
+    A record that predates all keys, or lies outside its own, gets no code; no other key is tried.
+    """
     tables = Tables(spark, data_dir)
     ring = tables.key_ring()
-    records = with_number(tables.read("amounts")).select("record_id", "value", ring.in_force("booked_at").alias("key_id"))
+    amounts = with_number(tables.read("amounts"))
+    records = amounts.select("record_id", "value", ring.in_force("booked_at").alias("key_id"))
     return ring.open(ring.keys).encode(records.distinct()).select("record_id", "key_id", "bucket_no", "code")
 
 
 def encode_quadratic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the amounts along each bucket's own quadratic curve instead of a straight line."""
+    """Codes under the current key that bend with each bucket's curve, where ordinary codes are linear in it."""
     tables = Tables(spark, data_dir)
     key, amounts = tables.key_ring().under_current(with_number(tables.read("amounts")))
     return key.encode_along_curve(amounts).select("record_id", "bucket_no", "code", "predicted")
 
 
 def decode_coded_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number behind each stored code, under the key it was written with, or why there is none."""
+    """The store turned back into numbers. Only monotone keys have an inverse; ``status`` explains each null."""
     tables = Tables(spark, data_dir)
     decoded = tables.key_ring().decode(tables.read("coded_amounts"))
     return decoded.select("coded_id", "key_id", "bucket_no", "value", "status")

@@ -38,7 +38,8 @@ ENCODE_EVENT_TIMES = query(
 COMPARE_UNDER_SHARED_KEY = query(
     """SELECT l.account_id, l.code AS limit_code, count(a.code) AS coded_rows,
               count(*) FILTER (a.code > l.code) AS over_rows, max(a.code) AS top_code
-       FROM (FROM coded WHERE is_limit AND x IS NOT NULL) l LEFT JOIN (FROM coded WHERE NOT is_limit) a USING (account_id)
+       FROM (FROM coded WHERE is_limit AND x IS NOT NULL) l
+       LEFT JOIN (FROM coded WHERE NOT is_limit) a USING (account_id)
        GROUP BY l.account_id, l.code""",
     shared.parsed(
         "pool",
@@ -90,7 +91,8 @@ DECODE_CODED_AMOUNTS = query(
     """SELECT c.coded_id, c.key_id, r.bucket_no, r.value,
               CASE WHEN k.key_id IS NULL THEN 'unknown_key' WHEN k.key_mode != 'monotone' THEN 'unsafe_key'
                    WHEN c.code IS NULL THEN 'no_code' WHEN r.value IS NULL THEN 'no_bucket' ELSE 'decoded' END AS status
-       FROM coded_amounts c LEFT JOIN issued_keys k ON k.key_id = c.key_id LEFT JOIN readable r ON r.coded_id = c.coded_id""",
+       FROM coded_amounts c LEFT JOIN issued_keys k ON k.key_id = c.key_id
+                            LEFT JOIN readable r ON r.coded_id = c.coded_id""",
     KEYS,
     shared.READABLE,
 )

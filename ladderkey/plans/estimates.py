@@ -24,19 +24,19 @@ FREQUENT_SHARE = 0.0075
 
 
 def approx_distinct_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dataset's distinct numbers, within 5%, and from that a threshold that keeps its key small."""
+    """A threshold per dataset for a key of a few hundred buckets, from a distinct count that is within 5%."""
     entries = Tables(spark, data_dir).read("dataset_values").where("dataset_id IS NOT NULL")
     estimates = sketches.distinct_estimates(finite_numbers(entries, "value", "dataset_id"), ["dataset_id"])
     return estimates.withColumn("proposed_threshold", F.expr(f"greatest(2, ceil(distinct_estimate / {TARGET_PARTS}))"))
 
 
 def approx_equal_depth_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounds for 256 buckets of equal row count, within 0.1% of the rows: a quick key without an exact ranking."""
+    """257 amounts that divide the rows into 256 equal parts, to within 0.1% of all rows, from a single scan."""
     return sketches.equal_depth_cuts(Tables(spark, data_dir).numbers(), EQUAL_DEPTH_BUCKETS)
 
 
 def approx_coded_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the stored amounts per key, estimated on their codes; only the answers are decoded."""
+    """Seven percentiles per monotone key, each a stored code within 0.5% of its rank, and that code decoded."""
     tables = Tables(spark, data_dir)
     ring = tables.key_ring()
     codes = sketches.percentiles(ring.readable(tables.read("coded_amounts")), "code", PERCENTILES, ["key_id"])
@@ -44,21 +44,24 @@ def approx_coded_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts that each request would return, within 1% of all rows, from a small stored summary of the column."""
+    """How many amounts each request would select, accounts aside, to within 1% of all rows.
+
+    Every estimate comes from one stored summary of at most 1,000 values. Empty and fully open ranges are exact.
+    """
     tables = Tables(spark, data_dir)
     summary = write_table(sketches.weighted_summary(tables.numbers(), "value"), run_folder(spark, "summary"))
     return sketches.estimate_range_rows(tables.requests(), summary).select("request_id", "estimated_rows")
 
 
 def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes that hold about 1% or more of their key's rows, and so hint at the amount behind them."""
+    """The heavy hitters of each key: all codes with 1% of its rows, and none with less than 0.5%."""
     codes = leakage.keyed_codes(Tables(spark, data_dir).read("coded_amounts"))
     frequent = sketches.frequent_values(codes, "code", FREQUENT_SHARE, ["key_id"])
     return frequent.selectExpr("key_id", "code", "row_count AS key_rows", "estimated_rows")
 
 
 def learn_monotone_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct amounts, encoded by a saved and reloaded model of 64 numbers that stands in for a whole key."""
+    """Each distinct amount with a code from 0 to 1 near its row rank, by a saved model of only 64 numbers."""
     numbers, model_path = Tables(spark, data_dir).numbers(), run_folder(spark, "encoder")
     QuantileEncoder.fit(numbers).save(spark, model_path)
     coded = QuantileEncoder.load(spark, model_path).transform(rank_values(count_by(numbers, "value")))
@@ -66,7 +69,10 @@ def learn_monotone_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_code_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least change to the latest compat key's codes, weighted by rows, after which they never fall."""
+    """Each distinct amount's code under the last compat key, and the nearest codes that never fall.
+
+    Nearest is by squared distance, weighted by rows. There are no rows if no compat key was ever issued.
+    """
     tables = Tables(spark, data_dir)
     ring = tables.key_ring()
     counts = under_each(count_by(tables.numbers(), "value"), ring.latest_compat)
@@ -75,8 +81,9 @@ def repair_code_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_values_from_disclosed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What an outsider without any key could estimate for the other stored amounts, once some have become known."""
+    """An attacker's estimates for the undisclosed rows under monotone keys, learned from disclosed rows alone."""
     tables = Tables(spark, data_dir)
     monotone = tables.read("issued_keys").where(F.col("key_mode") == MONOTONE).select("key_id")
     store = look_up(tables.read("coded_amounts"), monotone, ["key_id"], "left_semi")
-    return leakage.estimate_from_labels(store, tables.read("disclosed_values")).select("coded_id", "key_id", "estimated_value")
+    estimated = leakage.estimate_from_labels(store, tables.read("disclosed_values"))
+    return estimated.select("coded_id", "key_id", "estimated_value")

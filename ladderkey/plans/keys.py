@@ -21,29 +21,36 @@ COARSER_THRESHOLD = 1024
 
 
 def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every amount whose text is a number, as a double. Infinities stay; all other text is dropped."""
+    """The amounts that can be read as numbers, as doubles beside their ``record_id``.
+
+    Infinities are kept here, although every key job leaves them out. Repeated rows stay repeated.
+    """
     amounts = Tables(spark, data_dir).read("amounts")
     return with_number(amounts, infinite=True).select("record_id", "value").where("value IS NOT NULL")
 
 
 def rank_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct finite amount with its gapless rank from 0 and its row count."""
+    """The points of the rank curve: each finite amount once, with its rank ``id`` from 0 and its rows ``cnt``."""
     return rank_values(count_by(Tables(spark, data_dir).numbers(), "value")).select("id", "value", "cnt")
 
 
 def spline_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each distinct amount lies from the line through the two extremes, and where the first split falls."""
+    """The first step of splitting, point by point, which shows how far from linear the column is.
+
+    Each distinct amount comes with the line through the two extremes, its distance from that line, and its
+    ``side`` of the farthest interior point. With only two points there is no such point and no side.
+    """
     residuals = tuning.residuals(curve_of(Tables(spark, data_dir).numbers()))
     return residuals.select("id", "value", "gradient", "intercept", "prediction", "difference", "side")
 
 
 def bucketize_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct amounts in near-linear buckets of at most 256, each with its bounds and its line."""
+    """The buckets of the amounts: near-linear runs of 2 to 256 distinct numbers, of which neighbours share one."""
     return amounts_tree(spark, data_dir).buckets().frame.select("bucket_id", *BOUNDS, "width", "gradient", "intercept")
 
 
 def split_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every segment on the way to those buckets, stored, so that coarser keys can be cut without another pass."""
+    """One row per segment that splitting passes through, stored resumably, with the pivot of each that was split."""
     numbers = Tables(spark, data_dir).numbers()
     tree = trees.store_split_tree(numbers, DEFAULT_THRESHOLD, run_folder(spark, "split-tree"))
     return tree.select("min_id", "max_id", "points", "depth", "split_id", "split_value", "difference")
@@ -56,14 +63,17 @@ def cut_coarser_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_bucket_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the distinct amounts of every bucket to a member folder, and read them back."""
+    """The member folder of the amounts, as read back: one row per bucket and distinct number in it."""
     folder = run_folder(spark, "members")
     write_members(amounts_tree(spark, data_dir), folder)
     return read_members(spark, folder)
 
 
 def reload_bucket_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop after writing the member folder, then recover the buckets from it alone and count the rows of each."""
+    """What a restarted build recovers from the member folder: the buckets, their ``members`` and their rows ``n``.
+
+    The folder is written first, as by the run that stopped; after that nothing is split again.
+    """
     folder = run_folder(spark, "members")
     write_members(amounts_tree(spark, data_dir), folder)
     buckets = csv_keys.reload_buckets(Tables(spark, data_dir).numbers(), folder)
@@ -71,32 +81,39 @@ def reload_bucket_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_monotone_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, check and store the order-preserving key of the amounts."""
+    """The order-preserving key of the amounts, as stored: one row per bucket, each taking ``k`` codes per row."""
     amounts = Tables(spark, data_dir).read("amounts")
     return protect.build_monotone_key(amounts, "value", DEFAULT_THRESHOLD, run_folder(spark, "key")).buckets.frame
 
 
 def scale_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bucket's row count, quadratic coefficient and scale factor by the compat formulas."""
+    """The curve that the compat formulas give each bucket of the amounts.
+
+    Negative factors are kept, and a zero denominator gives null. Like all compat queries, this one raises the
+    threshold with the column so that the key stays at a few hundred buckets.
+    """
     scaled = scaling.scale_buckets(_compat_tree(spark, data_dir).leaves()).frame
     curve = ["quadratic_coefficient", "min_scale_factor", "minimum_width", "k", "scale_factor"]
     return scaled.select("bucket_id", *BOUNDS, "width", "n", *curve)
 
 
 def width_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each bucket the widths up to it, each with the curve that the compat formulas look up for it."""
+    """The lists of a compat key in long form: one row per bucket and width of that or an earlier bucket.
+
+    Each width has the curve of the lowest bucket whose value range contains it, or nulls if none does.
+    """
     return CompatKey(_compat_tree(spark, data_dir).leaves()).lists()
 
 
 def flat_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both bounds of every bucket in the encrypted space, by the compat formulas."""
+    """The encrypted range of each compat bucket, with what the walk along its list leaves of either bound."""
     bounds = CompatKey(_compat_tree(spark, data_dir).leaves()).bounds()
     remains = ["min_remainder.remain AS min_remain", "max_remainder.remain AS max_remain"]
     return bounds.selectExpr("bucket_id", *remains, "min_encrypted_value", "max_encrypted_value")
 
 
 def flat_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compat formulas applied to every distinct amount, not only to bucket bounds."""
+    """Each distinct amount after the same walk, which shows what a compat key does between its bounds."""
     tree = _compat_tree(spark, data_dir)
     flat = CompatKey(tree.leaves()).flatten(tree.curve.points())
     return flat.select("id", "value", "bucket_id", "predicted", "remainder.remain", "flat_value")

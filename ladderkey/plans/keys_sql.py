@@ -11,9 +11,10 @@ CLEAN_VALUES = query("SELECT record_id, any_number AS value FROM numbers WHERE a
 RANK_DISTINCT_VALUES = query("SELECT id, value, cnt FROM points", AMOUNT_BUCKETS)
 
 SPLINE_RESIDUALS = query(
-    """SELECT id, value, (max_value - min_value) / (max_id - min_id) AS gradient, min_value - gradient * min_id AS intercept,
+    """SELECT id, value, (max_value - min_value) / (max_id - min_id) AS gradient,
+              min_value - gradient * min_id AS intercept,
               gradient * id + intercept AS prediction, abs(prediction - value) AS difference,
-              CASE WHEN id < split_id THEN 'below' WHEN id = split_id THEN 'pivot' WHEN id > split_id THEN 'above' END AS side
+              CASE sign(id - split_id) WHEN -1 THEN 'below' WHEN 0 THEN 'pivot' WHEN 1 THEN 'above' END AS side
        FROM points JOIN tree USING (g) WHERE depth = 0""",
     AMOUNTS,
     shared.bucketed("numbers", "greatest(2, d - 1)"),

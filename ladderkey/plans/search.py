@@ -15,7 +15,7 @@ BAND_CUTS = (0, 100, 1000, 10000)
 
 
 def rewrite_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each range request as a range of codes, for every key that preserves order."""
+    """The code bounds that stand for each request under each monotone key, after clipping it to the key."""
     tables = Tables(spark, data_dir)
     ring = tables.key_ring()
     ranges = range_search.rewrite_requests(tables.requests(), ring, ring.monotone)
@@ -23,43 +23,46 @@ def rewrite_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coded_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored rows each request matches, and under how many keys, without decoding any."""
+    """Per request, the stored rows within its code bounds and its account, and how many keys they are under."""
     tables = Tables(spark, data_dir)
     return range_search.count_matches(tables.requests(), tables.read("coded_amounts"), tables.key_ring())
 
 
 def coded_range_first_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten smallest stored amounts inside each requested range, decoded for the caller."""
+    """The first page of results for each request: up to ten matches, smallest amount first, decoded."""
     tables = Tables(spark, data_dir)
     return range_search.first_page(tables.requests(), tables.read("coded_amounts"), tables.key_ring(), PAGE_SIZE)
 
 
 def coded_top_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's three largest stored amounts, whichever keys they were coded under."""
+    """The three greatest readable amounts of each account, comparable across keys because they are decoded."""
     tables = Tables(spark, data_dir)
     return coded_analytics.top_per_account(tables.read("coded_amounts"), tables.key_ring(), TOP_PLACES)
 
 
 def coded_order_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact minimum, median and maximum per key and account segment, found from the order of codes."""
+    """Per key and account segment, the row count and the exact least, lower median and greatest amount.
+
+    Rows whose account is unknown or has no segment form the null segment.
+    """
     tables = Tables(spark, data_dir)
     return coded_analytics.order_statistics(tables.read("coded_amounts"), tables.read("accounts"), tables.key_ring())
 
 
 def coded_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored amounts per month and size band, by comparing codes with the encoded band limits."""
+    """Readable rows and their accounts per month and ``band``: how many of 0, 100, 1000 and 10000 they reach."""
     tables = Tables(spark, data_dir)
     return coded_analytics.band_histogram(tables.read("coded_amounts"), tables.key_ring(), BAND_CUTS)
 
 
 def coded_equality_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new records whose account already has the same amount in the store, found without decoding it."""
+    """Likely double bookings: records whose account has the very same amount in the store, under any monotone key."""
     tables = Tables(spark, data_dir)
     records = tables.numbers("record_id", "account_id")
     return coded_analytics.equal_amounts(records, tables.read("coded_amounts"), tables.key_ring())
 
 
 def write_sorted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the coded rows in code order with an index of files, so that a range search reads only a few."""
+    """The store as laid out for range searches, each row with its ``sort_position`` by code within its key."""
     written = store.write_sorted_codes(Tables(spark, data_dir).read("coded_amounts"), run_folder(spark, "sorted"))
     return written.select("coded_id", "key_id", "code", "sort_position")

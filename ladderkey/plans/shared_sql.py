@@ -15,13 +15,15 @@ def number(text: str) -> str:
     bare = rf"lower(regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))"
     return rf"""(CASE WHEN regexp_full_match({bare}, '[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?[df]?')
                       THEN TRY_CAST(rtrim({bare}, 'df') AS DOUBLE)
-                      WHEN regexp_full_match({bare}, '[+-]?inf(inity)?') THEN TRY_CAST({bare} AS DOUBLE) END + 0::DOUBLE)"""
+                      WHEN regexp_full_match({bare}, '[+-]?inf(inity)?')
+                      THEN TRY_CAST({bare} AS DOUBLE) END + 0::DOUBLE)"""
 
 
 def parsed(name: str, table: str, text: str = "value") -> str:
     """``table`` with ``any_number`` and ``x``, the same if it is finite."""
     return f"""{name} AS MATERIALIZED (
-    SELECT *, IF(isfinite(any_number), any_number, NULL) AS x FROM (SELECT *, {number(text)} AS any_number FROM {table}))"""
+    SELECT *, IF(isfinite(any_number), any_number, NULL) AS x
+    FROM (SELECT *, {number(text)} AS any_number FROM {table}))"""
 
 
 def code_of(x: str, bucket: str = "b") -> str:
@@ -36,7 +38,9 @@ def value_of(code: str) -> str:
     return f"(b.min_value + {share} * (b.max_value - b.min_value))"
 
 
-def encoded(name: str, rows: str, x: str = "x", key: str = "key_buckets", by: str = "key_id", no: str = "bucket_no") -> str:
+def encoded(
+    name: str, rows: str, x: str = "x", key: str = "key_buckets", by: str = "key_id", no: str = "bucket_no"
+) -> str:
     """``rows`` with the lowest-numbered bucket that contains ``x`` and its ``code``."""
     return f"""{name} AS MATERIALIZED (
     SELECT r.*, c.{no}, c.code FROM {rows} r LEFT JOIN (
@@ -56,14 +60,16 @@ _WHOLE_COLUMNS = """SELECT g, count(*) AS d, min(id) AS min_id, max(id) AS max_i
 
 
 def bucketed(numbers: str, threshold: str = "256", tolerance: str = "-1", starts: str = _WHOLE_COLUMNS) -> str:
-    """``points``, ``tree`` and ``buckets`` of each column ``g`` of ``numbers``; ``threshold`` may use ``g`` and ``d``."""
+    """``points``, ``tree`` and ``buckets`` of each column ``g``; ``threshold`` may use ``g`` and its size ``d``."""
     gradient = "((s.max_value - s.min_value) / (s.max_id - s.min_id))"
     difference = f"abs({gradient} * p.id + (s.min_value - {gradient} * s.min_id) - p.value)"
     pivots = f"""SELECT s.*, p.value AS split_value, {difference} AS difference
-        FROM (SELECT *, unnest(range(min_id + 1, max_id)) AS split_id FROM segments WHERE max_id - min_id + 1 > threshold) s
+        FROM (SELECT *, unnest(range(min_id + 1, max_id)) AS split_id
+              FROM segments WHERE max_id - min_id + 1 > threshold) s
         JOIN points p ON p.g = s.g AND p.id = s.split_id
         QUALIFY row_number() OVER (
-            PARTITION BY s.g, s.min_id, s.max_id ORDER BY difference DESC, abs(2 * p.id - s.min_id - s.max_id), p.id) = 1"""
+            PARTITION BY s.g, s.min_id, s.max_id
+            ORDER BY difference DESC, abs(2 * p.id - s.min_id - s.max_id), p.id) = 1"""
 
     return f"""points AS MATERIALIZED (
     SELECT g, row_number() OVER (PARTITION BY g ORDER BY x) - 1 AS id, x AS value, count(*) AS cnt
@@ -84,7 +90,8 @@ members AS (
     SELECT *, abs(gradient * id + intercept - value) AS difference
     FROM (SELECT *, unnest(generate_series(min_id, max_id)) AS id FROM leaves) JOIN points USING (g, id)),
 buckets AS (
-    SELECT * FROM leaves JOIN (SELECT g, bucket_id, sum(cnt)::BIGINT AS n FROM members GROUP BY ALL) USING (g, bucket_id))"""
+    SELECT * FROM leaves
+    JOIN (SELECT g, bucket_id, sum(cnt)::BIGINT AS n FROM members GROUP BY ALL) USING (g, bucket_id))"""
 
 
 def _scaled(name: str, coefficient: str) -> str:
@@ -99,7 +106,7 @@ def _scaled(name: str, coefficient: str) -> str:
 
 
 def flattened(numbers: str) -> str:
-    """``flat``: the rows of ``numbers``, which have ``x`` and ``bucket_id``, after the walk along that bucket's list."""
+    """``flat``: each ``x`` of ``numbers`` after the walk along the list of its ``bucket_id``."""
     return f"""walk AS (
     SELECT DISTINCT x, bucket_id, 0::BIGINT AS step, x AS r, x - pmin AS p, pmin AS f, pmin
     FROM (SELECT *, (SELECT min(min_value) FROM scaled) AS pmin FROM {numbers})
@@ -127,7 +134,8 @@ def code_ranges(keys: str) -> str:
 {encoded("low_ends", "clipped", "low_end")},
 {encoded("high_ends", "clipped", "high_end")},
 ranges AS MATERIALIZED (
-    SELECT l.* EXCLUDE (code, bucket_no), IF(l.is_empty, NULL, l.code) AS low_code, IF(l.is_empty, NULL, h.code) AS high_code
+    SELECT l.* EXCLUDE (code, bucket_no),
+           IF(l.is_empty, NULL, l.code) AS low_code, IF(l.is_empty, NULL, h.code) AS high_code
     FROM low_ends l JOIN high_ends h USING (request_id, key_id))"""
 
 
@@ -149,7 +157,8 @@ entries AS MATERIALIZED (
     FROM scaled a LEFT JOIN scaled b ON a.width BETWEEN b.min_value AND b.max_value
     QUALIFY row_number() OVER (PARTITION BY a.bucket_id ORDER BY b.bucket_id) = 1),
 lists AS (
-    SELECT b.bucket_id, e.bucket_id AS list_position, e.width AS listed_width, e.source_bucket_id, e.listed_q, e.listed_z
+    SELECT b.bucket_id, e.bucket_id AS list_position, e.width AS listed_width,
+           e.source_bucket_id, e.listed_q, e.listed_z
     FROM scaled b JOIN entries e ON e.bucket_id <= b.bucket_id)"""
 
 FLAT_BOUNDS = f"""{ENTRIES},

@@ -28,7 +28,8 @@ _Q = "quadratic_coefficient"
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of the files with the right header, every field as text."""
-    return Delivery(spark, restored_files(spark, data_dir), BRANCH_FILES).text().select("file_id", *BRANCH_FILES.columns)
+    delivery = Delivery(spark, restored_files(spark, data_dir), BRANCH_FILES)
+    return delivery.text().select("file_id", *BRANCH_FILES.columns)
 
 
 def cast_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +193,7 @@ def predict_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plaintext_remainder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each distinct number after the listed widths, with the curve of the bucket that holds the rest."""
+    """What the listed widths leave of each distinct number, with the curve of the bucket that holds that rest."""
     return _flattened(spark, data_dir).select("id", "value", "remainder.*")
 
 

@@ -22,10 +22,13 @@ GLOBAL_MIN = _step("min(x) AS min_plaintext", "accepted")
 
 SEGMENT_ENDPOINTS = _step(_BOUNDS, "segments")
 SPLINE_FIT = _step(
-    "min_id, max_id, (max_value - min_value) / (max_id - min_id) AS gradient, min_value - gradient * min_id AS intercept",
+    """min_id, max_id, (max_value - min_value) / (max_id - min_id) AS gradient,
+       min_value - gradient * min_id AS intercept""",
     "segments",
 )
-SEGMENT_SIZE = _step("min_id, max_id, max_id - min_id + 1 AS points, max_id - min_id < threshold AS is_bucket", "segments")
+SEGMENT_SIZE = _step(
+    "min_id, max_id, max_id - min_id + 1 AS points, max_id - min_id < threshold AS is_bucket", "segments"
+)
 SPLIT_POINT = _step("min_id, max_id, split_id, split_value, difference", "tree WHERE split_id IS NOT NULL")
 SLICE_BELOW = query("SELECT id, value FROM points, tree WHERE depth = 0 AND id <= split_id", CSV_LINES, _FIRST_SPLIT)
 SLICE_ABOVE = query("SELECT id, value FROM points, tree WHERE depth = 0 AND id >= split_id", CSV_LINES, _FIRST_SPLIT)

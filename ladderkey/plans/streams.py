@@ -12,44 +12,45 @@ from ladderkey.workspace import run_folder
 
 
 def stream_encode_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving record encoded exactly once, so that no plain value reaches the store."""
+    """The coded records that the stream has appended, each once; those without a code are quarantined."""
     tables = Tables(spark, data_dir)
     return encoding.encode_records(tables.stream("amounts"), tables.key_ring(), run_folder(spark, "stream")).catch_up()
 
 
 def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A coded replica of changed records, kept from an out-of-order feed, that remembers deletions."""
+    """The replica that the change stream leaves: per record its winning change, coded, or its tombstone."""
     tables = Tables(spark, data_dir)
     job = encoding.replicate_changes(tables.stream("amount_changes"), tables.key_ring(), run_folder(spark, "stream"))
     return job.catch_up().select("record_id", "change_id", "deleted", "code")
 
 
 def stream_range_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving range request answered once, with the least and the greatest stored amount in its range."""
+    """One stored answer per request, retries aside: the least and the greatest matching amount, or nulls."""
     tables = Tables(spark, data_dir)
     requests, store = tables.stream("range_requests"), tables.read("coded_amounts")
     return encoding.answer_requests(requests, store, tables.key_ring(), run_folder(spark, "stream")).catch_up()
 
 
 def stream_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running row count of each bucket of the current key."""
+    """Per bucket of the current key that has received any, its rows and the extremes among them."""
     tables = Tables(spark, data_dir)
     return monitoring.count_buckets(tables.stream("amounts"), tables.key_ring(), run_folder(spark, "stream")).catch_up()
 
 
 def stream_out_of_range_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A flag for every seven days in which over half a percent of the amounts fall outside the current key."""
+    """Sliding seven-day windows by booking time; ``renew`` marks those with over 0.5% outside the current key."""
     tables = Tables(spark, data_dir)
-    return monitoring.watch_key_range(tables.stream("amounts"), tables.key_ring(), run_folder(spark, "stream")).catch_up()
+    job = monitoring.watch_key_range(tables.stream("amounts"), tables.key_ring(), run_folder(spark, "stream"))
+    return job.catch_up()
 
 
 def stream_domain_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many never-seen amounts each day brings, since distinct values decide how large the next key will be."""
+    """The growth of the set of distinct amounts by day of first booking, which foretells the next key's size."""
     job = monitoring.track_first_days(Tables(spark, data_dir).stream("amounts"), run_folder(spark, "stream"))
     return monitoring.domain_growth(job.catch_up())
 
 
 def stream_csv_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct numbers of arriving CSV files with their counts, ready for the next key build."""
+    """Per number in the watched folder of deliveries, the lines and the files that hold it."""
     files = restored_files(spark, data_dir)
     return monitoring.count_delivered_values(spark, files, BRANCH_FILES, run_folder(spark, "stream")).catch_up()

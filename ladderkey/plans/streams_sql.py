@@ -46,11 +46,13 @@ STREAM_OUT_OF_RANGE_WINDOWS = query(
 
 STREAM_DOMAIN_GROWTH = query(
     """SELECT first_day, count(*) AS new_values, (sum(count(*)) OVER (ORDER BY first_day))::BIGINT AS total_values
-       FROM (SELECT min(booked_at)::DATE AS first_day FROM numbers WHERE x IS NOT NULL AND booked_at IS NOT NULL GROUP BY x)
+       FROM (SELECT min(booked_at)::DATE AS first_day FROM numbers
+             WHERE x IS NOT NULL AND booked_at IS NOT NULL GROUP BY x)
        GROUP BY first_day""",
     AMOUNTS,
 )
 
 STREAM_CSV_VALUE_COUNTS = query(
-    "SELECT x AS value, count(*) AS cnt, count(DISTINCT file_id) AS file_count FROM accepted GROUP BY x", shared.CSV_LINES
+    "SELECT x AS value, count(*) AS cnt, count(DISTINCT file_id) AS file_count FROM accepted GROUP BY x",
+    shared.CSV_LINES,
 )

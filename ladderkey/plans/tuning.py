@@ -19,36 +19,36 @@ SAMPLE_THRESHOLD = 64
 
 
 def bucket_fit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each bucket follows its straight line, to judge whether the threshold is fine enough."""
+    """Per bucket, the worst and the mean distance of its points from its line; large ones call for a finer key."""
     return tuning.fit_errors(amounts_tree(spark, data_dir))
 
 
 def fit_bucket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least-squares line of each bucket, to compare with the end-point line that the key uses."""
+    """Per bucket, the best line in least squares and its ``r_squared``, beside the gradient that the key takes."""
     return tuning.least_squares_lines(amounts_tree(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key size, tree depth and fit for four thresholds, from a single split."""
+    """The trade between size and fit: buckets, depth, mean distance and rows on shared bounds at four thresholds."""
     return tuning.sweep_thresholds(curve_of(Tables(spark, data_dir).numbers()), SWEPT_THRESHOLDS)
 
 
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest threshold whose key stays within 16, 128 and 1024 buckets."""
+    """The finest key that 16, 128 or 1024 buckets can buy: its threshold and the buckets it really has."""
     return tuning.thresholds_for_budgets(curve_of(Tables(spark, data_dir).numbers()), BUCKET_BUDGETS)
 
 
 def bucketize_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buckets that all lie within 5 of their line, however many values each holds."""
+    """Buckets bounded by error instead of size: splitting stops where no point is over 5 from the line."""
     tree = split(curve_of(Tables(spark, data_dir).numbers()), threshold=2, tolerance=ERROR_TOLERANCE)
     return tree.buckets().frame.selectExpr("bucket_id", *BOUNDS, "coalesce(difference, 0D) AS max_difference")
 
 
 def merge_small_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A smaller key: neighbouring buckets joined wherever they still respect the threshold together."""
+    """The buckets after greedy merging from below, which takes back splits that left two small neighbours."""
     return tuning.merge_neighbours(amounts_tree(spark, data_dir), DEFAULT_THRESHOLD)
 
 
 def sampled_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buckets built from a tenth of the rows that still cover the whole column, checked against all rows."""
+    """Buckets from a 10% row sample plus both extremes, with sampled and full row counts to show how well it did."""
     return tuning.sampled_buckets(Tables(spark, data_dir).numbers(), SAMPLE_FRACTION, SAMPLE_THRESHOLD)

@@ -31,7 +31,8 @@ TUNE_THRESHOLD = query(
     bucketed("numbers", "2"),
     "sizes AS MATERIALIZED (SELECT max_id - min_id + 1 AS size, count(*) AS cnt FROM segments GROUP BY size)",
     """outcomes AS (
-        SELECT size AS candidate, 1 + coalesce((SELECT sum(cnt) FROM sizes WHERE size > s.size), 0)::BIGINT AS leaf_count
+        SELECT size AS candidate,
+               1 + coalesce((SELECT sum(cnt) FROM sizes WHERE size > s.size), 0)::BIGINT AS leaf_count
         FROM sizes s)""",
 )
 

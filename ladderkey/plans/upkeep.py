@@ -18,13 +18,13 @@ _CODE_BOUNDS = ("min_encrypted_value", "max_encrypted_value")
 
 
 def recount_issued_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bucket of every stored key recounted on today's amounts, to find empty and overfull ones."""
+    """Today's load on every issued bucket; ``load_ratio`` is 1 where its share of rows is what it was built for."""
     tables = Tables(spark, data_dir)
     return key_upkeep.recount_buckets(tables.numbers(), KeyRing(tables.read("key_buckets")))
 
 
 def key_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, how far the amounts have moved from the distribution that the current key was built on."""
+    """Per booking month, the rows outside the current key and the greatest gap between the two distributions."""
     tables = Tables(spark, data_dir)
     dated = tables.numbers("booked_at").where("booked_at IS NOT NULL")
     monthly = dated.selectExpr("value", "trunc(date(booked_at), 'month') AS month_start")
@@ -32,30 +32,33 @@ def key_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refine_issued_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new version of the current key with its overfull buckets split; all stored codes stay valid."""
+    """The stored next version of the current key, finer where today's amounts crowd a bucket; codes do not move."""
     tables = Tables(spark, data_dir)
     ring = tables.key_ring()
-    version = store.publish_key_version(key_upkeep.refine_key(tables.numbers(), ring), ring, run_folder(spark, "versions"))
+    refined = key_upkeep.refine_key(tables.numbers(), ring)
+    version = store.publish_key_version(refined, ring, run_folder(spark, "versions"))
     return version.select("bucket_no", "old_bucket_no", "min_value", "max_value", *_CODE_BOUNDS)
 
 
 def extend_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new version of the current key that covers the amounts outside it; no existing code changes."""
+    """The stored next version of the current key, with a bucket added at each end that today's amounts pass."""
     tables = Tables(spark, data_dir)
     ring = tables.key_ring()
-    version = store.publish_key_version(key_upkeep.extend_key(tables.numbers(), ring), ring, run_folder(spark, "versions"))
+    extended = key_upkeep.extend_key(tables.numbers(), ring)
+    version = store.publish_key_version(extended, ring, run_folder(spark, "versions"))
     return version.select("bucket_no", "origin", "min_value", "max_value", "built_rows", *_CODE_BOUNDS)
 
 
 def rotate_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coded store moved from older keys to the current one, without the plain numbers and without losing a row."""
+    """The stored copy of the coded amounts under the current key; ``status`` says why a row stayed as it was."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "rotation")
-    rotated = store.rotate_key(tables.read("coded_amounts"), tables.key_ring(), f"{folder}/rotated", f"{folder}/leftovers")
+    coded = tables.read("coded_amounts")
+    rotated = store.rotate_key(coded, tables.key_ring(), f"{folder}/rotated", f"{folder}/leftovers")
     return rotated.select("coded_id", "old_key_id", "key_id", "code", "status")
 
 
 def merge_encoded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts as a coded table, brought up to date with the feed of inserts, corrections and deletions."""
+    """The coded records after the change feed, each with the ``change_id`` that last set it, if any."""
     tables = Tables(spark, data_dir)
     records = CodedRecords(spark, run_folder(spark, "records"), tables.key_ring())
     records.load(tables.read("amounts"))
@@ -64,13 +67,13 @@ def merge_encoded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the stored counts per distinct amount from the change feed, and list the counts that moved."""
+    """The numbers whose count of records the change feed moved, found while updating the stored counts."""
     tables = Tables(spark, data_dir)
     return ValueCounts(tables.read("amounts"), run_folder(spark, "value-counts")).merge(tables.read("amount_changes"))
 
 
 def rebuild_key_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next order-preserving key, for the records as they are after the change feed, from the stored counts alone."""
+    """The next order-preserving key, for the records after the change feed, from the stored counts alone."""
     tables = Tables(spark, data_dir)
     counts = ValueCounts(tables.read("amounts"), run_folder(spark, "value-counts"))
     counts.merge(tables.read("amount_changes"))

@@ -19,7 +19,8 @@ RECOUNT_ISSUED_BUCKETS = query(
 )
 
 KEY_DRIFT_BY_MONTH = query(
-    """SELECT month_start, row_count, below_rows, above_rows, max(abs(coalesce(reached, 0) / row_count - share)) AS drift
+    """SELECT month_start, row_count, below_rows, above_rows,
+              max(abs(coalesce(reached, 0) / row_count - share)) AS drift
        FROM (SELECT * FROM months, shares) m
        ASOF LEFT JOIN running r ON r.booked_in = m.month_start AND m.max_value >= r.x GROUP BY ALL""",
     AMOUNTS,
@@ -33,11 +34,13 @@ KEY_DRIFT_BY_MONTH = query(
         FROM dated, current_key GROUP BY booked_in)""",
     "running AS (SELECT DISTINCT *, count(*) OVER (PARTITION BY booked_in ORDER BY x) AS reached FROM dated)",
     """shares AS (
-        SELECT max_value, sum(built_rows) OVER (ORDER BY bucket_no) / sum(built_rows) OVER () AS share FROM current_buckets)""",
+        SELECT max_value, sum(built_rows) OVER (ORDER BY bucket_no) / sum(built_rows) OVER () AS share
+        FROM current_buckets)""",
 )
 
 REFINE_ISSUED_KEY = query(
-    f"""SELECT row_number() OVER (ORDER BY s.min_value) AS bucket_no, b.bucket_no AS old_bucket_no, s.min_value, s.max_value,
+    f"""SELECT row_number() OVER (ORDER BY s.min_value) AS bucket_no, b.bucket_no AS old_bucket_no,
+               s.min_value, s.max_value,
                IF(s.min_value = b.min_value, b.min_encrypted_value, {code_of("s.min_value")}) AS min_encrypted_value,
                IF(s.max_value = b.max_value, b.max_encrypted_value, {code_of("s.max_value")}) AS max_encrypted_value
         FROM leaves s JOIN current_buckets b ON s.min_value >= b.min_value AND s.max_value <= b.max_value""",
@@ -48,7 +51,8 @@ REFINE_ISSUED_KEY = query(
             UNION ALL SELECT 0, unnest([min_value, max_value]) FROM current_buckets)""",
         "ceil(2 * (SELECT count(*) FROM points) / (SELECT count(*) FROM current_buckets))",
         starts="""SELECT 0 AS g, low.id AS min_id, high.id AS max_id, min_value, max_value
-                  FROM current_buckets JOIN points low ON low.value = min_value JOIN points high ON high.value = max_value""",
+                  FROM current_buckets JOIN points low ON low.value = min_value
+                                       JOIN points high ON high.value = max_value""",
     ),
 )
 

@@ -109,7 +109,8 @@ class Delivery:
         """The other lines of the files that were not refused, with the ``reason``."""
         field = quoted(self.layout.value_column)
         reason = f"""CASE WHEN {field} IS NULL THEN 'no_value'
-                          WHEN abs(try_cast({field} AS double)) = double('inf') THEN 'infinite' ELSE 'not_a_number' END"""
+                          WHEN abs(try_cast({field} AS double)) = double('inf') THEN 'infinite'
+                          ELSE 'not_a_number' END"""
         return self._numbered().where("_number IS NULL").withColumn("reason", F.expr(reason)).drop("_number")
 
     def _numbered(self) -> DataFrame:

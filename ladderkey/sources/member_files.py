@@ -28,7 +28,8 @@ BUCKET_COLUMNS = [name for _, name, _ in MEMBER_COLUMNS[2:]]
 def write_members(tree: SplitTree, path: str, mode: str = "overwrite") -> None:
     """Write one row per bucket and point in it; a shared bound appears in both of its buckets."""
     members = tree.members(tree.leaves())
-    members.selectExpr(*[f"{name} AS {header}" for header, name, _ in MEMBER_COLUMNS]).write.csv(path, mode, header=True)
+    as_in_file = [f"{name} AS {header}" for header, name, _ in MEMBER_COLUMNS]
+    members.selectExpr(*as_in_file).write.csv(path, mode, header=True)
 
 
 def read_members(spark: SparkSession, path: str) -> DataFrame:

@@ -20,8 +20,9 @@ def encode_records(records: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
     The state holds record ids only, so no plain value is stored anywhere.
     """
     spark = records.sparkSession
-    table = BatchTable(spark, f"{folder}/coded", "record_id long, account_id long, key_id long, bucket_no long, code double")
-    quarantine = BatchTable(spark, f"{folder}/quarantine", "record_id long, account_id long, key_id long, reason string")
+    record = "record_id long, account_id long, key_id long"
+    table = BatchTable(spark, f"{folder}/coded", f"{record}, bucket_no long, code double")
+    quarantine = BatchTable(spark, f"{folder}/quarantine", f"{record}, reason string")
 
     def store(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
@@ -47,9 +48,10 @@ def replicate_changes(changes: DataFrame, ring: KeyRing, folder: str) -> StreamJ
 
 
 def answer_requests(requests: DataFrame, store: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
-    """Append, once per request, the least and the greatest amount in its range; ``store`` is indexed when the job starts."""
+    """Append, once per request, the least and greatest amount in its range; ``store`` is indexed once, up front."""
     index = ExtremesIndex(store, ring)
-    table = BatchTable(requests.sparkSession, f"{folder}/answers", "request_id long, least_value double, greatest_value double")
+    schema = "request_id long, least_value double, greatest_value double"
+    table = BatchTable(requests.sparkSession, f"{folder}/answers", schema)
 
     def answer(batch: DataFrame, number: int) -> None:
         table.add(index.answer(materialize(batch)), number)

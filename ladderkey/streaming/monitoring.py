@@ -31,7 +31,7 @@ def _fullest_per_bucket(updates: DataFrame) -> DataFrame:
 
 
 def watch_key_range(records: DataFrame, ring: KeyRing, folder: str, days: int = 7, one_in: int = 200) -> StreamJob:
-    """Keep, for the ``days`` from every midnight, the rows outside the current key; over one in ``one_in`` sets ``renew``.
+    """Keep the rows outside the current key for the ``days`` from every midnight; over 1 in ``one_in`` sets ``renew``.
 
     The state has one row per day, from which the overlapping windows are summed anew, late rows included.
     """
@@ -54,7 +54,8 @@ def watch_key_range(records: DataFrame, ring: KeyRing, folder: str, days: int =
 
 def track_first_days(records: DataFrame, folder: str) -> StreamJob:
     """Keep the ``first_day`` on which each distinct number was booked; a late row can move it earlier."""
-    table = BatchTable(records.sparkSession, f"{folder}/first_days", "value double, first_day date", _earliest_per_value)
+    schema = "value double, first_day date"
+    table = BatchTable(records.sparkSession, f"{folder}/first_days", schema, _earliest_per_value)
 
     def store(batch: DataFrame, number: int) -> None:
         table.add(_earliest_per_value(batch), number)
@@ -73,7 +74,8 @@ def domain_growth(first_days: DataFrame) -> DataFrame:
 
 
 def _dated_numbers(records: DataFrame) -> DataFrame:
-    return finite_numbers(records.where("booked_at IS NOT NULL").selectExpr("value", "date(booked_at) AS day"), "value", "day")
+    dated = records.where("booked_at IS NOT NULL").selectExpr("value", "date(booked_at) AS day")
+    return finite_numbers(dated, "value", "day")
 
 
 def count_delivered_values(spark: SparkSession, input_path: str, layout: CsvLayout, folder: str) -> StreamJob:

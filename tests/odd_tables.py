@@ -31,7 +31,13 @@ _DIRTY_TEXT = [
 ]
 # Decoding the top code of the bucket from -5.1 to 0.7 gives slightly more than 0.7, and the next is one bit wide.
 _BOUNDS = [-40.0, -5.1, 0.7, math.nextafter(0.7, 1), 7.0, 19.99, 100.0, 350.5, 900.0]
-_TIMES = [None, datetime(1969, 12, 31, 23, 59), datetime(2024, 3, 10, 2, 30), datetime(2024, 1, 1), datetime(2023, 1, 1)]
+_TIMES = [
+    None,
+    datetime(1969, 12, 31, 23, 59),
+    datetime(2024, 3, 10, 2, 30),
+    datetime(2024, 1, 1),
+    datetime(2023, 1, 1),
+]
 
 
 def as_table(name: str, rows: Rows) -> pa.Table:
@@ -100,20 +106,25 @@ def _with_copies(draw: random.Random, rows: Rows) -> Rows:
 def _amounts(draw: random.Random) -> Rows:
     categories = ["rent", "Rent", "", None, "caf\N{LATIN SMALL LETTER E WITH ACUTE}", "cafe\N{COMBINING ACUTE ACCENT}"]
     exported = datetime(2024, 7, 1)
-    rows = [(no, _account(draw), draw.choice(categories), _text(draw), _time(draw), exported, '"\n') for no in range(2500)]
+    rows = [
+        (no, _account(draw), draw.choice(categories), _text(draw), _time(draw), exported, '"\n') for no in range(2500)
+    ]
     return _with_copies(draw, rows)
 
 
 def _changes(draw: random.Random) -> Rows:
     kinds = ["upsert"] * 6 + ["delete"] * 3 + ["UPSERT", None]
     records = [None, 2450, 2450, *range(2440, 2530)]
-    return _with_copies(draw, [(no, draw.choice(records), draw.choice(kinds), _text(draw), _time(draw)) for no in range(300)])
+    rows = [(no, draw.choice(records), draw.choice(kinds), _text(draw), _time(draw)) for no in range(300)]
+    return _with_copies(draw, rows)
 
 
 def _key_buckets(draw: random.Random) -> Rows:
     def key(key_id: int, bounds: list[float], codes: list[tuple[float, float]]) -> Rows:
         ranges = enumerate(zip(pairwise(bounds), codes, strict=True), 1)
-        return [(key_id, no, *values, draw.uniform(-1, 1), 2.5, draw.randint(2, 99), *ends) for no, (values, ends) in ranges]
+        return [
+            (key_id, no, *values, draw.uniform(-1, 1), 2.5, draw.randint(2, 99), *ends) for no, (values, ends) in ranges
+        ]
 
     def rising(count: int, low: float, high: float) -> list[tuple[float, float]]:
         return list(pairwise(sorted(draw.uniform(low, high) for _ in range(count))))
@@ -148,7 +159,8 @@ def _requests(draw: random.Random) -> Rows:
         odd = draw.choice([NAN, INF, -INF, 1e9, -0.0, 500.0])
         return draw.choice([None, odd, edge, edge, math.nextafter(edge, INF), _amount(draw), _amount(draw)])
 
-    return _with_copies(draw, [(no, draw.choice([None, _account(draw)]), bound(), bound(), _TIMES[3]) for no in range(500)])
+    rows = [(no, draw.choice([None, _account(draw)]), bound(), bound(), _TIMES[3]) for no in range(500)]
+    return _with_copies(draw, rows)
 
 
 def _csv_lines(draw: random.Random) -> Rows:

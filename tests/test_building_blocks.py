@@ -20,9 +20,9 @@ from tests.comparing import tuples
 _draw = random.Random(2)
 BOUNDS = {
     "heavy tail": [_draw.lognormvariate(0, 3) for _ in range(900)],
-    "clusters within clusters": [1e9 * a + 1e3 * b + _draw.random() for a in range(3) for b in range(3) for _ in range(100)],
+    "nested clusters": [1e9 * (no % 3) + 1e3 * (no // 300) + _draw.random() for no in range(900)],
     "narrow and far from zero": [4e18 + 512 * step for step in range(500)],
-    "every magnitude": [-math.inf, -1.7e308, 0.0, 5e-324, 1.7e308, math.inf, *(10.0**power for power in range(-50, 50))],
+    "all magnitudes": [-math.inf, -1.7e308, 0.0, 5e-324, 1.7e308, math.inf, *(10.0**e for e in range(-50, 50))],
     "one interval": [1.0, 2.0],
 }
 
@@ -44,7 +44,8 @@ def test_the_range_join_finds_every_interval_once(spark, tiles, either_plan):
     probes += [(shape, x) for shape in [*BOUNDS, "unknown", None] for x in (None, math.nan, math.inf, -0.0, -1e300)]
     index = IntervalIndex(tiles, "low", "high", ["shape"])
     found = index.join(spark.createDataFrame(probes, "shape string, x double"), "x", "tile")
-    pairs = [(x, *tile) for shape, x in probes for tile in listed if x is not None and tile[0] == shape and tile[1] <= x <= tile[2]]
+    numbers = [(shape, x) for shape, x in probes if x is not None]
+    pairs = [(x, *tile) for shape, x in numbers for tile in listed if tile[0] == shape and tile[1] <= x <= tile[2]]
     assert tuples(found, "x", "tile.*") == sorted(pairs)
 
 
@@ -55,14 +56,16 @@ def test_no_cell_of_the_range_join_stays_crowded(tiles, either_plan):
 
 
 def test_the_scan_matches_a_loop(spark, either_plan):
-    rows = [(_draw.choice(["hot", "hot", None, str(no % 40)]), no, _draw.choice([None, *range(-9, 9)])) for no in range(900)]
+    terms = [None, *range(-9, 9)]
+    rows = [(_draw.choice(["hot", "hot", None, str(no % 40)]), no, _draw.choice(terms)) for no in range(900)]
     before = {"place": ROW_COUNT, "sum_before": total("x"), "top": highest("x")}
     overall = {"sum_all": total("x"), "least_all": lowest("x")}
     scanned = scan(spark.createDataFrame(rows, "g string, no int, x long"), ["no"], before, overall, ["g"])
 
     def expected(group, no):
         earlier = [x for g, other, x in rows if g == group and other < no]
-        known, everything = [x for x in earlier if x is not None], [x for g, _, x in rows if g == group and x is not None]
+        known = [x for x in earlier if x is not None]
+        everything = [x for g, _, x in rows if g == group and x is not None]
         return no, len(earlier), sum(known), max(known, default=None), sum(everything), min(everything, default=None)
 
     assert tuples(scanned, "no", *before, *overall) == [expected(group, no) for group, no, _ in rows]

@@ -67,7 +67,9 @@ def test_a_failed_build_leaves_the_earlier_key(spark, tmp_path, capsys):
     assert files_in(tmp_path / "key") == [KEY_LINES]
 
 
-@pytest.mark.parametrize(("lines", "threshold"), [(["value", "1", "2"], 0), (["value", "5", "5.0"], 3), (["price", "1", "2"], 3)])
+@pytest.mark.parametrize(
+    ("lines", "threshold"), [(["value", "1", "2"], 0), (["value", "5", "5.0"], 3), (["price", "1", "2"], 3)]
+)
 def test_unusable_input_writes_nothing(spark, tmp_path, lines, threshold):
     with pytest.raises(UnusableInput):
         build_key_file(spark, write_folder(tmp_path / "in", values=lines), str(tmp_path / "key"), threshold)
@@ -82,7 +84,7 @@ def test_a_build_resumes_from_members_that_were_appended_twice(spark, delivery,
 
 @pytest.mark.parametrize(
     ("kept", "fault"),
-    [([1, 2, 4], "bucket 2 .* lacks members"), ([3, 4], "gap"), ([1, 2], "1 input rows lie outside"), ([], "no buckets")],
+    [([1, 2, 4], "bucket 2 .* lacks members"), ([3, 4], "gap"), ([1, 2], "1 input rows lie out"), ([], "no buckets")],
 )
 def test_an_incomplete_member_folder_is_refused(numbers, tmp_path, kept, fault):
     members = write_folder(tmp_path / "members", some=[MEMBER_LINES[no] for no in [0, *kept]])
@@ -102,7 +104,8 @@ def test_encoded_files_hold_codes_and_no_value(spark, delivery, tmp_path):
         encode_csv(spark, delivery, key, str(tmp_path / "out"))
     files = [list(csv.reader(lines)) for lines in files_in(tmp_path / "out")]
     assert all(rows[0] == ["name", "bucket_id", "code"] for rows in files)
-    assert sorted(row for rows in files for row in rows[1:]) == [[" a ", "2", "6.0"], ["b, c", "1", "0.0"], ["e", "1", "4.0"]]
+    written = sorted(row for rows in files for row in rows[1:])
+    assert written == [[" a ", "2", "6.0"], ["b, c", "1", "0.0"], ["e", "1", "4.0"]]
 
 
 @pytest.mark.parametrize(

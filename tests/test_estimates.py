@@ -76,11 +76,13 @@ def test_cuts_stay_accurate_when_many_sketches_are_merged(spark):
 
 
 def test_coded_percentiles(spark, folder):
-    readable = Tables(spark, folder).read("coded_amounts").join(encoding.decode_coded_amounts(spark, folder).drop("key_id"), "coded_id")
+    stored = Tables(spark, folder).read("coded_amounts").select("coded_id", "code")
+    readable = stored.join(encoding.decode_coded_amounts(spark, folder), "coded_id")
     readable = readable.where("status = 'decoded'")
     codes, decoded = grouped(readable, "key_id", "code"), set(tuples(readable, "key_id", "code", "value"))
     found = tuples(estimates.approx_coded_percentiles(spark, folder))
-    assert [row[:3] for row in found] == [(key, pct, len(codes[key])) for key in codes for pct in (1, 5, 25, 50, 75, 95, 99)]
+    pcts = (1, 5, 25, 50, 75, 95, 99)
+    assert [row[:3] for row in found] == [(key, pct, len(codes[key])) for key in codes for pct in pcts]
     assert never_falls((key, code) for key, _, _, code, _ in found)
     for key, pct, rows, code, value in found:
         assert_near_rank(codes[key], code, pct * rows / 100, 0.005 * rows + 1)
@@ -187,6 +189,7 @@ def test_estimates_from_disclosed_values(spark, folder):
         assert len(curve) == len(dict(curve))
         assert never_falls(estimate for _, estimate in curve)
         if len(known) >= 100 and "sf" in folder:
-            held_out = np.array([(truth[row], guess) for row, other, guess in found if other == key and truth[row] is not None])
-            error, baseline = (np.median(np.abs(held_out[:, 0] - guess)) for guess in (held_out[:, 1], np.median(known)))
+            scored = [(truth[row], guess) for row, other, guess in found if other == key and truth[row] is not None]
+            held_out, guesses = np.array(scored).T
+            error, baseline = (np.median(np.abs(held_out - guess)) for guess in (guesses, np.median(known)))
             assert error <= baseline / 4

@@ -67,7 +67,8 @@ def test_monotone_key_of_three_buckets_encodes_and_decodes(numbers):
 
 def test_a_line_through_the_origin_gives_no_bend(numbers):
     key = compat_key(numbers([0, 1, 3, 8]), 4).checked_bounds()
-    assert_columns(key, quadratic_coefficient=[0], k=[16], scale_factor=[8], min_encrypted_value=[0], max_encrypted_value=[64])
+    assert_columns(key, quadratic_coefficient=[0], k=[16], scale_factor=[8])
+    assert_columns(key, min_encrypted_value=[0], max_encrypted_value=[64])
 
 
 def test_a_width_borrows_the_curve_of_the_bucket_that_contains_it(numbers):

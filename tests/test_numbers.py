@@ -54,5 +54,6 @@ def test_double_literals_are_exact(spark):
 
 def test_epoch_microseconds_ignore_the_session_zone(spark):
     skipped_by_daylight_saving = datetime(2024, 3, 10, 2, 30, 0, 7)
-    times = spark.createDataFrame([(skipped_by_daylight_saving,), (datetime(1969, 12, 31, 23, 59, 59),)], "t timestamp_ntz")
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59)
+    times = spark.createDataFrame([(skipped_by_daylight_saving,), (before_1970,)], "t timestamp_ntz")
     assert [row[0] for row in times.selectExpr(epoch_microseconds("t")).collect()] == [1710037800000007, -1000000]

@@ -10,7 +10,7 @@ from ladderkey.operators import curve, splitting
 from ladderkey.plans import encoding, keys, keys_sql, search
 from ladderkey.plans.catalog import all_queries, stating_sql
 from tests import odd_tables
-from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.comparing import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 
@@ -18,7 +18,8 @@ QUERIES = all_queries()
 def with_only(mode, folder):
     tables = odd_tables.all_tables()
     tables["issued_keys"] = [key for key in tables["issued_keys"] if key[1] == mode]
-    tables["key_buckets"] = [row for row in tables["key_buckets"] if row[0] in {key[0] for key in tables["issued_keys"]}]
+    kept = {key[0] for key in tables["issued_keys"]}
+    tables["key_buckets"] = [bucket for bucket in tables["key_buckets"] if bucket[0] in kept]
     return odd_tables.write_tables(folder, tables)
 
 
@@ -56,7 +57,9 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [encoding.encode_quadratic, encoding.bucket_range_join, encoding.decode_coded_amounts])
+@pytest.mark.parametrize(
+    "query", [encoding.encode_quadratic, encoding.bucket_range_join, encoding.decode_coded_amounts]
+)
 def test_a_small_key_is_applied_in_the_jvm_without_a_shuffle(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))
     assert "BroadcastHashJoin" in plan

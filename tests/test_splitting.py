@@ -34,7 +34,8 @@ def by_recursion(values, threshold, tolerance=-1.0):
     def buckets(low, high, depth):
         gradient = (points[high] - points[low]) / (high - low)
         intercept = points[low] - gradient * low
-        ranked = [(-abs(gradient * at + intercept - points[at]), abs(2 * at - low - high), at) for at in range(low + 1, high)]
+        interior = range(low + 1, high)
+        ranked = [(-abs(gradient * at + intercept - points[at]), abs(2 * at - low - high), at) for at in interior]
         if high - low < threshold or -min(ranked)[0] <= tolerance:
             return [(low, high, depth, sum(points[low] <= value <= points[high] for value in values))]
         return buckets(low, min(ranked)[2], depth + 1) + buckets(min(ranked)[2], high, depth + 1)
@@ -80,7 +81,8 @@ def test_many_blocks_and_pieces_split_like_plain_recursion(numbers, large_data_p
 @pytest.mark.parametrize(("threshold", "tolerance"), [(500, -1.0), (2, 40.0)])
 def test_buckets_may_be_larger_than_a_piece(numbers, large_data_plans, threshold, tolerance):
     values = SHAPES["heavy tail"]
-    assert leaves_of(split(curve_of(numbers(values)), threshold, tolerance)) == by_recursion(values, threshold, tolerance)
+    tree = split(curve_of(numbers(values)), threshold, tolerance)
+    assert leaves_of(tree) == by_recursion(values, threshold, tolerance)
 
 
 def test_the_outline_settles_many_levels_per_pass(spark, monkeypatch, passes):

@@ -46,7 +46,7 @@ def stop_once_in_second_batch(monkeypatch):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_restart_neither_loses_nor_doubles_rows(spark, odd_dir, tmp_path, monkeypatch, stop_once_in_second_batch, name):
+def test_a_restart_neither_loses_nor_doubles(spark, odd_dir, tmp_path, monkeypatch, stop_once_in_second_batch, name):
     query, table = all_queries()[name], f"{STREAMED_TABLES[name]}.parquet"
     data_dir = shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns(table))
     monkeypatch.setattr(streams, "run_folder", lambda *_: str(tmp_path / "job"))

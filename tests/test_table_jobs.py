@@ -35,7 +35,8 @@ def test_a_protected_table_keeps_its_other_columns_and_its_order(spark, tmp_path
     codes = [code for _, code in tuples(coded, "id", "code")]
     assert len(codes) == 500
     assert all(low < high for low, high in pairwise(codes))
-    assert spark.read.parquet(key).count() == coded.select("bucket_id").distinct().count()
+    decoded = protect.read_key(spark, key).decode(coded, value="pay")
+    assert decoded.where("abs(pay - id * id) < 1e-6").count() == 500
 
 
 def test_a_key_that_overflows_replaces_nothing(spark, numbers, tmp_path):
@@ -46,11 +47,12 @@ def test_a_key_that_overflows_replaces_nothing(spark, numbers, tmp_path):
     assert tuples(spark.read.parquet(path), "min_value", "max_value") == [(1, 2)]
 
 
-@pytest.mark.parametrize(("key", "output"), [("source", "out"), ("key", "."), ("key", "x/../source/"), ("out/key", "out")])
+@pytest.mark.parametrize(("key", "output"), [("source", "out"), ("key", "."), ("key", "x/../source/"), ("a/key", "a")])
 def test_no_output_may_replace_the_source_or_the_key(spark, numbers, tmp_path, key, output):
     numbers([1, 2]).write.parquet(f"{tmp_path}/source")
     with pytest.raises(OverlappingPaths):
-        protect.encode_table(spark.read.parquet(f"{tmp_path}/source"), "value", 2, f"{tmp_path}/{key}", f"{tmp_path}/{output}")
+        source = spark.read.parquet(f"{tmp_path}/source")
+        protect.encode_table(source, "value", 2, f"{tmp_path}/{key}", f"{tmp_path}/{output}")
     assert [path.name for path in tmp_path.iterdir()] == ["source"]
 
 
@@ -170,7 +172,8 @@ def test_a_batch_table_takes_each_number_once_and_folds_old_batches(spark, tmp_p
         table.add(spark.range(1).selectExpr(f"{10**number}L AS n"), number)
     (tmp_path / "batch-0000000005-added").mkdir()
     assert (tuples(table.read()), tuples(table.read(before=2)), table.next_number()) == ([(11111,)], [(11,)], 5)
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch-0000000003-full", "batch-0000000004-added"}
+    batches_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert batches_read == {"batch-0000000003-full", "batch-0000000004-added"}
 
 
 def test_equal_numbers_get_equal_codes_however_spelled(spark, tables):
