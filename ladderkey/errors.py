@@ -6,7 +6,7 @@ class LadderKeyError(ValueError):
 
 
 class UnusableInput(LadderKeyError):
-    """The numbers or the threshold cannot give a key."""
+    """The table, its numbers or the threshold do not allow the job."""
 
 
 class BrokenKey(LadderKeyError):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderkey.errors import BrokenKey
+from ladderkey.jobs.protect import check_free
 from ladderkey.operators.codec import Key
 from ladderkey.operators.curve import curve_of
 from ladderkey.operators.flattening import CompatKey, compat_threshold
@@ -89,6 +90,8 @@ def encode_csv(
 ) -> DataFrame:
     """Write the accepted lines as CSV files with ``bucket_id`` and ``code`` in place of the value, and return them."""
     check_apart(spark, [input_path, key_path], [output_path])
-    coded = load_key(spark, key_path).encode(Delivery(spark, input_path, layout).accepted()).drop("value")
+    lines = Delivery(spark, input_path, layout).accepted()
+    check_free(lines, "bucket_id", "code")
+    coded = load_key(spark, key_path).encode(lines).drop("value")
     coded.write.options(**WRITE_OPTIONS).csv(output_path, mode="overwrite")
     return spark.read.csv(output_path, coded.schema, header=True)

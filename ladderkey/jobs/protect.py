@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderkey.errors import BrokenKey, LadderKeyError
+from ladderkey.errors import BrokenKey, LadderKeyError, UnusableInput
 from ladderkey.functions.numbers import finite_numbers, quoted, with_number
 from ladderkey.operators.codec import Key
 from ladderkey.operators.curve import curves_of
@@ -39,6 +39,7 @@ def encode_table(table: DataFrame, column: str, threshold: int, key_path: str, o
     Rows without a finite number are kept, with nulls. Returns the written table.
     """
     check_apart_from(table, key_path, output_path)
+    check_free(table.drop(column), "bucket_id", "code")
     key = build_monotone_key(table, column, threshold, key_path)
     coded = key.encode(with_number(table, column, "_number").drop(column), "_number").drop("_number")
     written = write_table(coded, output_path)
@@ -55,10 +56,11 @@ def encode_columns(table: DataFrame, thresholds: Mapping[str, int], key_path: st
     finite numbers has no key and gets null codes. Returns the written table.
     """
     check_apart_from(table, key_path, output_path)
+    check_free(table, *(f"{name}_code" for name in thresholds))
     keys = _build_column_keys(table, thresholds, key_path)
     coded = table
     for name, key in keys.items():
-        coded = key.encode(with_number(coded, name, "_number"), "_number", name, "_bucket").drop("_number", "_bucket")
+        coded = key.encode(with_number(coded, name, "_number"), "_number", name, "_place").drop("_number", "_place")
     return write_table(coded.withColumnsRenamed({name: f"{name}_code" for name in keys}), output_path)
 
 
@@ -92,6 +94,14 @@ def encode_with_current_key(table: DataFrame, ring: KeyRing, output_path: str) -
     ``output_path``. Neither holds a plain value.
     """
     check_apart_from(table, output_path)
+    check_free(table, "key_id", "bucket_no", "code", "status", "outcome")
     coded = ring.encode(with_number(table)).drop("value")
     sorted_out = coded.withColumn("outcome", F.expr("IF(status = 'coded', 'coded', 'quarantined')"))
     return write_table(sorted_out, output_path, by="outcome")
+
+
+def check_free(table: DataFrame, *added: str) -> None:
+    """Refuse a table that already has a column which encoding adds, and would silently replace."""
+    taken = sorted({name.lower() for name in table.columns} & {name.lower() for name in added})
+    if taken:
+        raise UnusableInput(f"rename the columns {', '.join(taken)} first: encoding adds columns of these names")

@@ -7,15 +7,29 @@ from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.functions.formulas import quadratic, rescale
 from ladderkey.operators.intervals import IntervalIndex
 from ladderkey.workspace import Sized
 
-VALUE_RANGE = ("bucket.min_value", "bucket.max_value")
-CODE_RANGE = ("bucket.min_encrypted_value", "bucket.max_encrypted_value")
+VALUE_BOUNDS = ("min_value", "max_value")
+CODE_BOUNDS = ("min_encrypted_value", "max_encrypted_value")
+
+
+def code_in(bucket: str, value: str) -> Column:
+    """The code of a number in the struct ``bucket``: its place on the straight line between the encrypted bounds."""
+    return rescale(value, _fields(bucket, VALUE_BOUNDS), _fields(bucket, CODE_BOUNDS))
+
+
+def value_in(bucket: str, code: str) -> Column:
+    """The number behind a code in the struct ``bucket``; the inverse of ``code_in`` up to rounding."""
+    return rescale(code, _fields(bucket, CODE_BOUNDS), _fields(bucket, VALUE_BOUNDS))
+
+
+def _fields(bucket: str, bounds: tuple[str, str]) -> tuple[str, str]:
+    return f"{bucket}.{bounds[0]}", f"{bucket}.{bounds[1]}"
 
 
 class Ends(NamedTuple):
@@ -33,58 +47,56 @@ class Key:
     broadcast, so that the table is never shuffled; a large one is joined by a shuffle.
     """
 
-    def __init__(
-        self, buckets: Sized, by: Sequence[str] = (), number: str = "bucket_id", ends: Ends | None = None
-    ):
+    def __init__(self, buckets: Sized, by: Sequence[str] = (), number: str = "bucket_id", ends: Ends | None = None):
         self.buckets, self.by, self.number = buckets, by, number
         self._ends = ends or Ends()
 
-    @cached_property
-    def _values(self) -> IntervalIndex:
-        return IntervalIndex(self.buckets, "min_value", "max_value", self.by, ends=self._ends.values)
+    def encode(self, rows: DataFrame, value: str = "value", code: str = "code", number: str | None = None) -> DataFrame:
+        """Add the code of the double ``value`` and its bucket's number; both are null outside the key."""
+        added = {number or self.number: F.expr(f"_bucket.{self.number}"), code: code_in("_bucket", value)}
+        return self.with_bucket(rows, value, "_bucket").withColumns(added).drop("_bucket")
 
-    @cached_property
-    def _codes(self) -> IntervalIndex:
-        return IntervalIndex(self.buckets, "min_encrypted_value", "max_encrypted_value", self.by, ends=self._ends.codes)
+    def decode(self, rows: DataFrame, code: str = "code", value: str = "value") -> DataFrame:
+        """Add the number behind ``code`` and its bucket's number, or nulls. The key must preserve order."""
+        added = {self.number: F.expr(f"_bucket.{self.number}"), value: value_in("_bucket", code)}
+        return self.with_code_bucket(rows, code, "_bucket").withColumns(added).drop("_bucket")
+
+    def encode_along_curve(self, rows: DataFrame, value: str = "value") -> DataFrame:
+        """Add a ``code`` along the bucket's quadratic curve, and ``predicted``, that curve at the number itself."""
+        curve = ("_bucket.quadratic_coefficient", "_bucket.scale_factor")
+        added = {
+            self.number: F.expr(f"_bucket.{self.number}"),
+            "code": F.expr("_bucket.min_encrypted_value") + quadratic(f"{value} - _bucket.min_value", *curve),
+            "predicted": quadratic(value, *curve),
+        }
+        return self.with_bucket(rows, value, "_bucket").withColumns(added).drop("_bucket")
+
+    def with_bucket(self, rows: DataFrame, value: str = "value", name: str = "bucket") -> DataFrame:
+        """Add the struct ``name``: the lowest-numbered bucket that contains the number, else null."""
+        return self._values.join(rows, value, name, "left", self._is_lowest(name, value, VALUE_BOUNDS))
+
+    def with_code_bucket(self, rows: DataFrame, code: str = "code", name: str = "bucket") -> DataFrame:
+        """Add the struct ``name``: the bucket that decodes the code under an order-preserving key, else null."""
+        return self._codes.join(rows, code, name, "left", self._is_lowest(name, code, CODE_BOUNDS))
 
     def with_every_bucket(self, rows: DataFrame, value: str = "value", how: str = "inner") -> DataFrame:
         """One row per ``bucket`` that contains the number, so two on a shared bound."""
         return self._values.join(rows, value, "bucket", how)
 
-    def with_bucket(self, rows: DataFrame, value: str = "value") -> DataFrame:
-        """Add the struct ``bucket``: the lowest-numbered one that contains the number, else null."""
-        return self._values.join(rows, value, "bucket", "left", self._is_lowest(value, VALUE_RANGE))
-
     def with_every_code_bucket(self, rows: DataFrame, code: str = "code") -> DataFrame:
         """Under a key of either mode, one row per rising ``bucket`` whose encrypted range contains the code."""
         rising = Sized(self.buckets.frame.where("min_encrypted_value < max_encrypted_value"), self.buckets.rows)
-        bounds = ("min_encrypted_value", "max_encrypted_value")
-        index = IntervalIndex(rising, *bounds, self.by, overlapping=True, ends=self._ends.codes)
+        index = IntervalIndex(rising, *CODE_BOUNDS, self.by, overlapping=True, ends=self._ends.codes)
         return index.join(rows, code, "bucket")
 
-    def with_code_bucket(self, rows: DataFrame, code: str = "code") -> DataFrame:
-        """Add the struct ``bucket`` that decodes the code under an order-preserving key, else null."""
-        return self._codes.join(rows, code, "bucket", "left", self._is_lowest(code, CODE_RANGE))
-
-    def encode(self, rows: DataFrame, value: str = "value", code: str = "code", number: str | None = None) -> DataFrame:
-        """Add the code, a straight line between its bucket's encrypted bounds, and the bucket's number."""
-        added = {number or self.number: F.expr(f"bucket.{self.number}"), code: rescale(value, VALUE_RANGE, CODE_RANGE)}
-        return self.with_bucket(rows, value).withColumns(added).drop("bucket")
-
-    def encode_along_curve(self, rows: DataFrame, value: str = "value") -> DataFrame:
-        """Add a ``code`` along the bucket's quadratic curve, and ``predicted``, that curve at the number itself."""
-        curve = ("bucket.quadratic_coefficient", "bucket.scale_factor")
-        added = {
-            self.number: F.expr(f"bucket.{self.number}"),
-            "code": F.expr("bucket.min_encrypted_value") + quadratic(f"{value} - bucket.min_value", *curve),
-            "predicted": quadratic(value, *curve),
-        }
-        return self.with_bucket(rows, value).withColumns(added).drop("bucket")
+    @cached_property
+    def _values(self) -> IntervalIndex:
+        return IntervalIndex(self.buckets, *VALUE_BOUNDS, self.by, ends=self._ends.values)
 
-    def decode(self, rows: DataFrame, code: str = "code", value: str = "value") -> DataFrame:
-        """Add the number behind the code, and its bucket's number; the inverse of ``encode`` up to rounding."""
-        added = {self.number: F.expr(f"bucket.{self.number}"), value: rescale(code, CODE_RANGE, VALUE_RANGE)}
-        return self.with_code_bucket(rows, code).withColumns(added).drop("bucket")
+    @cached_property
+    def _codes(self) -> IntervalIndex:
+        return IntervalIndex(self.buckets, *CODE_BOUNDS, self.by, ends=self._ends.codes)
 
-    def _is_lowest(self, x: str, bounds: tuple[str, str]) -> str:
-        return f"{x} > {bounds[0]} OR bucket.{self.number} = 1"
+    def _is_lowest(self, bucket: str, x: str, bounds: tuple[str, str]) -> str:
+        """A shared bound belongs to the bucket below it."""
+        return f"{x} > {bucket}.{bounds[0]} OR {bucket}.{self.number} = 1"

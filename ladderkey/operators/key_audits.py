@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderkey.functions.formulas import rescale
 from ladderkey.functions.numbers import double_sql
-from ladderkey.operators.codec import CODE_RANGE, VALUE_RANGE
+from ladderkey.operators.codec import value_in
 from ladderkey.operators.crossings import crossings
 from ladderkey.operators.intervals import IntervalIndex
 from ladderkey.operators.joins import stacked
@@ -111,7 +110,7 @@ def round_trip(numbers: DataFrame, ring: KeyRing, tolerance: float) -> DataFrame
     decoders = IntervalIndex(_decoding_buckets(ring), "low", "high", ["key_id"])
     inside = "bucket.low = bucket.high OR (bucket.low < code AND code < bucket.high)"
     trips = decoders.join(coded, "code", "bucket", "left", inside)
-    trips = trips.withColumn("decoded", rescale("code", CODE_RANGE, VALUE_RANGE)).drop("bucket")
+    trips = trips.withColumn("decoded", value_in("bucket", "code")).drop("bucket")
     is_close = f"abs(decoded - value) <= {double_sql(tolerance)}"
     outcomes = {
         "uncoded_rows": "code IS NULL",

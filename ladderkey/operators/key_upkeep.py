@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderkey.functions.formulas import rescale
 from ladderkey.functions.numbers import double_sql
+from ladderkey.operators.codec import CODE_BOUNDS, VALUE_BOUNDS
 from ladderkey.operators.curve import curves_of
 from ladderkey.operators.joins import broadcast_if_small, join_sized, stacked
 from ladderkey.operators.key_ring import KeyRing, under_each
@@ -15,9 +16,6 @@ from ladderkey.operators.scans import ROW_COUNT, scan, total
 from ladderkey.operators.splitting import split
 from ladderkey.workspace import Sized, materialize_sized
 
-_OLD_VALUES = ("min_value", "max_value")
-_OLD_CODES = ("min_encrypted_value", "max_encrypted_value")
-
 
 def recount_buckets(numbers: DataFrame, ring: KeyRing) -> DataFrame:
     """Per bucket of every key, today's rows and distinct numbers, and its share of the rows relative to build time."""
@@ -92,14 +90,14 @@ def refine_key(numbers: DataFrame, ring: KeyRing) -> DataFrame:
         parts.selectExpr("column_id AS bucket_no", "n", "min_value AS low", "max_value AS high"),
         sizes.where(f"points <= {threshold}").selectExpr("column_id AS bucket_no", "n"),
     )
-    new_top = F.when(F.expr("high < max_value"), rescale("high", _OLD_VALUES, _OLD_CODES))
+    new_top = F.when(F.expr("high < max_value"), rescale("high", VALUE_BOUNDS, CODE_BOUNDS))
     refined = parts.join(broadcast_if_small(Sized(old, old_count)), "bucket_no").withColumns(
         {
             "old_bucket_no": F.expr("bucket_no"),
             "min_value": F.expr("coalesce(low, min_value)"),
             "max_value": F.expr("coalesce(high, max_value)"),
             "built_rows": F.expr("greatest(n, 2)"),
-            "min_encrypted_value": F.coalesce(rescale("low", _OLD_VALUES, _OLD_CODES), "min_encrypted_value"),
+            "min_encrypted_value": F.coalesce(rescale("low", VALUE_BOUNDS, CODE_BOUNDS), "min_encrypted_value"),
             "max_encrypted_value": F.coalesce(new_top, "max_encrypted_value"),
             "scale_factor": F.expr("IF(low IS NULL, scale_factor, NULL)"),
         }

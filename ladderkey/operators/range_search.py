@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderkey.functions.formulas import rescale
-from ladderkey.operators.codec import CODE_RANGE, VALUE_RANGE
+from ladderkey.operators.codec import value_in
 from ladderkey.operators.intervals import IntervalIndex
 from ladderkey.operators.joins import join_sized, stacked
 from ladderkey.operators.key_ring import IssuedKey, KeyRing, under_each, uses_one_of, with_extent
@@ -152,7 +151,7 @@ def _decode_with_level(rows: DataFrame, ring: KeyRing) -> DataFrame:
     bucket's number for such a code and 0 for all others; within a lane, values never fall.
     """
     placed = ring.open(ring.monotone).with_code_bucket(rows)
-    decoded = placed.withColumn("value", rescale("code", CODE_RANGE, VALUE_RANGE))
+    decoded = placed.withColumn("value", value_in("bucket", "code"))
     order = {
         "level": F.expr("least(value, bucket.max_value)"),
         "lane": F.expr("IF(value > bucket.max_value, bucket.bucket_no, 0)"),

@@ -15,6 +15,8 @@ from ladderkey.workspace import materialize_sized
 ACCURACY = 2000
 # Evenly spaced quantiles that stand for a whole column, each for the same share of its rows.
 STAND_INS = 1000
+# Input splits share tasks beyond this many, so that the summaries to merge do not grow in number with the input.
+MAX_SKETCHES = 10_000
 # 2^14 registers give a standard error of 0.8%.
 HLL_BITS = 14
 
@@ -24,9 +26,10 @@ def _quantiles(column: str, shares: Iterable[float]) -> str:
     return f"percentile_approx({column}, CAST(split('{listed}', ' ') AS array<double>), {ACCURACY})"
 
 
-def _per_core(rows: DataFrame) -> DataFrame:
-    """Sketch in a few long tasks per core, so that the summaries to merge do not grow in number with the input."""
-    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+def _quantiles_by(rows: DataFrame, column: str, shares: Iterable[float], by: Sequence[str]) -> DataFrame:
+    """Per group, its ``row_count`` and, in place of ``column``, the array of its quantiles."""
+    groups = rows.coalesce(MAX_SKETCHES).groupBy(*by)
+    return groups.agg(F.expr("count(*) AS row_count"), F.expr(f"{_quantiles(column, shares)} AS {column}"))
 
 
 def distinct_estimates(numbers: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -40,15 +43,13 @@ def distinct_estimates(numbers: DataFrame, by: Sequence[str]) -> DataFrame:
 def equal_depth_cuts(numbers: DataFrame, parts: int) -> DataFrame:
     """``parts + 1`` input numbers that divide the rows about evenly; the first and the last are the exact extremes."""
     inner = _quantiles("value", (cut / parts for cut in range(1, parts)))
-    cuts = _per_core(numbers).selectExpr(f"array(min(value)) || {inner} || array(max(value)) AS cuts")
+    cuts = numbers.coalesce(MAX_SKETCHES).selectExpr(f"array(min(value)) || {inner} || array(max(value)) AS cuts")
     return cuts.selectExpr("posexplode(cuts) AS (cut_no, cut_value)")
 
 
 def percentiles(rows: DataFrame, column: str, pcts: Sequence[int], by: Sequence[str]) -> DataFrame:
     """Per group and ``pct``, the exact ``row_count`` and a value of ``column`` near that percentile."""
-    found = _per_core(rows).groupBy(*by).agg(
-        F.expr("count(*) AS row_count"), F.expr(f"{_quantiles(column, (pct / 100 for pct in pcts))} AS {column}")
-    )
+    found = _quantiles_by(rows, column, [pct / 100 for pct in pcts], by)
     return found.withColumn("pct", F.lit(list(pcts))).selectExpr(*by, "row_count", f"inline(arrays_zip(pct, {column}))")
 
 
@@ -57,9 +58,8 @@ def weighted_summary(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Da
 
     The weight inside any range, be it a single value, is within 0.2% of that range's share of the rows.
     """
-    stand_ins = _quantiles(column, ((place + 0.5) / STAND_INS for place in range(STAND_INS)))
-    found = _per_core(rows).groupBy(*by).agg(F.expr("count(*) AS row_count"), F.expr(f"{stand_ins} AS stand_ins"))
-    listed = found.selectExpr(*by, "row_count", f"explode(stand_ins) AS {column}")
+    found = _quantiles_by(rows, column, [(place + 0.5) / STAND_INS for place in range(STAND_INS)], by)
+    listed = found.selectExpr(*by, "row_count", f"explode({column}) AS {column}")
     return listed.groupBy(*by, "row_count", column).agg(F.expr("count(*) AS weight"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderkey.jobs import store
 from ladderkey.jobs.merges import CodedRecords, ValueCounts
 from ladderkey.operators import key_upkeep
+from ladderkey.operators.codec import CODE_BOUNDS
 from ladderkey.operators.curve import curve_of_counts
 from ladderkey.operators.key_ring import KeyRing
 from ladderkey.operators.scaling import DEFAULT_THRESHOLD, checked_monotone_key
@@ -14,8 +15,6 @@ from ladderkey.operators.splitting import split
 from ladderkey.sources.tables import Tables
 from ladderkey.workspace import run_folder
 
-_CODE_BOUNDS = ("min_encrypted_value", "max_encrypted_value")
-
 
 def recount_issued_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's load on every issued bucket; ``load_ratio`` is 1 where its share of rows is what it was built for."""
@@ -37,7 +36,7 @@ def refine_issued_key(spark: SparkSession, data_dir: str) -> DataFrame:
     ring = tables.key_ring()
     refined = key_upkeep.refine_key(tables.numbers(), ring)
     version = store.publish_key_version(refined, ring, run_folder(spark, "versions"))
-    return version.select("bucket_no", "old_bucket_no", "min_value", "max_value", *_CODE_BOUNDS)
+    return version.select("bucket_no", "old_bucket_no", "min_value", "max_value", *CODE_BOUNDS)
 
 
 def extend_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def extend_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
     ring = tables.key_ring()
     extended = key_upkeep.extend_key(tables.numbers(), ring)
     version = store.publish_key_version(extended, ring, run_folder(spark, "versions"))
-    return version.select("bucket_no", "origin", "min_value", "max_value", "built_rows", *_CODE_BOUNDS)
+    return version.select("bucket_no", "origin", "min_value", "max_value", "built_rows", *CODE_BOUNDS)
 
 
 def rotate_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ladderkey.sources.files import matching_paths
+from ladderkey.sources.files import matching_paths, replacing
 
 # A folded table is written in full after this many batches, which bounds the work left to readers.
 BATCHES_PER_FULL_COPY = 16
@@ -52,11 +52,11 @@ class BatchTable:
         if len(earlier) >= BATCHES_PER_FULL_COPY:
             self.replace(self.fold(rows.unionByName(self._rows(earlier))), number)
         else:
-            rows.write.parquet(self._folder(number, "added"), mode="overwrite")
+            replacing(rows).parquet(self._folder(number, "added"))
 
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the whole table. Until they are all written, readers see it as it was."""
-        rows.write.parquet(self._folder(number, "full"), mode="overwrite")
+        replacing(rows).parquet(self._folder(number, "full"))
 
     def _folder(self, number: int, kind: str) -> str:
         return f"{self.path}/batch-{number:010d}-{kind}"

@@ -8,6 +8,7 @@ accepted if its value field is a finite number. No line fails a job.
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 from ladderkey.errors import UnusableInput
 from ladderkey.functions.numbers import quoted, with_number
 from ladderkey.operators.joins import join_sized
+from ladderkey.sources.files import replacing
 from ladderkey.workspace import Sized, materialize_sized
 
+logger = logging.getLogger(__name__)
+
 # By default the parser gives up on a line of more than 20,480 fields.
 _READ_OPTIONS = {"maxColumns": str(1 << 20)}
 # By default the writer trims text fields.
@@ -45,8 +49,11 @@ class CsvLayout:
 
     @property
     def fields(self) -> str:
-        """The schema of a line, all of it text. A column without a name is named by its position."""
-        names = (column.strip('"') or f"_c{position}" for position, column in enumerate(self.columns))
+        """The schema of a line, all of it text. A column without a name of its own is named by its position."""
+        names: list[str] = []
+        for column in self.columns:
+            name = column.strip('"')
+            names.append(name if name and name.lower() not in map(str.lower, names) else f"_c{len(names)}")
         return ", ".join(f"{quoted(name)} string" for name in names)
 
     def is_header(self, line: str) -> Column:
@@ -93,6 +100,8 @@ class Delivery:
     def __init__(self, spark: SparkSession, path: str, layout: CsvLayout | None = None):
         self.layout = layout or CsvLayout.of(spark, path)
         self.refused = refused_files(text_lines(spark.read.text(path)), self.layout)
+        if self.refused.rows:
+            logger.warning("refused %d files at %s for their header", self.refused.rows, path)
         reader = spark.read.options(**_READ_OPTIONS).schema(", ".join([self.layout.fields, *self.layout.subfolders]))
         self._text = reader.csv(path, header=True).withColumn("source_file", F.expr("_metadata.file_path"))
 
@@ -118,11 +127,14 @@ class Delivery:
 
 
 def restore_files(archive: DataFrame, path: str) -> None:
-    """Write a table of ``file_id``, ``line_no`` and ``line_text`` out as one file per ``file_id=...`` subfolder."""
+    """Write a table of ``file_id``, ``line_no`` and ``line_text`` out as one file per ``file_id=...`` subfolder.
+
+    A file has one writer, so its lines meet in one task. They pass through a sort that spills, never through memory.
+    """
     # Readers take a leading U+FEFF for a byte order mark, so a header that starts with one needs a real mark too.
     text = F.expr(r"IF(line_no = 1 AND startswith(line_text, '\uFEFF'), '\uFEFF' || line_text, line_text) AS line_text")
     ordered = archive.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    ordered.select("file_id", text).write.partitionBy("file_id").mode("overwrite").text(path)
+    replacing(ordered.select("file_id", text)).option("maxRecordsPerFile", 0).partitionBy("file_id").text(path)
 
 
 def archived_data_lines(archive: DataFrame, layout: CsvLayout) -> DataFrame:

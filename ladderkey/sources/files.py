@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations, product
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ladderkey.errors import OverlappingPaths
 
@@ -37,9 +37,15 @@ def check_apart_from(table: DataFrame, *outputs: str) -> None:
     check_apart(table.sparkSession, [files[0]] if len(files) else [], outputs)
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its whole folder and marks it complete, whatever the cluster's defaults are."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def write_table(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
     """Overwrite the Parquet table at ``path``, with one subfolder per value of the column ``by``, and read it back."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=by)
+    replacing(rows).parquet(path, partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderkey.errors import BrokenKey
 from ladderkey.functions.numbers import is_finite
-from ladderkey.operators.codec import Key
+from ladderkey.operators.codec import CODE_BOUNDS, VALUE_BOUNDS, Key
 from ladderkey.operators.scans import ROW_COUNT, highest, scan
+from ladderkey.sources.files import replacing
 from ladderkey.workspace import materialize_sized
 
 # What listBucketValue holds of each bucket, in file order.
@@ -81,7 +82,7 @@ def write_key_file(bounds: DataFrame, path: str) -> None:
     built on the way out, so they are never shuffled.
     """
     rows = key_file_rows(bounds.coalesce(1)).coalesce(1).sortWithinPartitions("bucket_id")
-    rows.toDF(*KEY_FILE_HEADER.split(",")).write.csv(path, "overwrite", header=True)
+    replacing(rows.toDF(*KEY_FILE_HEADER.split(","))).option("maxRecordsPerFile", 0).csv(path, header=True)
 
 
 def read_key_file(spark: SparkSession, path: str) -> DataFrame:
@@ -96,7 +97,7 @@ def read_key_file(spark: SparkSession, path: str) -> DataFrame:
 
 def load_key(spark: SparkSession, path: str) -> Key:
     """The key in a key file, ready to encode. Raises if a bound is missing or the value ranges leave a gap."""
-    bounds = ["min_value", "max_value", "min_encrypted_value", "max_encrypted_value"]
+    bounds = [*VALUE_BOUNDS, *CODE_BOUNDS]
     buckets = materialize_sized(read_key_file(spark, path).selectExpr("0L AS column_id", "bucket_id", *bounds))
     before = {"earlier": ROW_COUNT, "reached": highest("max_value")}
     placed = scan(buckets.frame, ["bucket_id"], before, by=["column_id"], group_rows=buckets.rows)

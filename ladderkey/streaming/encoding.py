@@ -10,7 +10,7 @@ from ladderkey.operators.key_ring import KeyRing
 from ladderkey.operators.range_search import ExtremesIndex
 from ladderkey.sources.batch_table import BatchTable, without_repeats
 from ladderkey.sources.files import side_by_side
-from ladderkey.streaming.job import STATE_ON_DISK, StreamJob, first_deliveries
+from ladderkey.streaming.job import StreamJob, first_deliveries, state_on_disk
 from ladderkey.workspace import materialize
 
 
@@ -31,7 +31,8 @@ def encode_records(records: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
         side_by_side(spark, lambda: table.add(with_code, number), lambda: quarantine.add(uncoded, number))
 
     coded = ring.encode(with_number(records.select("record_id", "account_id", "value"))).drop("value")
-    return StreamJob(first_deliveries(coded, "record_id"), folder, store, table, quarantine, defaults=STATE_ON_DISK)
+    once = first_deliveries(coded, "record_id")
+    return StreamJob(once, folder, store, table, quarantine, settings=state_on_disk(spark))
 
 
 def replicate_changes(changes: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
@@ -56,4 +57,5 @@ def answer_requests(requests: DataFrame, store: DataFrame, ring: KeyRing, folder
     def answer(batch: DataFrame, number: int) -> None:
         table.add(index.answer(materialize(batch)), number)
 
-    return StreamJob(first_deliveries(requests, "request_id"), folder, answer, table, defaults=STATE_ON_DISK)
+    once = first_deliveries(requests, "request_id")
+    return StreamJob(once, folder, answer, table, settings=state_on_disk(table.spark))

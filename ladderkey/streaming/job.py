@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderkey.sources.batch_table import BatchTable
 
-# For state that grows with the data, and so must live on the executors' disks and not in their heaps.
-STATE_ON_DISK = {
+STATE_ROWS_PER_PARTITION = 100_000
+
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
+
+
+def state_on_disk(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the data, except those on which the session has its own opinion."""
+    return {name: value for name, value in _ROCKSDB.items() if spark.conf.get(name, None) is None}
+
+
+def state_of_size(rows: int) -> dict[str, str]:
+    """Settings for state of a known bound. Every partition writes files in every batch, so few rows get few."""
+    return {"spark.sql.shuffle.partitions": str(1 + rows // STATE_ROWS_PER_PARTITION)}
 
 
 @dataclass(frozen=True)
@@ -26,8 +40,8 @@ class StreamJob:
     """A stream and the ``table`` that ``store`` keeps from it, with a ``quarantine`` if it sets anything aside.
 
     Spark replays an unfinished micro-batch under its old number after a restart, and the tables take each
-    number once. To restart a job, create it again with the same folder. ``defaults`` are settings for
-    this stream alone, where the session has none of its own.
+    number once. To restart a job, create it again with the same folder. ``settings`` hold for this
+    stream alone.
     """
 
     stream: DataFrame
@@ -36,7 +50,7 @@ class StreamJob:
     table: BatchTable
     quarantine: BatchTable | None = None
     mode: str = "append"
-    defaults: Mapping[str, str] = field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped."""
@@ -49,20 +63,28 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(self.store).trigger(**trigger)
-        settings = self.stream.sparkSession.conf
-        unset = [name for name in self.defaults if settings.get(name, None) is None]
-        try:
-            for name in unset:
-                settings.set(name, self.defaults[name])
-            # A stream copies the session's settings when it starts.
+        # A stream copies the session's settings when it starts.
+        with _STARTING, _temporarily(self.stream.sparkSession, self.settings):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
-        finally:
-            for name in unset:
-                settings.unset(name)
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def first_deliveries(stream: DataFrame, identifier: str) -> DataFrame:
-    """Each row once, however much later an exact copy arrives; run it with ``STATE_ON_DISK``.
+    """Each row once, however much later an exact copy arrives; run it with ``state_on_disk``.
 
     Spark shuffles every row to the task that holds its id, so copies are first thinned out where they
     are read. A row that is sent over and over then cannot swamp that task.

@@ -12,7 +12,9 @@ from ladderkey.operators.scans import scan, total
 from ladderkey.sources.batch_table import BatchTable
 from ladderkey.sources.deliveries import CsvLayout, refused_files, text_lines, without_files
 from ladderkey.sources.tables import batch_bytes
-from ladderkey.streaming.job import StreamJob
+from ladderkey.streaming.job import StreamJob, state_of_size
+
+DAYS_PER_CENTURY = 36_525
 
 
 def count_buckets(records: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
@@ -22,7 +24,7 @@ def count_buckets(records: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
         F.expr("count(*) AS n"), F.expr("min(value) AS least_seen"), F.expr("max(value) AS greatest_seen")
     )
     table = BatchTable(records.sparkSession, f"{folder}/counts", counts.schema, _fullest_per_bucket)
-    return StreamJob(counts, folder, table.add, table, mode="update")
+    return StreamJob(counts, folder, table.add, table, mode="update", settings=state_of_size(key.buckets.rows))
 
 
 def _fullest_per_bucket(updates: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def watch_key_range(records: DataFrame, ring: KeyRing, folder: str, days: int =
         sums = windows.groupBy("window_start").agg(*[F.expr(f"sum({name}) AS {name}") for name in daily.columns[1:]])
         table.replace(sums.withColumn("renew", F.expr(f"{one_in} * (below_rows + above_rows) > row_count")), number)
 
-    return StreamJob(daily, folder, store, table, mode="complete")
+    return StreamJob(daily, folder, store, table, mode="complete", settings=state_of_size(DAYS_PER_CENTURY))
 
 
 def track_first_days(records: DataFrame, folder: str) -> StreamJob:

@@ -81,10 +81,13 @@ def test_no_delivered_file_counts_twice(spark, odd_dir, tmp_path, monkeypatch, s
 def test_every_record_is_either_coded_or_quarantined(spark, odd_dir, tmp_path):
     source = Tables(spark, odd_dir)
     job = encoding.encode_records(source.stream("amounts"), source.key_ring(), str(tmp_path))
+    session_settings = spark.conf.getAll
     running = job.start("1 second")
     try:
         running.processAllAvailable()
     finally:
         running.stop()
+    assert "rocksdbSstFileSize" in running.recentProgress[0].stateOperators[0].customMetrics
+    assert spark.conf.getAll == session_settings
     stored = job.table.read().select("record_id").union(job.quarantine.read().select("record_id"))
     assert tuples(stored) == tuples(source.read("amounts").select("record_id").distinct())

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ladderkey.cli import main
-from ladderkey.errors import BrokenKey, NoCurrentKey, OverlappingPaths
+from ladderkey.errors import BrokenKey, NoCurrentKey, OverlappingPaths, UnusableInput
 from ladderkey.functions.numbers import with_number
 from ladderkey.jobs import protect, store
 from ladderkey.jobs.dataset_keys import build_dataset_keys
@@ -27,11 +27,11 @@ def tables(spark, odd_dir):
 
 def test_a_protected_table_keeps_its_other_columns_and_its_order(spark, tmp_path):
     source, key, output = (str(tmp_path / name) for name in ("source", "key", "output"))
-    spark.range(500).selectExpr("id", "id * id AS `net pay`", "'x' AS value").write.parquet(source)
+    spark.range(500).selectExpr("id", "id * id AS `net pay`", "'x' AS value", "1 AS bucket").write.parquet(source)
     for threshold in ("4", "16"):
         assert main(["encode-table", source, "net pay", threshold, key, output]) == 0
     coded = spark.read.parquet(output)
-    assert coded.columns == ["id", "value", "bucket_id", "code"]
+    assert coded.columns == ["id", "value", "bucket", "bucket_id", "code"]
     codes = [code for _, code in tuples(coded, "id", "code")]
     assert len(codes) == 500
     assert all(low < high for low, high in pairwise(codes))
@@ -39,6 +39,12 @@ def test_a_protected_table_keeps_its_other_columns_and_its_order(spark, tmp_path
     assert decoded.where("abs(pay - id * id) < 1e-6").count() == 500
 
 
+def test_an_existing_column_is_never_replaced(spark, tmp_path):
+    table = spark.range(9).selectExpr("id", "'DE' AS Code")
+    with pytest.raises(UnusableInput, match="rename the columns code"):
+        protect.encode_table(table, "id", 2, f"{tmp_path}/key", f"{tmp_path}/output")
+
+
 def test_a_key_that_overflows_replaces_nothing(spark, numbers, tmp_path):
     path = str(tmp_path / "key")
     protect.build_monotone_key(numbers([1, 2]), "value", 2, path)
