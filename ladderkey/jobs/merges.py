@@ -47,8 +47,9 @@ class CodedRecords:
 class ValueCounts:
     """The count of records per finite number, stored in the folder ``path`` and kept current from a change feed.
 
-    ``source`` has ``record_id`` and the text ``value`` before any change. The changes applied so far are
-    stored too: they tell what a record holds now, and which changes of a new feed are old news.
+    ``source`` has ``record_id`` and the text ``value`` before any change, and is counted when the folder
+    is first used. The changes applied so far are stored too: they tell what a record holds now, and which
+    changes of a new feed are old news.
     """
 
     def __init__(self, source: DataFrame, path: str):

@@ -21,6 +21,8 @@ MAX_LEVELS = 6
 IN_MEMORY_ENDS = 500_000
 # A level divides only the most crowded cells, at most this many, which bounds what is broadcast.
 CELLS_PER_LEVEL = 250_000
+# A cell with more ends than this is divided coarsely first, so that no interval is listed under too many cells.
+FINE_DIVISION_ENDS = 200_000
 
 
 def group_cell(by: Sequence[str]) -> str:
@@ -112,6 +114,7 @@ def _descend(frame: DataFrame, level: pa.Table, cell: str) -> DataFrame:
 
 def _level(depth: int, cells: np.ndarray, sizes: np.ndarray, quartiles: np.ndarray) -> pa.Table:
     """How to divide ``cells``. The parts of each are numbered around its ``_base``, apart from all other parts."""
+    sizes = np.where(sizes > FINE_DIVISION_ENDS, 10 * sizes // FINE_DIVISION_ENDS, sizes)
     spread = quartiles[:, 2] / 2 - quartiles[:, 0] / 2
     return pa.table(
         {

@@ -18,6 +18,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
@@ -34,8 +35,10 @@ from ladderkey.operators.segments import Node, Pivot, Point, Segment, consecutiv
 from ladderkey.workspace import Sized, materialize_measured
 
 # Pieces are sized to keep every core busy, within these limits (4 MB to 32 MB of points).
+PIECES_PER_CORE = 4
 MIN_PIECE_POINTS = 1 << 18
 MAX_PIECE_POINTS = 1 << 21
+_NODES_PER_BATCH = 10_000
 
 _LONG, _DOUBLE = pa.int64(), pa.float64()
 _NODE = pa.schema(
@@ -152,16 +155,17 @@ def split_each(curve: Curve, thresholds: Sized) -> SplitTree:
 def _grow(
     curve: Curve, blocks: DataFrame, thresholds: dict[int, int], tolerance: float, journal: Journal | None
 ) -> tuple[SplitTree, bool]:
+    """The whole tree, and whether any of it overflows. ``thresholds`` repeats that of ``blocks`` for the outlines."""
     spark = blocks.sparkSession
-    even_share = curve.point_count // spark.sparkContext.defaultParallelism
+    even_share = curve.point_count // (PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
     piece_points = min(max(even_share, MIN_PIECE_POINTS), MAX_PIECE_POINTS)
     settled, pieces = [], []
     for column_id, node in _settle_top(curve, thresholds, tolerance, piece_points, journal):
         is_piece = node.pivot is None and node.segment.points > thresholds[column_id]
         (pieces if is_piece else settled).append((column_id, node))
 
-    def finish(parts: pa.Table) -> pa.Table:
-        return _finish_piece(parts, tolerance)
+    def finish(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _finish_piece(pa.Table.from_batches(parts), tolerance)
 
     parts = _cut_pieces(blocks, curve.outlines, pieces)
     nodes = parts.groupBy("column_id", "min_id").applyInArrow(finish, from_arrow_schema(_NODE))
@@ -273,14 +277,15 @@ def _cut_pieces(blocks: DataFrame, outlines: dict[int, Outline], pieces: list[tu
     )
 
 
-def _finish_piece(parts: pa.Table, tolerance: float) -> pa.Table:
+def _finish_piece(parts: pa.Table, tolerance: float) -> Iterator[pa.RecordBatch]:
+    """Put the parts of one piece together and split it to the end."""
     parts = parts.sort_by("start")
     piece = parts.drop_columns(["values", "counts"]).slice(0, 1).to_pylist()[0]
     values, counts = (parts[name].combine_chunks().flatten().to_numpy() for name in ("values", "counts"))
     stretch = consecutive(values, counts, piece["min_id"], piece["rows_below"])
     root = Segment(stretch.point(0), stretch.point(-1), piece["depth"], piece["parent_points"])
-    nodes = descend(root, piece["threshold"], tolerance, stretch.pivot)
-    return _node_table((piece["column_id"], node) for node in nodes)
+    for nodes in batched(descend(root, piece["threshold"], tolerance, stretch.pivot), _NODES_PER_BATCH):
+        yield from _node_table((piece["column_id"], node) for node in nodes).to_batches()
 
 
 def _node_table(nodes: Iterable[tuple[int, Node]]) -> pa.Table:

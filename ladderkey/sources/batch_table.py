@@ -1,25 +1,32 @@
 """A Parquet table that changes by numbered batches, each of which lands exactly once.
 
-Every batch is a subfolder, which readers see only when Spark has marked it complete. Writing a number
-again replaces that batch, so a job that stops and repeats a batch neither loses nor doubles rows. A
-``full`` batch holds the whole table and hides all batches before it, which can then be archived.
+A subfolder holds the batches from one number to another, and readers see it only when Spark has marked
+it complete. Writing a number again replaces its folder, so a job that stops and repeats a batch neither
+loses nor doubles rows. A folder hides all earlier ones within its numbers, which can then be archived.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ladderkey.sources.files import matching_paths, replacing
 
-# A folded table is written in full after this many batches, which bounds the work left to readers.
-BATCHES_PER_FULL_COPY = 16
+# This many folders of one size are folded into one, so a row is rewritten only a logarithmic number of times.
+FOLDED_AT_ONCE = 16
 
-_BATCH = re.compile(r"/batch-(\d+)-(full|added)/_SUCCESS$")
+_COMPLETE = re.compile(r"/batches-(\d+)-(\d+)/_SUCCESS$")
+
+
+class _Span(NamedTuple):
+    first: int
+    last: int
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:
@@ -38,37 +45,40 @@ class BatchTable:
 
     def next_number(self) -> int:
         """The number after the last complete batch; 0 for a new table."""
-        return max((number + 1 for number, _ in self._batches()), default=0)
+        return max((span.last + 1 for span in self._visible(math.inf)), default=0)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is, or as it was before the batch numbered ``before``."""
-        batches = self._visible(before)
-        rows = self._rows(batches)
-        return self.fold(rows) if self.fold and len(batches) > 1 else rows
+        spans = self._visible(before)
+        return self.fold(self._rows(spans)) if self.fold and len(spans) > 1 else self._rows(spans)
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Store already folded ``rows`` as a batch; the cost follows their size, not the table's."""
-        earlier = self._visible(number) if self.fold else []
-        if len(earlier) >= BATCHES_PER_FULL_COPY:
-            self.replace(self.fold(rows.unionByName(self._rows(earlier))), number)
-        else:
-            replacing(rows).parquet(self._folder(number, "added"))
+        reach = 1
+        while self.fold and (number + 1) % (reach * FOLDED_AT_ONCE) == 0:
+            reach *= FOLDED_AT_ONCE
+        absorbed = [span for span in self._visible(number) if span.last > number - reach] if reach > 1 else []
+        if absorbed:
+            rows = self.fold(rows.unionByName(self._rows(absorbed)))
+        first = min((span.first for span in absorbed), default=number)
+        replacing(rows).parquet(self._folder(_Span(first, number)))
 
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the whole table. Until they are all written, readers see it as it was."""
-        replacing(rows).parquet(self._folder(number, "full"))
-
-    def _folder(self, number: int, kind: str) -> str:
-        return f"{self.path}/batch-{number:010d}-{kind}"
-
-    def _batches(self) -> list[tuple[int, str]]:
-        markers = map(_BATCH.search, matching_paths(self.spark, f"{self.path}/batch-*/_SUCCESS"))
-        return sorted((int(marker[1]), marker[2]) for marker in markers if marker)
-
-    def _visible(self, before: int | None) -> list[tuple[int, str]]:
-        batches = [batch for batch in self._batches() if before is None or batch[0] < before]
-        last_full = max((place for place, (_, kind) in enumerate(batches) if kind == "full"), default=0)
-        return batches[last_full:]
-
-    def _rows(self, batches: list[tuple[int, str]]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(self._folder(*batch) for batch in batches))
+        replacing(rows).parquet(self._folder(_Span(0, number)))
+
+    def _folder(self, span: _Span) -> str:
+        return f"{self.path}/batches-{span.first}-{span.last}"
+
+    def _visible(self, before: float) -> list[_Span]:
+        markers = map(_COMPLETE.search, matching_paths(self.spark, f"{self.path}/batches-*/_SUCCESS"))
+        complete = [_Span(*map(int, marker.groups())) for marker in markers if marker]
+        visible = []
+        for span in sorted(complete, key=lambda span: -span.last):
+            if span.last < before:
+                visible.append(span)
+                before = span.first
+        return visible
+
+    def _rows(self, spans: list[_Span]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, spans))

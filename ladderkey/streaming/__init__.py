@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date, exactly once and without dropping late rows.
 
-No job has a watermark, because a row counts however late it comes. Totals of a bounded size live in
-Spark's state store. Totals that grow with the data live in the stored table itself, to which each
+No job has a watermark, because a row counts however late it comes. Spark's state store holds daily
+totals and the ids seen so far. All other totals live in the stored table itself, to which each
 micro-batch adds only its own share.
 """

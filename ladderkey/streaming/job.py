@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ladderkey.sources.batch_table import BatchTable
 
-STATE_ROWS_PER_PARTITION = 100_000
+# For state of one row per day or so. Every partition writes files in every batch, and one is enough.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,11 +31,6 @@ def state_on_disk(spark: SparkSession) -> dict[str, str]:
     return {name: value for name, value in _ROCKSDB.items() if spark.conf.get(name, None) is None}
 
 
-def state_of_size(rows: int) -> dict[str, str]:
-    """Settings for state of a known bound. Every partition writes files in every batch, so few rows get few."""
-    return {"spark.sql.shuffle.partitions": str(1 + rows // STATE_ROWS_PER_PARTITION)}
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and the ``table`` that ``store`` keeps from it, with a ``quarantine`` if it sets anything aside.

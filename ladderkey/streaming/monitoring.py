@@ -12,24 +12,25 @@ from ladderkey.operators.scans import scan, total
 from ladderkey.sources.batch_table import BatchTable
 from ladderkey.sources.deliveries import CsvLayout, refused_files, text_lines, without_files
 from ladderkey.sources.tables import batch_bytes
-from ladderkey.streaming.job import StreamJob, state_of_size
-
-DAYS_PER_CENTURY = 36_525
+from ladderkey.streaming.job import SMALL_STATE, StreamJob
 
 
 def count_buckets(records: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
     """Keep the rows and the extremes seen in each bucket of the current key; a shared bound counts in both."""
     key, numbers = ring.under_current(finite_numbers(records))
-    counts = key.with_every_bucket(numbers).groupBy("bucket.bucket_no").agg(
-        F.expr("count(*) AS n"), F.expr("min(value) AS least_seen"), F.expr("max(value) AS greatest_seen")
-    )
-    table = BatchTable(records.sparkSession, f"{folder}/counts", counts.schema, _fullest_per_bucket)
-    return StreamJob(counts, folder, table.add, table, mode="update", settings=state_of_size(key.buckets.rows))
+    schema = "bucket_no long, n long, least_seen double, greatest_seen double"
+    table = BatchTable(records.sparkSession, f"{folder}/counts", schema, _summed_per_bucket)
+
+    def store(batch: DataFrame, number: int) -> None:
+        seen = ["bucket.bucket_no", "1L AS n", "value AS least_seen", "value AS greatest_seen"]
+        table.add(_summed_per_bucket(key.with_every_bucket(batch).selectExpr(*seen)), number)
+
+    return StreamJob(numbers, folder, store, table)
 
 
-def _fullest_per_bucket(updates: DataFrame) -> DataFrame:
-    latest = ["max(n) AS n", "min(least_seen) AS least_seen", "max(greatest_seen) AS greatest_seen"]
-    return updates.groupBy("bucket_no").agg(*map(F.expr, latest))
+def _summed_per_bucket(counts: DataFrame) -> DataFrame:
+    totals = ["sum(n) AS n", "min(least_seen) AS least_seen", "max(greatest_seen) AS greatest_seen"]
+    return counts.groupBy("bucket_no").agg(*map(F.expr, totals))
 
 
 def watch_key_range(records: DataFrame, ring: KeyRing, folder: str, days: int = 7, one_in: int = 200) -> StreamJob:
@@ -51,7 +52,7 @@ def watch_key_range(records: DataFrame, ring: KeyRing, folder: str, days: int =
         sums = windows.groupBy("window_start").agg(*[F.expr(f"sum({name}) AS {name}") for name in daily.columns[1:]])
         table.replace(sums.withColumn("renew", F.expr(f"{one_in} * (below_rows + above_rows) > row_count")), number)
 
-    return StreamJob(daily, folder, store, table, mode="complete", settings=state_of_size(DAYS_PER_CENTURY))
+    return StreamJob(daily, folder, store, table, mode="complete", settings=SMALL_STATE)
 
 
 def track_first_days(records: DataFrame, folder: str) -> StreamJob:

@@ -15,7 +15,7 @@ LIMITS = {
     curve: {"BLOCK_POINTS": 97},
     splitting: {"MIN_PIECE_POINTS": 24, "MAX_PIECE_POINTS": 300},
     isotonic: {"CHUNK_ROWS": 37, "MAX_PARTS": 8},
-    intervals: {"IN_MEMORY_ENDS": 0, "CROWDED": 8},
+    intervals: {"IN_MEMORY_ENDS": 0, "CROWDED": 8, "FINE_DIVISION_ENDS": 400},
     joins: {"BROADCAST_ROWS": 0, "INLINE_ROWS": 1, "HOT_KEY_SAMPLE": 1.0},
     key_ring: {"FETCHED_BUCKETS": 0},
     scans: {"WINDOW_ROWS": 0},

@@ -30,7 +30,7 @@ STREAMED_TABLES = {
 def stop_once_in_second_batch(monkeypatch):
     """One file per micro-batch, and one stop at the worst moment: after a write, before Spark records the batch."""
     monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
-    monkeypatch.setattr(batch_table, "BATCHES_PER_FULL_COPY", 2)
+    monkeypatch.setattr(batch_table, "FOLDED_AT_ONCE", 2)
     stops = [RuntimeError("stopped for the test")]
 
     def stopping(write):

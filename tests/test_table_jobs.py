@@ -171,15 +171,15 @@ def test_value_counts_follow_feeds_that_repeat_come_late_or_stop(spark, tmp_path
 
 
 def test_a_batch_table_takes_each_number_once_and_folds_old_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_table, "BATCHES_PER_FULL_COPY", 3)
+    monkeypatch.setattr(batch_table, "FOLDED_AT_ONCE", 2)
     table = BatchTable(spark, str(tmp_path), "n long", lambda rows: rows.selectExpr("sum(n) AS n"))
     assert table.read().isEmpty()
     for number in (0, 1, 1, 2, 3, 3, 4):
         table.add(spark.range(1).selectExpr(f"{10**number}L AS n"), number)
-    (tmp_path / "batch-0000000005-added").mkdir()
+    (tmp_path / "batches-4-5").mkdir()
     assert (tuples(table.read()), tuples(table.read(before=2)), table.next_number()) == ([(11111,)], [(11,)], 5)
     batches_read = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert batches_read == {"batch-0000000003-full", "batch-0000000004-added"}
+    assert batches_read == {"batches-0-3", "batches-4-4"}
 
 
 def test_equal_numbers_get_equal_codes_however_spelled(spark, tables):
