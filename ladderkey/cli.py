@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,35 +14,59 @@ from ladderkey.jobs import csv_keys, protect
 from ladderkey.plans.catalog import all_queries
 from ladderkey.session import open_session
 
-Command = Callable[..., object]
 
+class Command(NamedTuple):
+    """A function of a session and of ``arguments``, which are given in command-line order."""
 
-def _build_monotone_key(spark: SparkSession, table_path: str, column: str, threshold: int, key_path: str) -> None:
-    """Build the order-preserving key of one column of a Parquet table."""
-    protect.build_monotone_key(spark.read.parquet(table_path), column, threshold, key_path)
+    summary: str
+    function: Callable[..., object]
+    arguments: Sequence[str]
 
 
-def _encode_table(
-    spark: SparkSession, table_path: str, column: str, threshold: int, key_path: str, output_path: str
-) -> None:
-    """Build that key, and write the table with codes in place of the column."""
-    protect.encode_table(spark.read.parquet(table_path), column, threshold, key_path, output_path)
+def _on_parquet(job: Callable[..., object]) -> Callable[..., object]:
+    return lambda spark, table_path, **arguments: job(spark.read.parquet(table_path), **arguments)
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> None:
-    """Run a ready-made query over the standard tables and write its result to a new Parquet folder."""
+def _write_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> None:
     all_queries()[name](spark, data_dir).write.parquet(output_path)
 
 
-# Each command with its function and that function's arguments, in command-line order.
-_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "build-key-file": (csv_keys.build_key_file, ["input_path", "output_path", "threshold", "--members-path"]),
-    "resume-key-file": (csv_keys.resume_key_file, ["input_path", "output_path", "members_path"]),
-    "encode-csv": (csv_keys.encode_csv, ["input_path", "key_path", "output_path"]),
-    "ingest-csv": (csv_keys.ingest_csv, ["input_path", "table_path", "quarantine_path"]),
-    "build-monotone-key": (_build_monotone_key, ["table_path", "column", "threshold", "key_path"]),
-    "encode-table": (_encode_table, ["table_path", "column", "threshold", "key_path", "output_path"]),
-    "query": (_query, ["name", "data_dir", "output_path"]),
+COMMANDS = {
+    "build-key-file": Command(
+        "write the compat key of the value column of CSV files as one CSV file",
+        csv_keys.build_key_file,
+        ["input_path", "output_path", "threshold", "--members-path"],
+    ),
+    "resume-key-file": Command(
+        "finish a build-key-file that stopped after writing its member folder",
+        csv_keys.resume_key_file,
+        ["input_path", "output_path", "members_path"],
+    ),
+    "encode-csv": Command(
+        "write CSV files with codes under a key file in place of the value column",
+        csv_keys.encode_csv,
+        ["input_path", "key_path", "output_path"],
+    ),
+    "ingest-csv": Command(
+        "turn CSV files into a typed Parquet table, and quarantine bad files and lines",
+        csv_keys.ingest_csv,
+        ["input_path", "table_path", "quarantine_path"],
+    ),
+    "build-monotone-key": Command(
+        "write the order-preserving key of one column of a Parquet table",
+        _on_parquet(protect.build_monotone_key),
+        ["table_path", "column", "threshold", "key_path"],
+    ),
+    "encode-table": Command(
+        "write that key, and the table with codes in place of the column",
+        _on_parquet(protect.encode_table),
+        ["table_path", "column", "threshold", "key_path", "output_path"],
+    ),
+    "query": Command(
+        "write the result of a ready-made query to a new Parquet folder",
+        _write_query,
+        ["name", "data_dir", "output_path"],
+    ),
 }
 
 
@@ -50,14 +75,13 @@ def _parser() -> argparse.ArgumentParser:
         "threshold": {"type": int, "help": "the most distinct values that a bucket may hold"},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     }
-    parser = argparse.ArgumentParser(prog="ladderkey", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (function, arguments) in _COMMANDS.items():
-        summary = function.__doc__.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(function=function)
-        for argument in arguments:
-            command.add_argument(argument, **details.get(argument, {}))
+    parser = argparse.ArgumentParser(prog="ladderkey", description="Order-preserving keys and codes.")
+    choices = parser.add_subparsers(required=True, metavar="command")
+    for name, command in COMMANDS.items():
+        choice = choices.add_parser(name, help=command.summary, description=command.summary)
+        choice.set_defaults(function=command.function)
+        for argument in command.arguments:
+            choice.add_argument(argument, **details.get(argument, {}))
     return parser
 
 

@@ -33,11 +33,10 @@ def faulty_buckets(store: DataFrame, ring: KeyRing) -> DataFrame:
         f"{_LESSER} AS low",
         f"{_GREATER} AS high",
     ).where("is_reversed OR falls_back")
-    faults, faulty_keys = _with_keys_where(faults, "true", ring)
-    codes = store.where(f"{uses_one_of(faulty_keys)} AND code IS NOT NULL").groupBy("key_id", F.expr("code AS x"))
-    counted = weight_in_ranges(
-        codes.agg(F.expr("count(*) AS weight")), faults, ["key_id"], ["bucket_no", "is_reversed", "falls_back"]
-    )
+    # Codes between the same two bounds lie in the same buckets, so one stands for all and the store is not shuffled.
+    alike = _with_tile(store, ring).where("tile IS NOT NULL").groupBy("key_id", "tile.cut", F.expr("code = tile.cut"))
+    points = materialize(alike.agg(F.expr("min(code) AS x"), F.expr("count(*) AS weight")))
+    counted = weight_in_ranges(points, faults, ["key_id"], ["bucket_no", "is_reversed", "falls_back"])
     return counted.withColumnRenamed("weight", "stored_rows")
 
 
@@ -124,13 +123,12 @@ def round_trip(numbers: DataFrame, ring: KeyRing, tolerance: float) -> DataFrame
 
 def stored_code_statuses(store: DataFrame, ring: KeyRing) -> DataFrame:
     """Stored rows per key and status, and how many of them were not written under the key then in force."""
-    tiles = IntervalIndex(_coverage(ring), "previous_cut", "cut", ["key_id"])
     status = f"""CASE WHEN NOT {uses_one_of(ring.keys)} THEN 'unknown_key'
                       WHEN code IS NULL THEN 'no_code'
                       WHEN tile IS NULL OR (code < tile.cut AND tile.depth = 0) THEN 'no_bucket'
                       WHEN tile.depth - IF(code = tile.cut, tile.closing, 0) >= 2 THEN 'ambiguous' ELSE 'ok' END"""
     return (
-        tiles.join(store, "code", "tile", "left", "code > tile.previous_cut")
+        _with_tile(store, ring)
         .withColumn("in_force", ring.in_force("stored_at"))
         .groupBy("key_id", F.expr(f"{status} AS status"))
         .agg(F.expr("count(*) AS row_count"), F.expr("count_if(key_id != in_force) AS wrong_key_rows"))
@@ -182,6 +180,12 @@ def _coverage(ring: KeyRing) -> Sized:
     return materialize_sized(tiles.fillna({"previous_cut": float("-inf")}))
 
 
+def _with_tile(store: DataFrame, ring: KeyRing) -> DataFrame:
+    """Add the ``tile`` of ``_coverage`` that holds the row's code, if there is one."""
+    tiles = IntervalIndex(_coverage(ring), "previous_cut", "cut", ["key_id"])
+    return tiles.join(store, "code", "tile", "left", "code > tile.previous_cut")
+
+
 def _decoding_buckets(ring: KeyRing) -> Sized:
     """The lowest-numbered rising bucket over each cut and over each open stretch between two, from ``low`` to ``high``.
 
