@@ -10,7 +10,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are a few numbers each, so even a small partition is enough work for a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One job compiles more stages than the default cache holds, and the next job reuses most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
