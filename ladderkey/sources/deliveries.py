@@ -40,12 +40,14 @@ class CsvLayout:
     @classmethod
     def of(cls, spark: SparkSession, path: str, value_column: str = "value") -> CsvLayout:
         """The layout of most of the files at ``path`` that have the field ``value_column``."""
-        has_field = F.col("header").rlike(f'(?i)(^|,)"?{re.escape(value_column)}"?(,|$)')
-        headers = file_headers(text_lines(spark.read.text(path))).where(has_field)
-        usual = headers.groupBy("header").count().orderBy(F.desc("count"), "header").first()
+        lines = text_lines(spark.read.text(path))
+        has_field = F.col("line_text").rlike(f'(?i)(^|,)"?{re.escape(value_column)}"?(,|$)')
+        headers = _of_first_lines(lines, F.when(has_field, F.xxhash64("line_text"))).dropna()
+        usual = headers.groupBy("found").count().orderBy(F.desc("count"), "found").first()
         if usual is None:
             raise UnusableInput(f"no file at {path} has a column named {value_column}")
-        return cls(tuple(re.findall(r'(?:^|,)("(?:\\.|[^"])*"|[^,]*)', usual.header)), value_column)
+        header = lines.where(F.xxhash64("line_text") == usual.found).first().line_text
+        return cls(tuple(re.findall(r'(?:^|,)("(?:\\.|[^"])*"|[^,]*)', header)), value_column)
 
     @property
     def fields(self) -> str:
@@ -57,7 +59,10 @@ class CsvLayout:
         return ", ".join(f"{quoted(name)} string" for name in names)
 
     def is_header(self, line: str) -> Column:
-        return F.col(line).rlike(rf"(?i)\A{re.escape(','.join(self.columns))}\z")
+        """Whether the column ``line`` is the expected header, ignoring ASCII case only."""
+        header = ",".join(self.columns)
+        has_its_length = F.expr(f"octet_length({line}) = {len(header.encode())}")
+        return has_its_length & F.expr(line).rlike(f"(?i){re.escape(header)}")
 
     def with_value(self, lines: DataFrame, *, infinite: bool = False) -> DataFrame:
         """Add ``value``: the number in the value field of ``line_text``, as ``with_number`` reads it."""
@@ -75,16 +80,19 @@ def text_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """The first line of each file in ``text_lines``, as ``header``. One task reads a split, and does so in order."""
+def _of_first_lines(lines: DataFrame, fact: Column) -> DataFrame:
+    """Per file in ``text_lines``, ``fact`` of its first line as ``found``. One task reads a split, and in order.
+
+    A fact of fixed size is aggregated as the lines pass by; the text itself would have them all sorted.
+    """
     numbered = lines.where("in_first_split").withColumn("place", F.monotonically_increasing_id())
-    return numbered.groupBy("source_file").agg(F.expr("min_by(line_text, place) AS header"))
+    return numbered.groupBy("source_file").agg(F.min_by(fact, "place").alias("found"))
 
 
 def refused_files(lines: DataFrame, layout: CsvLayout) -> Sized:
-    """The files in ``text_lines`` whose header is wrong, with that ``header`` and the ``reason``."""
-    wrong = file_headers(lines).where(~layout.is_header("header"))
-    return materialize_sized(wrong.withColumn("reason", F.lit("wrong_header")))
+    """The ``source_file`` of each file in ``text_lines`` whose header is wrong, with the ``reason``."""
+    wrong = _of_first_lines(lines, layout.is_header("line_text")).where("NOT found")
+    return materialize_sized(wrong.selectExpr("source_file", "'wrong_header' AS reason"))
 
 
 def without_files(rows: DataFrame, files: Sized) -> DataFrame:

@@ -87,7 +87,7 @@ def count_delivered_values(spark: SparkSession, input_path: str, layout: CsvLayo
     A file arrives whole in one micro-batch, so both counts add up across batches.
     """
     table = BatchTable(spark, f"{folder}/counts", "value double, cnt long, file_count long", _summed_per_value)
-    quarantine = BatchTable(spark, f"{folder}/quarantine", "source_file string, header string, reason string")
+    quarantine = BatchTable(spark, f"{folder}/quarantine", "source_file string, reason string")
 
     def store(lines: DataFrame, number: int) -> None:
         refused = refused_files(lines, layout)

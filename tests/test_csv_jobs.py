@@ -128,10 +128,16 @@ def test_ingest_quarantines_with_reasons(spark, delivery, tmp_path):
     table = ingest_csv(spark, delivery, str(tmp_path / "table"), str(tmp_path / "bad"))
     assert tuples(table) == [(" a ", 3.0), ("b, c", 0.0), ("e", 1.0)]
     files, lines = (spark.read.parquet(str(tmp_path / "bad" / name)) for name in ("files", "lines"))
-    assert tuples(files, "header", "reason") == [("name;value", "wrong_header")]
+    assert tuples(files) == [(f"file:{delivery}/other.csv", "wrong_header")]
     assert tuples(lines, "name", "reason") == [("d", "not_a_number"), ("f", "infinite"), ("g", "no_value")]
 
 
+def test_any_header_with_a_value_column_will_do(spark, tmp_path):
+    folder = write_folder(tmp_path / "in put", odd=[',"a,b",x.y,X.Y,"value"', "0,1,2,3,4"])
+    (line,) = Delivery(spark, folder).accepted().collect()
+    assert line.asDict() == {"_c0": "0", "a,b": "1", "x.y": "2", "_c3": "3", "value": 4}
+
+
 def test_only_the_first_line_of_a_file_in_many_splits_is_its_header(spark, tmp_path):
     body = [line for no in range(500) for line in (f"x,{no}", "a,value")]
     folder = write_folder(tmp_path / "in", good=["a,value", *body], bad=["b,value", *body])
