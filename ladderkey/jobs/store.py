@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ladderkey.functions.numbers import double_sql, is_finite
 from ladderkey.operators.key_ring import KeyRing
 from ladderkey.operators.leakage import keyed_codes
-from ladderkey.operators.scans import ROW_COUNT, scan
+from ladderkey.operators.scans import number_rows
 from ladderkey.sources.files import check_apart_from, matching_paths, replacing, side_by_side, write_table
 
 ROWS_PER_FILE = 4_000_000
@@ -53,7 +53,7 @@ def write_sorted_codes(store: DataFrame, path: str, rows_per_file: int = ROWS_PE
 
 
 def _write_in_order(rows: DataFrame, path: str, rows_per_file: int) -> DataFrame:
-    placed = scan(rows, ["code", "coded_id"], {"sort_position": ROW_COUNT}, by=["key_id"])
+    placed = number_rows(rows, ["code", "coded_id"], "sort_position", by=["key_id"])
     writer = replacing(placed.sortWithinPartitions("key_id", "sort_position"))
     writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{path}/codes", partitionBy="key_id")
     written = rows.sparkSession.read.schema(placed.schema).parquet(f"{path}/codes")

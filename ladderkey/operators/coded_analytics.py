@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ladderkey.operators.codec import Key
 from ladderkey.operators.joins import join_sized, look_up, stacked
 from ladderkey.operators.key_ring import KeyRing, under_each, uses_one_of, with_extent
-from ladderkey.operators.ranking import count_by
-from ladderkey.operators.scans import with_median_flag
+from ladderkey.operators.ranking import medians
+from ladderkey.operators.scans import highest, lowest
 from ladderkey.workspace import materialize_sized
 
 
@@ -30,13 +30,9 @@ def top_per_account(store: DataFrame, ring: KeyRing, places: int) -> DataFrame:
 def order_statistics(store: DataFrame, accounts: DataFrame, ring: KeyRing) -> DataFrame:
     """The exact least, median and greatest readable amount per key and segment; only those three are decoded."""
     rows = look_up(ring.readable(store), accounts.select("account_id", "segment"), ["account_id"], "left")
-    codes = with_median_flag(count_by(rows, "key_id", "segment", "code"), "code", ["key_id", "segment"])
-    statistics = codes.groupBy("key_id", "segment").agg(
-        F.expr("sum(cnt) AS row_count"),
-        F.expr("min(code) AS min_code"),
-        F.expr("max(IF(is_median, code, NULL)) AS median_code"),
-        F.expr("max(code) AS max_code"),
-    )
+    extremes = {"min_code": lowest("code"), "max_code": highest("code")}
+    statistics = medians(rows.select("key_id", "segment", "code"), "code", "1L", ["key_id", "segment"], extremes)
+    statistics = statistics.withColumnRenamed("median", "median_code")
     for name in ("min", "median", "max"):
         statistics = ring.open(ring.monotone).decode(statistics, f"{name}_code", f"{name}_value")
     return statistics.select("key_id", "segment", "row_count", "median_code", "min_value", "median_value", "max_value")

@@ -28,6 +28,7 @@ _PACKED = (
     "column_id long, origin long, at_edge boolean, values array<double>, counts array<long>, "
     "outline array<struct<id: long, value: double, below: long, through: long>>"
 )
+_OFFSETS = pa.schema({**dict.fromkeys(["block", "first_id", "rows_before"], pa.int64()), "value_before": pa.float64()})
 
 
 class Outline(NamedTuple):
@@ -43,9 +44,9 @@ class Curve:
     """Sorted distinct numbers with their row counts, ranked within each ``column_id``.
 
     ``blocks`` has one row per run of up to about ``BLOCK_POINTS`` points: ``block``, ``column_id``,
-    ``first_id``, ``rows_before``, ``values``, ``counts`` and ``at_edge``. A block that is not at the edge
-    of what its task packed is a whole column. Only the other columns have ``outlines``, so these grow
-    with the number of tasks and not with the number of columns.
+    ``first_id``, ``rows_before``, ``value_before``, ``values``, ``counts`` and ``at_edge``. A block that is
+    not at the edge of what its task packed is a whole column. Only the other columns have ``outlines``, so
+    these grow with the number of tasks and not with the number of columns.
     """
 
     blocks: DataFrame
@@ -57,6 +58,11 @@ class Curve:
         exploded = self.blocks.selectExpr("column_id", "first_id", "posexplode(values) AS (position, value)")
         return exploded.selectExpr("column_id", "first_id + position AS id", "value")
 
+    def neighbours(self) -> DataFrame:
+        """One row per point: its ``value`` and the ``previous`` one of its column, or null."""
+        shifted = self.blocks.selectExpr("values AS value", "array(value_before) || values AS previous")
+        return shifted.selectExpr("inline(arrays_zip(value, previous))").where("value IS NOT NULL")
+
     def fingerprint(self) -> str:
         """Identifies the points and their row counts, however they happen to be packed."""
         points = self.blocks.selectExpr("column_id", "inline(arrays_zip(values, counts))")
@@ -81,6 +87,7 @@ def curves_of(counts: DataFrame) -> Curve:
         "column_id",
         "coalesce(first_id, origin) AS first_id",
         "coalesce(rows_before, 0L) AS rows_before",
+        "value_before",
         "values",
         "counts",
         "at_edge",
@@ -157,17 +164,17 @@ def _outline(values: np.ndarray, counts: np.ndarray) -> pa.StructArray:
 
 
 def _chain_blocks(edges: pa.Table) -> tuple[dict[int, Outline], pa.Table]:
-    """Put the blocks of each column end to end: their joint outline, and the id and row count each starts at."""
+    """Put the blocks of each column end to end: their joint outline, and what lies before each of them."""
     outlines, offsets = {}, []
     rows = zip(*(edges[name].to_pylist() for name in ("column_id", "origin", "block")), edges["outline"])
     for (column_id, first_id), blocks in groupby(rows, key=lambda row: row[:2]):
-        rows_before, parts, starts = 0, [], {}
+        rows_before, value_before, parts, starts = 0, None, [], {}
         for *_, block, outline in blocks:
             ids, values, below, through = (field.to_numpy() for field in outline.values.sort(by="id").flatten())
-            parts.append((ids + first_id, values, below + rows_before, through + rows_before))
-            offsets.append({"block": block, "first_id": first_id, "rows_before": rows_before})
+            parts.append(Stretch(ids + first_id, values, below + rows_before, through + rows_before))
+            offsets.append(dict(zip(_OFFSETS.names, (block, first_id, rows_before, value_before))))
             starts[block] = first_id
-            first_id, rows_before = first_id + ids.item(-1) + 1, rows_before + through.item(-1)
+            last = parts[-1].point(-1)
+            first_id, rows_before, value_before = last.id + 1, last.through, last.value
         outlines[column_id] = Outline(Stretch(*map(np.concatenate, zip(*parts))), list(starts), list(starts.values()))
-    schema = pa.schema({"block": pa.int64(), "first_id": pa.int64(), "rows_before": pa.int64()})
-    return outlines, pa.Table.from_pylist(offsets, schema)
+    return outlines, pa.Table.from_pylist(offsets, _OFFSETS)

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from ladderkey.functions.numbers import double_sql
 from ladderkey.operators.codec import value_in
 from ladderkey.operators.crossings import crossings
+from ladderkey.operators.curve import curves_of
 from ladderkey.operators.intervals import IntervalIndex
-from ladderkey.operators.joins import stacked
+from ladderkey.operators.joins import join_sized, stacked
 from ladderkey.operators.key_ring import IssuedKey, KeyRing, under_each, uses_one_of, with_extent
 from ladderkey.operators.range_search import rewrite_requests
 from ladderkey.operators.ranking import count_by
 from ladderkey.operators.scans import highest, scan, total, weight_in_ranges
 from ladderkey.workspace import Sized, materialize, materialize_measured, materialize_sized
 
+FLATNESS_BINS = 2048
+
 _LESSER = "least(min_encrypted_value, max_encrypted_value)"
 _GREATER = "greatest(min_encrypted_value, max_encrypted_value)"
 
@@ -45,7 +48,7 @@ def order_preservation(numbers: DataFrame, ring: KeyRing) -> DataFrame:
 
     Comparing neighbours settles every key under which no code falls; only the others are counted in depth.
     """
-    values = materialize(scan(numbers.select("value").distinct(), ["value"], {"previous": highest("value")}))
+    values = curves_of(count_by(numbers, "value").selectExpr("0L AS column_id", "value", "cnt")).neighbours()
     key = ring.open(ring.keys)
     steps = key.encode(key.encode(under_each(values, ring.keys)), "previous", "previous_code").groupBy("key_id")
     steps = steps.agg(
@@ -136,16 +139,32 @@ def stored_code_statuses(store: DataFrame, ring: KeyRing) -> DataFrame:
 
 
 def code_flatness(store: DataFrame, ring: KeyRing) -> DataFrame:
-    """Per key, the mean position of its codes in its code space and their exact Kolmogorov distance from uniform."""
+    """Per key, the mean position of its codes in its code space and their exact Kolmogorov distance from uniform.
+
+    A histogram bounds the distance within each bin, so only the few bins that could hold the greatest are sorted.
+    """
     keys = [key for key in ring.keys if key.least_code < key.greatest_code]
     inside = with_extent(store, keys).where("code BETWEEN least_code AND greatest_code")
-    positions = inside.selectExpr("key_id", "try_divide(code - least_code, greatest_code - least_code) AS u")
-    ranked = scan(count_by(positions, "key_id", "u"), ["u"], {"below": total("cnt")}, {"m": total("cnt")}, ["key_id"])
-    return ranked.groupBy("key_id").agg(
-        F.expr("sum(cnt) AS row_count"),
-        F.expr("sum(u * cnt) / sum(cnt) AS mean_position"),
-        F.expr("max(greatest((below + cnt) / m - u, u - below / m)) AS distance"),
-    )
+    u = "try_divide(code - least_code, greatest_code - least_code)"
+    positions = inside.selectExpr("key_id", f"{u} AS u", f"floor(u * {FLATNESS_BINS}) AS bin")
+    same_bin = ["key_id", "bin"]
+
+    def gap(at_last_row: str, at_first_row: str) -> str:
+        return f"greatest((below + cnt) / m - {at_last_row}, {at_first_row} - below / m)"
+
+    facts = ["count(*) AS cnt", "sum(u) AS sum_u", "min(u) AS min_u", "max(u) AS max_u"]
+    bins, bin_count = materialize_sized(positions.groupBy(*same_bin).agg(*map(F.expr, facts)))
+    bins = scan(bins, ["bin"], {"below": total("cnt")}, {"m": total("cnt")}, ["key_id"], bin_count)
+    bins = scan(bins, ["bin"], {}, {"reached": highest(gap("max_u", "min_u"))}, ["key_id"], bin_count)
+    open_bins = bins.where(f"{gap('min_u', 'max_u')} > reached").selectExpr(*same_bin, "m", "below AS below_bin")
+
+    close_up = count_by(join_sized(positions, Sized(open_bins, bin_count), same_bin), *same_bin, "m", "below_bin", "u")
+    close_up, count = materialize_sized(close_up)
+    close_up = scan(close_up, ["u"], {"below_in_bin": total("cnt")}, by=same_bin, group_rows=count)
+    close_up = close_up.withColumn("below", F.expr("below_bin + below_in_bin"))
+    both = stacked(bins, close_up.selectExpr("key_id", f"{gap('u', 'u')} AS reached"))
+    results = ["sum(cnt) AS row_count", "sum(sum_u) / sum(cnt) AS mean_position", "max(reached) AS distance"]
+    return both.groupBy("key_id").agg(*map(F.expr, results))
 
 
 def _with_keys_where(rows: DataFrame, condition: str, ring: KeyRing) -> tuple[DataFrame, list[IssuedKey]]:

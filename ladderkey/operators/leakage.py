@@ -11,8 +11,8 @@ from ladderkey.operators.isotonic import pool_violators
 from ladderkey.operators.joins import broadcast_if_small, stacked
 from ladderkey.operators.key_ring import KeyRing
 from ladderkey.operators.piecewise import LINE_SCHEMA, follow_lines, lines_through
-from ladderkey.operators.ranking import count_by
-from ladderkey.operators.scans import ROW_COUNT, highest, scan, total, with_median_flag
+from ladderkey.operators.ranking import count_by, medians
+from ladderkey.operators.scans import ROW_COUNT, highest, scan, total
 from ladderkey.workspace import materialize_measured, materialize_sized
 
 # Labels are summarized by the medians of runs of this many, or of longer runs where a key would get too many knots.
@@ -54,23 +54,11 @@ def rank_guess_errors(store: DataFrame, similar: DataFrame, ring: KeyRing) -> Da
     )
     # A known number has no key_id, so it sorts before the codes of its position.
     guessed = scan(line, ["position", "key_id", "code"], {"guess": highest("number")})
-    errors = (
-        ring.decode(guessed.where("key_id IS NOT NULL AND guess IS NOT NULL"))
-        .groupBy("key_id", F.expr("abs(guess - value) AS error"))
-        .agg(
-            F.expr("sum(cnt) AS cnt"),
-            F.expr("sum(IF(abs(guess - value) <= 0.01D + 0.1D * abs(value), cnt, 0)) AS close_rows"),
-        )
-    )
-    return (
-        with_median_flag(errors, "error", ["key_id"])
-        .groupBy("key_id")
-        .agg(
-            F.expr("sum(cnt) AS row_count"),
-            F.expr("sum(close_rows) AS close_rows"),
-            F.expr("max(IF(is_median, error, NULL)) AS median_error"),
-        )
+    errors = ring.decode(guessed.where("key_id IS NOT NULL AND guess IS NOT NULL")).selectExpr(
+        "key_id", "cnt", "abs(guess - value) AS error", "error <= 0.01D + 0.1D * abs(value) AS is_close"
     )
+    found = medians(errors, "error", "cnt", ["key_id"], {"close_rows": total("IF(is_close, cnt, 0)")})
+    return found.selectExpr("key_id", "row_count", "close_rows", "median AS median_error")
 
 
 def estimate_from_labels(store: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,11 +1,20 @@
-"""The distinct numbers of a column, with their row counts and ranks."""
+"""Distinct numbers with their row counts, their ranks, and exact medians."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderkey.operators.scans import ROW_COUNT, scan
+from ladderkey.operators.joins import join_sized
+from ladderkey.operators.scans import Fold, number_rows, scan, total
+from ladderkey.workspace import Sized, materialize, materialize_sized
+
+# The histogram that narrows down a median has this many bins between a number and e times that number.
+BINS_PER_E = 512
+
+_SAME_BIN = ("_group", "_bin")
 
 
 def count_by(rows: DataFrame, *columns: str) -> DataFrame:
@@ -19,4 +28,27 @@ def count_by(rows: DataFrame, *columns: str) -> DataFrame:
 
 def rank_values(counts: DataFrame) -> DataFrame:
     """Add ``id``, the gapless rank from 0, to a table that is unique in ``value``."""
-    return scan(counts, ["value"], {"id": ROW_COUNT})
+    return number_rows(counts, ["value"], "id")
+
+
+def medians(rows: DataFrame, x: str, weight: str, by: Sequence[str], others: Mapping[str, Fold]) -> DataFrame:
+    """Per group of ``m`` rows, ``row_count``, ``median`` (the ``ceil(m/2)``-th least ``x``) and the folds ``others``.
+
+    A row stands for ``weight`` rows. A histogram tells which bin holds the median, and only that bin is sorted.
+    """
+    rows = materialize(rows).selectExpr(
+        "*", f"struct({', '.join(by)}) AS _group", f"floor(signum({x}) * log1p(abs({x})) * {BINS_PER_E}) AS _bin"
+    )
+    folds = {"row_count": total(weight), **others}
+    bins = rows.groupBy(*_SAME_BIN).agg(*[F.expr(f"{fold.sql} AS _{name}") for name, fold in folds.items()])
+    bins, bin_count = materialize_sized(bins)
+    merged = {name: Fold(fold.function, f"_{name}") for name, fold in folds.items()}
+    bins = scan(bins, ["_bin"], {"_below": total("_row_count")}, merged, ["_group"], bin_count)
+    bins = bins.withColumn("_place", F.expr("(row_count + 1) div 2 - _below"))
+    wanted = Sized(bins.where("_place BETWEEN 1 AND _row_count"), bin_count)
+
+    near = join_sized(rows.selectExpr(*_SAME_BIN, x, f"{weight} AS _weight"), wanted, _SAME_BIN)
+    near = near.groupBy("_group", "_place", *folds, F.expr(f"{x} AS median")).agg(F.expr("sum(_weight) AS _weight"))
+    near, near_count = materialize_sized(near)
+    near = scan(near, ["median"], {"_below": total("_weight")}, by=["_group"], group_rows=near_count)
+    return near.where("_place - _below BETWEEN 1 AND _weight").select("_group.*", "median", *folds)

@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.functions.numbers import quoted
-from ladderkey.workspace import checkpoint_measured
+from ladderkey.operators.joins import is_small, stacked
+from ladderkey.workspace import checkpoint_measured, materialize_sized
 
 # A group proven to have no more rows than this is left to an ordinary window.
 WINDOW_ROWS = 250_000
 
+# The one window partition of a table that has a row per slice.
+_ALL_SLICES = ("_slice >= 0",)
+
 
 class Fold(NamedTuple):
     """An aggregate whose results on parts of a group can be merged."""
@@ -21,6 +25,10 @@ class Fold(NamedTuple):
     function: str
     argument: str
 
+    @property
+    def sql(self) -> str:
+        return f"{self.function}({self.argument})"
+
     def merged(self, *parts: str) -> str:
         """SQL that combines partial results, any of which may be null."""
         if self.function == "sum":
@@ -82,20 +90,60 @@ def scan(
     part = ["_slice", *by]
     if measured["slices"] == 1:
         return within(sliced.coalesce(1), part).drop("_slice")
-    same_part = F.expr(" AND ".join(f"{name} <=> _beyond_{name}" for name in part))
     merged = [f"{fold.merged(name, f'_beyond_{name}')} AS {name}" for name, fold in {**before, **overall}.items()]
     return (
         within(sliced.repartitionById(measured["slices"], "_slice"), part)
-        .join(F.broadcast(_beyond_slice(sliced, before, overall, by)), same_part, "left")
+        .join(F.broadcast(_beyond_slice(sliced, before, overall, by)), _is_same(part), "left")
         .selectExpr(*map(quoted, rows.columns), *merged)
     )
 
 
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``, each row's position from 0 in its group; ``scan`` with ``ROW_COUNT``, at one shuffle less.
+
+    Rows can be counted off as they leave the sort, so no window is needed, only a shift per slice and group.
+    """
+    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    counted = ordered.selectExpr("*", "spark_partition_id() AS _slice", f"monotonically_increasing_id() AS {name}")
+    counted, measured = checkpoint_measured(counted, last_slice="max(_slice)")
+    if not by and not measured["last_slice"]:
+        return counted.drop("_slice")
+    part = ["_slice", *by]
+    parts = counted.groupBy(*part).agg(F.expr("count(*) AS _rows"), F.expr(f"min({name}) AS _first"))
+    earlier = _over(total("_rows"), by or _ALL_SLICES, ["_slice"])
+    shifts = materialize_sized(parts.selectExpr(*_as_beyond(part), f"coalesce({earlier}, 0) - _first AS _shift"))
+    if not is_small(shifts):
+        return scan(counted.drop("_slice", name), order, {name: ROW_COUNT}, by=by)
+    shifted = counted.join(F.broadcast(shifts.frame), _is_same(part), "left")
+    return shifted.selectExpr(*map(quoted, rows.columns), f"{name} + _shift AS {name}")
+
+
+def weight_in_ranges(points: DataFrame, ranges: DataFrame, by: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """For each closed range, the ``weight`` of the points of its group inside it, without pairing the two.
+
+    ``points`` has ``by``, ``x`` and ``weight``; ``ranges`` has ``by``, ``ids`` and ``low <= high``. Both
+    ends of every range are sorted in among the points, and the answer is the difference of the running
+    weight at the two, so the cost does not depend on how wide the ranges are or how they overlap.
+    """
+    ends = ranges.selectExpr(*by, *ids, "stack(2, low, -1, high, 1) AS (x, side)")
+    line = stacked(points.selectExpr(*by, "x", "weight", "0 AS side"), ends)
+    scanned = scan(line, [*by, "x", "side", *ids], {"passed": total("weight")})
+    return scanned.where("side != 0").groupBy(*by, *ids).agg(F.expr("sum(side * passed) AS weight"))
+
+
+def _as_beyond(part: Sequence[str]) -> list[str]:
+    return [f"{name} AS _beyond_{name}" for name in part]
+
+
+def _is_same(part: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} <=> _beyond_{name}" for name in part))
+
+
 def _over(fold: Fold, by: Sequence[str], order: Sequence[str] = ()) -> str:
     """SQL for ``fold`` over a window partition: all of it or, given an order, the rows before the current one."""
     partition = f"PARTITION BY {', '.join(by)}" if by else ""
     frame = f"ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING" if order else ""
-    return f"{fold.function}({fold.argument}) OVER ({partition} {frame})"
+    return f"{fold.sql} OVER ({partition} {frame})"
 
 
 def _beyond_slice(
@@ -103,9 +151,9 @@ def _beyond_slice(
 ) -> DataFrame:
     """For each slice of a group that has several, what the earlier slices or all other slices contribute."""
     parts = sliced.groupBy("_slice", *by).agg(
-        *[F.expr(f"{fold.function}({fold.argument}) AS {name}") for name, fold in {**before, **overall}.items()]
+        *[F.expr(f"{fold.sql} AS {name}") for name, fold in {**before, **overall}.items()]
     )
-    group = list(by) or ["_slice >= 0"]
+    group = by or _ALL_SLICES
     earlier = {name: _over(Fold(fold.function, name), group, ["_slice"]) for name, fold in before.items()}
     others = {
         name: _over(Fold(fold.function, name), group) + (f" - coalesce({name}, 0)" if fold.function == "sum" else "")
@@ -113,28 +161,6 @@ def _beyond_slice(
     }
     return parts.selectExpr(
         f"{_over(ROW_COUNT, group)} AS _beyond_slices",
-        *[f"{name} AS _beyond_{name}" for name in ["_slice", *by]],
+        *_as_beyond(["_slice", *by]),
         *[f"{sql} AS _beyond_{name}" for name, sql in {**earlier, **others}.items()],
     ).where("_beyond_slices > 1")
-
-
-def weight_in_ranges(points: DataFrame, ranges: DataFrame, by: Sequence[str], ids: Sequence[str]) -> DataFrame:
-    """For each closed range, the ``weight`` of the points of its group inside it, without pairing the two.
-
-    ``points`` has ``by``, ``x`` and ``weight``; ``ranges`` has ``by``, ``ids`` and ``low <= high``. Both
-    ends of every range are sorted in among the points, and the answer is the difference of the running
-    weight at the two, so the cost does not depend on how wide the ranges are or how they overlap.
-    """
-    ends = ranges.selectExpr(*by, *ids, "stack(2, low, -1, high, 1) AS (x, side)")
-    line = points.selectExpr(*by, "x", "weight", "0 AS side").unionByName(ends, allowMissingColumns=True)
-    scanned = scan(line, [*by, "x", "side", *ids], {"passed": total("weight")})
-    return scanned.where("side != 0").groupBy(*by, *ids).agg(F.expr("sum(side * passed) AS weight"))
-
-
-def with_median_flag(counts: DataFrame, x: str, by: Sequence[str]) -> DataFrame:
-    """Add ``is_median``: true for the one distinct ``x`` that holds the ``ceil(m/2)``-th of a group's ``m`` rows."""
-    scanned = scan(counts, [x], {"_below": total("cnt")}, {"_all": total("cnt")}, by)
-    middle = "(_all + 1) div 2"
-    return scanned.withColumn("is_median", F.expr(f"_below < {middle} AND {middle} <= _below + cnt")).drop(
-        "_below", "_all"
-    )

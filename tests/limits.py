@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ladderkey import workspace
-from ladderkey.operators import curve, intervals, isotonic, joins, key_ring, scans, splitting
+from ladderkey.operators import curve, intervals, isotonic, joins, key_audits, key_ring, ranking, scans, splitting
 
 LIMITS = {
     curve: {"BLOCK_POINTS": 97},
@@ -17,6 +17,8 @@ LIMITS = {
     isotonic: {"CHUNK_ROWS": 37, "MAX_PARTS": 8},
     intervals: {"IN_MEMORY_ENDS": 0, "CROWDED": 8, "FINE_DIVISION_ENDS": 400},
     joins: {"BROADCAST_ROWS": 0, "INLINE_ROWS": 1, "HOT_KEY_SAMPLE": 1.0},
+    key_audits: {"FLATNESS_BINS": 4},
+    ranking: {"BINS_PER_E": 1},
     key_ring: {"FETCHED_BUCKETS": 0},
     scans: {"WINDOW_ROWS": 0},
     workspace: {"ONE_TASK_ROWS": 0},

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderkey.errors import NoSharedFolder
-from ladderkey.operators import intervals
+from ladderkey.operators import intervals, joins
 from ladderkey.operators.intervals import IntervalIndex
 from ladderkey.operators.joins import join_sized
-from ladderkey.operators.scans import ROW_COUNT, highest, lowest, scan, total, weight_in_ranges
+from ladderkey.operators.scans import ROW_COUNT, highest, lowest, number_rows, scan, total, weight_in_ranges
 from ladderkey.workspace import Sized, shared_folder
 from tests.comparing import tuples
 
@@ -71,6 +71,14 @@ def test_the_scan_matches_a_loop(spark, either_plan):
     assert tuples(scanned, "no", *before, *overall) == [expected(group, no) for group, no, _ in rows]
 
 
+def test_rows_are_numbered_across_slices(spark, large_data_plans, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    rows = spark.range(900).selectExpr("nullif(least(id % 9, 2), 0) AS g", "hash(id) AS x")
+    for by, partition in ((["g"], "g"), ([], "x IS NULL")):
+        windowed = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {partition} ORDER BY x) - 1")
+        assert tuples(number_rows(rows, ["x"], "place", by)) == tuples(windowed)
+
+
 def test_the_scan_divides_a_hot_group_among_tasks(spark, large_data_plans):
     rows = spark.range(8000).selectExpr("IF(id % 10 = 0, id, 0) AS g", "id % 2 AS x", "id")
     assert largest_share(scan(rows, ["x", "id"], {"place": ROW_COUNT}, by=["g"])) < 0.2
