@@ -13,6 +13,7 @@ from ladderkey.workspace import Sized, materialize_measured, materialize_sized
 
 # Lookup rows are a handful of numbers each, so this many stay near 100 MB.
 BROADCAST_ROWS = 1_000_000
+HASHED_ROWS_PER_TASK = 500_000
 # Up to this many rows are cheaper to search as a literal than to broadcast.
 INLINE_ROWS = 8
 HOT_KEY_SAMPLE = 0.001
@@ -51,8 +52,12 @@ def join_sized(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inn
     """
     lookup = broadcast_if_small(table)
     if not is_small(table) and not rows.isStreaming:
-        rows, lookup = _salt_hot_keys(rows, lookup, on)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows, lookup = _salt_hot_keys(rows, lookup, on, partitions)
         on = [*on, "_salt"]
+        # Where one partition of the table fits in memory, the many rows need not be sorted.
+        if table.rows <= HASHED_ROWS_PER_TASK * partitions:
+            lookup = lookup.hint("shuffle_hash")
     renamed = {name: f"_other_{name}" for name in on}
     condition = " AND ".join([*(f"{name} = {other}" for name, other in renamed.items()), f"({where})"])
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop("_salt", *renamed.values())
@@ -68,14 +73,15 @@ def stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salt_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], partitions: int
+) -> tuple[DataFrame, DataFrame]:
     """Spread each key that would fill several shuffle partitions over that many, copying its lookup rows.
 
     There are fewer such keys than partitions, which bounds the broadcast. The sample only steers the
     balance. The salt comes from the input partition, so exact copies spread too and a retried task
     sends its rows to the same place.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows, table = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, table))
     sample = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key_hash").count()
     sample, measured = materialize_measured(sample, total="coalesce(sum(count), 1)")

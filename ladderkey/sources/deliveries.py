@@ -3,7 +3,7 @@
 Only the first line of a file is a header, and a file whose header is not the expected one, ignoring ASCII
 case, is refused whole. Blank lines are skipped. Fields may stand in double quotes, inside which a
 backslash escapes a quote; missing and empty fields are null, and extra ones are ignored. A line is
-accepted if its value field is a finite number. No line fails a job.
+accepted if its value field is a finite number. Other lines are set aside and do not stop a job.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from ladderkey.workspace import Sized, materialize_sized
 
 logger = logging.getLogger(__name__)
 
-# By default the parser gives up on a line of more than 20,480 fields.
-_READ_OPTIONS = {"maxColumns": str(1 << 20)}
+# The parser gives up on a line of more fields than this. Its default is 20,480; far more would slow every file.
+_READ_OPTIONS = {"maxColumns": "120000"}
 # By default the writer trims text fields.
 WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
