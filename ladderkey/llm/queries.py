@@ -6,18 +6,50 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ladderkey.llm.decontamination import find_benchmark_items
+from ladderkey.llm.frames import utf8
+from ladderkey.llm.mixing import mix_sources, repeating_weights
+from ladderkey.llm.near_duplicates import group_near_duplicates
 from ladderkey.llm.passages import remove_repeated_passages
+from ladderkey.llm.sharding import assign_shards
 from ladderkey.llm.suffixes import remove_repeated_bytes
+from ladderkey.llm.token_files import read_token_files, write_token_files
+from ladderkey.llm.toxicity import fit_toxicity, score_toxicity
+from ladderkey.workspace import run_folder
+
+SOURCE_WEIGHTS = 3, 1, 2
+MIX_BUDGET = 1.5
+MAX_COPIES = 2
+SHARDS = 16
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of each document when the sources, weighing 3, 1, 2 in turn, share 150% of all words."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    mixed = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MAX_COPIES)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place, length and checksum of each document's token ids, as read back from range-coded files.
+
+    The vocabulary is taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    folder, tokenizer = run_folder(spark, "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_files(_texts(spark, data_dir), folder, tokenizer, END_ID)
+    return read_token_files(spark, folder, with_ids=False)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +58,38 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of a document and a benchmark item that it holds with at most a fifth of the words edited."""
+    return find_benchmark_items(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked that share 80% of their four-word shingles."""
+    grouped = group_near_duplicates(_texts(spark, data_dir), shingle_words=4, threshold=0.8)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of the quarter marked ``held_out``."""
+    docs, held_out = _texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice in the corpus."""
     cut = remove_repeated_bytes(_texts(spark, data_dir), length=400)
     digests = "bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
     return cut.selectExpr("doc_id", "n_bytes", "n_removed", *digests)
+
+
+def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of 16 shards whose row counts are at most one apart."""
+    size, checksum = F.octet_length(utf8("text")).cast("long") + 1, F.crc32(utf8("text"))
+    digests = _texts(spark, data_dir).select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
+    placement = "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return assign_shards(digests, SHARDS).selectExpr("doc_id", "size", "text_crc32", *placement)
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
