@@ -7,7 +7,6 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from ladderkey.llm import arrays
 from ladderkey.llm.arrays import Ragged
@@ -25,7 +24,7 @@ def banding(threshold: float) -> tuple[int, int]:
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """The ascending distinct hashes of every ``width`` consecutive words, or of all words if there are fewer."""
-    words = arrays.word_hashes(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
+    words = arrays.word_hashes(pa.array([text.lower() for text in texts.to_pylist()], pa.large_binary()))
     lacking = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
     words = Ragged(np.insert(words.values, words.offsets[1:].repeat(lacking), 0), words.offsets + arrays.offsets_of(lacking))
     starts = arrays.window_starts(words, width)

@@ -44,6 +44,7 @@ def borderline_rows():
 
 def test_groups_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "STAR_GROWTH", 8)
+    monkeypatch.setattr(near_duplicates, "CHUNK_BYTES", 5000)
     rows = overlapping_rows() + borderline_rows()
     found = near_duplicates.group_near_duplicates(documents(spark, rows), shingle_words=4).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found) == Counter(brute_force(rows, 4))
@@ -68,7 +69,7 @@ def test_densified_bins_agree_as_often_as_the_sets_overlap(size):
         return " ".join(f"{pair}-{number}" for number in range(first, first + size))
 
     texts = pa.array([text(pair, first) for pair in range(40) for first in (0, size // 3)])
-    signatures = minhash.signatures(minhash.shingle_sets(texts, 1), 256)
+    signatures = minhash.signatures(minhash.shingle_sets(texts.cast(pa.binary()), 1), 256)
     assert signatures.all()
     assert np.mean(signatures[0::2] == signatures[1::2]) == pytest.approx(0.5, abs=0.03)
 
