@@ -3,7 +3,7 @@
 Four predictors share the coder's range: the id that last followed the previous two ids (order 2), the id that last
 followed the previous one (order 1), the frequencies of the block so far (order 0), and an even spread over the
 vocabulary. Their mixing weights are learned within the block, apart for each *situation*: which of the two contexts
-have been seen, and whether they agree. An id is coded in the share of the highest order that offers it.
+have been seen lately. An id is coded in the share of the highest order that offers it.
 
 Every block starts from nothing, so any block can be decoded alone. That also lets the blocks of a file advance
 side by side, as the lanes of NumPy arrays. What is coded depends on integer arithmetic only.
@@ -21,9 +21,10 @@ BLOCK_IDS = 4096
 ID_BITS = 20
 
 ORDER_2, ORDER_1, ORDER_0, UNSEEN = range(4)
-_SITUATIONS = 8
+_SITUATIONS = 4
 # Frequencies and weights are renewed after so many ids, and then whenever the count has doubled.
 _FIRST_RENEWAL = 16
+_STEPS_IN_CACHE = 32
 
 _PROBABILITY_BITS = 26
 _WORD_BITS = 32
@@ -31,7 +32,7 @@ _LEAST_RANGE = 1 << 30
 _WORD_MASK = (1 << _WORD_BITS) - 1
 # Odd multipliers that hash a context; its top bits pick a slot, and the next ones tell it from others there.
 _HASHERS = np.uint32(0x85EBCA6B), np.uint32(0x9E3779B1)
-_SLOT_BITS = 32 - ID_BITS
+_SLOT_BITS = 10
 
 
 class _Model:
@@ -39,11 +40,11 @@ class _Model:
 
     def __init__(self, lanes: int, vocabulary: int):
         self.lanes, self.vocabulary = lanes, vocabulary
-        self._contexts = np.zeros((2, lanes), np.uint32)
+        self._contexts = np.zeros(2 * lanes, np.uint32)
         self._successors = np.full(2 * lanes << _SLOT_BITS, (1 << ID_BITS) - 1, np.uint32)
-        self._tables = np.arange(2 * lanes).reshape(2, lanes) << _SLOT_BITS
+        self._tables = np.arange(2 * lanes) << _SLOT_BITS
         self._first_cells = np.arange(lanes) * _SITUATIONS * 4
-        self._wins = np.ones(lanes * _SITUATIONS * 4, np.int64)
+        self._wins = np.ones(lanes * _SITUATIONS * 4, np.int16)
 
     def renew(self, history: np.ndarray) -> None:
         """Fix order 0 and the weights for the next stretch, from the ids so far (one row per lane).
@@ -61,25 +62,29 @@ class _Model:
         self.below = firsts - self.ids.owners * seen
 
         steps = np.array([1, 1, max(seen, 1), self.vocabulary])
-        wins = self._wins.reshape(-1, 4)
+        wins = self._wins.reshape(-1, 4).astype(np.int64)
         unit = 1 + wins * ((1 << _PROBABILITY_BITS) - steps.sum()) // (wins.sum(axis=1, keepdims=True) * steps)
-        self.unit, self.base = unit.ravel(), (np.cumsum(unit * steps, axis=1) - unit * steps).ravel()
+        base = np.cumsum(unit * steps, axis=1) - unit * steps
+        self.unit, self.base = unit.ravel().astype(np.uint32), base.ravel().astype(np.uint32)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """The guesses of orders 2 and 1, beyond the vocabulary if there is none, and each situation's first cell."""
-        self._slots = (self._contexts >> ID_BITS) + self._tables
+        self._slots = (self._contexts >> (32 - _SLOT_BITS)).astype(np.intp)
+        self._slots += self._tables
         self._checks = self._contexts >> (ID_BITS - _SLOT_BITS) << ID_BITS
-        guesses = self._successors.take(self._slots) ^ self._checks
+        guesses = (self._successors[self._slots] ^ self._checks).reshape(2, -1)
         known = (guesses < self.vocabulary).view(np.uint8)
-        agreed = (guesses[0] == guesses[1]).view(np.uint8)
-        return guesses, self._first_cells + (4 * known[0] + 8 * known[1] + 16 * agreed)
+        return guesses, self._first_cells + 4 * (known[ORDER_2] + known[ORDER_2] + known[ORDER_1])
 
     def learn(self, ids: np.ndarray, cells: np.ndarray) -> None:
         """Note the ids that came, and the cells in which they were coded."""
-        self._successors[self._slots] = self._checks | ids
+        self._checks[: self.lanes] |= ids
+        self._checks[self.lanes :] |= ids
+        self._successors[self._slots] = self._checks
         self._wins[cells] += 1
-        self._contexts[0] = (self._contexts[1] + ids) * _HASHERS[0]
-        self._contexts[1] = ids * _HASHERS[1]
+        last_two, last = self._contexts[: self.lanes], self._contexts[self.lanes :]
+        np.multiply(last + ids, _HASHERS[0], out=last_two)
+        np.multiply(ids, _HASHERS[1], out=last)
 
 
 def encode(ids: np.ndarray, vocabulary: int) -> Ragged:
@@ -94,20 +99,17 @@ def encode(ids: np.ndarray, vocabulary: int) -> Ragged:
 
     for stretch in _stretches(steps):
         model.renew(blocks[:, : stretch.start])
-        for coming, frequency in zip(blocks[:, stretch].T.copy(), _frequencies(model, blocks[:, stretch])):
-            guesses, first_cells = model.predict()
-            unseen = frequency == 0
-            past_order_2 = coming != guesses[ORDER_2]
+        for coming, fallback, start, further in _fallbacks(model, blocks[:, stretch]):
+            guesses, cells = model.predict()
+            past_order_2 = (coming != guesses[ORDER_2]).astype(np.uint32)
             past_order_1 = past_order_2 & (coming != guesses[ORDER_1])
-            predictor = past_order_2.view(np.uint8) + past_order_1 + (past_order_1 & unseen)
-            start = ((frequency >> 16) + coming * unseen) * past_order_1
-            count = np.maximum((frequency & 0xFFFF) * past_order_1, 1)
-            cells = first_cells + predictor
+            cells += past_order_2 + past_order_1 * fallback
             model.learn(coming, cells)
 
-            scale, unit = width >> _PROBABILITY_BITS, model.unit.take(cells)
-            low += scale * (model.base.take(cells) + unit * start)
-            width = scale * unit * count
+            scale, unit = width >> _PROBABILITY_BITS, model.unit[cells]
+            unit_if_past = unit * past_order_1
+            low += scale * (model.base[cells] + unit_if_past * start)
+            width = scale * (unit + unit_if_past * further)
             (narrow,) = (width < _LEAST_RANGE).nonzero()
             sums[place[narrow]] = low[narrow]
             low[narrow] = 0
@@ -129,28 +131,30 @@ def decode(words: Ragged, count: int, vocabulary: int) -> np.ndarray:
 
     for stretch in _stretches(steps):
         model.renew(blocks[:, : stretch.start])
-        # For each step of order 0: its id, the count below that id and its own. Entry 0 serves the other predictors.
+        # For each step of order 0: its id, and the packed interval of that id. Entry 0 serves the other predictors.
         by_step = np.append(1, np.repeat(model.ids.values.astype(np.int64) << 32 | _packed(model), model.counts))
-        first_steps = 1 + np.arange(lanes) * stretch.start
+        first_steps = (1 + np.arange(lanes) * stretch.start).astype(np.uint32)
+        later_bases = [model.base[predictor:] for predictor in (ORDER_1, ORDER_0, UNSEEN)]
         decoded = np.empty((stretch.stop - stretch.start, lanes), np.uint32)
         for coming in decoded:
-            guesses, first_cells = model.predict()
+            guesses, cells = model.predict()
             scale = width >> _PROBABILITY_BITS
             # Dividing doubles is several times faster than dividing longs, and is at most one too high here.
-            target = (code / scale + 0.001).astype(np.int64)
+            target = (code / scale + 0.001).astype(np.uint32)
             target -= target * scale > code
-            past = [target >= model.base[later:].take(first_cells) for later in (ORDER_1, ORDER_0, UNSEEN)]
-            cells = first_cells + (past[ORDER_2].view(np.uint8) + past[ORDER_1] + past[ORDER_0])
-            base, unit = model.base.take(cells), model.unit.take(cells)
-            step = ((target - base) / unit).astype(np.int64)
-            entry = by_step.take((first_steps + step) * (past[ORDER_1] ^ past[ORDER_0]))
-            unseen_id = step * past[ORDER_0]
-            guess = guesses[ORDER_2] * ~past[ORDER_2] + guesses[ORDER_1] * (past[ORDER_2] ^ past[ORDER_1])
-            coming[:] = (entry >> 32) + unseen_id + guess
+            past = [(target >= base[cells]).astype(np.uint32) for base in later_bases]
+            cells += past[ORDER_2] + past[ORDER_1] + past[ORDER_0]
+            base, unit = model.base[cells], model.unit[cells]
+            step = (target - base) // unit
+            entry = by_step.take((first_steps + step) * (past[ORDER_1] - past[ORDER_0]))
+            interval, unseen_id = entry.astype(np.uint32), step * past[ORDER_0]
+            guess = guesses[ORDER_2] * (1 - past[ORDER_2]) + guesses[ORDER_1] * (past[ORDER_2] - past[ORDER_1])
+            coming[:] = entry >> 32
+            coming += unseen_id + guess
             model.learn(coming, cells)
 
-            code -= scale * (base + unit * ((entry >> 16 & 0xFFFF) + unseen_id))
-            width = scale * unit * (entry & 0xFFFF)
+            code -= scale * (base + unit * ((interval >> 16) + unseen_id))
+            width = scale * (unit * (interval & 0xFFFF))
             (narrow,) = (width < _LEAST_RANGE).nonzero()
             code[narrow] = code[narrow] << _WORD_BITS | words.values[place[narrow]]
             place[narrow] += 1
@@ -171,15 +175,21 @@ def _packed(model: _Model) -> np.ndarray:
     return (model.below << 16 | model.counts).astype(np.uint32)
 
 
-def _frequencies(model: _Model, coming: np.ndarray) -> np.ndarray:
-    """Step by step, the packed order-0 interval of each coming id; 0 for one that its lane has not counted."""
+def _fallbacks(model: _Model, coming: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Step by step, the coming ids and how each is coded if no guess is right.
+
+    That is how many predictors after order 1 its own comes, its first step there, and how many further steps it has.
+    """
     by_id, packed, found = np.zeros(model.vocabulary, np.uint32), _packed(model), np.empty(coming.shape, np.uint32)
     counted, offsets = model.ids.values.astype(np.intp), model.ids.offsets.tolist()
     for lane, own in enumerate(map(slice, offsets, offsets[1:])):
         by_id[counted[own]] = packed[own]
         found[lane] = by_id.take(coming[lane])
         by_id[counted[own]] = 0
-    return found.T.copy()
+    for first in range(0, coming.shape[1], _STEPS_IN_CACHE):
+        ids, interval = (lanes[:, first : first + _STEPS_IN_CACHE].copy().T.copy() for lanes in (coming, found))
+        unseen = (interval == 0).astype(np.uint32)
+        yield from zip(ids, 1 + unseen, (interval >> 16) + ids * unseen, (interval & 0xFFFF) + unseen - 1)
 
 
 def _carried(sums: np.ndarray) -> np.ndarray:

@@ -13,7 +13,6 @@ Every task attempt writes files of new names, and only the attempt that Spark co
 
 from __future__ import annotations
 
-import os
 import struct
 import uuid
 import zlib
@@ -37,7 +36,7 @@ from ladderkey.operators.scans import ROW_COUNT, scan, total
 
 # A task remembers the words it has tokenized, so it gets much text unless that would leave cores idle.
 TASK_TEXT_BYTES = 2 << 20, 48 << 20
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 6 << 20
 # A file is closed after the chunk that brings it to this many ids.
 FILE_IDS = 4_000_000
 
@@ -145,8 +144,6 @@ def _file_contents(batches: Iterable[pa.RecordBatch], definition: str, end_id: i
         parts.clear()
         return pa.concat_arrays(doc_ids), Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
-    # Spark gives a task one core, so the library must not start a thread for each core of the machine.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, held = TaskTokenizer(definition), []
     for chunk in chunks(batches, CHUNK_BYTES):
         ids = tokenizer.encode(chunk["text"])

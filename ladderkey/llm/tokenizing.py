@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from itertools import batched, chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from ladderkey.llm.arrays import NOT_SPACE, Ragged, offsets_of, ranges, text_bytes
 
 REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 200
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
 
 class TaskTokenizer:
@@ -29,6 +30,8 @@ class TaskTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        if self._by_word:
+            self._spelling = {ord(character): self._split(character)[0] for character in f" {_LATIN_LETTERS}"}
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -36,12 +39,15 @@ class TaskTokenizer:
         has_added_token = self._added_tokens and pc.any(pc.match_substring_regex(texts, self._added_tokens)).as_py()
         if self._by_word and not has_added_token and _is_utf8(texts):
             return self._encode_by_word(text_bytes(texts))
-        encoded = [self._ask([text.decode(errors="replace")]) for text in texts.to_pylist()]
+        encoded = [self._encode_whole(text.decode(errors="replace")) for text in texts.to_pylist()]
         return Ragged(np.concatenate(encoded), offsets_of([len(ids) for ids in encoded]))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
+    def _encode_whole(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def _encode_by_word(self, texts: Ragged) -> Ragged:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
@@ -56,15 +62,23 @@ class TaskTokenizer:
         return Ragged(ids, offsets_of(counts)[np.searchsorted(cuts, texts.offsets)])
 
     def _learn(self, words: pa.Array) -> None:
-        """Encode new words, many to a call; the bytes that the tokens stand for tell where each word ends."""
-        ids = self._ask(list(batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)), is_pretokenized=True)
+        """Encode new words; the bytes that the tokens stand for tell where each word ends."""
+        tokenize = self._tokenizer.model.tokenize
+        ids = np.array([token.id for part in self._parts(words) for token in tokenize(part)], np.uint32)
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), np.cumsum(pc.binary_length(words).to_numpy()))
         self._ids = Ragged(np.append(self._ids.values, ids), np.append(self._ids.offsets, len(self._ids.values) + ends))
 
-    def _ask(self, inputs: list, is_pretokenized: bool = False) -> np.ndarray:
-        options = {"is_pretokenized": is_pretokenized, "add_special_tokens": False}
-        encoded = (self._tokenizer.encode_batch_fast([one], **options)[0].ids for one in inputs)
-        return np.fromiter(chain.from_iterable(encoded), np.uint32)
+    def _parts(self, words: pa.Array) -> Iterator[str]:
+        """What the pre-tokenizer makes of these words. It is slow, and only respells a word of letters."""
+        only_letters = pc.match_substring_regex(words, f"^ ?[{_LATIN_LETTERS}]+$")
+        for word, is_plain in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in (words, only_letters))):
+            if is_plain:
+                yield word.translate(self._spelling)
+            else:
+                yield from self._split(word)
+
+    def _split(self, text: str) -> list[str]:
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
 def _never_merges_words(tokenizer: Tokenizer) -> bool:
@@ -82,15 +96,19 @@ def _never_merges_words(tokenizer: Tokenizer) -> bool:
 
 
 def _word_cuts(texts: Ragged) -> np.ndarray:
-    """The ends of the texts, and each place where a Latin letter is followed by ASCII other than a letter."""
+    """The ends of the texts, and places at which the pre-tokenizer splits whatever lies further off."""
     data = texts.values
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    ends_word = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    # Two-byte characters from U+00C0 on are not all letters, but none is white space.
-    (wide,) = (data[:-2] - np.uint8(0xC3) <= 0xDF - 0xC3).nonzero()
-    ends_word[wide + 1] = ~NOT_SPACE[data[wide + 2]]
+    is_newline = data == ord("\n")
+    ends_visible = (data > ord(" ")) & (data < 0x7F)
+    starts_visible = ends_visible.copy()
+    # No character of two bytes from U+00C0 on is white space.
+    ends_visible[1:] |= data[:-1] - np.uint8(0xC3) <= 0xDF - 0xC3
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_word
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[1:-1] |= ends_visible[:-1] & (is_newline[1:] | (data[1:] == ord(" ")))
+    is_cut[2:-1] |= ends_visible[:-2] & is_newline[1:-1] & starts_visible[2:]
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
 
