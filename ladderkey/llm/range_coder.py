@@ -30,8 +30,8 @@ _PROBABILITY_BITS = 26
 _WORD_BITS = 32
 _LEAST_RANGE = 1 << 30
 _WORD_MASK = (1 << _WORD_BITS) - 1
-# Odd multipliers that hash a context; its top bits pick a slot, and the next ones tell it from others there.
-_HASHERS = np.uint32(0x85EBCA6B), np.uint32(0x9E3779B1)
+# An odd multiplier hashes a context; the top bits pick a slot, and the next ones tell it from others there.
+_HASHER = np.uint32(0x9E3779B1)
 _SLOT_BITS = 10
 
 
@@ -83,8 +83,8 @@ class _Model:
         self._successors[self._slots] = self._checks
         self._wins[cells] += 1
         last_two, last = self._contexts[: self.lanes], self._contexts[self.lanes :]
-        np.multiply(last + ids, _HASHERS[0], out=last_two)
-        np.multiply(ids, _HASHERS[1], out=last)
+        np.multiply((last >> 15 ^ last) + ids, _HASHER, out=last_two)
+        np.multiply(ids, _HASHER, out=last)
 
 
 def encode(ids: np.ndarray, vocabulary: int) -> Ragged:
