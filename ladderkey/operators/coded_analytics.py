@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.operators.codec import Key
-from ladderkey.operators.joins import join_sized, look_up, stacked
+from ladderkey.operators.joins import broadcast_if_small, join_sized, look_up, stacked
 from ladderkey.operators.key_ring import KeyRing, under_each, uses_one_of, with_extent
 from ladderkey.operators.ranking import medians
 from ladderkey.operators.scans import highest, lowest
-from ladderkey.workspace import materialize_sized
+from ladderkey.workspace import Sized, materialize_sized
 
 
 def top_per_account(store: DataFrame, ring: KeyRing, places: int) -> DataFrame:
@@ -47,7 +47,7 @@ def band_histogram(store: DataFrame, ring: KeyRing, cuts: Sequence[float]) -> Da
     band = " + ".join(["0", *(f"int(code >= limits[{position}])" for position in range(len(cuts)))])
     return (
         ring.readable(store)
-        .join(F.broadcast(limits_per_key), "key_id")
+        .join(broadcast_if_small(Sized(limits_per_key, len(ring.monotone) * len(cuts))), "key_id")
         .groupBy(F.expr("trunc(date(stored_at), 'month') AS month_start"), F.expr(f"{band} AS band"))
         .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT account_id) AS account_count"))
     )

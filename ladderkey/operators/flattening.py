@@ -7,6 +7,7 @@ last width fits. The resulting bounds need not rise. New keys should be monotone
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 import numpy as np
@@ -14,15 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderkey.errors import BrokenKey, UnusableInput
+from ladderkey.errors import BrokenKey
 from ladderkey.functions.formulas import quadratic
 from ladderkey.functions.numbers import is_finite
 from ladderkey.operators.codec import Key
 from ladderkey.operators.scaling import DEFAULT_THRESHOLD, scale_buckets
 from ladderkey.workspace import Sized, materialize, materialize_measured
 
-# Every bucket lists all earlier ones, so a compat key of this many buckets already fills 100 TB.
-MAX_COMPAT_BUCKETS = 1_000_000
+logger = logging.getLogger(__name__)
+
+# Every bucket lists all others, so the file of a compat key with this many buckets already takes about 20 GB.
+MANY_COMPAT_BUCKETS = 10_000
 LIST_ENTRIES_PER_TASK = 2_000_000
 TARGET_PARTS = 200
 
@@ -36,8 +39,8 @@ class CompatKey:
     """The compat key over the buckets of one column, given with their lines and ``n``."""
 
     def __init__(self, buckets: Sized):
-        if buckets.rows > MAX_COMPAT_BUCKETS:
-            raise UnusableInput(f"{buckets.rows} buckets are too many: raise the threshold or build a monotone key")
+        if buckets.rows > MANY_COMPAT_BUCKETS:
+            logger.warning("%d buckets make a huge compat key; consider a greater threshold", buckets.rows)
         scaled = scale_buckets(buckets).frame
         self.scaled, measured = materialize_measured(scaled, least="min(min_value)")
         self.bucket_count, self.min_plaintext = measured["row_count"], measured["least"]

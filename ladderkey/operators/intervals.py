@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderkey.functions.numbers import is_finite
-from ladderkey.operators.joins import attach, is_small, join_sized
+from ladderkey.functions.numbers import is_finite, quoted
+from ladderkey.operators.joins import attach, join_sized
 from ladderkey.workspace import Sized, materialize_sized
 
 # A cell is divided further while more intervals than this end in it.
@@ -69,14 +69,6 @@ class IntervalIndex:
         listed = Sized(self._listed.frame.withColumnRenamed("_interval", name), self._listed.rows)
         return join_sized(self._placed(rows, x), listed, ["_cell"], how, self._contains(x, name, where)).drop("_cell")
 
-    def probe(self, rows: Sized, x: str, name: str, where: str = "true") -> DataFrame:
-        """An inner ``join`` that, if the rows are few, sends them to the intervals so that those are not shuffled."""
-        if not is_small(rows):
-            return self.join(rows.frame, x, name, where=where)
-        listed, placed = self._listed.frame.withColumnRenamed("_interval", name), self._placed(rows.frame, x)
-        contains = self._contains(x, name, where)
-        return join_sized(listed, Sized(placed, rows.rows), ["_cell"], where=contains).drop("_cell")
-
     def _placed(self, rows: DataFrame, x: str) -> DataFrame:
         rows = rows.withColumn("_cell", F.expr(group_cell(self._by)))
         for level in self._levels:
@@ -93,10 +85,11 @@ class IntervalIndex:
     def _listed(self) -> Sized:
         """Each interval under each of its cells. Without overlaps, only one interval crosses into any cell."""
         placed = [f"{group_cell(self._by)} AS _cell", f"{self._low} AS _low", f"{self._high} AS _high"]
-        listed = self._intervals.frame.selectExpr(*placed, "struct(*) AS _interval")
+        listed = self._intervals.frame.selectExpr("*", *placed)
         for level in self._levels:
             listed = _descend(listed, level, f"explode(sequence({_cell_of('_low')}, {_cell_of('_high')}))")
-        listed = listed.drop("_low", "_high")
+        # The struct is made last, because Spark can lose track of fields that it prunes through a generator.
+        listed = listed.select("_cell", F.struct(*map(quoted, self._intervals.frame.columns)).alias("_interval"))
         if self._overlapping:
             return materialize_sized(listed)
         return Sized(listed, self._intervals.rows + sum(2 * int(np.sum(level["_size"])) for level in self._levels))

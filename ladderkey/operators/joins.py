@@ -14,9 +14,8 @@ from ladderkey.workspace import Sized, materialize_measured, materialize_sized
 # Lookup rows are a handful of numbers each, so this many stay near 100 MB.
 BROADCAST_ROWS = 1_000_000
 HASHED_ROWS_PER_TASK = 500_000
-# Up to this many rows are cheaper to search as a literal than to broadcast.
-INLINE_ROWS = 8
 HOT_KEY_SAMPLE = 0.001
+STREAM_SALTS = 16
 
 
 def is_small(table: Sized) -> bool:
@@ -30,19 +29,8 @@ def broadcast_if_small(table: Sized) -> DataFrame:
 
 
 def attach(rows: DataFrame, table: pa.Table, on: str) -> DataFrame:
-    """Left-join an in-memory table of longs and doubles on its long column ``on``."""
-    keys = table[on].to_pylist() if table.num_rows <= INLINE_ROWS else []
-    if not keys or len(set(keys)) < len(keys):
-        lookup = Sized(rows.sparkSession.createDataFrame(table), table.num_rows)
-        return rows.join(broadcast_if_small(lookup), on, "left")
-
-    def column(field: pa.Field) -> str:
-        kind = "double" if pa.types.is_floating(field.type) else "bigint"
-        texts = ("NULL" if cell is None else f"'{cell!r}'" for cell in table[field.name].to_pylist())
-        cases = " ".join(f"WHEN {key}L THEN {kind}({text})" for key, text in zip(keys, texts))
-        return f"CASE {on} {cases} END AS {field.name}"
-
-    return rows.selectExpr("*", *[column(field) for field in table.schema if field.name != on])
+    """Left-join an in-memory table on its column ``on``."""
+    return rows.join(broadcast_if_small(Sized(rows.sparkSession.createDataFrame(table), table.num_rows)), on, "left")
 
 
 def join_sized(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner", where: str = "true") -> DataFrame:
@@ -51,7 +39,12 @@ def join_sized(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inn
     ``rows`` may be skewed at will; ``table`` must have few rows per key. ``how`` is any inner or left join.
     """
     lookup = broadcast_if_small(table)
-    if not is_small(table) and not rows.isStreaming:
+    if not is_small(table) and rows.isStreaming:
+        # The hot keys of a stream are not known beforehand, so every key is spread a little.
+        rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {STREAM_SALTS}"))
+        lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
+        on = [*on, "_salt"]
+    elif not is_small(table):
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows, lookup = _salt_hot_keys(rows, lookup, on, partitions)
         on = [*on, "_salt"]

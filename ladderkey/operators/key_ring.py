@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -10,16 +11,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderkey.errors import NoCurrentKey, UnusableInput
+from ladderkey.errors import NoCurrentKey
 from ladderkey.functions.numbers import double_sql, epoch_microseconds
+from ladderkey.functions.searching import count_below, long_list
 from ladderkey.operators.codec import Ends, Key
 from ladderkey.operators.intervals import group_cell
 from ladderkey.operators.joins import attach, stacked
 from ladderkey.workspace import Sized
 
 MONOTONE, COMPAT = "monotone", "compat"
-# One summary row per key is held in memory. Buckets are fetched only if they are few, and else summarized by Spark.
-MAX_KEYS = 10_000
+# Buckets are fetched only if they are few, and else summarized by Spark.
 FETCHED_BUCKETS = 200_000
 
 # How each field of a key's summary is merged from its buckets.
@@ -59,13 +60,14 @@ class IssuedKey(NamedTuple):
 
 def uses_one_of(keys: Sequence[IssuedKey]) -> str:
     """SQL, never null: ``key_id`` names one of ``keys``."""
-    return f"(key_id IS NOT NULL AND key_id IN ({_id_list(keys)}))" if keys else "false"
+    ids = ", ".join(f"{key.key_id}L" for key in keys)
+    return f"(key_id IS NOT NULL AND key_id IN ({ids}))" if keys else "false"
 
 
 def under_each(rows: DataFrame, keys: Sequence[IssuedKey]) -> DataFrame:
     """Repeat every row for each of ``keys``, with its ``key_id``."""
-    ids = _id_list(keys)
-    return rows.withColumn("key_id", F.expr(ids if len(keys) == 1 else f"explode(CAST(array({ids}) AS array<bigint>))"))
+    ids = [key.key_id for key in keys]
+    return rows.withColumn("key_id", F.expr(f"{ids[0]}L") if len(ids) == 1 else F.explode(long_list(ids)))
 
 
 def with_extent(rows: DataFrame, keys: Sequence[IssuedKey]) -> DataFrame:
@@ -75,27 +77,42 @@ def with_extent(rows: DataFrame, keys: Sequence[IssuedKey]) -> DataFrame:
     return attach(rows, table, "key_id")
 
 
-def _id_list(keys: Sequence[IssuedKey]) -> str:
-    return ", ".join(f"{key.key_id}L" for key in keys)
-
-
 class KeyRing:
-    """A table of buckets by ``key_id``, with the ``key_mode`` and ``valid_from`` of each key if ``issued`` is given."""
+    """A table of buckets by ``key_id``, with the ``key_mode`` and ``valid_from`` of each key if ``issued`` is given.
+
+    There may be any number of keys. Jobs that need only the ``current`` one have Spark pick it, and jobs that
+    go through all ``keys`` hold one summary of each.
+    """
 
     def __init__(self, buckets: DataFrame, issued: DataFrame | None = None):
         self.buckets = buckets
-        facts = _facts(buckets, issued)
-        self._fetched = _fetch(facts, FETCHED_BUCKETS)
-        self.keys = _summarize(facts, self._fetched)
-        self.monotone = [key for key in self.keys if key.mode == MONOTONE]
+        self.tables = [buckets] if issued is None else [buckets, issued]
+        self._facts = _facts(buckets, issued)
+        self._fetched = _fetch(self._facts, FETCHED_BUCKETS)
         self._opened: dict[tuple[int, ...], Key] = {}
 
-    @property
+    @cached_property
+    def keys(self) -> list[IssuedKey]:
+        """The keys that have buckets, in the order in which they became valid."""
+        return _summarize(_merged(self._facts).toArrow() if self._fetched is None else self._fetched)
+
+    @cached_property
+    def monotone(self) -> list[IssuedKey]:
+        """The ``keys`` that preserve order."""
+        return [key for key in self.keys if key.mode == MONOTONE]
+
+    @cached_property
     def current(self) -> IssuedKey:
         """The order-preserving key that became valid last; ties go to the greatest id."""
-        if not self.monotone:
+        if self._fetched is None:
+            monotone = _merged(self._facts).where(f"mode = '{MONOTONE}' AND bucket_count > 0")
+            newest_first = monotone.orderBy(F.expr("coalesce(valid_from, 0)").desc(), F.desc("key_id"))
+            candidates = _summarize(newest_first.limit(1).toArrow())
+        else:
+            candidates = self.monotone
+        if not candidates:
             raise NoCurrentKey("no monotone key has been issued")
-        return self.monotone[-1]
+        return candidates[-1]
 
     @property
     def latest_compat(self) -> list[IssuedKey]:
@@ -132,9 +149,9 @@ class KeyRing:
 
     def in_force(self, time: str) -> Column:
         """The id of the key, of either mode, that was valid at the zoneless timestamp ``time``; null if none was."""
-        dated = [key for key in reversed(self.keys) if key.valid_from is not None]
-        newest_first = [f"IF({epoch_microseconds(time)} >= {key.valid_from}L, {key.key_id}L, NULL)" for key in dated]
-        return F.expr(f"coalesce({', '.join([*newest_first, 'bigint(NULL)'])})")
+        dated = [key for key in self.keys if key.valid_from is not None]
+        starts, ids = long_list([key.valid_from for key in dated]), long_list([key.key_id for key in dated])
+        return F.get(ids, count_below(starts, len(dated), F.expr(epoch_microseconds(time)) + 1) - 1)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``key_id``, ``bucket_no`` and ``code`` of the finite or null ``value`` under the current key.
@@ -191,14 +208,12 @@ def _fetch(frame: DataFrame, most: int) -> pa.Table | None:
     return table if table.num_rows <= most else None
 
 
-def _summarize(facts: DataFrame, fetched: pa.Table | None) -> list[IssuedKey]:
-    if fetched is None:
-        merges = [F.expr(f"{merge}({name}) AS {name}") for name, merge in _SUMMARY.items()]
-        merged = facts.groupBy("key_id").agg(*merges)
-        fetched = merged.limit(MAX_KEYS + 1).toArrow()
-    summary = fetched.group_by("key_id").aggregate(list(_SUMMARY.items())).to_pylist()
-    if len(summary) > MAX_KEYS:
-        raise UnusableInput(f"a key ring holds at most {MAX_KEYS} keys; apply more with Key(buckets, by=['key_id'])")
+def _merged(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("key_id").agg(*[F.expr(f"{merge}({name}) AS {name}") for name, merge in _SUMMARY.items()])
+
+
+def _summarize(facts: pa.Table) -> list[IssuedKey]:
+    summary = facts.group_by("key_id").aggregate(list(_SUMMARY.items())).to_pylist()
     columns = {name: f"{name}_{merge}" for name, merge in _SUMMARY.items()}
     keys = [IssuedKey(row["key_id"], **{name: row[column] for name, column in columns.items()}) for row in summary]
     return sorted((key for key in keys if key.bucket_count), key=lambda key: (key.valid_from or 0, key.key_id))

@@ -12,12 +12,8 @@ from ladderkey.operators.joins import broadcast_if_small, stacked
 from ladderkey.operators.key_ring import KeyRing
 from ladderkey.operators.piecewise import LINE_SCHEMA, follow_lines, lines_through
 from ladderkey.operators.ranking import count_by, medians
-from ladderkey.operators.scans import ROW_COUNT, highest, scan, total
-from ladderkey.workspace import materialize_measured, materialize_sized
-
-# Labels are summarized by the medians of runs of this many, or of longer runs where a key would get too many knots.
-LABELS_PER_KNOT = 5
-MAX_KNOTS = 4096
+from ladderkey.operators.scans import ROW_COUNT, highest, scan, scan_stored, total
+from ladderkey.workspace import Sized, materialize_measured, materialize_sized
 
 
 def keyed_codes(store: DataFrame) -> DataFrame:
@@ -43,8 +39,8 @@ def frequency_profile(store: DataFrame, exposed_from: int) -> DataFrame:
 
 def rank_guess_errors(store: DataFrame, similar: DataFrame, ring: KeyRing) -> DataFrame:
     """Per key, how well amounts are guessed by taking the number of the same relative rank in ``similar``."""
-    known = scan(count_by(similar, "value"), ["value"], {"below": total("cnt")})
-    known, measured = materialize_measured(known, numbers="coalesce(sum(cnt), 0)")
+    known, measured = materialize_measured(count_by(similar, "value"), numbers="coalesce(sum(cnt), 0)")
+    known = scan_stored(Sized(known, measured["row_count"]), ["value"], {"below": total("cnt")})
     codes = count_by(ring.readable(store), "key_id", "code")
     codes = scan(codes, ["code"], {"below": total("cnt")}, {"m": total("cnt")}, ["key_id"])
     position = f"(CAST(below + cnt AS decimal(19, 0)) * {measured['numbers']}BD + m - 1) div m"
@@ -61,18 +57,21 @@ def rank_guess_errors(store: DataFrame, similar: DataFrame, ring: KeyRing) -> Da
     return found.selectExpr("key_id", "row_count", "close_rows", "median AS median_error")
 
 
-def estimate_from_labels(store: DataFrame, labels: DataFrame) -> DataFrame:
+def estimate_from_labels(store: DataFrame, labels: DataFrame, labels_per_knot: float = 5) -> DataFrame:
     """Estimate the amount behind each unlabelled code from the ``known_value`` of other rows under its key.
 
     Medians of neighbouring labels absorb wrong ones, an isotonic fit makes them rise, and estimates follow
     the straight lines between them. A key without labels gets null estimates. No key table is used.
+
+    Of a key's ``m`` labels, each median takes ``labels_per_knot * (1 + sqrt(m) / 100)``. More labels thus give both
+    more and steadier knots, and the knots of a key, which one task fits, grow only as the root of its labels.
     """
     store = keyed_codes(store).select("coded_id", "key_id", "code")
     labels = labels.where(is_finite("known_value")).groupBy("coded_id")
     labels = broadcast_if_small(materialize_sized(labels.agg(F.expr("percentile_approx(known_value, 0.5) AS label"))))
     labelled = store.join(labels, "coded_id")
     labelled = scan(labelled, ["code", "coded_id"], {"place": ROW_COUNT}, {"m": ROW_COUNT}, by=["key_id"])
-    run = f"place * least({MAX_KNOTS}, ceil(m / {LABELS_PER_KNOT})) div m"
+    run = f"place * ceil(m / ({labels_per_knot} * (1 + sqrt(m) / 100))) div m"
     knots = labelled.groupBy("key_id", F.expr(f"{run} AS run")).agg(
         F.expr("percentile_approx(code, 0.5) AS code"),
         F.expr("percentile_approx(label, 0.5) AS label"),

@@ -8,22 +8,29 @@ matches: the work is linear in requests plus stored rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderkey.functions.searching import count_below, long_list
 from ladderkey.operators.codec import value_in
-from ladderkey.operators.intervals import IntervalIndex
 from ladderkey.operators.joins import join_sized, stacked
 from ladderkey.operators.key_ring import IssuedKey, KeyRing, under_each, uses_one_of, with_extent
-from ladderkey.operators.scans import highest, scan, total, weight_in_ranges
-from ladderkey.workspace import Sized, materialize_measured, materialize_sized
+from ladderkey.operators.scans import highest, scan, scan_stored, sorted_constant, total, weight_in_ranges
+from ladderkey.sources.files import write_table
+from ladderkey.workspace import Sized, materialize_measured, materialize_sized, run_folder
 
 # Codes are comparable within a key, and a request searches either one account or everyone.
 _SCOPE = ["key_id", "everyone", "account"]
 _REQUEST_SCOPE = ["account_id IS NULL AS everyone", "coalesce(account_id, 0) AS account"]
 
+_GAP_GROUP = [*_SCOPE, "lane"]
+_GAP_ORDER = [*_GAP_GROUP, "code", "side"]
+# A part of the stored gaps has this many times the square root of their number.
+PART_ROWS_PER_ROOT = 16
+
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Drop retries, which are exact copies."""
@@ -105,30 +112,44 @@ class ExtremesIndex:
     """The store, prepared once, so that each batch of requests costs two lookups per request and key.
 
     It lists the gaps between neighbouring codes of a scope. The gap around a range's low end leads to
-    its first match, and the gap around its high end to its last.
+    its first match, and the gap around its high end to its last. The gaps are stored in order, in parts
+    whose number and size both grow as the root of the store, and a batch reads only the parts it asks about.
     """
 
     def __init__(self, store: DataFrame, ring: KeyRing):
-        self._ring = ring
-        group = [*_SCOPE, "lane"]
+        self._ring, self._folder = ring, run_folder(store.sparkSession, "gaps")
         decoded = _in_both_scopes(_decode_with_level(ring.readable(store), ring))
-        with_last_gap = "stack(2, code, value, double('inf'), double(NULL)) AS (next_code, next_value)"
-        codes = decoded.selectExpr(*group, with_last_gap).distinct()
-        before = {"previous_code": highest("next_code"), "previous_value": highest("next_value")}
-        gaps = scan(codes, ["next_code"], before, by=group).fillna({"previous_code": float("-inf")})
-        gaps, measured = materialize_measured(gaps, lanes="array_join(collect_set(lane), ' ')")
-        self._lanes = measured["lanes"].split()
-        self._gaps = IntervalIndex(Sized(gaps, measured["row_count"]), "previous_code", "next_code", group)
+        with_last_gap = "stack(2, code, value, double('inf'), double(NULL)) AS (code, value)"
+        codes = decoded.selectExpr(*_GAP_GROUP, with_last_gap).distinct()
+        codes, measured = materialize_measured(codes, lanes="array_join(collect_set(lane), ' ')")
+        self._lanes, count = [int(lane) for lane in measured["lanes"].split()], measured["row_count"]
+
+        before = {"previous_code": highest("code"), "previous_value": highest("value")}
+        gaps = scan_stored(Sized(codes, count), ["code"], before, by=_GAP_GROUP).selectExpr(
+            *_GAP_GROUP,
+            "code",
+            "0 AS side",
+            "struct(previous_code, previous_value, code AS next_code, value AS next_value) AS gap",
+            f"monotonically_increasing_id() div {PART_ROWS_PER_ROOT * math.isqrt(count + 1)} AS part",
+        )
+        gaps = write_table(gaps, self._folder, by="part")
+        lasts = sorted(gaps.groupBy("part").agg(F.to_json(F.max(F.struct(*_GAP_ORDER)))).collect())
+        self._schema, self._parts = gaps.schema, [part for part, _ in lasts]
+        self._last_gaps = sorted_constant(gaps.select(*_GAP_ORDER), [last for _, last in lasts])
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Per request, the least and the greatest decoded amount that matches it; null if none does."""
-        ranges, count = _code_ranges(requests, self._ring)
-        ranges = ranges.withColumn("lane", F.expr(f"explode(CAST(array({', '.join(self._lanes)}) AS array<bigint>))"))
-        ends = ranges.selectExpr("*", "stack(2, false, low_code, true, high_code) AS (is_high, code)")
-        leads_inside = """IF(is_high, code < gap.next_code AND gap.previous_code >= low_code,
-                                      code > gap.previous_code AND gap.next_code <= high_code)"""
-        found = self._gaps.probe(Sized(ends, 2 * len(self._lanes) * count), "code", "gap", leads_inside)
-        found = found.selectExpr("request_id", "IF(is_high, gap.previous_value, gap.next_value) AS value")
+        ranges = _code_ranges(requests, self._ring).frame.withColumn("lane", F.explode(long_list(self._lanes)))
+        ends = ranges.selectExpr("*", "stack(2, -1, low_code, 1, high_code) AS (side, code)")
+        parts_before = count_below(self._last_gaps, len(self._parts), F.struct(*_GAP_ORDER))
+        ends = ends.withColumn("part", F.get(long_list(self._parts), parts_before)).where("part IS NOT NULL")
+        folders = [f"{self._folder}/part={part}" for (part,) in ends.select("part").distinct().collect()]
+        gaps = requests.sparkSession.read.schema(self._schema).option("basePath", self._folder).parquet(*folders)
+
+        downwards = f"PARTITION BY part, {', '.join(_GAP_GROUP)} ORDER BY code DESC, side DESC ROWS UNBOUNDED PRECEDING"
+        around = stacked(ends, gaps).withColumn("gap", F.expr(f"last(gap, true) OVER ({downwards})"))
+        leads_inside = "side < 0 AND gap.next_code <= high_code OR side > 0 AND gap.previous_code >= low_code"
+        found = around.where(leads_inside).withColumn("value", F.expr("IF(side < 0, gap.next_value, gap.previous_value)"))
         return _per_request(requests, found, "min(value) AS least_value", "max(value) AS greatest_value")
 
 

@@ -7,13 +7,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ladderkey.functions.numbers import quoted
+from ladderkey.functions.searching import count_below
 from ladderkey.operators.joins import is_small, stacked
-from ladderkey.workspace import checkpoint_measured, materialize_sized
+from ladderkey.workspace import Sized, checkpoint_measured, materialize_sized
 
 # A group proven to have no more rows than this is left to an ordinary window.
 WINDOW_ROWS = 250_000
+# There is a slice per shuffle partition, as far as that keeps its rows within these limits.
+SLICE_ROWS = 20_000, 5_000_000
+SAMPLED_ROWS_PER_SLICE = 100
 
 # The one window partition of a table that has a row per slice.
 _ALL_SLICES = ("_slice >= 0",)
@@ -72,34 +77,45 @@ def scan(
     Ties in ``order`` are broken arbitrarily, and are never divided among tasks: end ``order`` with an
     identifier where they can be many. ``group_rows`` is a proven bound on the size of a group, if known.
     """
-    overall = overall or {}
+    if by and group_rows is not None and group_rows <= WINDOW_ROWS:
+        return _within(rows, by, order, before, overall or {})
+    return scan_stored(materialize_sized(rows), order, before, overall, by)
 
-    def within(frame: DataFrame, part: Sequence[str]) -> DataFrame:
-        return frame.selectExpr(
-            "*",
-            *[f"{fold.merged(_over(fold, part, order))} AS {name}" for name, fold in before.items()],
-            *[f"{fold.merged(_over(fold, part))} AS {name}" for name, fold in overall.items()],
-        )
 
-    if by and group_rows is not None and group_rows <= WINDOW_ROWS:
-        return within(rows, by)
+def scan_stored(
+    rows: Sized,
+    order: Sequence[str],
+    before: Mapping[str, Fold],
+    overall: Mapping[str, Fold] | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``scan`` for rows that are materialized already.
 
-    # The checkpoint pins the sampled slice bounds, so that both readers below see the same slices.
-    sliced = rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _slice")
-    sliced, measured = checkpoint_measured(sliced, slices="coalesce(max(_slice), 0) + 1")
-    part = ["_slice", *by]
-    if measured["slices"] == 1:
-        return within(sliced.coalesce(1), part).drop("_slice")
+    The slice bounds are fixed first, so the totals of the slices are aggregated where the rows lie, and the rows
+    are shuffled only once.
+    """
+    overall, part, (fewest, most) = overall or {}, ["_slice", *by], SLICE_ROWS
+    partitions = int(rows.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(min(partitions, rows.rows // fewest), rows.rows // most + 1)
+    if slices == 1:
+        whole = rows.frame.coalesce(1).withColumn("_slice", F.spark_partition_id())
+        return _within(whole, part, order, before, overall).drop("_slice")
+    sliced = rows.frame.withColumn("_slice", _slice_of(rows, [*by, *order], slices))
     merged = [f"{fold.merged(name, f'_beyond_{name}')} AS {name}" for name, fold in {**before, **overall}.items()]
     return (
-        within(sliced.repartitionById(measured["slices"], "_slice"), part)
+        _within(sliced.repartitionById(slices, "_slice"), part, order, before, overall)
         .join(F.broadcast(_beyond_slice(sliced, before, overall, by)), _is_same(part), "left")
-        .selectExpr(*map(quoted, rows.columns), *merged)
+        .selectExpr(*map(quoted, rows.frame.columns), *merged)
     )
 
 
+def sorted_constant(keys: DataFrame, texts: Sequence[str]) -> Column:
+    """The ascending array of rows of ``keys`` that were fetched as JSON, which suits columns of any type."""
+    return F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(keys.schema)))
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``name``, each row's position from 0 in its group; ``scan`` with ``ROW_COUNT``, at one shuffle less.
+    """Add ``name``, each row's position from 0 in its group; ``scan`` with ``ROW_COUNT``, but cheaper.
 
     Rows can be counted off as they leave the sort, so no window is needed, only a shift per slice and group.
     """
@@ -131,6 +147,25 @@ def weight_in_ranges(points: DataFrame, ranges: DataFrame, by: Sequence[str], id
     return scanned.where("side != 0").groupBy(*by, *ids).agg(F.expr("sum(side * passed) AS weight"))
 
 
+def _slice_of(rows: Sized, order: Sequence[str], slices: int) -> Column:
+    """Each row's slice, between bounds that divide a sample evenly. The sample only steers the balance."""
+    keys = rows.frame.select(*order)
+    sample = keys.sample(min(1.0, SAMPLED_ROWS_PER_SLICE * slices / rows.rows), seed=0)
+    evenly = f"transform(sequence(1, {slices - 1}), at -> to_json(get(drawn, int(bigint(at) * size(drawn) div {slices}))))"
+    (bounds,) = sample.selectExpr("sort_array(collect_list(struct(*))) AS drawn").selectExpr(evenly).collect()[0]
+    return count_below(sorted_constant(keys, list(filter(None, bounds))), slices - 1, F.struct(*order))
+
+
+def _within(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], before: Mapping[str, Fold], overall: Mapping[str, Fold]
+) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        *[f"{fold.merged(_over(fold, by, order))} AS {name}" for name, fold in before.items()],
+        *[f"{fold.merged(_over(fold, by))} AS {name}" for name, fold in overall.items()],
+    )
+
+
 def _as_beyond(part: Sequence[str]) -> list[str]:
     return [f"{name} AS _beyond_{name}" for name in part]
 

@@ -16,11 +16,11 @@ LIMITS = {
     splitting: {"MIN_PIECE_POINTS": 24, "MAX_PIECE_POINTS": 300},
     isotonic: {"CHUNK_ROWS": 37, "MAX_PARTS": 8},
     intervals: {"IN_MEMORY_ENDS": 0, "CROWDED": 8, "FINE_DIVISION_ENDS": 400},
-    joins: {"BROADCAST_ROWS": 0, "INLINE_ROWS": 1, "HOT_KEY_SAMPLE": 1.0},
+    joins: {"BROADCAST_ROWS": 0, "HOT_KEY_SAMPLE": 1.0},
     key_audits: {"FLATNESS_BINS": 4},
     ranking: {"BINS_PER_E": 1},
     key_ring: {"FETCHED_BUCKETS": 0},
-    scans: {"WINDOW_ROWS": 0},
+    scans: {"WINDOW_ROWS": 0, "SLICE_ROWS": (1, 5_000_000)},
     workspace: {"ONE_TASK_ROWS": 0},
 }
 SETTINGS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}

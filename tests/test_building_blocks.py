@@ -84,6 +84,12 @@ def test_the_scan_divides_a_hot_group_among_tasks(spark, large_data_plans):
     assert largest_share(scan(rows, ["x", "id"], {"place": ROW_COUNT}, by=["g"])) < 0.2
 
 
+def test_the_scan_shuffles_its_rows_once(spark, large_data_plans):
+    scanned = scan(spark.range(8000), ["id"], {"place": ROW_COUNT})
+    row_path = scanned._jdf.queryExecution().executedPlan().toString().partition("BroadcastExchange")[0]
+    assert row_path.count("Exchange") == 1
+
+
 def test_weights_in_overlapping_ranges(spark, either_plan):
     points = [(group, float(x), _draw.randint(1, 9)) for group in (1, 2) for x in range(0, 100, 2)]
     ranges = [(_draw.randint(1, 3), no, *sorted(float(_draw.randint(-5, 105)) for _ in "lh")) for no in range(200)]

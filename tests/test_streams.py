@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ladderkey.operators.range_search import ExtremesIndex
 from ladderkey.plans import streams, streams_sql
 from ladderkey.plans.catalog import all_queries, stating_sql
 from ladderkey.sources import batch_table, tables
@@ -91,3 +92,10 @@ def test_every_record_is_either_coded_or_quarantined(spark, odd_dir, tmp_path):
     assert spark.conf.getAll == session_settings
     stored = job.table.read().select("record_id").union(job.quarantine.read().select("record_id"))
     assert tuples(stored) == tuples(source.read("amounts").select("record_id").distinct())
+
+
+def test_a_small_batch_reads_a_small_part_of_the_index(spark, data_root):
+    source = Tables(spark, f"{data_root}/sf0.1")
+    index = ExtremesIndex(source.read("coded_amounts"), source.key_ring())
+    request = spark.range(1).selectExpr("id AS request_id", "7L AS account_id", "1D AS low_value", "50D AS high_value")
+    assert 0 < len(index.answer(request).inputFiles()) <= len(index._parts) / 4
