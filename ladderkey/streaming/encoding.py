@@ -17,7 +17,8 @@ from ladderkey.workspace import materialize
 def encode_records(records: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
     """Append each record once, coded under the current key; one without a code is quarantined with the ``reason``.
 
-    The state holds record ids only, so no plain value is stored anywhere.
+    Rows that share a ``record_id`` must be copies. They are coded before they reach the state, so no plain value
+    is stored anywhere.
     """
     spark = records.sparkSession
     record = "record_id long, account_id long, key_id long"
@@ -31,8 +32,7 @@ def encode_records(records: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
         side_by_side(spark, lambda: table.add(with_code, number), lambda: quarantine.add(uncoded, number))
 
     coded = ring.encode(with_number(records.select("record_id", "account_id", "value"))).drop("value")
-    once = first_deliveries(coded, "record_id")
-    return StreamJob(once, folder, store, table, quarantine, settings=state_on_disk(spark))
+    return StreamJob(first_deliveries(coded), folder, store, table, quarantine, "update", state_on_disk(spark))
 
 
 def replicate_changes(changes: DataFrame, ring: KeyRing, folder: str) -> StreamJob:
@@ -57,5 +57,5 @@ def answer_requests(requests: DataFrame, store: DataFrame, ring: KeyRing, folder
     def answer(batch: DataFrame, number: int) -> None:
         table.add(index.answer(materialize(batch)), number)
 
-    once = first_deliveries(requests, "request_id")
-    return StreamJob(once, folder, answer, table, settings=state_on_disk(table.spark))
+    once = first_deliveries(requests.select("request_id", "account_id", "low_value", "high_value"))
+    return StreamJob(once, folder, answer, table, mode="update", settings=state_on_disk(table.spark))

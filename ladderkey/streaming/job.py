@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderkey.sources.batch_table import BatchTable
@@ -79,15 +79,12 @@ def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
-def first_deliveries(stream: DataFrame, identifier: str) -> DataFrame:
-    """Each row once, however much later an exact copy arrives; run it with ``state_on_disk``.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each row once, however much later an exact copy arrives; run it in ``update`` mode with ``state_on_disk``.
 
-    Spark shuffles every row to the task that holds its id, so copies are first thinned out where they
-    are read. A row that is sent over and over then cannot swamp that task.
+    Unlike ``dropDuplicates``, an aggregate merges copies where they are read, so a row that is sent over and over
+    cannot swamp the task that holds its state. A row is new as long as only one micro-batch has seen it.
     """
-
-    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.Table.from_batches([batch]).group_by(batch.column_names).aggregate([]).to_batches()
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([identifier])
+    batches = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    seen = batches.agg(F.expr("min(_batch) = max(_batch) AS _is_new"))
+    return seen.where("_is_new").drop("_is_new")
