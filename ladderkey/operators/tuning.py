@@ -11,6 +11,7 @@ from ladderkey.functions.formulas import end_point_line, line_residual
 from ladderkey.functions.numbers import double_sql
 from ladderkey.operators.codec import Key
 from ladderkey.operators.curve import Curve, curve_of_counts
+from ladderkey.operators.joins import stacked
 from ladderkey.operators.scans import ROW_COUNT, highest, scan
 from ladderkey.operators.splitting import SplitTree, split
 from ladderkey.workspace import Sized, materialize_measured, materialize_sized
@@ -126,15 +127,21 @@ def merge_neighbours(tree: SplitTree, threshold: int) -> DataFrame:
 
 def sampled_buckets(numbers: DataFrame, fraction: float, threshold: int, seed: int = 0) -> DataFrame:
     """Buckets cut from a row sample that includes both extremes, with the sampled and the full row count of each."""
-    drawn = numbers.withColumn("drawn", F.rand(seed) < fraction)
-    counts = drawn.groupBy("value").agg(F.expr("count(*) AS full_rows"), F.expr("count_if(drawn) AS cnt"))
-    counts, measured = materialize_measured(counts, least="coalesce(min(value), 0)", greatest="coalesce(max(value), 0)")
-    extremes = f"{double_sql(measured['least'])}, {double_sql(measured['greatest'])}"
-    counts = counts.withColumn("cnt", F.expr(f"IF(value IN ({extremes}), greatest(cnt, 1), cnt)"))
-    buckets = split(curve_of_counts(counts.where("cnt > 0")), threshold).buckets().frame
+    # The rows that are not drawn shrink to one, without a value, which still tells the extremes.
+    drawn = numbers.selectExpr("value AS any_value", f"IF(rand({seed}) < {fraction}, value, NULL) AS value")
+    counts = drawn.groupBy("value").agg(
+        F.expr("count(value) AS cnt"), F.expr("min(any_value) AS least"), F.expr("max(any_value) AS greatest")
+    )
+    counts, measured = materialize_measured(
+        counts, least="nullif(min(least), min(value))", greatest="nullif(max(greatest), max(value))"
+    )
+    undrawn = ", ".join(map(double_sql, {measured["least"], measured["greatest"]} - {None}))
+    extremes = numbers.sparkSession.sql(f"SELECT explode(CAST(array({undrawn}) AS array<double>)) AS value, 1L AS cnt")
+    sample = counts.where("cnt > 0").select("value", "cnt").union(extremes)
+    buckets = split(curve_of_counts(sample), threshold).buckets().frame
     key = Key(materialize_sized(buckets.select("bucket_id", "min_value", "max_value")))
     return (
-        key.with_bucket(counts)
+        key.with_bucket(stacked(sample, numbers.select("value")))
         .groupBy("bucket.bucket_id", "bucket.min_value", "bucket.max_value")
-        .agg(F.expr("sum(cnt) AS sample_rows"), F.expr("sum(full_rows) AS full_rows"))
+        .agg(F.expr("sum(cnt) AS sample_rows"), F.expr("count_if(cnt IS NULL) AS full_rows"))
     )
