@@ -16,7 +16,7 @@ from ladderkey.workspace import Sized, materialize, materialize_sized
 _STORED_KEY = (
     "bucket_id long, min_id long, max_id long, min_value double, max_value double, width double, n long, "
     "quadratic_coefficient double, k double, scale_factor double, min_encrypted_value double, "
-    "max_encrypted_value double, fingerprint long, bucket_count long, dataset_id long"
+    "max_encrypted_value double, fingerprint long, bucket_count long, retired boolean, dataset_id long"
 )
 _SAME_INPUT = ["dataset_id", "fingerprint"]
 
@@ -26,12 +26,14 @@ def build_dataset_keys(datasets: DataFrame, entries: DataFrame, keys_path: str,
 
     A stored key that is complete and was built from the same numbers and threshold is kept. So a restart
     builds only what is missing, and a later run replaces only the keys of changed datasets. Datasets that
-    can have no key are listed at ``skipped_path`` with the ``reason``.
+    can have no key are listed at ``skipped_path`` with the ``reason``. If they had one, it is marked ``retired``,
+    and stays so that old codes can still be decoded.
     """
-    check_apart_from(entries, keys_path, skipped_path)
+    check_apart_from([datasets, entries], keys_path, skipped_path)
     spark, found = datasets.sparkSession, Datasets(datasets, entries)
     pending = Sized(found.ready(), found.count)
-    if matching_paths(spark, keys_path):
+    had_keys = matching_paths(spark, keys_path)
+    if had_keys:
         stored = _stored_keys(spark, keys_path).groupBy(*_SAME_INPUT, "bucket_count").count()
         pending = materialize_sized(found.ready().join(stored.where("count = bucket_count"), _SAME_INPUT, "left_anti"))
     skipped = found.statuses.where("status != 'ready'").selectExpr("dataset_id", "status AS reason")
@@ -39,12 +41,15 @@ def build_dataset_keys(datasets: DataFrame, entries: DataFrame, keys_path: str,
         skipped = skipped.union(_store_keys(found, pending, keys_path).selectExpr("dataset_id", "'faulty_bounds'"))
     write_table(skipped, skipped_path)
     ready = broadcast_if_small(Sized(found.ready(), found.count))
+    if had_keys:
+        outdated = materialize(_stored_keys(spark, keys_path).join(ready, _SAME_INPUT, "left_anti"))
+        _replace_keys(outdated.withColumn("retired", F.lit(True)), keys_path)
     return _stored_keys(spark, keys_path).join(ready, _SAME_INPUT, "left_semi")
 
 
 def encode_datasets(entries: DataFrame, keys: DataFrame, output_path: str) -> DataFrame:
     """Write the entries by dataset, with ``bucket_id`` and ``code`` under their dataset's key in place of ``value``."""
-    check_apart_from(entries, output_path)
+    check_apart_from([entries, keys], output_path)
     key = Key(materialize_sized(keys), by=["dataset_id"])
     return write_table(key.encode(with_number(entries)).drop("value"), output_path, by="dataset_id")
 
@@ -63,9 +68,15 @@ def _store_keys(found: Datasets, pending: Sized, path: str) -> DataFrame:
         )
     )
     sound = join_sized(buckets, Sized(checks.where("rises").drop("rises"), pending.rows), ["dataset_id"])
-    sound.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="dataset_id")
+    _replace_keys(sound.withColumn("retired", F.lit(False)), path)
     return checks.where("NOT rises")
 
 
+def _replace_keys(keys: DataFrame, path: str) -> None:
+    keys.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="dataset_id")
+
+
 def _stored_keys(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_STORED_KEY).parquet(*matching_paths(spark, path))
+    """The keys that are not retired."""
+    keys = spark.read.schema(_STORED_KEY).parquet(*matching_paths(spark, path))
+    return keys.where("retired IS NOT TRUE").drop("retired")

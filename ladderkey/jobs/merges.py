@@ -16,11 +16,16 @@ from ladderkey.workspace import Sized, materialize, materialize_sized
 
 
 class CodedRecords:
-    """A stored table of one code per record, in the folder ``path``. No plain value is ever written there."""
+    """A stored table of one code per record, in the folder ``path``. No plain value is ever written there.
+
+    The loaded records are never rewritten. Each feed adds its winning changes as a batch, so a merge costs what
+    its feed costs, and readers lay those batches over the records.
+    """
 
     def __init__(self, spark: SparkSession, path: str, ring: KeyRing):
         self._ring = ring
         self._records = BatchTable(spark, f"{path}/records", feed.CODED_RECORD)
+        self._changes: BatchTable | None = None
         self.quarantine = BatchTable(spark, f"{path}/quarantine", feed.INVALID_CHANGE, without_repeats)
 
     def load(self, records: DataFrame) -> None:
@@ -31,17 +36,24 @@ class CodedRecords:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, corrections and deletions under the current key, and quarantine invalid changes."""
-        number = self._records.next_number()
-        coded = feed.coded_changes(changes, self._ring)
+        winners, applied = feed.latest_per_record(feed.coded_changes(changes, self._ring)), self._applied()
         side_by_side(
             changes.sparkSession,
-            lambda: self._records.replace(feed.upsert(self._records.read(), coded), number),
-            lambda: self.quarantine.add(feed.invalid_changes(changes), number),
+            lambda: applied.add(winners, applied.next_number()),
+            lambda: self.quarantine.add(feed.invalid_changes(changes), self.quarantine.next_number()),
         )
 
     def read(self) -> DataFrame:
         """The records that exist, with the ``change_id`` that last set each, or null."""
-        return self._records.read().where("NOT deleted").select("record_id", "key_id", "code", "change_id")
+        current = feed.overlay(self._records.read(), self._applied().read())
+        return current.where("NOT deleted").select("record_id", "key_id", "code", "change_id")
+
+    def _applied(self) -> BatchTable:
+        """The changes since the last complete load."""
+        folder = f"{self._records.path}-changes-{self._records.next_number()}"
+        if self._changes is None or self._changes.path != folder:
+            self._changes = BatchTable(self._records.spark, folder, feed.CODED_RECORD, feed.latest_per_record)
+        return self._changes
 
 
 class ValueCounts:

@@ -22,7 +22,7 @@ from ladderkey.workspace import Sized, materialize_measured
 
 def build_monotone_key(table: DataFrame, column: str, threshold: int, key_path: str) -> Key:
     """Build the order-preserving key of a text or numeric column and store it. A faulty key replaces nothing."""
-    check_apart_from(table, key_path)
+    check_apart_from([table], key_path)
     buckets, count = fit_monotone_key(finite_numbers(table, column), threshold)
     return Key(Sized(write_table(buckets, key_path), count))
 
@@ -38,7 +38,7 @@ def encode_table(table: DataFrame, column: str, threshold: int, key_path: str, o
 
     Rows without a finite number are kept, with nulls. Returns the written table.
     """
-    check_apart_from(table, key_path, output_path)
+    check_apart_from([table], key_path, output_path)
     check_free(table.drop(column), "bucket_id", "code")
     key = build_monotone_key(table, column, threshold, key_path)
     coded = key.encode(with_number(table, column, "_number").drop(column), "_number").drop("_number")
@@ -55,7 +55,7 @@ def encode_columns(table: DataFrame, thresholds: Mapping[str, int], key_path: st
     All keys come from one scan and are stored by ``column_name``. A column of fewer than two distinct
     finite numbers has no key and gets null codes. Returns the written table.
     """
-    check_apart_from(table, key_path, output_path)
+    check_apart_from([table], key_path, output_path)
     check_free(table, *(f"{name}_code" for name in thresholds))
     keys = _build_column_keys(table, thresholds, key_path)
     coded = table
@@ -93,7 +93,7 @@ def encode_with_current_key(table: DataFrame, ring: KeyRing, output_path: str) -
     One pass writes the coded rows to ``outcome=coded`` and all others to ``outcome=quarantined`` under
     ``output_path``. Neither holds a plain value.
     """
-    check_apart_from(table, output_path)
+    check_apart_from([table, *ring.tables], output_path)
     check_free(table, "key_id", "bucket_no", "code", "status", "outcome")
     coded = ring.encode(with_number(table)).drop("value")
     sorted_out = coded.withColumn("outcome", F.expr("IF(status = 'coded', 'coded', 'quarantined')"))

@@ -21,7 +21,7 @@ def rotate_key(store: DataFrame, ring: KeyRing, output_path: str, leftovers_path
     as they were and are also listed at ``leftovers_path``. Decoded numbers exist only inside tasks, and the
     source is not touched, so a run that stopped is simply run again.
     """
-    check_apart_from(store, output_path, leftovers_path)
+    check_apart_from([store, *ring.tables], output_path, leftovers_path)
     current, store = ring.current.key_id, store.drop("old_key_id", "status")
     decoded = ring.open(ring.monotone).decode(store).withColumnsRenamed({"key_id": "old_key_id", "code": "old_code"})
     key, decoded = ring.under_current(decoded)
@@ -41,7 +41,7 @@ def write_sorted_codes(store: DataFrame, path: str, rows_per_file: int = ROWS_PE
     several. ``index`` gives every file's key, row count and code range, so that a search opens only a few.
     ``set_aside`` has the rows without a key or a finite code.
     """
-    check_apart_from(store, path)
+    check_apart_from([store], path)
     unsorted = store.where(f"key_id IS NULL OR code IS NULL OR NOT {is_finite('code')}")
     unsorted = unsorted.withColumn("reason", F.expr("IF(key_id IS NULL, 'no_key', 'no_finite_code')"))
     written, _ = side_by_side(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ladderkey.functions.numbers import with_number
 from ladderkey.operators.joins import broadcast_if_small
 from ladderkey.operators.key_ring import KeyRing
-from ladderkey.workspace import Sized, materialize_sized
+from ladderkey.workspace import Sized
 
 PLAIN_RECORD = "record_id long, changed_at timestamp_ntz, change_id long, deleted boolean, value double"
 CODED_RECORD = "record_id long, changed_at timestamp_ntz, change_id long, deleted boolean, key_id long, code double"
@@ -53,9 +53,7 @@ def latest_per_record(versions: DataFrame) -> DataFrame:
     return versions.groupBy("record_id").agg(latest).select("record_id", "latest.*")
 
 
-def upsert(records: DataFrame, versions: DataFrame) -> DataFrame:
-    """Merge ``versions`` into a table that is unique in ``record_id``; a small feed leaves the table unshuffled."""
-    winners = materialize_sized(latest_per_record(versions))
-    touched = broadcast_if_small(Sized(winners.frame.select("record_id"), winners.rows))
-    contested = records.join(touched, "record_id", "left_semi").unionByName(winners.frame)
-    return records.join(touched, "record_id", "left_anti").unionByName(latest_per_record(contested))
+def overlay(records: DataFrame, winners: DataFrame) -> DataFrame:
+    """``records`` with ``winners`` in place of or beside them; few winners leave the records unshuffled."""
+    touched = broadcast_if_small(Sized(winners.select("record_id"), winners.count()))
+    return records.join(touched, "record_id", "left_anti").unionByName(winners)

@@ -2,7 +2,8 @@
 
 A subfolder holds the batches from one number to another, and readers see it only when Spark has marked
 it complete. Writing a number again replaces its folder, so a job that stops and repeats a batch neither
-loses nor doubles rows. A folder hides all earlier ones within its numbers, which can then be archived.
+loses nor doubles rows. A folder hides all earlier ones within its numbers. A writer removes the hidden
+folders that it wrote itself, one batch later; those of earlier runs are listed by ``superseded``.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ladderkey.sources.files import matching_paths, replacing
+from ladderkey.sources.files import matching_paths, remove_own_folder, replacing
 
 # This many folders of one size are folded into one, so a row is rewritten only a logarithmic number of times.
 FOLDED_AT_ONCE = 16
@@ -42,6 +43,7 @@ class BatchTable:
     path: str
     schema: str | StructType
     fold: Callable[[DataFrame], DataFrame] | None = None
+    _written: set[_Span] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def next_number(self) -> int:
         """The number after the last complete batch; 0 for a new table."""
@@ -61,20 +63,36 @@ class BatchTable:
         if absorbed:
             rows = self.fold(rows.unionByName(self._rows(absorbed)))
         first = min((span.first for span in absorbed), default=number)
-        replacing(rows).parquet(self._folder(_Span(first, number)))
+        self._write(rows, _Span(first, number))
 
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the whole table. Until they are all written, readers see it as it was."""
-        replacing(rows).parquet(self._folder(_Span(0, number)))
+        self._write(rows, _Span(0, number))
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last batch needs, for a retention policy to remove."""
+        return sorted(map(self._folder, self._hidden(self.next_number() - 1)))
+
+    def _write(self, rows: DataFrame, span: _Span) -> None:
+        replacing(rows).parquet(self._folder(span))
+        self._written.add(span)
+        for hidden in self._written & self._hidden(span.last):
+            remove_own_folder(self.spark, self._folder(hidden))
+            self._written.remove(hidden)
+
+    def _hidden(self, before: int) -> set[_Span]:
+        return {span for span in self._complete() if span.last < before} - set(self._visible(before))
 
     def _folder(self, span: _Span) -> str:
         return f"{self.path}/batches-{span.first}-{span.last}"
 
-    def _visible(self, before: float) -> list[_Span]:
+    def _complete(self) -> list[_Span]:
         markers = map(_COMPLETE.search, matching_paths(self.spark, f"{self.path}/batches-*/_SUCCESS"))
-        complete = [_Span(*map(int, marker.groups())) for marker in markers if marker]
+        return [_Span(*map(int, marker.groups())) for marker in markers if marker]
+
+    def _visible(self, before: float) -> list[_Span]:
         visible = []
-        for span in sorted(complete, key=lambda span: -span.last):
+        for span in sorted(self._complete(), key=lambda span: -span.last):
             if span.last < before:
                 visible.append(span)
                 before = span.first

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations, product
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,9 +13,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from ladderkey.errors import OverlappingPaths
 
 
+def resolve(spark: SparkSession, name: str) -> tuple:
+    """The Hadoop file system and path that a name stands for."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
@@ -22,7 +29,7 @@ def check_apart(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[st
     """Refuse an output that is, holds or lies inside an input or another output, since writing it replaces a folder."""
 
     def folders(paths: Sequence[str]) -> list[str]:
-        resolved = (_resolve(spark, path) for path in paths)
+        resolved = (resolve(spark, path) for path in paths)
         return [file_system.makeQualified(path).toString().rstrip("/") + "/" for file_system, path in resolved]
 
     read, written = folders(inputs), folders(outputs)
@@ -31,10 +38,10 @@ def check_apart(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[st
             raise OverlappingPaths(f"writing to {other} would damage {one}")
 
 
-def check_apart_from(table: DataFrame, *outputs: str) -> None:
-    """``check_apart`` for an input table, which is taken to lie where its first file does."""
-    files = table._jdf.inputFiles()
-    check_apart(table.sparkSession, [files[0]] if len(files) else [], outputs)
+def check_apart_from(tables: Iterable[DataFrame], *outputs: str) -> None:
+    """``check_apart`` for every file or folder from which any of the input ``tables`` is read."""
+    for table in tables:
+        check_apart(table.sparkSession, _input_roots(table), outputs)
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
@@ -49,6 +56,12 @@ def write_table(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this very run has written."""
+    file_system, path = resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
     """Run independent writes at once, so that a small one uses the cores that a large one leaves idle."""
     with ThreadPoolExecutor(len(writes)) as pool:
@@ -56,6 +69,14 @@ def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
     return [write.result() for write in running]
 
 
-def _resolve(spark: SparkSession, name: str) -> tuple:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+def _input_roots(table: DataFrame) -> list[str]:
+    """The paths that the table's readers were given, even if it is cached, and any other file that it reads."""
+    leaves, roots = table._jdf.queryExecution().analyzed().collectLeaves(), []
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots += leaf.relation().location().rootPaths().mkString("\n").splitlines()
+    # Joined into one text, a million names cross from the JVM in one call.
+    join = getattr(table.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join
+    files = join("\n", table._jdf.inputFiles()).splitlines()
+    inside = tuple(f"{root}/" for root in roots)
+    return [*roots, *(path for path in map(unquote, files) if not path.replace(":///", ":/").startswith(inside))]

@@ -62,6 +62,26 @@ def test_no_output_may_replace_the_source_or_the_key(spark, numbers, tmp_path, k
     assert [path.name for path in tmp_path.iterdir()] == ["source"]
 
 
+@pytest.mark.parametrize("output", ["one", "the other", "the other/key"])
+def test_every_folder_of_a_source_is_guarded(spark, numbers, tmp_path, output):
+    folders = [f"{tmp_path}/one", f"{tmp_path}/the other"]
+    for value, folder in enumerate(folders):
+        numbers([value]).write.parquet(folder)
+    both, union = spark.read.parquet(*folders), spark.read.parquet(folders[0]).union(spark.read.parquet(folders[1]))
+    for source in (both, union, both.distinct().cache()):
+        with pytest.raises(OverlappingPaths):
+            protect.build_monotone_key(source, "value", 2, f"{tmp_path}/{output}")
+    spark.catalog.clearCache()
+    assert tuples(spark.read.parquet(*folders)) == [(0,), (1,)]
+
+
+def test_the_key_tables_are_guarded_too(spark, tables, tmp_path):
+    tables.read("issued_keys").write.parquet(f"{tmp_path}/issued")
+    ring = KeyRing(tables.read("key_buckets"), spark.read.parquet(f"{tmp_path}/issued"))
+    with pytest.raises(OverlappingPaths):
+        store.rotate_key(tables.read("coded_amounts"), ring, f"{tmp_path}/rotated", f"{tmp_path}/issued")
+
+
 def test_encoding_needs_a_current_key_and_stores_no_plain_value(spark, tables, tmp_path):
     only_compat = KeyRing(tables.read("key_buckets"), tables.read("issued_keys").where("key_mode = 'compat'"))
     with pytest.raises(NoCurrentKey):
@@ -95,6 +115,11 @@ def test_dataset_keys_are_kept_or_replaced_one_by_one(spark, tmp_path):
     assert keys == [(1, 2), (1, 4), (2, 5), (2, 6), (3, 8), (3, 20), (3, 30)]
     assert [after[dataset] == before[dataset] for dataset in (1, 2, 3)] == [True, False, False]
 
+    columns[1], columns[2] = [1], [0, 1, 1e308]
+    assert build()[0] == [(3, 8), (3, 20), (3, 30)]
+    marks = spark.read.parquet(f"{tmp_path}/keys").select("dataset_id", "retired").distinct()
+    assert tuples(marks) == [(1, True), (2, True), (3, False)]
+
 
 def test_a_second_rotation_changes_nothing(spark, tables, tmp_path):
     ring, source = tables.key_ring(), tables.read("coded_amounts")
@@ -150,6 +175,17 @@ def test_coded_records_depend_only_on_the_set_of_changes(spark, tables, tmp_path
     assert not any("value" in pq.read_schema(path).names for path in tmp_path.rglob("*.parquet"))
 
 
+def test_a_small_feed_writes_a_small_batch_and_a_new_load_forgets_it(spark, tables, tmp_path):
+    records = CodedRecords(spark, str(tmp_path), tables.key_ring())
+    records.load(tables.read("amounts"))
+    loaded, files = tuples(records.read()), set(tmp_path.rglob("*.parquet"))
+    records.merge(spark.createDataFrame([(1, loaded[0][0], "delete", None, datetime(2024, 1, 1))], SCHEMAS["amount_changes"]))
+    assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - files) == 1
+    assert tuples(records.read()) == loaded[1:]
+    records.load(tables.read("amounts"))
+    assert tuples(records.read()) == loaded
+
+
 def test_value_counts_follow_feeds_that_repeat_come_late_or_stop(spark, tmp_path, monkeypatch):
     source = spark.createDataFrame([(1, "5"), (1, "5"), (2, "5.0"), (3, "7"), (4, "x")], "record_id long, value string")
 
@@ -177,11 +213,20 @@ def test_a_batch_table_takes_each_number_once_and_folds_old_batches(spark, tmp_p
     for number in (0, 1, 1, 2, 3, 3, 4):
         table.add(spark.range(1).selectExpr(f"{10**number}L AS n"), number)
     (tmp_path / "batches-4-5").mkdir()
-    assert (tuples(table.read()), tuples(table.read(before=2)), table.next_number()) == ([(11111,)], [(11,)], 5)
+    assert (tuples(table.read()), tuples(table.read(before=4)), table.next_number()) == ([(11111,)], [(1111,)], 5)
     batches_read = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert batches_read == {"batches-0-3", "batches-4-4"}
 
 
+def test_a_batch_table_removes_only_the_hidden_folders_that_it_wrote(spark, tmp_path):
+    BatchTable(spark, str(tmp_path), "id long").replace(spark.range(1), 0)
+    table = BatchTable(spark, str(tmp_path), "id long")
+    for number in (1, 2, 3):
+        table.replace(spark.range(number), number)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["batches-0-0", "batches-0-2", "batches-0-3"]
+    assert table.superseded() == [f"{tmp_path}/batches-0-0"]
+
+
 def test_equal_numbers_get_equal_codes_however_spelled(spark, tables):
     texts = spark.createDataFrame([(text,) for text in ("7", "+7", " 007 ", "0.7e1", "0x1.cp2")], "value string")
     assert tables.key_ring().encode(with_number(texts)).select("code").dropna().groupBy("code").count().first()[1] == 5
