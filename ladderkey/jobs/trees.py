@@ -9,35 +9,43 @@ from pyspark.sql import functions as F
 from ladderkey.errors import UnusableInput
 from ladderkey.functions.formulas import end_point_line
 from ladderkey.operators.curve import curve_of
-from ladderkey.operators.splitting import PIVOT_SCHEMA, check_threshold, split
+from ladderkey.operators.splitting import NODE_SCHEMA, PIVOT_SCHEMA, check_threshold, split
 from ladderkey.sources.batch_table import BatchTable
-from ladderkey.sources.files import write_table
+from ladderkey.sources.files import check_apart_from, write_table
 from ladderkey.workspace import Sized, materialize_measured
 
 
-class StoredPivots:
-    """The journal of a split, as a table to which each pass adds a batch."""
+class StoredJournal:
+    """The journal of a split: a table to which each pass adds a batch, and one to which each group of pieces does."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, PIVOT_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, threshold: int):
+        self._pivots = BatchTable(spark, f"{path}/pivots", PIVOT_SCHEMA)
+        self._pieces = BatchTable(spark, f"{path}/pieces-{threshold}", NODE_SCHEMA)
 
     def load(self) -> pa.Table | None:
-        return self._table.read().toArrow() if self._table.next_number() else None
+        return self._pivots.read().toArrow() if self._pivots.next_number() else None
 
     def save(self, pivots: pa.Table) -> None:
-        self._table.add(self._table.spark.createDataFrame(pivots).coalesce(1), self._table.next_number())
+        self._pivots.add(self._pivots.spark.createDataFrame(pivots).coalesce(1), self._pivots.next_number())
+
+    def load_pieces(self) -> DataFrame:
+        return self._pieces.read()
+
+    def save_pieces(self, nodes: DataFrame) -> None:
+        self._pieces.add(nodes, self._pieces.next_number())
 
 
 def store_split_tree(numbers: DataFrame, threshold: int, path: str) -> DataFrame:
     """Write every segment that arises in splitting the column ``value`` to ``tree`` under ``path``, and return them.
 
-    The splits that take a pass over the whole column are saved under ``progress`` as they are found, and
-    a run that stopped goes on from them. They are filed by a fingerprint of the numbers, so changed input
-    never meets stale splits.
+    Every split is saved under ``progress``: those at the top after each pass, and the others as groups of
+    pieces are finished. A run that stopped goes on from them. They are filed by a fingerprint of the numbers,
+    so changed input never meets stale splits.
     """
     check_threshold(threshold)
+    check_apart_from([numbers], path)
     curve = curve_of(numbers)
-    journal = StoredPivots(numbers.sparkSession, f"{path}/progress/{curve.fingerprint()}")
+    journal = StoredJournal(numbers.sparkSession, f"{path}/progress/{curve.fingerprint()}", threshold)
     nodes = split(curve, threshold, journal=journal).nodes
     return write_table(nodes.drop("overflows").withColumn("points", F.expr("max_id - min_id + 1")), f"{path}/tree")
 

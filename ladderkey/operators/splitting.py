@@ -5,8 +5,8 @@ halves keep that point. The tree is unbalanced and dozens of levels deep, so one
 would read the curve dozens of times. Two things avoid that without changing the result:
 
 * The top of the tree is drafted from the curve's outline, and one pass over the blocks then finds the
-  true pivot of every drafted segment at once. Where the draft was wrong it is redrawn from the true
-  pivot. Each pass settles at least one level, and usually all of them.
+  true pivot of every drafted segment at once. Only below a wrong pivot is the draft redrawn, and only the
+  blocks there are read again. Each pass settles at least one level, and usually all of them.
 * A segment that is small enough for one task, a piece, is shuffled there once and split to the end.
 
 Only the top of the tree, a few segments per piece, is ever held outside the executors.
@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from typing import Protocol
 
@@ -38,6 +39,9 @@ from ladderkey.workspace import Sized, materialize_measured
 PIECES_PER_CORE = 4
 MIN_PIECE_POINTS = 1 << 16
 MAX_PIECE_POINTS = 1 << 21
+# With a journal, pieces must not depend on the cores of a run. They are finished and saved in several groups.
+JOURNALED_PIECES = 16
+JOURNALED_GROUPS = 4
 _NODES_PER_BATCH = 10_000
 
 _LONG, _DOUBLE = pa.int64(), pa.float64()
@@ -70,7 +74,9 @@ _PIVOT = pa.schema(
         "difference": _DOUBLE,
     }
 )
-PIVOT_SCHEMA = from_arrow_schema(_PIVOT)
+NODE_SCHEMA, PIVOT_SCHEMA = from_arrow_schema(_NODE), from_arrow_schema(_PIVOT)
+_BOUNDS = pa.struct({"min_id": _LONG, "max_id": _LONG, "min_value": _DOUBLE, "max_value": _DOUBLE})
+_SEGMENTS_OVER = pa.schema({"block": _LONG, "segments": pa.list_(_BOUNDS)})
 _PART = pa.schema(dict.fromkeys(["block", "min_id", "max_id", "rows_below", "depth", "parent_points"], _LONG))
 
 # A segment is known by its column_id, min_id and max_id.
@@ -78,12 +84,16 @@ Pivots = dict[tuple[int, int, int], Pivot]
 
 
 class Journal(Protocol):
-    """Keeps the pivots that each pass confirms, so that a stopped run need not find them again."""
+    """Keeps the pivots that each pass confirms and the nodes of finished pieces, for a run that follows a stopped one."""
 
     def load(self) -> pa.Table | None: ...
 
     def save(self, pivots: pa.Table) -> None: ...
 
+    def load_pieces(self) -> DataFrame: ...
+
+    def save_pieces(self, nodes: DataFrame) -> None: ...
+
 
 @dataclass(frozen=True)
 class SplitTree:
@@ -157,8 +167,11 @@ def _grow(
 ) -> tuple[SplitTree, bool]:
     """The whole tree, and whether any of it overflows. ``thresholds`` repeats that of ``blocks`` for the outlines."""
     spark = blocks.sparkSession
-    even_share = curve.point_count // (PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
-    piece_points = min(max(even_share, MIN_PIECE_POINTS), MAX_PIECE_POINTS)
+    if journal:
+        piece_points = min(curve.point_count // JOURNALED_PIECES, MAX_PIECE_POINTS)
+    else:
+        even_share = curve.point_count // (PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
+        piece_points = min(max(even_share, MIN_PIECE_POINTS), MAX_PIECE_POINTS)
     settled, pieces = [], []
     for column_id, node in _settle_top(curve, thresholds, tolerance, piece_points, journal):
         is_piece = node.pivot is None and node.segment.points > thresholds[column_id]
@@ -167,47 +180,63 @@ def _grow(
     def finish(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _finish_piece(pa.Table.from_batches(parts), tolerance)
 
-    parts = _cut_pieces(blocks, curve.outlines, pieces)
-    nodes = parts.groupBy("column_id", "min_id").applyInArrow(finish, from_arrow_schema(_NODE))
+    def finished(group: Sequence[tuple[int, Node]]) -> DataFrame:
+        return _cut_pieces(blocks, curve.outlines, group).groupBy("column_id", "min_id").applyInArrow(finish, NODE_SCHEMA)
+
+    if journal:
+        for group in _unsaved_groups(pieces, journal, piece_points):
+            journal.save_pieces(finished(group))
+    nodes = journal.load_pieces() if journal else finished(pieces)
     if settled:
         nodes = nodes.unionByName(spark.createDataFrame(_node_table(settled)).coalesce(1))
     nodes, measured = materialize_measured(nodes, leaves="count_if(split_id IS NULL)", overflowed="count_if(overflows)")
     return SplitTree(curve, nodes, measured["leaves"]), measured["overflowed"] > 0
 
 
+def _unsaved_groups(
+    pieces: list[tuple[int, Node]], journal: Journal, piece_points: int
+) -> Iterable[Sequence[tuple[int, Node]]]:
+    roots = journal.load_pieces().where(f"parent_points > {piece_points}").select("column_id", "min_id")
+    saved = set(map(tuple, roots.collect()))
+    unsaved = [(column_id, node) for column_id, node in pieces if (column_id, node.segment.low.id) not in saved]
+    return batched(sorted(unsaved), len(pieces) // JOURNALED_GROUPS + 1)
+
+
 def _settle_top(
     curve: Curve, thresholds: dict[int, int], tolerance: float, piece_points: int, journal: Journal | None
 ) -> list[tuple[int, Node]]:
     """The exact tree of every outlined column, down to its leaves or pieces."""
     confirmed = _read_pivots(journal.load() if journal else None)
+
+    def below(tops: list[tuple[int, Segment]], guessing: bool) -> Iterator[tuple[int, Node, bool]]:
+        """Follow confirmed pivots, and then the outline if ``guessing``; tell which nodes await their true pivot."""
+        for column_id, top in tops:
+            limit = max(thresholds[column_id], piece_points)
+            find_pivot = partial(_known_pivot, confirmed, column_id, curve.outlines[column_id] if guessing else None)
+            for node in descend(top, limit, tolerance, find_pivot):
+                is_open = node.segment.points > limit and not _known_pivot(confirmed, column_id, None, node.segment)
+                yield column_id, node, is_open
+
+    corners = {column_id: curve.outlines[column_id].corners for column_id in thresholds}
+    roots = [(column_id, Segment(points.point(0), points.point(-1))) for column_id, points in corners.items()]
+    settled, frontier = [], [(column_id, root) for column_id, root in roots if root.points > 1]
     while True:
-        draft = [
-            (column_id, node)
-            for column_id, threshold in thresholds.items()
-            for node in _draft(column_id, curve.outlines[column_id], max(threshold, piece_points), tolerance, confirmed)
-        ]
-        guessed = [
-            (column_id, node.segment)
-            for column_id, node in draft
-            if node.segment.points > max(thresholds[column_id], piece_points)
-            and (column_id, node.segment.low.id, node.segment.high.id) not in confirmed
-        ]
-        if not guessed:
-            return draft
-        found = _true_pivots(curve, guessed)
+        reached = list(below(frontier, guessing=False))
+        settled += [(column_id, node) for column_id, node, is_open in reached if not is_open]
+        frontier = [(column_id, node.segment) for column_id, node, is_open in reached if is_open]
+        if not frontier:
+            return settled
+        draft = below(frontier, guessing=True)
+        found = _true_pivots(curve, [(column_id, node.segment) for column_id, node, is_open in draft if is_open])
         if journal:
             journal.save(found)
         confirmed.update(_read_pivots(found))
 
 
-def _draft(column_id: int, outline: Outline, threshold: int, tolerance: float, confirmed: Pivots) -> Iterable[Node]:
-    """The tree that follows confirmed pivots where there are any and the outline elsewhere."""
-
-    def likely_pivot(segment: Segment) -> Pivot | None:
-        return confirmed.get((column_id, segment.low.id, segment.high.id)) or outline.corners.pivot(segment)
-
-    root = Segment(outline.corners.point(0), outline.corners.point(-1))
-    return descend(root, threshold, tolerance, likely_pivot) if root.points > 1 else []
+def _known_pivot(confirmed: Pivots, column_id: int, outline: Outline | None, segment: Segment) -> Pivot | None:
+    """The segment's confirmed pivot, or else the outline's guess."""
+    pivot = confirmed.get((column_id, segment.low.id, segment.high.id))
+    return outline.corners.pivot(segment) if outline and not pivot else pivot
 
 
 def _blocks_under(outline: Outline, segment: Segment) -> list[int]:
@@ -215,29 +244,36 @@ def _blocks_under(outline: Outline, segment: Segment) -> list[int]:
     return outline.blocks[first : last + 1]
 
 
-def _true_pivots(curve: Curve, segments: list[tuple[int, Segment]]) -> pa.Table:
-    """One pass over the blocks: each names its farthest point for every segment over it, and the best wins."""
-    segments_over: dict[int, list[Segment]] = {}
+def _blocks_with_segments(curve: Curve, segments: list[tuple[int, Segment]]) -> DataFrame:
+    """Only the blocks that lie under any of ``segments``, each with the bounds of those."""
+    segments_over: dict[int, list[tuple]] = {}
     for column_id, segment in segments:
+        bounds = segment.low.id, segment.high.id, segment.low.value, segment.high.value
         for block in _blocks_under(curve.outlines[column_id], segment):
-            segments_over.setdefault(block, []).append(segment)
-
-    def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, column_id, first_id, rows_before, values, counts in zip(*batch.columns):
-                arrays = (values.values.to_numpy(), counts.values.to_numpy())
-                stretch = consecutive(*arrays, first_id.as_py(), rows_before.as_py())
-                rows = [
-                    (column_id.as_py(), segment.low.id, segment.high.id, *pivot.point, pivot.difference)
-                    for segment in segments_over.get(block.as_py(), ())
-                    if (pivot := stretch.pivot(segment))
-                ]
-                yield from _table(rows, _PIVOT).to_batches()
-
-    blocks = curve.blocks.where("at_edge").select("block", "column_id", "first_id", "rows_before", "values", "counts")
+            segments_over.setdefault(block, []).append(bounds)
+    listed = curve.blocks.sparkSession.createDataFrame(_table(list(segments_over.items()), _SEGMENTS_OVER))
+    blocks = curve.blocks.join(broadcast_if_small(Sized(listed, sum(map(len, segments_over.values())))), "block")
+    return blocks.select("segments", "column_id", "first_id", "rows_before", "values", "counts")
+
+
+def _nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for segments, column_id, first_id, rows_before, values, counts in zip(*batch.columns):
+            arrays = (values.values.to_numpy(), counts.values.to_numpy())
+            stretch = consecutive(*arrays, first_id.as_py(), rows_before.as_py())
+            rows = [
+                (column_id.as_py(), min_id, max_id, *pivot.point, pivot.difference)
+                for min_id, max_id, min_value, max_value in map(dict.values, segments.as_py())
+                if (pivot := stretch.pivot(Segment(Point(min_id, min_value, 0, 0), Point(max_id, max_value, 0, 0))))
+            ]
+            yield from _table(rows, _PIVOT).to_batches()
+
+
+def _true_pivots(curve: Curve, segments: list[tuple[int, Segment]]) -> pa.Table:
+    """One pass over the blocks under ``segments``: each names its farthest point for each, and the best wins."""
     merit = "(difference, -abs(2 * id - min_id - max_id), -id)"
     farthest = f"max_by(struct(id, value, below, through, difference), {merit})"
-    nominees = blocks.mapInArrow(nominate, PIVOT_SCHEMA)
+    nominees = _blocks_with_segments(curve, segments).mapInArrow(_nominate, PIVOT_SCHEMA)
     winners = nominees.groupBy("column_id", "min_id", "max_id").agg(F.expr(f"{farthest} AS winner"))
     return winners.select("column_id", "min_id", "max_id", "winner.*").toArrow()
 
@@ -247,7 +283,7 @@ def _read_pivots(table: pa.Table | None) -> Pivots:
     return {row[:3]: Pivot(Point(*row[3:7]), row[7]) for row in rows}
 
 
-def _cut_pieces(blocks: DataFrame, outlines: dict[int, Outline], pieces: list[tuple[int, Node]]) -> DataFrame:
+def _cut_pieces(blocks: DataFrame, outlines: dict[int, Outline], pieces: Sequence[tuple[int, Node]]) -> DataFrame:
     """One row per piece and block under it, with the points they share. A whole-column block is its own piece."""
     rows = [
         (block, segment.low.id, segment.high.id, segment.low.below, segment.depth, segment.parent_points)

@@ -12,7 +12,7 @@ from ladderkey.errors import UnusableInput
 from ladderkey.jobs.trees import cut_tree, store_split_tree
 from ladderkey.operators import curve, splitting
 from ladderkey.operators.curve import curve_of
-from ladderkey.operators.segments import Segment, consecutive, descend
+from ladderkey.operators.segments import Point, Segment, consecutive, descend
 from ladderkey.operators.splitting import split
 from tests.comparing import tuples
 
@@ -136,6 +136,34 @@ def test_a_stopped_run_resumes_from_its_splits(numbers, large_data_plans, passes
     assert tuples(stored.where("split_id IS NULL"), "min_id", "max_id", "depth", "n") == by_recursion(other, 5)
 
 
+def test_a_stopped_run_skips_the_pieces_that_it_finished(numbers, monkeypatch, tmp_path):
+    values, cut_pieces, groups = SHAPES["heavy tail"], splitting._cut_pieces, []
+
+    def stop_at_third(blocks, outlines, pieces):
+        groups.append({node.segment for _, node in pieces})
+        if len(groups) == 3:
+            raise KeyboardInterrupt
+        return cut_pieces(blocks, outlines, pieces)
+
+    monkeypatch.setattr(splitting, "_cut_pieces", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        store_split_tree(numbers(values), 5, str(tmp_path))
+    tree = store_split_tree(numbers(values), 5, str(tmp_path))
+    assert groups[3] == groups[2] and not (groups[0] | groups[1]) & set().union(*groups[3:])
+    assert tuples(tree.where("split_id IS NULL"), "min_id", "max_id", "depth", "n") == by_recursion(values, 5)
+    assert tree.count() == 2 * len(by_recursion(values, 5)) - 1
+
+
+def test_a_pass_reads_only_the_blocks_under_its_segments(numbers, large_data_plans):
+    ranked = curve_of(numbers(range(2000)))
+    segment = Segment(Point(900, 900.0, 900, 901), Point(1100, 1100.0, 1100, 1101))
+    extent = "first_id", "first_id + size(values) - 1"
+    read = tuples(splitting._blocks_with_segments(ranked, [(0, segment)]).selectExpr(*extent))
+    every = tuples(ranked.blocks.selectExpr(*extent))
+    assert read == [(first, last) for first, last in every if first <= 1100 and last >= 900]
+    assert len(read) < len(every) / 4
+
+
 def test_coarser_keys_are_cut_from_a_stored_tree(numbers, tmp_path):
     values = SHAPES["clusters"]
     tree = store_split_tree(numbers(values), 8, str(tmp_path))
