@@ -50,7 +50,7 @@ COMMANDS = {
     "ingest-csv": Command(
         "turn CSV files into a typed Parquet table, and quarantine bad files and lines",
         csv_keys.ingest_csv,
-        ["input_path", "table_path", "quarantine_path"],
+        ["input_path", "output_path"],
     ),
     "build-monotone-key": Command(
         "write the order-preserving key of one column of a Parquet table",

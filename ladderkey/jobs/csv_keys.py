@@ -18,24 +18,27 @@ from ladderkey.sources.member_files import read_members, recover_buckets, write_
 from ladderkey.workspace import Sized, materialize_measured, run_folder
 
 
-def ingest_csv(
-    spark: SparkSession, input_path: str, table_path: str, quarantine_path: str, layout: CsvLayout | None = None
-) -> DataFrame:
-    """Write the accepted lines as a typed table, and quarantine refused ``files`` and rejected ``lines``."""
-    check_apart(spark, [input_path], [table_path, quarantine_path])
+def ingest_csv(spark: SparkSession, input_path: str, output_path: str, layout: CsvLayout | None = None) -> DataFrame:
+    """Sort the delivered lines out under ``output_path`` in one pass, and return the accepted ones.
+
+    ``lines/outcome=accepted`` is the typed table. ``lines/outcome=quarantined`` has the rejected lines and
+    ``refused_files`` the files with a wrong header, each with the ``reason``.
+    """
+    check_apart(spark, [input_path], [output_path])
     delivery = Delivery(spark, input_path, layout)
-    table, *_ = side_by_side(
+    check_free(delivery.text(), "value_text", "reason", "outcome")
+    lines = delivery.judged().withColumn("outcome", F.expr("IF(reason IS NULL, 'accepted', 'quarantined')"))
+    written, _ = side_by_side(
         spark,
-        lambda: write_table(delivery.accepted(), table_path),
-        lambda: write_table(delivery.rejected(), f"{quarantine_path}/lines"),
-        lambda: write_table(delivery.refused.frame, f"{quarantine_path}/files"),
+        lambda: write_table(lines, f"{output_path}/lines", by="outcome"),
+        lambda: write_table(delivery.refused.frame, f"{output_path}/refused_files"),
     )
-    return table
+    return written.where("outcome = 'accepted'").drop("source_file", "value_text", "reason", "outcome")
 
 
 def build_key_file(
     spark: SparkSession,
-    input_path: str,
+    input_path: str | Delivery,
     output_path: str,
     threshold: int | None = None,
     members_path: str | None = None,
@@ -50,8 +53,9 @@ def build_key_file(
     if threshold is not None:
         check_threshold(threshold)
     members_path = members_path or run_folder(spark, "members")
-    check_apart(spark, [input_path], [output_path, members_path])
-    curve = curve_of(Delivery(spark, input_path, layout).accepted())
+    delivery = _opened(spark, input_path, layout)
+    check_apart(spark, [delivery.path], [output_path, members_path])
+    curve = curve_of(delivery.accepted())
     tree = split(curve, threshold or compat_threshold(curve.point_count))
     _, bounds = side_by_side(
         spark, lambda: write_members(tree, members_path), lambda: CompatKey(tree.leaves()).checked_bounds()
@@ -86,12 +90,18 @@ def reload_buckets(numbers: DataFrame, members_path: str) -> Sized:
 
 
 def encode_csv(
-    spark: SparkSession, input_path: str, key_path: str, output_path: str, layout: CsvLayout | None = None
+    spark: SparkSession, input_path: str | Delivery, key_path: str, output_path: str, layout: CsvLayout | None = None
 ) -> DataFrame:
     """Write the accepted lines as CSV files with ``bucket_id`` and ``code`` in place of the value, and return them."""
-    check_apart(spark, [input_path, key_path], [output_path])
-    lines = Delivery(spark, input_path, layout).accepted()
+    delivery = _opened(spark, input_path, layout)
+    check_apart(spark, [delivery.path, key_path], [output_path])
+    lines = delivery.accepted()
     check_free(lines, "bucket_id", "code")
     coded = load_key(spark, key_path).encode(lines).drop("value")
     coded.write.options(**WRITE_OPTIONS).csv(output_path, mode="overwrite")
     return spark.read.csv(output_path, coded.schema, header=True)
+
+
+def _opened(spark: SparkSession, files: str | Delivery, layout: CsvLayout | None) -> Delivery:
+    """Jobs that follow one another can share a ``Delivery``, so that its headers are checked only once."""
+    return files if isinstance(files, Delivery) else Delivery(spark, files, layout)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderkey.jobs import csv_keys
-from ladderkey.sources.deliveries import BRANCH_FILES, account_for_lines, restore_files
+from ladderkey.sources.deliveries import BRANCH_FILES, Delivery, account_for_lines, restore_files
 from ladderkey.sources.key_files import KEY_FILE_COLUMNS
 from ladderkey.sources.tables import Tables
 from ladderkey.workspace import run_folder
@@ -17,7 +17,7 @@ def ingest_csv_values(spark: SparkSession, data_dir: str) -> DataFrame:
     Files with a wrong header and lines without such a number go to a quarantine, each with its reason.
     """
     files, folder = restored_files(spark, data_dir), run_folder(spark, "ingest")
-    table = csv_keys.ingest_csv(spark, files, f"{folder}/values", f"{folder}/quarantine", BRANCH_FILES)
+    table = csv_keys.ingest_csv(spark, files, folder, BRANCH_FILES)
     return table.select("file_id", "ref", "branch", "value")
 
 
@@ -31,9 +31,9 @@ def encode_csv_with_key_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A compat key is applied as it is, so these codes need not be in the order of their numbers.
     """
-    files, folder = restored_files(spark, data_dir), run_folder(spark, "coded-files")
+    files, folder = Delivery(spark, restored_files(spark, data_dir), BRANCH_FILES), run_folder(spark, "coded-files")
     _write_key_file(spark, files, folder)
-    coded = csv_keys.encode_csv(spark, files, f"{folder}/key", f"{folder}/coded", BRANCH_FILES)
+    coded = csv_keys.encode_csv(spark, files, f"{folder}/key", f"{folder}/coded")
     return coded.select("file_id", "ref", "branch", "bucket_id", "code")
 
 
@@ -59,5 +59,5 @@ def numeric_columns(key_file: DataFrame) -> DataFrame:
     return key_file.selectExpr(*[remains.get(name, name) for name in names])
 
 
-def _write_key_file(spark: SparkSession, files: str, folder: str) -> DataFrame:
+def _write_key_file(spark: SparkSession, files: str | Delivery, folder: str) -> DataFrame:
     return csv_keys.build_key_file(spark, files, f"{folder}/key", members_path=f"{folder}/members", layout=BRANCH_FILES)

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
 from ladderkey.functions.numbers import quoted, with_number
-from ladderkey.operators.joins import join_sized
+from ladderkey.operators.joins import broadcast_if_small, join_sized, stacked
 from ladderkey.sources.files import replacing
-from ladderkey.workspace import Sized, materialize_sized
+from ladderkey.workspace import Sized, materialize_measured, materialize_sized
 
 logger = logging.getLogger(__name__)
 
-# The parser gives up on a line of more fields than this. Its default is 20,480; far more would slow every file.
-_READ_OPTIONS = {"maxColumns": "120000"}
+# One field. The quantifiers never give anything back, so matching takes linear time and constant stack.
+_FIELD = r'(?:"(?:[^"\\]++|\\.)*+")?+[^,]*+'
 # By default the writer trims text fields.
 WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -50,13 +50,28 @@ class CsvLayout:
         return cls(tuple(re.findall(r'(?:^|,)("(?:\\.|[^"])*"|[^,]*)', header)), value_column)
 
     @property
-    def fields(self) -> str:
-        """The schema of a line, all of it text. A column without a name of its own is named by its position."""
+    def names(self) -> list[str]:
+        """The names of the fields. One without a name of its own is named by its position."""
         names: list[str] = []
         for column in self.columns:
             name = column.strip('"')
             names.append(name if name and name.lower() not in map(str.lower, names) else f"_c{len(names)}")
-        return ", ".join(f"{quoted(name)} string" for name in names)
+        return names
+
+    def fields(self, line: str) -> list[Column]:
+        """The layout's fields in the column ``line``. Whatever follows the last is cut off unread."""
+        count, text = len(self.columns), F.col(line)
+        head = F.regexp_extract(text, f"(?s)^{_FIELD}(?:,{_FIELD}){{0,{count - 1}}}+", 0)
+        with_quotes = F.regexp_extract_all(F.concat(head, F.lit(",")), F.lit(f"(?s)({_FIELD}),"))
+        has_quotes = text.contains('"')
+
+        def field(position: int) -> Column:
+            written = F.get(with_quotes, position)
+            unquoted = F.regexp_replace(F.regexp_replace(written, r'(?s)^"(.*)"\z', "$1"), r'\\(["\\])', "$1")
+            plain = F.split_part(text, F.lit(","), F.lit(position + 1))
+            return F.nullif(F.when(has_quotes, unquoted).otherwise(plain), F.lit(""))
+
+        return [field(position).alias(name) for position, name in enumerate(self.names)]
 
     def is_header(self, line: str) -> Column:
         """Whether the column ``line`` is the expected header, ignoring ASCII case only."""
@@ -66,7 +81,7 @@ class CsvLayout:
 
     def with_value(self, lines: DataFrame, *, infinite: bool = False) -> DataFrame:
         """Add ``value``: the number in the value field of ``line_text``, as ``with_number`` reads it."""
-        field = F.from_csv("line_text", self.fields, _READ_OPTIONS)[self.value_column]
+        field = self.fields("line_text")[[name.lower() for name in self.names].index(self.value_column.lower())]
         return with_number(lines.withColumn("value", field), infinite=infinite)
 
 
@@ -74,10 +89,9 @@ BRANCH_FILES = CsvLayout(("ref", "branch", "value", "remark"), subfolders=("file
 
 
 def text_lines(files: DataFrame) -> DataFrame:
-    """From Spark's text source, batch or streaming: ``source_file``, ``line_text`` and ``in_first_split``."""
-    return files.selectExpr(
-        "_metadata.file_path AS source_file", "value AS line_text", "_metadata.file_block_start = 0 AS in_first_split"
-    )
+    """From Spark's text source, batch or streaming: ``source_file``, ``in_first_split``, ``line_text`` and subfolders."""
+    placed = files.selectExpr("_metadata.file_path AS source_file", "_metadata.file_block_start = 0 AS in_first_split", "*")
+    return placed.withColumnRenamed("value", "line_text")
 
 
 def _of_first_lines(lines: DataFrame, fact: Column) -> DataFrame:
@@ -103,35 +117,64 @@ def without_files(rows: DataFrame, files: Sized) -> DataFrame:
 
 
 class Delivery:
-    """A folder of CSV files. A large file is read by many tasks."""
+    """A folder of CSV files, whose headers are checked once. A large file is read by many tasks."""
 
     def __init__(self, spark: SparkSession, path: str, layout: CsvLayout | None = None):
-        self.layout = layout or CsvLayout.of(spark, path)
-        self.refused = refused_files(text_lines(spark.read.text(path)), self.layout)
+        self.path, self.layout = path, layout or CsvLayout.of(spark, path)
+        lines = text_lines(spark.read.schema(", ".join(["value string", *self.layout.subfolders])).text(path))
+        subfolders = lines.columns[3:]
+        lines = lines.withColumn("like_header", F.col("in_first_split") & self.layout.is_header("line_text"))
+        openings, measured = materialize_measured(
+            _openings(lines, subfolders), refused="count_if(line_text IS NULL)", strays="count(line_text)"
+        )
+        refused = openings.where("line_text IS NULL").selectExpr("source_file", "'wrong_header' AS reason")
+        self.refused = Sized(refused, measured["refused"])
         if self.refused.rows:
             logger.warning("refused %d files at %s for their header", self.refused.rows, path)
-        reader = spark.read.options(**_READ_OPTIONS).schema(", ".join([self.layout.fields, *self.layout.subfolders]))
-        self._text = reader.csv(path, header=True).withColumn("source_file", F.expr("_metadata.file_path"))
+
+        data = lines.where("NOT like_header AND trim(line_text) != ''")
+        if measured["strays"]:
+            strays = openings.where("line_text IS NOT NULL").withColumn("lines", F.expr("explode(sequence(1L, lines))"))
+            data = stacked(data, strays)
+        self._text = without_files(data, self.refused).select(*self.layout.fields("line_text"), *subfolders, "source_file")
 
     def text(self) -> DataFrame:
         """The data lines of the files that were not refused, field by field, with their ``source_file``."""
-        return without_files(self._text, self.refused)
+        return self._text
+
+    def judged(self) -> DataFrame:
+        """``text`` with the number as ``value``. A rejected line has none, but its ``value_text`` and the ``reason``."""
+        field = quoted(self.layout.value_column)
+        reason = f"""CASE WHEN _number IS NOT NULL THEN NULL
+                          WHEN {field} IS NULL THEN 'no_value'
+                          WHEN abs(try_cast({field} AS double)) = double('inf') THEN 'infinite'
+                          ELSE 'not_a_number' END"""
+        return self._numbered(f"IF(_number IS NULL, {field}, NULL) AS value_text", f"{reason} AS reason")
 
     def accepted(self) -> DataFrame:
         """The accepted lines, with the number as ``value`` in place of its text."""
-        numbered = self._numbered().where("_number IS NOT NULL")
-        return numbered.drop(self.layout.value_column, "source_file").withColumnRenamed("_number", "value")
+        return self._numbered().where("value IS NOT NULL").drop("source_file")
 
     def rejected(self) -> DataFrame:
-        """The other lines of the files that were not refused, with the ``reason``."""
-        field = quoted(self.layout.value_column)
-        reason = f"""CASE WHEN {field} IS NULL THEN 'no_value'
-                          WHEN abs(try_cast({field} AS double)) = double('inf') THEN 'infinite'
-                          ELSE 'not_a_number' END"""
-        return self._numbered().where("_number IS NULL").withColumn("reason", F.expr(reason)).drop("_number")
+        """The other lines of the files that were not refused, with their ``value_text`` and the ``reason``."""
+        return self.judged().where("value IS NULL").drop("value")
+
+    def _numbered(self, *added: str) -> DataFrame:
+        numbered = with_number(self._text, self.layout.value_column, "_number").selectExpr("*", *added)
+        return numbered.drop(self.layout.value_column).withColumnRenamed("_number", "value")
+
 
-    def _numbered(self) -> DataFrame:
-        return with_number(self.text(), self.layout.value_column, "_number")
+def _openings(lines: DataFrame, subfolders: list[str]) -> DataFrame:
+    """What is irregular in the first split of each file, where its header cannot be told from a repeat by itself.
+
+    A row without ``line_text`` says that the file opens with something else. Any other counts the ``lines`` that
+    repeat the header in that spelling further down.
+    """
+    numbered = lines.where("in_first_split").withColumn("place", F.monotonically_increasing_id())
+    kinds = numbered.groupBy("source_file", *subfolders, F.expr("IF(like_header, line_text, NULL) AS line_text"))
+    kinds = kinds.agg(F.expr("min(place) AS place"), F.expr("count(*) AS lines"))
+    kinds = kinds.withColumn("opens", F.expr("place = min(place) OVER (PARTITION BY source_file)"))
+    return kinds.withColumn("lines", F.expr("lines - int(opens)")).where("IF(line_text IS NULL, opens, lines > 0)")
 
 
 def restore_files(archive: DataFrame, path: str) -> None:
@@ -154,26 +197,42 @@ def archived_data_lines(archive: DataFrame, layout: CsvLayout) -> DataFrame:
 def account_for_lines(archive: DataFrame, layout: CsvLayout) -> DataFrame:
     """Per archived file, its blank, accepted and rejected lines, and the first earlier file that it repeats.
 
-    Files are compared by their line count and 128 bits of hash over numbered lines, which tasks combine
-    in any order, so no file is ever assembled in one place.
+    A hash over numbered lines, which tasks combine in any order, nominates the copies, and their lines
+    confirm it. No file is ever assembled in one place.
     """
     lines = layout.with_value(archive).withColumn("is_header", F.expr("line_no = 1") & layout.is_header("line_text"))
-    content = ["lines", "hash_a", "hash_b"]
     files = lines.groupBy("file_id").agg(
         F.expr("any(is_header) AS header_ok"),
         F.expr("count_if(line_no > 1 AND trim(line_text) = '') AS blank_lines"),
         F.expr("count_if(line_no > 1 AND value IS NOT NULL) AS number_lines"),
         F.expr("count(*) AS lines"),
-        F.expr("bit_xor(xxhash64(line_no, line_text)) AS hash_a"),
-        F.expr("bit_xor(xxhash64(-line_no, line_text)) AS hash_b"),
+        F.expr("bit_xor(xxhash64(line_no, line_text)) AS hash"),
     )
     files, count = materialize_sized(files)
-    originals = Sized(files.groupBy(*content).agg(F.expr("min(file_id) AS original")), count)
-    return join_sized(files, originals, content).selectExpr(
+    return join_sized(files, Sized(_copies(archive, Sized(files, count)), count), ["file_id"], "left").selectExpr(
         "file_id",
         "header_ok",
         "blank_lines",
         "IF(header_ok, number_lines, 0) AS accepted_lines",
         "lines - 1 - blank_lines - accepted_lines AS rejected_lines",
-        "nullif(original, file_id) AS copy_of",
+        "copy_of",
     )
+
+
+def _copies(archive: DataFrame, files: Sized) -> DataFrame:
+    """Each ``file_id`` that has the very lines of an earlier file, with the least of those as ``copy_of``.
+
+    A file is compared only with the least of those that hash alike. Those that differ from it are grouped anew.
+    """
+    content = ["lines", "hash"]
+    originals = Sized(files.frame.groupBy(*content).agg(F.expr("min(file_id) AS copy_of")), files.rows)
+    nominees = join_sized(files.frame.select("file_id", *content), originals, content, where="copy_of < file_id")
+    nominated = broadcast_if_small(Sized(nominees, files.rows))
+    theirs = archive.selectExpr("file_id AS copy_of", "line_no", "line_text AS their_text")
+    pairs = archive.join(nominated, "file_id").join(theirs.join(nominated, "copy_of", "left_semi"), ["copy_of", "line_no"])
+    compared = pairs.groupBy("file_id", "copy_of", *content).agg(F.expr("every(line_text <=> their_text) AS is_same"))
+    compared, measured = materialize_measured(compared, differing="count_if(NOT is_same)")
+    copies = compared.where("is_same").select("file_id", "copy_of")
+    if measured["differing"] < 2:
+        return copies
+    return copies.union(_copies(archive, Sized(compared.where("NOT is_same"), measured["differing"])))

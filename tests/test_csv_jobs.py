@@ -9,10 +9,12 @@ from ladderkey.errors import BrokenKey, UnusableInput
 from ladderkey.jobs.csv_keys import build_key_file, encode_csv, ingest_csv, reload_buckets, resume_key_file
 from ladderkey.operators.curve import curve_of
 from ladderkey.operators.splitting import split
-from ladderkey.sources.deliveries import CsvLayout, Delivery, restore_files
+from ladderkey.plans.catalog import all_queries
+from ladderkey.sources.deliveries import BRANCH_FILES, CsvLayout, Delivery, account_for_lines, restore_files
 from ladderkey.sources.key_files import load_key
 from ladderkey.sources.member_files import read_members, write_members
 from tests.comparing import tuples
+from tests.odd_tables import HEADER, write_tables
 
 # The key of 0, 1 and 3 at threshold 2. All of its arithmetic is exact, so it can be compared as text.
 _PACKED = '"0,1,0.0,1.0,1.0,0.0,4.0,2.0,2.0,2,1,1,2,1.0,3.0,2.0,-1.0,-1.0,2.0,2.0,2,2"'
@@ -125,11 +127,12 @@ def test_a_damaged_key_file_is_refused(spark, tmp_path, lines):
 
 
 def test_ingest_quarantines_with_reasons(spark, delivery, tmp_path):
-    table = ingest_csv(spark, delivery, str(tmp_path / "table"), str(tmp_path / "bad"))
+    table = ingest_csv(spark, delivery, str(tmp_path / "out"))
     assert tuples(table) == [(" a ", 3.0), ("b, c", 0.0), ("e", 1.0)]
-    files, lines = (spark.read.parquet(str(tmp_path / "bad" / name)) for name in ("files", "lines"))
+    files, lines = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("refused_files", "lines/outcome=quarantined"))
     assert tuples(files) == [(f"file:{delivery}/other.csv", "wrong_header")]
-    assert tuples(lines, "name", "reason") == [("d", "not_a_number"), ("f", "infinite"), ("g", "no_value")]
+    rejected = [("d", "N/A", "not_a_number"), ("f", "inf", "infinite"), ("g", None, "no_value")]
+    assert tuples(lines, "name", "value_text", "reason") == rejected
 
 
 def test_any_header_with_a_value_column_will_do(spark, tmp_path):
@@ -154,3 +157,47 @@ def test_archived_lines_are_restored_in_order(spark, tmp_path):
     restore_files(archive.orderBy("line_text").repartition(5), str(tmp_path / "files"))
     for file_id in range(3):
         assert files_in(tmp_path / "files" / f"file_id={file_id}") == [[str(no) for no in range(file_id, 3000, 3)]]
+
+
+def test_fields_are_unquoted_and_no_line_fails(spark):
+    lines = {
+        r'"a,\"b\"","",7,"x\\"': ('a,"b"', None, "7", "x\\"),
+        '"one"': ("one", None, None, None),
+        ", ,,d,e": (None, " ", None, "d"),
+        '"open,b,3': ('"open', "b", "3", None),
+        '"a"b,"c\N{LINE SEPARATOR}",3,': ('"a"b', "c\N{LINE SEPARATOR}", "3", None),
+        '"' + r"\"," * 100_000 + '",b': ('",' * 100_000, "b", None, None),
+    }
+    fields = spark.createDataFrame([(line,) for line in lines], "line string").select(*BRANCH_FILES.fields("line"))
+    assert list(map(tuple, fields.collect())) == list(lines.values())
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "expected"),
+    [
+        ("ingest_csv_values", "value", [0, 1, 3]),
+        ("build_key_file", "max_value", [1, 3]),
+        ("encode_csv_with_key_file", "bucket_id", [1, 1, 2]),
+        ("audit_csv_files", "accepted_lines", [3]),
+        ("stream_csv_value_counts", "value", [0, 1, 3]),
+        ("csv_scan", "value", ["0", "1", "3"]),
+        ("cast_values", "value", [0, 1, 3]),
+    ],
+)
+def test_a_line_may_have_a_million_extra_fields(spark, tmp_path, monkeypatch, query, column, expected):
+    monkeypatch.setattr("ladderkey.jobs.csv_keys.compat_threshold", lambda _: 2)
+    lines = [HEADER, "a,b,0", "a,b,1" + ",x" * 1_000_000, '"a,",b,3' + ',"x"' * 1_000_000]
+    folder = write_tables(tmp_path, {"csv_lines": [(1, number, line) for number, line in enumerate(lines, 1)]})
+    assert tuples(all_queries()[query](spark, folder), column) == [(value,) for value in expected]
+
+
+def test_files_that_only_hash_alike_are_not_copies(spark, either_plan):
+    # These two lines were constructed to have the same xxhash64.
+    one = "a,b,7,rr!!!A}LT#xxxxxxxxxxxxxxxxxxxxxxxx!!!!g!a8xxxxxxxxxxxxxxxx"
+    other = "a,b,7,rr5#j!!!!$xxxxxxxxxxxxxxxxxxxxxxxx!!!!!1!!xxxxxxxxxxxxxxxx"
+    files = enumerate([one, other, one, other, other, one], 1)
+    rows = [(file_id, number, text) for file_id, line in files for number, text in enumerate([HEADER, line], 1)]
+    archive = spark.createDataFrame(rows, "file_id long, line_no long, line_text string")
+    assert archive.selectExpr("xxhash64(line_no, line_text)").distinct().count() == 2
+    copies = tuples(account_for_lines(archive, BRANCH_FILES), "file_id", "copy_of")
+    assert copies == [(1, None), (2, None), (3, 1), (4, 2), (5, 2), (6, 1)]
