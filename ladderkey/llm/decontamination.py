@@ -23,8 +23,7 @@ from ladderkey.errors import UnusableInput
 from ladderkey.llm import arrays, cgk
 from ladderkey.llm.arrays import Ragged
 from ladderkey.llm.frames import keyed, staged, utf8
-from ladderkey.operators.joins import broadcast_if_small, stacked
-from ladderkey.workspace import Sized
+from ladderkey.operators.joins import stacked
 
 # A block of the benchmark ends with the item that brings it to this size; its index then takes about 50 MB.
 BLOCK_BYTES = 2 << 20
@@ -66,7 +65,7 @@ def drop_contaminated(
     """The rows of ``docs``, unchanged, in which ``find_benchmark_items`` finds nothing."""
     rows = keyed(docs)
     leaky = staged(_matches(rows, benchmark, edit_share, recall, least_words).select("row").distinct())
-    return rows.join(broadcast_if_small(Sized(leaky.frame, leaky.rows)), "row", "left_anti").select("doc.*")
+    return rows.join(leaky.lookup, "row", "left_anti").select("doc.*")
 
 
 def _matches(rows: DataFrame, benchmark: DataFrame, edit_share: float, recall: float, least_words: int) -> DataFrame:

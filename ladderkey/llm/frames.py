@@ -10,7 +10,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ladderkey.workspace import run_folder
+from ladderkey.operators.joins import broadcast_if_small
+from ladderkey.sources.files import remove_own_folder, resolve
+from ladderkey.workspace import Sized, run_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROW_GROUP_BYTES = 16 << 20
@@ -43,10 +45,14 @@ class Staged(NamedTuple):
     rows: int
     folder: str
 
+    @property
+    def lookup(self) -> DataFrame:
+        """For joins to a table of a few numbers per row: it is broadcast if its counted rows allow that."""
+        return broadcast_if_small(Sized(self.frame, self.rows))
+
     def discard(self) -> None:
         """Free the table's space once nothing will read it again."""
-        file_system, path = _hadoop_path(self.frame.sparkSession, self.folder)
-        file_system.delete(path, True)
+        remove_own_folder(self.frame.sparkSession, self.folder)
 
 
 def staged(frame: DataFrame) -> Staged:
@@ -59,7 +65,7 @@ def staged(frame: DataFrame) -> Staged:
     writer = frame.observe(counted, F.count("*").alias("rows")).write.option("parquet.block.size", ROW_GROUP_BYTES)
     with _releasing_shuffles(spark):
         writer.parquet(folder, compression="zstd")
-    file_system, path = _hadoop_path(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
     return Staged(spark.read.schema(frame.schema).parquet(folder), counted.get["rows"], folder)
 
@@ -74,15 +80,10 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 def qualified(spark: SparkSession, folder: str) -> str:
     """``folder`` as a full URI, which means the same on every machine."""
-    file_system, path = _hadoop_path(spark, folder)
+    file_system, path = resolve(spark, folder)
     return file_system.makeQualified(path).toString()
 
 
-def _hadoop_path(spark: SparkSession, name: str) -> tuple:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(SHUFFLE_CLEANUP)

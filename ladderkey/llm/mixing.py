@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 from ladderkey.errors import UnusableInput
 from ladderkey.llm import arrays
 from ladderkey.llm.frames import boxed, staged, unboxed, utf8
-from ladderkey.operators.joins import broadcast_if_small
 from ladderkey.operators.scans import number_rows, scan, total
-from ladderkey.workspace import Sized
 
 # Documents of one source and size are rounded in this many lots, so that thousands of copies do not move as one.
 LOTS = 64
@@ -66,7 +64,7 @@ def mix_sources(
 
     with_targets = histogram.join(_targets(histogram, weights, budget, max_copies), "source_key")
     plan = staged(with_targets.groupBy("source_key").applyInArrow(balance, _PLAN))
-    mixed = sized.join(broadcast_if_small(Sized(plan.frame, plan.rows)), cell, "left")
+    mixed = sized.join(plan.lookup, cell, "left")
     mixed = mixed.withColumn("taken", F.expr("copies * size"))
     return unboxed(mixed, "size", "source_size", "target", "rate", "copies", "taken")
 

@@ -23,7 +23,6 @@ from ladderkey.errors import UnusableInput
 from ladderkey.llm import arrays, minhash
 from ladderkey.llm.components import connected_components
 from ladderkey.llm.frames import Staged, keyed, staged, unboxed, utf8
-from ladderkey.operators.joins import broadcast_if_small
 from ladderkey.workspace import Sized
 
 CHUNK_BYTES = 4 << 20
@@ -90,12 +89,12 @@ def _link_sets(sketches: DataFrame, texts: DataFrame, shingle_words: int, thresh
     """The ``component`` of each ``set`` that is linked to another."""
     entries = sketches.dropDuplicates(["set"]).selectExpr("set", "explode(buckets) AS bucket")
     crowds = staged(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    entries = staged(entries.join(_lookup(crowds), "bucket")).frame
+    entries = staged(entries.join(crowds.lookup, "bucket")).frame
     pulls = entries.groupBy("set").agg(F.sum("crowd").alias("pull"))
     sets = staged(sketches.groupBy("set").agg(F.min("row").alias("row"), F.min("size").alias("size")).join(pulls, "set"))
-    shingles = staged(_full_sets(texts.join(_lookup(sets), "row"), shingle_words))
+    shingles = staged(_full_sets(texts.join(sets.lookup, "row"), shingle_words))
 
-    members = entries.join(_lookup(sets), "set").select("bucket", "set", "size", "pull")
+    members = entries.join(sets.lookup, "set").select("bucket", "set", "size", "pull")
     compared = staged(_compare(_first_stars(members), shingles.frame, threshold))
     verdicts = Sized(compared.frame, compared.rows)
     labels = _labels(verdicts)
@@ -103,19 +102,15 @@ def _link_sets(sketches: DataFrame, texts: DataFrame, shingle_words: int, thresh
     stars = STAR_GROWTH
     while (divided := _in_divided_buckets(members, labels)).rows:
         centres = staged(_centres(divided.frame, stars))
-        pairs = _further_stars(divided.frame, _lookup(centres), threshold).join(verdicts.frame, ["a", "b"], "left_anti")
+        pairs = _further_stars(divided.frame, centres.lookup, threshold).join(verdicts.frame, ["a", "b"], "left_anti")
         compared = staged(_compare(pairs, shingles.frame, threshold))
         verdicts = Sized(verdicts.frame.union(compared.frame), verdicts.rows + compared.rows)
         if not compared.frame.where("linked").isEmpty():
             labels = _labels(verdicts)
-        members = divided.frame.join(_lookup(centres).select("bucket", "centre.set"), ["bucket", "set"], "left_anti")
+        members = divided.frame.join(centres.lookup.select("bucket", "centre.set"), ["bucket", "set"], "left_anti")
         stars *= STAR_GROWTH
     shingles.discard()
-    return _lookup(labels)
-
-
-def _lookup(table: Staged) -> DataFrame:
-    return broadcast_if_small(Sized(table.frame, table.rows))
+    return labels.lookup
 
 
 def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -147,7 +142,7 @@ def _as_pairs(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 def _first_stars(members: DataFrame) -> DataFrame:
     centres = staged(members.groupBy("bucket").agg(F.expr("max(struct(pull, set)) AS centre")))
-    met = members.join(_lookup(centres), "bucket").where("set != centre.set").groupBy("set", "centre").count()
+    met = members.join(centres.lookup, "bucket").where("set != centre.set").groupBy("set", "centre").count()
     best = met.groupBy("set").agg(F.expr("max(struct(count, centre)).centre.set AS other"))
     return _as_pairs(best, "set", "other")
 
@@ -159,12 +154,12 @@ def _labels(verdicts: Sized) -> Staged:
 
 def _in_divided_buckets(members: DataFrame, labels: Staged) -> Staged:
     """The members of buckets that hold several components, with their ``component`` and the bucket's ``largest``."""
-    labelled = members.drop("component", "largest").join(_lookup(labels), "set", "left")
+    labelled = members.drop("component", "largest").join(labels.lookup, "set", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set"))
     parts = labelled.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max_by("component", "count").alias("largest"))
     divided = staged(buckets.where("parts > 1").drop("parts"))
-    return staged(labelled.join(_lookup(divided), "bucket"))
+    return staged(labelled.join(divided.lookup, "bucket"))
 
 
 def _with_shared_counts(members: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -175,7 +170,7 @@ def _with_shared_counts(members: DataFrame, shingles: DataFrame, threshold: Frac
     uses = shingles.join(members, "set", "left_semi").selectExpr("set", "explode(shingles) AS shingle")
     users = uses.groupBy("shingle").agg(F.count("*").alias("users"), F.min("set").alias("set"))
     own = staged(users.where("users = 1").groupBy("set").agg(F.count("*").alias("own")))
-    counted = members.join(_lookup(own), "set", "left").withColumn("shared", F.expr("size - coalesce(own, 0)"))
+    counted = members.join(own.lookup, "set", "left").withColumn("shared", F.expr("size - coalesce(own, 0)"))
     return counted.where(_reaches(threshold, "shared", "size", "shared")).drop("own")
 
 

@@ -12,10 +12,11 @@ import json
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
+from ladderkey.functions.searching import count_below, long_list
 from ladderkey.llm.frames import staged, unboxed
 
 
@@ -37,7 +38,7 @@ def assign_shards(
     clockwise = hashed.repartitionByRange("point", "tie").sortWithinPartitions("point", "tie")
     placed = clockwise.select(
         "doc",
-        _arc_of(F.col("point"), points).alias("arc"),
+        count_below(long_list(points), len(points), F.col("point")).alias("arc"),
         F.spark_partition_id().alias("slice"),
         F.monotonically_increasing_id().alias("index"),
     )
@@ -67,17 +68,6 @@ def hash_ring(spark: SparkSession, shards: int, virtual_nodes: int) -> tuple[Seq
     return points, owners
 
 
-def _arc_of(point: Column, points: Sequence[int]) -> Column:
-    """How many points of the ring lie before ``point``, by binary search."""
-    ring = F.from_json(F.lit(json.dumps(points)), "array<long>")
-    strides = F.lit([1 << bit for bit in reversed(range(len(points).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(ring, passed + stride - 1) < point, passed + stride).otherwise(passed),
-    )
-
-
 def _admissions(arc_rows: Mapping[int, int], owners: Sequence[int], shards: int) -> Iterator[dict[str, int]]:
     """Which ``rows`` of each arc, from its ``first`` on, a shard takes. Every arc tries a point before any goes further."""
     all_rows = sum(arc_rows.values())
