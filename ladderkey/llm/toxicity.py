@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.llm.frames import boxed, staged, unboxed, utf8
@@ -30,10 +32,13 @@ def fit_toxicity(
     examples = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     examples = staged(examples.select("label", F.xxhash64("doc_id", "text").alias("draw"), "text").distinct())
 
-    sizes = examples.frame.select("label", "draw", F.octet_length("text").alias("size"))
-    running = F.sum(F.col("size") + 1).over(Window.partitionBy("label").orderBy("draw"))
-    fitting = sizes.withColumn("so_far", running).where(F.col("so_far") <= bytes_per_label).select("draw")
-    sample = examples.frame.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
+    def within_bounds(label: int) -> DataFrame:
+        own = examples.frame.where(F.col("label") == label)
+        sizes = own.select("draw", F.octet_length("text") + 1).orderBy("draw").limit(rows_per_label).toArrow()
+        fitting = sizes[0].filter(np.cumsum(sizes[1].to_numpy()) <= bytes_per_label)
+        return own.where(F.col("draw") <= fitting[-1].as_py()) if len(fitting) else own.limit(0)
+
+    sample = stacked(within_bounds(0), within_bounds(1)).toArrow().sort_by("draw")
     examples.discard()
 
     labelled = np.array(marks.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
@@ -52,7 +57,7 @@ def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOL
     return docs.where(_scorer(docs, model)(utf8("text")) < threshold)
 
 
-def _scorer(docs: DataFrame, model: SubwordModel):
+def _scorer(docs: DataFrame, model: SubwordModel) -> Callable[[Column], Column]:
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def scores(texts: pa.Array) -> pa.Array:
