@@ -26,8 +26,12 @@ BAG_PADDING = 200
 EPOCHS = 200
 LEARNING_RATE = 1.0
 BIAS_LEARNING_RATE = 0.05
-# The likelihood-ratio statistic from which a vector learns at full pace; chance gives it to one bucket in a million.
+# A penalty on the size of each n-gram's share of the margin, against the summed loss of all texts.
+SPARSITY = 2e-4
+# A vector learns at full pace from this likelihood-ratio statistic on, which chance gives one bucket in a million.
+# Copied texts inflate the statistic, so where the best is far higher, this share of that is needed.
 FULL_EVIDENCE = 25.0
+SHARE_OF_BEST_EVIDENCE = 0.1
 SLOWEST_PACE = 0.004
 # Training holds this many pairs of a text and one of its buckets, those with the most evidence.
 TRAINING_CELLS = 2_000_000
@@ -96,9 +100,10 @@ def train(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> Subwor
     contrast = np.array([-1.0, 1.0])
     for _ in range(EPOCHS):
         direction = model.weights @ contrast
-        margin = np.bincount(text, (model.vectors @ direction)[column] * frequency, len(labels)) + model.bias @ contrast
+        shares = model.vectors @ direction
+        margin = np.bincount(text, shares[column] * frequency, len(labels)) + model.bias @ contrast
         error = (_softmax_of_margin(margin) - labels) * importance
-        pull = np.bincount(column, error[text] * frequency, len(buckets))
+        pull = np.bincount(column, error[text] * frequency, len(buckets)) + SPARSITY / len(labels) * np.tanh(shares)
         gradients = np.outer(pull, direction), np.outer(pull @ model.vectors, contrast), error.sum() * contrast
         for optimizer, gradient in zip(optimizers, gradients):
             optimizer.step(gradient)
@@ -151,7 +156,8 @@ def _telling_buckets(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, n
     observed = holders[:, seen]
     expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / max(observed.sum(), 1)
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-300))).sum(axis=0)
-    pace = np.minimum(evidence / np.clip(evidence.max(initial=0), 1, FULL_EVIDENCE), 1) ** 4
+    strongest = evidence.max(initial=1)
+    pace = np.minimum(evidence / np.clip(FULL_EVIDENCE, SHARE_OF_BEST_EVIDENCE * strongest, strongest), 1) ** 4
 
     best = np.argsort(-evidence, kind="stable")
     best = np.sort(best[(pace[best] >= SLOWEST_PACE) & (observed.sum(axis=0)[best].cumsum() <= TRAINING_CELLS)])
