@@ -26,6 +26,14 @@ KEYWORDS |= {"properties", "required", "additionalProperties"}
 ANNOTATIONS = {"$schema", "title", "description", "default", "examples"}
 
 
+def parse_whole(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON value without repeated keys; null for any other."""
+    # Spark's parser stops after the first value. Only a text without leftovers lets it reach a mark put behind it.
+    mark = F.md5(text)
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(marked, "$[1]", "string") == mark, F.try_variant_get(marked, "$[0]", "variant"))
+
+
 def violations(value: Column, schema: Mapping[str, Any], path: Column | None = None) -> Column:
     """The ``KEYWORDS`` of ``schema`` that the variant ``value`` breaks, as texts like ``$.limit: maximum``.
 

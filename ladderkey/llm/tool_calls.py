@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.llm.frames import Staged, staged
-from ladderkey.llm.json_schemas import violations
+from ladderkey.llm.json_schemas import parse_whole, violations
 from ladderkey.operators.joins import stacked
 from ladderkey.operators.scans import ROW_COUNT, scan
 
@@ -51,7 +51,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
 
     answers = results.where("link IS NOT NULL").groupBy("link").agg(F.min("answer").alias("first_answer"))
     answered = facts.hint("shuffle_hash").join(answers, "link", "left")
-    linked = calls.join(answered, "link", "left").withColumn("parsed", F.try_parse_json("arguments"))
+    linked = calls.join(answered, "link", "left").withColumn("parsed", parse_whole(F.col("arguments")))
     taken = answered.selectExpr("link AS taken_link", "first_answer")
     strays = results.join(taken, F.expr("link = taken_link AND answer <= first_answer"), "left_anti").distinct()
     records = staged(stacked(_call_records(linked, schemas), _stray_records(strays))).frame

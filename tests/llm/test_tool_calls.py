@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
-from ladderkey.llm.json_schemas import violations
+from ladderkey.llm.json_schemas import parse_whole, violations
 from ladderkey.llm.tool_calls import link_tool_calls
 
 SCHEMAS = {"echo": {"type": "object"}, "add": {"required": ["x"], "properties": {"x": {"type": "number"}}}}
@@ -77,6 +77,13 @@ def test_empty_tables(spark):
     assert link(spark, [], []) == []
 
 
+def test_only_one_whole_value_is_json(spark):
+    cases = {' {"b": 1, "a": 2} ': '{"a":2,"b":1}', "null": "null"}
+    cases |= dict.fromkeys(["", "{},", "{} {}", "{}] x", "1, 2", '{"a": 1, "a": 2}', "{'a': 1}", '"open'])
+    texts = spark.range(1).select(F.explode(F.lit(list(cases))).alias("text"))
+    assert dict(texts.select("text", F.to_json(parse_whole(F.col("text")))).collect()) == cases
+
+
 def test_schema_keywords(spark):
     schema = {
         "type": "object",
