@@ -24,11 +24,12 @@ from ladderkey.llm.frames import boxed, staged, unboxed, utf8
 from ladderkey.operators.scans import number_rows, scan, total
 
 # Documents of one source and size are rounded in this many lots, so that thousands of copies do not move as one.
+# Each lot has one bit of a long.
 LOTS = 64
 NEWTON_STEPS = 200
 TOLERANCE = 1e-12
 
-_PLAN = "source_key long, size long, lot long, source_size long, target double, rate double, copies long"
+_PLAN = "source_key long, size long, source_size long, target double, rate double, lots_rounded_up long"
 
 
 def mix_sources(
@@ -52,20 +53,21 @@ def mix_sources(
         F.arrow_udf(_word_counts, "long")(utf8("doc.text")).alias("size"),
         F.pmod(F.xxhash64(F.lit(seed), "doc.doc_id"), F.lit(LOTS)).alias("lot"),
     )
-    cell = ["source_key", "size", "lot"]
-    histogram = staged(sized.groupBy(*cell).count()).frame
+    cell = ["source_key", "size"]
+    histogram = staged(sized.groupBy(*cell, "lot").count()).frame
 
     def balance(cells: pa.Table) -> pa.Table:
         cells = cells.sort_by([("size", "descending"), ("lot", "ascending")])
         sizes, counts = cells["size"].to_numpy(), cells["count"].to_numpy()
         rates = balanced_rates(sizes, counts, cells["target"][0].as_py(), max_copies)
-        rounded = {"rate": rates, "copies": _rounded(rates, sizes * counts)}
-        return pa.table({name: cells[name] for name in (*cell, "source_size", "target")} | rounded)
+        bits, firsts = _rounded_up(rates, sizes * counts) << cells["lot"].to_numpy(), arrays.run_bounds(sizes)[:-1]
+        rounded = {"rate": rates[firsts], "lots_rounded_up": np.bitwise_or.reduceat(bits, firsts)}
+        return pa.table({name: cells[name].take(firsts) for name in (*cell, "source_size", "target")} | rounded)
 
     with_targets = histogram.join(_targets(histogram, weights, budget, max_copies), "source_key")
     plan = staged(with_targets.groupBy("source_key").applyInArrow(balance, _PLAN))
-    mixed = sized.join(plan.lookup, cell, "left")
-    mixed = mixed.withColumn("taken", F.expr("copies * size"))
+    copies = "floor(rate) + bit_get(lots_rounded_up, int(lot)) AS copies"
+    mixed = sized.join(plan.lookup, cell, "left").selectExpr("*", copies, "copies * size AS taken")
     return unboxed(mixed, "size", "source_size", "target", "rate", "copies", "taken")
 
 
@@ -106,16 +108,14 @@ def balanced_rates(sizes: np.ndarray, counts: np.ndarray, target: float, max_cop
     return rates
 
 
-def _rounded(rates: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Round each rate down or up. The error in words passes on to ever shorter documents, which absorb it."""
-    copies, owed = [], 0.0
-    for rate, weight in zip(rates.tolist(), words.tolist()):
-        fewest = math.floor(rate)
-        owed += (rate - fewest) * weight
-        one_more = rate > fewest and 2 * owed >= weight
-        owed -= one_more * weight
-        copies.append(fewest + one_more)
-    return np.array(copies, np.int64)
+def _rounded_up(rates: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """1 for each rate to round up, else 0. The error in words passes on to ever shorter documents, which absorb it."""
+    ups, owed = [], 0.0
+    for fraction, weight in zip((rates % 1).tolist(), words.tolist()):
+        owed += fraction * weight
+        ups.append(fraction > 0 and 2 * owed >= weight)
+        owed -= ups[-1] * weight
+    return np.array(ups, np.int64)
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
