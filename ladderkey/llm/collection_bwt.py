@@ -67,7 +67,8 @@ def build(strings: Ragged, folder: str) -> tuple[np.ndarray, np.ndarray]:
     size = 0
     with _working_files(folder) as (files, previous, following):
         for column in range(lengths.max() + 1):
-            symbols = np.where(lengths > column, strings.values.take(strings.offsets[1:] - column - 1, mode="clip"), START)
+            symbols = strings.values.take(strings.offsets[1:] - column - 1, mode="clip")
+            symbols[lengths <= column] = START
             size += np.count_nonzero(lengths >= column)
             with files.open_input_stream(previous) as source, files.open_output_stream(following) as sink:
                 changes = _run_round(source, sink, size, changes, symbols)
@@ -76,7 +77,9 @@ def build(strings: Ragged, folder: str) -> tuple[np.ndarray, np.ndarray]:
             return _split(_read(source, size))
 
 
-def _run_round(source: pa.NativeFile, sink: pa.NativeFile, size: int, changes: _Changes, symbols: np.ndarray) -> _Changes:
+def _run_round(
+    source: pa.NativeFile, sink: pa.NativeFile, size: int, changes: _Changes, symbols: np.ndarray
+) -> _Changes:
     """Copy ``source`` to ``sink`` with the changes applied, which makes ``size`` rows, and plan the next round."""
     planner = _Planner()
     for first in range(0, size, BLOCK_ROWS):

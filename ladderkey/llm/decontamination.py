@@ -48,7 +48,7 @@ class _Shelf(NamedTuple):
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, recall: float = 0.99, least_words: int = 4
 ) -> DataFrame:
-    """One row per document and item that it holds: ``doc_id``, ``item_id``, the fewest ``edits`` and their ``end_word``.
+    """A row per document and item in it: ``doc_id``, ``item_id``, the fewest ``edits`` and the ``end_word``.
 
     ``benchmark`` has ``item_id`` and ``text``. Texts are compared word by word, without case or ASCII punctuation.
     An item of ``n`` words may have ``floor(edit_share * n)`` of them inserted, deleted or replaced. Unedited items
@@ -70,7 +70,7 @@ def drop_contaminated(
 
 def _matches(rows: DataFrame, benchmark: DataFrame, edit_share: float, recall: float, least_words: int) -> DataFrame:
     if not (0 <= edit_share < 0.5 and 0 < recall < 1 and least_words >= 2):
-        raise UnusableInput("needs an edit share below a half, a recall between 0 and 1, and items of two words or more")
+        raise UnusableInput("needs 0 <= edit_share < 0.5, 0 < recall < 1 and least_words >= 2")
 
     @cache
     def repetitions(length: int) -> int:
@@ -132,7 +132,9 @@ def _index(
     return pair_lengths, shelves
 
 
-def _search(batches: Iterator[pa.RecordBatch], pair_lengths: np.ndarray, shelves: list[tuple]) -> Iterator[pa.RecordBatch]:
+def _search(
+    batches: Iterator[pa.RecordBatch], pair_lengths: np.ndarray, shelves: list[tuple]
+) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches, CHUNK_BYTES):
         words = _words(chunk["text"])
         lengths = pair_lengths.take(_pair_slots(words.values, len(pair_lengths)))

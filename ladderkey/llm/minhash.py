@@ -26,7 +26,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """The ascending distinct hashes of every ``width`` consecutive words, or of all words if there are fewer."""
     words = arrays.word_hashes(pa.array([text.lower() for text in texts.to_pylist()], pa.large_binary()))
     lacking = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
-    words = Ragged(np.insert(words.values, words.offsets[1:].repeat(lacking), 0), words.offsets + arrays.offsets_of(lacking))
+    padded = np.insert(words.values, words.offsets[1:].repeat(lacking), 0)
+    words = Ragged(padded, words.offsets + arrays.offsets_of(lacking))
     starts = arrays.window_starts(words, width)
     shingles = arrays.window_hashes(words.values, width)[starts.values]
     for start, end in pairwise(starts.offsets.tolist()):

@@ -5,7 +5,8 @@ relative entropy are ``rate = min(max_copies, exp(tilt * size))``. The tilts sol
 constraint covers one source, so its Hessian is diagonal, and the Newton iterations of all sources run side by side
 on the executors. They read a histogram of sizes that Spark has pre-aggregated, which does not grow with a source.
 
-As the tilt acts on size, a source that must shrink loses its long documents first, and one that must grow repeats them first.
+As the tilt acts on size, a source that must shrink loses its long documents first, and one that must grow repeats
+them first.
 """
 
 from __future__ import annotations

@@ -31,7 +31,7 @@ STAR_GROWTH = 16
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Group documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more, directly or in a chain.
+    """Group documents whose shingle sets have a Jaccard similarity of at least ``threshold``, directly or in a chain.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case; a text of fewer words than a
     shingle is one shingle. Every link is confirmed on the full sets. Adds ``n_shingles``, ``component_id``, the
@@ -40,7 +40,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: fl
     """
     rows = keyed(docs)
     grouped = rows.join(_groups(rows, shingle_words, threshold).frame, "row")
-    return unboxed(grouped.withColumn("kept", F.expr("doc.doc_id <=> component_id")), "n_shingles", "component_id", "kept")
+    grouped = grouped.withColumn("kept", F.expr("doc.doc_id <=> component_id"))
+    return unboxed(grouped, "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -91,7 +92,8 @@ def _link_sets(sketches: DataFrame, texts: DataFrame, shingle_words: int, thresh
     crowds = staged(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     entries = staged(entries.join(crowds.lookup, "bucket")).frame
     pulls = entries.groupBy("set").agg(F.sum("crowd").alias("pull"))
-    sets = staged(sketches.groupBy("set").agg(F.min("row").alias("row"), F.min("size").alias("size")).join(pulls, "set"))
+    sets = sketches.groupBy("set").agg(F.min("row").alias("row"), F.min("size").alias("size"))
+    sets = staged(sets.join(pulls, "set"))
     shingles = staged(_full_sets(texts.join(sets.lookup, "row"), shingle_words))
 
     members = entries.join(sets.lookup, "set").select("bucket", "set", "size", "pull")

@@ -34,7 +34,8 @@ def assign_shards(
     spark = docs.sparkSession
     points, owners = hash_ring(spark, shards, virtual_nodes)
     # The input partition divides a hot key among tasks, and stays the same when a task is run again.
-    hashed = docs.select(F.struct("*").alias("doc"), F.xxhash64(*key).alias("point"), F.spark_partition_id().alias("tie"))
+    point, tie = F.xxhash64(*key).alias("point"), F.spark_partition_id().alias("tie")
+    hashed = docs.select(F.struct("*").alias("doc"), point, tie)
     clockwise = hashed.repartitionByRange("point", "tie").sortWithinPartitions("point", "tie")
     placed = clockwise.select(
         "doc",
@@ -69,7 +70,7 @@ def hash_ring(spark: SparkSession, shards: int, virtual_nodes: int) -> tuple[Seq
 
 
 def _admissions(arc_rows: Mapping[int, int], owners: Sequence[int], shards: int) -> Iterator[dict[str, int]]:
-    """Which ``rows`` of each arc, from its ``first`` on, a shard takes. Every arc tries a point before any goes further."""
+    """Which ``rows`` of each arc, from its ``first`` on, a shard takes. All arcs advance by one point at a time."""
     all_rows = sum(arc_rows.values())
     loads, waiting = [0] * shards, dict(arc_rows)
     for capacity in (all_rows // shards, all_rows // shards + 1):

@@ -43,7 +43,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class SubwordModel(NamedTuple):
-    """The ``vectors`` of some n-gram ``buckets`` (all others are zero), and the ``weights`` and ``bias`` of the softmax."""
+    """The ``vectors`` of some n-gram ``buckets``, all others being zero, and the softmax layer."""
 
     buckets: np.ndarray
     vectors: np.ndarray
@@ -132,7 +132,8 @@ def _softmax_of_margin(margin: np.ndarray) -> np.ndarray:
 def _bags(texts: pa.Array) -> Iterator[_Bags]:
     """Words are case-folded and lose ASCII punctuation; the gaps around them mark where they begin and end."""
     for rows in arrays.chunk_slices(texts, CHUNK_BYTES):
-        plain = [text.translate(_PUNCTUATION_TO_GAP).decode(errors="replace").casefold() for text in texts[rows].to_pylist()]
+        spaced = (text.translate(_PUNCTUATION_TO_GAP) for text in texts[rows].to_pylist())
+        plain = [text.decode(errors="replace").casefold() for text in spaced]
         characters = np.frombuffer(f" {' '.join(plain)}{' ' * max(GRAM_LENGTHS)}".encode("utf-32-le"), "<u4")
         offsets = arrays.offsets_of([len(text) + 1 for text in plain])
         count, in_word = offsets[-1], characters != _GAP

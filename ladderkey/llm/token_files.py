@@ -101,7 +101,8 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
 
     placed = scan(manifest, ["part", "number"], {"start": total("ids"), "file": ROW_COUNT})
     per_task = placed.repartitionById(max(manifest.count(), 1), F.col("file").cast("int")).select("name", "start")
-    return per_task.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids)
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return per_task.mapInArrow(read, f"{schema}, ids array<int>" if with_ids else schema)
 
 
 def pack_file(doc_ids: pa.Array, ids: Ragged, vocabulary: int) -> bytes:
@@ -120,7 +121,7 @@ def unpack_file(content: bytes) -> tuple[pa.Array, Ragged]:
     blocks_at = _HEAD_BYTES + document_count * _DOCUMENT.itemsize
     crc_at = blocks_at + block_count * _BLOCK.itemsize
     words_at = crc_at + _CRC_BYTES
-    _require(content[crc_at:words_at] == struct.pack(_CRC, zlib.crc32(content[:crc_at])), "its index fails the checksum")
+    _require(content[crc_at:words_at] == struct.pack(_CRC, zlib.crc32(content[:crc_at])), "its index is corrupt")
     documents = np.frombuffer(content, _DOCUMENT, document_count, _HEAD_BYTES)
     blocks = np.frombuffer(content, _BLOCK, block_count, blocks_at)
 
@@ -138,7 +139,9 @@ def _task_count(texts: DataFrame) -> int:
     return max(size // most + 1, min(size // least, texts.sparkSession.sparkContext.defaultParallelism))
 
 
-def _file_contents(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple[pa.Array, Ragged]]:
+def _file_contents(
+    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+) -> Iterator[tuple[pa.Array, Ragged]]:
     def joined(parts: list[tuple]) -> tuple[pa.Array, Ragged]:
         doc_ids, ids, lengths = zip(*parts)
         parts.clear()

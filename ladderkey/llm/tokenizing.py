@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ladderkey.llm.arrays import NOT_SPACE, Ragged, offsets_of, ranges, text_bytes
+from ladderkey.llm.arrays import Ragged, offsets_of, ranges, text_bytes
 
 REMEMBERED_WORDS = 1_000_000
 
@@ -71,7 +71,7 @@ class TaskTokenizer:
     def _parts(self, words: pa.Array) -> Iterator[str]:
         """What the pre-tokenizer makes of these words. It is slow, and only respells a word of letters."""
         only_letters = pc.match_substring_regex(words, f"^ ?[{_LATIN_LETTERS}]+$")
-        for word, is_plain in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in (words, only_letters))):
+        for word, is_plain in zip(np.asarray(words).tolist(), np.asarray(only_letters).tolist()):
             if is_plain:
                 yield word.translate(self._spelling)
             else:

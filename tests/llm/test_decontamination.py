@@ -35,7 +35,8 @@ def test_recall_and_precision_against_brute_force(spark, monkeypatch):
         if (distance := distance_within(item, text)) <= len(item) // 5
     }
     docs = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)])
-    found = decontamination.find_benchmark_items(docs, benchmark(spark, list(enumerate(map(" ".join, items))))).collect()
+    questions = benchmark(spark, [(item_id, " ".join(item)) for item_id, item in enumerate(items)])
+    found = decontamination.find_benchmark_items(docs, questions).collect()
     assert all(truth[row.doc_id, row.item_id] == row.edits for row in found)
     assert len(found) >= 0.98 * len(truth) > 150
     assert sum(row.edits == 0 for row in found) == list(truth.values()).count(0)
@@ -47,14 +48,15 @@ def test_odd_rows(spark):
     long_text = " ".join(prose(random.Random(0), 50_000))
     leaky = [(1, item.upper().replace(" ", "!!\n")), (None, item), (2, f"{long_text} {item}"), (3, item), (3, item)]
     halves = [(4, "Which Straße leads from the"), (5, "old mill to the harbour?")]
-    clean = [*halves, (3, "same id, other text"), (6, None), (7, ""), (None, None), (8, long_text), (9, "yes"), (9, "yes")]
+    clean = [*halves, (3, "same id"), (6, None), (7, ""), (None, None), (8, long_text), (9, "yes"), (9, "yes")]
     docs, items = documents(spark, leaky + clean), benchmark(spark, [(None, item), (1, None), (2, ""), (3, "yes")])
 
     kept = decontamination.drop_contaminated(docs, items).collect()
     assert Counter((row.doc_id, row.text) for row in kept) == Counter(clean)
     assert_columns_survive(kept)
     found = decontamination.find_benchmark_items(docs, items).collect()
-    assert Counter(map(tuple, found)) == Counter((doc_id, None, 0, 50_010 if doc_id == 2 else 10) for doc_id, _ in leaky)
+    expected = [(doc_id, None, 0, 50_010 if doc_id == 2 else 10) for doc_id, _ in leaky]
+    assert Counter(map(tuple, found)) == Counter(expected)
 
 
 def test_empty_tables(spark):

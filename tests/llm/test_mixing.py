@@ -45,7 +45,8 @@ def test_targets_rates_and_copies(spark):
     mixed = mixing.mix_sources(docs, weights, 1.5, 2).collect()
     assert len(mixed) == len(rows)
     assert_columns_survive(mixed, "size")
-    assert all(r.copies in (math.floor(r.rate), math.ceil(r.rate)) and r.taken == r.copies * r["size"] <= 2 * r["size"] for r in mixed)
+    assert all(row.copies in (math.floor(row.rate), math.ceil(row.rate)) for row in mixed)
+    assert all(row.taken == row.copies * row["size"] <= 2 * row["size"] for row in mixed)
     for source, target in targets.items():
         own = [row for row in mixed if row.source == source]
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in own)
@@ -67,8 +68,9 @@ def test_rates_are_an_exponential_tilt_that_meets_the_target(share):
 
 def test_a_source_without_weight_gets_nothing_and_caps_hold(spark):
     docs = documents(spark, [(1, "a b", "wanted"), (2, "c d e f g h", "unlisted"), (3, "i", "refused")], SCHEMA)
-    weights = spark.createDataFrame([("wanted", 1.0), ("refused", None), ("absent", 5.0)], "source string, weight double")
-    assert sorted((row.doc_id, row.copies) for row in mixing.mix_sources(docs, weights).collect()) == [(1, 2), (2, 0), (3, 0)]
+    weights = [("wanted", 1.0), ("refused", None), ("absent", 5.0)]
+    mixed = mixing.mix_sources(docs, spark.createDataFrame(weights, "source string, weight double"))
+    assert sorted((row.doc_id, row.copies) for row in mixed.collect()) == [(1, 2), (2, 0), (3, 0)]
 
 
 def test_empty_table(spark):

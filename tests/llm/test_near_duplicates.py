@@ -53,7 +53,7 @@ def test_groups_match_brute_force(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(random.Random(0), 100))
-    rows = [(None, text), (7, text), (4, text + " more"), (4, text + " more"), (5, None), (6, None), (8, ""), (None, "x")]
+    rows = [(None, text), (7, text), *[(4, text + " more")] * 2, (5, None), (6, None), (8, ""), (None, "x")]
     kept = near_duplicates.drop_near_duplicates(documents(spark, rows)).collect()
     assert Counter((row.doc_id, row.text) for row in kept) == Counter(rows[3:])
     assert_columns_survive(kept)

@@ -30,9 +30,10 @@ def texts(folder):
 @pytest.fixture(scope="module")
 def result(spark, folder):
     """Gives a query's result. All run side by side, as one alone leaves most cores idle."""
-    names = "near_duplicate_groups repeated_bytes repeated_passages source_mix benchmark_leaks ring_shards token_round_trip"
+    names = ["near_duplicate_groups", "repeated_bytes", "repeated_passages", "source_mix"]
+    names += ["benchmark_leaks", "ring_shards", "token_round_trip"]
     with ThreadPoolExecutor(4) as pool:
-        runs = {name: pool.submit(lambda query: query(spark, folder).toArrow(), getattr(queries, name)) for name in names.split()}
+        runs = {name: pool.submit(lambda name: getattr(queries, name)(spark, folder).toArrow(), name) for name in names}
     return lambda name: runs[name].result()
 
 
@@ -45,8 +46,8 @@ def test_as_the_sql_states(result, folder, name):
 
 def test_repeated_bytes(result, texts):
     expected = [(*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in brute_force(list(texts.items()), 400)]
-    found = result("repeated_bytes")
-    assert_same_rows(found, pa.table(list(zip(*expected)), names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]))
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert_same_rows(result("repeated_bytes"), pa.table(list(zip(*expected)), names=names))
 
 
 def test_benchmark_leaks(result, folder, texts):
@@ -58,7 +59,8 @@ def test_benchmark_leaks(result, folder, texts):
 
 def test_source_mix(result, texts):
     mixed = result("source_mix").to_pandas()
-    assert dict(zip(mixed.doc_id, mixed["size"])) == {doc_id: len(text.encode().split()) for doc_id, text in texts.items()}
+    assert list(mixed["size"]) == [len(texts[doc_id].encode().split()) for doc_id in mixed.doc_id]
+    assert sorted(mixed.doc_id) == sorted(texts)
     sources = mixed.groupby("source").agg({"target": "first", "taken": "sum"})
     assert sources.target.sum() == pytest.approx(1.5 * mixed["size"].sum())
     assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.01)
@@ -79,6 +81,7 @@ def test_token_round_trip(result, texts):
 
 def test_held_out_toxicity(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    scored = queries.toxicity_scores(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    scored = held_out.join(queries.read_table(spark, folder, "labels"), "doc_id")
     outcomes = Counter((row.toxic, row.predicted) for row in scored.collect())
     assert outcomes[1, 1] >= 9 * max(outcomes[1, 0], outcomes[0, 1], 10)

@@ -30,7 +30,8 @@ def library_ids(tokenizer, texts):
 @pytest.mark.parametrize("count", [1, 17, BLOCK_IDS, 40 * BLOCK_IDS + 5])
 def test_coder_round_trip(vocabulary, count):
     random = np.random.default_rng(count)
-    ids = np.where(random.random(count) < 0.5, random.zipf(1.5, count), -random.integers(vocabulary, size=count)) % vocabulary
+    frequent, rare = random.zipf(1.5, count) % vocabulary, random.integers(vocabulary, size=count)
+    ids = np.where(random.random(count) < 0.5, frequent, rare)
     assert np.array_equal(range_coder.decode(range_coder.encode(ids, vocabulary), count, vocabulary), ids)
 
 
@@ -55,7 +56,8 @@ def test_a_block_decodes_alone():
 
 
 def test_any_damage_is_noticed():
-    content = token_files.pack_file(pa.array([5, None]), Ragged(np.arange(30, dtype=np.uint32), np.array([0, 9, 30])), 99)
+    ids = Ragged(np.arange(30, dtype=np.uint32), np.array([0, 9, 30]))
+    content = token_files.pack_file(pa.array([5, None]), ids, vocabulary=99)
     # The file is corrupted on purpose, at every byte in turn.
     for at in range(len(content)):
         for damaged in (content[:at], content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :]):
@@ -66,7 +68,8 @@ def test_any_damage_is_noticed():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_give_the_ids_of_the_library(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 300)
-    library, ours = Tokenizer.from_file(tokenizer_path(name)), tokenizing.TaskTokenizer(Path(tokenizer_path(name)).read_text())
+    definition = Path(tokenizer_path(name)).read_text()
+    library, ours = Tokenizer.from_str(definition), tokenizing.TaskTokenizer(definition)
     parts = [*"aZs é×ß字😀1²'.,\n\t\r\x0b\x1c\x85\xa0 ́\0", "  ", "'ll", "'t", "the", " of", "<|endoftext|>"]
 
     @settings(max_examples=300, deadline=None)
@@ -86,7 +89,8 @@ def test_files_give_back_every_row_in_order(spark, tmp_path, monkeypatch):
     read = sorted(token_files.read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
 
     wanted = library_ids(Tokenizer.from_file(tokenizer_path()), [text or "" for _, text in rows])
-    assert sorted((str(r.doc_id), r.ids) for r in read) == sorted((str(r[0]), [*ids, 2]) for r, ids in zip(rows, wanted))
+    expected = sorted((str(doc_id), [*ids, 2]) for (doc_id, _), ids in zip(rows, wanted))
+    assert sorted((str(r.doc_id), r.ids) for r in read) == expected
     assert [r.doc_id for r in read] == sorted((r[0] for r in rows), key=lambda doc_id: (doc_id is None, doc_id))
     assert [r.start for r in read] == np.cumsum([0, *(r.n_tokens for r in read[:-1])]).tolist()
     assert all((r.n_tokens, r.ids_crc32) == (len(r.ids), zlib.crc32(np.array(r.ids, "<u4"))) for r in read)

@@ -13,13 +13,16 @@ from ladderkey.llm.json_schemas import parse_whole, violations
 from ladderkey.llm.tool_calls import link_tool_calls
 
 SCHEMAS = {"echo": {"type": "object"}, "add": {"required": ["x"], "properties": {"x": {"type": "number"}}}}
+CALL = "conv_id long, call_id string, turn long, tool string, arguments string, depends_on array<string>"
+RESULT = "conv_id long, call_id string, turn long, content string"
 
 
 def link(spark, calls, results):
-    calls = spark.createDataFrame(calls, "conv_id long, call_id string, turn long, tool string, arguments string, depends_on array<string>")
-    results = spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string")
-    clashing = dict.fromkeys(["link", "step", "json", "answer"], F.lit("mine"))
-    linked = link_tool_calls(calls.coalesce(2).withColumns(clashing), results.coalesce(2).withColumns(clashing), SCHEMAS)
+    def table(rows, schema):
+        clashing = dict.fromkeys(["link", "step", "json", "answer"], F.lit("mine"))
+        return spark.createDataFrame(rows, schema).coalesce(2).withColumns(clashing)
+
+    linked = link_tool_calls(table(calls, CALL), table(results, RESULT), SCHEMAS)
     return sorted(linked.collect(), key=lambda row: (row.conv_id or 0, row.step))
 
 
@@ -56,7 +59,8 @@ def test_every_kind_of_problem(spark):
     assert [row.valid for row in rows] == [not row.problems for row in rows]
     assert rows[0].json == '{"arguments":{},"id":"a","result":null,"tool":"echo"}'
     assert json.loads(rows[1].json)["result"] == long_text
-    assert rows[2].json == r'{"arguments":{"x":2,"y":{"a":[true,null],"b":1.5}},"id":"a","result":"say \"4\"","tool":"add"}'
+    arguments = '{"x":2,"y":{"a":[true,null],"b":1.5}}'
+    assert rows[2].json == '{"arguments":' + arguments + r',"id":"a","result":"say \"4\"","tool":"add"}'
 
 
 def test_depths_and_order_of_a_long_chain_and_a_random_graph(spark, large_data_plans):
@@ -66,10 +70,14 @@ def test_depths_and_order_of_a_long_chain_and_a_random_graph(spark, large_data_p
     depths = {}
     for (conversation, node), before in parents.items():
         depths[conversation, node] = max((depths[conversation, parent] + 1 for parent in before), default=0)
-    calls = [(conv, str(node), rng.randrange(9), "echo", "{}", list(map(str, before))) for (conv, node), before in parents.items()]
+    calls = [
+        (conversation, str(node), rng.randrange(9), "echo", "{}", list(map(str, before)))
+        for (conversation, node), before in parents.items()
+    ]
     rows = {(row.conv_id, int(row.call_id)): row for row in link(spark, calls, [])}
     assert {call: row.depth for call, row in rows.items()} == depths
-    assert all(rows[conv, parent].step < rows[conv, node].step for (conv, node), before in parents.items() for parent in before)
+    for (conversation, node), before in parents.items():
+        assert all(rows[conversation, parent].step < rows[conversation, node].step for parent in before)
     assert [row.step for row in rows.values()] == [*range(120), *range(40)]
 
 
@@ -103,7 +111,8 @@ def test_schema_keywords(spark):
         '{"other": 1}': ["$.n: required", "$.other: additionalProperties"],
         '{"n": 5.5, "name": "b"}': ["$.n: type", "$.n: maximum", "$.name: minLength", "$.name: pattern"],
         '{"n": 0, "name": "abcd", "flags": {"on": 1}}': ["$.n: minimum", "$.name: maxLength", "$.flags.on: type"],
-        '{"n": "9", "name": 7, "tags": [1, "1", null]}': ["$.n: type", "$.name: type", "$.tags[1]: enum", "$.tags[2]: enum"],
+        '{"n": "9", "name": 7}': ["$.n: type", "$.name: type"],
+        '{"n": 1, "tags": [1, "1", null]}': ["$.tags[1]: enum", "$.tags[2]: enum"],
         '{"n": 1, "name": null, "tags": "é"}': ["$.name: type", "$.tags: type"],
     }
     texts = spark.range(1).select(F.explode(F.lit(list(cases))).alias("text"))

@@ -58,9 +58,10 @@ def test_odd_rows(spark, model):
 
 def test_the_sample_is_bounded_and_weighed_back(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda *sample: sample)
-    docs = documents(spark, [(doc_id, "x" * (99 if doc_id < 20 else 9)) for doc_id in [*range(100), 0, 0]] + [(None, "x")])
+    rows = [(doc_id, "x" * (99 if doc_id < 20 else 9)) for doc_id in [*range(100), 0, 0]] + [(None, "x")]
     marks = [(doc_id, int(doc_id < 20)) for doc_id in range(100)] + [(0, 0), (None, 1), (50, None), (777, 1)]
-    texts, labels, importance = toxicity.fit_toxicity(docs, spark.createDataFrame(marks, "doc_id long, toxic int"), 40, 500)
+    marks = spark.createDataFrame(marks, "doc_id long, toxic int")
+    texts, labels, importance = toxicity.fit_toxicity(documents(spark, rows), marks, 40, 500)
     assert Counter(zip(map(len, texts.to_pylist()), labels, importance)) == {(99, 1, 4): 5, (9, 0, 2): 40}
 
 
