@@ -149,7 +149,8 @@ class ExtremesIndex:
         downwards = f"PARTITION BY part, {', '.join(_GAP_GROUP)} ORDER BY code DESC, side DESC ROWS UNBOUNDED PRECEDING"
         around = stacked(ends, gaps).withColumn("gap", F.expr(f"last(gap, true) OVER ({downwards})"))
         leads_inside = "side < 0 AND gap.next_code <= high_code OR side > 0 AND gap.previous_code >= low_code"
-        found = around.where(leads_inside).withColumn("value", F.expr("IF(side < 0, gap.next_value, gap.previous_value)"))
+        value = F.expr("IF(side < 0, gap.next_value, gap.previous_value)")
+        found = around.where(leads_inside).withColumn("value", value)
         return _per_request(requests, found, "min(value) AS least_value", "max(value) AS greatest_value")
 
 

@@ -151,7 +151,8 @@ def _slice_of(rows: Sized, order: Sequence[str], slices: int) -> Column:
     """Each row's slice, between bounds that divide a sample evenly. The sample only steers the balance."""
     keys = rows.frame.select(*order)
     sample = keys.sample(min(1.0, SAMPLED_ROWS_PER_SLICE * slices / rows.rows), seed=0)
-    evenly = f"transform(sequence(1, {slices - 1}), at -> to_json(get(drawn, int(bigint(at) * size(drawn) div {slices}))))"
+    bound = f"to_json(get(drawn, int(bigint(at) * size(drawn) div {slices})))"
+    evenly = f"transform(sequence(1, {slices - 1}), at -> {bound})"
     (bounds,) = sample.selectExpr("sort_array(collect_list(struct(*))) AS drawn").selectExpr(evenly).collect()[0]
     return count_below(sorted_constant(keys, list(filter(None, bounds))), slices - 1, F.struct(*order))
 

@@ -84,7 +84,7 @@ Pivots = dict[tuple[int, int, int], Pivot]
 
 
 class Journal(Protocol):
-    """Keeps the pivots that each pass confirms and the nodes of finished pieces, for a run that follows a stopped one."""
+    """Keeps confirmed pivots and the nodes of finished pieces, so that a stopped run need not find them again."""
 
     def load(self) -> pa.Table | None: ...
 
@@ -181,7 +181,8 @@ def _grow(
         yield from _finish_piece(pa.Table.from_batches(parts), tolerance)
 
     def finished(group: Sequence[tuple[int, Node]]) -> DataFrame:
-        return _cut_pieces(blocks, curve.outlines, group).groupBy("column_id", "min_id").applyInArrow(finish, NODE_SCHEMA)
+        parts = _cut_pieces(blocks, curve.outlines, group)
+        return parts.groupBy("column_id", "min_id").applyInArrow(finish, NODE_SCHEMA)
 
     if journal:
         for group in _unsaved_groups(pieces, journal, piece_points):

@@ -89,9 +89,9 @@ BRANCH_FILES = CsvLayout(("ref", "branch", "value", "remark"), subfolders=("file
 
 
 def text_lines(files: DataFrame) -> DataFrame:
-    """From Spark's text source, batch or streaming: ``source_file``, ``in_first_split``, ``line_text`` and subfolders."""
-    placed = files.selectExpr("_metadata.file_path AS source_file", "_metadata.file_block_start = 0 AS in_first_split", "*")
-    return placed.withColumnRenamed("value", "line_text")
+    """From a text source, batch or streaming: ``source_file``, ``in_first_split``, ``line_text``, subfolders."""
+    origin = "_metadata.file_path AS source_file", "_metadata.file_block_start = 0 AS in_first_split"
+    return files.selectExpr(*origin, "*").withColumnRenamed("value", "line_text")
 
 
 def _of_first_lines(lines: DataFrame, fact: Column) -> DataFrame:
@@ -136,14 +136,15 @@ class Delivery:
         if measured["strays"]:
             strays = openings.where("line_text IS NOT NULL").withColumn("lines", F.expr("explode(sequence(1L, lines))"))
             data = stacked(data, strays)
-        self._text = without_files(data, self.refused).select(*self.layout.fields("line_text"), *subfolders, "source_file")
+        fields = self.layout.fields("line_text")
+        self._text = without_files(data, self.refused).select(*fields, *subfolders, "source_file")
 
     def text(self) -> DataFrame:
         """The data lines of the files that were not refused, field by field, with their ``source_file``."""
         return self._text
 
     def judged(self) -> DataFrame:
-        """``text`` with the number as ``value``. A rejected line has none, but its ``value_text`` and the ``reason``."""
+        """``text`` with the number as ``value``; a rejected line has its ``value_text`` and a ``reason`` instead."""
         field = quoted(self.layout.value_column)
         reason = f"""CASE WHEN _number IS NOT NULL THEN NULL
                           WHEN {field} IS NULL THEN 'no_value'
@@ -229,7 +230,8 @@ def _copies(archive: DataFrame, files: Sized) -> DataFrame:
     nominees = join_sized(files.frame.select("file_id", *content), originals, content, where="copy_of < file_id")
     nominated = broadcast_if_small(Sized(nominees, files.rows))
     theirs = archive.selectExpr("file_id AS copy_of", "line_no", "line_text AS their_text")
-    pairs = archive.join(nominated, "file_id").join(theirs.join(nominated, "copy_of", "left_semi"), ["copy_of", "line_no"])
+    theirs = theirs.join(nominated, "copy_of", "left_semi")
+    pairs = archive.join(nominated, "file_id").join(theirs, ["copy_of", "line_no"])
     compared = pairs.groupBy("file_id", "copy_of", *content).agg(F.expr("every(line_text <=> their_text) AS is_same"))
     compared, measured = materialize_measured(compared, differing="count_if(NOT is_same)")
     copies = compared.where("is_same").select("file_id", "copy_of")

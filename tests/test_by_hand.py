@@ -89,7 +89,11 @@ ON_STORE = {
     ],
     "stream_range_answers": [(1, 4, 4), (2, 4, 10), (3, None, None), (4, 40, 40), (5, None, None)],
     "coded_top_per_account": [(1, 1, 6, 3, 10), (1, 2, 1, 1, 4), (1, 3, 2, 1, 4), (2, 1, 3, 1, 40)],
-    "coded_order_statistics": [(1, None, 2, 24, 40, 40, 136), (1, "retail", 2, 8, 4, 4, 4), (3, "retail", 2, 104, 4, 4, 10)],
+    "coded_order_statistics": [
+        (1, None, 2, 24, 40, 40, 136),
+        (1, "retail", 2, 8, 4, 4, 4),
+        (3, "retail", 2, 104, 4, 4, 10),
+    ],
     "coded_band_histogram": [
         *[(None, 2, 1, 0), (date(2022, 6, 1), 1, 2, 1)],
         *[(date(2023, 1, 1), 1, 1, 1), (date(2024, 2, 1), 1, 2, 1)],
@@ -152,9 +156,12 @@ def test_sorted_values_arrive_in_order(spark, tmp_path):
 
 def test_datasets_that_overflow_get_no_codes_and_stop_no_other(spark, tmp_path):
     columns = {1: [0, 1, 1e308], 2: [-1.5e308, 0, 1, 1.5e308], 3: [0, 1, 3]}
-    entries = [(number, dataset, str(value)) for dataset, values in columns.items() for number, value in enumerate(values)]
-    folder = write_tables(tmp_path, {"datasets": [(dataset, None, 2) for dataset in columns], "dataset_values": entries})
+    entries = [(no, dataset, str(value)) for dataset, values in columns.items() for no, value in enumerate(values)]
+    datasets = [(dataset, None, 2) for dataset in columns]
+    folder = write_tables(tmp_path, {"datasets": datasets, "dataset_values": entries})
     coded = QUERIES["encode_dataset_values"](spark, folder)
     assert coded.count() == len(entries)
-    assert tuples(coded.dropna(how="all", subset=["bucket_id", "code"]), "dataset_id", "bucket_id") == [(3, 1), (3, 1), (3, 2)]
-    assert tuples(QUERIES["audit_compat_formulas"](spark, folder), "dataset_id", "bucket_count") == [(1, 2), (2, 1), (3, 2)]
+    with_code = coded.where("bucket_id IS NOT NULL OR code IS NOT NULL")
+    assert tuples(with_code, "dataset_id", "bucket_id") == [(3, 1), (3, 1), (3, 2)]
+    audited = QUERIES["audit_compat_formulas"](spark, folder)
+    assert tuples(audited, "dataset_id", "bucket_count") == [(1, 2), (2, 1), (3, 2)]

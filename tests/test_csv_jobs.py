@@ -129,7 +129,8 @@ def test_a_damaged_key_file_is_refused(spark, tmp_path, lines):
 def test_ingest_quarantines_with_reasons(spark, delivery, tmp_path):
     table = ingest_csv(spark, delivery, str(tmp_path / "out"))
     assert tuples(table) == [(" a ", 3.0), ("b, c", 0.0), ("e", 1.0)]
-    files, lines = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("refused_files", "lines/outcome=quarantined"))
+    files = spark.read.parquet(f"{tmp_path}/out/refused_files")
+    lines = spark.read.parquet(f"{tmp_path}/out/lines/outcome=quarantined")
     assert tuples(files) == [(f"file:{delivery}/other.csv", "wrong_header")]
     rejected = [("d", "N/A", "not_a_number"), ("f", "inf", "infinite"), ("g", None, "no_value")]
     assert tuples(lines, "name", "value_text", "reason") == rejected

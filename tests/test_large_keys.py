@@ -30,7 +30,8 @@ def test_a_key_of_600_powers_of_two_needs_every_grid_level_but_little_time(spark
     def round_trip():
         key = Key(Sized(buckets, 600))
         coded = key.encode(spark.range(600).selectExpr("1.5D * pow(2, id - 300) AS value"))
-        return len(key._values._levels), tuples(key.decode(coded.drop("bucket_id"), value="decoded"), "bucket_id", "code", "decoded")
+        decoded = key.decode(coded.drop("bucket_id"), value="decoded")
+        return len(key._values._levels), tuples(decoded, "bucket_id", "code", "decoded")
 
     levels, rows = ThreadPoolExecutor().submit(round_trip).result(SECONDS_ALLOWED)
     assert levels == intervals.MAX_LEVELS
@@ -41,7 +42,8 @@ def test_a_key_of_600_powers_of_two_needs_every_grid_level_but_little_time(spark
 def test_a_ring_of_10_001_keys(spark, monkeypatch, fetched_buckets):
     monkeypatch.setattr(key_ring, "FETCHED_BUCKETS", fetched_buckets)
     keys = spark.range(10_001).toDF("key_id")
-    bounds = "0D AS min_value", "1D AS max_value", "double(key_id) AS min_encrypted_value", "key_id + 1D AS max_encrypted_value"
+    bounds = ["0D AS min_value", "1D AS max_value"]
+    bounds += ["double(key_id) AS min_encrypted_value", "key_id + 1D AS max_encrypted_value"]
     hourly = "TIMESTAMP_NTZ '2020-01-01' + key_id * INTERVAL 1 HOUR AS valid_from"
     ring = KeyRing(
         keys.selectExpr("key_id", "1L AS bucket_no", "2L AS built_rows", *bounds),
@@ -54,8 +56,9 @@ def test_a_ring_of_10_001_keys(spark, monkeypatch, fetched_buckets):
     assert tuples(ring.decode(coded), "code", "value") == [(None, None), (0.5, 0.5), (4321.5, 0.5), (10_000.5, 0.5)]
 
 
-def test_a_stream_is_salted_under_a_key_too_large_to_broadcast_and_runs_no_python(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stream_under_a_large_key_is_salted_and_runs_no_python(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     tables = Tables(spark, odd_dir)
-    plan = encode_records(tables.stream("amounts"), tables.key_ring(), str(tmp_path)).stream._jdf.logicalPlan().toString()
+    job = encode_records(tables.stream("amounts"), tables.key_ring(), str(tmp_path))
+    plan = job.stream._jdf.logicalPlan().toString()
     assert "_salt" in plan and "Arrow" not in plan

@@ -179,7 +179,8 @@ def test_a_small_feed_writes_a_small_batch_and_a_new_load_forgets_it(spark, tabl
     records = CodedRecords(spark, str(tmp_path), tables.key_ring())
     records.load(tables.read("amounts"))
     loaded, files = tuples(records.read()), set(tmp_path.rglob("*.parquet"))
-    records.merge(spark.createDataFrame([(1, loaded[0][0], "delete", None, datetime(2024, 1, 1))], SCHEMAS["amount_changes"]))
+    deletion = (1, loaded[0][0], "delete", None, datetime(2024, 1, 1))
+    records.merge(spark.createDataFrame([deletion], SCHEMAS["amount_changes"]))
     assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - files) == 1
     assert tuples(records.read()) == loaded[1:]
     records.load(tables.read("amounts"))
