@@ -19,6 +19,7 @@ from ladderkey.operators.scans import ROW_COUNT, scan
 
 _CALL = "conv_id", "call_id", "turn", "tool", "arguments", "depends_on"
 _RESULT = "conv_id", "call_id", "turn", "content"
+_BEFORE_ALL_TURNS = -(1 << 63)
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping[str, Any]]) -> DataFrame:
@@ -29,25 +30,32 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     are ignored, and rows that are alike in these count once. ``schemas`` holds the JSON Schema of each tool.
 
     There is one row per call, and one per result that no call takes: ``conv_id``, ``step``, ``call_id``, ``turn``,
-    ``tool``, ``depth`` (the longest chain of calls before it), ``problems``, ``valid`` (it has none) and ``json``,
-    with sorted keys and no spaces. ``step`` counts from 0 and follows the turns, except that a call waits for all
-    that it depends on. Null turns come first, ties go by depth and id, and null is a conversation like any other.
+    ``tool``, ``depth``, ``problems``, ``valid`` (it has none) and ``json``, with sorted keys and no spaces.
+
+    ``step`` counts from 0 in a topological order that keeps to the log where it can. A call is *ready* in its own
+    turn, or in the last turn of anything it depends on if that is later. Calls that are ready together go by
+    ``depth``, the longest chain before them among those calls, and then by turn and id. Null turns come first,
+    and null is a conversation like any other.
 
     Problems are ``no_id``, ``repeated_id`` (such calls share their result), ``no_result``, ``unknown_tool``,
-    ``not_json`` (null arguments too), what ``violations`` reports, ``missing_dependency``, ``cycle`` (in or behind
-    one: these come last, without a depth) and ``stray_result`` (no call has its id, or an earlier result does).
+    ``not_json`` (null arguments too), what ``violations`` reports, ``missing_dependency``, ``cycle`` (the call is
+    in one, or waits for one of its turn; it has no depth and comes last there) and ``stray_result`` (no call has
+    its id, or an earlier result does).
     """
-    calls = calls.select(*_CALL).distinct().withColumn("link", _link("call_id"))
+    calls = staged(calls.select(*_CALL).distinct().withColumn("link", _link("call_id"))).frame
     results = results.select(*_RESULT).withColumns({"link": _link("call_id"), "answer": F.struct("turn", "content")})
-    nodes = calls.where("link IS NOT NULL").groupBy("link")
-    nodes = staged(nodes.agg(F.max("turn").alias("last_turn"), F.count("*").alias("namesakes"))).frame
+    named, turn = calls.where("link IS NOT NULL"), F.coalesce("turn", F.lit(_BEFORE_ALL_TURNS))
+    nodes = staged(named.groupBy("link").agg(F.max(turn).alias("logged"), F.count("*").alias("namesakes"))).frame
 
-    wanted = calls.where("link IS NOT NULL").select("conv_id", "link", F.explode("depends_on").alias("parent_id"))
+    wanted = named.select("conv_id", "link", F.explode("depends_on").alias("parent_id"))
     wanted = wanted.select("link", _link("parent_id").alias("parent")).distinct()
-    parents = nodes.selectExpr("link AS parent", "last_turn AS parent_turn", "true AS found")
-    edges = staged(wanted.join(parents, "parent", "left").join(nodes.drop("namesakes"), "link"))
-    lacking = edges.frame.where("found IS NULL").selectExpr("link", "true AS lacks_parent").distinct()
-    facts = staged(nodes.join(_depths(edges), "link", "left").join(lacking, "link", "left")).frame
+    parents = nodes.selectExpr("link AS parent", "logged AS parent_logged")
+    edges = staged(wanted.join(parents, "parent", "left").join(nodes.drop("namesakes"), "link")).frame
+    lacking = edges.where("parent_logged IS NULL").selectExpr("link", "true AS lacks_parent").distinct()
+    edges = edges.where("parent_logged IS NOT NULL")
+    delays = _delays(edges)
+    depths = _depths(staged(_ready_together(edges, delays)))
+    facts = staged(nodes.join(delays, "link", "left").join(depths, "link", "left").join(lacking, "link", "left")).frame
 
     answers = results.where("link IS NOT NULL").groupBy("link").agg(F.min("answer").alias("first_answer"))
     answered = facts.hint("shuffle_hash").join(answers, "link", "left")
@@ -57,7 +65,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     records = staged(stacked(_call_records(linked, schemas), _stray_records(strays))).frame
 
     longest = records.groupBy("conv_id").count().agg(F.max("count")).first()[0]
-    order = ["is_last", "ready", "depth", "turn", "call_id", "tie"]
+    order = ["ready", "is_last", "depth", "turn", "call_id", "tie"]
     numbered = scan(records, order, {"step": ROW_COUNT}, by=["conv_id"], group_rows=longest or 0)
     valid = (F.size("problems") == 0).alias("valid")
     return numbered.select("conv_id", "step", "call_id", "turn", "tool", "depth", "problems", valid, "json")
@@ -68,41 +76,59 @@ def _link(call_id: str) -> Column:
     return F.when(F.col(call_id).isNotNull(), F.to_json(F.struct("conv_id", F.col(call_id).alias("id"))))
 
 
+def _delays(edges: DataFrame) -> DataFrame:
+    """Each ``link`` that depends on a call of a later turn, with the turn until which it is ``delayed``.
+
+    Only a delay is passed on, so a log that is in order takes no round at all, however long its chains are.
+    """
+    late = edges.where("parent_logged > logged").groupBy("link").agg(F.max("parent_logged").alias("delayed"))
+    delays = staged(late.withColumn("is_new", F.lit(True))).frame
+    while not (news := delays.where("is_new")).isEmpty():
+        passed_on = edges.join(news.selectExpr("link AS parent", "delayed"), "parent").where("delayed > logged")
+        both = stacked(passed_on, delays.withColumn("before", F.col("delayed"))).groupBy("link")
+        is_new = F.expr("NOT max(delayed) <=> max(before) AS is_new")
+        delays = staged(both.agg(F.max("delayed").alias("delayed"), is_new)).frame
+    return delays.drop("is_new")
+
+
+def _ready_together(edges: DataFrame, delays: DataFrame) -> DataFrame:
+    """The edges whose order the turns leave open. Every cycle lies among them."""
+    of_parents = delays.selectExpr("link AS parent", "delayed AS parent_delayed")
+    timed = edges.join(delays, "link", "left").join(of_parents, "parent", "left")
+    return timed.where("coalesce(delayed, logged) = coalesce(parent_delayed, parent_logged)").select("link", "parent")
+
+
 def _depths(edges: Staged) -> DataFrame:
-    """For each ``link`` with a dependency: its ``depth``, the turn by which it is ``ready``, and if it is ``cyclic``.
+    """For each ``link`` with a ``parent``: its ``depth``, unless it is ``cyclic``.
 
     A call knows the longest chain found so far that ends in it, and its ``origin``. Each round extends the chains
-    of its parents, and prepends the chain of that origin, so a long chain doubles per round. A call is ``settled``
-    once all its parents are; when a round settles none, the others wait on a cycle.
+    of its parents, and prepends the chain of that origin, so a long chain doubles per round; of two equally long
+    ones, that which ``goes_on`` wins. A call is ``settled`` once all its parents are, and when a round settles
+    none, the others wait on a cycle.
     """
-    direct, endless = edges.frame.where("found"), edges.rows + 1
-    chains = direct.groupBy("link").agg(
-        F.expr("1L AS depth"),
-        F.expr("min(parent) AS origin"),
-        F.expr("max(greatest(last_turn, parent_turn)) AS ready"),
-        F.expr("false AS settled"),
-    )
-    settled_before, sums_before = 0, None
+    endless, inner = edges.rows + 1, edges.frame.selectExpr("link AS parent", "true AS goes_on").distinct()
+    firsts = edges.frame.join(inner, "parent", "left").groupBy("link")
+    chains = firsts.agg(F.expr("max(struct(1L AS depth, goes_on, parent AS origin)) AS chain"))
+    chains = chains.selectExpr("link", "chain.*", "false AS settled")
+    settled_before, total_before = 0, None
     while True:
         asks = stacked(
-            direct.selectExpr("link", "parent AS via", "1L AS gain", "true AS is_parent"),
-            chains.selectExpr("link", "origin AS via", "depth AS gain", "false AS is_parent", "ready AS own_ready"),
+            edges.frame.selectExpr("link", "parent AS via", "1L AS gain", "true AS is_parent"),
+            chains.selectExpr("link", "origin AS via", "depth AS gain", "false AS is_parent"),
         )
+        joined = "struct(gain + coalesce(depth, 0) AS depth, goes_on, coalesce(origin, via) AS origin)"
         longer = asks.join(chains.withColumnRenamed("link", "via"), "via", "left").groupBy("link")
         longer = longer.agg(
-            F.expr("max(struct(gain + coalesce(depth, 0) AS depth, coalesce(origin, via) AS origin)) AS chain"),
-            F.expr("max(greatest(ready, own_ready)) AS ready"),
-            F.expr("every(NOT is_parent OR coalesce(settled, true)) AS settled"),
+            F.expr(f"max({joined}) AS chain"), F.expr("every(NOT is_parent OR coalesce(settled, true)) AS settled")
         )
         depth = f"IF(chain.origin = link, {endless}L, least(chain.depth, {endless}L)) AS depth"
-        chains = staged(longer.selectExpr("link", depth, "chain.origin", "ready", "settled")).frame
-        totals = [f"sum(CAST({name} AS decimal(38)))" for name in ("depth", "ready")]
-        rows, settled, *sums = chains.selectExpr("count(*)", "count_if(settled)", "count(ready)", *totals).first()
+        chains = staged(longer.selectExpr("link", depth, "chain.goes_on", "chain.origin", "settled")).frame
+        rows, settled, total = chains.selectExpr("count(*)", "count_if(settled)", "sum(depth::decimal(38))").first()
         if settled in (rows, settled_before):
-            return chains.selectExpr("link", "depth", "ready", "NOT settled AS cyclic")
-        if sums == sums_before:
-            return chains.selectExpr("link", "depth", "ready", f"depth = {endless} AS cyclic")
-        settled_before, sums_before = settled, sums
+            return chains.selectExpr("link", "depth", "NOT settled AS cyclic")
+        if total == total_before:
+            return chains.selectExpr("link", "depth", f"depth = {endless} AS cyclic")
+        settled_before, total_before = settled, total
 
 
 def _call_records(linked: DataFrame, schemas: Mapping[str, Mapping[str, Any]]) -> DataFrame:
@@ -124,7 +150,7 @@ def _call_records(linked: DataFrame, schemas: Mapping[str, Mapping[str, Any]]) -
         records,
         "coalesce(cyclic, false) AS is_last",
         "IF(cyclic, NULL, coalesce(depth, 0)) AS depth",
-        "IF(cyclic, NULL, coalesce(ready, turn)) AS ready",
+        "coalesce(delayed, logged, turn) AS ready",
     )
 
 

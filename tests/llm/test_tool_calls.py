@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
+from ladderkey.llm import tool_calls
+from ladderkey.llm.frames import staged
 from ladderkey.llm.json_schemas import parse_whole, violations
 from ladderkey.llm.tool_calls import link_tool_calls
 
@@ -36,7 +38,7 @@ def test_every_kind_of_problem(spark):
         (1, "e", 5, "echo", "{oops", None),
         (1, "e", 6, "echo", "{}", None),
         (1, None, 7, "echo", "{}", None),
-        *[(1, name, 0, "echo", "{}", [parent]) for name, parent in ("xy", "yz", "zx", "wx")],
+        *[(1, name, 9, "echo", "{}", [parent]) for name, parent in ("xy", "yz", "zx", "wx")],
     ]
     long_text = "é" * 200_000
     results = [(None, "a", None, None), (1, "a", 9, "late"), *[(1, "a", 2, 'say "4"')] * 2, (1, "b", 2, long_text)]
@@ -63,22 +65,33 @@ def test_every_kind_of_problem(spark):
     assert rows[2].json == '{"arguments":' + arguments + r',"id":"a","result":"say \"4\"","tool":"add"}'
 
 
-def test_depths_and_order_of_a_long_chain_and_a_random_graph(spark, large_data_plans):
+def test_depths_and_order_of_a_ladder_in_one_turn_and_a_shuffled_graph(spark, large_data_plans):
     rng = random.Random(0)
-    parents = {(1, node): [node - 1] * (node > 0) for node in range(120)}
+    parents = {(1, node): [node - 2, node - 1] if node and node % 2 == 0 else [] for node in range(120)}
     parents |= {(2, node): rng.sample(range(node), min(node, rng.randrange(3))) for node in range(40)}
-    depths = {}
+    turns = {call: rng.randrange(9) * (call[0] == 2) for call in parents}
+    places = {}
     for (conversation, node), before in parents.items():
-        depths[conversation, node] = max((depths[conversation, parent] + 1 for parent in before), default=0)
-    calls = [
-        (conversation, str(node), rng.randrange(9), "echo", "{}", list(map(str, before)))
-        for (conversation, node), before in parents.items()
-    ]
+        after_parents = [(ready, depth + 1) for ready, depth in (places[conversation, parent] for parent in before)]
+        places[conversation, node] = max([(turns[conversation, node], 0), *after_parents])
+
+    calls = [(call[0], str(call[1]), turns[call], "echo", "{}", list(map(str, parents[call]))) for call in parents]
     rows = {(row.conv_id, int(row.call_id)): row for row in link(spark, calls, [])}
-    assert {call: row.depth for call, row in rows.items()} == depths
+    assert list(rows) == sorted(parents, key=lambda call: (call[0], places[call], turns[call], str(call[1])))
+    assert all(row.depth == places[call][1] for call, row in rows.items())
+    assert [row.step for row in rows.values()] == [*range(120), *range(40)]
     for (conversation, node), before in parents.items():
         assert all(rows[conversation, parent].step < rows[conversation, node].step for parent in before)
-    assert [row.step for row in rows.values()] == [*range(120), *range(40)]
+
+
+def test_a_long_conversation_with_a_cycle_takes_few_rounds(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(tool_calls, "staged", lambda frame: tables.append(frame) or staged(frame))
+    calls = [(1, str(turn), turn, "echo", "{}", [str(turn - (turn not in (0, 500)))]) for turn in range(1000)]
+    rows = link(spark, calls, [])
+    assert [row.turn for row in rows] == list(range(1000))
+    assert [row.turn for row in rows if "cycle" in row.problems] == [0, 500]
+    assert len(tables) < 10
 
 
 def test_empty_tables(spark):
