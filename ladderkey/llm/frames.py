@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -63,7 +65,7 @@ def staged(frame: DataFrame) -> Staged:
     spark, counted = frame.sparkSession, Observation()
     folder = run_folder(spark, "staged")
     writer = frame.observe(counted, F.count("*").alias("rows")).write.option("parquet.block.size", ROW_GROUP_BYTES)
-    with _releasing_shuffles(spark):
+    with _CLEANUP.during(spark):
         writer.parquet(folder, compression="zstd")
     file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
@@ -84,11 +86,25 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+class _ShuffleCleanup:
+    """Keeps ``SHUFFLE_CLEANUP`` on while any thread is staging, and then puts the session's own setting back."""
+
+    def __init__(self) -> None:
+        self._lock, self._users, self._own_setting = threading.Lock(), Counter(), {}
+
+    @contextmanager
+    def during(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            self._own_setting.setdefault(spark, spark.conf.get(SHUFFLE_CLEANUP))
+            self._users[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._users -= Counter([spark])
+                if spark not in self._users:
+                    spark.conf.set(SHUFFLE_CLEANUP, self._own_setting.pop(spark))
+
+
+_CLEANUP = _ShuffleCleanup()
