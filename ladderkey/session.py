@@ -1,4 +1,8 @@
-"""A Spark session with the settings these jobs run best under. Any other session works too."""
+"""A Spark session with the settings these jobs run best under.
+
+Any other session gives the same results. It should set ``cleanCheckpoints`` too, or intermediate results, which
+hold plain numbers, stay in the shared folder.
+"""
 
 from __future__ import annotations
 
