@@ -12,12 +12,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ladderkey.operators.joins import broadcast_if_small
 from ladderkey.sources.files import remove_own_folder, resolve
-from ladderkey.workspace import Sized, run_folder
+from ladderkey.workspace import run_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROW_GROUP_BYTES = 16 << 20
+# A job holds several lookup tables at once, so each is kept to about 10 MB.
+LOOKUP_ROWS = 100_000
 
 
 def boxed(docs: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ class Staged(NamedTuple):
     @property
     def lookup(self) -> DataFrame:
         """For joins to a table of a few numbers per row: it is broadcast if its counted rows allow that."""
-        return broadcast_if_small(Sized(self.frame, self.rows))
+        return F.broadcast(self.frame) if self.rows <= LOOKUP_ROWS else self.frame
 
     def discard(self) -> None:
         """Free the table's space once nothing will read it again."""
