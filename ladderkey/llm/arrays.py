@@ -29,6 +29,10 @@ class Ragged(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, lists: pa.ChunkedArray) -> Ragged:
+        return cls(pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy()))
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)

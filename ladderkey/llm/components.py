@@ -34,11 +34,9 @@ def connected_components(edges: Sized, level: int = 0) -> DataFrame:
     return names.join(of_names, "name", "left").selectExpr("node", "coalesce(component, name) AS component")
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, ends = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+def local_components(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes and their components, for edges in memory whose ends are the two rows of an array."""
+    nodes, ends = np.unique(ends, return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -46,4 +44,10 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = higher
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
+        nodes, components = local_components(np.concatenate(ends, axis=1))
+        yield pa.record_batch({"node": nodes, "component": components})

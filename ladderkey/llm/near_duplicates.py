@@ -4,9 +4,10 @@ Documents with the same shingle set count as one set from the start. Each bucket
 shares the most buckets with others, and each set is compared with the centre it meets most often. That settles
 a group of any size at one comparison per member.
 
-A star can miss two members that are close to each other but not to the centre. So while a bucket still holds
-several groups, further stars are drawn around the members outside its largest group, and each centre then leaves
-the bucket. No link within a bucket is lost, and members that are already connected are never compared.
+A star can miss two members that are close to each other but not to the centre. So in a bucket that still holds
+several groups, the *strays* outside the largest one become centres too, a whole block of them at a time: each
+member visits the block once, where an inverted index gives its exact overlaps. No link within a bucket is lost,
+and no pairs are formed.
 """
 
 from __future__ import annotations
@@ -16,18 +17,22 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
 from ladderkey.llm import arrays, minhash
-from ladderkey.llm.components import connected_components
+from ladderkey.llm.components import connected_components, local_components
 from ladderkey.llm.frames import Staged, keyed, staged, unboxed, utf8
+from ladderkey.llm.overlaps import overlaps
+from ladderkey.operators.joins import stacked
 from ladderkey.workspace import Sized
 
 CHUNK_BYTES = 4 << 20
-# Each round after the first draws this many times as many stars in a bucket that is still divided.
-STAR_GROWTH = 16
+# A task holds a block of strays and some of its visitors, with about so many shingles.
+BLOCK_SHINGLES = 250_000
+VISITOR_SHINGLES = 2_000_000
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -59,11 +64,11 @@ def _groups(rows: DataFrame, shingle_words: int, threshold: float) -> Staged:
     sketches = staged(_sketch(texts, shingle_words, threshold))
     labels = _link_sets(sketches.frame, texts, shingle_words, Fraction(threshold).limit_denominator(10_000))
 
-    placed = sketches.frame.select("row", "doc_id", "set", "size").distinct().join(labels, "set", "left")
+    placed = sketches.frame.select("row", "doc_id", "set", "size").join(labels, "set", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set"))
     firsts = placed.groupBy("component").agg(F.expr("min(struct(doc_id IS NULL, doc_id, row)) AS first"))
     columns = "row", "size AS n_shingles", "first.doc_id AS component_id", "first.row AS keeper"
-    groups = staged(placed.join(staged(firsts).frame, "component").selectExpr(*columns))
+    groups = staged(placed.join(staged(firsts).lookup, "component").selectExpr(*columns).distinct())
     sketches.discard()
     return groups
 
@@ -88,29 +93,21 @@ def _sketch(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame
 
 def _link_sets(sketches: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """The ``component`` of each ``set`` that is linked to another."""
-    entries = sketches.dropDuplicates(["set"]).selectExpr("set", "explode(buckets) AS bucket")
+    distinct = staged(sketches.dropDuplicates(["set"]))
+    entries = distinct.frame.selectExpr("set", "row", "size", "explode(buckets) AS bucket")
     crowds = staged(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     entries = staged(entries.join(crowds.lookup, "bucket")).frame
-    pulls = entries.groupBy("set").agg(F.sum("crowd").alias("pull"))
-    sets = sketches.groupBy("set").agg(F.min("row").alias("row"), F.min("size").alias("size"))
-    sets = staged(sets.join(pulls, "set"))
+    distinct.discard()
+    sets = staged(entries.groupBy("set", "row").agg(F.sum("crowd").alias("pull")))
     shingles = staged(_full_sets(texts.join(sets.lookup, "row"), shingle_words))
 
     members = entries.join(sets.lookup, "set").select("bucket", "set", "size", "pull")
-    compared = staged(_compare(_first_stars(members), shingles.frame, threshold))
-    verdicts = Sized(compared.frame, compared.rows)
-    labels = _labels(verdicts)
-    members = _with_shared_counts(_in_divided_buckets(members, labels).frame, shingles.frame, threshold)
-    stars = STAR_GROWTH
-    while (divided := _in_divided_buckets(members, labels)).rows:
-        centres = staged(_centres(divided.frame, stars))
-        pairs = _further_stars(divided.frame, centres.lookup, threshold).join(verdicts.frame, ["a", "b"], "left_anti")
-        compared = staged(_compare(pairs, shingles.frame, threshold))
-        verdicts = Sized(verdicts.frame.union(compared.frame), verdicts.rows + compared.rows)
-        if not compared.frame.where("linked").isEmpty():
-            labels = _labels(verdicts)
-        members = divided.frame.join(centres.lookup.select("bucket", "centre.set"), ["bucket", "set"], "left_anti")
-        stars *= STAR_GROWTH
+    links = staged(_confirmed(_stars(members), shingles.frame, threshold))
+    labels = _labels(links)
+    members = _in_divided_buckets(members.drop("pull"), labels)
+    members = _in_divided_buckets(_without_loners(members.frame, shingles.frame, threshold), labels)
+    if members.rows:
+        labels = _labels(links, staged(_links_of_strays(members.frame, shingles.frame, threshold)))
     shingles.discard()
     return labels.lookup
 
@@ -125,64 +122,90 @@ def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.select("set", "text").dropDuplicates(["set"]).mapInArrow(shingle, "set long, shingles array<long>")
 
 
-def _reaches(threshold: Fraction, overlap: str, size: str, other_size: str) -> Column:
-    """Whether sets of these sizes with this overlap are similar enough, in whole numbers."""
-    union = f"bigint({size}) + {other_size} - ({overlap})"
-    return F.expr(f"{threshold.denominator}L * ({overlap}) >= {threshold.numerator}L * ({union})")
+def _reaches[Number](threshold: Fraction, overlap: Number, size: Number, other_size: Number) -> Number:
+    """Whether sets of these sizes with this overlap are similar enough, for columns or arrays of longs."""
+    return threshold.denominator * overlap >= threshold.numerator * (size + other_size - overlap)
 
 
-def _compare(pairs: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Whether the sets ``a`` and ``b`` are ``linked``."""
-    both = pairs.join(shingles.toDF("a", "ours"), "a").join(shingles.toDF("b", "theirs"), "b")
-    counted = both.withColumn("overlap", F.size(F.array_intersect("ours", "theirs")))
-    return counted.select("a", "b", _reaches(threshold, "overlap", "size(ours)", "size(theirs)").alias("linked"))
-
-
-def _as_pairs(edges: DataFrame, one: str, other: str) -> DataFrame:
-    return edges.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+def _stars(members: DataFrame) -> DataFrame:
+    """Each set, ``a``, with the centre that it meets in the most buckets, ``b``."""
+    centres = staged(members.groupBy("bucket").agg(F.expr("max(struct(pull, set)).set AS centre")))
+    met = members.join(centres.lookup, "bucket").where("set != centre")
+    return met.groupBy(F.col("set").alias("a")).agg(F.mode("centre", deterministic=True).alias("b"))
 
 
-def _first_stars(members: DataFrame) -> DataFrame:
-    centres = staged(members.groupBy("bucket").agg(F.expr("max(struct(pull, set)) AS centre")))
-    met = members.join(centres.lookup, "bucket").where("set != centre.set").groupBy("set", "centre").count()
-    best = met.groupBy("set").agg(F.expr("max(struct(count, centre)).centre.set AS other"))
-    return _as_pairs(best, "set", "other")
+def _confirmed(pairs: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
+    both = pairs.join(shingles.toDF("a", "ours"), "a").join(shingles.toDF("b", "theirs"), "b")
+    sizes = (F.size(elements).cast("long") for elements in (F.array_intersect("ours", "theirs"), "ours", "theirs"))
+    return both.where(_reaches(threshold, *sizes)).select("a", "b")
 
 
-def _labels(verdicts: Sized) -> Staged:
-    links = Sized(verdicts.frame.where("linked"), verdicts.rows)
-    return staged(connected_components(links).withColumnRenamed("node", "set"))
+def _labels(*links: Staged) -> Staged:
+    edges = Sized(stacked(*(part.frame for part in links)), sum(part.rows for part in links))
+    return staged(connected_components(edges).withColumnRenamed("node", "set"))
 
 
 def _in_divided_buckets(members: DataFrame, labels: Staged) -> Staged:
-    """The members of buckets that hold several components, with their ``component`` and the bucket's ``largest``."""
-    labelled = members.drop("component", "largest").join(labels.lookup, "set", "left")
+    """The members of buckets that hold several components.
+
+    Each has its ``component``, the bucket's ``largest``, and the count of the bucket's ``strays`` outside that.
+    """
+    labelled = members.drop("component", "largest", "strays").join(labels.lookup, "set", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set"))
-    parts = labelled.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max_by("component", "count").alias("largest"))
-    divided = staged(buckets.where("parts > 1").drop("parts"))
-    return staged(labelled.join(divided.lookup, "bucket"))
+    parts = labelled.groupBy("bucket", "component").count().groupBy("bucket")
+    largest = F.expr("max(struct(count, component)).component AS largest")
+    buckets = parts.agg(largest, F.expr("sum(count) - max(count) AS strays"))
+    return staged(labelled.join(staged(buckets.where("strays > 0")).lookup, "bucket"))
 
 
-def _with_shared_counts(members: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add how many of a set's shingles any other member has, which bounds every overlap; too few rule the set out.
+def _without_loners(members: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Leave out the sets with so many shingles that no other member has that they can be linked with none.
 
-    This is what spares the pairs among many documents that have a long passage in common and little else.
+    This is what spares the many documents that have a long passage in common and little else.
     """
     uses = shingles.join(members, "set", "left_semi").selectExpr("set", "explode(shingles) AS shingle")
     users = uses.groupBy("shingle").agg(F.count("*").alias("users"), F.min("set").alias("set"))
     own = staged(users.where("users = 1").groupBy("set").agg(F.count("*").alias("own")))
-    counted = members.join(own.lookup, "set", "left").withColumn("shared", F.expr("size - coalesce(own, 0)"))
-    return counted.where(_reaches(threshold, "shared", "size", "shared")).drop("own")
+    shared = F.expr("size - coalesce(own, 0)")
+    return members.join(own.lookup, "set", "left").where(_reaches(threshold, shared, F.col("size"), shared)).drop("own")
+
+
+def _links_of_strays(members: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links between components that make up for all that the stars missed."""
 
+    def link(tile: pa.Table) -> pa.Table:
+        strays, visitors = tile.filter(tile["is_stray"]), tile.filter(pc.invert(tile["is_stray"]))
+        indexed, visiting = arrays.Ragged.of(strays["shingles"]), arrays.Ragged.of(visitors["shingles"])
+        ours, theirs, sizes = visitors["component"].to_numpy(), strays["component"].to_numpy(), visiting.lengths
+        forest = np.zeros((2, 0), np.int64)
+        for slab, overlap in overlaps(indexed, visiting):
+            visitor, stray = _reaches(threshold, overlap, sizes[slab, None], indexed.lengths).nonzero()
+            forest = np.stack(local_components(np.hstack([forest, [ours[slab][visitor], theirs[stray]]])))
+        return pa.table(dict(zip("ab", forest[:, forest[0] != forest[1]])))
 
-def _centres(members: DataFrame, stars: int) -> DataFrame:
-    """Up to ``stars`` members of each bucket from outside its largest component."""
-    lanes = members.where("component != largest").groupBy("bucket", F.pmod("set", F.lit(stars)))
-    return lanes.agg(F.expr("max(struct(pull, set, component, size, shared)) AS centre")).select("bucket", "centre")
+    tiles = _tiles(members).join(shingles, "set")
+    return tiles.groupBy("block", "lane").applyInArrow(link, "a long, b long")
 
 
-def _further_stars(members: DataFrame, centres: DataFrame, threshold: Fraction) -> DataFrame:
-    possible = _reaches(threshold, "least(shared, centre.shared)", "size", "centre.size")
-    edges = members.join(centres, "bucket").where("component != centre.component").where(possible)
-    return _as_pairs(edges, "set", "centre.set")
+def _tiles(members: DataFrame) -> DataFrame:
+    """Put each stray in one ``block``, and send each member to the blocks of the strays in its buckets.
+
+    The strays around one component share blocks, so a member has few to visit. A block with many visitors is
+    copied into several ``lane``s.
+    """
+    strays = members.where("component != largest")
+    homes = strays.groupBy("set", "component", "size").agg(F.expr("max(struct(strays, largest)).largest AS home"))
+    blocked = _divided(homes, "home", BLOCK_SHINGLES).selectExpr("set", "component", "xxhash64(home, part) AS block")
+    nearby = staged(strays.join(blocked, "set").groupBy("bucket").agg(F.collect_set("block").alias("blocks")))
+    visits = members.join(nearby.frame, "bucket").groupBy("set", "component", "size")
+    visits = visits.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("blocks")))).alias("block"))
+    visits = _divided(visits, "block", VISITOR_SHINGLES).selectExpr("set", "component", "block", "part AS lane")
+    copies = blocked.join(visits.select("block", "lane").distinct(), "block")
+    return stacked(copies.withColumn("is_stray", F.lit(True)), visits.withColumn("is_stray", F.lit(False)))
+
+
+def _divided(sets: DataFrame, group: str, shingles: int) -> DataFrame:
+    """Add the ``part`` of each set, so that the parts of a group have about so many shingles at most."""
+    sets = staged(sets).frame
+    groups = staged(sets.groupBy(group).agg(F.expr(f"sum(size) div {shingles} + 1 AS parts")))
+    return sets.join(groups.lookup, group).withColumn("part", F.pmod("set", "parts"))

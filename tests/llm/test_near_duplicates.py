@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ladderkey.llm import components, minhash, near_duplicates
+from ladderkey.llm import components, minhash, near_duplicates, overlaps
+from ladderkey.llm.arrays import Ragged
 from ladderkey.workspace import Sized
 from tests.llm.corpora import assert_columns_survive, documents, edited, overlapping_rows, prose
 
@@ -43,7 +44,8 @@ def borderline_rows():
 
 
 def test_groups_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "STAR_GROWTH", 8)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(near_duplicates, "VISITOR_SHINGLES", 4000)
     monkeypatch.setattr(near_duplicates, "CHUNK_BYTES", 5000)
     rows = overlapping_rows() + borderline_rows()
     found = near_duplicates.group_near_duplicates(documents(spark, rows), shingle_words=4).collect()
@@ -59,6 +61,15 @@ def test_one_row_of_each_group_stays(spark):
     assert_columns_survive(kept)
 
 
+def test_overlaps_count_common_and_rare_elements(monkeypatch):
+    monkeypatch.setattr(overlaps, "SLAB_SETS", 7)
+    rng = random.Random(0)
+    sets = [list({int(rng.paretovariate(0.3)) % 10**9 for _ in range(rng.randrange(1, 60))}) for _ in range(150)]
+    slabs = overlaps.overlaps(Ragged.of(pa.chunked_array([sets[:100]])), Ragged.of(pa.chunked_array([sets[90:]])))
+    counted = np.vstack([overlap for _, overlap in slabs])
+    assert counted.tolist() == [[len(set(other) & set(indexed)) for indexed in sets[:100]] for other in sets[90:]]
+
+
 def test_empty_table(spark):
     assert near_duplicates.group_near_duplicates(documents(spark, [])).collect() == []
 
