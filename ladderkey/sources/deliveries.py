@@ -121,9 +121,9 @@ class Delivery:
 
     def __init__(self, spark: SparkSession, path: str, layout: CsvLayout | None = None):
         self.path, self.layout = path, layout or CsvLayout.of(spark, path)
-        kinds = dict(subfolder.split() for subfolder in self.layout.subfolders)
-        files = spark.read.schema(", ".join(f"{name} string" for name in ["value", *kinds])).text(path)
-        lines = text_lines(files).withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
+        lines = text_lines(spark.read.text(path))
+        for name, kind in map(str.split, self.layout.subfolders):
+            lines = lines.withColumn(name, (F.col(name) if name in lines.columns else F.lit(None)).cast(kind))
         subfolders = lines.columns[3:]
         lines = lines.withColumn("like_header", F.col("in_first_split") & self.layout.is_header("line_text"))
         openings, measured = materialize_measured(
