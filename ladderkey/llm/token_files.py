@@ -34,7 +34,7 @@ from ladderkey.llm.frames import open_folder, qualified, utf8
 from ladderkey.llm.tokenizing import TaskTokenizer
 from ladderkey.operators.scans import ROW_COUNT, scan, total
 
-# A task remembers the words it has tokenized, so it gets much text unless that would leave cores idle.
+# The coder is fastest on full files, so a task gets text for several unless that would leave cores idle.
 TASK_TEXT_BYTES = 2 << 20, 48 << 20
 CHUNK_BYTES = 6 << 20
 # A file is closed after the chunk that brings it to this many ids.
@@ -61,12 +61,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     vocabulary = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     if end_id < 0 or vocabulary >= 1 << range_coder.ID_BITS:
         raise UnusableInput(f"token ids must fit in {range_coder.ID_BITS} bits")
-    folder, shipped = qualified(spark, folder), spark.sparkContext.broadcast(definition)
+    folder, shipped = qualified(spark, folder), spark.sparkContext.broadcast({"definition": definition})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = open_folder(folder)
         part = TaskContext.get().partitionId()
-        for number, (doc_ids, ids) in enumerate(_file_contents(batches, shipped.value, end_id)):
+        for number, (doc_ids, ids) in enumerate(_file_contents(batches, _tokenizer(shipped.value), end_id)):
             name = f"tokens-{part:05}-{number:03}-{uuid.uuid4().hex}.ids"
             with files.open_output_stream(f"{path}/{name}") as sink:
                 sink.write(pack_file(doc_ids, ids, vocabulary))
@@ -139,15 +139,22 @@ def _task_count(texts: DataFrame) -> int:
     return max(size // most + 1, min(size // least, texts.sparkSession.sparkContext.defaultParallelism))
 
 
+def _tokenizer(shipped: dict) -> TaskTokenizer:
+    """A worker keeps a broadcast value from task to task, and with it the words that it has tokenized."""
+    if "tokenizer" not in shipped:
+        shipped["tokenizer"] = TaskTokenizer(shipped["definition"])
+    return shipped["tokenizer"]
+
+
 def _file_contents(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterable[pa.RecordBatch], tokenizer: TaskTokenizer, end_id: int
 ) -> Iterator[tuple[pa.Array, Ragged]]:
     def joined(parts: list[tuple]) -> tuple[pa.Array, Ragged]:
         doc_ids, ids, lengths = zip(*parts)
         parts.clear()
         return pa.concat_arrays(doc_ids), Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
-    tokenizer, held = TaskTokenizer(definition), []
+    held = []
     for chunk in chunks(batches, CHUNK_BYTES):
         ids = tokenizer.encode(chunk["text"])
         held.append((chunk["doc_id"], np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1))

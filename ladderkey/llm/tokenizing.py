@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ladderkey.llm.arrays import Ragged, offsets_of, ranges, text_bytes
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 2_000_000
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
@@ -51,22 +51,33 @@ class TaskTokenizer:
     def _encode_by_word(self, texts: Ragged) -> Ragged:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        cuts, known = _word_cuts(texts), len(self._words)
+        cuts = _word_cuts(texts)
         words = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts.astype(np.int32), texts.values)))
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._learn(self._words[known:])
-        numbers = numbered.indices.to_numpy()[known:]
-        starts, counts = self._ids.offsets.take(numbers), self._ids.lengths.take(numbers)
-        ids = self._ids.values.take(ranges(starts, counts))
+        words = words.dictionary_encode()
+        numbers, uses = self._numbers_of(words.dictionary), words.indices.to_numpy()
+        counts = self._ids.offsets[numbers + 1] - self._ids.offsets[numbers]
+        own = Ragged(self._ids.values.take(ranges(self._ids.offsets[numbers], counts)), offsets_of(counts))
+        counts = counts.take(uses)
+        ids = own.values.take(ranges(own.offsets.take(uses), counts))
         return Ragged(ids, offsets_of(counts)[np.searchsorted(cuts, texts.offsets)])
 
+    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
+        """The places of these words among the remembered ones, to which the new ones are added."""
+        places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        numbers, (remembered,) = np.full(len(distinct), -1), (places >= 0).nonzero()
+        numbers[places[remembered]] = remembered
+        new = distinct.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+        self._learn(new)
+        return numbers
+
     def _learn(self, words: pa.Array) -> None:
         """Encode new words; the bytes that the tokens stand for tell where each word ends."""
         tokenize = self._tokenizer.model.tokenize
         ids = np.array([token.id for part in self._parts(words) for token in tokenize(part)], np.uint32)
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), np.cumsum(pc.binary_length(words).to_numpy()))
         self._ids = Ragged(np.append(self._ids.values, ids), np.append(self._ids.offsets, len(self._ids.values) + ends))
+        self._words = pa.concat_arrays([self._words, words])
 
     def _parts(self, words: pa.Array) -> Iterator[str]:
         """What the pre-tokenizer makes of these words. It is slow, and only respells a word of letters."""
@@ -102,11 +113,14 @@ def _word_cuts(texts: Ragged) -> np.ndarray:
     is_newline = data == ord("\n")
     ends_visible = (data > ord(" ")) & (data < 0x7F)
     starts_visible = ends_visible.copy()
+    # U+00C0 to U+00FF are letters, but for the signs of multiplication and division.
+    ends_letter = is_letter.copy()
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
     # No character of two bytes from U+00C0 on is white space.
     ends_visible[1:] |= data[:-1] - np.uint8(0xC3) <= 0xDF - 0xC3
 
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[1:-1] = ends_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[1:-1] |= ends_visible[:-1] & (is_newline[1:] | (data[1:] == ord(" ")))
     is_cut[2:-1] |= ends_visible[:-2] & is_newline[1:-1] & starts_visible[2:]
     is_cut[texts.offsets] = True
