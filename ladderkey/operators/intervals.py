@@ -57,7 +57,7 @@ class IntervalIndex:
         if ends is not None:
             self._levels = list(_fit_in_memory(ends))
         else:
-            frame = intervals.frame.selectExpr(f"{group_cell(by)} AS _cell", f"{high} AS _end")
+            frame = intervals.frame.selectExpr(f"{self._first_cell(high)} AS _cell", f"{high} AS _end")
             fits = intervals.rows <= IN_MEMORY_ENDS
             self._levels = list(_fit_in_memory(frame.toArrow()) if fits else _fit_by_aggregation(frame))
 
@@ -69,8 +69,12 @@ class IntervalIndex:
         listed = Sized(self._listed.frame.withColumnRenamed("_interval", name), self._listed.rows)
         return join_sized(self._placed(rows, x), listed, ["_cell"], how, self._contains(x, name, where)).drop("_cell")
 
+    def _first_cell(self, x: str) -> str:
+        # NaN lies in no cell. Saying so also keeps a lone group's cell from being a constant, which is no join key.
+        return f"IF(isnan({x}), NULL, {group_cell(self._by)})"
+
     def _placed(self, rows: DataFrame, x: str) -> DataFrame:
-        rows = rows.withColumn("_cell", F.expr(group_cell(self._by)))
+        rows = rows.withColumn("_cell", F.expr(self._first_cell(x)))
         for level in self._levels:
             rows = _descend(rows, level, _cell_of(x))
         return rows
@@ -84,7 +88,7 @@ class IntervalIndex:
     @cached_property
     def _listed(self) -> Sized:
         """Each interval under each of its cells. Without overlaps, only one interval crosses into any cell."""
-        placed = [f"{group_cell(self._by)} AS _cell", f"{self._low} AS _low", f"{self._high} AS _high"]
+        placed = [f"{self._first_cell(self._low)} AS _cell", f"{self._low} AS _low", f"{self._high} AS _high"]
         listed = self._intervals.frame.selectExpr("*", *placed)
         for level in self._levels:
             listed = _descend(listed, level, f"explode(sequence({_cell_of('_low')}, {_cell_of('_high')}))")
@@ -127,8 +131,7 @@ def _fit_in_memory(table: pa.Table) -> Iterator[pa.Table]:
     cells, ends = cells[order], ends[order]
     for depth in range(MAX_LEVELS):
         cells, starts, sizes = np.unique(cells, return_index=True, return_counts=True)
-        # A lone group is always divided, or the join would be left with a constant for its key.
-        divided = sizes > (0 if depth == 0 and len(cells) == 1 else CROWDED)
+        divided = sizes > CROWDED
         if not divided.any():
             return
         quartiles = ends[starts[divided, None] + sizes[divided, None] * [1, 2, 3] // 4]
