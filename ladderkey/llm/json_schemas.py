@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
 
-# How the compact JSON text of each type looks.
+# How Spark's name for the type of a variant begins, for each type of JSON Schema.
 TYPE_PATTERNS = {
-    "object": r"^\{",
-    "array": r"^\[",
-    "string": '^"',
-    "boolean": "^(true|false)$",
-    "null": "^null$",
-    "number": r"^-?\d",
-    "integer": r"^-?\d",
+    "object": "^OBJECT",
+    "array": "^ARRAY",
+    "string": "^STRING",
+    "boolean": "^BOOLEAN",
+    "null": "^VOID",
+    "number": "^(BIGINT|DECIMAL|DOUBLE)",
+    "integer": "^(BIGINT|DECIMAL|DOUBLE)",
 }
 KEYWORDS = {"type", "enum", "minimum", "maximum", "minLength", "maxLength", "pattern", "items"}
 KEYWORDS |= {"properties", "required", "additionalProperties"}
@@ -48,16 +48,19 @@ def violations(value: Column, schema: Mapping[str, Any], path: Column | None = N
 
 
 def _own_rules(value: Column, schema: Mapping[str, Any]) -> Iterator[tuple[str, Column]]:
-    text = F.to_json(value)
-    number = F.when(text.rlike(TYPE_PATTERNS["number"]), value.try_cast("double"))
-    string = F.when(text.rlike(TYPE_PATTERNS["string"]), value.try_cast("string"))
+    own_type = F.schema_of_variant(value)
+    number = F.when(own_type.rlike(TYPE_PATTERNS["number"]), value.try_cast("double"))
+    string = F.when(own_type.rlike(TYPE_PATTERNS["string"]), value.try_cast("string"))
 
     def has_type(kind: str) -> Column:
-        return text.rlike(TYPE_PATTERNS[kind]) & (number % 1 == 0 if kind == "integer" else F.lit(True))
+        return own_type.rlike(TYPE_PATTERNS[kind]) & (number % 1 == 0 if kind == "integer" else F.lit(True))
+
+    def canonical(option: Any) -> Column:
+        return F.to_json(F.parse_json(F.lit(json.dumps(option))))
 
     rules = {
         "type": lambda kinds: ~F.array_max(F.array(*map(has_type, [kinds] if isinstance(kinds, str) else kinds))),
-        "enum": lambda options: ~text.isin([F.to_json(F.parse_json(F.lit(json.dumps(one)))) for one in options]),
+        "enum": lambda options: ~F.to_json(value).isin(*map(canonical, options)),
         "minimum": lambda least: number < least,
         "maximum": lambda most: number > most,
         "minLength": lambda least: F.length(string) < least,

@@ -43,25 +43,17 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     its id, or an earlier result does).
     """
     calls = staged(calls.select(*_CALL).distinct().withColumn("link", _link("call_id"))).frame
-    results = results.select(*_RESULT).withColumns({"link": _link("call_id"), "answer": F.struct("turn", "content")})
-    named, turn = calls.where("link IS NOT NULL"), F.coalesce("turn", F.lit(_BEFORE_ALL_TURNS))
-    nodes = staged(named.groupBy("link").agg(F.max(turn).alias("logged"), F.count("*").alias("namesakes"))).frame
-
-    wanted = named.select("conv_id", "link", F.explode("depends_on").alias("parent_id"))
-    wanted = wanted.select("link", _link("parent_id").alias("parent")).distinct()
-    parents = nodes.selectExpr("link AS parent", "logged AS parent_logged")
-    edges = staged(wanted.join(parents, "parent", "left").join(nodes.drop("namesakes"), "link")).frame
-    lacking = edges.where("parent_logged IS NULL").selectExpr("link", "true AS lacks_parent").distinct()
-    edges = edges.where("parent_logged IS NOT NULL")
-    delays = _delays(edges)
-    depths = _depths(staged(_ready_together(edges, delays)))
-    facts = staged(nodes.join(delays, "link", "left").join(depths, "link", "left").join(lacking, "link", "left")).frame
-
-    answers = results.where("link IS NOT NULL").groupBy("link").agg(F.min("answer").alias("first_answer"))
-    answered = facts.hint("shuffle_hash").join(answers, "link", "left")
-    linked = calls.join(answered, "link", "left").withColumn("parsed", parse_whole(F.col("arguments")))
-    taken = answered.selectExpr("link AS taken_link", "first_answer")
-    strays = results.join(taken, F.expr("link = taken_link AND answer <= first_answer"), "left_anti").distinct()
+    version = F.struct("turn", F.md5("content"))
+    results = results.select(*_RESULT).withColumns({"link": _link("call_id"), "version": version})
+    facts = staged(_facts_per_id(calls, results)).frame.hint("shuffle_hash")
+
+    wanted, is_taken = facts.selectExpr("link AS call", "earliest"), F.expr("link = call AND version <= earliest")
+    answers = results.join(wanted, is_taken, "left_semi").select("link", "content").distinct()
+    strays = results.join(wanted, is_taken, "left_anti").distinct()
+    # Nothing sinks below a generator, so the many checks share one parse of the arguments.
+    parsed = F.explode(F.array(parse_whole(F.col("arguments"))))
+    linked = calls.join(facts, "link", "left").join(answers.hint("shuffle_hash"), "link", "left")
+    linked = linked.withColumn("parsed", parsed)
     records = staged(stacked(_call_records(linked, schemas), _stray_records(strays))).frame
 
     longest = records.groupBy("conv_id").count().agg(F.max("count")).first()[0]
@@ -76,6 +68,25 @@ def _link(call_id: str) -> Column:
     return F.when(F.col(call_id).isNotNull(), F.to_json(F.struct("conv_id", F.col(call_id).alias("id"))))
 
 
+def _facts_per_id(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """All that does not need the texts: the place of each ``link`` in the order, its faults and its result."""
+    named, turn = calls.where("link IS NOT NULL"), F.coalesce("turn", F.lit(_BEFORE_ALL_TURNS))
+    nodes = staged(named.groupBy("link").agg(F.max(turn).alias("logged"), F.count("*").alias("namesakes"))).frame
+
+    wanted = named.select("conv_id", "link", F.explode("depends_on").alias("parent_id"))
+    wanted = wanted.select("link", _link("parent_id").alias("parent")).distinct()
+    parents = nodes.selectExpr("link AS parent", "logged AS parent_logged")
+    edges = staged(wanted.join(parents, "parent", "left").join(nodes.drop("namesakes"), "link")).frame
+    lacking = edges.where("parent_logged IS NULL").selectExpr("link", "true AS lacks_parent").distinct()
+    edges = edges.where("parent_logged IS NOT NULL")
+    delays = _delays(edges)
+    depths = _depths(staged(_ready_together(edges, delays)))
+    earliest = results.groupBy("link").agg(F.min("version").alias("earliest"))
+    for more in (delays, depths, lacking, earliest):
+        nodes = nodes.join(more, "link", "left")
+    return nodes
+
+
 def _delays(edges: DataFrame) -> DataFrame:
     """Each ``link`` that depends on a call of a later turn, with the turn until which it is ``delayed``.
 
@@ -135,7 +146,7 @@ def _call_records(linked: DataFrame, schemas: Mapping[str, Mapping[str, Any]]) -
     conditions = {
         "no_id": F.col("link").isNull(),
         "repeated_id": F.col("namesakes") > 1,
-        "no_result": F.col("first_answer").isNull(),
+        "no_result": F.col("earliest").isNull(),
         "not_json": F.col("parsed").isNull(),
         "missing_dependency": F.col("lacks_parent"),
         "cycle": F.col("cyclic"),
@@ -145,9 +156,8 @@ def _call_records(linked: DataFrame, schemas: Mapping[str, Mapping[str, Any]]) -
         F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()])),
         F.coalesce(*by_tool, F.lit(["unknown_tool"])),
     )
-    records = linked.withColumns({"problems": F.sort_array(problems), "content": F.col("first_answer.content")})
     return _serialized(
-        records,
+        linked.withColumn("problems", F.sort_array(problems)),
         "coalesce(cyclic, false) AS is_last",
         "IF(cyclic, NULL, coalesce(depth, 0)) AS depth",
         "coalesce(delayed, logged, turn) AS ready",
