@@ -68,7 +68,7 @@ def _groups(rows: DataFrame, shingle_words: int, threshold: float) -> Staged:
     placed = placed.withColumn("component", F.coalesce("component", "set"))
     firsts = placed.groupBy("component").agg(F.expr("min(struct(doc_id IS NULL, doc_id, row)) AS first"))
     columns = "row", "size AS n_shingles", "first.doc_id AS component_id", "first.row AS keeper"
-    groups = staged(placed.join(staged(firsts).lookup, "component").selectExpr(*columns).distinct())
+    groups = staged(placed.join(staged(firsts).frame, "component").selectExpr(*columns).distinct())
     sketches.discard()
     return groups
 
@@ -96,7 +96,7 @@ def _link_sets(sketches: DataFrame, texts: DataFrame, shingle_words: int, thresh
     distinct = staged(sketches.dropDuplicates(["set"]))
     entries = distinct.frame.selectExpr("set", "row", "size", "explode(buckets) AS bucket")
     crowds = staged(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    entries = staged(entries.join(crowds.lookup, "bucket")).frame
+    entries = staged(entries.join(crowds.frame, "bucket")).frame
     distinct.discard()
     sets = staged(entries.groupBy("set", "row").agg(F.sum("crowd").alias("pull")))
     shingles = staged(_full_sets(texts.join(sets.lookup, "row"), shingle_words))
@@ -130,7 +130,7 @@ def _reaches[Number](threshold: Fraction, overlap: Number, size: Number, other_s
 def _stars(members: DataFrame) -> DataFrame:
     """Each set, ``a``, with the centre that it meets in the most buckets, ``b``."""
     centres = staged(members.groupBy("bucket").agg(F.expr("max(struct(pull, set)).set AS centre")))
-    met = members.join(centres.lookup, "bucket").where("set != centre")
+    met = members.join(centres.frame, "bucket").where("set != centre")
     return met.groupBy(F.col("set").alias("a")).agg(F.mode("centre", deterministic=True).alias("b"))
 
 
