@@ -8,12 +8,14 @@ so they score around 0.2 and not 0. Both functions work row by row and shuffle n
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ladderkey.llm.arrays import mix
 from ladderkey.llm.frames import utf8
 
 SIGNATURE_HASHES = 128
@@ -51,7 +53,8 @@ def phrases(text: str) -> set[str]:
 
 
 def _signature(text: str, size: int) -> bytes:
-    hashes = np.sort(np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, phrases(text))), _HASH))
+    checksums = np.fromiter(map(zlib.crc32, map(str.encode, phrases(text))), np.int64)
+    hashes = np.sort(mix(checksums.view(np.uint64)).astype(_HASH))
     return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])[:size].tobytes()
 
 
