@@ -27,14 +27,20 @@ def bucket_keys(strings: np.ndarray, repetitions: int) -> np.ndarray:
     coins = combine(np.arange(steps)[:, None], repetition) | 1
     sampled = combine(repetition, np.arange(steps, steps + SAMPLED_COORDINATES)[:, None]) % steps
 
+    # A walk may stop at its last sample. With the longest first, those still going are always the first rows.
+    sampled = sampled[:, np.argsort(steps - sampled.max(axis=0), kind="stable")]
+    is_sampled = (sampled == np.arange(steps)[:, None, None]).any(axis=1)
+    walking = (sampled.max(axis=0) >= np.arange(steps)[:, None]).sum(axis=1)
+
     symbols = np.pad(strings, ((0, 0), (0, length)), constant_values=PAD).ravel()
     under = np.tile(np.arange(count) * steps, (repetitions, 1))
     keys = np.zeros(under.shape, np.uint64)
-    for step, coin in enumerate(coins):
-        tossed = symbols.take(under) * coin[:, None]
-        (sampling,) = (sampled == step).any(axis=0).nonzero()
+    for coin, sampling, rows in zip(coins, map(np.flatnonzero, is_sampled), walking):
+        tossed = symbols[under[:rows]]
+        tossed *= coin[:rows, None]
         keys[sampling] += tossed[sampling]
-        under += (tossed >> 63).view(np.int64)
+        tossed >>= 63
+        under[:rows] += tossed.view(np.int64)
     return keys
 
 

@@ -29,7 +29,7 @@ from ladderkey.operators.joins import stacked
 BLOCK_BYTES = 2 << 20
 CHUNK_BYTES = 4 << 20
 # Windows are embedded, and candidates compared, in slabs of about this many array cells.
-SLAB_CELLS = 1 << 17
+SLAB_CELLS = 1 << 15
 
 _MATCH = "row long, doc_id long, item_id long, edits int, end_word int"
 
@@ -153,10 +153,13 @@ def _search(
 
 
 def _possible_starts(known_pairs: np.ndarray, shelf: _Shelf) -> np.ndarray:
-    """The places from which enough of the shelf's word pairs follow soon enough for a match to begin there."""
+    """The starts of the windows that hold enough of the shelf's word pairs for a match to begin there.
+
+    An insertion breaks one pair and pushes one more out of the window; any other edit breaks at most two.
+    """
     length = shelf.words.shape[1]
     needed = length - 1 - 2 * shelf.edits
-    earliest = np.maximum(known_pairs[needed - 1 :] + 2 - length - shelf.edits, 0)
+    earliest = np.maximum(known_pairs[needed - 1 :] + 2 - length, 0)
     latest = known_pairs[: len(earliest)]
     earliest, latest = earliest[earliest <= latest], latest[earliest <= latest]
     earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
