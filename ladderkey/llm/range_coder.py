@@ -17,7 +17,7 @@ import numpy as np
 
 from ladderkey.llm.arrays import Ragged, offsets_of, ranges
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 ID_BITS = 20
 
 ORDER_2, ORDER_1, ORDER_0, UNSEEN = range(4)
@@ -32,7 +32,7 @@ _LEAST_RANGE = 1 << 30
 _WORD_MASK = (1 << _WORD_BITS) - 1
 # An odd multiplier hashes a context; the top bits pick a slot, and the next ones tell it from others there.
 _HASHER = np.uint32(0x9E3779B1)
-_SLOT_BITS = 10
+_SLOT_BITS = 8
 
 
 class _Model:
