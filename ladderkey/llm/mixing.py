@@ -110,13 +110,19 @@ def balanced_rates(sizes: np.ndarray, counts: np.ndarray, target: float, max_cop
 
 
 def _rounded_up(rates: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """1 for each rate to round up, else 0. The error in words passes on to ever shorter documents, which absorb it."""
-    ups, owed = [], 0.0
-    for fraction, weight in zip((rates % 1).tolist(), words.tolist()):
-        owed += fraction * weight
-        ups.append(fraction > 0 and 2 * owed >= weight)
-        owed -= ups[-1] * weight
-    return np.array(ups, np.int64)
+    """1 for each rate to round up, else 0.
+
+    The error in words passes on to ever shorter documents. Each goes to the nearer side, unless those after it
+    could make up for less of that error than of the other side's.
+    """
+    fractions = rates % 1
+    ups, owed, lacking, later = np.zeros(len(rates), np.int64), 0.0, fractions @ words, words[fractions > 0].sum()
+    for at in np.flatnonzero(fractions):
+        owed, later = owed + fractions[at] * words[at], later - words[at]
+        if_up, if_down = max(words[at] - lacking, 0), max(lacking - later, 0)
+        if if_up < if_down or (if_up == if_down and 2 * owed >= words[at]):
+            ups[at], owed, lacking = 1, owed - words[at], lacking - words[at]
+    return ups
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:

@@ -33,7 +33,7 @@ def fit_toxicity(
     examples = staged(examples.select("label", F.xxhash64("doc_id", "text").alias("draw"), "text").distinct())
 
     def within_bounds(label: int) -> DataFrame:
-        own = examples.frame.where(F.col("label") == label)
+        own = examples.frame.where(F.col("label") == label).where(F.octet_length("text") < bytes_per_label)
         sizes = own.select("draw", F.octet_length("text") + 1).orderBy("draw").limit(rows_per_label).toArrow()
         fitting = sizes[0].filter(np.cumsum(sizes[1].to_numpy()) <= bytes_per_label)
         return own.where(F.col("draw") <= fitting[-1].as_py()) if len(fitting) else own.limit(0)

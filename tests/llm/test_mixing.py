@@ -66,6 +66,11 @@ def test_rates_are_an_exponential_tilt_that_meets_the_target(share):
     assert rates == pytest.approx(np.exp(np.minimum(np.log(rates[0]) * sizes, np.log(2))))
 
 
+def test_a_long_document_is_rounded_to_the_side_that_the_others_can_make_up_for():
+    words = np.array([1000, 400, 300, 100])
+    assert mixing._rounded_up(np.array([0.38, 0.9, 0.9, 0.9]), words) @ words == 1100
+
+
 def test_a_source_without_weight_gets_nothing_and_caps_hold(spark):
     docs = documents(spark, [(1, "a b", "wanted"), (2, "c d e f g h", "unlisted"), (3, "i", "refused")], SCHEMA)
     weights = [("wanted", 1.0), ("refused", None), ("absent", 5.0)]

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext, cloudpickle
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
@@ -80,7 +81,16 @@ def test_remembered_words_give_the_ids_of_the_library(monkeypatch, name):
     check()
 
 
-def test_files_give_back_every_row_in_order(spark, tmp_path, monkeypatch):
+def test_files_give_back_every_row_in_order_although_tasks_fail_midway(spark, tmp_path, monkeypatch):
+    shipped = cloudpickle.dumps(token_files._file_contents)
+
+    def failing_after_one_file(*arguments):
+        for content in cloudpickle.loads(shipped)(*arguments):
+            yield content
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("task lost for the test")
+
+    monkeypatch.setattr(token_files, "_file_contents", failing_after_one_file)
     monkeypatch.setattr(token_files, "TASK_TEXT_BYTES", (10**9, 100_000))
     monkeypatch.setattr(token_files, "CHUNK_BYTES", 10_000)
     monkeypatch.setattr(token_files, "FILE_IDS", 5000)
