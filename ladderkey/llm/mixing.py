@@ -2,8 +2,8 @@
 
 Among all sampling rates that give each source its target of words, those nearest to "every document once" in
 relative entropy are ``rate = min(max_copies, exp(tilt * size))``. The tilts solve a convex dual problem. Each word
-constraint covers one source, so its Hessian is diagonal, and the Newton iterations of all sources run side by side
-on the executors. They read a histogram of sizes that Spark has pre-aggregated, which does not grow with a source.
+constraint covers one source, so its Hessian is diagonal, and a Newton step for all sources is one aggregation over
+a histogram of sizes. Nothing is gathered per source, and there may be any number of sources.
 
 As the tilt acts on size, a source that must shrink loses its long documents first, and one that must grow repeats
 them first.
@@ -11,12 +11,11 @@ them first.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
@@ -27,8 +26,9 @@ from ladderkey.operators.scans import number_rows, scan, total
 # Documents of one source and size are rounded in this many lots, so that thousands of copies do not move as one.
 # Each lot has one bit of a long.
 LOTS = 64
+LOTS_PER_TASK = 500
 NEWTON_STEPS = 200
-TOLERANCE = 1e-12
+TOLERANCE = 1e-10
 
 _PLAN = "source_key long, size long, source_size long, target double, rate double, lots_rounded_up long"
 
@@ -56,17 +56,10 @@ def mix_sources(
     )
     cell = ["source_key", "size"]
     histogram = staged(sized.groupBy(*cell, "lot").count()).frame
-
-    def balance(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by([("size", "descending"), ("lot", "ascending")])
-        sizes, counts = cells["size"].to_numpy(), cells["count"].to_numpy()
-        rates = balanced_rates(sizes, counts, cells["target"][0].as_py(), max_copies)
-        bits, firsts = _rounded_up(rates, sizes * counts) << cells["lot"].to_numpy(), arrays.run_bounds(sizes)[:-1]
-        rounded = {"rate": rates[firsts], "lots_rounded_up": np.bitwise_or.reduceat(bits, firsts)}
-        return pa.table({name: cells[name].take(firsts) for name in (*cell, "source_size", "target")} | rounded)
-
-    with_targets = histogram.join(_targets(histogram, weights, budget, max_copies), "source_key")
-    plan = staged(with_targets.groupBy("source_key").applyInArrow(balance, _PLAN))
+    tilts = solve_tilts(histogram, _targets(histogram, weights, budget, max_copies), max_copies)
+    rated = histogram.join(tilts, "source_key").withColumn("rate", tilted_rate(max_copies))
+    parts = rated.withColumn("part", F.expr(f"pmod(xxhash64(size), lots div {LOTS_PER_TASK} + 1)"))
+    plan = staged(parts.groupBy("source_key", "part").applyInArrow(_round_lots, _PLAN))
     copies = "floor(rate) + bit_get(lots_rounded_up, int(lot)) AS copies"
     mixed = sized.join(plan.lookup, cell, "left").selectExpr("*", copies, "copies * size AS taken")
     return unboxed(mixed, "size", "source_size", "target", "rate", "copies", "taken")
@@ -89,24 +82,59 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     return numbered.select("source", weight.alias("weight"))
 
 
-def balanced_rates(sizes: np.ndarray, counts: np.ndarray, target: float, max_copies: int) -> np.ndarray:
-    """Solve one source's dual by Newton steps, falling back on bisection where the cap makes a step overshoot."""
-    words = (sizes * counts).astype(float)
-    if target <= 0:
-        return np.zeros(len(sizes))
-    if target >= max_copies * words.sum():
-        return np.where(sizes > 0, float(max_copies), 1.0)
-    ceiling = math.log(max_copies)
-    low, tilt, high = min(math.log(target / words.sum()), 0), 0.0, ceiling
+def tilted_rate(max_copies: int) -> Column:
+    """The rate of a document of ``size`` in a source with this ``tilt`` and ``target``."""
+    capped = f"size > 0 AND tilt * size >= ln({max_copies})"
+    return F.expr(f"CASE WHEN target = 0 THEN 0 WHEN {capped} THEN {max_copies} ELSE exp(tilt * size) END")
+
+
+def solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """Add the ``tilt`` to ``targets``, which have ``source_key``, ``source_size`` and ``target``.
+
+    ``histogram`` has the ``count`` of documents by ``source_key`` and ``size``. Each tilt is kept between a ``low``
+    and a ``high`` one, and where the cap makes a Newton step leave those, it goes to their middle instead.
+    """
+    tilts = targets.selectExpr(
+        "*",
+        "least(ln(try_divide(target, source_size)), 0D) AS low",
+        f"ln({max_copies}) AS high",
+        f"IF(target >= {max_copies} * source_size, high, 0D) AS tilt",
+    )
+    state, words = tilts.columns, tilted_rate(max_copies) * F.col("size") * F.col("count")
     for _ in range(NEWTON_STEPS):
-        rates = np.minimum(np.exp(np.minimum(tilt * sizes, ceiling)), max_copies)
-        gradient, curvature = words @ rates - target, (words * sizes) @ (rates * (tilt * sizes <= ceiling))
-        if abs(gradient) <= TOLERANCE * target:
+        slopes = histogram.join(tilts, "source_key").groupBy(*state)
+        slopes = slopes.agg(
+            (_exact_sum(words) - F.col("target")).alias("gradient"),
+            _exact_sum(words * F.expr(f"IF(tilt * size <= ln({max_copies}), size, 0)")).alias("curvature"),
+        )
+        bracketed = slopes.selectExpr(
+            *targets.columns,
+            "IF(gradient > 0, low, tilt) AS low",
+            "IF(gradient > 0, tilt, high) AS high",
+            f"abs(gradient) <= {TOLERANCE} * target AS solved",
+            "IF(solved, tilt, tilt - try_divide(gradient, curvature)) AS tilt",
+        )
+        safe = F.expr("IF(solved OR low < tilt AND tilt < high, tilt, (low + high) / 2)")
+        stepped = staged(bracketed.withColumn("tilt", safe))
+        tilts = stepped.lookup
+        if stepped.frame.where("NOT solved").isEmpty():
             break
-        low, high = (low, tilt) if gradient > 0 else (tilt, high)
-        newton = tilt - gradient / curvature if curvature else high
-        tilt = newton if low < newton < high else (low + high) / 2
-    return rates
+    return tilts.select(*targets.columns, "tilt")
+
+
+def _exact_sum(terms: Column) -> Column:
+    """A sum that does not depend on the order of its terms, so that reruns agree to the last bit."""
+    return F.sum(terms.cast("decimal(38, 14)")).cast("double")
+
+
+def _round_lots(lots: pa.Table) -> pa.Table:
+    """One row per size, with a bit for each of its lots that is rounded up."""
+    lots = lots.sort_by([("size", "descending"), ("lot", "ascending")])
+    sizes, counts, rates, numbers = (lots[name].to_numpy() for name in ("size", "count", "rate", "lot"))
+    firsts = arrays.run_bounds(sizes)[:-1]
+    bits = np.bitwise_or.reduceat(_rounded_up(rates, sizes * counts) << numbers, firsts)
+    per_size = lots.select(["source_key", "size", "source_size", "target", "rate"]).take(firsts)
+    return per_size.append_column("lots_rounded_up", pa.array(bits))
 
 
 def _rounded_up(rates: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -126,14 +154,14 @@ def _rounded_up(rates: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
-    """Each source's size and target.
+    """Each source's size, number of lots and target.
 
     Sources reach their caps in the order of cap per weight. Supposing that all before a source are capped gives a
     number of words per unit of weight that is never too high, and is right for the first source below its cap.
     """
     positive = weights.where("weight > 0 AND NOT isnan(weight)")
     summed = positive.groupBy(F.xxhash64("source").alias("source_key")).agg(F.expr("double(sum(weight)) AS weight"))
-    sizes = histogram.groupBy("source_key").agg(F.expr("sum(size * count) AS source_size"))
+    sizes = histogram.groupBy("source_key").agg(F.expr("sum(size * count) AS source_size"), F.expr("count(*) AS lots"))
     sources = staged(sizes.join(summed, "source_key", "left").fillna({"weight": 0.0}))
     ranked = sources.frame.selectExpr("*", "try_divide(source_size, weight) AS room", "true AS corpus")
     running = scan(
@@ -147,7 +175,7 @@ def _targets(histogram: DataFrame, weights: DataFrame, budget: float, max_copies
     share = f"try_divide({float(budget)}D * all_size - {max_copies} * capped_size, all_weight - capped_weight)"
     level = running.where("weight > 0").agg(F.max(F.expr(share))).first()[0] or 0.0
     target = F.least(F.col("source_size") * float(max_copies), F.col("weight") * level)
-    return sources.frame.select("source_key", "source_size", target.alias("target"))
+    return sources.frame.select("source_key", "source_size", "lots", target.alias("target"))
 
 
 def _word_counts(texts: pa.Array) -> pa.Array:

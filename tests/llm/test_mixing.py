@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ladderkey.llm import mixing
@@ -58,12 +59,17 @@ def test_targets_rates_and_copies(spark):
     assert_columns_survive(repeated)
 
 
-@pytest.mark.parametrize("share", [1e-6, 0.3, 1, 1.2, 1.999999])
-def test_rates_are_an_exponential_tilt_that_meets_the_target(share):
+def test_rates_are_an_exponential_tilt_that_meets_the_target(spark):
     sizes, counts = np.array([1, 2, 50, 700, 20_000]), np.array([9, 1, 400, 30, 2])
-    rates = mixing.balanced_rates(sizes, counts, share * (sizes @ counts), 2)
-    assert rates @ (sizes * counts) == pytest.approx(share * (sizes @ counts), rel=1e-9)
-    assert rates == pytest.approx(np.exp(np.minimum(np.log(rates[0]) * sizes, np.log(2))))
+    words, shares = int(sizes @ counts), [1e-6, 0.3, 1.0, 1.2, 1.999999]
+    keys = np.arange(len(shares))
+    histogram = pa.table({"source_key": keys.repeat(5), "size": np.tile(sizes, 5), "count": np.tile(counts, 5)})
+    targets = pa.table({"source_key": keys, "source_size": [words] * 5, "target": np.multiply(shares, words)})
+    histogram, targets = (spark.createDataFrame(table).coalesce(1) for table in (histogram, targets))
+    rated = histogram.join(mixing.solve_tilts(histogram, targets, 2), "source_key").orderBy("source_key", "size")
+    for share, rates in zip(shares, np.reshape(rated.select(mixing.tilted_rate(2)).collect(), (5, 5))):
+        assert rates @ (sizes * counts) == pytest.approx(share * words, rel=1e-9)
+        assert rates == pytest.approx(np.exp(np.minimum(np.log(rates[0]) * sizes, np.log(2))))
 
 
 def test_a_long_document_is_rounded_to_the_side_that_the_others_can_make_up_for():
