@@ -6,7 +6,8 @@ vocabulary. Their mixing weights are learned within the block, apart for each *s
 have been seen lately. An id is coded in the share of the highest order that offers it.
 
 Every block starts from nothing, so any block can be decoded alone. That also lets the blocks of a file advance
-side by side, as the lanes of NumPy arrays. What is coded depends on integer arithmetic only.
+side by side, as the lanes of NumPy arrays. The decoder learns id by id; the encoder knows all ids beforehand and
+finds the same predictions faster by sorting. What is coded depends on integer arithmetic only.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from ladderkey.llm.arrays import Ragged, offsets_of, ranges
+from ladderkey.llm.arrays import Ragged, offsets_of
 
 BLOCK_IDS = 2048
 ID_BITS = 20
@@ -24,7 +25,7 @@ ORDER_2, ORDER_1, ORDER_0, UNSEEN = range(4)
 _SITUATIONS = 4
 # Frequencies and weights are renewed after so many ids, and then whenever the count has doubled.
 _FIRST_RENEWAL = 16
-_STEPS_IN_CACHE = 32
+_LANES_IN_CACHE = 32
 
 _PROBABILITY_BITS = 26
 _WORD_BITS = 32
@@ -33,58 +34,7 @@ _WORD_MASK = (1 << _WORD_BITS) - 1
 # An odd multiplier hashes a context; the top bits pick a slot, and the next ones tell it from others there.
 _HASHER = np.uint32(0x9E3779B1)
 _SLOT_BITS = 8
-
-
-class _Model:
-    """The state that the encoder and the decoder of each lane keep alike."""
-
-    def __init__(self, lanes: int, vocabulary: int):
-        self.lanes, self.vocabulary = lanes, vocabulary
-        self._contexts = np.zeros(2 * lanes, np.uint32)
-        self._successors = np.full(2 * lanes << _SLOT_BITS, (1 << ID_BITS) - 1, np.uint32)
-        self._tables = np.arange(2 * lanes) << _SLOT_BITS
-        self._first_cells = np.arange(lanes) * _SITUATIONS * 4
-        self._wins = np.ones(lanes * _SITUATIONS * 4, np.int16)
-
-    def renew(self, history: np.ndarray) -> None:
-        """Fix order 0 and the weights for the next stretch, from the ids so far (one row per lane).
-
-        ``ids`` are the distinct ids of each lane in order, with their ``counts`` and the count ``below`` each.
-        A *cell* is a predictor in a situation of a lane: its share begins at ``base``, in steps of ``unit``.
-        """
-        seen = history.shape[1]
-        ordered = np.sort(history, axis=1)
-        is_first = np.ones(ordered.shape, bool)
-        is_first[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
-        firsts = np.flatnonzero(is_first)
-        self.ids = Ragged(ordered.ravel()[firsts], np.searchsorted(firsts, np.arange(self.lanes + 1) * seen))
-        self.counts = np.diff(firsts, append=ordered.size)
-        self.below = firsts - self.ids.owners * seen
-
-        steps = np.array([1, 1, max(seen, 1), self.vocabulary])
-        wins = self._wins.reshape(-1, 4).astype(np.int64)
-        unit = 1 + wins * ((1 << _PROBABILITY_BITS) - steps.sum()) // (wins.sum(axis=1, keepdims=True) * steps)
-        base = np.cumsum(unit * steps, axis=1) - unit * steps
-        self.unit, self.base = unit.ravel().astype(np.uint32), base.ravel().astype(np.uint32)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """The guesses of orders 2 and 1, beyond the vocabulary if there is none, and each situation's first cell."""
-        self._slots = (self._contexts >> (32 - _SLOT_BITS)).astype(np.intp)
-        self._slots += self._tables
-        self._checks = self._contexts >> (ID_BITS - _SLOT_BITS) << ID_BITS
-        guesses = (self._successors[self._slots] ^ self._checks).reshape(2, -1)
-        known = (guesses < self.vocabulary).view(np.uint8)
-        return guesses, self._first_cells + 4 * (known[ORDER_2] + known[ORDER_2] + known[ORDER_1])
-
-    def learn(self, ids: np.ndarray, cells: np.ndarray) -> None:
-        """Note the ids that came, and the cells in which they were coded."""
-        self._checks[: self.lanes] |= ids
-        self._checks[self.lanes :] |= ids
-        self._successors[self._slots] = self._checks
-        self._wins[cells] += 1
-        last_two, last = self._contexts[: self.lanes], self._contexts[self.lanes :]
-        np.multiply((last >> 15 ^ last) + ids, _HASHER, out=last_two)
-        np.multiply(ids, _HASHER, out=last)
+_EMPTY_SLOT = (1 << ID_BITS) - 1
 
 
 def encode(ids: np.ndarray, vocabulary: int) -> Ragged:
@@ -92,49 +42,41 @@ def encode(ids: np.ndarray, vocabulary: int) -> Ragged:
     lanes, steps = -(-len(ids) // BLOCK_IDS), min(len(ids), BLOCK_IDS)
     blocks = np.zeros((lanes, steps), np.uint32)
     blocks.ravel()[: len(ids)] = ids
-    model = _Model(lanes, vocabulary)
-    low, width = np.zeros(lanes, np.int64), np.full(lanes, _LEAST_RANGE << _WORD_BITS)
-    first_words = np.arange(lanes) * (steps + 2)
-    sums, place = np.zeros(lanes * (steps + 2), np.int64), first_words.copy()
-
-    for stretch in _stretches(steps):
-        model.renew(blocks[:, : stretch.start])
-        for coming, fallback, start, further in _fallbacks(model, blocks[:, stretch]):
-            guesses, cells = model.predict()
-            past_order_2 = (coming != guesses[ORDER_2]).astype(np.uint32)
-            past_order_1 = past_order_2 & (coming != guesses[ORDER_1])
-            cells += past_order_2 + past_order_1 * fallback
-            model.learn(coming, cells)
+    starts, sizes = np.empty((2, steps, lanes), np.uint32)
+    for first in range(0, lanes, _LANES_IN_CACHE):
+        some = slice(first, first + _LANES_IN_CACHE)
+        starts.T[some], sizes.T[some] = _intervals(blocks[some], vocabulary)
 
-            scale, unit = width >> _PROBABILITY_BITS, model.unit[cells]
-            unit_if_past = unit * past_order_1
-            low += scale * (model.base[cells] + unit_if_past * start)
-            width = scale * (unit + unit_if_past * further)
-            (narrow,) = (width < _LEAST_RANGE).nonzero()
-            sums[place[narrow]] = low[narrow]
-            low[narrow] = 0
-            place[narrow] += 1
-            width[narrow] <<= _WORD_BITS
+    low, width = np.zeros(lanes, np.int64), np.full(lanes, _LEAST_RANGE << _WORD_BITS)
+    sums, place = np.zeros((steps + 2) * lanes, np.int64), np.arange(lanes)
+    for start, size in zip(starts, sizes):
+        width >>= _PROBABILITY_BITS
+        low += width * start
+        width *= size
+        (narrow,) = (width < _LEAST_RANGE).nonzero()
+        full = place[narrow]
+        sums[full], low[narrow], place[narrow] = low[narrow], 0, full + lanes
+        width[narrow] <<= _WORD_BITS
     sums[place] = low
-    lengths = place - first_words + 2
-    return Ragged(_carried(sums[ranges(first_words, lengths)]), offsets_of(lengths))
+    lengths = place // lanes + 2
+    by_lane = sums.reshape(-1, lanes)[: lengths.max()].T
+    return Ragged(_carried(by_lane[np.arange(lengths.max()) < lengths[:, None]]), offsets_of(lengths))
 
 
 def decode(words: Ragged, count: int, vocabulary: int) -> np.ndarray:
     """The ``count`` ids of consecutive blocks from ``encode``."""
     lanes, steps = len(words.lengths), min(count, BLOCK_IDS)
     blocks = np.zeros((lanes, steps), np.uint32)
-    model = _Model(lanes, vocabulary)
+    model = _Learner(lanes, vocabulary)
     place = words.offsets[:-1] + 2
     code = words.values[place - 2].astype(np.int64) << _WORD_BITS | words.values[place - 1]
     width = np.full(lanes, _LEAST_RANGE << _WORD_BITS)
 
     for stretch in _stretches(steps):
-        model.renew(blocks[:, : stretch.start])
-        # For each step of order 0: its id, and the packed interval of that id. Entry 0 serves the other predictors.
-        by_step = np.append(1, np.repeat(model.ids.values.astype(np.int64) << 32 | _packed(model), model.counts))
+        bases, units = _shares(model.wins, stretch.start, vocabulary)
+        later_bases = [bases[predictor:] for predictor in (ORDER_1, ORDER_0, UNSEEN)]
+        by_step = _order_0_steps(blocks[:, : stretch.start])
         first_steps = (1 + np.arange(lanes) * stretch.start).astype(np.uint32)
-        later_bases = [model.base[predictor:] for predictor in (ORDER_1, ORDER_0, UNSEEN)]
         decoded = np.empty((stretch.stop - stretch.start, lanes), np.uint32)
         for coming in decoded:
             guesses, cells = model.predict()
@@ -144,7 +86,7 @@ def decode(words: Ragged, count: int, vocabulary: int) -> np.ndarray:
             target -= target * scale > code
             past = [(target >= base[cells]).astype(np.uint32) for base in later_bases]
             cells += past[ORDER_2] + past[ORDER_1] + past[ORDER_0]
-            base, unit = model.base[cells], model.unit[cells]
+            base, unit = bases[cells], units[cells]
             step = (target - base) // unit
             entry = by_step.take((first_steps + step) * (past[ORDER_1] - past[ORDER_0]))
             interval, unseen_id = entry.astype(np.uint32), step * past[ORDER_0]
@@ -156,8 +98,8 @@ def decode(words: Ragged, count: int, vocabulary: int) -> np.ndarray:
             code -= scale * (base + unit * ((interval >> 16) + unseen_id))
             width = scale * (unit * (interval & 0xFFFF))
             (narrow,) = (width < _LEAST_RANGE).nonzero()
-            code[narrow] = code[narrow] << _WORD_BITS | words.values[place[narrow]]
-            place[narrow] += 1
+            unread = place[narrow]
+            code[narrow], place[narrow] = code[narrow] << _WORD_BITS | words.values[unread], unread + 1
             width[narrow] <<= _WORD_BITS
         blocks[:, stretch] = decoded.T
     return blocks.ravel()[:count]
@@ -171,25 +113,133 @@ def _stretches(steps: int) -> Iterator[slice]:
         start = stop
 
 
-def _packed(model: _Model) -> np.ndarray:
-    return (model.below << 16 | model.counts).astype(np.uint32)
+def _shares(wins: np.ndarray, seen: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mix by the ``wins`` of each *cell*, a predictor in a situation of a lane: where its share begins, and its unit.
+
+    A guess has one step of that unit, order 0 one for each of the ``seen`` ids, and the even spread one per id.
+    """
+    steps, wins = np.array([1, 1, max(seen, 1), vocabulary]), wins.reshape(-1, 4).astype(np.int64)
+    unit = 1 + wins * ((1 << _PROBABILITY_BITS) - steps.sum()) // (wins.sum(axis=1, keepdims=True) * steps)
+    base = np.cumsum(unit * steps, axis=1) - unit * steps
+    return base.ravel().astype(np.uint32), unit.ravel().astype(np.uint32)
+
+
+def _order_1(ids: np.ndarray) -> np.ndarray:
+    return ids * _HASHER
+
+
+def _order_2(order_1_before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return ((order_1_before >> 15 ^ order_1_before) + ids) * _HASHER
+
+
+def _slots_and_checks(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A slot holds a check and an id. Under any other check, it reads as a guess beyond the vocabulary."""
+    return contexts >> (32 - _SLOT_BITS), contexts >> (ID_BITS - _SLOT_BITS) << ID_BITS
+
+
+def _situation_cells(guesses: np.ndarray, vocabulary: int) -> np.ndarray:
+    """The first cell, within its lane, of the situation that these guesses make."""
+    known = (guesses < vocabulary).view(np.uint8)
+    return 8 * known[ORDER_2] + 4 * known[ORDER_1]
+
+
+class _Learner:
+    """What the decoder knows of orders 2 and 1 and of the weights, in each lane."""
+
+    def __init__(self, lanes: int, vocabulary: int):
+        self._vocabulary = vocabulary
+        self._contexts = np.zeros((2, lanes), np.uint32)
+        # The tables are interleaved, so the slots of a frequent context lie side by side in the cache.
+        self._successors = np.full(2 * lanes << _SLOT_BITS, _EMPTY_SLOT, np.uint32)
+        self._tables = np.arange(2 * lanes, dtype=np.uint32)
+        self._first_cells = np.arange(lanes) * _SITUATIONS * 4
+        self.wins = np.ones(lanes * _SITUATIONS * 4, np.int16)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """The guesses of orders 2 and 1, and the first cell of each lane's situation."""
+        slots, self._checks = _slots_and_checks(self._contexts)
+        self._slots = (slots.ravel() * len(self._tables) + self._tables).astype(np.intp)
+        guesses = self._successors[self._slots].reshape(2, -1) ^ self._checks
+        return guesses, self._first_cells + _situation_cells(guesses, self._vocabulary)
+
+    def learn(self, ids: np.ndarray, cells: np.ndarray) -> None:
+        """Note the ids that came, and the cells in which they were coded."""
+        self._checks |= ids
+        self._successors[self._slots] = self._checks.ravel()
+        self.wins[cells] += 1
+        self._contexts[ORDER_2] = _order_2(self._contexts[ORDER_1], ids)
+        self._contexts[ORDER_1] = _order_1(ids)
 
 
-def _fallbacks(model: _Model, coming: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Step by step, the coming ids and how each is coded if no guess is right.
+def _order_0_steps(history: np.ndarray) -> np.ndarray:
+    """For each step of order 0, lane after lane: its id, that id's first step and its count, in one number.
 
-    That is how many predictors after order 1 its own comes, its first step there, and how many further steps it has.
+    An entry for one step from 0 comes first and serves the other predictors.
     """
-    by_id, packed, found = np.zeros(model.vocabulary, np.uint32), _packed(model), np.empty(coming.shape, np.uint32)
-    counted, offsets = model.ids.values.astype(np.intp), model.ids.offsets.tolist()
-    for lane, own in enumerate(map(slice, offsets, offsets[1:])):
-        by_id[counted[own]] = packed[own]
-        found[lane] = by_id.take(coming[lane])
-        by_id[counted[own]] = 0
-    for first in range(0, coming.shape[1], _STEPS_IN_CACHE):
-        ids, interval = (lanes[:, first : first + _STEPS_IN_CACHE].copy().T.copy() for lanes in (coming, found))
-        unseen = (interval == 0).astype(np.uint32)
-        yield from zip(ids, 1 + unseen, (interval >> 16) + ids * unseen, (interval & 0xFFFF) + unseen - 1)
+    ordered = np.sort(history, axis=1)
+    firsts = np.flatnonzero(_opens_run(ordered))
+    counts = np.diff(firsts, append=ordered.size)
+    below = firsts.astype(np.uint32) % max(history.shape[1], 1)
+    entries = ordered.ravel()[firsts].astype(np.int64) << 32 | below << 16 | counts
+    return np.repeat(np.append(1, entries), np.append(1, counts))
+
+
+def _intervals(blocks: np.ndarray, vocabulary: int) -> np.ndarray:
+    """The start and the size of the interval that the decoder will have for each id of some lanes."""
+    lane, guesses = np.arange(len(blocks), dtype=np.uint32)[:, None], _guesses(blocks)
+    past_order_2 = blocks != guesses[ORDER_2]
+    unguessed = past_order_2 & (blocks != guesses[ORDER_1])
+    cells_if_seen = lane * _SITUATIONS * 4 + (_situation_cells(guesses, vocabulary) + past_order_2 + unguessed)
+    ordered, places = _sorted_in_lanes(blocks)
+    kinds = np.empty(blocks.shape, np.intp)
+    kinds.ravel()[places] = np.cumsum(_opens_run(ordered))
+
+    wins, counts = np.ones(len(blocks) * _SITUATIONS * 4, np.int64), np.zeros(kinds.max() + 1, np.uint32)
+    starts, sizes = intervals = np.empty((2, *blocks.shape), np.uint32)
+    for stretch in _stretches(blocks.shape[1]):
+        bases, units = _shares(wins, stretch.start, vocabulary)
+        kind, past = kinds[:, stretch].copy(), unguessed[:, stretch].astype(np.uint32)
+        count = counts.take(kind) * past
+        counted = (count > 0).astype(np.uint32)
+        below = (np.cumsum(counts, dtype=np.uint32) - counts).take(kind) - lane * stretch.start
+        unseen = past - counted
+        cells = (cells_if_seen[:, stretch] + unseen).astype(np.intp)
+        unit = units.take(cells)
+        starts[:, stretch] = bases.take(cells) + unit * (below * counted + blocks[:, stretch] * unseen)
+        sizes[:, stretch] = unit * (count + 1 - counted)
+        if stretch.stop < blocks.shape[1]:
+            wins += np.bincount(cells.ravel(), minlength=len(wins))
+            counts += np.bincount(kind.ravel(), minlength=len(counts)).astype(np.uint32)
+    return intervals
+
+
+def _guesses(blocks: np.ndarray) -> np.ndarray:
+    """What ``_Learner`` guesses at every step: each slot holds what the last step with that slot put there."""
+    contexts = np.zeros((2, *blocks.shape), np.uint32)
+    contexts[ORDER_1, :, 1:] = _order_1(blocks[:, :-1])
+    contexts[ORDER_2, :, 1:] = _order_2(contexts[ORDER_1, :, :-1], blocks[:, :-1])
+    slots, checks = _slots_and_checks(contexts)
+    ordered, places = _sorted_in_lanes(slots.reshape(-1, blocks.shape[1]))
+    before = np.roll((checks | blocks).ravel()[places], 1)
+    before[np.flatnonzero(_opens_run(ordered))] = _EMPTY_SLOT
+    held = np.empty_like(checks)
+    held.ravel()[places] = before
+    return held ^ checks
+
+
+def _sorted_in_lanes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row in stable order, and the flat places that the values came from."""
+    step_bits, (lanes, steps) = 32 - ID_BITS, values.shape
+    keys = values << step_bits | np.arange(steps, dtype=np.uint32)
+    keys.sort(axis=1)
+    places = (keys & (1 << step_bits) - 1) + np.arange(lanes, dtype=np.uint32)[:, None] * steps
+    return keys >> step_bits, places.ravel().astype(np.intp)
+
+
+def _opens_run(ordered: np.ndarray) -> np.ndarray:
+    opens = np.ones(ordered.shape, bool)
+    opens[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+    return opens
 
 
 def _carried(sums: np.ndarray) -> np.ndarray:

@@ -36,9 +36,9 @@ from ladderkey.operators.scans import ROW_COUNT, scan, total
 
 # The coder is fastest on full files, so a task gets text for several unless that would leave cores idle.
 TASK_TEXT_BYTES = 2 << 20, 48 << 20
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 12 << 20
 # A file is closed after the chunk that brings it to this many ids.
-FILE_IDS = 4_000_000
+FILE_IDS = 2_500_000
 
 _MAGIC = b"LKIDS001"
 _HEAD, _CRC = "<8sIII", "<I"
