@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The search of a list up to this size is written out, since Spark generates code for that but interprets a loop.
+UNROLLED_SIZE = 31
+
 
 def long_list(numbers: Sequence[int]) -> Column:
     """A constant array. It is one node of the plan however long it is, which ``array(...)`` is not."""
@@ -16,6 +19,15 @@ def long_list(numbers: Sequence[int]) -> Column:
 
 def count_below(ascending: Column, size: int, value: Column) -> Column:
     """How many of the at most ``size`` elements of an array are less than ``value``, by binary search; 0 for null."""
+
+    def between(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(F.get(ascending, middle) < value, between(middle + 1, high)).otherwise(between(low, middle))
+
+    if 0 < size <= UNROLLED_SIZE:
+        return between(0, size)
     strides = ", ".join(str(1 << bit) for bit in reversed(range(size.bit_length() or 1)))
 
     def advance(passed: Column, stride: Column) -> Column:

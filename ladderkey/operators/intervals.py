@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.functions.numbers import is_finite, quoted
-from ladderkey.operators.joins import attach, join_sized
+from ladderkey.operators.joins import attach, join_sized, lookup_table
 from ladderkey.workspace import Sized, materialize_sized
 
 # A cell is divided further while more intervals than this end in it.
@@ -60,6 +60,7 @@ class IntervalIndex:
             frame = intervals.frame.selectExpr(f"{self._first_cell(high)} AS _cell", f"{high} AS _end")
             fits = intervals.rows <= IN_MEMORY_ENDS
             self._levels = list(_fit_in_memory(frame.toArrow()) if fits else _fit_by_aggregation(frame))
+        self._lookups = [lookup_table(intervals.frame.sparkSession, level) for level in self._levels]
 
     def join(self, rows: DataFrame, x: str, name: str, how: str = "inner", where: str = "true") -> DataFrame:
         """Pair rows with the intervals of their group that contain ``x``; the interval's row is the struct ``name``.
@@ -75,7 +76,7 @@ class IntervalIndex:
 
     def _placed(self, rows: DataFrame, x: str) -> DataFrame:
         rows = rows.withColumn("_cell", F.expr(self._first_cell(x)))
-        for level in self._levels:
+        for level in self._lookups:
             rows = _descend(rows, level, _cell_of(x))
         return rows
 
@@ -90,7 +91,7 @@ class IntervalIndex:
         """Each interval under each of its cells. Without overlaps, only one interval crosses into any cell."""
         placed = [f"{self._first_cell(self._low)} AS _cell", f"{self._low} AS _low", f"{self._high} AS _high"]
         listed = self._intervals.frame.selectExpr("*", *placed)
-        for level in self._levels:
+        for level in self._lookups:
             listed = _descend(listed, level, f"explode(sequence({_cell_of('_low')}, {_cell_of('_high')}))")
         # The struct is made last, because Spark can lose track of fields that it prunes through a generator.
         listed = listed.select("_cell", F.struct(*map(quoted, self._intervals.frame.columns)).alias("_interval"))
@@ -105,8 +106,8 @@ def _cell_of(x: str) -> str:
     return f"coalesce(_base + floor({share} * _size), _cell)"
 
 
-def _descend(frame: DataFrame, level: pa.Table, cell: str) -> DataFrame:
-    return attach(frame, level, "_cell").withColumn("_cell", F.expr(cell)).drop(*level.column_names[1:])
+def _descend(frame: DataFrame, level: DataFrame, cell: str) -> DataFrame:
+    return frame.join(level, "_cell", "left").withColumn("_cell", F.expr(cell)).drop(*level.columns[1:])
 
 
 def _level(depth: int, cells: np.ndarray, sizes: np.ndarray, quartiles: np.ndarray) -> pa.Table:
@@ -156,4 +157,4 @@ def _fit_by_aggregation(ends: DataFrame) -> Iterator[pa.Table]:
         quartiles = np.stack(cells["quartiles"].to_numpy())
         level = _level(depth, cells["_cell"].to_numpy(), cells["count"].to_numpy(), quartiles)
         yield level
-        ends = _descend(ends, level, _cell_of("_end"))
+        ends = _descend(ends, lookup_table(ends.sparkSession, level), _cell_of("_end"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderkey.workspace import Sized, materialize_measured, materialize_sized
@@ -28,9 +28,14 @@ def broadcast_if_small(table: Sized) -> DataFrame:
     return F.broadcast(table.frame) if is_small(table) else table.frame
 
 
+def lookup_table(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """An in-memory table, ready to be joined."""
+    return broadcast_if_small(Sized(spark.createDataFrame(table), table.num_rows))
+
+
 def attach(rows: DataFrame, table: pa.Table, on: str) -> DataFrame:
     """Left-join an in-memory table on its column ``on``."""
-    return rows.join(broadcast_if_small(Sized(rows.sparkSession.createDataFrame(table), table.num_rows)), on, "left")
+    return rows.join(lookup_table(rows.sparkSession, table), on, "left")
 
 
 def join_sized(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner", where: str = "true") -> DataFrame:

@@ -142,8 +142,8 @@ class ExtremesIndex:
         ranges = _code_ranges(requests, self._ring).frame.withColumn("lane", F.explode(long_list(self._lanes)))
         ends = ranges.selectExpr("*", "stack(2, -1, low_code, 1, high_code) AS (side, code)")
         parts_before = count_below(self._last_gaps, len(self._parts), F.struct(*_GAP_ORDER))
-        ends = ends.withColumn("part", F.get(long_list(self._parts), parts_before)).where("part IS NOT NULL")
-        folders = [f"{self._folder}/part={part}" for (part,) in ends.select("part").distinct().collect()]
+        ends = ends.withColumn("part", F.get(long_list(self._parts), parts_before))
+        folders = [f"{self._folder}/part={part}" for part in ends.agg(F.collect_set("part")).collect()[0][0]]
         gaps = requests.sparkSession.read.schema(self._schema).option("basePath", self._folder).parquet(*folders)
 
         downwards = f"PARTITION BY part, {', '.join(_GAP_GROUP)} ORDER BY code DESC, side DESC ROWS UNBOUNDED PRECEDING"

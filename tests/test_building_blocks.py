@@ -2,6 +2,7 @@
 
 import math
 import random
+from bisect import bisect_left
 from collections import Counter
 from itertools import pairwise
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderkey.errors import NoSharedFolder
+from ladderkey.functions.searching import count_below, long_list
 from ladderkey.operators import intervals, joins
 from ladderkey.operators.intervals import IntervalIndex
 from ladderkey.operators.joins import join_sized
@@ -55,6 +57,14 @@ def test_no_cell_of_the_range_join_stays_crowded(tiles, either_plan):
     assert cells.frame.groupBy("_cell").count().agg(F.max("count")).first()[0] <= 2 * intervals.CROWDED
 
 
+@pytest.mark.parametrize("size", [0, 1, 6, 32, 100])
+def test_the_search_of_a_constant_list_matches_bisection(spark, size):
+    bounds = [3 * (place // 2) for place in range(size)]
+    values = spark.range(-2, 160).selectExpr("nullif(id, -2) AS x")
+    found = tuples(values.withColumn("below", count_below(long_list(bounds), size, F.col("x"))))
+    assert found == [(None, 0), *((x, bisect_left(bounds, x)) for x in range(-1, 160))]
+
+
 def test_the_scan_matches_a_loop(spark, either_plan):
     terms = [None, *range(-9, 9)]
     rows = [(_draw.choice(["hot", "hot", None, str(no % 40)]), no, _draw.choice(terms)) for no in range(900)]
