@@ -14,8 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ladderkey.llm import arrays
+from ladderkey.llm.arrays import Ragged, offsets_of
 
 GRAM_LENGTHS = 3, 4, 5, 6
 BUCKET_BITS = 20
@@ -33,8 +35,6 @@ SPARSITY = 2e-4
 FULL_EVIDENCE = 25.0
 SHARE_OF_BEST_EVIDENCE = 0.1
 SLOWEST_PACE = 0.004
-# Training holds this many pairs of a text and one of its buckets, those with the most evidence.
-TRAINING_CELLS = 2_000_000
 CHUNK_BYTES = 1 << 16
 
 _GAP = ord(" ")
@@ -72,13 +72,55 @@ class _Bags(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.add.reduceat(np.count_nonzero(self.buckets, axis=0), self.starts) + BAG_PADDING
 
-    def counts(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, bucket and count of each distinct pair of a text and one of the ``wanted`` buckets."""
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Text and bucket of each distinct pair of a text and one of its buckets."""
         texts = np.repeat(np.arange(len(self.starts)), np.diff(self.starts, append=self.buckets.shape[1]))
-        pairs = np.sort((texts << BUCKET_BITS | self.buckets)[wanted.take(self.buckets)])
-        bounds = arrays.run_bounds(pairs)
-        pairs = pairs[bounds[:-1]]
-        return (pairs >> BUCKET_BITS) + self.first_text, pairs & (1 << BUCKET_BITS) - 1, np.diff(bounds)
+        pairs = np.sort((texts << BUCKET_BITS | self.buckets)[self.buckets > 0])
+        pairs = pairs[arrays.run_bounds(pairs)[:-1]]
+        return (pairs >> BUCKET_BITS) + self.first_text, pairs & (1 << BUCKET_BITS) - 1
+
+
+class _Frequencies:
+    """The share of each of ``buckets`` in each text's bag, as two sparse factors: texts by words, words by buckets.
+
+    No n-gram spans two words, so the n-grams of a word are stored and summed once, however many texts use it.
+    """
+
+    def __init__(self, texts: pa.Array, buckets: np.ndarray):
+        split = pa.chunked_array([_words(texts[rows]) for rows in arrays.chunk_slices(texts)])
+        numbered = pc.list_flatten(split).combine_chunks().dictionary_encode()
+        self._text_count, self._word_count, self._bucket_count = len(texts), len(numbered.dictionary), len(buckets)
+        place_of = np.full(1 << BUCKET_BITS, -1, np.int32)
+        place_of[buckets] = np.arange(len(buckets))
+
+        self._blocks, grams = [], []
+        for bags in _bags(numbered.dictionary):
+            places = place_of[bags.buckets.T]
+            lengths = np.add.reduceat((places >= 0).sum(axis=1), bags.starts)
+            (words,) = lengths.nonzero()
+            self._blocks.append((words + bags.first_text, Ragged(places[places >= 0], offsets_of(lengths[words]))))
+            grams.append(bags.sizes() - BAG_PADDING)
+
+        owners = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+        cells, counts = np.unique(owners * self._word_count + numbered.indices.to_numpy(), return_counts=True)
+        self._text, self._word = np.divmod(cells, self._word_count)
+        sizes = np.bincount(self._text, counts * np.concatenate(grams)[self._word], len(texts)) + BAG_PADDING
+        self._frequency = counts / sizes[self._text]
+
+    def means(self, by_bucket: np.ndarray) -> np.ndarray:
+        """For each text, the mean of ``by_bucket`` over its bag."""
+        by_word = np.zeros(self._word_count, by_bucket.dtype)
+        for words, places in self._blocks:
+            by_word[words] = np.add.reduceat(by_bucket.take(places.values), places.offsets[:-1])
+        return np.bincount(self._text, by_word.take(self._word) * self._frequency, self._text_count)
+
+    def spread(self, by_text: np.ndarray) -> np.ndarray:
+        """For each bucket, the sum of ``by_text`` weighed by the bucket's share of each bag."""
+        by_word = np.bincount(self._word, by_text.take(self._text) * self._frequency, self._word_count)
+        by_bucket = np.zeros(self._bucket_count)
+        for words, places in self._blocks:
+            np.add.at(by_bucket, places.values, by_word[words].repeat(places.lengths))
+        return by_bucket
 
 
 def train(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> SubwordModel:
@@ -94,16 +136,16 @@ def train(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> Subwor
     if not len(buckets):
         return model
 
-    text, column, frequency = _frequencies(texts, buckets)
+    frequencies = _Frequencies(texts, buckets)
     rates = LEARNING_RATE * pace[:, None], LEARNING_RATE, BIAS_LEARNING_RATE
     optimizers = [_Adam(parameter, rate) for parameter, rate in zip(model[1:], rates)]
     contrast = np.array([-1.0, 1.0])
     for _ in range(EPOCHS):
         direction = model.weights @ contrast
         shares = model.vectors @ direction
-        margin = np.bincount(text, shares[column] * frequency, len(labels)) + model.bias @ contrast
+        margin = frequencies.means(shares) + model.bias @ contrast
         error = (_softmax_of_margin(margin) - labels) * importance
-        pull = np.bincount(column, error[text] * frequency, len(buckets)) + SPARSITY / len(labels) * np.tanh(shares)
+        pull = frequencies.spread(error) + SPARSITY / len(labels) * np.tanh(shares)
         gradients = np.outer(pull, direction), np.outer(pull @ model.vectors, contrast), error.sum() * contrast
         for optimizer, gradient in zip(optimizers, gradients):
             optimizer.step(gradient)
@@ -129,6 +171,11 @@ def _softmax_of_margin(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    words = [text.translate(_PUNCTUATION_TO_GAP).lower().split() for text in texts.to_pylist()]
+    return pa.array(words, pa.list_(pa.binary()))
+
+
 def _bags(texts: pa.Array) -> Iterator[_Bags]:
     """Words are case-folded and lose ASCII punctuation; the gaps around them mark where they begin and end."""
     for rows in arrays.chunk_slices(texts, CHUNK_BYTES):
@@ -149,9 +196,8 @@ def _bags(texts: pa.Array) -> Iterator[_Bags]:
 def _telling_buckets(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets worth a vector, in order, and the pace of each, from a G-test on the texts that hold them."""
     holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    real = np.arange(1 << BUCKET_BITS) > 0
     for bags in _bags(texts):
-        text, bucket, _ = bags.counts(real)
+        text, bucket = bags.pairs()
         np.add.at(holders.ravel(), labels[text] << BUCKET_BITS | bucket, np.int32(1))
     (seen,) = holders.any(axis=0).nonzero()
     observed = holders[:, seen]
@@ -159,16 +205,4 @@ def _telling_buckets(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, n
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-300))).sum(axis=0)
     strongest = evidence.max(initial=1)
     pace = np.minimum(evidence / np.clip(FULL_EVIDENCE, SHARE_OF_BEST_EVIDENCE * strongest, strongest), 1) ** 4
-
-    best = np.argsort(-evidence, kind="stable")
-    best = np.sort(best[(pace[best] >= SLOWEST_PACE) & (observed.sum(axis=0)[best].cumsum() <= TRAINING_CELLS)])
-    return seen[best], pace[best]
-
-
-def _frequencies(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A sparse matrix: text, place in ``buckets``, and that bucket's share of the text's bag."""
-    wanted, cells = np.isin(np.arange(1 << BUCKET_BITS), buckets), []
-    for bags in _bags(texts):
-        text, bucket, count = bags.counts(wanted)
-        cells.append((text, np.searchsorted(buckets, bucket), count / bags.sizes()[text - bags.first_text]))
-    return tuple(map(np.concatenate, zip(*cells)))
+    return seen[pace >= SLOWEST_PACE], pace[pace >= SLOWEST_PACE]

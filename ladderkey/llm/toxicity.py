@@ -21,27 +21,30 @@ def fit_toxicity(
 ) -> SubwordModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
-    Of each label, a fixed random sample of at most ``rows_per_label`` documents and ``bytes_per_label`` bytes of
-    whole texts is used, weighed to restore the labels' true shares. Null ids and labels are ignored, repeated rows
-    count once, and an id with both labels is toxic. Without any labelled document, every score is about 0.
+    Equal texts are one example per label, so copies neither crowd out nor outweigh other texts. Of each label, a
+    fixed random sample of at most ``rows_per_label`` examples and ``bytes_per_label`` bytes of whole texts is used,
+    weighed to restore the labels' shares of all examples. Null ids and labels are ignored, and an id with both
+    labels is toxic. Without any labelled document, every score is about 0.
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
-    marks = marks.agg(F.expr("max(bigint(toxic)) AS label")).join(docs.select("doc_id"), "doc_id", "left_semi")
-    marks = staged(marks.withColumn("draw", F.xxhash64("doc_id"))).frame
-    drawn = stacked(*[marks.where(F.col("label") == label).orderBy("draw").limit(rows_per_label) for label in (0, 1)])
-    examples = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(drawn), "doc_id")
-    examples = staged(examples.select("label", F.xxhash64("doc_id", "text").alias("draw"), "text").distinct())
+    marks = staged(marks.agg(F.expr("max(bigint(toxic)) AS label")))
+    texts = docs.select("doc_id", utf8("text").alias("text")).withColumn("draw", F.xxhash64("text"))
+    examples = texts.selectExpr("doc_id", "draw", "octet_length(text) + 1 AS size").join(marks.lookup, "doc_id")
+    examples = staged(examples.groupBy("label", "draw", "size").agg(F.min("doc_id").alias("doc_id")))
+    marks.discard()
 
     def within_bounds(label: int) -> DataFrame:
-        own = examples.frame.where(F.col("label") == label).where(F.octet_length("text") < bytes_per_label)
-        sizes = own.select("draw", F.octet_length("text") + 1).orderBy("draw").limit(rows_per_label).toArrow()
+        own = examples.frame.where(F.col("label") == label).where(F.col("size") <= bytes_per_label)
+        sizes = own.select("draw", "size").orderBy("draw").limit(rows_per_label).toArrow()
         fitting = sizes[0].filter(np.cumsum(sizes[1].to_numpy()) <= bytes_per_label)
         return own.where(F.col("draw") <= fitting[-1].as_py()) if len(fitting) else own.limit(0)
 
-    sample = stacked(within_bounds(0), within_bounds(1)).toArrow().sort_by("draw")
+    drawn = texts.join(F.broadcast(stacked(within_bounds(0), within_bounds(1))), ["doc_id", "draw"])
+    sample = drawn.select("label", "draw", "text").distinct().toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
+    labelled = np.array(examples.frame.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     examples.discard()
 
-    labelled = np.array(marks.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     sampled = sample["label"].to_numpy()
     return train(sample["text"].combine_chunks(), sampled, labelled[sampled] / np.bincount(sampled)[sampled])
 

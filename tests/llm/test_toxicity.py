@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -58,13 +59,43 @@ def test_odd_rows(spark, model):
 
 def test_the_sample_is_bounded_and_weighed_back(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda *sample: sample)
-    rows = [(doc_id, "x" * (99 if doc_id < 20 else 9)) for doc_id in [*range(100), 0, 0]] + [(None, "x")]
+    rows = [(doc_id, str(doc_id).zfill(99 if doc_id < 20 else 9)) for doc_id in [*range(100), 0, 0]] + [(None, "x")]
     marks = [(doc_id, int(doc_id < 20)) for doc_id in range(100)] + [(0, 0), (None, 1), (50, None), (777, 1)]
     marks = spark.createDataFrame(marks, "doc_id long, toxic int")
     texts, labels, importance = toxicity.fit_toxicity(documents(spark, rows), marks, 40, 500)
     assert Counter(zip(map(len, texts.to_pylist()), labels, importance)) == {(99, 1, 4): 5, (9, 0, 2): 40}
 
 
+def fitted(spark, rows, *bounds):
+    marks = spark.createDataFrame([row[::2] for row in rows], "doc_id long, toxic int")
+    return toxicity.fit_toxicity(documents(spark, [row[:2] for row in rows]), marks, *bounds)
+
+
+def assert_finds_held_out_insults(model):
+    texts, labels = as_arrays(labelled(random.Random(1), 300))
+    predicted = model.predict(texts) >= toxicity.THRESHOLD
+    assert predicted[labels == 1].mean() >= 0.95 and predicted[labels == 0].mean() <= 0.03
+
+
+@pytest.mark.parametrize("label", [1, 0])
+def test_one_text_may_be_a_third_of_the_rows(spark, label):
+    rng = random.Random(0)
+    # Made-up gibberish, which has many distinct n-grams.
+    copied = " ".join("".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(800))
+    rows = [*labelled(rng, 300), *((doc_id, copied, label) for doc_id in range(300, 450))]
+    model = fitted(spark, rows)
+    assert_finds_held_out_insults(model)
+    assert all(map(np.array_equal, model, fitted(spark, rows[:301])))
+
+
+def test_copies_take_one_place_per_label_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda *sample: sample)
+    rows = [(doc_id, f"text {min(doc_id, 8)}", doc_id % 2) for doc_id in range(200)]
+    texts, labels, importance = fitted(spark, rows, 5)
+    assert sorted(zip(texts.to_pylist(), labels)) == sorted({(text.encode(), label) for _, text, label in rows})
+    assert set(importance) == {1}
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.fit_toxicity(documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
     assert model.predict(pa.array([b"anything"]))[0] < 0.001
