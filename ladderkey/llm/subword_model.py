@@ -4,7 +4,7 @@ This is the model of Joulin et al., "Bag of Tricks for Efficient Text Classifica
 subwords of Bojanowski et al. (2017). A misspelled word keeps most of its n-grams, and so most of its meaning.
 
 A telling word may be one in hundreds, while every text has rare n-grams by which it could be learned by heart.
-Each vector therefore learns at a pace of its own, set by the evidence that its n-gram goes with a label.
+Every n-gram has a vector, but each learns at a pace of its own, set by the evidence that it goes with a label.
 """
 
 from __future__ import annotations
@@ -31,10 +31,10 @@ BIAS_LEARNING_RATE = 0.05
 # A penalty on the size of each n-gram's share of the margin, against the summed loss of all texts.
 SPARSITY = 2e-4
 # A vector learns at full pace from this likelihood-ratio statistic on, which chance gives one bucket in a million.
-# Copied texts inflate the statistic, so where the best is far higher, this share of that is needed.
+# With so few texts that no bucket reaches it, the best statistic is enough.
 FULL_EVIDENCE = 25.0
-SHARE_OF_BEST_EVIDENCE = 0.1
-SLOWEST_PACE = 0.004
+# Vectors are updated this many at a time, which keeps the working arrays in the processor's cache.
+UPDATE_ROWS = 1 << 12
 CHUNK_BYTES = 1 << 16
 
 _GAP = ord(" ")
@@ -50,6 +50,11 @@ class SubwordModel(NamedTuple):
     weights: np.ndarray
     bias: np.ndarray
 
+    def folded(self) -> SubwordModel:
+        """A smaller model with the same predictions, in which each vector is just its share of the margin."""
+        shares = self.vectors @ (self.weights[:, 1:] - self.weights[:, :1])
+        return self._replace(vectors=shares.astype(np.float32), weights=np.array([[0.0, 1.0]]))
+
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole UTF-8 text."""
         # Averaging commutes with the linear layer, so each n-gram needs only its share of the margin.
@@ -128,11 +133,12 @@ def train(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> Subwor
 
     With no texts, or texts of one label only, every prediction is about the share of label 1; 0 if there is none.
     """
-    buckets, pace = _telling_buckets(texts, labels)
+    buckets, pace = _paces(texts, labels)
     importance = importance / max(importance.sum(), 1e-300)
     share = np.clip(importance @ labels, 1e-6, 1 - 1e-6)
     weights = np.random.default_rng(0).normal(size=(DIMENSIONS, 2))
-    model = SubwordModel(buckets, np.zeros((len(buckets), DIMENSIONS)), weights, np.log([1 - share, share]))
+    vectors = np.zeros((len(buckets), DIMENSIONS), np.float32)
+    model = SubwordModel(buckets, vectors, weights, np.log([1 - share, share]))
     if not len(buckets):
         return model
 
@@ -141,11 +147,11 @@ def train(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> Subwor
     optimizers = [_Adam(parameter, rate) for parameter, rate in zip(model[1:], rates)]
     contrast = np.array([-1.0, 1.0])
     for _ in range(EPOCHS):
-        direction = model.weights @ contrast
+        direction = (model.weights @ contrast).astype(np.float32)
         shares = model.vectors @ direction
         margin = frequencies.means(shares) + model.bias @ contrast
         error = (_softmax_of_margin(margin) - labels) * importance
-        pull = frequencies.spread(error) + SPARSITY / len(labels) * np.tanh(shares)
+        pull = frequencies.spread(error).astype(np.float32) + SPARSITY / len(labels) * np.tanh(shares)
         gradients = np.outer(pull, direction), np.outer(pull @ model.vectors, contrast), error.sum() * contrast
         for optimizer, gradient in zip(optimizers, gradients):
             optimizer.step(gradient)
@@ -156,15 +162,17 @@ class _Adam:
     """Updates one array in place."""
 
     def __init__(self, parameter: np.ndarray, rate: np.ndarray | float):
-        self._parameter, self._rate = parameter, rate
-        self._mean, self._square, self._steps = 0.0, 0.0, 0
+        self._parameter, self._rate = parameter, np.full_like(parameter, rate)
+        self._mean, self._square, self._steps = np.zeros_like(parameter), np.zeros_like(parameter), 0
 
     def step(self, gradient: np.ndarray) -> None:
         self._steps += 1
-        self._mean = 0.9 * self._mean + 0.1 * gradient
-        self._square = 0.99 * self._square + 0.01 * gradient**2
-        mean, square = self._mean / (1 - 0.9**self._steps), self._square / (1 - 0.99**self._steps)
-        self._parameter -= self._rate * mean / (np.sqrt(square) + 1e-12)
+        for first in range(0, len(gradient), UPDATE_ROWS):
+            rows = slice(first, first + UPDATE_ROWS)
+            self._mean[rows] = mean = 0.9 * self._mean[rows] + 0.1 * gradient[rows]
+            self._square[rows] = square = 0.99 * self._square[rows] + 0.01 * gradient[rows] ** 2
+            mean, square = mean / (1 - 0.9**self._steps), square / (1 - 0.99**self._steps)
+            self._parameter[rows] -= self._rate[rows] * mean / (np.sqrt(square) + 1e-12)
 
 
 def _softmax_of_margin(margin: np.ndarray) -> np.ndarray:
@@ -193,16 +201,15 @@ def _bags(texts: pa.Array) -> Iterator[_Bags]:
         yield _Bags(np.stack(by_length), offsets[:-1], rows.start)
 
 
-def _telling_buckets(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth a vector, in order, and the pace of each, from a G-test on the texts that hold them."""
+def _paces(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets of the texts, in order, and the pace of each, from a G-test on the distinct texts that hold it."""
     holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    for bags in _bags(texts):
-        text, bucket = bags.pairs()
-        np.add.at(holders.ravel(), labels[text] << BUCKET_BITS | bucket, np.int32(1))
+    for label in (0, 1):
+        for bags in _bags(texts.filter(labels == label).unique()):
+            np.add.at(holders[label], bags.pairs()[1], np.int32(1))
     (seen,) = holders.any(axis=0).nonzero()
     observed = holders[:, seen]
     expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / max(observed.sum(), 1)
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-300))).sum(axis=0)
-    strongest = evidence.max(initial=1)
-    pace = np.minimum(evidence / np.clip(FULL_EVIDENCE, SHARE_OF_BEST_EVIDENCE * strongest, strongest), 1) ** 4
-    return seen[pace >= SLOWEST_PACE], pace[pace >= SLOWEST_PACE]
+    full = min(FULL_EVIDENCE, evidence.max(initial=1))
+    return seen.astype(np.int32), np.minimum(evidence / full, 1) ** 4

@@ -61,7 +61,7 @@ def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOL
 
 
 def _scorer(docs: DataFrame, model: SubwordModel) -> Callable[[Column], Column]:
-    shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(model.folded()))
 
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(SubwordModel(*shipped.value).predict(texts))

@@ -96,6 +96,20 @@ def test_copies_take_one_place_per_label_in_the_sample(spark, monkeypatch):
     assert set(importance) == {1}
 
 
+def test_a_very_telling_word_does_not_hide_the_others():
+    # A made-up insult, in texts that differ and so cannot be merged.
+    flood = [(doc_id, f"grumbleshanks {doc_id}", 1) for doc_id in range(3000)]
+    texts, labels = as_arrays([*labelled(random.Random(0), 300), *flood])
+    assert_finds_held_out_insults(subword_model.train(texts, labels, np.ones(len(labels))))
+
+
+def test_every_n_gram_has_a_vector(model):
+    texts, _ = as_arrays(labelled(random.Random(0), 300))
+    seen = {bucket for bags in subword_model._bags(texts) for bucket in bags.buckets.ravel().tolist()}
+    assert model.buckets.tolist() == sorted(seen - {0})
+    assert model.folded().predict(texts) == pytest.approx(model.predict(texts))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.fit_toxicity(documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
     assert model.predict(pa.array([b"anything"]))[0] < 0.001
