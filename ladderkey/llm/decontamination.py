@@ -4,15 +4,21 @@ Windows of each item's length are embedded and hashed by ``cgk``, and every item
 is compared with the text around it by exact edit distance. Embedding is dear, so a window is skipped when a count
 proves that it cannot match: an edit spoils at most two of an item's word pairs.
 
+Where spaces do not mark an item's words, the same search runs with characters in the place of words.
+
 Documents are never shuffled to be searched. The benchmark goes to them, in blocks of a bounded size.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import sys
+import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,14 +36,22 @@ BLOCK_BYTES = 2 << 20
 CHUNK_BYTES = 4 << 20
 # Windows are embedded, and candidates compared, in slabs of about this many array cells.
 SLAB_CELLS = 1 << 15
-
+# The letters in an ordinary word, and those that a wide character, such as a Chinese one, stands for.
+WORD_LETTERS = 5
+WIDE_LETTERS = 3
+
+# Scripts without spaces between words: Thai to Burmese, Khmer, Tai, Balinese, Javanese, Chinese, Japanese and Yi.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u109f\u1780-\u17ff\u1950-\u1aaf\u1b00-\u1b7f\ua980-\ua9ff"
+    r"\u3040-\ua4cf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 _MATCH = "row long, doc_id long, item_id long, edits int, end_word int"
 
 
 class _Shelf(NamedTuple):
-    """The items of one length: their words, and their bucket keys in order with the item that owns each."""
+    """The items of one length: their places in the block, their words, and their bucket keys in order with owners."""
 
-    item_ids: pa.Array
+    numbers: np.ndarray
     words: np.ndarray
     edits: int
     repetitions: int
@@ -52,9 +66,13 @@ def find_benchmark_items(
 
     ``benchmark`` has ``item_id`` and ``text``. Texts are compared word by word, without case or ASCII punctuation.
     An item of ``n`` words may have ``floor(edit_share * n)`` of them inserted, deleted or replaced. Unedited items
-    are always found, and those with the most edits allowed in at least the share ``recall`` of cases. Items of
-    fewer than ``least_words`` words, null ones included, would match ordinary prose and match nothing. A null
-    text holds nothing, ids may be null, and repeated rows on either side give repeated results.
+    are always found, and those with the most edits allowed in at least the share ``recall`` of cases.
+
+    Items of fewer than ``least_words`` words, and items that use a script without spaces, are compared character by
+    character too, without case, spaces or punctuation. Such a match counts its ``edits`` in characters and ends in
+    the word ``end_word``. Items with neither ``least_words`` words nor the letters of so many ordinary words, null
+    ones included, would match ordinary prose and match nothing. A null text holds nothing, ids may be null, and
+    repeated rows on either side give repeated results.
     """
     return _matches(keyed(docs), benchmark, edit_share, recall, least_words).drop("row")
 
@@ -100,6 +118,33 @@ def _words(texts: pa.Array) -> Ragged:
     return arrays.word_hashes(arrays.case_folded(texts), arrays.ALPHANUMERIC)
 
 
+@cache
+def _compared_characters() -> np.ndarray:
+    compared = np.array([unicodedata.category(chr(code))[0] not in "PZ" for code in range(sys.maxunicode + 1)])
+    compared[:128] = arrays.ALPHANUMERIC[:128]
+    return compared
+
+
+def _characters(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The code points of the texts without case, spaces and punctuation, and the word each is in, counted from 1."""
+    flat = arrays.text_bytes(arrays.case_folded(texts))
+    codes = np.frombuffer(flat.values.tobytes().decode().encode("utf-32-le"), "<u4")
+    compared = _compared_characters().take(codes)
+    places = np.flatnonzero(flat.values & 0xC0 != 0x80)[compared]
+    characters = Ragged(codes[compared], np.searchsorted(places, flat.offsets))
+    starts, _ = arrays.word_bounds(flat, arrays.ALPHANUMERIC)
+    words_before = np.searchsorted(starts, flat.offsets)[characters.owners]
+    return characters, np.searchsorted(starts, places, side="right") - words_before
+
+
+def _hashed(characters: Ragged) -> Ragged:
+    return Ragged(arrays.combine(characters.values), characters.offsets)
+
+
+def _letters(codes: np.ndarray) -> int:
+    return sum(WIDE_LETTERS if unicodedata.east_asian_width(chr(code)) == "W" else 1 for code in codes.tolist())
+
+
 def _pair_slots(words: np.ndarray, slot_count: int) -> np.ndarray:
     return (arrays.window_hashes(words, 2) & (slot_count - 1)).view(np.int64)
 
@@ -110,15 +155,32 @@ def _length_bit(length: int) -> np.uint64:
 
 def _index(
     items: list, edit_share: float, least_words: int, repetitions: Callable[[int], int]
+) -> tuple[pa.Array, tuple, tuple]:
+    """The ids of the items, and the items ``_shelved`` by their words and by their characters."""
+    texts = pa.array([bytes(item.text) for item in items], pa.binary())
+    words, (characters, _) = _words(texts), _characters(texts)
+    by_words = words.lengths >= least_words
+    unspaced = np.array([bool(_UNSPACED.search(item.text.decode(errors="replace"))) for item in items], bool)
+    by_characters = ~by_words | unspaced
+    for number in np.flatnonzero(by_characters):
+        codes = characters.values[characters.offsets[number] : characters.offsets[number + 1]]
+        by_characters[number] = _letters(codes) >= least_words * WORD_LETTERS
+    return (
+        pa.array([item.item_id for item in items], pa.int64()),
+        _shelved(words, by_words, edit_share, repetitions),
+        _shelved(_hashed(characters), by_characters, edit_share, repetitions),
+    )
+
+
+def _shelved(
+    words: Ragged, chosen: np.ndarray, edit_share: float, repetitions: Callable[[int], int]
 ) -> tuple[np.ndarray, list[tuple]]:
-    """For each hashed word pair, the lengths of the items that have it; and the fields of a shelf per length."""
-    words = _words(pa.array([bytes(item.text) for item in items], pa.binary()))
-    item_ids = pa.array([item.item_id for item in items], pa.int64())
+    """For each hashed word pair, the lengths of the ``chosen`` items that have it; and a shelf's fields per length."""
     by_length = defaultdict(list)
-    for number in np.flatnonzero(words.lengths >= least_words):
+    for number in np.flatnonzero(chosen):
         by_length[int(words.offsets[number + 1] - words.offsets[number])].append(number)
 
-    pair_lengths, shelves = np.zeros(4 << max(len(words.values).bit_length(), 15), np.uint64), []
+    pair_lengths, shelves = np.zeros(4 << max(int(words.lengths[chosen].sum()).bit_length(), 15), np.uint64), []
     for length, numbers in by_length.items():
         matrix = words.values[words.offsets[numbers][:, None] + np.arange(length)]
         pair_lengths[_pair_slots(matrix.ravel(), len(pair_lengths))] |= _length_bit(length)
@@ -128,28 +190,42 @@ def _index(
         order = np.argsort(keys)
         edits = min(int(edit_share * length + 1e-9), (length - 2) // 2)
         owners = (order % len(numbers)).astype(np.int32)
-        shelves.append((item_ids.take(numbers), matrix, edits, count, keys[order], owners))
+        shelves.append((np.array(numbers), matrix, edits, count, keys[order], owners))
     return pair_lengths, shelves
 
 
 def _search(
-    batches: Iterator[pa.RecordBatch], pair_lengths: np.ndarray, shelves: list[tuple]
+    batches: Iterator[pa.RecordBatch], item_ids: pa.Array, by_words: tuple, by_characters: tuple
 ) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches, CHUNK_BYTES):
-        words = _words(chunk["text"])
-        lengths = pair_lengths.take(_pair_slots(words.values, len(pair_lengths)))
-        known = np.flatnonzero(lengths != 0)
-        lengths = lengths[known]
-        for shelf in map(_Shelf._make, shelves):
-            starts = _possible_starts(known[lengths & _length_bit(shelf.words.shape[1]) != 0], shelf)
-            best: dict[tuple[int, int], tuple[int, int]] = {}
-            for slab in _slabs(len(starts), max(shelf.repetitions, shelf.words.shape[1])):
-                for owner, item, *match in _verified(words, shelf, *_candidates(words, shelf, starts[slab])):
-                    best[owner, item] = min(match, best.get((owner, item), match))
-            if best:
-                (owners, items), (edits, ends) = np.array(list(best)).T, np.array(list(best.values()), np.int32).T
-                found = {"item_id": shelf.item_ids.take(items), "edits": edits, "end_word": ends}
-                yield pa.record_batch({name: chunk[name].take(owners) for name in ("row", "doc_id")} | found)
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        hits = chain(_hits(_words(chunk["text"]), *by_words), _character_hits(chunk["text"], *by_characters))
+        for owner, item, *match in hits:
+            best[owner, item] = min(match, best.get((owner, item), match))
+        if best:
+            (owners, items), (edits, ends) = np.array(list(best)).T, np.array(list(best.values()), np.int32).T
+            found = {"item_id": item_ids.take(items), "edits": edits, "end_word": ends}
+            yield pa.record_batch({name: chunk[name].take(owners) for name in ("row", "doc_id")} | found)
+
+
+def _hits(words: Ragged, pair_lengths: np.ndarray, shelves: list[tuple]) -> Iterator[tuple[int, ...]]:
+    """The document, the item's place in the block, the edit distance and the end of each match."""
+    lengths = pair_lengths.take(_pair_slots(words.values, len(pair_lengths)))
+    known = np.flatnonzero(lengths != 0)
+    lengths = lengths[known]
+    for shelf in map(_Shelf._make, shelves):
+        starts = _possible_starts(known[lengths & _length_bit(shelf.words.shape[1]) != 0], shelf)
+        for slab in _slabs(len(starts), max(shelf.repetitions, shelf.words.shape[1])):
+            for owner, item, edits, end in _verified(words, shelf, *_candidates(words, shelf, starts[slab])):
+                yield owner, shelf.numbers[item], edits, end
+
+
+def _character_hits(texts: pa.Array, pair_lengths: np.ndarray, shelves: list[tuple]) -> Iterator[tuple[int, ...]]:
+    """``_hits`` with characters in the place of words; each end is given as the word that holds it."""
+    if shelves:
+        characters, word_of = _characters(texts)
+        for owner, item, edits, end in _hits(_hashed(characters), pair_lengths, shelves):
+            yield owner, item, edits, word_of[characters.offsets[owner] + end - 1]
 
 
 def _possible_starts(known_pairs: np.ndarray, shelf: _Shelf) -> np.ndarray:

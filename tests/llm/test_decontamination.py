@@ -59,6 +59,49 @@ def test_odd_rows(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_items_of_few_words_but_many_characters(spark):
+    # Made-up benchmark questions and documents.
+    items = [
+        "从老磨坊到港口要走哪一条路？",
+        "古い水車小屋から港へ行く道はどれですか",
+        "ถนนสายใดไปจากโรงสีเก่าถึงท่าเรือ",
+        "甲有三个苹果,乙有五个梨,丙有两个桃,一共有几个水果",
+        "GATTACAGGCTTAACCGTAGCATCGGA",
+    ]
+    leaky = [(number, f"two words 请问{item.lower()}谢谢 more") for number, item in enumerate(items)]
+    leaky += [(10, "请问从老磨坊，到海港口要走\n哪一条路")]
+    clean = [(11, "从老磨坊到港"), (12, "口要走哪一条路"), (13, "是的"), (14, None), (15, ""), (16, "สวัสดี")]
+    docs, questions = documents(spark, leaky + clean), benchmark(spark, list(enumerate([*items, "是的", "สวัสดี"])))
+
+    found = decontamination.find_benchmark_items(docs, questions).collect()
+    quoted = [(number, number, 0, 6 if number == 3 else 3) for number in range(len(items))]
+    assert sorted(map(tuple, found)) == [*quoted, (10, 0, 1, 2)]
+    kept = decontamination.drop_contaminated(docs, questions).collect()
+    assert Counter((row.doc_id, row.text) for row in kept) == Counter(clean)
+    found_both_ways = decontamination.find_benchmark_items(documents(spark, [(1, items[3])]), questions).collect()
+    assert list(map(tuple, found_both_ways)) == [(1, 3, 0, 4)]
+
+
+def test_edited_items_without_spaces_against_brute_force(spark):
+    rng, alphabet = random.Random(0), [chr(0x4E00 + code) for code in range(60)]
+    # Made-up strings of Chinese characters.
+    items = [rng.choices(alphabet, k=length) for length in (10, 25, 70)]
+    texts = []
+    for item in items * 40:
+        planted = edited(rng, item, rng.choice([0, len(item) // 5, len(item) // 5, len(item) // 3]))
+        texts.append("".join(symbol[0] for symbol in rng.choices(alphabet, k=9) + planted + rng.choices(alphabet, k=9)))
+    truth = {
+        (doc_id, item_id): distance
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (distance := distance_within(item, text)) <= len(item) // 5
+    }
+    questions = benchmark(spark, list(enumerate(map("".join, items))))
+    found = decontamination.find_benchmark_items(documents(spark, list(enumerate(texts))), questions).collect()
+    assert all(truth[row.doc_id, row.item_id] == row.edits for row in found)
+    assert len(found) >= 0.98 * len(truth) > 80
+
+
 def test_empty_tables(spark):
     text = "one two three four five"
     assert decontamination.drop_contaminated(documents(spark, []), benchmark(spark, [(1, text)])).collect() == []
