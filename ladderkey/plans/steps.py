@@ -16,10 +16,10 @@ from ladderkey.operators.curve import curve_of
 from ladderkey.operators.flattening import CompatKey, compat_threshold
 from ladderkey.operators.scaling import scale_buckets
 from ladderkey.operators.splitting import SplitTree, split
-from ladderkey.plans.csv_files import numeric_columns, restored_files
+from ladderkey.plans.csv_files import numeric_columns
 from ladderkey.plans.keys import BOUNDS
 from ladderkey.sources import key_files, member_files
-from ladderkey.sources.deliveries import BRANCH_FILES, Delivery, archived_data_lines
+from ladderkey.sources.deliveries import BRANCH_FILES, Delivery, archived_data_lines, restore_in_parts
 from ladderkey.sources.tables import Tables
 from ladderkey.workspace import Sized, run_folder
 
@@ -28,8 +28,9 @@ _Q = "quadratic_coefficient"
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of the files with the right header, every field as text."""
-    delivery = Delivery(spark, restored_files(spark, data_dir), BRANCH_FILES)
-    return delivery.text().select("file_id", *BRANCH_FILES.columns)
+    folder = run_folder(spark, "deliveries")
+    restore_in_parts(Tables(spark, data_dir).read("csv_lines"), folder)
+    return Delivery(spark, folder, BRANCH_FILES).text().select("file_id", *BRANCH_FILES.columns)
 
 
 def cast_values(spark: SparkSession, data_dir: str) -> DataFrame:

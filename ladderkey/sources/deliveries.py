@@ -19,6 +19,7 @@ from ladderkey.errors import UnusableInput
 from ladderkey.functions.numbers import quoted, with_number
 from ladderkey.operators.joins import broadcast_if_small, join_sized, stacked
 from ladderkey.sources.files import replacing
+from ladderkey.sources.text_files import first_lines, is_first_in_file, text_lines
 from ladderkey.workspace import Sized, materialize_measured, materialize_sized
 
 logger = logging.getLogger(__name__)
@@ -27,6 +28,8 @@ logger = logging.getLogger(__name__)
 _FIELD = r'(?:"(?:[^"\\]++|\\.)*+")?+[^,]*+'
 # By default the writer trims text fields.
 WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A restored part has an even share of all lines per shuffle partition, as far as that keeps it within these limits.
+PART_LINES = 5_000, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -38,16 +41,13 @@ class CsvLayout:
     subfolders: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, spark: SparkSession, path: str, value_column: str = "value") -> CsvLayout:
-        """The layout of most of the files at ``path`` that have the field ``value_column``."""
-        lines = text_lines(spark.read.text(path))
+    def of(cls, headers: DataFrame, value_column: str = "value") -> CsvLayout:
+        """The layout of most of the files whose ``first_lines`` have the field ``value_column``."""
         has_field = F.col("line_text").rlike(f'(?i)(^|,)"?{re.escape(value_column)}"?(,|$)')
-        headers = _of_first_lines(lines, F.when(has_field, F.xxhash64("line_text"))).dropna()
-        usual = headers.groupBy("found").count().orderBy(F.desc("count"), "found").first()
+        usual = headers.where(has_field).groupBy("line_text").count().orderBy(F.desc("count"), "line_text").first()
         if usual is None:
-            raise UnusableInput(f"no file at {path} has a column named {value_column}")
-        header = lines.where(F.xxhash64("line_text") == usual.found).first().line_text
-        return cls(tuple(re.findall(r'(?:^|,)("(?:\\.|[^"])*"|[^,]*)', header)), value_column)
+            raise UnusableInput(f"no file has a column named {value_column}")
+        return cls(tuple(re.findall(r'(?:^|,)("(?:\\.|[^"])*"|[^,]*)', usual.line_text)), value_column)
 
     @property
     def names(self) -> list[str]:
@@ -88,25 +88,15 @@ class CsvLayout:
 BRANCH_FILES = CsvLayout(("ref", "branch", "value", "remark"), subfolders=("file_id long",))
 
 
-def text_lines(files: DataFrame) -> DataFrame:
-    """From a text source, batch or streaming: ``source_file``, ``in_first_split``, ``line_text``, subfolders."""
-    origin = "_metadata.file_path AS source_file", "_metadata.file_block_start = 0 AS in_first_split"
-    return files.selectExpr(*origin, "*").withColumnRenamed("value", "line_text")
-
-
-def _of_first_lines(lines: DataFrame, fact: Column) -> DataFrame:
-    """Per file in ``text_lines``, ``fact`` of its first line as ``found``. One task reads a split, and in order.
-
-    A fact of fixed size is aggregated as the lines pass by; the text itself would have them all sorted.
-    """
+def refused_files(lines: DataFrame, layout: CsvLayout) -> Sized:
+    """For a batch of a stream of ``text_lines``: each ``source_file`` whose header is wrong, with the ``reason``."""
     numbered = lines.where("in_first_split").withColumn("place", F.monotonically_increasing_id())
-    return numbered.groupBy("source_file").agg(F.min_by(fact, "place").alias("found"))
+    judged = numbered.groupBy("source_file").agg(F.min_by(layout.is_header("line_text"), "place").alias("is_right"))
+    return materialize_sized(_refusals(judged.where("NOT is_right")))
 
 
-def refused_files(lines: DataFrame, layout: CsvLayout) -> Sized:
-    """The ``source_file`` of each file in ``text_lines`` whose header is wrong, with the ``reason``."""
-    wrong = _of_first_lines(lines, layout.is_header("line_text")).where("NOT found")
-    return materialize_sized(wrong.selectExpr("source_file", "'wrong_header' AS reason"))
+def _refusals(files: DataFrame) -> DataFrame:
+    return files.selectExpr("source_file", "'wrong_header' AS reason")
 
 
 def without_files(rows: DataFrame, files: Sized) -> DataFrame:
@@ -117,33 +107,29 @@ def without_files(rows: DataFrame, files: Sized) -> DataFrame:
 
 
 class Delivery:
-    """A folder of CSV files, whose headers are checked once. A large file is read by many tasks."""
+    """A folder of CSV files. The headers are checked once, on one line of each file; then any table reads it once.
+
+    A large file is read by many tasks, and no line is shuffled. An empty file has no header and is refused.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: CsvLayout | None = None):
-        self.path, self.layout = path, layout or CsvLayout.of(spark, path)
-        lines = text_lines(spark.read.text(path))
-        for name, kind in map(str.split, self.layout.subfolders):
-            lines = lines.withColumn(name, (F.col(name) if name in lines.columns else F.lit(None)).cast(kind))
-        subfolders = lines.columns[3:]
-        lines = lines.withColumn("like_header", F.col("in_first_split") & self.layout.is_header("line_text"))
-        openings, measured = materialize_measured(
-            _openings(lines, subfolders), refused="count_if(line_text IS NULL)", strays="count(line_text)"
-        )
-        refused = openings.where("line_text IS NULL").selectExpr("source_file", "'wrong_header' AS reason")
-        self.refused = Sized(refused, measured["refused"])
+        files = spark.read.text(path)
+        headers = first_lines(files).frame
+        self.path, self.layout = path, layout or CsvLayout.of(headers)
+        refused = _refusals(headers.where(~self.layout.is_header("line_text")))
+        self.refused = Sized(refused, refused.count())
         if self.refused.rows:
             logger.warning("refused %d files at %s for their header", self.refused.rows, path)
 
-        data = lines.where("NOT like_header AND trim(line_text) != ''")
-        if measured["strays"]:
-            strays = openings.where("line_text IS NOT NULL").withColumn("lines", F.expr("explode(sequence(1L, lines))"))
-            data = stacked(data, strays)
-        fields = self.layout.fields("line_text")
-        self._text = without_files(data, self.refused).select(*fields, *subfolders, "source_file")
+        lines = text_lines(files)
+        for name, kind in map(str.split, self.layout.subfolders):
+            lines = lines.withColumn(name, (F.col(name) if name in lines.columns else F.lit(None)).cast(kind))
+        self._lines = lines
 
     def text(self) -> DataFrame:
         """The data lines of the files that were not refused, field by field, with their ``source_file``."""
-        return self._text
+        is_header = is_first_in_file(F.col("in_first_split") & self.layout.is_header("line_text"))
+        return self._fields(self._lines.where(~is_header))
 
     def judged(self) -> DataFrame:
         """``text`` with the number as ``value``; a rejected line has its ``value_text`` and a ``reason`` instead."""
@@ -152,43 +138,54 @@ class Delivery:
                           WHEN {field} IS NULL THEN 'no_value'
                           WHEN abs(try_cast({field} AS double)) = double('inf') THEN 'infinite'
                           ELSE 'not_a_number' END"""
-        return self._numbered(f"IF(_number IS NULL, {field}, NULL) AS value_text", f"{reason} AS reason")
+        return self._numbered(self.text(), f"IF(_number IS NULL, {field}, NULL) AS value_text", f"{reason} AS reason")
 
     def accepted(self) -> DataFrame:
         """The accepted lines, with the number as ``value`` in place of its text."""
-        return self._numbered().where("value IS NOT NULL").drop("source_file")
+        # A header whose value field has no digit drops out like any other line without a number.
+        lines = self.text() if re.search(r"\d", self.layout.value_column) else self._fields(self._lines)
+        return self._numbered(lines).where("value IS NOT NULL").drop("source_file")
 
     def rejected(self) -> DataFrame:
         """The other lines of the files that were not refused, with their ``value_text`` and the ``reason``."""
         return self.judged().where("value IS NULL").drop("value")
 
-    def _numbered(self, *added: str) -> DataFrame:
-        numbered = with_number(self._text, self.layout.value_column, "_number").selectExpr("*", *added)
+    def _fields(self, lines: DataFrame) -> DataFrame:
+        data = without_files(lines.where("trim(line_text) != ''"), self.refused)
+        return data.select(*self.layout.fields("line_text"), *lines.columns[3:], "source_file")
+
+    def _numbered(self, text: DataFrame, *added: str) -> DataFrame:
+        numbered = with_number(text, self.layout.value_column, "_number").selectExpr("*", *added)
         return numbered.drop(self.layout.value_column).withColumnRenamed("_number", "value")
 
 
-def _openings(lines: DataFrame, subfolders: list[str]) -> DataFrame:
-    """What is irregular in the first split of each file, where its header cannot be told from a repeat by itself.
+def restore_files(archive: DataFrame, path: str) -> None:
+    """Write a table of ``file_id``, ``line_no`` and ``line_text`` out as one file per ``file_id=...`` subfolder.
 
-    A row without ``line_text`` says that the file opens with something else. Any other counts the ``lines`` that
-    repeat the header in that spelling further down.
+    A file has one writer, so its lines meet in one task. They pass through a sort that spills, never through memory.
     """
-    numbered = lines.where("in_first_split").withColumn("place", F.monotonically_increasing_id())
-    kinds = numbered.groupBy("source_file", *subfolders, F.expr("IF(like_header, line_text, NULL) AS line_text"))
-    kinds = kinds.agg(F.expr("min(place) AS place"), F.expr("count(*) AS lines"))
-    kinds = kinds.withColumn("opens", F.expr("place = min(place) OVER (PARTITION BY source_file)"))
-    return kinds.withColumn("lines", F.expr("lines - int(opens)")).where("IF(line_text IS NULL, opens, lines > 0)")
+    _write_lines(archive, path, "file_id")
 
 
-def restore_files(archive: DataFrame, path: str) -> None:
-    """Write a table of ``file_id``, ``line_no`` and ``line_text`` out as one file per ``file_id=...`` subfolder.
+def restore_in_parts(archive: DataFrame, path: str) -> None:
+    """``restore_files`` for archives with files too large for one writer: each becomes several, in ``part=...``.
 
-    A file has one writer, so its lines meet in one task. They pass through a sort that spills, never through memory.
+    A part has a run of the file's lines under the file's own header, so a ``Delivery`` of the parts has the same
+    data lines, and refuses all parts of a file or none.
     """
+    fewest, most = PART_LINES
+    partitions = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = min(max(archive.count() // partitions, fewest), most)
+    later_parts = archive.where(f"line_no % {size} = 0").selectExpr("file_id", f"line_no div {size} AS part")
+    headers = archive.where("line_no = 1").join(later_parts, "file_id")
+    _write_lines(stacked(archive.withColumn("part", F.expr(f"line_no div {size}")), headers), path, "file_id", "part")
+
+
+def _write_lines(lines: DataFrame, path: str, *subfolders: str) -> None:
     # Readers take a leading U+FEFF for a byte order mark, so a header that starts with one needs a real mark too.
     text = F.expr(r"IF(line_no = 1 AND startswith(line_text, '\uFEFF'), '\uFEFF' || line_text, line_text) AS line_text")
-    ordered = archive.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    replacing(ordered.select("file_id", text)).option("maxRecordsPerFile", 0).partitionBy("file_id").text(path)
+    ordered = lines.repartition(*subfolders).sortWithinPartitions(*subfolders, "line_no")
+    replacing(ordered.select(*subfolders, text)).option("maxRecordsPerFile", 0).partitionBy(*subfolders).text(path)
 
 
 def archived_data_lines(archive: DataFrame, layout: CsvLayout) -> DataFrame:

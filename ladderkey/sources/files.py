@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations, product
 from urllib.parse import unquote
 
+from pyarrow import fs
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -19,6 +20,21 @@ def resolve(spark: SparkSession, name: str) -> tuple:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system and path of a file that ``input_files`` names, for a task that reads it itself."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), unquote(rest)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
+def input_files(table: DataFrame) -> list[str]:
+    """The URIs of the files that a table reads, spelled as its ``_metadata.file_path`` spells them."""
+    # Joined into one text, a million names cross from the JVM in one call.
+    join = getattr(table.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join
+    return [name.replace(":///", ":/", 1) for name in join("\n", table._jdf.inputFiles()).splitlines()]
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, path = resolve(spark, pattern)
@@ -75,8 +91,5 @@ def _input_roots(table: DataFrame) -> list[str]:
     for leaf in map(leaves.apply, range(leaves.size())):
         if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
             roots += leaf.relation().location().rootPaths().mkString("\n").splitlines()
-    # Joined into one text, a million names cross from the JVM in one call.
-    join = getattr(table.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join
-    files = join("\n", table._jdf.inputFiles()).splitlines()
     inside = tuple(f"{root}/" for root in roots)
-    return [*roots, *(path for path in map(unquote, files) if not path.replace(":///", ":/").startswith(inside))]
+    return [*roots, *(path for path in map(unquote, input_files(table)) if not path.startswith(inside))]

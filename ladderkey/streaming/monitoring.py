@@ -10,8 +10,9 @@ from ladderkey.operators.key_ring import KeyRing
 from ladderkey.operators.ranking import count_by
 from ladderkey.operators.scans import scan, total
 from ladderkey.sources.batch_table import BatchTable
-from ladderkey.sources.deliveries import CsvLayout, refused_files, text_lines, without_files
+from ladderkey.sources.deliveries import CsvLayout, refused_files, without_files
 from ladderkey.sources.tables import batch_bytes
+from ladderkey.sources.text_files import text_lines
 from ladderkey.streaming.job import SMALL_STATE, StreamJob
 
 

@@ -1,6 +1,8 @@
 """The file-to-file jobs: what they write, what they refuse, and what a rerun leaves. Damaged files are made up."""
 
 import csv
+import gzip
+import zlib
 
 import pytest
 
@@ -10,10 +12,12 @@ from ladderkey.jobs.csv_keys import build_key_file, encode_csv, ingest_csv, relo
 from ladderkey.operators.curve import curve_of
 from ladderkey.operators.splitting import split
 from ladderkey.plans.catalog import all_queries
+from ladderkey.sources import deliveries
 from ladderkey.sources.deliveries import BRANCH_FILES, CsvLayout, Delivery, account_for_lines, restore_files
 from ladderkey.sources.key_files import load_key
 from ladderkey.sources.member_files import read_members, write_members
 from tests.comparing import tuples
+from tests.metering import metered
 from tests.odd_tables import HEADER, write_tables
 
 # The key of 0, 1 and 3 at threshold 2. All of its arithmetic is exact, so it can be compared as text.
@@ -153,6 +157,46 @@ def test_only_the_first_line_of_a_file_in_many_splits_is_its_header(spark, tmp_p
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("layout", [CsvLayout(("a", "value")), None], ids=["given layout", "found layout"])
+@pytest.mark.parametrize("table", [Delivery.text, Delivery.judged, Delivery.accepted])
+def test_data_lines_are_read_once_and_never_shuffled(spark, tmp_path, layout, table):
+    body = [*(f"x,{no}" for no in range(5000)), "a,value"]
+    folder = write_folder(tmp_path / "in", one=["a,value", *body], two=["a,value", *body], bad=["b;value", *body])
+    with metered(spark) as checking:
+        delivery = Delivery(spark, folder, layout)
+    with metered(spark) as reading:
+        rows = table(delivery).toArrow().num_rows
+    assert rows == (10_000 if table is Delivery.accepted else 10_002)
+    assert checking.rows_read <= 3 * 3
+    assert 3 * 5002 <= reading.rows_read <= 3 * 5003
+    assert reading.rows_shuffled == 0
+
+
+@pytest.mark.parametrize("suffix, compress", [("csv", bytes), ("csv.gz", gzip.compress), ("deflate", zlib.compress)])
+def test_headers_are_found_under_any_codec_line_end_and_file_name(spark, tmp_path, suffix, compress):
+    wide = "a" * 10_000
+    files = {"é 100%": f"\N{BOM}{wide},value\r\nx,1\r\n", "cr": f"{wide},value\rx,2", "b+d #1": "b,value\nx,3"}
+    for name, text in files.items():
+        (tmp_path / f"{name}.{suffix}").write_bytes(compress(text.encode()))
+    delivery = Delivery(spark, str(tmp_path))
+    assert (delivery.refused.rows, tuples(delivery.text(), "value")) == (1, [("1",), ("2",)])
+
+
+def test_a_header_that_is_a_number_is_no_value_but_its_repeat_is(spark, tmp_path):
+    folder = write_folder(tmp_path / "in", years=["name,2024", "a,5", "name,2024"], empty=[])
+    delivery = Delivery(spark, folder, CsvLayout(("name", "2024"), "2024"))
+    assert (delivery.refused.rows, tuples(delivery.accepted())) == (1, [("a", 5), ("name", 2024)])
+
+
+def test_a_large_archived_file_is_restored_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "PART_LINES", (100, 100))
+    files = {1: [HEADER, *(f"r,b,{no}" for no in range(950)), HEADER], 2: ["wrong", *[HEADER] * 299], 3: [HEADER]}
+    rows = [(file_id, no, line) for file_id, lines in files.items() for no, line in enumerate(lines, 1)]
+    scanned = all_queries()["csv_scan"](spark, write_tables(tmp_path, {"csv_lines": rows}))
+    assert tuples(scanned, "file_id", "value") == sorted((1, str(value)) for value in [*range(950), "value"])
+    assert sum("file_id=1/" in name for name in scanned.inputFiles()) == 10
+
+
 def test_archived_lines_are_restored_in_order(spark, tmp_path):
     archive = spark.range(3000).selectExpr("id % 3 AS file_id", "id div 3 + 1 AS line_no", "string(id) AS line_text")
     restore_files(archive.orderBy("line_text").repartition(5), str(tmp_path / "files"))
