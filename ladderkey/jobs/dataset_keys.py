@@ -55,8 +55,8 @@ def encode_datasets(entries: DataFrame, keys: DataFrame, output_path: str) -> Da
 
 
 def _store_keys(found: Datasets, pending: Sized, path: str) -> DataFrame:
-    """Replace the keys of the ``pending`` datasets, except those whose bounds do not rise, which are returned."""
-    buckets = monotone_buckets(found.buckets(pending.frame)).frame
+    """Replace the ``pending`` datasets' keys, except those that overflow or do not rise, which are returned."""
+    buckets = monotone_buckets(found.buckets(pending.frame), "overflows").frame
     buckets = materialize(buckets.withColumnRenamed("column_id", "dataset_id"))
     checks = (
         stacked(buckets, pending.frame.select(*_SAME_INPUT))
@@ -64,7 +64,7 @@ def _store_keys(found: Datasets, pending: Sized, path: str) -> DataFrame:
         .agg(
             F.expr("max(fingerprint) AS fingerprint"),
             F.expr("count(bucket_id) AS bucket_count"),
-            F.expr(f"count(bucket_id) = count_if({BOUNDS_RISE}) AS rises"),
+            F.expr(f"count(bucket_id) = count_if({BOUNDS_RISE} AND NOT overflows) AS rises"),
         )
     )
     sound = join_sized(buckets, Sized(checks.where("rises").drop("rises"), pending.rows), ["dataset_id"])

@@ -84,14 +84,19 @@ class Datasets:
         return split_each(curves, thresholds).leaves()
 
     def compat_faults(self) -> DataFrame:
-        """Per ready dataset, in how many buckets the compat formulas fail or misbehave, and whether they give a key."""
+        """Per ready dataset, in how many buckets the compat formulas fail or misbehave, and whether they give a key.
+
+        A dataset whose splitting overflows has no buckets to judge, so its counts are null.
+        """
         scaled = scale_buckets(self.buckets(self.ready())).frame.withColumnRenamed("column_id", "dataset_id")
         tops = Sized(self.statuses.selectExpr("dataset_id", "max_value AS max_plaintext"), self.count)
-        faults = scaled.join(broadcast_if_small(tops), "dataset_id").groupBy("dataset_id").agg(
-            F.expr("count(*) AS bucket_count"),
-            F.expr("count_if(width NOT BETWEEN min_plaintext AND max_plaintext) AS failed_lookups"),
-            F.expr("count_if(scale_factor IS NULL) AS null_scales"),
-            F.expr("count_if(scale_factor < 0) AS negative_scales"),
-            F.count_if(curve_falls("quadratic_coefficient", "width")).alias("falling_curves"),
-        )
-        return faults.withColumn("buildable", F.expr("failed_lookups = 0 AND null_scales = 0"))
+        counted = {
+            "bucket_count": F.lit(True),
+            "failed_lookups": F.expr("width NOT BETWEEN min_plaintext AND max_plaintext"),
+            "null_scales": F.expr("scale_factor IS NULL"),
+            "negative_scales": F.expr("scale_factor < 0"),
+            "falling_curves": curve_falls("quadratic_coefficient", "width"),
+        }
+        counts = [F.when(~F.bool_or("overflows"), F.count_if(holds)).alias(name) for name, holds in counted.items()]
+        faults = scaled.join(broadcast_if_small(tops), "dataset_id").groupBy("dataset_id").agg(*counts)
+        return faults.withColumn("buildable", F.expr("failed_lookups <=> 0 AND null_scales <=> 0"))

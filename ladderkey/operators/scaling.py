@@ -68,7 +68,7 @@ def scale_buckets(buckets: Sized, *, rising: bool = False) -> Sized:
     return Sized(scaled.drop("earlier"), buckets.rows)
 
 
-def monotone_buckets(buckets: Sized) -> Sized:
+def monotone_buckets(buckets: Sized, *keep: str) -> Sized:
     """The order-preserving key of each column: bucket after bucket takes ``k`` of the code space per row."""
     keyed = scale_buckets(buckets, rising=True).frame.withColumns(
         {
@@ -76,7 +76,7 @@ def monotone_buckets(buckets: Sized) -> Sized:
             "max_encrypted_value": F.expr("min_plaintext + k * (n_before + n)"),
         }
     )
-    return Sized(keyed.select("column_id", *MONOTONE_KEY_COLUMNS), buckets.rows)
+    return Sized(keyed.select("column_id", *MONOTONE_KEY_COLUMNS, *keep), buckets.rows)
 
 
 def checked_monotone_key(buckets: Sized) -> Sized:

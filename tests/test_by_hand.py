@@ -155,7 +155,7 @@ def test_sorted_values_arrive_in_order(spark, tmp_path):
 
 
 def test_datasets_that_overflow_get_no_codes_and_stop_no_other(spark, tmp_path):
-    columns = {1: [0, 1, 1e308], 2: [-1.5e308, 0, 1, 1.5e308], 3: [0, 1, 3]}
+    columns = {1: [0, 1, 1e308], 2: [-1.5e308, 0, 1, 1.5e308], 3: [0, 1, 3], 4: [-1.797e308, -1.796e308, -1.79e308]}
     entries = [(no, dataset, str(value)) for dataset, values in columns.items() for no, value in enumerate(values)]
     datasets = [(dataset, None, 2) for dataset in columns]
     folder = write_tables(tmp_path, {"datasets": datasets, "dataset_values": entries})
@@ -164,4 +164,6 @@ def test_datasets_that_overflow_get_no_codes_and_stop_no_other(spark, tmp_path):
     with_code = coded.where("bucket_id IS NOT NULL OR code IS NOT NULL")
     assert tuples(with_code, "dataset_id", "bucket_id") == [(3, 1), (3, 1), (3, 2)]
     audited = QUERIES["audit_compat_formulas"](spark, folder)
-    assert tuples(audited, "dataset_id", "bucket_count") == [(1, 2), (2, 1), (3, 2)]
+    assert tuples(audited.where("dataset_id IN (1, 3)"), "bucket_count") == [(2,), (2,)]
+    assert tuples(audited.where("dataset_id IN (2, 4)")) == [(dataset, *[None] * 5, False) for dataset in (2, 4)]
+    assert tuples(QUERIES["build_dataset_keys"](spark, folder), "dataset_id") == [(3,), (3,)]
