@@ -9,6 +9,7 @@ Every n-gram has a vector, but each learns at a pace of its own, set by the evid
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -55,6 +56,17 @@ class SubwordModel(NamedTuple):
         shares = self.vectors @ (self.weights[:, 1:] - self.weights[:, :1])
         return self._replace(vectors=shares.astype(np.float32), weights=np.array([[0.0, 1.0]]))
 
+    def to_bytes(self) -> bytes:
+        """The model as the content of an ``.npz`` file."""
+        content = io.BytesIO()
+        np.savez(content, **self._asdict())
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> SubwordModel:
+        """Undo ``to_bytes``."""
+        return cls(**np.load(io.BytesIO(content)))
+
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole UTF-8 text."""
         # Averaging commutes with the linear layer, so each n-gram needs only its share of the margin.
@@ -92,9 +104,9 @@ class _Frequencies:
     """
 
     def __init__(self, texts: pa.Array, buckets: np.ndarray):
-        split = pa.chunked_array([_words(texts[rows]) for rows in arrays.chunk_slices(texts)])
-        numbered = pc.list_flatten(split).combine_chunks().dictionary_encode()
-        self._text_count, self._word_count, self._bucket_count = len(texts), len(numbered.dictionary), len(buckets)
+        chunks = [_word_counts(texts[rows]) for rows in arrays.chunk_slices(texts)]
+        numbered = pa.concat_arrays([words for words, _ in chunks]).dictionary_encode()
+        self._word_count, self._bucket_count = len(numbered.dictionary), len(buckets)
         place_of = np.full(1 << BUCKET_BITS, -1, np.int32)
         place_of[buckets] = np.arange(len(buckets))
 
@@ -106,22 +118,29 @@ class _Frequencies:
             self._blocks.append((words + bags.first_text, Ragged(places[places >= 0], offsets_of(lengths[words]))))
             grams.append(bags.sizes() - BAG_PADDING)
 
-        owners = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
-        cells, counts = np.unique(owners * self._word_count + numbered.indices.to_numpy(), return_counts=True)
-        self._text, self._word = np.divmod(cells, self._word_count)
-        sizes = np.bincount(self._text, counts * np.concatenate(grams)[self._word], len(texts)) + BAG_PADDING
-        self._frequency = counts / sizes[self._text]
+        self._batches, grams = [], np.concatenate(grams)
+        numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(words) for words, _ in chunks]))
+        for rows, (_, (text, word, counts)), number in zip(arrays.chunk_slices(texts), chunks, numbers):
+            sizes = np.bincount(text, counts * grams[number[word]], rows.stop - rows.start) + BAG_PADDING
+            self._batches.append((rows, text, number[word], counts / sizes[text]))
 
     def means(self, by_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean of ``by_bucket`` over its bag."""
         by_word = np.zeros(self._word_count, by_bucket.dtype)
         for words, places in self._blocks:
             by_word[words] = np.add.reduceat(by_bucket.take(places.values), places.offsets[:-1])
-        return np.bincount(self._text, by_word.take(self._word) * self._frequency, self._text_count)
+        return np.concatenate(
+            [
+                np.bincount(text, by_word.take(word) * frequency, rows.stop - rows.start)
+                for rows, text, word, frequency in self._batches
+            ]
+        )
 
     def spread(self, by_text: np.ndarray) -> np.ndarray:
         """For each bucket, the sum of ``by_text`` weighed by the bucket's share of each bag."""
-        by_word = np.bincount(self._word, by_text.take(self._text) * self._frequency, self._word_count)
+        by_word = np.zeros(self._word_count)
+        for rows, text, word, frequency in self._batches:
+            np.add.at(by_word, word, by_text[rows].take(text) * frequency)
         by_bucket = np.zeros(self._bucket_count)
         for words, places in self._blocks:
             np.add.at(by_bucket, places.values, by_word[words].repeat(places.lengths))
@@ -143,8 +162,8 @@ def train(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> Subwor
         return model
 
     frequencies = _Frequencies(texts, buckets)
-    rates = LEARNING_RATE * pace[:, None], LEARNING_RATE, BIAS_LEARNING_RATE
-    optimizers = [_Adam(parameter, rate) for parameter, rate in zip(model[1:], rates)]
+    of_vectors, of_weights = _Adam(model.vectors, LEARNING_RATE * pace), _Adam(model.weights, LEARNING_RATE)
+    of_bias = _Adam(model.bias[None], BIAS_LEARNING_RATE)
     contrast = np.array([-1.0, 1.0])
     for _ in range(EPOCHS):
         direction = (model.weights @ contrast).astype(np.float32)
@@ -152,36 +171,43 @@ def train(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> Subwor
         margin = frequencies.means(shares) + model.bias @ contrast
         error = (_softmax_of_margin(margin) - labels) * importance
         pull = frequencies.spread(error).astype(np.float32) + SPARSITY / len(labels) * np.tanh(shares)
-        gradients = np.outer(pull, direction), np.outer(pull @ model.vectors, contrast), error.sum() * contrast
-        for optimizer, gradient in zip(optimizers, gradients):
-            optimizer.step(gradient)
+        of_weights.step(pull @ model.vectors, contrast)
+        of_vectors.step(pull, direction)
+        of_bias.step(error.sum(keepdims=True), contrast)
     return model
 
 
 class _Adam:
-    """Updates one array in place."""
+    """Updates one matrix in place, with one rate for all its rows or one for each."""
 
     def __init__(self, parameter: np.ndarray, rate: np.ndarray | float):
-        self._parameter, self._rate = parameter, np.full_like(parameter, rate)
+        self._parameter, self._rate = parameter, np.full(len(parameter), rate, parameter.dtype)
         self._mean, self._square, self._steps = np.zeros_like(parameter), np.zeros_like(parameter), 0
 
-    def step(self, gradient: np.ndarray) -> None:
+    def step(self, by_row: np.ndarray, by_column: np.ndarray) -> None:
+        """Follow the gradient that is the outer product of the two, without ever holding all of it."""
         self._steps += 1
-        for first in range(0, len(gradient), UPDATE_ROWS):
+        for first in range(0, len(by_row), UPDATE_ROWS):
             rows = slice(first, first + UPDATE_ROWS)
-            self._mean[rows] = mean = 0.9 * self._mean[rows] + 0.1 * gradient[rows]
-            self._square[rows] = square = 0.99 * self._square[rows] + 0.01 * gradient[rows] ** 2
+            gradient = np.outer(by_row[rows], by_column)
+            self._mean[rows] = mean = 0.9 * self._mean[rows] + 0.1 * gradient
+            self._square[rows] = square = 0.99 * self._square[rows] + 0.01 * gradient**2
             mean, square = mean / (1 - 0.9**self._steps), square / (1 - 0.99**self._steps)
-            self._parameter[rows] -= self._rate[rows] * mean / (np.sqrt(square) + 1e-12)
+            self._parameter[rows] -= self._rate[rows, None] * mean / (np.sqrt(square) + 1e-12)
 
 
 def _softmax_of_margin(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def _words(texts: pa.Array) -> pa.ListArray:
+def _word_counts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of the texts, and three rows: a text, the place of one of its words, and how often."""
     words = [text.translate(_PUNCTUATION_TO_GAP).lower().split() for text in texts.to_pylist()]
-    return pa.array(words, pa.list_(pa.binary()))
+    split = pa.array(words, pa.list_(pa.binary()))
+    numbered = split.flatten().dictionary_encode()
+    cells = pc.list_parent_indices(split).to_numpy() << 32 | numbered.indices.to_numpy()
+    cells, counts = np.unique(cells, return_counts=True)
+    return numbered.dictionary, np.array([cells >> 32, cells & (1 << 32) - 1, counts], np.int32)
 
 
 def _bags(texts: pa.Array) -> Iterator[_Bags]:

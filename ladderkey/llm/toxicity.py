@@ -2,29 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderkey.llm.frames import boxed, staged, unboxed, utf8
+from ladderkey.llm.frames import Staged, boxed, staged, unboxed, utf8
 from ladderkey.llm.subword_model import SubwordModel, train
 from ladderkey.operators.joins import stacked
 
 THRESHOLD = 0.3
+ROWS_PER_LABEL = 10_000
+BYTES_PER_LABEL = 16 << 20
+
+_EXAMPLE = pa.schema({"label": pa.int64(), "draw": pa.int64(), "text": pa.binary(), "importance": pa.float64()})
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, rows_per_label: int = 10_000, bytes_per_label: int = 16 << 20
+    docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL, bytes_per_label: int = BYTES_PER_LABEL
 ) -> SubwordModel:
-    """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
+    """Learn from the ``training_sample``. Without any labelled document, every score is about 0.
+
+    A task does the training, and is run again if its executor is lost. Only the folded model, of at most 8 MB,
+    comes back.
+    """
+    sample = training_sample(docs, labels, rows_per_label, bytes_per_label)
+    (fitted,) = sample.frame.repartition(1).mapInArrow(_train_in_task, "model binary").toArrow()["model"]
+    sample.discard()
+    return SubwordModel.from_bytes(fitted.as_py())
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, bytes_per_label: int) -> Staged:
+    """A ``text`` with its ``label`` for some of the documents that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
     Equal texts are one example per label, so copies neither crowd out nor outweigh other texts. Of each label, a
-    fixed random sample of at most ``rows_per_label`` examples and ``bytes_per_label`` bytes of whole texts is used,
-    weighed to restore the labels' shares of all examples. Null ids and labels are ignored, and an id with both
-    labels is toxic. Without any labelled document, every score is about 0.
+    fixed random sample of at most ``rows_per_label`` examples and ``bytes_per_label`` bytes of whole texts is drawn;
+    a text longer than that is never drawn. Its ``importance`` restores the labels' shares of all examples. Null ids
+    and labels are ignored, an id with both labels is toxic, and a null text is empty.
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = staged(marks.agg(F.expr("max(bigint(toxic)) AS label")))
@@ -32,25 +48,27 @@ def fit_toxicity(
     examples = texts.selectExpr("doc_id", "draw", "octet_length(text) + 1 AS size").join(marks.lookup, "doc_id")
     examples = staged(examples.groupBy("label", "draw", "size").agg(F.min("doc_id").alias("doc_id")))
     marks.discard()
+    labelled = examples.frame.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
 
     def within_bounds(label: int) -> DataFrame:
         own = examples.frame.where(F.col("label") == label).where(F.col("size") <= bytes_per_label)
         sizes = own.select("draw", "size").orderBy("draw").limit(rows_per_label).toArrow()
         fitting = sizes[0].filter(np.cumsum(sizes[1].to_numpy()) <= bytes_per_label)
+        own = own.withColumn("importance", F.lit(labelled[label] / max(len(fitting), 1)))
         return own.where(F.col("draw") <= fitting[-1].as_py()) if len(fitting) else own.limit(0)
 
     drawn = texts.join(F.broadcast(stacked(within_bounds(0), within_bounds(1))), ["doc_id", "draw"])
-    sample = drawn.select("label", "draw", "text").distinct().toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
-    labelled = np.array(examples.frame.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+    sample = staged(drawn.select(*_EXAMPLE.names).distinct())
     examples.discard()
-
-    sampled = sample["label"].to_numpy()
-    return train(sample["text"].combine_chunks(), sampled, labelled[sampled] / np.bincount(sampled)[sampled])
+    return sample
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``score``, from 0 to 1, and ``predicted``, 1 from ``threshold`` on. Only the text counts; null is empty."""
+    """Add ``score``, from 0 to 1, and ``predicted``, 1 from ``threshold`` on; columns of these names are replaced.
+
+    Only the text counts, and null is empty. Every row is scored by itself, repeated ones too, and an empty table
+    stays empty. A very long text is scored whole, for which its task needs about 60 times its size.
+    """
     scored = boxed(docs).withColumn("score", _scorer(docs, model)(utf8("doc.text")))
     return unboxed(scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")), "score", "predicted")
 
@@ -60,6 +78,16 @@ def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOL
     return docs.where(_scorer(docs, model)(utf8("text")) < threshold)
 
 
+def _train_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sample = pa.Table.from_batches([batch.cast(_EXAMPLE) for batch in batches], _EXAMPLE)
+    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
+    model = train(sample["text"].combine_chunks(), sample["label"].to_numpy(), sample["importance"].to_numpy())
+    # The worker lives on, and Arrow would keep the memory for it.
+    del sample
+    pa.default_memory_pool().release_unused()
+    yield pa.record_batch({"model": [model.folded().to_bytes()]})
+
+
 def _scorer(docs: DataFrame, model: SubwordModel) -> Callable[[Column], Column]:
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(model.folded()))
 

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import math
 import random
+import re
 import string
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from ladderkey.llm import subword_model, toxicity
 from tests.llm.corpora import assert_columns_survive, documents, prose
@@ -57,18 +60,26 @@ def test_odd_rows(spark, model):
     assert_columns_survive(kept)
 
 
-def test_the_sample_is_bounded_and_weighed_back(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda *sample: sample)
+def sampled(docs, marks, rows_per_label, bytes_per_label=toxicity.BYTES_PER_LABEL):
+    sample = toxicity.training_sample(docs, marks, rows_per_label, bytes_per_label).frame.toArrow()
+    return sample["text"], sample["label"].to_pylist(), sample["importance"].to_pylist()
+
+
+def test_the_sample_is_bounded_and_weighed_back(spark):
     rows = [(doc_id, str(doc_id).zfill(99 if doc_id < 20 else 9)) for doc_id in [*range(100), 0, 0]] + [(None, "x")]
     marks = [(doc_id, int(doc_id < 20)) for doc_id in range(100)] + [(0, 0), (None, 1), (50, None), (777, 1)]
     marks = spark.createDataFrame(marks, "doc_id long, toxic int")
-    texts, labels, importance = toxicity.fit_toxicity(documents(spark, rows), marks, 40, 500)
+    texts, labels, importance = sampled(documents(spark, rows), marks, 40, 500)
     assert Counter(zip(map(len, texts.to_pylist()), labels, importance)) == {(99, 1, 4): 5, (9, 0, 2): 40}
 
 
-def fitted(spark, rows, *bounds):
+def as_tables(spark, rows):
     marks = spark.createDataFrame([row[::2] for row in rows], "doc_id long, toxic int")
-    return toxicity.fit_toxicity(documents(spark, [row[:2] for row in rows]), marks, *bounds)
+    return documents(spark, [row[:2] for row in rows]), marks
+
+
+def fitted(spark, rows):
+    return toxicity.fit_toxicity(*as_tables(spark, rows))
 
 
 def assert_finds_held_out_insults(model):
@@ -88,10 +99,9 @@ def test_one_text_may_be_a_third_of_the_rows(spark, label):
     assert all(map(np.array_equal, model, fitted(spark, rows[:301])))
 
 
-def test_copies_take_one_place_per_label_in_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda *sample: sample)
+def test_copies_take_one_place_per_label_in_the_sample(spark):
     rows = [(doc_id, f"text {min(doc_id, 8)}", doc_id % 2) for doc_id in range(200)]
-    texts, labels, importance = fitted(spark, rows, 5)
+    texts, labels, importance = sampled(*as_tables(spark, rows), 5)
     assert sorted(zip(texts.to_pylist(), labels)) == sorted({(text.encode(), label) for _, text, label in rows})
     assert set(importance) == {1}
 
@@ -114,3 +124,63 @@ def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.fit_toxicity(documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
     assert model.predict(pa.array([b"anything"]))[0] < 0.001
     assert toxicity.score_toxicity(documents(spark, []), model).collect() == []
+
+
+def test_training_runs_in_a_task_and_survives_its_loss(spark, monkeypatch):
+    def failing_first(*sample, train=subword_model.train):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost for the test")
+        return train(*sample)
+
+    monkeypatch.setattr(toxicity, "train", failing_first)
+    assert_finds_held_out_insults(fitted(spark, list(labelled(random.Random(0), 300))))
+
+
+def plain_score(model, text):
+    """The model's definition, one n-gram at a time."""
+    vector_of, bag = dict(zip(model.buckets.tolist(), model.vectors.astype(float))), []
+    for word in re.findall("[0-9a-z\x80-\U0010ffff]+", text.casefold()):
+        for length in subword_model.GRAM_LENGTHS:
+            for at in range(len(word) + 3 - length):
+                hashed = 0
+                for character in f" {word} "[at : at + length]:
+                    hashed = ((hashed >> 15 ^ hashed) + ord(character)) * 0x9E3779B1 % 2**32
+                bag.append(hashed >> 32 - subword_model.BUCKET_BITS)
+    total = sum((vector_of[bucket] for bucket in bag if bucket in vector_of), np.zeros(len(model.weights)))
+    clean, toxic = total / (len(bag) + subword_model.BAG_PADDING) @ model.weights + model.bias
+    return 1 / (1 + math.exp(clean - toxic))
+
+
+def test_scores_match_a_plain_loop_over_n_grams(model):
+    texts = [text for _, text, _ in labelled(random.Random(4), 10)] + ["", "a", "You, SNARFWIDGET!é\tw12é"]
+    scores = model.predict(pa.array(texts).cast(pa.binary()))
+    assert scores == pytest.approx([plain_score(model, text) for text in texts], rel=1e-3, abs=1e-9)
+
+
+def test_training_follows_the_numerical_gradient_of_the_cross_entropy(monkeypatch):
+    gradients, random_numbers = {}, np.random.default_rng(0)
+
+    def record(optimizer, by_row, by_column):
+        """The first step moves to a random point, and the second notes the gradient there."""
+        parameter = optimizer._parameter
+        if parameter.shape not in gradients:
+            parameter[:] = random_numbers.normal(size=parameter.shape)
+        gradients[parameter.shape] = parameter, np.outer(by_row, by_column)
+
+    monkeypatch.setattr(subword_model._Adam, "step", record)
+    monkeypatch.setattr(subword_model, "EPOCHS", 2)
+    monkeypatch.setattr(subword_model, "SPARSITY", 0)
+    rows = [(0, "you blorp blorp", 1), (1, "thank you", 0), (2, "blorpy tank", 1)]
+    fitted_model = subword_model.train(*as_arrays(rows), np.ones(3))
+
+    def loss_at(parameter, cell, shift):
+        parameter[cell] += shift
+        loss = -np.mean([math.log(abs(1 - label - plain_score(fitted_model, text))) for _, text, label in rows])
+        parameter[cell] -= shift
+        return loss
+
+    assert len(gradients) == 3
+    for parameter, gradient in gradients.values():
+        cells = np.ndindex(parameter.shape)
+        slopes = [(loss_at(parameter, cell, 1 / 64) - loss_at(parameter, cell, -1 / 64)) * 32 for cell in cells]
+        assert gradient.ravel() == pytest.approx(slopes, rel=1e-2, abs=1e-6)
