@@ -44,7 +44,9 @@ def mix_sources(
     and ``taken`` (words, repeats counted). The result depends only on the rows and ``seed``.
 
     A null source is a source of its own, ids may be null, and repeated rows count as often as they occur. A null or
-    blank text has size 0 and is taken once, unless its source gets nothing.
+    blank text has size 0 and is taken once, unless its source gets nothing. A very long text is counted and taken
+    whole, for which its task needs about 15 times its size. Columns with the names of the added ones are replaced,
+    and an empty table stays empty.
     """
     if budget < 0 or max_copies < 1:
         raise UnusableInput("the budget cannot be negative, and a document may be taken at least once")
@@ -118,8 +120,8 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Da
         stepped = staged(bracketed.withColumn("tilt", safe))
         tilts = stepped.lookup
         if stepped.frame.where("NOT solved").isEmpty():
-            break
-    return tilts.select(*targets.columns, "tilt")
+            return tilts.select(*targets.columns, "tilt")
+    raise UnusableInput(f"after {NEWTON_STEPS} Newton steps, the rates of some sources still miss their targets")
 
 
 def _exact_sum(terms: Column) -> Column:

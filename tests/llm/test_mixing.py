@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ladderkey.errors import UnusableInput
 from ladderkey.llm import mixing
 from tests.llm.corpora import assert_columns_survive, documents
 
@@ -87,3 +88,10 @@ def test_a_source_without_weight_gets_nothing_and_caps_hold(spark):
 def test_empty_table(spark):
     docs = documents(spark, [], SCHEMA)
     assert mixing.mixed_corpus(docs, mixing.repeating_weights(docs, [1])).collect() == []
+
+
+def test_rates_that_miss_their_target_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "NEWTON_STEPS", 1)
+    docs = documents(spark, [(1, "a b", "only"), (2, "c d e f g h", "only")], SCHEMA)
+    with pytest.raises(UnusableInput, match="still miss their targets"):
+        mixing.mix_sources(docs, mixing.repeating_weights(docs, [1]), 1.5)
