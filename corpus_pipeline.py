@@ -1,7 +1,8 @@
 """From raw documents to balanced training shards, in five stages.
 
-Every stage takes all that the one before kept. All but the last return rows of ``documents`` unchanged, whatever
-further columns they have; the operators in ``ladderkey.llm`` say what happens to null, empty and repeated rows.
+Every stage takes all that the one before kept, judges whole texts however long they are, and turns an empty table
+into an empty table. All but the last return rows of ``documents`` unchanged, whatever further columns they have and
+whatever those are called.
 """
 
 from __future__ import annotations
@@ -9,36 +10,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderkey.llm.decontamination import drop_contaminated
-from ladderkey.llm.frames import staged
 from ladderkey.llm.mixing import mixed_corpus, repeating_weights
 from ladderkey.llm.near_duplicates import drop_near_duplicates
 from ladderkey.llm.queries import MAX_COPIES, MIX_BUDGET, SHARDS, SOURCE_WEIGHTS, read_table
 from ladderkey.llm.sharding import assign_shards
+from ladderkey.llm.stages import run_stages
 from ladderkey.llm.toxicity import drop_toxic, fit_toxicity
 
+INPUT_TABLES = "documents", "labels", "benchmark"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled documents in ``sf_dir`` finds toxic."""
+    """Drop the documents that a model of the labelled documents in ``sf_dir`` finds toxic.
+
+    A null text counts as empty, repeated rows stay or go together, and without labels everything stays.
+    """
     return drop_toxic(docs, fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of its five-word shingles."""
+    """Keep one document of each group that is linked by sharing 80% of its five-word shingles.
+
+    It is the one with the least id, null being last, and it stays once even if its row is repeated. Null and blank
+    texts are linked with nothing.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark in ``sf_dir``, even an edited one."""
+    """Drop the documents that hold an item of the benchmark in ``sf_dir``, even an edited one.
+
+    An item of one or two ordinary words, such as "yes", is no reason to drop a document. A null text holds nothing,
+    and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Null is a source of its own, a null or blank text is taken once, and repeated rows count as often as they occur.
+    """
     return mixed_corpus(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MAX_COPIES)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and its ``slot`` there."""
+    """Add each row's ``shard`` and its ``slot`` there, in place of any columns of these names.
+
+    Every row gets a slot of its own, also one that is repeated or has a null id.
+    """
     return assign_shards(docs, SHARDS)
 
 
@@ -51,12 +71,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs, previous = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        written = staged(stage(spark, docs, sf_dir))
-        if previous:
-            previous.discard()
-        docs, previous = written.frame, written
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to ``documents``. Each result is written as Parquet and read again.
+
+    Given a ``work_dir``, the results stay there, and a run that was stopped goes on after its last finished stage.
+    """
+    return run_stages(STAGES, [read_table(spark, sf_dir, name) for name in INPUT_TABLES], sf_dir, work_dir)

@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import CLASHING, assert_columns_survive, prose
@@ -47,5 +48,28 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert_columns_survive(rows, "shard")
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls, work = [], str(tmp_path / "work")
+
+    def stage(name):
+        def drop_one(spark, docs, sf_dir):
+            calls.append(name)
+            stops = F.raise_error("stopped for the test").isNull() if calls == ["a", "b"] else F.lit(True)
+            return docs.where(F.col("text") != name).where(stops)
+
+        return name, drop_one
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abc")))
+    folder = write_tables(tmp_path, [(no, text, None) for no, text in enumerate("abcd")], [], [])
+    with pytest.raises(Exception, match="stopped for the test"):
+        corpus_pipeline.run(spark, folder, work)
+    for _ in range(2):
+        assert [row.text for row in corpus_pipeline.run(spark, folder, work).collect()] == ["d"]
+    assert calls == ["a", "b", "b", "c"]
+
+    write_tables(tmp_path, [(1, "changed input", None)], [], [])
+    assert [row.text for row in corpus_pipeline.run(spark, folder, work).collect()] == ["changed input"]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [], [])).collect() == []
