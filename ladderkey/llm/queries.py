@@ -15,6 +15,7 @@ from ladderkey.llm.decontamination import find_benchmark_items
 from ladderkey.llm.frames import utf8
 from ladderkey.llm.mixing import mix_sources, repeating_weights
 from ladderkey.llm.near_duplicates import group_near_duplicates
+from ladderkey.llm.packing import cut_into_pieces, place_pieces
 from ladderkey.llm.passages import remove_repeated_passages
 from ladderkey.llm.sharding import assign_shards
 from ladderkey.llm.suffixes import remove_repeated_bytes
@@ -28,6 +29,9 @@ MAX_COPIES = 2
 SHARDS = 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
+PACKING_END_ID = 1
+SEQUENCE_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,5 +95,15 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(digests, SHARDS).selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document, or of each piece of a longer one, in sequences of at most 4096 tokens.
+
+    The vocabulary is taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER_FILE)
+    pieces = cut_into_pieces(_texts(spark, data_dir), tokenizer, PACKING_END_ID, SEQUENCE_TOKENS)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,38 @@ REMEMBERED_WORDS = 2_000_000
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
+# What comes before the model in a tokenizer that lowers the case, drops white space and marks the ends of words.
+_WORD_END_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
+
+def task_tokenizer(definition: str) -> TaskTokenizer:
+    """The fastest tokenizer that is exact for the content of this vocabulary file."""
+    steps = json.loads(definition)
+    marks_word_ends = all(steps.get(name) == step for name, step in _WORD_END_STEPS.items())
+    matches_as_written = not any(token["normalized"] for token in steps.get("added_tokens", ()))
+    return (WordEndTokenizer if marks_word_ends and matches_as_written else TaskTokenizer)(definition)
+
 
 class TaskTokenizer:
     """Encodes whole texts without added special tokens, and gives exactly the ids that the library gives."""
@@ -92,6 +126,31 @@ class TaskTokenizer:
         return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
+class WordEndTokenizer(TaskTokenizer):
+    """For ``_WORD_END_STEPS``, none of which reaches over a ``_word_cuts`` cut either."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        parts = {letter: self._split(self._tokenizer.normalizer.normalize_str(letter)) for letter in _LATIN_LETTERS}
+        self._spelling = {ord(letter): own[0] for letter, own in parts.items() if len(own) == 1}
+        self._by_word = True
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words. One of plain letters is only respelled, and goes straight to the model."""
+        only_letters = pc.match_substring_regex(words, f"^ ?[{''.join(map(chr, self._spelling))}]+$")
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids = [
+            [token.id for token in tokenize(word.lstrip().translate(self._spelling))]
+            if is_plain
+            else encode(word, add_special_tokens=False).ids
+            for word, is_plain in zip(np.asarray(words).tolist(), np.asarray(only_letters).tolist())
+        ]
+        ends = len(self._ids.values) + np.cumsum(list(map(len, ids)), dtype=np.int64)
+        values = np.append(self._ids.values, np.fromiter(chain.from_iterable(ids), np.uint32))
+        self._ids = Ragged(values, np.append(self._ids.offsets, ends))
+        self._words = pa.concat_arrays([self._words, words])
+
+
 def _never_merges_words(tokenizer: Tokenizer) -> bool:
     """Whether this is plain byte-level BPE, whose tokens hold every byte and never reach over a ``_word_cuts`` cut."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
