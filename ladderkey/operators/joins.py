@@ -61,6 +61,13 @@ def join_sized(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inn
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop("_salt", *renamed.values())
 
 
+def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left equi-join by a shuffle in which the hot keys of ``rows`` are spread, for a table of any size."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, table = _salt_hot_keys(rows, table, on, partitions)
+    return rows.join(table, [*on, "_salt"], how).drop("_salt")
+
+
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """``join_sized`` for a table whose size is not known yet."""
     return join_sized(rows, materialize_sized(table), on, how)
