@@ -12,6 +12,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ladderkey.operators.joins import join_salted
 from ladderkey.sources.files import remove_own_folder, resolve
 from ladderkey.workspace import run_folder
 
@@ -37,8 +38,15 @@ def utf8(text: str | Column) -> Column:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``boxed`` documents with ``row``, a key that is never null and tells apart the texts of a repeated id."""
-    return boxed(docs).withColumn("row", F.xxhash64("doc.doc_id", "doc.text"))
+    """``boxed`` documents with ``row``, a key that is never null and tells apart the texts of a repeated id.
+
+    An id that occurs once is only scrambled, one to one, so such rows never share a key however many they are. Texts
+    are hashed just for the rows with a null or repeated id.
+    """
+    rows = boxed(docs).withColumn("id", F.col("doc.doc_id").cast("long"))
+    repeated = staged(rows.groupBy("id").count().where("count > 1 AND id IS NOT NULL"))
+    rows = repeated.joined_to(rows, ["id"], "left") if repeated.rows else rows.withColumn("count", F.lit(1))
+    return rows.selectExpr("doc", "IF(id IS NULL OR count > 1, xxhash64(id, doc.text, 0), xxhash64(id)) AS row")
 
 
 class Staged(NamedTuple):
@@ -53,6 +61,12 @@ class Staged(NamedTuple):
         """For joins to a table of a few numbers per row: it is broadcast if its counted rows allow that."""
         return F.broadcast(self.frame) if self.rows <= LOOKUP_ROWS else self.frame
 
+    def joined_to(self, rows: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+        """``rows`` with this ``lookup``, however many of them share a key."""
+        if self.rows <= LOOKUP_ROWS:
+            return rows.join(self.lookup, on, how)
+        return join_salted(rows, self.frame, on, how)
+
     def discard(self) -> None:
         """Free the table's space once nothing will read it again."""
         remove_own_folder(self.frame.sparkSession, self.folder)
