@@ -45,6 +45,16 @@ class Ragged(NamedTuple):
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """The bytes of each sequence."""
+        buffers = map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values.view(np.uint8)))
+        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, [None, *buffers]).cast(pa.binary())
+
+
+def binary_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each row."""
+    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_binary()
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where sequences of these lengths begin when laid end to end, and where the last one ends."""

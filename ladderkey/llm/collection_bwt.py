@@ -1,7 +1,8 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of short strings, built column by column.
 
 This is the construction of Bauer, Cox, Rosone and Sciortino ("Lightweight LCP Construction for Next-Generation
-Sequencing Datasets", 2012). Round ``j`` inserts the suffix of length ``j`` of every string. It reads the file of
+Sequencing Datasets", 2012). The strings stand flush left, and a round inserts the suffixes that begin in one column,
+from the last column to the first; so a short string costs nothing until its turn comes. A round reads the file of
 the round before from front to back, writes the merged rows to the next, and notes in passing where the suffixes
 of the following round belong. Suffixes are never compared.
 """
@@ -62,18 +63,22 @@ def build(strings: Ragged, folder: str) -> tuple[np.ndarray, np.ndarray]:
 
     The empty suffixes come first, and equal suffixes are in the order of their strings.
     """
-    lengths = strings.lengths
-    changes = _Changes(np.arange(len(lengths)), np.zeros(len(lengths), np.uint8), np.arange(len(lengths)))
-    size = 0
-    with _working_files(folder) as (files, previous, following):
-        for column in range(lengths.max() + 1):
-            symbols = strings.values.take(strings.offsets[1:] - column - 1, mode="clip")
-            symbols[lengths <= column] = START
-            size += np.count_nonzero(lengths >= column)
+    lengths, size = strings.lengths, 0
+    planned = _Changes(np.zeros(0, np.int64), np.zeros(0, np.uint8), np.zeros(0, np.int32))
+    with _working_folder(folder) as (files, own):
+        files.open_output_stream(f"{own}/{lengths.max() + 1}").close()
+        for column in range(lengths.max(), -1, -1):
+            (entered,) = (lengths >= column).nonzero()
+            (ending,) = (lengths[entered] == column).nonzero()
+            empty_suffixes = _Changes(ending, np.zeros(len(ending), np.uint8), entered[ending])
+            changes = _Changes(*map(np.append, empty_suffixes, planned._replace(row=planned.row + len(entered))))
+            symbols = strings.values.take(strings.offsets[:-1] + column - 1, mode="clip")
+            size += len(entered)
+            previous, following = f"{own}/{column + 1}", f"{own}/{column}"
             with files.open_input_stream(previous) as source, files.open_output_stream(following) as sink:
-                changes = _run_round(source, sink, size, changes, symbols)
-            previous, following = following, previous
-        with files.open_input_stream(previous) as source:
+                planned = _run_round(source, sink, size, changes, symbols if column else np.full_like(symbols, START))
+            files.delete_file(previous)
+        with files.open_input_stream(f"{own}/0") as source:
             return _split(_read(source, size))
 
 
@@ -94,7 +99,7 @@ def _run_round(
         block.view(np.uint8)[2 * row + 1] = lcp
         sink.write(block.data)
         planner.scan(*_split(block), is_old, new_rows, new_strings)
-    return planner.changes(len(symbols))
+    return planner.changes()
 
 
 class _Planner:
@@ -135,9 +140,10 @@ class _Planner:
         last = order[bounds[present + 1] - 1]
         self.least_since[present] = _range_minima(lcp, last + 1, np.full(len(last), len(lcp)))
 
-    def changes(self, empty_suffixes: int) -> _Changes:
+    def changes(self) -> _Changes:
+        """The changes of the next round, with rows counted from the first suffix that is not empty."""
         symbol, rank, lcp, string = map(np.concatenate, zip(*self.found))
-        row = empty_suffixes + offsets_of(self.seen)[symbol] + rank
+        row = offsets_of(self.seen)[symbol] + rank
         order = np.argsort(symbol, kind="stable")
         return _Changes(row[order], lcp[order].astype(np.uint8), string[order])
 
@@ -159,13 +165,12 @@ def _split(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 @contextmanager
-def _working_files(folder: str) -> Iterator[tuple[fs.FileSystem, str, str]]:
-    """Two files that no other task or attempt uses; the first exists and is empty."""
+def _working_folder(folder: str) -> Iterator[tuple[fs.FileSystem, str]]:
+    """A new folder that no other task or attempt uses."""
     files, path = open_folder(folder)
     own = f"{path}/bwt-{uuid.uuid4().hex}"
     files.create_dir(own)
     try:
-        files.open_output_stream(f"{own}/even").close()
-        yield files, f"{own}/even", f"{own}/odd"
+        yield files, own
     finally:
         files.delete_dir(own)

@@ -1,13 +1,13 @@
 """Suffix-array deduplication: cut every long byte string that occurs twice anywhere in a corpus.
 
-One suffix array of a whole corpus fits no machine, so the corpus is divided by content. Each window of the
-wanted length picks an *anchor*, a long part of itself that only its own bytes decide on. Neighbouring windows
-with one anchor make a *piece*. Equal windows have equal anchors, so the pieces of one anchor are all that a
-window can match, and they are sorted together by the column-wise construction in ``collection_bwt``.
-
-That construction passes over its whole output in every round, so it is given no more than it needs: an anchor
-that occurs once is left out, copies of a piece are entered once, and a short name stands in for the anchor.
-An anchor with too many different pieces for a task is divided again, by longer anchors.
+One suffix array of a whole corpus fits no machine, so ``anchored_pieces`` divides the corpus by content into
+collections, and each is sorted by the column-wise construction in ``collection_bwt``. A byte is cut only because a
+common prefix of that sort covers it.
+
+The construction passes over its whole output in every round, so hashes keep from it what cannot change the result.
+An anchor that occurs once is left out. Of a *kind* of piece with many copies, the first and the last are entered, and
+what the sort finds for those holds for all. An anchor with too many kinds for a task is divided again, by longer
+anchors.
 """
 
 from __future__ import annotations
@@ -17,27 +17,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
 from ladderkey.llm import arrays
-from ladderkey.llm.collection_bwt import START, longest_repeats
+from ladderkey.llm.anchored_pieces import PIECE, Anchoring
 from ladderkey.llm.frames import Staged, keyed, staged, unboxed, utf8
 from ladderkey.operators.joins import stacked
 from ladderkey.workspace import shared_folder
 
-# A window chooses among this many starts for its anchor. More make fewer but longer pieces.
+# A window chooses among this many starts for its anchor, so the windows of a piece are the bits of a long.
 ANCHOR_CHOICES = 64
-PIECES_PER_COLLECTION = 20_000
+PIECES_PER_COLLECTION = 60_000
+# Texts are cut in chunks that fit the processor's cache, and their pieces are shuffled in parcels.
 CHUNK_BYTES = 1 << 17
+PARCEL_TEXT_BYTES = 8 << 20
+TEXT_BYTES_PER_BUCKET = 24 << 20
 
-# An anchor's name is a byte that UTF-8 never uses and three digits of seven bits.
-_NAME_MARK = 0xFE
-_NAME_BYTES = 4
-_PIECE = "anchor long, content long, row long, start int, windows int, lead int"
-_RUN = "row long, start int, windows int"
+_PIECE = "anchor long, content long, row long, start int, windows byte, lead byte"
+_KIND = ["anchor", "content"]
 _REMAINDER = "removed_spans array<struct<start int, end int>>, kept_bytes binary"
 
 
@@ -45,138 +44,150 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     """Cut every byte of a string of ``length`` bytes that also starts elsewhere, in any document or the same one.
 
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal half-open byte ranges) and ``kept_bytes``, which is
-    binary because a cut can divide a character. A null text is empty. Ids play no part, so they may be null or
-    repeated; a repeated row is a copy like any other, and no copy is spared.
+    binary because a cut can divide a character; columns of these names are replaced. A null text is empty. Ids play
+    no part, so they may be null or repeated; a repeated row is a copy like any other, and no copy is spared. An empty
+    table stays empty. A very long text is searched whole, for which its task needs about 50 times its size.
     """
     if length < 1:
         raise UnusableInput("a repeated string has at least one byte")
     rows = keyed(docs)
-    texts = rows.select("row", F.lit(0).alias("origin"), utf8("doc.text").alias("text"))
-    found = _repeated_windows(texts, texts, length, min(ANCHOR_CHOICES, (length + 1) // 2))
-    span = F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    spans = staged(stacked(*(part.frame for part in found)).groupBy("row").agg(F.collect_set(span).alias("spans")))
-    for part in found:
-        part.discard()
-
-    cut = F.arrow_udf(_cut, _REMAINDER)(utf8("doc.text"), "spans")
+    anchoring = Anchoring(length, min(ANCHOR_CHOICES, 1 << (length + 1).bit_length() - 2))
+    found = _repeated_windows(rows.select("row", utf8("doc.text").alias("text")), anchoring)
+    runs = staged(found.frame.groupBy("row").agg(F.collect_set(F.struct("start", "repeated")).alias("runs")))
+    found.discard()
+
+    def remainder(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        return _cut(texts, runs, length)
+
+    cut = F.arrow_udf(remainder, _REMAINDER)(utf8("doc.text"), "runs")
     remainders = (
-        rows.join(spans.frame, "row", "left")
+        rows.join(runs.frame, "row", "left")
         .select("doc", F.octet_length(utf8("doc.text")).cast("long").alias("n_bytes"), cut.alias("cut"))
         .selectExpr("doc", "n_bytes", "n_bytes - octet_length(cut.kept_bytes) AS n_removed", "cut.*")
     )
     return unboxed(remainders, "n_bytes", "n_removed", "removed_spans", "kept_bytes")
 
 
-def _repeated_windows(excerpts: DataFrame, texts: DataFrame, length: int, choices: int) -> list[Staged]:
-    """Tables of the runs of windows that occur twice in ``excerpts``, which are parts of ``texts`` from ``origin``."""
-    every = staged(excerpts.mapInArrow(lambda batches: _pieces(batches, length, choices), _PIECE))
-    recurring = staged(every.frame.groupBy("anchor").count().where("count > 1").select("anchor"))
-    pieces = staged(every.frame.join(recurring.frame, "anchor", "left_semi"))
-    every.discard()
-
-    place = F.min(F.struct("row", "start", "windows", "lead")).alias("place")
-    kinds = staged(pieces.frame.groupBy("anchor", "content").agg(F.count("*").alias("copies"), place))
-    copied = pieces.frame.join(kinds.frame.where("copies > 1"), ["anchor", "content"], "left_semi")
-    found = [staged(copied.select("row", "start", "windows"))]
-    undecided = staged(_undecided(kinds.frame, texts, length))
-
-    crowded = undecided.frame.where(F.col("kinds") > PIECES_PER_COLLECTION)
-    found.append(staged(_sort_suffixes(undecided, length, choices)))
-    if not crowded.isEmpty():
-        # With one choice the anchor is the whole window, and no anchor has two kinds of piece.
-        found += _repeated_windows(crowded.select("row", "origin", "text"), texts, length, max(choices // 8, 1))
-    for table in (recurring, pieces, kinds, undecided):
+def _repeated_windows(texts: DataFrame, anchoring: Anchoring) -> Staged:
+    """By ``row`` and ``start``, the pieces with windows that occur twice, and a bit for each in ``repeated``."""
+    pieces, place = staged(_with_recurring_anchor(texts, anchoring)), "struct(row, start, windows, lead)"
+    entered = F.expr(f"IF(count(*) > 1, array(min({place}), max({place})), array(min({place}))) AS places")
+    kinds = staged(pieces.frame.groupBy(*_KIND).agg(entered))
+    crowded = staged(kinds.frame.groupBy("anchor").count().where(f"4 * count > {PIECES_PER_COLLECTION}"))
+    entries = kinds.frame.selectExpr(*_KIND, "inline(places)")
+    sortable = crowded.joined_to(entries, ["anchor"], "left_anti")
+    verdicts = [_sort_suffixes(_with_flanks(sortable, texts, anchoring), 2 * kinds.rows, anchoring)]
+    if crowded.rows:
+        verdicts.append(_divide_again(crowded.joined_to(entries, ["anchor"], "left_semi"), texts, anchoring))
+    verdicts = staged(stacked(*verdicts).groupBy(*_KIND).agg(F.bit_and("repeated").alias("repeated")))
+    kinds.discard()
+    found = staged(verdicts.joined_to(pieces.frame, _KIND).where("repeated != 0").select("row", "start", "repeated"))
+    for table in (pieces, crowded, verdicts):
         table.discard()
     return found
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], length: int, choices: int) -> Iterator[pa.RecordBatch]:
-    """Divide the windows of each text into pieces. The anchor begins ``lead`` bytes into its piece."""
-    anchor_bytes = length - choices + 1
-    for chunk in arrays.chunks(batches, CHUNK_BYTES):
-        texts = arrays.text_bytes(chunk["text"])
-        windows = arrays.window_starts(texts, length)
-        # The start whose first bytes hash lowest wins, and the leftmost among equals.
-        priority = (arrays.octets(texts.values) & arrays.LOW_BYTES[min(anchor_bytes, 8)]) * arrays.GOLDEN
-        priority = priority & ~arrays.LOW_BYTES[4] | np.arange(len(priority), dtype=np.uint64)
-        chosen = arrays.window_minima(priority, choices).astype(np.uint32)[windows.values]
-        bounds = arrays.run_bounds(chosen)
-        start, anchor, count = windows.values[bounds[:-1]], chosen[bounds[:-1]].astype(np.int64), np.diff(bounds)
-        owner = np.searchsorted(texts.offsets, start, side="right") - 1
-        data = texts.values.tobytes()
-        yield pa.record_batch(
-            {
-                "anchor": _hashes(data, anchor, anchor + anchor_bytes),
-                "content": _hashes(data, start, start + count + length - 1),
-                "row": chunk["row"].to_numpy()[owner],
-                "start": (start - texts.offsets[owner] + chunk["origin"].to_numpy()[owner]).astype(np.int32),
-                "windows": count.astype(np.int32),
-                "lead": (anchor - start).astype(np.int32),
-            }
-        )
-
-
-def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    digest = xxhash.xxh3_64_intdigest
-    return np.array([digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64).view(np.int64)
-
-
-def _undecided(kinds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """The text of one piece of each kind, for the anchors that have a piece without an exact copy."""
-    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
-    wanted = kinds.join(staged(anchors.where("fewest = 1")).frame, "anchor").select("anchor", "kinds", "place.*")
-    piece = f"substring(text, start + 1, windows + {length - 1}) AS text"
-    pieces = wanted.join(texts, "row").selectExpr("anchor", "kinds", "row", "start AS origin", "lead", piece)
-    return pieces.distinct()
-
-
-def _sort_suffixes(undecided: Staged, length: int, choices: int) -> DataFrame:
-    """The runs of repeated windows in the pieces of all anchors that fit a task."""
-    folder = shared_folder(undecided.frame.sparkSession)
-    window = choices - 1 + _NAME_BYTES
-
-    def repeats(collection: pa.Table) -> pa.Table:
-        before, after = (collection[side].combine_chunks().cast(pa.binary()) for side in ("before", "after"))
-        strings = arrays.text_bytes(pc.binary_join_element_wise(before, after, _names(collection["anchor"].to_numpy())))
-        # Only broken UTF-8 can hold the reserved byte.
-        strings = strings._replace(values=np.minimum(strings.values, START - 1))
-        starts = np.flatnonzero(longest_repeats(strings, folder) >= window)
-        bounds = arrays.run_bounds(starts - np.arange(len(starts)))
-        first = starts[bounds[:-1]]
-        owner = np.searchsorted(strings.offsets, first, side="right") - 1
-        return pa.table(
-            {
-                "row": collection["row"].to_numpy()[owner],
-                "start": (first - strings.offsets[owner] + collection["origin"].to_numpy()[owner]).astype(np.int32),
-                "windows": np.diff(bounds).astype(np.int32),
-            }
-        )
-
-    collections = undecided.rows // PIECES_PER_COLLECTION + 1
-    flanks = undecided.frame.where(F.col("kinds") <= PIECES_PER_COLLECTION).selectExpr(
-        f"int(pmod(anchor, {collections})) AS collection",
-        "anchor",
-        "row",
-        "origin",
-        "substring(text, 1, lead) AS before",
-        f"substring(text, lead + {length - choices + 2}) AS after",
-    )
-    return flanks.repartitionById(collections, "collection").groupBy("collection").applyInArrow(repeats, _RUN)
+def _with_recurring_anchor(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """The pieces whose anchor occurs more than once. All pieces are shuffled for that, many to a row.
+
+    Two pieces prove that an anchor recurs. So the further ones of a parcel's texts are ``proven`` and go to any
+    bucket, and a passage that fills a third of the corpus does not gather in one.
+    """
+    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.chunks(batches, PARCEL_TEXT_BYTES):
+            chunks = arrays.chunks([batch], CHUNK_BYTES)
+            cut = [anchoring.pieces(chunk["row"].to_numpy(), arrays.text_bytes(chunk["text"])) for chunk in chunks]
+            yield _parcels(np.concatenate(cut), buckets)
+
+    parcels = texts.mapInArrow(deal, "bucket int, proven boolean, pieces binary")
+    return parcels.repartitionById(buckets, "bucket").mapInArrow(_recurring, _PIECE)
+
+
+def _parcels(pieces: np.ndarray, buckets: int) -> pa.RecordBatch:
+    order, proven = np.argsort(pieces["anchor"]), np.zeros(len(pieces), bool)
+    proven[order[2:]] = pieces["anchor"][order[2:]] == pieces["anchor"][order[:-2]]
+    parcel = np.where(proven, pieces["anchor"] ^ pieces["row"], pieces["anchor"]) % buckets * 2 + proven
+    order = np.argsort(parcel.astype(np.min_scalar_type(2 * buckets)), kind="stable")
+    bounds = arrays.run_bounds(parcel[order])
+    bucket, is_proven = np.divmod(parcel[order[bounds[:-1]]], 2)
+    packed = arrays.Ragged(pieces.take(order), bounds).to_binary()
+    return pa.record_batch({"bucket": bucket.astype(np.int32), "proven": is_proven > 0, "pieces": packed})
+
+
+def _recurring(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpacked(packed: pa.Array) -> np.ndarray:
+        return arrays.text_bytes(packed).values.view(PIECE)
 
+    def as_rows(pieces: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({name: pieces[name].copy() for name in PIECE.names})
 
-def _names(anchors: np.ndarray) -> pa.Array:
-    number = np.unique(anchors, return_inverse=True)[1]
-    digits = np.column_stack([np.full(len(number), _NAME_MARK), number >> 14, number >> 7 & 127, number & 127])
-    buffer = pa.py_buffer(digits.astype(np.uint8).tobytes())
-    return pa.Array.from_buffers(pa.binary(_NAME_BYTES), len(number), [None, buffer]).cast(pa.binary())
+    held = [np.zeros(0, PIECE)]
+    for batch in parcels:
+        yield as_rows(unpacked(batch["pieces"].filter(batch["proven"])))
+        held.append(unpacked(batch["pieces"].filter(pc.invert(batch["proven"]))))
+    pieces = np.concatenate(held)
+    order, recurs = np.argsort(pieces["anchor"]), np.zeros(len(pieces), bool)
+    (doubled,) = (np.diff(pieces["anchor"][order]) == 0).nonzero()
+    recurs[order[doubled]] = recurs[order[doubled + 1]] = True
+    yield as_rows(pieces.take(order[recurs[order]]))
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
-    offsets = arrays.offsets_of(spans.value_lengths().fill_null(0).to_numpy()).tolist()
+def _with_flanks(entries: DataFrame, texts: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """Fetch the bytes of the entries. A text meets all its entries at once, so it is copied only once."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches):
+            own, wanted = arrays.text_bytes(chunk["text"]), pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
+            origins = own.offsets[:-1].repeat(chunk["wanted"].value_lengths().to_numpy())
+            flanks = anchoring.flanks(own.values, origins + wanted["start"].to_numpy() + wanted["lead"].to_numpy())
+            yield wanted.drop_columns("start").append_column("flanks", arrays.binary_rows(flanks))
+
+    wanted = entries.groupBy("row").agg(F.collect_list(F.struct(*_KIND, "start", "windows", "lead")).alias("wanted"))
+    holders = texts.join(wanted, "row").dropDuplicates(["row"])
+    return holders.mapInArrow(fetch, "anchor long, content long, windows byte, lead byte, flanks binary")
+
+
+def _sort_suffixes(entries: DataFrame, most_entries: int, anchoring: Anchoring) -> DataFrame:
+    """The ``repeated`` windows of each entry, from one sort per collection of anchors."""
+    folder, collections = shared_folder(entries.sparkSession), most_entries // PIECES_PER_COLLECTION + 1
+
+    def sort(collection: pa.Table) -> pa.Table:
+        anchors, leads, windows = (np.asarray(collection[name], np.int64) for name in ("anchor", "lead", "windows"))
+        flanks = arrays.text_bytes(collection["flanks"].combine_chunks()).values.reshape(len(anchors), -1)
+        repeated = anchoring.repeated_windows(anchors, flanks, leads, windows, folder)
+        return collection.select(_KIND).append_column("repeated", pa.array(repeated))
+
+    dealt = entries.withColumn("collection", F.expr(f"int(pmod(anchor, {collections}))"))
+    dealt = dealt.repartitionById(collections, "collection").groupBy("collection")
+    return dealt.applyInArrow(sort, "anchor long, content long, repeated long")
+
+
+def _divide_again(entries: DataFrame, texts: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """The ``repeated`` windows of the kinds of crowded anchors, whose entries become the texts of a smaller corpus.
+
+    This ends: with one choice the anchor is the whole window, and no anchor has two kinds.
+    """
+    excerpt = f"substring(text, start + 1, int(windows) + {anchoring.length - 1}) AS text"
+    counted = entries.groupBy(*entries.columns).count()
+    excerpts = counted.join(texts, "row").selectExpr(*counted.columns, excerpt).distinct()
+    excerpts = staged(excerpts.selectExpr(*_KIND, "explode(array_repeat(text, int(count))) AS text")).frame
+    finer = anchoring._replace(choices=max(anchoring.choices // 8, 1))
+    found = _repeated_windows(excerpts.selectExpr("content AS row", "text"), finer).frame
+    found = found.groupBy(F.col("row").alias("content")).agg(F.expr("bit_or(shiftleft(repeated, start)) AS repeated"))
+    return excerpts.select(*_KIND).join(found, "content")
+
+
+def _cut(texts: pa.Array, runs: pa.Array, length: int) -> pa.Array:
+    # Any two windows of a piece overlap, so its repeated ones cover one span, from the first to the last.
+    starts, bits = (field.to_numpy() for field in runs.flatten().flatten())
+    firsts = starts + np.bitwise_count((~bits & bits - 1).view(np.uint64))
+    ends = starts + np.fromiter(map(int.bit_length, bits.view(np.uint64).tolist()), np.int64) + length - 1
+    offsets = arrays.offsets_of(runs.value_lengths().fill_null(0).to_numpy()).tolist()
 
     def remainder(text: bytes, own: slice) -> tuple:
-        removed = arrays.merged_spans(zip(starts[own].tolist(), ends[own].tolist()))
+        removed = arrays.merged_spans(zip(firsts[own].tolist(), ends[own].tolist()))
         return removed, b"".join(text[gap] for gap in arrays.gaps(removed))
 
     fields = {"removed_spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})), "kept_bytes": pa.binary()}

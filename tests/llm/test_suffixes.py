@@ -4,10 +4,11 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from ladderkey.llm import collection_bwt, suffixes
+from ladderkey.llm import anchored_pieces, collection_bwt, suffixes
 from ladderkey.llm.arrays import text_bytes
 from tests.llm.corpora import assert_columns_survive, documents, overlapping_rows
 
@@ -40,6 +41,8 @@ def brute_force(rows, length):
 @pytest.mark.parametrize("length, pieces_per_collection", [(400, 20_000), (400, 12), (9, 20_000)])
 def test_matches_brute_force(spark, monkeypatch, length, pieces_per_collection):
     monkeypatch.setattr(suffixes, "PIECES_PER_COLLECTION", pieces_per_collection)
+    monkeypatch.setattr(suffixes, "PARCEL_TEXT_BYTES", 20_000)
+    monkeypatch.setattr(suffixes, "TEXT_BYTES_PER_BUCKET", 50_000)
     rows = overlapping_rows()
     found = suffixes.remove_repeated_bytes(documents(spark, rows), length).collect()
     digests = Counter((r.doc_id, r.n_bytes, r.n_removed, len(r.removed_spans), bytes(r.kept_bytes)) for r in found)
@@ -47,5 +50,26 @@ def test_matches_brute_force(spark, monkeypatch, length, pieces_per_collection):
     assert_columns_survive(found, "n_removed")
 
 
+@pytest.mark.parametrize("length, choices", [(1, 1), (3, 2), (40, 16), (70, 32), (127, 64)])
+def test_one_collection_marks_just_the_windows_that_occur_twice(tmp_path, length, choices):
+    rng, anchoring = random.Random(2), anchored_pieces.Anchoring(length, choices)
+    base = bytes(rng.choices(b"\0abcdefg", k=900))
+    texts = [base[start : start + 200] + bytes([100 + start % 17]) + base[:150] for start in range(0, 900, 71)]
+    flat = text_bytes(pa.array(texts))
+    pieces = anchoring.pieces(np.arange(len(texts)), flat)
+    leads, windows = pieces["lead"].astype(int), pieces["windows"].astype(int)
+    flanks = anchoring.flanks(flat.values, flat.offsets[pieces["row"]] + pieces["start"] + leads)
+    masks = anchoring.repeated_windows(pieces["anchor"], flanks, leads, windows, str(tmp_path))
+    every = [text[at : at + length] for text in texts for at in range(len(text) - length + 1)]
+    marked = [mask >> window & 1 for mask, count in zip(masks.tolist(), windows) for window in range(count)]
+    assert marked == [every.count(window) > 1 for window in every]
+
+
+def test_nothing_is_cut_without_a_common_prefix_not_even_exact_copies(spark, monkeypatch):
+    monkeypatch.setattr(anchored_pieces, "longest_repeats", lambda strings, _: np.zeros_like(strings.values))
+    rows = overlapping_rows()
+    assert {row.n_removed for row in suffixes.remove_repeated_bytes(documents(spark, rows * 2)).collect()} == {0}
+
+
 def test_empty_table(spark):
     assert suffixes.remove_repeated_bytes(documents(spark, [])).collect() == []
