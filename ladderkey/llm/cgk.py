@@ -3,76 +3,84 @@
 The embedding walks along a string. At each step it puts out the symbol under it, and a random function of the
 step and that symbol says whether to move on. Walks along two strings that an edit has put out of step drift until
 they meet again and then stay together, so few edits give a small Hamming distance, which sampling a few
-coordinates detects. Strings are the rows of a matrix of word hashes, padded with ``PAD``.
+coordinates detects. Strings are the rows of a matrix of 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from itertools import count, product
+
 import numpy as np
 
-from ladderkey.errors import UnusableInput
 from ladderkey.llm.arrays import combine
 
-PAD = np.uint64(0)
 SAMPLED_COORDINATES = 3
-TRIALS = 300
-MOST_REPETITIONS = 1 << 14
+TRIALS = 400
+REPETITIONS_AT_ONCE = 8
+
+# Deleting, replacing and inserting, each as the number of symbols that it leaves in the place of one.
+_KINDS = 0, 1, 2
 
 
-def bucket_keys(strings: np.ndarray, repetitions: int) -> np.ndarray:
+def bucket_keys(strings: np.ndarray, repetitions: range) -> np.ndarray:
     """One key per repetition (row) and string (column). Each repetition has its own walk and its own sample."""
-    count, length = strings.shape
+    length = strings.shape[1]
     # A walk moves on at every second step, so this many bring it to about the end.
-    steps, repetition = 2 * length, np.arange(repetitions)
-    coins = combine(np.arange(steps)[:, None], repetition) | 1
+    steps, repetition = 2 * length, np.array(repetitions)
     sampled = combine(repetition, np.arange(steps, steps + SAMPLED_COORDINATES)[:, None]) % steps
 
     # A walk may stop at its last sample. With the longest first, those still going are always the first rows.
-    sampled = sampled[:, np.argsort(steps - sampled.max(axis=0), kind="stable")]
+    order = np.argsort(steps - sampled.max(axis=0), kind="stable")
+    coins, sampled = combine(np.arange(steps)[:, None], repetition[order]) | 1, sampled[:, order]
     is_sampled = (sampled == np.arange(steps)[:, None, None]).any(axis=1)
     walking = (sampled.max(axis=0) >= np.arange(steps)[:, None]).sum(axis=1)
 
-    symbols = np.pad(strings, ((0, 0), (0, length)), constant_values=PAD).ravel()
-    under = np.tile(np.arange(count) * steps, (repetitions, 1))
-    keys = np.zeros(under.shape, np.uint64)
+    # A walk that reaches the end goes on from the start, so that no sample is without information.
+    symbols = np.tile(strings, 2).ravel()
+    under = np.tile(np.arange(len(strings)) * steps, (len(order), 1))
+    keys = coins[-1, :, None].repeat(len(strings), axis=1)
     for coin, sampling, rows in zip(coins, map(np.flatnonzero, is_sampled), walking):
         tossed = symbols[under[:rows]]
         tossed *= coin[:rows, None]
         keys[sampling] += tossed[sampling]
         tossed >>= 63
         under[:rows] += tossed.view(np.int64)
-    return keys
+    return keys[np.argsort(order)]
 
 
 def repetitions_for(length: int, edits: int, recall: float) -> int:
-    """How many repetitions let the share ``recall`` of random strings meet their copy with so many random edits."""
+    """How many repetitions let a string meet a quote of it with so many edits, in the share ``recall`` of cases.
+
+    Random strings are tried under each of the ``_edit_patterns``, and under each at most half the allowed share may
+    be missed, which leaves room for chance. A quote is met through the window that begins with it or ends with it.
+    """
     random = np.random.default_rng(length)
-    strings = random.integers(1, 1 << 64, (TRIALS, length + 2 * edits), np.uint64)
-    copies = np.array([_edited(string.tolist(), length, edits, random)[:length] for string in strings], np.uint64)
-    tried = 16
-    while tried <= MOST_REPETITIONS:
-        met = np.logical_or.accumulate(bucket_keys(strings[:, :length], tried) == bucket_keys(copies, tried))
-        (enough,) = (met.mean(axis=1) >= recall).nonzero()
-        if len(enough):
-            return int(enough[0]) + 1
-        tried *= 4
-    raise UnusableInput(f"a recall of {recall} is out of reach with {edits} edits in {length} words")
-
-
-def distances_within(patterns: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row by row, the least edit distance from the pattern to any part of the text, and where that part ends."""
-    columns = np.arange(texts.shape[1] + 1, dtype=np.int32)
-    costs = np.zeros((len(texts), len(columns)), np.int32)
-    for symbols in patterns.T:
-        costs[:, 1:] = np.minimum(costs[:, :-1] + (texts != symbols[:, None]), costs[:, 1:] + 1)
-        costs[:, 0] += 1
-        costs = np.minimum.accumulate(costs - columns, axis=1) + columns
-    return costs.min(axis=1), costs.argmin(axis=1)
-
-
-def _edited(string: list[int], length: int, edits: int, random: np.random.Generator) -> list[int]:
-    """Delete, replace or insert at distinct places of the first ``length``; new symbols come from the string's end."""
-    for at in sorted(random.choice(length, edits, replace=False), reverse=True):
-        new = string.pop()
-        string[at : at + 1] = [new, string[at]][: random.integers(3)]
-    return string
+    windows = np.concatenate(list(_edit_patterns(length, edits, random)))
+    symbols = random.integers(1 << 64, size=(len(windows), 4 * length), dtype=np.uint64)
+    quoted = np.take_along_axis(symbols[:, None], windows, axis=2)
+    strings, unmet = np.concatenate([symbols[:, None, :length], quoted], axis=1), np.arange(len(windows))
+    for tried in count(REPETITIONS_AT_ONCE, REPETITIONS_AT_ONCE):
+        keys = bucket_keys(strings[unmet].reshape(-1, length), range(tried - REPETITIONS_AT_ONCE, tried))
+        keys = keys.reshape(len(keys), len(unmet), -1)
+        unmet = unmet[(keys[..., 1:] != keys[..., :1]).all(axis=(0, 2))]
+        if np.bincount(unmet // TRIALS).max(initial=0) <= TRIALS * (1 - recall) / 2:
+            return tried
+
+
+def _edit_patterns(length: int, edits: int, random: np.random.Generator) -> Iterator[list]:
+    """The ``_windows`` of all trials: with edits anywhere, and of one kind, evenly spread or in a run at some place."""
+    yield [_windows(length, random.permutation(length)[:edits], random.choice(_KINDS, edits)) for _ in range(TRIALS)]
+    spread = [(2 * edit + 1) * length // (2 * edits) for edit in range(edits)]
+    runs = [range(first, first + edits) for first in np.linspace(0, length - edits, 5, dtype=int)]
+    for places, kind in product([spread, *runs], _KINDS):
+        yield [_windows(length, places, [kind] * edits)] * TRIALS
+
+
+def _windows(length: int, places: Sequence[int], kinds: Sequence[int]) -> np.ndarray:
+    """The windows at the start and the end of a quote, as places in the string; later places are other symbols."""
+    quote = list(range(length))
+    for place, kind in sorted(zip(places, kinds), reverse=True):
+        quote[place : place + 1] = [length + place, place][:kind]
+    text = [*range(2 * length, 3 * length), *quote, *range(3 * length, 4 * length)]
+    return np.array([text[length : 2 * length], text[-2 * length : -length]])

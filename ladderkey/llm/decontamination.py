@@ -1,276 +1,127 @@
 """Finding benchmark items in documents, word for word or edited, and dropping the documents that hold one.
 
-Windows of each item's length are embedded and hashed by ``cgk``, and every item that shares a key with a window
-is compared with the text around it by exact edit distance. Embedding is dear, so a window is skipped when a count
-proves that it cannot match: an edit spoils at most two of an item's word pairs.
-
-Where spaces do not mark an item's words, the same search runs with characters in the place of words.
-
-Documents are never shuffled to be searched. The benchmark goes to them, in blocks of a bounded size.
+The corpus is read and tokenized once, whatever the size of the benchmark. Item-sized windows that the sieve of
+``benchmark_index`` cannot rule out are embedded and hashed by ``cgk``. Only the documents with such a window go on:
+their keys are joined to those of the items, and each item that meets a window is compared, whole, with the text around
+it by exact edit distance.
 """
 
 from __future__ import annotations
 
-import math
-import re
-import sys
-import unicodedata
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import cache
-from itertools import chain
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
-from ladderkey.llm import arrays, cgk
+from ladderkey.llm import arrays, symbols
 from ladderkey.llm.arrays import Ragged
-from ladderkey.llm.frames import keyed, staged, utf8
-from ladderkey.operators.joins import stacked
+from ladderkey.llm.benchmark_index import BenchmarkIndex, Sieve
+from ladderkey.llm.frames import boxed, keyed, staged, utf8
 
-# A block of the benchmark ends with the item that brings it to this size; its index then takes about 50 MB.
-BLOCK_BYTES = 2 << 20
 CHUNK_BYTES = 4 << 20
-# Windows are embedded, and candidates compared, in slabs of about this many array cells.
-SLAB_CELLS = 1 << 15
-# The letters in an ordinary word, and those that a wide character, such as a Chinese one, stands for.
-WORD_LETTERS = 5
-WIDE_LETTERS = 3
 
-# Scripts without spaces between words: Thai to Burmese, Khmer, Tai, Balinese, Javanese, Chinese, Japanese and Yi.
-_UNSPACED = re.compile(
-    r"[\u0e00-\u109f\u1780-\u17ff\u1950-\u1aaf\u1b00-\u1b7f\ua980-\ua9ff"
-    r"\u3040-\ua4cf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+_SUSPECT = (
+    "copy long, row long, doc_id long, symbols array<long>, word_of array<int>, "
+    "probes array<struct<start long, key long>>"
 )
-_MATCH = "row long, doc_id long, item_id long, edits int, end_word int"
-
-
-class _Shelf(NamedTuple):
-    """The items of one length: their places in the block, their words, and their bucket keys in order with owners."""
-
-    numbers: np.ndarray
-    words: np.ndarray
-    edits: int
-    repetitions: int
-    keys: np.ndarray
-    owners: np.ndarray
 
 
 def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, recall: float = 0.99, least_words: int = 4
+    docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, recall: float = 0.99
 ) -> DataFrame:
-    """A row per document and item in it: ``doc_id``, ``item_id``, the fewest ``edits`` and the ``end_word``.
+    """A row per document and item in it: ``doc_id``, ``item_id``, the fewest ``edits``, ``end_word``, ``item_length``.
 
     ``benchmark`` has ``item_id`` and ``text``. Texts are compared word by word, without case or ASCII punctuation.
-    An item of ``n`` words may have ``floor(edit_share * n)`` of them inserted, deleted or replaced. Unedited items
-    are always found, and those with the most edits allowed in at least the share ``recall`` of cases.
-
-    Items of fewer than ``least_words`` words, and items that use a script without spaces, are compared character by
-    character too, without case, spaces or punctuation. Such a match counts its ``edits`` in characters and ends in
-    the word ``end_word``. Items with neither ``least_words`` words nor the letters of so many ordinary words, null
-    ones included, would match ordinary prose and match nothing. A null text holds nothing, ids may be null, and
-    repeated rows on either side give repeated results.
+    An item of ``n`` words, however few or many, may have ``floor(edit_share * n)`` of them inserted, deleted or
+    replaced. Unedited items are always found. Those with the most edits allowed are found in at least the share
+    ``recall`` of cases, whether the edits are spread or in one run, and also at the very start or end of a document.
+
+    Items in a script without spaces, and those of a few very long words, are compared character by character too,
+    without case, spaces or punctuation. Such a match counts its ``edits`` in characters and ends in the word
+    ``end_word``. ``item_length`` counts the item's words, or the ordinary words that its letters would make if those
+    are more; a very short item occurs in ordinary prose by chance.
+
+    A null text holds nothing, and an item without a word is held by nothing. Ids may be null, repeated rows on either
+    side give repeated results, other columns are ignored, and if either table is empty so is the result. A very long
+    text is searched whole, for which its task needs about 30 times its size.
     """
-    return _matches(keyed(docs), benchmark, edit_share, recall, least_words).drop("row")
+    rows = boxed(docs).withColumn("row", F.lit(None).cast("long"))
+    return _matches(rows, benchmark, edit_share, recall).drop("row")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, recall: float = 0.99, least_words: int = 4
+    docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, recall: float = 0.99, least_length: int = 3
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which ``find_benchmark_items`` finds nothing."""
+    """The rows of ``docs``, unchanged, in which ``find_benchmark_items`` finds no item of ``least_length`` or more."""
     rows = keyed(docs)
-    leaky = staged(_matches(rows, benchmark, edit_share, recall, least_words).select("row").distinct())
-    return rows.join(leaky.lookup, "row", "left_anti").select("doc.*")
-
-
-def _matches(rows: DataFrame, benchmark: DataFrame, edit_share: float, recall: float, least_words: int) -> DataFrame:
-    if not (0 <= edit_share < 0.5 and 0 < recall < 1 and least_words >= 2):
-        raise UnusableInput("needs 0 <= edit_share < 0.5, 0 < recall < 1 and least_words >= 2")
-
-    @cache
-    def repetitions(length: int) -> int:
-        return cgk.repetitions_for(length, math.ceil(edit_share * length), recall)
-
-    def search(items: list) -> DataFrame:
-        index = rows.sparkSession.sparkContext.broadcast(_index(items, edit_share, least_words, repetitions))
-        return texts.mapInArrow(lambda batches: _search(batches, *index.value), _MATCH)
-
-    texts = rows.select("row", rows["doc.doc_id"].cast("long").alias("doc_id"), utf8("doc.text").alias("text"))
-    return stacked(*map(search, _blocks(benchmark)))
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[list]:
-    items = benchmark.select(benchmark["item_id"].cast("long").alias("item_id"), utf8("text").alias("text"))
-    block, size = [], 0
-    for item in items.toLocalIterator():
-        if size >= BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text) + 1
-    yield block
-
-
-def _words(texts: pa.Array) -> Ragged:
-    return arrays.word_hashes(arrays.case_folded(texts), arrays.ALPHANUMERIC)
-
-
-@cache
-def _compared_characters() -> np.ndarray:
-    compared = np.array([unicodedata.category(chr(code))[0] not in "PZ" for code in range(sys.maxunicode + 1)])
-    compared[:128] = arrays.ALPHANUMERIC[:128]
-    return compared
-
-
-def _characters(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """The code points of the texts without case, spaces and punctuation, and the word each is in, counted from 1."""
-    flat = arrays.text_bytes(arrays.case_folded(texts))
-    codes = np.frombuffer(flat.values.tobytes().decode().encode("utf-32-le"), "<u4")
-    compared = _compared_characters().take(codes)
-    places = np.flatnonzero(flat.values & 0xC0 != 0x80)[compared]
-    characters = Ragged(codes[compared], np.searchsorted(places, flat.offsets))
-    starts, _ = arrays.word_bounds(flat, arrays.ALPHANUMERIC)
-    words_before = np.searchsorted(starts, flat.offsets)[characters.owners]
-    return characters, np.searchsorted(starts, places, side="right") - words_before
-
-
-def _hashed(characters: Ragged) -> Ragged:
-    return Ragged(arrays.combine(characters.values), characters.offsets)
-
-
-def _letters(codes: np.ndarray) -> int:
-    return sum(WIDE_LETTERS if unicodedata.east_asian_width(chr(code)) == "W" else 1 for code in codes.tolist())
+    leaks = _matches(rows, benchmark, edit_share, recall).where(F.col("item_length") >= least_length)
+    return rows.join(staged(leaks.select("row").distinct()).lookup, "row", "left_anti").select("doc.*")
 
 
-def _pair_slots(words: np.ndarray, slot_count: int) -> np.ndarray:
-    return (arrays.window_hashes(words, 2) & (slot_count - 1)).view(np.int64)
+def _matches(rows: DataFrame, benchmark: DataFrame, edit_share: float, recall: float) -> DataFrame:
+    if not (0 <= edit_share < 0.5 and 0 < recall < 1):
+        raise UnusableInput("needs 0 <= edit_share < 0.5 and 0 < recall < 1")
+    index = BenchmarkIndex(benchmark, edit_share, recall)
+    suspects, allowed = _suspects(rows, index.sieve), index.sieve.tolerance.edits_sql("size")
 
-
-def _length_bit(length: int) -> np.uint64:
-    return np.uint64(1 << length % 64)
-
-
-def _index(
-    items: list, edit_share: float, least_words: int, repetitions: Callable[[int], int]
-) -> tuple[pa.Array, tuple, tuple]:
-    """The ids of the items, and the items ``_shelved`` by their words and by their characters."""
-    texts = pa.array([bytes(item.text) for item in items], pa.binary())
-    words, (characters, _) = _words(texts), _characters(texts)
-    by_words = words.lengths >= least_words
-    unspaced = np.array([bool(_UNSPACED.search(item.text.decode(errors="replace"))) for item in items], bool)
-    by_characters = ~by_words | unspaced
-    for number in np.flatnonzero(by_characters):
-        codes = characters.values[characters.offsets[number] : characters.offsets[number + 1]]
-        by_characters[number] = _letters(codes) >= least_words * WORD_LETTERS
-    return (
-        pa.array([item.item_id for item in items], pa.int64()),
-        _shelved(words, by_words, edit_share, repetitions),
-        _shelved(_hashed(characters), by_characters, edit_share, repetitions),
+    # Windows that put the start of a pattern at about the same place share one comparison.
+    met = index.keys.joined_to(suspects.selectExpr("suspect", "inline(probes)"), ["key"])
+    regions = met.groupBy("suspect", "pattern", "size", F.expr("(start - offset) div size")).agg(
+        F.expr(f"int(greatest(min(start - offset) - 2 * {allowed}, 0)) AS first"),
+        F.expr(f"int(max(start - offset) + size + 2 * {allowed}) AS last"),
+    )
+    around = [f"slice({name}, first + 1, last - first) AS {name}" for name in ("symbols", "word_of")]
+    regions = regions.join(suspects, "suspect").selectExpr("copy", "row", "doc_id", "pattern", "size", "first", *around)
+    compared = index.patterns.joined_to(staged(regions).frame, ["pattern"])
+    # A filter would otherwise get a call of its own.
+    distances = F.arrow_udf(_distances, "edits int, end int").asNondeterministic()
+    near = compared.withColumn("best", distances("pattern_symbols", "symbols")).where(f"best.edits <= {allowed}")
+    best = F.expr("min(struct(best.edits, coalesce(word_of[best.end - 1], first + best.end) AS end_word)) AS best")
+    found = staged(near.groupBy("copy", "row", "doc_id", "item", "item_length").agg(best)).frame
+    return index.ids.joined_to(found, ["item"]).select("row", "doc_id", "item_id", "best.*", "item_length")
+
+
+def _suspects(rows: DataFrame, sieve: Sieve) -> DataFrame:
+    """The symbols of each document that the sieve lets through, with its ``probes``; twice if by both units."""
+    tables = rows.sparkSession.sparkContext.broadcast((sieve.pairs, sieve.keys))
+    tolerance, lengths = sieve.tolerance, sieve.lengths
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Sieve(tolerance, lengths, *tables.value)
+        for chunk in arrays.chunks(batches, CHUNK_BYTES):
+            yield _probed(chunk, own, symbols.words(chunk["text"]))
+            if lengths[True]:
+                yield _probed(chunk, own, *symbols.characters(chunk["text"]))
+
+    ids = F.monotonically_increasing_id().alias("copy"), "row", F.col("doc.doc_id").cast("long").alias("doc_id")
+    searched = rows.select(*ids, utf8("doc.text").alias("text")).mapInArrow(search, _SUSPECT)
+    return staged(searched.withColumn("suspect", F.monotonically_increasing_id())).frame
+
+
+def _probed(chunk: pa.RecordBatch, sieve: Sieve, texts: Ragged, word_of: np.ndarray | None = None) -> pa.RecordBatch:
+    probes = sieve.probes(texts, by_characters=word_of is not None)
+    owners, starts, keys = probes.take(np.argsort(probes[0]), axis=1)
+    bounds = arrays.run_bounds(owners)
+    holders, probes = owners[bounds[:-1]], pa.StructArray.from_arrays([starts, keys], ["start", "key"])
+
+    def of_holders(values: np.ndarray) -> pa.ListArray:
+        return Ragged(values, texts.offsets).to_arrow().take(holders)
+
+    unnumbered = pa.nulls(len(holders), pa.list_(pa.int32()))
+    return pa.record_batch(
+        {
+            **{name: chunk[name].take(holders) for name in ("copy", "row", "doc_id")},
+            "symbols": of_holders(texts.values.view(np.int64)),
+            "word_of": unnumbered if word_of is None else of_holders(word_of.astype(np.int32)),
+            "probes": pa.ListArray.from_arrays(bounds.astype(np.int32), probes),
+        }
     )
 
 
-def _shelved(
-    words: Ragged, chosen: np.ndarray, edit_share: float, repetitions: Callable[[int], int]
-) -> tuple[np.ndarray, list[tuple]]:
-    """For each hashed word pair, the lengths of the ``chosen`` items that have it; and a shelf's fields per length."""
-    by_length = defaultdict(list)
-    for number in np.flatnonzero(chosen):
-        by_length[int(words.offsets[number + 1] - words.offsets[number])].append(number)
-
-    pair_lengths, shelves = np.zeros(4 << max(int(words.lengths[chosen].sum()).bit_length(), 15), np.uint64), []
-    for length, numbers in by_length.items():
-        matrix = words.values[words.offsets[numbers][:, None] + np.arange(length)]
-        pair_lengths[_pair_slots(matrix.ravel(), len(pair_lengths))] |= _length_bit(length)
-        # Longer items need more repetitions, so one trial at the next power of two serves all lengths up to it.
-        count = repetitions(1 << (length - 1).bit_length())
-        keys = cgk.bucket_keys(matrix, count).ravel()
-        order = np.argsort(keys)
-        edits = min(int(edit_share * length + 1e-9), (length - 2) // 2)
-        owners = (order % len(numbers)).astype(np.int32)
-        shelves.append((np.array(numbers), matrix, edits, count, keys[order], owners))
-    return pair_lengths, shelves
-
-
-def _search(
-    batches: Iterator[pa.RecordBatch], item_ids: pa.Array, by_words: tuple, by_characters: tuple
-) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.chunks(batches, CHUNK_BYTES):
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        hits = chain(_hits(_words(chunk["text"]), *by_words), _character_hits(chunk["text"], *by_characters))
-        for owner, item, *match in hits:
-            best[owner, item] = min(match, best.get((owner, item), match))
-        if best:
-            (owners, items), (edits, ends) = np.array(list(best)).T, np.array(list(best.values()), np.int32).T
-            found = {"item_id": item_ids.take(items), "edits": edits, "end_word": ends}
-            yield pa.record_batch({name: chunk[name].take(owners) for name in ("row", "doc_id")} | found)
-
-
-def _hits(words: Ragged, pair_lengths: np.ndarray, shelves: list[tuple]) -> Iterator[tuple[int, ...]]:
-    """The document, the item's place in the block, the edit distance and the end of each match."""
-    lengths = pair_lengths.take(_pair_slots(words.values, len(pair_lengths)))
-    known = np.flatnonzero(lengths != 0)
-    lengths = lengths[known]
-    for shelf in map(_Shelf._make, shelves):
-        starts = _possible_starts(known[lengths & _length_bit(shelf.words.shape[1]) != 0], shelf)
-        for slab in _slabs(len(starts), max(shelf.repetitions, shelf.words.shape[1])):
-            for owner, item, edits, end in _verified(words, shelf, *_candidates(words, shelf, starts[slab])):
-                yield owner, shelf.numbers[item], edits, end
-
-
-def _character_hits(texts: pa.Array, pair_lengths: np.ndarray, shelves: list[tuple]) -> Iterator[tuple[int, ...]]:
-    """``_hits`` with characters in the place of words; each end is given as the word that holds it."""
-    if shelves:
-        characters, word_of = _characters(texts)
-        for owner, item, edits, end in _hits(_hashed(characters), pair_lengths, shelves):
-            yield owner, item, edits, word_of[characters.offsets[owner] + end - 1]
-
-
-def _possible_starts(known_pairs: np.ndarray, shelf: _Shelf) -> np.ndarray:
-    """The starts of the windows that hold enough of the shelf's word pairs for a match to begin there.
-
-    An insertion breaks one pair and pushes one more out of the window; any other edit breaks at most two.
-    """
-    length = shelf.words.shape[1]
-    needed = length - 1 - 2 * shelf.edits
-    earliest = np.maximum(known_pairs[needed - 1 :] + 2 - length, 0)
-    latest = known_pairs[: len(earliest)]
-    earliest, latest = earliest[earliest <= latest], latest[earliest <= latest]
-    earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
-    return arrays.ranges(earliest, latest - earliest + 1)
-
-
-def _candidates(words: Ragged, shelf: _Shelf, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a window's start and an item that share a key in any repetition."""
-    keys = cgk.bucket_keys(_around(words, starts, 0, shelf.words.shape[1])[1], shelf.repetitions).ravel()
-    first = np.searchsorted(shelf.keys, keys)
-    (hit,) = (shelf.keys.take(first, mode="clip") == keys).nonzero()
-    counts = np.searchsorted(shelf.keys, keys[hit], side="right") - first[hit]
-    items = shelf.owners[arrays.ranges(first[hit], counts)]
-    return np.divmod(np.unique(starts[hit % len(starts)].repeat(counts) * len(shelf.words) + items), len(shelf.words))
-
-
-def _verified(words: Ragged, shelf: _Shelf, starts: np.ndarray, items: np.ndarray) -> Iterator[list[int]]:
-    """The document, item, edit distance and end of each candidate that is within the allowed edits."""
-    margin = 2 * shelf.edits
-    width = shelf.words.shape[1] + 2 * margin
-    for slab in _slabs(len(starts), width):
-        owners, texts = _around(words, starts[slab], margin, width)
-        distances, ends = cgk.distances_within(shelf.words[items[slab]], texts)
-        ends = np.minimum(ends + starts[slab] - margin, words.offsets[owners + 1]) - words.offsets[owners]
-        yield from np.column_stack([owners, items[slab], distances, ends])[distances <= shelf.edits].tolist()
-
-
-def _around(words: Ragged, starts: np.ndarray, before: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The document of each start, and ``width`` of its words from ``before`` the start on, padded beyond its ends."""
-    owners = np.searchsorted(words.offsets, starts, side="right") - 1
-    places = starts[:, None] - before + np.arange(width)
-    inside = (words.offsets[owners, None] <= places) & (places < words.offsets[owners + 1, None])
-    return owners, np.where(inside, words.values.take(places, mode="clip"), cgk.PAD)
-
-
-def _slabs(count: int, cells_each: int) -> Iterator[slice]:
-    size = max(SLAB_CELLS // cells_each, 1)
-    return (slice(first, first + size) for first in range(0, count, size))
+def _distances(patterns: pa.Array, texts: pa.Array) -> pa.Array:
+    pairs = ([np.asarray(side.values).tolist() for side in pair] for pair in zip(patterns, texts))
+    found = [symbols.distance_within(*pair) for pair in pairs]
+    return pa.array(found, pa.struct({"edits": pa.int32(), "end": pa.int32()}))

@@ -1,9 +1,15 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
-from ladderkey.llm import decontamination
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from ladderkey.llm import benchmark_index, decontamination, frames, symbols
 from tests.llm.corpora import assert_columns_survive, documents, edited, prose
 
 
@@ -20,8 +26,14 @@ def distance_within(pattern, text):
     return min(costs)
 
 
-def test_recall_and_precision_against_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 700)
+@given(st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3)))
+def test_the_bit_vector_distance_is_that_of_the_table(pattern, text):
+    distance, end = symbols.distance_within(pattern, text)
+    assert distance == distance_within(pattern, text) == distance_within(pattern, text[:end])
+    assert not end or distance_within(pattern, text[: end - 1]) > distance
+
+
+def test_recall_and_precision_against_brute_force(spark):
     rng = random.Random(0)
     items = [prose(rng, length, vocabulary=60) for length in (5, 10, 15, 15, 32, 60)]
     texts = []
@@ -55,7 +67,7 @@ def test_odd_rows(spark):
     assert Counter((row.doc_id, row.text) for row in kept) == Counter(clean)
     assert_columns_survive(kept)
     found = decontamination.find_benchmark_items(docs, items).collect()
-    expected = [(doc_id, None, 0, 50_010 if doc_id == 2 else 10) for doc_id, _ in leaky]
+    expected = [(doc_id, None, 0, 50_010 if doc_id == 2 else 10, 10) for doc_id, _ in leaky] + [(9, 3, 0, 1, 1)] * 2
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
@@ -75,11 +87,11 @@ def test_items_of_few_words_but_many_characters(spark):
 
     found = decontamination.find_benchmark_items(docs, questions).collect()
     quoted = [(number, number, 0, 6 if number == 3 else 3) for number in range(len(items))]
-    assert sorted(map(tuple, found)) == [*quoted, (10, 0, 1, 2)]
+    assert sorted(row[:4] for row in found) == [*quoted, (10, 0, 1, 2), (13, 5, 0, 1), (16, 6, 0, 1)]
     kept = decontamination.drop_contaminated(docs, questions).collect()
     assert Counter((row.doc_id, row.text) for row in kept) == Counter(clean)
     found_both_ways = decontamination.find_benchmark_items(documents(spark, [(1, items[3])]), questions).collect()
-    assert list(map(tuple, found_both_ways)) == [(1, 3, 0, 4)]
+    assert list(map(tuple, found_both_ways)) == [(1, 3, 0, 4, 13)]
 
 
 def test_edited_items_without_spaces_against_brute_force(spark):
@@ -102,6 +114,67 @@ def test_edited_items_without_spaces_against_brute_force(spark):
     assert len(found) >= 0.98 * len(truth) > 80
 
 
+def searched(spark, texts, items):
+    docs = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)])
+    questions = benchmark(spark, [(item_id, " ".join(item)) for item_id, item in enumerate(items)])
+    return decontamination.find_benchmark_items(docs, questions).collect()
+
+
+def test_recall_holds_wherever_the_edits_and_the_quote_lie(spark):
+    rng, quotes = random.Random(1), []
+    items = [prose(rng, length) for length in [5, 9, 10, 15, 20, 30, 35, 45, 59, 60, 65, 130] * 25]
+    for item_id, item in enumerate(items):
+        edits = len(item) // 5
+        layouts = {first: range(first * (len(item) - edits) // 3, len(item))[:edits] for first in range(4)}
+        for layout, places in (layouts | {"spread": range(2, 5 * edits, 5)}).items():
+            for left_in_place in range(3):
+                quote = list(item)
+                for place in reversed(places):
+                    quote[place : place + 1] = [f"x{rng.random():.8f}"[3:], item[place]][:left_in_place]
+                for side, text in (("start", quote + prose(rng, 9)), ("end", prose(rng, 9) + quote), ("all", quote)):
+                    quotes.append((item_id, text, [(layout, left_in_place, side), len(item)]))
+    found = {(row.doc_id, row.item_id) for row in searched(spark, [text for _, text, _ in quotes], items)}
+    assert found <= {(doc_id, item_id) for doc_id, (item_id, *_) in enumerate(quotes)}
+    planted = Counter(case for *_, cases in quotes for case in cases)
+    met = Counter(case for doc_id, _ in found for case in quotes[doc_id][2])
+    assert {case: met[case] / count for case, count in planted.items() if met[case] < 0.99 * count} == {}
+
+
+def test_short_items_are_found_exactly_and_the_caller_says_which_count(spark):
+    # Made-up benchmark items.
+    items = benchmark(spark, [(1, "Who wrote Hamlet?"), (2, "not sure"), (3, "Yes."), (4, "?!")])
+    docs = documents(spark, [(1, "so WHO wrote Hamlet"), (2, "not sure"), (3, "oh, yes"), (4, "who wrote eyes, not")])
+    found = decontamination.find_benchmark_items(docs, items).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 0, 4, 3), (2, 2, 0, 2, 2), (3, 3, 0, 2, 1)]
+    for settings, expected in (({}, [2, 3, 4]), ({"least_length": 1}, [4])):
+        kept = decontamination.drop_contaminated(docs, items, **settings).collect()
+        assert sorted(row.doc_id for row in kept) == expected
+
+
+def test_a_very_long_item_is_judged_whole_and_in_time(spark):
+    rng, began = random.Random(2), time.monotonic()
+    item = prose(rng, 5000)
+    every_fifth = [word if place % 5 else "changed" for place, word in enumerate(item)]
+    texts = [prose(rng, 3000) + item, item[1000:], every_fifth, item[1001:], [*every_fifth[:-1], "too"], item[:64]]
+    found = searched(spark, texts, [item])
+    assert sorted(row[:4] for row in found) == [(0, 0, 0, 8000), (1, 0, 1000, 4000), (2, 0, 1000, 5000)]
+    assert time.monotonic() - began < 60
+
+
+@pytest.mark.parametrize("item_count", [3, 3000])
+def test_texts_are_read_once_even_if_the_benchmark_is_too_large_to_broadcast(spark, monkeypatch, item_count):
+    monkeypatch.setattr(frames, "LOOKUP_ROWS", 1000)
+    monkeypatch.setattr(benchmark_index, "MOST_SLOTS", 1024)
+    rng, reads = random.Random(3), spark.sparkContext.accumulator(0)
+    items = [prose(rng, rng.randrange(10, 40)) for _ in range(item_count)]
+    texts = [prose(rng, 30) + (edited(rng, items[doc_id % 3], 1) if doc_id < 12 else []) for doc_id in range(20)]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    docs = docs.withColumn("text", F.arrow_udf(lambda text: reads.add(len(text)) or text, "string")("text"))
+    found = decontamination.find_benchmark_items(docs, benchmark(spark, list(enumerate(map(" ".join, items)))))
+    assert sorted(row[:2] for row in found.collect()) == [(doc_id, doc_id % 3) for doc_id in range(12)]
+    assert reads.value == len(texts)
+
+
 def test_empty_tables(spark):
     text = "one two three four five"
     assert decontamination.drop_contaminated(documents(spark, []), benchmark(spark, [(1, text)])).collect() == []
