@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
+from ladderkey.llm.canonical_json import comparable
 
 # How Spark's name for the type of a variant begins, for each type of JSON Schema.
 TYPE_PATTERNS = {
@@ -26,14 +27,6 @@ KEYWORDS |= {"properties", "required", "additionalProperties"}
 ANNOTATIONS = {"$schema", "title", "description", "default", "examples"}
 
 
-def parse_whole(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value without repeated keys; null for any other."""
-    # Spark's parser stops after the first value. Only a text without leftovers lets it reach a mark put behind it.
-    mark = F.md5(text)
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
-    return F.when(F.try_variant_get(marked, "$[1]", "string") == mark, F.try_variant_get(marked, "$[0]", "variant"))
-
-
 def violations(value: Column, schema: Mapping[str, Any], path: Column | None = None) -> Column:
     """The ``KEYWORDS`` of ``schema`` that the variant ``value`` breaks, as texts like ``$.limit: maximum``.
 
@@ -55,12 +48,13 @@ def _own_rules(value: Column, schema: Mapping[str, Any]) -> Iterator[tuple[str,
     def has_type(kind: str) -> Column:
         return own_type.rlike(TYPE_PATTERNS[kind]) & (number % 1 == 0 if kind == "integer" else F.lit(True))
 
-    def canonical(option: Any) -> Column:
-        return F.to_json(F.parse_json(F.lit(json.dumps(option))))
+    def is_among(options: list) -> Column:
+        listed = F.parse_json(F.lit(json.dumps(options))).cast("array<variant>")
+        return F.array_contains(F.transform(listed, comparable), comparable(value))
 
     rules = {
         "type": lambda kinds: ~F.array_max(F.array(*map(has_type, [kinds] if isinstance(kinds, str) else kinds))),
-        "enum": lambda options: ~F.to_json(value).isin(*map(canonical, options)),
+        "enum": lambda options: ~is_among(options),
         "minimum": lambda least: number < least,
         "maximum": lambda most: number > most,
         "minLength": lambda least: F.length(string) < least,

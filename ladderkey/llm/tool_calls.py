@@ -1,7 +1,8 @@
 """Turning logged tool calls and their results into ordered, checked, canonical JSON records for chat training.
 
-Everything here is joins, aggregates and built-in functions. No conversation is ever gathered in one place, so
-one may hold any share of the rows.
+Links and order are settled on ids and digests. Arguments and results are shuffled once, at the very end, to be
+hash-joined to their places. Everything is joins, aggregates and built-in functions, and no conversation is ever
+gathered in one place, so one may hold any share of the rows.
 """
 
 from __future__ import annotations
@@ -12,14 +13,22 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladderkey.llm.call_order import departures_from_log
+from ladderkey.llm.canonical_json import canonical, has_infinite_number, parse_whole
 from ladderkey.llm.frames import Staged, staged
-from ladderkey.llm.json_schemas import parse_whole, violations
+from ladderkey.llm.json_schemas import violations
 from ladderkey.operators.joins import stacked
 from ladderkey.operators.scans import ROW_COUNT, scan
 
-_CALL = "conv_id", "call_id", "turn", "tool", "arguments", "depends_on"
-_RESULT = "conv_id", "call_id", "turn", "content"
+# The rows of one id are joined in several lanes if they are more than this.
+LANE_ROWS = 256
+# There are so many partitions that the hash tables of each hold about this much text at most.
+HASHED_BYTES_PER_TASK = 32 << 20
+ROW_BYTES = 100
+
 _BEFORE_ALL_TURNS = -(1 << 63)
+_CALL = "conv_id", "call_id", "turn", "tool", "depends_on", "arguments"
+_RESULT = "conv_id", "call_id", "turn", "content"
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping[str, Any]]) -> DataFrame:
@@ -30,148 +39,131 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     are ignored, and rows that are alike in these count once. ``schemas`` holds the JSON Schema of each tool.
 
     There is one row per call, and one per result that no call takes: ``conv_id``, ``step``, ``call_id``, ``turn``,
-    ``tool``, ``depth``, ``problems``, ``valid`` (it has none) and ``json``, with sorted keys and no spaces.
+    ``tool``, ``depth``, ``problems``, ``valid`` (it has none) and ``json``, in the form of ``canonical_json``. Empty
+    tables give no rows. Very long texts stay whole, but arguments beyond Spark's 128 MB for a variant are no JSON.
 
-    ``step`` counts from 0 in a topological order that keeps to the log where it can. A call is *ready* in its own
-    turn, or in the last turn of anything it depends on if that is later. Calls that are ready together go by
-    ``depth``, the longest chain before them among those calls, and then by turn and id. Null turns come first,
-    and null is a conversation like any other.
+    ``step`` counts from 0 in the order of ``call_order``; ties go by turn and id. Null turns come first, and null is
+    a conversation like any other.
 
     Problems are ``no_id``, ``repeated_id`` (such calls share their result), ``no_result``, ``unknown_tool``,
-    ``not_json`` (null arguments too), what ``violations`` reports, ``missing_dependency``, ``cycle`` (the call is
-    in one, or waits for one of its turn; it has no depth and comes last there) and ``stray_result`` (no call has
-    its id, or an earlier result does).
+    ``not_json`` (null arguments too), ``infinite_number`` (it is beyond the range of doubles), what ``violations``
+    reports, ``missing_dependency``, ``cycle`` (the call is in one, or waits for one of its turn; it has no depth and
+    comes last there) and ``stray_result`` (no call has its id, or an earlier result does).
     """
-    calls = staged(calls.select(*_CALL).distinct().withColumn("link", _link("call_id"))).frame
-    version = F.struct("turn", F.md5("content"))
-    results = results.select(*_RESULT).withColumns({"link": _link("call_id"), "version": version})
-    facts = staged(_facts_per_id(calls, results)).frame.hint("shuffle_hash")
-
-    wanted, is_taken = facts.selectExpr("link AS call", "earliest"), F.expr("link = call AND version <= earliest")
-    answers = results.join(wanted, is_taken, "left_semi").select("link", "content").distinct()
-    strays = results.join(wanted, is_taken, "left_anti").distinct()
-    # Nothing sinks below a generator, so the many checks share one parse of the arguments.
-    parsed = F.explode(F.array(parse_whole(F.col("arguments"))))
-    linked = calls.join(facts, "link", "left").join(answers.hint("shuffle_hash"), "link", "left")
-    linked = linked.withColumn("parsed", parsed)
-    records = staged(stacked(_call_records(linked, schemas), _stray_records(strays))).frame
-
-    longest = records.groupBy("conv_id").count().agg(F.max("count")).first()[0]
-    order = ["ready", "is_last", "depth", "turn", "call_id", "tie"]
-    numbered = scan(records, order, {"step": ROW_COUNT}, by=["conv_id"], group_rows=longest or 0)
-    valid = (F.size("problems") == 0).alias("valid")
-    return numbered.select("conv_id", "step", "call_id", "turn", "tool", "depth", "problems", valid, "json")
+    calls, results = calls.select(*_CALL), results.select(*_RESULT)
+    heads = staged(stacked(_heads(calls, is_call=True), _heads(results, is_call=False)))
+    links = staged(_per_link(heads.frame))
+    places, crowded = staged(_places(heads.frame, links)), staged(links.frame.where("lanes > 1"))
+    partitions = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(partitions, (links.frame.agg(F.sum("bytes")).first()[0] or 0) // HASHED_BYTES_PER_TASK + 1)
+    heads.discard()
+    links.discard()
+
+    linked = places.frame.repartition(partitions, "cell")
+    for side, rows, kept in (("call", calls, ["tool", "arguments"]), ("result", results, ["content"])):
+        texts = _in_cells(rows, crowded).repartition(partitions, "cell").distinct()
+        texts = texts.select(F.col("cell").alias("text_cell"), _digest(rows).alias("digest"), *kept)
+        # Stated as a range, the digest stays out of the join key, so both joins use the one partitioning.
+        is_wanted = F.expr(f"cell = text_cell AND {side} BETWEEN digest AND digest")
+        linked = linked.join(texts.hint("shuffle_hash"), is_wanted, "left").drop("text_cell", "digest")
+    return _records(linked, schemas)
+
+
+def _digest(rows: DataFrame) -> Column:
+    """128 bits that tell apart the rows of a table whose last column is its text."""
+    *short, text = rows.columns
+    return F.unhex(F.md5(F.to_json(F.struct(*short, F.coalesce(F.md5(text), F.lit("")).alias(text)))))
 
 
 def _link(call_id: str) -> Column:
-    """A call's identifier across conversations; null if it has none."""
+    """An identifier across conversations; null if there is none."""
     return F.when(F.col(call_id).isNotNull(), F.to_json(F.struct("conv_id", F.col(call_id).alias("id"))))
 
 
-def _facts_per_id(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """All that does not need the texts: the place of each ``link`` in the order, its faults and its result."""
-    named, turn = calls.where("link IS NOT NULL"), F.coalesce("turn", F.lit(_BEFORE_ALL_TURNS))
-    nodes = staged(named.groupBy("link").agg(F.max(turn).alias("logged"), F.count("*").alias("namesakes"))).frame
+def _own_link(rows: DataFrame) -> Column:
+    """A row without an id has a link that no other has."""
+    return F.coalesce(_link("call_id"), F.hex(_digest(rows)))
 
-    wanted = named.select("conv_id", "link", F.explode("depends_on").alias("parent_id"))
-    wanted = wanted.select("link", _link("parent_id").alias("parent")).distinct()
-    parents = nodes.selectExpr("link AS parent", "logged AS parent_logged")
-    edges = staged(wanted.join(parents, "parent", "left").join(nodes.drop("namesakes"), "link")).frame
-    lacking = edges.where("parent_logged IS NULL").selectExpr("link", "true AS lacks_parent").distinct()
-    edges = edges.where("parent_logged IS NOT NULL")
-    delays = _delays(edges)
-    depths = _depths(staged(_ready_together(edges, delays)))
-    earliest = results.groupBy("link").agg(F.min("version").alias("earliest"))
-    for more in (delays, depths, lacking, earliest):
-        nodes = nodes.join(more, "link", "left")
-    return nodes
 
+def _cell(digest: str) -> str:
+    return f"xxhash64(link, pmod(xxhash64({digest}), lanes))"
 
-def _delays(edges: DataFrame) -> DataFrame:
-    """Each ``link`` that depends on a call of a later turn, with the turn until which it is ``delayed``.
 
-    Only a delay is passed on, so a log that is in order takes no round at all, however long its chains are.
-    """
-    late = edges.where("parent_logged > logged").groupBy("link").agg(F.max("parent_logged").alias("delayed"))
-    delays = staged(late.withColumn("is_new", F.lit(True))).frame
-    while not (news := delays.where("is_new")).isEmpty():
-        passed_on = edges.join(news.selectExpr("link AS parent", "delayed"), "parent").where("delayed > logged")
-        both = stacked(passed_on, delays.withColumn("before", F.col("delayed"))).groupBy("link")
-        is_new = F.expr("NOT max(delayed) <=> max(before) AS is_new")
-        delays = staged(both.agg(F.max("delayed").alias("delayed"), is_new)).frame
-    return delays.drop("is_new")
-
-
-def _ready_together(edges: DataFrame, delays: DataFrame) -> DataFrame:
-    """The edges whose order the turns leave open. Every cycle lies among them."""
-    of_parents = delays.selectExpr("link AS parent", "delayed AS parent_delayed")
-    timed = edges.join(delays, "link", "left").join(of_parents, "parent", "left")
-    return timed.where("coalesce(delayed, logged) = coalesce(parent_delayed, parent_logged)").select("link", "parent")
-
-
-def _depths(edges: Staged) -> DataFrame:
-    """For each ``link`` with a ``parent``: its ``depth``, unless it is ``cyclic``.
-
-    A call knows the longest chain found so far that ends in it, and its ``origin``. Each round extends the chains
-    of its parents, and prepends the chain of that origin, so a long chain doubles per round; of two equally long
-    ones, that which ``goes_on`` wins. A call is ``settled`` once all its parents are, and when a round settles
-    none, the others wait on a cycle.
-    """
-    endless, inner = edges.rows + 1, edges.frame.selectExpr("link AS parent", "true AS goes_on").distinct()
-    firsts = edges.frame.join(inner, "parent", "left").groupBy("link")
-    chains = firsts.agg(F.expr("max(struct(1L AS depth, goes_on, parent AS origin)) AS chain"))
-    chains = chains.selectExpr("link", "chain.*", "false AS settled")
-    settled_before, total_before = 0, None
-    while True:
-        asks = stacked(
-            edges.frame.selectExpr("link", "parent AS via", "1L AS gain", "true AS is_parent"),
-            chains.selectExpr("link", "origin AS via", "depth AS gain", "false AS is_parent"),
-        )
-        joined = "struct(gain + coalesce(depth, 0) AS depth, goes_on, coalesce(origin, via) AS origin)"
-        longer = asks.join(chains.withColumnRenamed("link", "via"), "via", "left").groupBy("link")
-        longer = longer.agg(
-            F.expr(f"max({joined}) AS chain"), F.expr("every(NOT is_parent OR coalesce(settled, true)) AS settled")
-        )
-        depth = f"IF(chain.origin = link, {endless}L, least(chain.depth, {endless}L)) AS depth"
-        chains = staged(longer.selectExpr("link", depth, "chain.goes_on", "chain.origin", "settled")).frame
-        rows, settled, total = chains.selectExpr("count(*)", "count_if(settled)", "sum(depth::decimal(38))").first()
-        if settled in (rows, settled_before):
-            return chains.selectExpr("link", "depth", "NOT settled AS cyclic")
-        if total == total_before:
-            return chains.selectExpr("link", "depth", f"depth = {endless} AS cyclic")
-        settled_before, total_before = settled, total
-
-
-def _call_records(linked: DataFrame, schemas: Mapping[str, Mapping[str, Any]]) -> DataFrame:
-    conditions = {
-        "no_id": F.col("link").isNull(),
-        "repeated_id": F.col("namesakes") > 1,
-        "no_result": F.col("earliest").isNull(),
-        "not_json": F.col("parsed").isNull(),
-        "missing_dependency": F.col("lacks_parent"),
-        "cycle": F.col("cyclic"),
-    }
-    by_tool = [F.when(F.col("tool") == tool, violations(F.col("parsed"), schema)) for tool, schema in schemas.items()]
-    problems = F.concat(
-        F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()])),
-        F.coalesce(*by_tool, F.lit(["unknown_tool"])),
-    )
-    return _serialized(
-        linked.withColumn("problems", F.sort_array(problems)),
-        "coalesce(cyclic, false) AS is_last",
-        "IF(cyclic, NULL, coalesce(depth, 0)) AS depth",
-        "coalesce(delayed, logged, turn) AS ready",
-    )
+def _heads(rows: DataFrame, is_call: bool) -> DataFrame:
+    """Each distinct row with its ``link`` and ``digest`` in place of its text, its ``copies`` and their ``bytes``."""
+    *short, text = rows.columns
+    alike = rows.groupBy(*short, _own_link(rows).alias("link"), _digest(rows).alias("digest"))
+    size = F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES)
+    return alike.agg(F.count("*").alias("copies"), size.alias("bytes")).withColumn("is_call", F.lit(is_call))
 
 
-def _stray_records(strays: DataFrame) -> DataFrame:
-    absent = "string(NULL) AS tool", "CAST(NULL AS variant) AS parsed", "array('stray_result') AS problems"
-    return _serialized(strays.selectExpr("*", *absent), "false AS is_last", "bigint(NULL) AS depth", "turn AS ready")
+def _per_link(heads: DataFrame) -> DataFrame:
+    aggregates = (
+        f"max(coalesce(turn, {_BEFORE_ALL_TURNS}L)) FILTER (WHERE is_call) AS logged",
+        "count_if(is_call) AS namesakes",
+        "(min(struct(turn, digest)) FILTER (WHERE NOT is_call)).digest AS earliest",
+        f"sum(copies) div {LANE_ROWS} + 1 AS lanes",
+        "sum(bytes) AS bytes",
+    )
+    return heads.groupBy("link").agg(*map(F.expr, aggregates))
 
 
-def _serialized(records: DataFrame, *ordering: str) -> DataFrame:
-    fields = {"arguments": "parsed", "id": "call_id", "result": "content", "tool": "tool"}
-    record = F.struct(*[F.col(column).alias(name) for name, column in fields.items()])
-    serialized = records.withColumn("json", F.to_json(record, {"ignoreNullFields": "false"}))
-    kept = "conv_id", "call_id", "turn", "tool", "problems", "json", "xxhash64(json, problems) AS tie"
-    return serialized.selectExpr(*kept, *ordering)
+def _places(heads: DataFrame, links: Staged) -> DataFrame:
+    """All of each record that needs no text, and the ``cell`` and digests of its ``call`` and its ``result``."""
+    wanted = heads.select("conv_id", "link", F.explode("depends_on").alias("parent_id"))
+    nodes = links.frame.where("namesakes > 0").select("link", "logged")
+    facts = departures_from_log(nodes, wanted.select("link", _link("parent_id").alias("parent")))
+    facts = links._replace(frame=links.frame.join(facts, "link", "left"))
+    conditions = {
+        "no_id": "call_id IS NULL",
+        "repeated_id": "namesakes > 1",
+        "no_result": "earliest IS NULL",
+        "missing_dependency": "lacks_parent",
+        "cycle": "cyclic",
+    }
+    problems = ", ".join(f"IF({holds}, '{name}', NULL)" for name, holds in conditions.items())
+    records = facts.joined_to(heads, ["link"]).where("is_call OR namesakes = 0 OR digest != earliest")
+    records = records.selectExpr(
+        "conv_id",
+        "call_id",
+        "turn",
+        f"{_cell('digest')} AS cell",
+        "IF(is_call, digest, NULL) AS call",
+        "IF(is_call, earliest, digest) AS result",
+        f"IF(is_call, array({problems}), array('stray_result')) AS problems",
+        "IF(is_call, coalesce(delayed, logged), turn) AS ready",
+        "is_call AND cyclic IS TRUE AS is_last",
+        "IF(is_call AND NOT is_last, coalesce(depth, 0), NULL) AS depth",
+    )
+    longest = heads.groupBy("conv_id").count().agg(F.max("count")).first()[0]
+    order = ["ready", "is_last", "depth", "turn", "call_id", "call", "result"]
+    return scan(records, order, {"step": ROW_COUNT}, by=["conv_id"], group_rows=longest or 0).drop("ready", "is_last")
+
+
+def _in_cells(rows: DataFrame, crowded: Staged) -> DataFrame:
+    """Add the ``cell`` in which a text is wanted. The result that a crowded id's calls share goes to all its lanes."""
+    linked = rows.withColumn("link", _own_link(rows))
+    in_one_lane = F.expr("xxhash64(link, 0L) AS cell")
+    if not crowded.rows:
+        return linked.select(*rows.columns, in_one_lane)
+    many = crowded.joined_to(linked, ["link"]).distinct().withColumn("digest", _digest(rows))
+    every_lane = "transform(sequence(0L, lanes - 1), lane -> xxhash64(link, lane))"
+    spread = F.expr(f"explode(IF(digest = earliest, {every_lane}, array({_cell('digest')}))) AS cell")
+    few = crowded.joined_to(linked, ["link"], "left_anti")
+    return stacked(few.select(*rows.columns, in_one_lane), many.select(*rows.columns, spread))
+
+
+def _records(linked: DataFrame, schemas: Mapping[str, Mapping[str, Any]]) -> DataFrame:
+    arguments, parsed = F.col("arguments"), F.col("parsed")
+    unreadable = F.when(parsed.isNull(), "not_json").when(has_infinite_number(arguments), "infinite_number")
+    by_tool = [F.when(F.col("tool") == tool, violations(parsed, schema)) for tool, schema in schemas.items()]
+    of_arguments = F.concat(F.array(unreadable), F.coalesce(*by_tool, F.lit(["unknown_tool"])))
+    problems = F.when(F.col("call").isNull(), F.col("problems")).otherwise(F.concat("problems", of_arguments))
+    others = F.to_json(F.expr("struct(call_id AS id, content AS result, tool)"), {"ignoreNullFields": "false"})
+    first = F.concat(F.lit('{"arguments":'), F.coalesce(canonical(arguments, parsed), F.lit("null")), F.lit(","))
+    # Nothing sinks below a generator, so the many checks share one parse of the arguments.
+    checked = linked.withColumn("parsed", F.explode(F.array(parse_whole(arguments)))).withColumns(
+        {"problems": F.sort_array(F.array_compact(problems)), "json": F.concat(first, F.substr(others, F.lit(2)))}
+    )
+    valid = (F.size("problems") == 0).alias("valid")
+    return checked.select("conv_id", "step", "call_id", "turn", "tool", "depth", "problems", valid, "json")

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
-from ladderkey.llm import tool_calls
+from ladderkey.llm import call_order, tool_calls
+from ladderkey.llm.canonical_json import canonical, parse_whole
 from ladderkey.llm.frames import staged
-from ladderkey.llm.json_schemas import parse_whole, violations
+from ladderkey.llm.json_schemas import violations
 from ladderkey.llm.tool_calls import link_tool_calls
+from tests.metering import metered
 
 SCHEMAS = {"echo": {"type": "object"}, "add": {"required": ["x"], "properties": {"x": {"type": "number"}}}}
 CALL = "conv_id long, call_id string, turn long, tool string, arguments string, depends_on array<string>"
@@ -84,9 +88,16 @@ def test_depths_and_order_of_a_ladder_in_one_turn_and_a_shuffled_graph(spark, la
         assert all(rows[conversation, parent].step < rows[conversation, node].step for parent in before)
 
 
-def test_a_long_conversation_with_a_cycle_takes_few_rounds(spark, monkeypatch):
-    tables = []
-    monkeypatch.setattr(tool_calls, "staged", lambda frame: tables.append(frame) or staged(frame))
+@pytest.fixture
+def tables(monkeypatch):
+    """The tables that are written on the way, one of them in each round."""
+    written = []
+    for module in (tool_calls, call_order):
+        monkeypatch.setattr(module, "staged", lambda frame: written.append(frame) or staged(frame))
+    return written
+
+
+def test_a_long_conversation_with_a_cycle_takes_few_rounds(spark, tables):
     calls = [(1, str(turn), turn, "echo", "{}", [str(turn - (turn not in (0, 500)))]) for turn in range(1000)]
     rows = link(spark, calls, [])
     assert [row.turn for row in rows] == list(range(1000))
@@ -94,6 +105,114 @@ def test_a_long_conversation_with_a_cycle_takes_few_rounds(spark, monkeypatch):
     assert len(tables) < 10
 
 
+def test_a_delay_at_the_head_of_a_long_chain_takes_logarithmically_many_rounds(spark, tables):
+    calls = [(1, str(turn), turn, "echo", "{}", [str(turn - 1 if turn else 1000)]) for turn in range(1000)]
+    rows = link(spark, [*calls, (1, "1000", 1000, "echo", "{}", [])], [])
+    assert [(row.turn, row.depth) for row in rows] == list(zip([1000, *range(1000)], range(1001)))
+    assert sum("is_new" in table.columns for table in tables) <= 11
+    assert sum("settled" in table.columns for table in tables) <= 11
+
+
+def plain_json(value):
+    """The canonical text of a value whose numbers are decimals."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{plain_json(key)}:{plain_json(value[key])}" for key in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(plain_json, value)) + "]"
+    if not isinstance(value, Decimal):
+        return json.dumps(value, ensure_ascii=False)
+    digits, e, power = format(value, "f" if -7 < value.adjusted() < 21 else "e").partition("e")
+    return (digits.rstrip("0").rstrip(".") if "." in digits else digits) + e + power if value else "0"
+
+
+def exactly(text):
+    return json.loads(text, parse_int=Decimal, parse_float=Decimal)
+
+
+def some_json(rng, depth=2):
+    def digits():
+        return "".join(rng.choices("00019", k=rng.choice([1, 2, 8, 25])))
+
+    kind = rng.randrange(5 if depth else 3)
+    if kind < 2:
+        power = f"{rng.choice(['e', 'E+', 'e-', 'E-0'])}{rng.choice([0, 2, 6, 7, 20, 21, 999])}"
+        return rng.choice(["", "-"]) + str(int(digits())) + rng.choice(["", f".{digits()}"]) + rng.choice(["", power])
+    if kind == 2:
+        return json.dumps(rng.choice([True, None, "1e2", 'é "1.0" \\', "😀\n"]), ensure_ascii=rng.random() < 0.5)
+    inner = {key: some_json(rng, depth - 1) for key in rng.sample(["x", "b", "1.0", "é"], rng.randrange(4))}
+    members = " ,".join(f'"{key}": {value}' for key, value in inner.items())
+    return f"[{', '.join(inner.values())}]" if kind == 3 else f"{{{members}}}"
+
+
+def test_equal_values_get_one_text_and_no_value_is_altered(spark):
+    rng = random.Random(0)
+    spellings = {"100": ["1e2", "100.0", "0.1E+3"], "1e-7": ["0.0000001", "10e-8"], "0": ["-0", "0.0e5"]}
+    texts = [text for own in spellings.values() for text in own] + [some_json(rng) for _ in range(3000)]
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = dict(table.select("text", canonical(F.col("text"), parse_whole(F.col("text")))).collect())
+    assert all(found[text] == spelling for spelling, own in spellings.items() for text in own)
+    assert found == {text: plain_json(exactly(text)) for text in texts}
+    assert all(exactly(found[text]) == exactly(text) for text in texts)
+
+
+def plain_problems(tool, arguments):
+    numbers = []
+    try:
+        json.loads(arguments, parse_int=numbers.append, parse_float=numbers.append)
+    except ValueError:
+        return ["not_json"]
+    value = exactly(arguments)
+    conditions = {
+        "infinite_number": any(abs(float(number)) == float("inf") for number in numbers),
+        "$: type": tool == "echo" and not isinstance(value, dict),
+        "$.x: required": tool == "add" and isinstance(value, dict) and "x" not in value,
+        "$.x: type": tool == "add" and isinstance(value, dict) and not isinstance(value.get("x", Decimal()), Decimal),
+    }
+    return [name for name, holds in conditions.items() if holds]
+
+
+def plain_records(calls, results):
+    """Linking, validation and serialization, one row at a time."""
+    taken = set()
+    for conv_id, call_id, turn, tool, arguments in calls:
+        answers = [result for result in results if call_id and result[:2] == (conv_id, call_id)]
+        answer = min(answers, key=lambda result: result[2], default=None)
+        taken.add(answer)
+        conditions = {
+            "no_id": not call_id,
+            "repeated_id": call_id and sum(call[:2] == (conv_id, call_id) for call in calls) > 1,
+            "no_result": not answer,
+            "unknown_tool": tool not in SCHEMAS,
+        }
+        problems = plain_problems(tool, arguments) + [name for name, holds in conditions.items() if holds]
+        value = None if "not_json" in problems else exactly(arguments)
+        record = {"arguments": value, "id": call_id, "result": answer and answer[3], "tool": tool}
+        yield conv_id, turn, tuple(sorted(problems)), plain_json(record)
+    for conv_id, call_id, turn, content in results - taken:
+        record = {"arguments": None, "id": call_id, "result": content, "tool": None}
+        yield conv_id, turn, ("stray_result",), plain_json(record)
+
+
+def test_records_match_brute_force_when_one_id_and_one_row_are_hot(spark, monkeypatch):
+    monkeypatch.setattr(tool_calls, "LANE_ROWS", 20)
+    rng = random.Random(1)
+    ids = [(conv_id, call_id) for conv_id in (None, 1) for call_id in [None, *map(str, range(150))]] + [(1, "7")] * 150
+    calls = [(*rng.choice(ids), turn, rng.choice(["echo", "add", None]), some_json(rng)) for turn in range(400)]
+    calls += [(1, None, 5, "add", "{oops")] * 200
+    results = [(*rng.choice(ids), turn, rng.choice([None, "", f'"{turn}"'])) for turn in range(400)]
+    rows = link(spark, [(*call, None) for call in calls], results + results[:1] * 200)
+    found = Counter((row.conv_id, row.turn, tuple(row.problems), row.json) for row in rows)
+    assert found == Counter(plain_records(set(calls), set(results)))
+
+
+def test_texts_are_shuffled_once(spark):
+    texts = [random.Random(seed).randbytes(20_000).hex() for seed in range(100)]
+    calls = [(1, str(no), no, "echo", json.dumps({"text": text}), [str(no - 1)]) for no, text in enumerate(texts)]
+    with metered(spark) as meter:
+        link(spark, calls, [(1, str(no), no, text) for no, text in enumerate(texts)])
+    assert meter.bytes_shuffled < 1.1 * 2 * sum(map(len, texts))
+
+
 def test_empty_tables(spark):
     assert link(spark, [], []) == []
 
@@ -120,6 +239,7 @@ def test_schema_keywords(spark):
     cases = {
         '{"n": 2.0, "name": "ab", "tags": ["\\u00e9", 1], "flags": {"on": true}}': [],
         '{"n": null}': [],
+        '{"n": 1e0, "tags": [1.0, 10e-1, 0.1E1]}': [],
         "[]": ["$: type"],
         '{"other": 1}': ["$.n: required", "$.other: additionalProperties"],
         '{"n": 5.5, "name": "b"}': ["$.n: type", "$.n: maximum", "$.name: minLength", "$.name: pattern"],
