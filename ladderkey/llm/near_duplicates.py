@@ -6,8 +6,8 @@ a group of any size at one comparison per member.
 
 A star can miss two members that are close to each other but not to the centre. So in a bucket that still holds
 several groups, the *strays* outside the largest one become centres too, a whole block of them at a time: each
-member visits the block once, where an inverted index gives its exact overlaps. No link within a bucket is lost,
-and no pairs are formed.
+member whose size allows a link visits the block once, where an inverted index gives its exact overlaps. No link
+within a bucket is lost, and no pairs are formed.
 """
 
 from __future__ import annotations
@@ -26,13 +26,18 @@ from ladderkey.llm import arrays, minhash
 from ladderkey.llm.components import connected_components, local_components
 from ladderkey.llm.frames import Staged, keyed, staged, unboxed, utf8
 from ladderkey.llm.overlaps import overlaps
-from ladderkey.operators.joins import stacked
+from ladderkey.operators.joins import join_salted, stacked
 from ladderkey.workspace import Sized
 
 CHUNK_BYTES = 4 << 20
-# A task holds a block of strays and some of its visitors, with about so many shingles.
+# A tile is a block of strays and some of its visitors, with about so many shingles. Its work is strays times
+# visitors, and that is bounded too, since no set counts for less than ``LEAST_SHINGLES``.
 BLOCK_SHINGLES = 250_000
-VISITOR_SHINGLES = 2_000_000
+VISITOR_SHINGLES = 500_000
+LEAST_SHINGLES = 1000
+
+# Two sums over a set's shingles, 128 bits that tell it from every other set.
+_DIGEST = ["plain_sum", "mixed_sum"]
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -42,6 +47,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: fl
     shingle is one shingle. Every link is confirmed on the full sets. Adds ``n_shingles``, ``component_id``, the
     least id of the group, and ``kept``, whether the row has that id. A null or blank text is linked with nothing.
     Rows are linked by their texts alone, so ids may repeat; a null id is a ``component_id`` only if no other is there.
+    Columns with the names of the added ones are replaced, and an empty table stays empty. A very long text is
+    shingled whole, for which its task needs about 30 times its size.
     """
     rows = keyed(docs)
     grouped = rows.join(_groups(rows, shingle_words, threshold).frame, "row")
@@ -64,52 +71,58 @@ def _groups(rows: DataFrame, shingle_words: int, threshold: float) -> Staged:
     sketches = staged(_sketch(texts, shingle_words, threshold))
     labels = _link_sets(sketches.frame, texts, shingle_words, Fraction(threshold).limit_denominator(10_000))
 
-    placed = sketches.frame.select("row", "doc_id", "set", "size").join(labels, "set", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "set"))
-    firsts = placed.groupBy("component").agg(F.expr("min(struct(doc_id IS NULL, doc_id, row)) AS first"))
-    columns = "row", "size AS n_shingles", "first.doc_id AS component_id", "first.row AS keeper"
-    groups = staged(placed.join(staged(firsts).frame, "component").selectExpr(*columns).distinct())
+    # A set that is linked with no other is a group by itself, under its digest.
+    digests = sketches.frame.select(F.col("row").alias("set"), *_DIGEST).distinct()
+    linked = staged(digests.join(labels.lookup, "set").drop("set"))
+    placed = linked.joined_to(sketches.frame.drop("buckets"), _DIGEST, "left")
+    group = {"component": F.coalesce("component", "plain_sum"), "apart": F.expr("nvl2(component, 0, mixed_sum)")}
+    placed = staged(placed.withColumns(group).drop(*_DIGEST)).frame
     sketches.discard()
-    return groups
+    firsts = staged(placed.groupBy(*group).agg(F.expr("min(struct(doc_id IS NULL, doc_id, row)) AS first")))
+    columns = "row", "size AS n_shingles", "first.doc_id AS component_id", "first.row AS keeper"
+    return staged(firsts.joined_to(placed, list(group)).selectExpr(*columns).distinct())
 
 
 def _sketch(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches, CHUNK_BYTES):
             sets = minhash.shingle_sets(chunk["text"], shingle_words)
-            sums = np.diff(arrays.offsets_of(sets.values.view(np.int64))[sets.offsets])
+            terms = sets.values, arrays.mix(sets.values)
+            plain, mixed = (np.diff(arrays.offsets_of(own.view(np.int64))[sets.offsets]) for own in terms)
             yield pa.record_batch(
                 {
                     "row": chunk["row"],
                     "doc_id": chunk["doc_id"],
-                    "set": np.where(sets.lengths > 0, sums, chunk["row"].to_numpy()),
+                    "plain_sum": plain,
+                    "mixed_sum": np.where(sets.lengths > 0, mixed, chunk["row"].to_numpy()),
                     "size": sets.lengths,
                     "buckets": minhash.band_buckets(sets, *minhash.banding(threshold)).to_arrow(),
                 }
             )
 
-    return texts.mapInArrow(sketch, "row long, doc_id long, set long, size long, buckets array<long>")
+    schema = "row long, doc_id long, plain_sum long, mixed_sum long, size long, buckets array<long>"
+    return texts.mapInArrow(sketch, schema)
 
 
-def _link_sets(sketches: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """The ``component`` of each ``set`` that is linked to another."""
-    distinct = staged(sketches.dropDuplicates(["set"]))
-    entries = distinct.frame.selectExpr("set", "row", "size", "explode(buckets) AS bucket")
+def _link_sets(sketches: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> Staged:
+    """The ``component`` of each ``set`` that is linked to another. A set goes by the key of one of its rows."""
+    distinct = staged(sketches.dropDuplicates(_DIGEST).selectExpr("row AS set", "size", "buckets"))
+    entries = distinct.frame.selectExpr("set", "size", "explode(buckets) AS bucket")
     crowds = staged(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    entries = staged(entries.join(crowds.frame, "bucket")).frame
+    entries = staged(join_salted(entries, crowds.frame, ["bucket"])).frame
     distinct.discard()
-    sets = staged(entries.groupBy("set", "row").agg(F.sum("crowd").alias("pull")))
-    shingles = staged(_full_sets(texts.join(sets.lookup, "row"), shingle_words))
+    sets = staged(entries.groupBy("set").agg(F.sum("crowd").alias("pull")))
+    shingles = staged(_full_sets(texts.withColumnRenamed("row", "set").join(sets.lookup, "set"), shingle_words))
 
-    members = entries.join(sets.lookup, "set").select("bucket", "set", "size", "pull")
-    links = staged(_confirmed(_stars(members), shingles.frame, threshold))
+    members = staged(entries.join(sets.lookup, "set").select("bucket", "set", "size", "pull")).frame
+    links = staged(_confirmed(staged(_stars(members)).frame, shingles.frame, threshold))
     labels = _labels(links)
     members = _in_divided_buckets(members.drop("pull"), labels)
     members = _in_divided_buckets(_without_loners(members.frame, shingles.frame, threshold), labels)
     if members.rows:
         labels = _labels(links, staged(_links_of_strays(members.frame, shingles.frame, threshold)))
     shingles.discard()
-    return labels.lookup
+    return labels
 
 
 def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -130,12 +143,12 @@ def _reaches[Number](threshold: Fraction, overlap: Number, size: Number, other_s
 def _stars(members: DataFrame) -> DataFrame:
     """Each set, ``a``, with the centre that it meets in the most buckets, ``b``."""
     centres = staged(members.groupBy("bucket").agg(F.expr("max(struct(pull, set)).set AS centre")))
-    met = members.join(centres.frame, "bucket").where("set != centre")
+    met = join_salted(members, centres.frame, ["bucket"]).where("set != centre")
     return met.groupBy(F.col("set").alias("a")).agg(F.mode("centre", deterministic=True).alias("b"))
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
-    both = pairs.join(shingles.toDF("a", "ours"), "a").join(shingles.toDF("b", "theirs"), "b")
+    both = join_salted(pairs, shingles.toDF("b", "theirs"), ["b"]).join(shingles.toDF("a", "ours"), "a")
     sizes = (F.size(elements).cast("long") for elements in (F.array_intersect("ours", "theirs"), "ours", "theirs"))
     return both.where(_reaches(threshold, *sizes)).select("a", "b")
 
@@ -155,19 +168,20 @@ def _in_divided_buckets(members: DataFrame, labels: Staged) -> Staged:
     parts = labelled.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.expr("max(struct(count, component)).component AS largest")
     buckets = parts.agg(largest, F.expr("sum(count) - max(count) AS strays"))
-    return staged(labelled.join(staged(buckets.where("strays > 0")).lookup, "bucket"))
+    return staged(staged(buckets.where("strays > 0")).joined_to(labelled, ["bucket"]))
 
 
 def _without_loners(members: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
     """Leave out the sets with so many shingles that no other member has that they can be linked with none.
 
-    This is what spares the many documents that have a long passage in common and little else.
+    This is what spares the many documents that have a long passage in common and little else. The others get the
+    count of their ``shared`` shingles, which no overlap of theirs can exceed.
     """
     uses = shingles.join(members, "set", "left_semi").selectExpr("set", "explode(shingles) AS shingle")
     users = uses.groupBy("shingle").agg(F.count("*").alias("users"), F.min("set").alias("set"))
     own = staged(users.where("users = 1").groupBy("set").agg(F.count("*").alias("own")))
-    shared = F.expr("size - coalesce(own, 0)")
-    return members.join(own.lookup, "set", "left").where(_reaches(threshold, shared, F.col("size"), shared)).drop("own")
+    members = members.join(own.lookup, "set", "left").withColumn("shared", F.expr("size - coalesce(own, 0)"))
+    return members.where(_reaches(threshold, *map(F.col, ("shared", "size", "shared")))).drop("own")
 
 
 def _links_of_strays(members: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -183,29 +197,36 @@ def _links_of_strays(members: DataFrame, shingles: DataFrame, threshold: Fractio
             forest = np.stack(local_components(np.hstack([forest, [ours[slab][visitor], theirs[stray]]])))
         return pa.table(dict(zip("ab", forest[:, forest[0] != forest[1]])))
 
-    tiles = _tiles(members).join(shingles, "set")
+    tiles = _tiles(members, threshold).join(shingles, "set")
     return tiles.groupBy("block", "lane").applyInArrow(link, "a long, b long")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Put each stray in one ``block``, and send each member to the blocks of the strays in its buckets.
 
-    The strays around one component share blocks, so a member has few to visit. A block with many visitors is
-    copied into several ``lane``s.
+    The strays around one component stay together as far as a block holds them, so a member has few blocks to visit.
+    Small such homes share a block, and a block with many visitors is copied into several ``lane``s, so that all tiles
+    are about equally large.
     """
-    strays = members.where("component != largest")
+    strays, weight = members.where("component != largest"), f"sum(greatest(size, {LEAST_SHINGLES}))"
     homes = strays.groupBy("set", "component", "size").agg(F.expr("max(struct(strays, largest)).largest AS home"))
-    blocked = _divided(homes, "home", BLOCK_SHINGLES).selectExpr("set", "component", "xxhash64(home, part) AS block")
-    nearby = staged(strays.join(blocked, "set").groupBy("bucket").agg(F.collect_set("block").alias("blocks")))
-    visits = members.join(nearby.frame, "bucket").groupBy("set", "component", "size")
-    visits = visits.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("blocks")))).alias("block"))
-    visits = _divided(visits, "block", VISITOR_SHINGLES).selectExpr("set", "component", "block", "part AS lane")
+    homes = staged(homes).frame
+    (blocks,) = homes.selectExpr(f"{weight} div {BLOCK_SHINGLES} + 1").first()
+    blocked = _divided(homes, "home", f"{weight} div {BLOCK_SHINGLES}")
+    blocked = staged(blocked.selectExpr("set", "component", f"(pmod(home, {blocks}) + part) % {blocks} AS block")).frame
+
+    extremes = "collect_set(block) AS blocks", "min(size) AS least_size", "max(shared) AS most_shared"
+    nearby = staged(strays.join(blocked, "set").groupBy("bucket").agg(*map(F.expr, extremes)))
+    within_reach = _reaches(threshold, F.least("shared", "most_shared"), F.col("size"), F.col("least_size"))
+    visits = join_salted(members, nearby.frame, ["bucket"]).where(within_reach).groupBy("set", "component", "size")
+    visits = staged(visits.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("blocks")))).alias("block"))).frame
+    visits = _divided(visits, "block", f"{weight} div {VISITOR_SHINGLES}")
+    visits = visits.selectExpr("set", "component", "block", "part AS lane")
     copies = blocked.join(visits.select("block", "lane").distinct(), "block")
     return stacked(copies.withColumn("is_stray", F.lit(True)), visits.withColumn("is_stray", F.lit(False)))
 
 
-def _divided(sets: DataFrame, group: str, shingles: int) -> DataFrame:
-    """Add the ``part`` of each set, so that the parts of a group have about so many shingles at most."""
-    sets = staged(sets).frame
-    groups = staged(sets.groupBy(group).agg(F.expr(f"sum(size) div {shingles} + 1 AS parts")))
-    return sets.join(groups.lookup, group).withColumn("part", F.pmod("set", "parts"))
+def _divided(sets: DataFrame, group: str, further_parts: str) -> DataFrame:
+    """Add the ``part`` of each set in its group, given an aggregate for how many it has beyond the first."""
+    groups = staged(sets.groupBy(group).agg(F.expr(f"{further_parts} + 1 AS parts")))
+    return groups.joined_to(sets, [group]).withColumn("part", F.pmod("set", "parts"))

@@ -2,14 +2,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ladderkey.llm import components, minhash, near_duplicates, overlaps
+from ladderkey.llm import components, frames, minhash, near_duplicates, overlaps
 from ladderkey.llm.arrays import Ragged
+from ladderkey.operators import joins
 from ladderkey.workspace import Sized
 from tests.llm.corpora import assert_columns_survive, documents, edited, overlapping_rows, prose
 
@@ -46,13 +48,31 @@ def borderline_rows():
 def test_groups_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
     monkeypatch.setattr(near_duplicates, "VISITOR_SHINGLES", 4000)
+    monkeypatch.setattr(near_duplicates, "LEAST_SHINGLES", 100)
     monkeypatch.setattr(near_duplicates, "CHUNK_BYTES", 5000)
+    monkeypatch.setattr(frames, "LOOKUP_ROWS", 100)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
     rows = overlapping_rows() + borderline_rows()
     found = near_duplicates.group_near_duplicates(documents(spark, rows), shingle_words=4).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found) == Counter(brute_force(rows, 4))
     assert_columns_survive(found, "kept")
 
 
+def test_a_cloud_of_unlinked_near_copies_is_spread_over_even_tiles_in_which_all_its_pairs_meet(spark):
+    bucket = "IF(id < 1500, 0, id div 2)"
+    sets = "xxhash64(id) AS set", "set AS component", "100L AS size", "IF(id % 100 = 7, 85L, 95L) AS shared"
+    crowds = f"{bucket} AS bucket", "xxhash64(2 * bucket) AS largest", "IF(id < 1500, 1499L, 1L) AS strays"
+    members = spark.range(4500).selectExpr(*sets, *crowds)
+    tiles = near_duplicates._tiles(members, Fraction(4, 5)).toPandas()
+    sizes = tiles.groupby(["block", "lane"]).size()
+    assert len(sizes) > 20 and sizes.max() < 2 * sizes.mean()
+
+    cloud = members.where("bucket = 0").toPandas().set_index("set")
+    strays, visitors = (side[side.set.isin(cloud.index)] for side in (tiles[tiles.is_stray], tiles[~tiles.is_stray]))
+    assert set(visitors.set) == set(cloud.index[cloud.shared == 95])
+    assert len(strays.merge(visitors, on=["block", "lane"]).drop_duplicates(["set_x", "set_y"])) == 1499 * 1485
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(random.Random(0), 100))
     rows = [(None, text), (7, text), *[(4, text + " more")] * 2, (5, None), (6, None), (8, ""), (None, "x")]
