@@ -27,8 +27,9 @@ LONGEST_PART = 64
 FEW_WORDS = 4
 # The two tables of a sieve have at most this many slots of eight bytes. Crowding them costs time, but no match.
 MOST_SLOTS = 1 << 21
-# Windows are embedded in slabs of about this many array cells.
-SLAB_CELLS = 1 << 15
+# Windows are taken this many at a time, and embedded in slabs of so many walks as fit the processor's cache.
+SLAB_WINDOWS = 4096
+SLAB_WALKS = 1 << 14
 CHUNK_BYTES = 1 << 18
 
 # Stands in a window for whatever lies beyond the ends of its document.
@@ -56,22 +57,20 @@ class Tolerance(NamedTuple):
         length = strings.shape[1]
         if not self.edits(length):
             return arrays.combine(*strings.T)[:, None]
-        return arrays.mix(cgk.bucket_keys(strings, range(self.repetitions[(length - 1).bit_length()])).T)
-
-    def slabs(self, count: int, length: int) -> Iterator[slice]:
-        size = SLAB_CELLS // max(self.repetitions[(length - 1).bit_length()], length) + 1
-        return (slice(first, first + size) for first in range(0, count, size))
+        repetitions = range(self.repetitions[(length - 1).bit_length()])
+        slabs = _slabs(len(strings), SLAB_WALKS // len(repetitions) + 1)
+        return arrays.mix(np.hstack([cgk.bucket_keys(strings[slab], repetitions) for slab in slabs])).T
 
 
 class Sieve(NamedTuple):
     """Bits for the hashed symbol ``pairs`` of the parts of each length, and for their ``keys``.
 
-    It lets through every window that could meet a part, and few others. ``lengths`` are those of the parts in words,
-    and in characters.
+    It lets through every window that could meet a part, and few others. ``lengths`` has those of the parts in words,
+    and in characters, each with the fewest distinct pairs that a part of it has.
     """
 
     tolerance: Tolerance
-    lengths: tuple[list[int], list[int]]
+    lengths: tuple[dict[int, int], dict[int, int]]
     pairs: np.ndarray
     keys: np.ndarray
 
@@ -80,21 +79,30 @@ class Sieve(NamedTuple):
 
         A window belongs to the text that holds its middle, and may reach beyond both its ends.
         """
-        marks = self.pairs.take(_slots(arrays.window_hashes(texts.values, 2), self.pairs))
+        pairs = arrays.window_hashes(np.append(texts.values, _OUTSIDE), 2)
+        marks = self.pairs.take(_slots(pairs, self.pairs))
         (known,) = (marks != 0).nonzero()
-        marks, found = marks[known], [np.zeros((3, 0), np.int64)]
-        for length in self.lengths[by_characters]:
-            starts = self._possible_starts(known[marks & np.uint64(1 << length - 1) != 0], length, len(texts.values))
-            for slab in self.tolerance.slabs(len(starts), length):
-                owners = np.searchsorted(texts.offsets, starts[slab] + length // 2, side="right") - 1
-                places, begins = starts[slab, None] + np.arange(length), texts.offsets[owners]
-                inside = (begins[:, None] <= places) & (places < texts.offsets[owners + 1, None])
-                keys = self.tolerance.keys(np.where(inside, texts.values.take(places, mode="clip"), _OUTSIDE))
-                window, repetition = (self.keys.take(_slots(keys, self.keys)) >> (keys >> 58) & 1).nonzero()
-                passed = owners[window], (starts[slab] - begins)[window], keys[window, repetition].view(np.int64)
-                found.append(np.stack(passed))
+        known_marks, found = marks[known], [np.zeros((3, 0), np.int64)]
+        for length, fewest_pairs in self.lengths[by_characters].items():
+            bit, needed = np.uint64(1 << length - 1), fewest_pairs - 2 * self.tolerance.edits(length)
+            starts = self._possible_starts(known[known_marks & bit != 0], length, len(texts.values))
+            for slab in _slabs(len(starts), SLAB_WINDOWS):
+                # Repetitive text has many known pairs, but few distinct ones.
+                places = starts[slab, None] + np.arange(length - 1)
+                held = np.sort(np.where(marks.take(places, mode="clip") & bit, pairs.take(places, mode="clip"), 0))
+                varied = starts[slab][np.count_nonzero(np.diff(held, prepend=np.uint64(0)), axis=1) >= needed]
+                if len(varied):
+                    found.append(self._known_keys(texts, varied, length))
         return np.hstack(found)
 
+    def _known_keys(self, texts: Ragged, starts: np.ndarray, length: int) -> np.ndarray:
+        owners = np.searchsorted(texts.offsets, starts + length // 2, side="right") - 1
+        places, begins = starts[:, None] + np.arange(length), texts.offsets[owners]
+        inside = (begins[:, None] <= places) & (places < texts.offsets[owners + 1, None])
+        keys = self.tolerance.keys(np.where(inside, texts.values.take(places, mode="clip"), _OUTSIDE))
+        window, repetition = (self.keys.take(_slots(keys, self.keys)) >> (keys >> 58) & 1).nonzero()
+        return np.stack([owners[window], (starts - begins)[window], keys[window, repetition].view(np.int64)])
+
     def _possible_starts(self, known_pairs: np.ndarray, length: int, size: int) -> np.ndarray:
         """The starts of the windows with enough known pairs for a quote to begin or end with them.
 
@@ -126,15 +134,18 @@ class BenchmarkIndex:
         indexed = items.drop("item_id").distinct().mapInArrow(index, _PATTERN)
         indexed = staged(indexed.withColumn("pattern", F.monotonically_increasing_id()))
         parts = indexed.frame.selectExpr("pattern", "by_characters", "size(pattern_symbols) AS size", "inline(parts)")
-        lengths = [f"collect_set(length) FILTER (WHERE by_characters = {unit})" for unit in (False, True)]
-        symbol_count, *lengths = parts.selectExpr("coalesce(sum(length), 0)", *lengths).first()
+        kinds = parts.groupBy("by_characters", "length").agg(F.min(F.size(F.array_distinct("pairs"))), F.count("*"))
+        lengths, symbol_count = ({}, {}), 0
+        for by_characters, length, fewest_pairs, count in kinds.collect():
+            lengths[by_characters][length] = fewest_pairs
+            symbol_count += length * count
 
         # The size of a pattern counts in symbols, so that long ones are not broadcast for being few.
         self.patterns = indexed._replace(frame=indexed.frame.drop("parts"), rows=symbol_count)
         self.keys = staged(parts.selectExpr("explode(keys) AS key", "pattern", "offset", "size"))
         pairs = _bit_table(parts.selectExpr("explode(pairs) AS hash", "length - 1 AS bit"), symbol_count)
         keys = _bit_table(self.keys.frame.selectExpr("key AS hash", "int(key >>> 58) AS bit"), self.keys.rows)
-        self.sieve = Sieve(tolerance, tuple(lengths), pairs, keys)
+        self.sieve = Sieve(tolerance, lengths, pairs, keys)
 
 
 @cache
@@ -186,5 +197,9 @@ def _bit_table(marks: DataFrame, count: int) -> np.ndarray:
     return table
 
 
+def _slabs(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))
+
+
 def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (hashes & len(table) - 1).astype(np.int64)
