@@ -23,7 +23,11 @@ _HASH = np.dtype("<u4")
 
 
 def phrase_fingerprint(text: str | Column, size: int = SIGNATURE_HASHES) -> Column:
-    """The ``size`` least 32-bit hashes of the whole text's phrases, as binary; empty for a null or empty text."""
+    """The ``size`` least 32-bit hashes of the whole text's phrases, as binary; empty for a null or empty text.
+
+    It depends on the text alone, so repeated rows get equal fingerprints, no other column can clash, and an empty
+    table stays empty. A very long text is parsed whole, for which its task needs about 20 times its size.
+    """
 
     def signatures(texts: pa.Array) -> pa.Array:
         return pa.array([_signature(text.as_py().decode(errors="replace"), size) for text in texts], pa.binary())

@@ -104,13 +104,12 @@ def _pieces(doc_ids: pa.Array, encoded: arrays.Ragged, end_id: int, capacity: in
     counts = -(-totals // capacity)
     owner, piece = np.arange(len(totals)).repeat(counts), arrays.ranges(np.zeros_like(counts), counts)
     lengths = np.minimum(totals[owner] - piece * capacity, capacity)
-    buffers = [None, pa.py_buffer(arrays.offsets_of(lengths * ID_TYPE.itemsize)), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary()),
+            "ids": arrays.Ragged(ids, arrays.offsets_of(lengths)).to_binary(),
         }
     )

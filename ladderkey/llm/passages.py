@@ -61,7 +61,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
     Words are runs of anything but ASCII white space. Adds ``n_words``, ``n_removed``, ``removed_spans`` (half-open
     word ranges) and ``kept_text``, the other words joined by spaces. A null text has no words. Rows with the same
-    id do not affect each other, and a row without an id neither loses words nor makes others lose any.
+    id do not affect each other, and a row without an id neither loses words nor makes others lose any. Columns with
+    the names of the added ones are replaced, and an empty table stays empty. A very long text is searched whole, for
+    which its task needs about 40 times its size.
     """
     if window < 1:
         raise UnusableInput("a window has at least one word")

@@ -27,7 +27,8 @@ def assign_shards(
 
     Rows stay on their key's own shard unless that is full, so one more shard or a few more rows move few of them.
     A null key hashes like any other. Rows with equal keys are neighbours on the ring, in no set order, and spill
-    into the next shards if they are many. Texts play no part unless ``key`` names them.
+    into the next shards if they are many. Texts play no part, however long, unless ``key`` names them. Columns with the
+    names of the added ones are replaced, and an empty table stays empty.
     """
     if shards < 1 or virtual_nodes < 1:
         raise UnusableInput("a ring needs at least one shard and one point for each")

@@ -55,7 +55,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """Tokenize every whole text, append ``end_id``, and write the ids to ``folder`` in the order of ``doc_id``.
 
     A null text is empty. Every row is written, repeated ones too; rows without an id come last, and those with the
-    same id are in a fixed order. A folder that already has a manifest is refused, so nothing is ever replaced.
+    same id are in a fixed order. Other columns are ignored, and an empty table gives a manifest without files. A very
+    long text stays whole and in one file, for which its task needs about 50 times its size. A folder that already has
+    a manifest is refused, so nothing is ever replaced.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     vocabulary = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from ladderkey.llm.fingerprints import fingerprint_likeness, phrase_fingerprint, phrases
-from tests.llm.corpora import prose
+from tests.llm.corpora import assert_columns_survive, documents, overlapping_rows, prose
 
 
 def likenesses(spark, pairs, size):
@@ -14,6 +14,20 @@ def likenesses(spark, pairs, size):
     return [row[0] for row in both.select(likeness).collect()]
 
 
+def trie_phrases(text):
+    """LZ78 as a compressor does it: walk down a tree of the known phrases, and add a leaf where it ends."""
+    root, found, begin = {}, set(), 0
+    node = root
+    for end, character in enumerate(text, 1):
+        if character in node:
+            node = node[character]
+        else:
+            node[character] = {}
+            found.add(text[begin:end])
+            node, begin = root, end
+    return found
+
+
 def test_phrases_are_the_shortest_unseen_ones():
     assert phrases("aababcabcaé") == {"a", "ab", "abc", "abca", "é"}
     assert phrases("aaaa") == {"a", "aa"}
@@ -23,7 +37,7 @@ def test_likeness_estimates_the_jaccard_similarity_of_whole_dictionaries(spark):
     rng = random.Random(0)
     one, other = (" ".join(prose(rng, 20_000)) for _ in range(2))
     pairs = [(one, other), (one, one[:70_000] + other[70_000:]), (one, one + "!"), ("abc", "abd")]
-    exact = [len(phrases(a) & phrases(b)) / len(phrases(a) | phrases(b)) for a, b in pairs]
+    exact = [len(a & b) / len(a | b) for a, b in (map(trie_phrases, pair) for pair in pairs)]
     assert likenesses(spark, pairs, 10**6) == pytest.approx(exact, abs=1e-3)
     estimates = likenesses(spark, pairs, 128)
     assert estimates == pytest.approx(exact, abs=0.12)
@@ -33,3 +47,12 @@ def test_likeness_estimates_the_jaccard_similarity_of_whole_dictionaries(spark):
 def test_null_is_empty_and_equal_texts_are_alike(spark):
     assert likenesses(spark, [(None, ""), (None, None), ("", "text"), ("text", "text")], 128) == [1, 1, 0, 1]
     assert likenesses(spark, [], 128) == []
+
+
+def test_repeated_rows_stay_and_get_equal_fingerprints(spark):
+    rows = overlapping_rows() * 2
+    printed = documents(spark, rows).withColumn("fingerprint", phrase_fingerprint("text")).collect()
+    assert len(printed) == len(rows)
+    assert len({(row.text, bytes(row.fingerprint)) for row in printed}) == len({text for _, text in rows})
+    assert all(len(row.fingerprint) == 4 * min(len(trie_phrases(row.text or "")), 128) for row in printed)
+    assert_columns_survive(printed)

@@ -29,6 +29,22 @@ def test_keys_stay_at_home_or_pass_only_full_shards_and_few_move(spark):
     assert sorted(assign_shards(docs.repartition(3), 16).collect()) == sorted(rows)
 
 
+def test_overflow_goes_clockwise_as_in_a_plain_walk_round_the_ring(spark):
+    docs = spark.range(503).selectExpr("id AS doc_id", "xxhash64(id) AS hash")
+    rows = assign_shards(docs, 7, virtual_nodes=3).collect()
+    points, owners = hash_ring(spark, 7, 3)
+    loads, placed = Counter(), {}
+    for capacity in (503 // 7, 503 // 7 + 1):
+        for hop in range(len(points)):
+            for key in sorted(row.hash for row in rows if row.hash not in placed):
+                shard = owners[(bisect_left(points, key) + hop) % len(points)]
+                if loads[shard] < capacity:
+                    placed[key] = shard, loads[shard]
+                    loads[shard] += 1
+    assert {row.hash: (row.shard, row.slot) for row in rows} == placed
+    assert sum(shard != owners[bisect_left(points, key) % len(points)] for key, (shard, _) in placed.items()) > 50
+
+
 def test_odd_rows_and_a_hot_key(spark):
     rows = overlapping_rows() + [(None, "no id")] * 100
     sharded = assign_shards(documents(spark, rows), 5).collect()
