@@ -26,6 +26,17 @@ def is_finite(column: str) -> str:
     return f"(abs({column}) < double('inf'))"
 
 
+def in_whole_units(column: str, decimals: int) -> str:
+    """SQL for ``floor(x * 10**decimals + 0.5)`` as a double, also where that exceeds a long."""
+    shifted = f"({column} * 1e{decimals} + 0.5D)"
+    return f"IF(abs({shifted}) < {2**52}, double(floor({shifted})), {shifted})"
+
+
+def rounded(column: str, decimals: int) -> str:
+    """SQL for a double rounded to so many decimals, which undoes the error of encoding and decoding it."""
+    return f"({in_whole_units(column, decimals)} / 1e{decimals})"
+
+
 def epoch_microseconds(column: str) -> str:
     """SQL for the microseconds from 1970-01-01 00:00 to a zoneless timestamp, whatever the session's time zone."""
     return f"(({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.000001' SECOND)"

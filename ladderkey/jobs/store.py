@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderkey.functions.numbers import double_sql, is_finite
+from ladderkey.functions.numbers import is_finite
+from ladderkey.operators.coded_analytics import account_statements
 from ladderkey.operators.key_ring import KeyRing
 from ladderkey.operators.leakage import keyed_codes
 from ladderkey.operators.scans import number_rows
@@ -39,7 +40,7 @@ def write_sorted_codes(store: DataFrame, path: str, rows_per_file: int = ROWS_PE
 
     ``codes`` has one folder per key, and each file an unbroken run of positions; a frequent code may span
     several. ``index`` gives every file's key, row count and code range, so that a search opens only a few.
-    ``set_aside`` has the rows without a key or a finite code.
+    ``set_aside`` has the rows without a key or a finite code. ``SortedStore`` searches and extends the result.
     """
     check_apart_from([store], path)
     unsorted = store.where(f"key_id IS NULL OR code IS NULL OR NOT {is_finite('code')}")
@@ -67,14 +68,10 @@ def _write_in_order(rows: DataFrame, path: str, rows_per_file: int) -> DataFrame
     return written
 
 
-def read_code_range(spark: SparkSession, path: str, key_id: int, low_code: float, high_code: float) -> DataFrame:
-    """One key's rows between two codes, both included, from only those files of a sorted store that can hold any."""
-    low, high = double_sql(low_code), double_sql(high_code)
-    index = spark.read.parquet(f"{path}/index").where(f"key_id = {key_id}L")
-    names = index.where(f"greatest_code >= {low} AND least_code <= {high}").select("file_name").collect()
-    files = [f"{path}/codes/key_id={key_id}/{name}" for (name,) in names]
-    rows = spark.read.schema("coded_id long, code double, sort_position long").parquet(*files)
-    return rows.where(f"code BETWEEN {low} AND {high}")
+def write_statements(store: DataFrame, ring: KeyRing, decimals: int, output_path: str) -> DataFrame:
+    """Replace the table at ``output_path`` by the ``account_statements``. Decoded rows exist only inside tasks."""
+    check_apart_from([store, *ring.tables], output_path)
+    return write_table(account_statements(store, ring, decimals), output_path)
 
 
 def publish_key_version(buckets: DataFrame, ring: KeyRing, versions_path: str) -> DataFrame:
@@ -83,12 +80,14 @@ def publish_key_version(buckets: DataFrame, ring: KeyRing, versions_path: str) -
     Issued keys and earlier versions are never touched; the new one takes effect when the owner issues it.
     """
     spark = buckets.sparkSession
-    key_id = 1 + max([key.key_id for key in ring.keys] + _version_ids(spark, versions_path))
+    key_id = unused_key_id(ring, versions_path)
     version = buckets.withColumnRenamed("key_id", "parent_key_id")
     folder = f"{versions_path}/key_id={key_id}"
     version.write.parquet(folder, mode="errorifexists")
     return spark.read.schema(version.schema).parquet(folder).withColumn("key_id", F.expr(f"{key_id}L"))
 
 
-def _version_ids(spark: SparkSession, versions_path: str) -> list[int]:
-    return [int(path.rpartition("=")[2]) for path in matching_paths(spark, f"{versions_path}/key_id=*")]
+def unused_key_id(ring: KeyRing, versions_path: str) -> int:
+    """An id above those of all issued keys and all stored versions."""
+    versions = matching_paths(ring.buckets.sparkSession, f"{versions_path}/key_id=*")
+    return 1 + max([key.key_id for key in ring.keys] + [int(path.rpartition("=")[2]) for path in versions], default=0)

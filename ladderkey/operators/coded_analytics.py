@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderkey.functions.numbers import in_whole_units
 from ladderkey.operators.codec import Key
 from ladderkey.operators.joins import broadcast_if_small, join_sized, look_up, stacked
 from ladderkey.operators.key_ring import KeyRing, under_each, uses_one_of, with_extent
@@ -86,3 +87,27 @@ def compare_with_limits(amounts: DataFrame, limits: DataFrame, key: Key) -> Data
             F.expr("max(code) AS top_code"),
         )
     )
+
+
+def account_statements(store: DataFrame, ring: KeyRing, decimals: int) -> DataFrame:
+    """Per account and month of ``stored_at``: its readable and unreadable rows, their ``total`` and the ``balance``.
+
+    Decoded amounts are rounded to whole units of the last decimal and summed as integers, so the sums are exact in any
+    order. A statement ``is_complete`` while the account has had no unreadable row. Null is an account like any other,
+    and rows without a time make a last month. A window only ever holds the months of one account.
+    """
+    # A double becomes a decimal exactly only by way of longs.
+    high = f"bigint(units / {2**62})"
+    exact = f"{high}::decimal(19) * {2**62}::decimal(19) + bigint(units - {high} * {2**62}D)"
+    amounts = ring.decode(store).selectExpr(
+        "account_id", "trunc(date(stored_at), 'month') AS month_start", f"{in_whole_units('value', decimals)} AS units"
+    )
+    counts = "count(units) AS readable_rows", "count_if(units IS NULL) AS unreadable_rows"
+    months = amounts.groupBy("account_id", "month_start").agg(*map(F.expr, [*counts, f"sum({exact}) AS units"]))
+    so_far = "OVER (PARTITION BY account_id ORDER BY month_start NULLS LAST ROWS UNBOUNDED PRECEDING)"
+    return months.selectExpr(
+        "* EXCEPT (units)",
+        f"double(coalesce(units, 0) || 'e-{decimals}') AS total",
+        f"double(coalesce(sum(units) {so_far}, 0) || 'e-{decimals}') AS balance",
+        f"sum(unreadable_rows) {so_far} = 0 AS is_complete",
+    )

@@ -64,7 +64,7 @@ def count_matches(requests: DataFrame, store: DataFrame, ring: KeyRing) -> DataF
     """Per request, the stored rows inside its range and the number of keys among them; nothing is decoded."""
     stored = _in_both_scopes(store.where(f"{uses_one_of(ring.monotone)} AND code IS NOT NULL"))
     points = stored.groupBy(*_SCOPE, F.expr("code AS x")).agg(F.expr("count(*) AS weight"))
-    ranges = _code_ranges(requests, ring).frame.withColumnsRenamed({"low_code": "low", "high_code": "high"})
+    ranges = code_ranges(requests, ring).frame.withColumnsRenamed({"low_code": "low", "high_code": "high"})
     per_key = weight_in_ranges(points, ranges, _SCOPE, ["request_id"])
     return _per_request(requests, per_key, "coalesce(sum(weight), 0) AS matches", "count_if(weight > 0) AS keys_hit")
 
@@ -78,7 +78,7 @@ def first_page(requests: DataFrame, store: DataFrame, ring: KeyRing, size: int)
     place_in_code = f"row_number() OVER (PARTITION BY {', '.join(_SCOPE)}, code ORDER BY coded_id)"
     stored = _in_both_scopes(ring.readable(store)).selectExpr(*_SCOPE, "code", "coded_id", f"{place_in_code} AS place")
     stored = stored.where(f"place <= {size}").selectExpr(*_SCOPE, "code", "coded_id", "0 AS side")
-    ends = with_extent(_code_ranges(requests, ring).frame, ring.monotone).selectExpr(
+    ends = with_extent(code_ranges(requests, ring).frame, ring.monotone).selectExpr(
         *_SCOPE,
         "request_id",
         "low_code",
@@ -139,7 +139,7 @@ class ExtremesIndex:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Per request, the least and the greatest decoded amount that matches it; null if none does."""
-        ranges = _code_ranges(requests, self._ring).frame.withColumn("lane", F.explode(long_list(self._lanes)))
+        ranges = code_ranges(requests, self._ring).frame.withColumn("lane", F.explode(long_list(self._lanes)))
         ends = ranges.selectExpr("*", "stack(2, -1, low_code, 1, high_code) AS (side, code)")
         parts_before = count_below(self._last_gaps, len(self._parts), F.struct(*_GAP_ORDER))
         ends = ends.withColumn("part", F.get(long_list(self._parts), parts_before))
@@ -154,7 +154,27 @@ class ExtremesIndex:
         return _per_request(requests, found, "min(value) AS least_value", "max(value) AS greatest_value")
 
 
-def _code_ranges(requests: DataFrame, ring: KeyRing) -> Sized:
+def matching_rows(ranges: DataFrame, store: DataFrame) -> DataFrame:
+    """For each of ``code_ranges`` with any ``matches``: their count, and the ``first`` and ``last`` in code order.
+
+    ``store`` also has ``sort_position``, and those two are structs of it and ``coded_id``. The ends of the ranges are
+    sorted in among the rows. The count of rows before an end gives the matches, and is the number of the row beside it.
+    """
+    stored = _in_both_scopes(store).selectExpr(*_SCOPE, "code", "0 AS side", "struct(sort_position, coded_id) AS row")
+    ends = ranges.selectExpr(*_SCOPE, "request_id", "stack(2, low_code, -1, high_code, 1) AS (code, side)")
+    order = [*_SCOPE, "code", "side", "row", "request_id"]
+    line, count = materialize_sized(scan(stacked(stored, ends), order, {"passed": total("IF(side = 0, 1, 0)")}))
+    bounds = "min(passed) AS first", "max(passed) - 1 AS last", "max(passed) - min(passed) AS matches"
+    found = line.where("side != 0").groupBy("request_id", "key_id").agg(*map(F.expr, bounds)).where("matches > 0")
+    numbered = Sized(line.where("side = 0").select("passed", "row"), count)
+    for end in ("first", "last"):
+        found = join_sized(found.withColumnRenamed(end, "passed"), numbered, ["passed"])
+        found = found.drop("passed").withColumnRenamed("row", end)
+    return found
+
+
+def code_ranges(requests: DataFrame, ring: KeyRing) -> Sized:
+    """The ``low_code`` and ``high_code`` of each request under each monotone key where it can match anything."""
     ranges = rewrite_requests(requests, ring, ring.monotone).where("low_code <= high_code")
     return materialize_sized(ranges.selectExpr("request_id", "key_id", *_REQUEST_SCOPE, "low_code", "high_code"))
 

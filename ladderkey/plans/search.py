@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderkey.jobs import store
+from ladderkey.jobs.sorted_store import SortedStore
 from ladderkey.operators import coded_analytics, range_search
-from ladderkey.sources.tables import Tables
+from ladderkey.sources.tables import AMOUNT_DECIMALS, Tables
 from ladderkey.workspace import run_folder
 
 PAGE_SIZE = 10
@@ -66,3 +67,30 @@ def write_sorted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store as laid out for range searches, each row with its ``sort_position`` by code within its key."""
     written = store.write_sorted_codes(Tables(spark, data_dir).read("coded_amounts"), run_folder(spark, "sorted"))
     return written.select("coded_id", "key_id", "code", "sort_position")
+
+
+def search_sorted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request and monotone key, its matches in that layout, with the position and id of the first and the last."""
+    tables = Tables(spark, data_dir)
+    return _sorted_store(tables).search(tables.read("range_requests"), tables.key_ring())
+
+
+def append_sorted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That layout after the amounts have been encoded and worked into it; ``origin`` tells them from stored rows."""
+    tables = Tables(spark, data_dir)
+    laid_out = _sorted_store(tables)
+    laid_out.append(tables.read("amounts"), tables.key_ring())
+    return laid_out.read()
+
+
+def coded_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written statements: each account's exact total and running balance by month, across all readable keys."""
+    tables = Tables(spark, data_dir)
+    inputs = tables.read("coded_amounts"), tables.key_ring()
+    return store.write_statements(*inputs, AMOUNT_DECIMALS, run_folder(spark, "statements"))
+
+
+def _sorted_store(tables: Tables) -> SortedStore:
+    folder = run_folder(tables.spark, "sorted")
+    store.write_sorted_codes(tables.read("coded_amounts"), folder)
+    return SortedStore(tables.spark, folder)

@@ -64,3 +64,38 @@ CODED_EQUALITY_JOIN = query(
 WRITE_SORTED_CODES = """
 SELECT coded_id, key_id, code, row_number() OVER (PARTITION BY key_id ORDER BY code, coded_id) - 1 AS sort_position
 FROM coded_amounts WHERE key_id IS NOT NULL AND isfinite(code)"""
+
+
+SEARCH_SORTED_CODES = query(
+    f"""SELECT request_id, key_id, coalesce(matches, 0) AS matches, found.* EXCLUDE (request_id, key_id, matches)
+        FROM ranges LEFT JOIN (
+            SELECT request_id, r.key_id, count(*) AS matches, min(sort_position) AS first_position,
+                   max(sort_position) AS last_position, arg_min(coded_id, sort_position) AS first_coded_id,
+                   arg_max(coded_id, sort_position) AS last_coded_id
+            FROM ranges r JOIN placed c ON {MATCHES_REQUEST} GROUP BY ALL) found USING (request_id, key_id)""",
+    KEYS,
+    code_ranges("monotone"),
+    f"placed AS (SELECT s.*, account_id FROM ({WRITE_SORTED_CODES}) s JOIN coded_amounts USING (coded_id))",
+)
+
+APPEND_SORTED_CODES = query(
+    """SELECT *, row_number() OVER (PARTITION BY key_id ORDER BY code, origin DESC, row_id) - 1 AS sort_position
+       FROM (SELECT 'stored' AS origin, coded_id AS row_id, account_id, key_id, code
+             FROM coded_amounts WHERE key_id IS NOT NULL AND isfinite(code)
+             UNION ALL SELECT DISTINCT 'new', record_id, account_id, key_id, code FROM coded WHERE code IS NOT NULL)""",
+    AMOUNTS,
+    KEYS,
+    encoded("coded", "(SELECT * FROM numbers, current_key)"),
+)
+
+CODED_ACCOUNT_STATEMENTS = query(
+    """SELECT * EXCLUDE (units), (units || 'e-6')::DOUBLE AS total,
+              (sum(units) OVER so_far || 'e-6')::DOUBLE AS balance, sum(unreadable_rows) OVER so_far = 0 AS is_complete
+       FROM (SELECT c.account_id, date_trunc('month', c.stored_at)::DATE AS month_start, count(value) AS readable_rows,
+                    count(*) - count(value) AS unreadable_rows,
+                    coalesce(sum(floor(value * 1e6 + 0.5)::HUGEINT), 0) AS units
+             FROM coded_amounts c LEFT JOIN readable USING (coded_id) GROUP BY ALL)
+       WINDOW so_far AS (PARTITION BY account_id ORDER BY month_start NULLS LAST)""",
+    KEYS,
+    READABLE,
+)

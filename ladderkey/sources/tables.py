@@ -32,6 +32,9 @@ SCHEMAS = {
     "l_shipdate timestamp_ntz",
 }
 
+# No amount has more decimals than this.
+AMOUNT_DECIMALS = 6
+
 # A micro-batch takes about one input split per core, so a backlog is worked off in steps that can be retried.
 BATCH_BYTES_PER_CORE = 128 << 20
 

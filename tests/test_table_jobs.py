@@ -12,6 +12,7 @@ from ladderkey.functions.numbers import with_number
 from ladderkey.jobs import protect, store
 from ladderkey.jobs.dataset_keys import build_dataset_keys
 from ladderkey.jobs.merges import CodedRecords, ValueCounts
+from ladderkey.jobs.sorted_store import SortedStore
 from ladderkey.operators.key_ring import KeyRing, under_each
 from ladderkey.operators.key_upkeep import extend_key, refine_key
 from ladderkey.sources import batch_table
@@ -145,7 +146,7 @@ def test_sorted_files_hold_unbroken_runs_that_the_index_describes(spark, tables,
     assert tuples(index, "key_id", "row_count", "least_code", "greatest_code") == sorted(described)
     assert written.count() + spark.read.parquet(f"{tmp_path}/set_aside").count() == source.count()
 
-    found = store.read_code_range(spark, str(tmp_path), 3, 3.0, 50.0)
+    found = SortedStore(spark, str(tmp_path)).code_range(3, 3.0, 50.0)
     assert tuples(found, "coded_id") == tuples(source.where("key_id = 3 AND code BETWEEN 3 AND 50"), "coded_id")
     assert len(found.inputFiles()) <= 3 < index.where("key_id = 3").count()
 
