@@ -6,8 +6,9 @@ from pyspark import cloudpickle
 
 from ladderkey.errors import LadderKeyError
 from ladderkey.functions.numbers import finite_numbers, with_number
-from ladderkey.jobs.csv_keys import build_key_file, encode_csv, ingest_csv, resume_key_file
-from ladderkey.jobs.protect import build_monotone_key, encode_columns, encode_table, read_key
+from ladderkey.jobs.csv_keys import build_key_file, encode_csv, ingest_csv, restore_csv, resume_key_file
+from ladderkey.jobs.protect import build_monotone_key, decode_table, encode_columns, encode_table, read_key
+from ladderkey.jobs.sorted_store import SortedStore
 from ladderkey.operators.codec import Key
 from ladderkey.operators.key_ring import KeyRing
 from ladderkey.session import open_session
@@ -16,8 +17,10 @@ __all__ = [
     "Key",
     "KeyRing",
     "LadderKeyError",
+    "SortedStore",
     "build_key_file",
     "build_monotone_key",
+    "decode_table",
     "encode_columns",
     "encode_csv",
     "encode_table",
@@ -25,6 +28,7 @@ __all__ = [
     "ingest_csv",
     "open_session",
     "read_key",
+    "restore_csv",
     "resume_key_file",
     "with_number",
 ]

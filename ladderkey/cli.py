@@ -47,6 +47,11 @@ COMMANDS = {
         csv_keys.encode_csv,
         ["input_path", "key_path", "output_path"],
     ),
+    "restore-csv": Command(
+        "give coded CSV files their exact numbers back, from the key file and its member folder",
+        csv_keys.restore_csv,
+        ["coded_path", "key_path", "members_path", "output_path"],
+    ),
     "ingest-csv": Command(
         "turn CSV files into a typed Parquet table, and quarantine bad files and lines",
         csv_keys.ingest_csv,
@@ -62,6 +67,11 @@ COMMANDS = {
         _on_parquet(protect.encode_table),
         ["table_path", "column", "threshold", "key_path", "output_path"],
     ),
+    "decode-table": Command(
+        "write a coded table with its column restored from the stored key",
+        _on_parquet(protect.decode_table),
+        ["table_path", "key_path", "output_path", "column"],
+    ),
     "query": Command(
         "write the result of a ready-made query to a new Parquet folder",
         _write_query,

@@ -1,4 +1,4 @@
-"""From delivered CSV files to a compat key file, and from there to coded CSV files."""
+"""From delivered CSV files to a compat key file, from there to coded CSV files, and back."""
 
 from __future__ import annotations
 
@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderkey.errors import BrokenKey
-from ladderkey.jobs.protect import check_free
-from ladderkey.operators.codec import Key
+from ladderkey.jobs.protect import check_free, check_row_count
+from ladderkey.operators.codec import VALUE_BOUNDS, Key
 from ladderkey.operators.curve import curve_of
 from ladderkey.operators.flattening import CompatKey, compat_threshold
+from ladderkey.operators.joins import join_sized
+from ladderkey.operators.ranking import count_by
 from ladderkey.operators.splitting import check_threshold, split
 from ladderkey.sources.deliveries import WRITE_OPTIONS, CsvLayout, Delivery
 from ladderkey.sources.files import check_apart, side_by_side, write_table
 from ladderkey.sources.key_files import load_key, read_key_file, write_key_file
 from ladderkey.sources.member_files import read_members, recover_buckets, write_members
-from ladderkey.workspace import Sized, materialize_measured, run_folder
+from ladderkey.workspace import Sized, materialize, materialize_measured, materialize_sized, run_folder
 
 
 def ingest_csv(spark: SparkSession, input_path: str, output_path: str, layout: CsvLayout | None = None) -> DataFrame:
@@ -67,10 +69,15 @@ def build_key_file(
 def resume_key_file(
     spark: SparkSession, input_path: str, output_path: str, members_path: str, layout: CsvLayout | None = None
 ) -> DataFrame:
-    """Finish a ``build_key_file`` that stopped after writing its member folder, without splitting again."""
+    """Finish a ``build_key_file`` that stopped after writing its member folder, without splitting again.
+
+    The folder is refused unless it is complete and its members are just the distinct numbers of the input.
+    """
     check_apart(spark, [input_path, members_path], [output_path])
-    buckets = reload_buckets(Delivery(spark, input_path, layout).accepted(), members_path)
-    write_key_file(CompatKey(buckets).checked_bounds(), output_path)
+    members = materialize(read_members(spark, members_path).distinct())
+    buckets, count = recover_buckets(members)
+    lines = _lines_per_bucket(members, count_by(Delivery(spark, input_path, layout).accepted(), "value"))
+    write_key_file(CompatKey(Sized(buckets.join(lines, "min_id"), count)).checked_bounds(), output_path)
     return read_key_file(spark, output_path)
 
 
@@ -102,6 +109,50 @@ def encode_csv(
     return spark.read.csv(output_path, coded.schema, header=True)
 
 
+def restore_csv(spark: SparkSession, coded_path: str, key_path: str, members_path: str, output_path: str) -> DataFrame:
+    """Undo ``encode_csv`` exactly, by looking each code up among the codes of the members, and return the lines.
+
+    A compat key has no inverse, and can give several members one code. So the CSV files in ``lines`` under
+    ``output_path`` have the count of ``candidates`` and their ``least_value`` and ``greatest_value`` in place of bucket
+    and code, and a ``value`` only where there is one. ``ambiguous_codes`` lists the other codes with their ``lines``.
+    """
+    check_apart(spark, [coded_path, key_path, members_path], [output_path])
+    key, members = load_key(spark, key_path), materialize(read_members(spark, members_path).distinct())
+    bounds = ["bucket_id", "min_id", "max_id", *VALUE_BOUNDS]
+    both = recover_buckets(members).frame.select(bounds).union(read_key_file(spark, key_path).select(bounds))
+    if unmatched := both.groupBy(bounds).count().where("count != 2").agg(F.min("bucket_id")).first()[0]:
+        raise BrokenKey(f"the member folder and the key file differ from bucket {unmatched} on")
+
+    extent = "count(*) AS candidates", "min(value) AS least_value", "max(value) AS greatest_value"
+    meanings = key.encode(members.select("value").distinct()).groupBy("code").agg(*map(F.expr, extent))
+    meanings = materialize_sized(meanings.withColumn("value", F.expr("IF(candidates = 1, least_value, NULL)")))
+    coded = Delivery(spark, coded_path, value_column="code").text().drop("source_file", "bucket_id")
+    check_free(coded, *meanings.frame.columns[1:])
+    lines = join_sized(coded.withColumn("code", F.expr("try_cast(code AS double)")), meanings, ["code"], "left")
+    shared = lines.where("candidates > 1").groupBy(meanings.frame.columns[:-1]).agg(F.expr("count(*) AS lines"))
+    write_table(shared, f"{output_path}/ambiguous_codes")
+    lines = lines.withColumn("candidates", F.expr("coalesce(candidates, 0)")).drop("code")
+    lines.write.options(**WRITE_OPTIONS).csv(f"{output_path}/lines", mode="overwrite")
+    restored = spark.read.csv(f"{output_path}/lines", lines.schema, header=True)
+    check_row_count(restored, coded.count())
+    return restored
+
+
+def _lines_per_bucket(members: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each bucket's ``n`` by its ``min_id``. Raises unless the members and the counted numbers are the same."""
+    matched = members.select("value", "min_id").join(counts, "value", "full").groupBy("min_id")
+    matched = matched.agg(*map(F.expr, ["sum(cnt) AS n", "count(*) AS numbers", "count(cnt) AS delivered"]))
+    lines, odd = materialize_measured(
+        matched, foreign="sum(numbers - delivered)", lacking="sum(IF(min_id IS NULL, numbers, 0))"
+    )
+    if odd["foreign"] or odd["lacking"]:
+        raise BrokenKey(
+            f"the member folder is from another input: it has {odd['foreign']} members that are not among the numbers, "
+            f"and lacks {odd['lacking']} numbers"
+        )
+    return lines.select("min_id", "n")
+
+
 def _opened(spark: SparkSession, files: str | Delivery, layout: CsvLayout | None) -> Delivery:
     """Jobs that follow one another can share a ``Delivery``, so that its headers are checked only once."""
     return files if isinstance(files, Delivery) else Delivery(spark, files, layout)

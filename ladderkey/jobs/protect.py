@@ -1,4 +1,4 @@
-"""Replacing the sensitive columns of a table by order-preserving codes."""
+"""Replacing the sensitive columns of a table by order-preserving codes, and restoring them."""
 
 from __future__ import annotations
 
@@ -12,11 +12,12 @@ from ladderkey.errors import BrokenKey, LadderKeyError, UnusableInput
 from ladderkey.functions.numbers import finite_numbers, quoted, with_number
 from ladderkey.operators.codec import Key
 from ladderkey.operators.curve import curves_of
+from ladderkey.operators.joins import join_sized, look_up
 from ladderkey.operators.key_ring import KeyRing
 from ladderkey.operators.ranking import count_by
 from ladderkey.operators.scaling import BOUNDS_RISE, fit_monotone_key, monotone_buckets
 from ladderkey.operators.splitting import check_threshold, split_each
-from ladderkey.sources.files import check_apart_from, write_table
+from ladderkey.sources.files import check_apart, check_apart_from, write_table
 from ladderkey.workspace import Sized, materialize_measured
 
 
@@ -43,12 +44,50 @@ def encode_table(table: DataFrame, column: str, threshold: int, key_path: str, o
     key = build_monotone_key(table, column, threshold, key_path)
     coded = key.encode(with_number(table, column, "_number").drop(column), "_number").drop("_number")
     written = write_table(coded, output_path)
-    rows_in, rows_out = table.count(), written.count()
-    if rows_in != rows_out:
-        raise LadderKeyError(f"the coded table has {rows_out} rows, but its source has {rows_in}")
+    check_row_count(written, table.count())
     return written
 
 
+def decode_table(coded: DataFrame, key_path: str, output_path: str, column: str = "value") -> DataFrame:
+    """Undo ``encode_table``: write the table with ``column`` restored beside its ``code``, and return it.
+
+    Only the coded table and its stored key are read. Numbers come back up to rounding; see ``report_decoding``.
+    """
+    spark = coded.sparkSession
+    check_apart_from([coded], output_path)
+    check_apart(spark, [key_path], [output_path])
+    check_free(coded, column)
+    written = write_table(read_key(spark, key_path).decode_extended(coded, value=column), output_path)
+    check_row_count(written, coded.count())
+    return written
+
+
+def report_decoding(restored: DataFrame, source: DataFrame, id_column: str, column: str, report_path: str) -> DataFrame:
+    """Hold the result of ``decode_table`` against its ``source``, in which rows with one id are copies.
+
+    ``summary`` under ``report_path`` gets the greatest error, and ``shared_codes`` each code that stands for several
+    numbers. Returns the restored rows with their ``error``, the table's ``max_error``, and the count of distinct
+    ``code_numbers`` that have their code.
+    """
+    check_apart_from([restored, source], report_path)
+    check_free(restored, "error", "max_error", "code_numbers")
+    originals = finite_numbers(source, column, id_column).toDF("_id", "_number").distinct()
+    compared = look_up(restored.withColumn("_id", F.col(quoted(id_column))), originals, ["_id"], "left")
+    compared = compared.withColumn("error", F.expr(f"abs({quoted(column)} - _number)"))
+    facts = "count(DISTINCT _number) AS code_numbers", "count(*) AS row_count", "max(error) AS max_error"
+    codes = compared.where("code IS NOT NULL").groupBy("code").agg(*map(F.expr, facts))
+    codes, measured = materialize_measured(codes, worst="max(max_error)", shared="count_if(code_numbers > 1)")
+    summary = "max(max_error) AS max_error", "count(*) AS codes", "count_if(code_numbers > 1) AS shared_codes"
+    write_table(codes.selectExpr(*summary), f"{report_path}/summary")
+    shared = write_table(codes.where("code_numbers > 1"), f"{report_path}/shared_codes").select("code", "code_numbers")
+    added = {
+        "max_error": F.lit(measured["worst"]).cast("double"),
+        "code_numbers": F.expr("IF(code IS NULL, NULL, coalesce(code_numbers, 1))"),
+    }
+    compared = join_sized(compared.drop("_id", "_number"), Sized(shared, measured["shared"]), ["code"], "left")
+    return compared.withColumns(added)
+
+
 def encode_columns(table: DataFrame, thresholds: Mapping[str, int], key_path: str, output_path: str) -> DataFrame:
     """Write the table with each column of ``thresholds`` replaced by ``<column>_code`` under a key of its own.
 
@@ -100,6 +139,12 @@ def encode_with_current_key(table: DataFrame, ring: KeyRing, output_path: str) -
     return write_table(sorted_out, output_path, by="outcome")
 
 
+def check_row_count(written: DataFrame, expected: int) -> None:
+    """Raise if a job has lost or doubled rows."""
+    if (found := written.count()) != expected:
+        raise LadderKeyError(f"the written table has {found} rows, but its source has {expected}")
+
+
 def check_free(table: DataFrame, *added: str) -> None:
     """Refuse a table that already has a column which encoding adds, and would silently replace."""
     taken = sorted({name.lower() for name in table.columns} & {name.lower() for name in added})

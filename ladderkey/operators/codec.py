@@ -61,6 +61,30 @@ class Key:
         added = {self.number: F.expr(f"_bucket.{self.number}"), value: value_in("_bucket", code)}
         return self.with_code_bucket(rows, code, "_bucket").withColumns(added).drop("_bucket")
 
+    def decode_extended(self, rows: DataFrame, code: str = "code", value: str = "value") -> DataFrame:
+        """``decode`` for a lone key whose end buckets also take the codes that rounding has put beyond them."""
+        least, greatest = self.code_range
+        inside = F.when(F.col(code) < least, least).when(F.col(code) > greatest, greatest).otherwise(F.col(code))
+        placed = self.with_code_bucket(rows.withColumn("_inside", inside), "_inside", "_bucket")
+        added = {self.number: F.expr(f"_bucket.{self.number}"), value: value_in("_bucket", code)}
+        return placed.withColumns(added).drop("_bucket", "_inside")
+
+    def with_every_reading(self, rows: DataFrame) -> DataFrame:
+        """Under a key of either mode, a row for each ``value`` that a bucket offers for ``code``, with its number.
+
+        Encrypted ranges may run backwards and overlap. A code on a bound stands for the value bound itself, so a
+        range without width offers both.
+        """
+        low, high = CODE_BOUNDS
+        ends = {"_least": F.least(low, high), "_greatest": F.greatest(low, high)}
+        ranges = self.buckets._replace(frame=self.buckets.frame.withColumns(ends))
+        index = IntervalIndex(ranges, *ends, self.by, overlapping=True)
+        on_bounds = [F.expr(f"IF(code = _bucket.{a}, _bucket.{b}, NULL)") for a, b in zip(CODE_BOUNDS, VALUE_BOUNDS)]
+        between = F.when(F.expr("_bucket._least < code AND code < _bucket._greatest"), value_in("_bucket", "code"))
+        offered = index.join(rows, "code", "_bucket").withColumn(self.number, F.expr(f"_bucket.{self.number}"))
+        offered = offered.withColumn("value", F.explode(F.array(*on_bounds, between))).drop("_bucket")
+        return offered.where("value IS NOT NULL")
+
     def encode_along_curve(self, rows: DataFrame, value: str = "value") -> DataFrame:
         """Add a ``code`` along the bucket's quadratic curve, and ``predicted``, that curve at the number itself."""
         curve = ("_bucket.quadratic_coefficient", "_bucket.scale_factor")
@@ -89,6 +113,11 @@ class Key:
         index = IntervalIndex(rising, *CODE_BOUNDS, self.by, overlapping=True, ends=self._ends.codes)
         return index.join(rows, code, "bucket")
 
+    @cached_property
+    def code_range(self) -> tuple[float, float]:
+        """The least and the greatest code of a lone key that preserves order."""
+        return tuple(self.buckets.frame.agg(F.min(CODE_BOUNDS[0]), F.max(CODE_BOUNDS[1])).first())
+
     @cached_property
     def _values(self) -> IntervalIndex:
         return IntervalIndex(self.buckets, *VALUE_BOUNDS, self.by, ends=self._ends.values)

@@ -16,6 +16,7 @@ from ladderkey.plans import (
     encoding,
     estimates,
     keys,
+    recovery,
     search,
     steps,
     streams,
@@ -25,7 +26,7 @@ from ladderkey.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (csv_files, keys, encoding, datasets, search, audits, tuning, upkeep, streams, estimates, steps)
+_MODULES = (csv_files, keys, encoding, datasets, search, audits, tuning, upkeep, recovery, streams, estimates, steps)
 
 
 def all_queries() -> dict[str, Query]:

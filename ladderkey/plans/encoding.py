@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderkey.functions.numbers import epoch_microseconds, finite_numbers, with_number
-from ladderkey.jobs import protect
+from ladderkey.jobs import disguise, protect
 from ladderkey.operators.codec import Key
 from ladderkey.operators.coded_analytics import compare_with_limits
 from ladderkey.operators.scaling import DEFAULT_THRESHOLD, fit_monotone_key
@@ -13,6 +13,8 @@ from ladderkey.sources.tables import Tables
 from ladderkey.workspace import run_folder
 
 LINEITEM_THRESHOLDS = {"l_extendedprice": 1024, "l_quantity": 8, "l_discount": 8, "l_tax": 8}
+# Lets the ready-made query give the same codes each time. Real data needs a secret that is one.
+EXAMPLE_SECRET = "not a secret"
 
 
 def encode_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,23 @@ def encode_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("record_id", "account_id", "bucket_id", "code")
 
 
+def encode_to_target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts with codes that keep their order, but are distributed like the values of ``events``."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "disguised")
+    columns = tables.read("amounts"), "value", tables.read("events"), "value"
+    coded = disguise.encode_to_target(*columns, DEFAULT_THRESHOLD, f"{folder}/keys", f"{folder}/amounts")
+    return coded.select("record_id", "target_bucket_id", "code")
+
+
+def encode_hiding_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record of the amounts with a code of its own, and the range of codes that its number has."""
+    amounts, folder = Tables(spark, data_dir).read("amounts"), run_folder(spark, "hidden")
+    outputs = f"{folder}/keys", f"{folder}/amounts"
+    hidden = disguise.encode_hiding_repeats(amounts, "record_id", "value", DEFAULT_THRESHOLD, EXAMPLE_SECRET, *outputs)
+    coded = hidden.coded.join(hidden.ranges, "record_id")
+    return coded.select("record_id", "bucket_id", "low_code", "high_code", "code")
+
+
 def encode_lineitem_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The protected ``lineitem``, as stored: four columns replaced by codes under four independent keys."""
     lineitem, folder = Tables(spark, data_dir).read("lineitem"), run_folder(spark, "protected")

@@ -96,3 +96,29 @@ DECODE_CODED_AMOUNTS = query(
     KEYS,
     shared.READABLE,
 )
+
+ENCODE_TO_TARGET_DISTRIBUTION = query(
+    "SELECT record_id, target_bucket_id, shaped.code FROM coded LEFT JOIN shaped ON f = coded.code",
+    AMOUNTS,
+    bucketed("(SELECT g, x FROM numbers UNION ALL SELECT 1, value + 0::DOUBLE FROM events WHERE isfinite(value))"),
+    MONOTONE_KEY,
+    encoded_by_own_key("coded", "numbers"),
+    "spaces AS (SELECT g, min(min_encrypted_value) AS lo, max(max_encrypted_value) AS hi FROM monotone_key GROUP BY g)",
+    f"""shaped AS (
+        SELECT f, min(bucket_id) AS target_bucket_id, arg_min({shared.value_of("y")}, bucket_id) AS code
+        FROM (SELECT DISTINCT code AS f, t.lo + ((f - s.lo) / (s.hi - s.lo)) * (t.hi - t.lo) AS y, t.hi
+              FROM coded, spaces s, spaces t WHERE s.g = 0 AND t.g = 1)
+        JOIN monotone_key b ON b.g = 1 AND least(y, hi) <= max_encrypted_value GROUP BY f)""",
+)
+
+# All that ``encode_hiding_repeats`` returns but the code, which depends on the secret.
+RANGES_OF_REPEATS = query(
+    """SELECT record_id, bucket_id, lo + (b / m) * (hi - lo) AS low_code, lo + ((b + e) / m) * (hi - lo) AS high_code
+       FROM (SELECT record_id, bucket_id, min_encrypted_value AS lo, max_encrypted_value AS hi,
+                    rank() OVER (PARTITION BY bucket_id ORDER BY x) - 1 AS b, count(*) OVER (PARTITION BY x) AS e,
+                    count(*) OVER (PARTITION BY bucket_id) AS m
+             FROM (SELECT DISTINCT record_id, x, bucket_id FROM coded) LEFT JOIN monotone_key USING (bucket_id))""",
+    shared.AMOUNT_BUCKETS,
+    MONOTONE_KEY,
+    encoded_by_own_key("coded", "numbers"),
+)

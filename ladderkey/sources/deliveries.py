@@ -109,13 +109,14 @@ def without_files(rows: DataFrame, files: Sized) -> DataFrame:
 class Delivery:
     """A folder of CSV files. The headers are checked once, on one line of each file; then any table reads it once.
 
-    A large file is read by many tasks, and no line is shuffled. An empty file has no header and is refused.
+    A large file is read by many tasks, and no line is shuffled. An empty file has no header and is refused. Without a
+    ``layout``, the most common header that has ``value_column`` is the expected one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: CsvLayout | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: CsvLayout | None = None, value_column: str = "value"):
         files = spark.read.text(path)
         headers = first_lines(files).frame
-        self.path, self.layout = path, layout or CsvLayout.of(headers)
+        self.path, self.layout = path, layout or CsvLayout.of(headers, value_column)
         refused = _refusals(headers.where(~self.layout.is_header("line_text")))
         self.refused = Sized(refused, refused.count())
         if self.refused.rows:

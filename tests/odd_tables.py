@@ -73,7 +73,7 @@ def all_tables(seed: int = 0) -> dict[str, Rows]:
         "coded_amounts": _coded_amounts(draw, buckets),
         "disclosed_values": [(draw.randrange(1500), draw.choice([None, NAN, INF, *range(20)])) for _ in range(200)],
         "range_requests": _requests(draw),
-        "events": [(no // 2, _time(draw), None, None, None, None) for no in range(700)],
+        "events": [(no // 2, _time(draw), None, None, _event_value(no), None) for no in range(700)],
         "lineitem": [_line_item(draw, no) for no in range(1500)],
     }
 
@@ -85,6 +85,10 @@ def _amount(draw: random.Random) -> float:
     return round(draw.lognormvariate(3.5, 1.8) * draw.choice([1, 1, 1, 1, -0.3]), draw.choice([2, 6]))
 
 
+def _event_value(no: int) -> float | None:
+    return no**1.5 - 99 if no % 7 else [None, NAN, INF, -0.0, 0.0][no % 5]
+
+
 def _text(draw: random.Random) -> str | None:
     return draw.choice(_DIRTY_TEXT) if draw.random() < 0.1 else repr(_amount(draw))
 

@@ -21,6 +21,8 @@ NEED_TWO_NUMBERS = {
     *("flat_bounds", "flat_values", "encode_table", "encode_event_times", "compare_under_shared_key"),
     *("bucket_fit_errors", "fit_bucket_lines", "threshold_sweep", "tune_threshold", "bucketize_by_error"),
     *("merge_small_buckets", "sampled_buckets", "cut_coarser_key", "rebuild_key_from_counts"),
+    *("decode_table", "resume_key_file", "restore_coded_csv", "renew_store_key"),
+    *("encode_to_target_distribution", "encode_hiding_repeats"),
 }
 
 

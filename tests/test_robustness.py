@@ -25,7 +25,7 @@ def with_only(mode, folder):
 
 def test_without_a_compat_key(spark, tmp_path):
     folder = with_only("monotone", tmp_path)
-    for name in ("audit_range_answers", "repair_code_order", "audit_issued_keys"):
+    for name in ("audit_range_answers", "repair_code_order", "audit_issued_keys", "migrate_compat_codes"):
         assert QUERIES[name](spark, folder).isEmpty()
 
 
@@ -33,8 +33,9 @@ def test_without_a_monotone_key(spark, tmp_path):
     folder = with_only("compat", tmp_path)
     for name in ("decode_coded_amounts", "coded_range_counts", "coded_band_histogram", "stream_range_answers"):
         assert_same_rows(QUERIES[name](spark, folder).toArrow(), run_sql(stating_sql(QUERIES[name]), folder))
-    with pytest.raises(NoCurrentKey):
-        QUERIES["rotate_key"](spark, folder)
+    for name in ("rotate_key", "migrate_compat_codes"):
+        with pytest.raises(NoCurrentKey):
+            QUERIES[name](spark, folder)
 
 
 def test_a_key_build_survives_the_failure_of_every_first_attempt(spark, odd_dir, large_data_plans, monkeypatch):
