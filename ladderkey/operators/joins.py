@@ -9,12 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderkey.workspace import Sized, materialize_measured, materialize_sized
+from ladderkey.functions.searching import count_below, long_list
+from ladderkey.workspace import Sized, materialize_sized
 
 # Lookup rows are a handful of numbers each, so this many stay near 100 MB.
 BROADCAST_ROWS = 1_000_000
 HASHED_ROWS_PER_TASK = 500_000
 HOT_KEY_SAMPLE = 0.001
+# A key that is drawn less often than this may be so by chance.
+HOT_KEY_DRAWS = 5
 STREAM_SALTS = 16
 
 
@@ -50,11 +53,10 @@ def join_sized(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inn
         lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
         on = [*on, "_salt"]
     elif not is_small(table):
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows, lookup = _salt_hot_keys(rows, lookup, on, partitions)
+        rows, lookup = _salted(rows, lookup, on, _hot_keys(rows, on))
         on = [*on, "_salt"]
         # Where one partition of the table fits in memory, the many rows need not be sorted.
-        if table.rows <= HASHED_ROWS_PER_TASK * partitions:
+        if table.rows <= HASHED_ROWS_PER_TASK * _partitions(rows):
             lookup = lookup.hint("shuffle_hash")
     renamed = {name: f"_other_{name}" for name in on}
     condition = " AND ".join([*(f"{name} = {other}" for name, other in renamed.items()), f"({where})"])
@@ -63,8 +65,9 @@ def join_sized(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inn
 
 def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join by a shuffle in which the hot keys of ``rows`` are spread, for a table of any size."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows, table = _salt_hot_keys(rows, table, on, partitions)
+    if not (hot := _hot_keys(rows, on)):
+        return rows.join(table, list(on), how)
+    rows, table = _salted(rows, table, on, hot)
     return rows.join(table, [*on, "_salt"], how).drop("_salt")
 
 
@@ -78,25 +81,32 @@ def stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], partitions: int
-) -> tuple[DataFrame, DataFrame]:
-    """Spread each key that would fill several shuffle partitions over that many, copying its lookup rows.
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    There are fewer such keys than partitions, which bounds the broadcast. The sample only steers the
-    balance. The salt comes from the input partition, so exact copies spread too and a retried task
-    sends its rows to the same place.
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """By ascending hash, the keys that would fill several shuffle partitions, and how many.
+
+    There are fewer such keys than partitions. The sample only steers the balance.
     """
-    rows, table = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, table))
-    sample = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key_hash").count()
-    sample, measured = materialize_measured(sample, total="coalesce(sum(count), 1)")
-    shares = sample.selectExpr("_key_hash", f"ceil(count * {partitions} / {measured['total']}) AS _salts")
-    hot = F.broadcast(shares.where("_salts > 1"))
+    partitions, drawn = _partitions(rows), rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*on).alias("key"))
+    counts = dict(drawn.rollup("key").count().orderBy(F.desc("count"), "key").limit(partitions).collect())
+    total = counts.pop(None, 1)
+    shares = {key: -(-counts[key] * partitions // total) for key in sorted(counts) if counts[key] >= HOT_KEY_DRAWS}
+    return {key: salts for key, salts in shares.items() if salts > 1}
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot, "_key_hash", "left").withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
 
+def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Spread the rows of each ``hot`` key over its salts, and copy its rows of the table to all of them.
+
+    The salt comes from the input partition, so exact copies spread too and a retried task sends its rows to the
+    same place.
+    """
+    key, keys = F.xxhash64(*on), long_list(list(hot))
+    place = count_below(keys, len(hot) or 1, key)
+    salts = F.when(F.get(keys, place) == key, F.get(long_list(list(hot.values())), place)).otherwise(1)
     return (
-        salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))"),
-        salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),
+        rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
