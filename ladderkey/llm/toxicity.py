@@ -82,9 +82,10 @@ def _train_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     sample = pa.Table.from_batches([batch.cast(_EXAMPLE) for batch in batches], _EXAMPLE)
     sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
     model = train(sample["text"].combine_chunks(), sample["label"].to_numpy(), sample["importance"].to_numpy())
-    # The worker lives on, and Arrow would keep the memory for it.
+    # The worker lives on, and both Arrow and the C library would keep the memory for it.
     del sample
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     yield pa.record_batch({"model": [model.folded().to_bytes()]})
 
 
