@@ -9,8 +9,12 @@ matches: the work is linear in requests plus stored rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +23,7 @@ from ladderkey.operators.codec import value_in
 from ladderkey.operators.joins import join_sized, stacked
 from ladderkey.operators.key_ring import IssuedKey, KeyRing, under_each, uses_one_of, with_extent
 from ladderkey.operators.scans import highest, scan, scan_stored, sorted_constant, total, weight_in_ranges
-from ladderkey.sources.files import write_table
+from ladderkey.sources.files import open_in_task, write_table
 from ladderkey.workspace import Sized, materialize_measured, materialize_sized, run_folder
 
 # Codes are comparable within a key, and a request searches either one account or everyone.
@@ -113,11 +117,12 @@ class ExtremesIndex:
 
     It lists the gaps between neighbouring codes of a scope. The gap around a range's low end leads to
     its first match, and the gap around its high end to its last. The gaps are stored in order, in parts
-    whose number and size both grow as the root of the store, and a batch reads only the parts it asks about.
+    whose number and size both grow as the root of the store, and never move again: the ends of a batch's ranges
+    go to tasks that read just the parts which those lie in.
     """
 
     def __init__(self, store: DataFrame, ring: KeyRing):
-        self._ring, self._folder = ring, run_folder(store.sparkSession, "gaps")
+        self._ring = ring
         decoded = _in_both_scopes(_decode_with_level(ring.readable(store), ring))
         with_last_gap = "stack(2, code, value, double('inf'), double(NULL)) AS (code, value)"
         codes = decoded.selectExpr(*_GAP_GROUP, with_last_gap).distinct()
@@ -129,31 +134,50 @@ class ExtremesIndex:
             *_GAP_GROUP,
             "code",
             "0 AS side",
-            "struct(previous_code, previous_value, code AS next_code, value AS next_value) AS gap",
+            "value",
+            *before,
             f"monotonically_increasing_id() div {PART_ROWS_PER_ROOT * math.isqrt(count + 1)} AS part",
         )
-        gaps = write_table(gaps, self._folder, by="part")
-        lasts = sorted(gaps.groupBy("part").agg(F.to_json(F.max(F.struct(*_GAP_ORDER)))).collect())
-        self._schema, self._parts = gaps.schema, [part for part, _ in lasts]
-        self._last_gaps = sorted_constant(gaps.select(*_GAP_ORDER), [last for _, last in lasts])
+        gaps = write_table(gaps, run_folder(store.sparkSession, "gaps"), by="part")
+        facts = F.collect_set("_metadata.file_path"), F.to_json(F.max(F.struct(*_GAP_ORDER)))
+        parts = sorted(gaps.select("*", "_metadata").groupBy("part").agg(*facts).collect())
+        self._files = [files for _, files, _ in parts]
+        self._last_gaps = sorted_constant(gaps.select(*_GAP_ORDER), [last for *_, last in parts])
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Per request, the least and the greatest decoded amount that matches it; null if none does."""
         ranges = code_ranges(requests, self._ring).frame.withColumn("lane", F.explode(long_list(self._lanes)))
         ends = ranges.selectExpr("*", "stack(2, -1, low_code, 1, high_code) AS (side, code)")
-        parts_before = count_below(self._last_gaps, len(self._parts), F.struct(*_GAP_ORDER))
-        ends = ends.withColumn("part", F.get(long_list(self._parts), parts_before))
-        folders = [f"{self._folder}/part={part}" for part in ends.agg(F.collect_set("part")).collect()[0][0]]
-        gaps = requests.sparkSession.read.schema(self._schema).option("basePath", self._folder).parquet(*folders)
-
-        downwards = f"PARTITION BY part, {', '.join(_GAP_GROUP)} ORDER BY code DESC, side DESC ROWS UNBOUNDED PRECEDING"
-        around = stacked(ends, gaps).withColumn("gap", F.expr(f"last(gap, true) OVER ({downwards})"))
-        leads_inside = "side < 0 AND gap.next_code <= high_code OR side > 0 AND gap.previous_code >= low_code"
-        value = F.expr("IF(side < 0, gap.next_value, gap.previous_value)")
-        found = around.where(leads_inside).withColumn("value", value)
+        parts_before = count_below(self._last_gaps, len(self._files), F.struct(*_GAP_ORDER))
+        ends = ends.withColumn("part", parts_before).where(f"part < {len(self._files)}")
+        by_part = ends.repartitionByRange("part", "request_id").sortWithinPartitions("part")
+        found = by_part.mapInArrow(partial(_search_parts, files=self._files), "request_id long, value double")
         return _per_request(requests, found, "min(value) AS least_value", "max(value) AS greatest_value")
 
 
+def _search_parts(batches: Iterator[pa.RecordBatch], files: Sequence[list[str]]) -> Iterator[pa.RecordBatch]:
+    """For each end of a range, the value at the inner side of the gap around it, if that lies within the range."""
+    held = None
+    for batch in batches:
+        every_end = _as_records(batch)
+        for part in np.unique(every_end["part"]):
+            if part != held:
+                tables = [pq.ParquetFile(path, filesystem=own).read() for own, path in map(open_in_task, files[part])]
+                gaps = _as_records(pa.concat_tables(tables).sort_by([(name, "ascending") for name in _GAP_ORDER]))
+                held, places = part, np.rec.fromarrays([gaps[name] for name in _GAP_ORDER])
+            ends = every_end[every_end["part"] == part]
+            around = gaps[places.searchsorted(np.rec.fromarrays([ends[name] for name in _GAP_ORDER], places.dtype))]
+            is_low, in_group = ends["side"] < 0, np.all([around[name] == ends[name] for name in _GAP_GROUP], axis=0)
+            inside = np.where(is_low, around["code"] <= ends["high_code"], around["previous_code"] >= ends["low_code"])
+            values = np.where(is_low, around["value"], around["previous_value"])
+            yield pa.record_batch({"request_id": ends["request_id"].copy(), "value": values}).filter(in_group & inside)
+
+
+def _as_records(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Null doubles become NaN."""
+    return np.rec.fromarrays(list(map(np.asarray, table.columns)), names=table.column_names)
+
+
 def matching_rows(ranges: DataFrame, store: DataFrame) -> DataFrame:
     """For each of ``code_ranges`` with any ``matches``: their count, and the ``first`` and ``last`` in code order.
 

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ladderkey.operators import range_search
 from ladderkey.operators.range_search import ExtremesIndex
+from ladderkey.sources.files import open_in_task
 from ladderkey.plans import streams, streams_sql
 from ladderkey.plans.catalog import all_queries, stating_sql
 from ladderkey.sources import batch_table, tables
@@ -16,6 +18,7 @@ from ladderkey.sources.deliveries import BRANCH_FILES, restore_files
 from ladderkey.sources.tables import Tables
 from ladderkey.streaming import encoding, monitoring
 from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.metering import metered
 
 STREAMED_TABLES = {
     "stream_encode_amounts": "amounts",
@@ -94,8 +97,13 @@ def test_every_record_is_either_coded_or_quarantined(spark, odd_dir, tmp_path):
     assert tuples(stored) == tuples(source.read("amounts").select("record_id").distinct())
 
 
-def test_a_small_batch_reads_a_small_part_of_the_index(spark, data_root):
+def test_a_small_batch_reads_a_small_part_of_the_index_and_shuffles_none(spark, data_root, monkeypatch):
+    opened = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(range_search, "open_in_task", lambda uri: opened.add(1) or open_in_task(uri))
     source = Tables(spark, f"{data_root}/sf0.1")
     index = ExtremesIndex(source.read("coded_amounts"), source.key_ring())
     request = spark.range(1).selectExpr("id AS request_id", "7L AS account_id", "1D AS low_value", "50D AS high_value")
-    assert 0 < len(index.answer(request).inputFiles()) <= len(index._parts) / 4
+    with metered(spark) as meter:
+        index.answer(request).collect()
+    assert 0 < opened.value <= len(index._files) / 4
+    assert meter.rows_shuffled < 100
