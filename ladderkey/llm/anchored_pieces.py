@@ -10,7 +10,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 

@@ -83,7 +83,8 @@ def test_the_plan_for_a_trillion_items_is_small_and_wastes_little():
     assert 4096 * bins < 1.001 * sum(length * count for length, count in counts.items())
 
 
-SNIPPETS = [*"aZs é'İǰΣ×1²,<\n\t\0\xa0̸́̌😀中", "'re", "'S", " the", "J", "<|endoftext|>"]
+MARKS = "\N{COMBINING ACUTE ACCENT}\N{COMBINING CARON}\N{COMBINING LONG SOLIDUS OVERLAY}"
+SNIPPETS = [*"aJZs é'İǰΣ×1²,<\n\t\0\xa0😀中", *MARKS, "'re", "'S", " the", "<|endoftext|>"]
 
 
 @settings(max_examples=300, deadline=None)
