@@ -46,7 +46,8 @@ def migrate_compat_codes(store: DataFrame, ring: KeyRing, output_path: str, left
 
     rows = store.withColumns({"old_key_id": F.col("key_id"), "_old_code": F.col("code")})
     status = f"""CASE WHEN NOT {uses_one_of(compat)} THEN NULL WHEN candidates IS NULL THEN 'unreadable'
-                      WHEN candidates > 1 THEN 'ambiguous' WHEN _new_code IS NULL THEN 'out_of_range' ELSE 'moved' END"""
+                      WHEN candidates > 1 THEN 'ambiguous'
+                      WHEN _new_code IS NULL THEN 'out_of_range' ELSE 'moved' END"""
     outcome = {
         "status": F.expr(status),
         "candidates": F.expr(f"IF({uses_one_of(compat)}, coalesce(candidates, 0), NULL)"),

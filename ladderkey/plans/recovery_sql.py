@@ -12,7 +12,8 @@ def _offers(rows: str, same_key: str) -> str:
     SELECT * FROM (
         SELECT coded_id, b.key_id, code AS old_code, unnest([IF(code = {low}, min_value, NULL),
                IF(code = {high}, max_value, NULL), IF(code IN ({low}, {high}), NULL, {value_of("code")})]) AS v
-        FROM {rows} c JOIN key_buckets b ON {same_key} AND code BETWEEN least({low}, {high}) AND greatest({low}, {high}))
+        FROM {rows} c JOIN key_buckets b
+          ON {same_key} AND code BETWEEN least({low}, {high}) AND greatest({low}, {high}))
     WHERE v IS NOT NULL)"""
 
 
