@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ladderkey.functions.formulas import rescale
 from ladderkey.functions.numbers import double_sql, finite_numbers, quoted, with_number
 from ladderkey.jobs.protect import build_monotone_key, check_free, check_row_count
+from ladderkey.operators import range_search
 from ladderkey.operators.codec import Key
-from ladderkey.operators.joins import join_sized, stacked
+from ladderkey.operators.joins import join_sized, look_up, stacked
 from ladderkey.operators.ranking import count_by
 from ladderkey.operators.scaling import fit_monotone_key
 from ladderkey.operators.scans import ROW_COUNT, highest, scan, scan_stored, total
@@ -21,11 +22,15 @@ from ladderkey.workspace import Sized, materialize_sized
 
 
 class HiddenRepeats(NamedTuple):
-    """The written records, the ``low_code`` and ``high_code`` of each by its id, and how many do not decode."""
+    """The written records, the ``low_code`` and ``high_code`` of each by its id, and how many do not decode.
+
+    ``ranges_by_number`` is the stored table that decoding and searching need.
+    """
 
     coded: DataFrame
     ranges: DataFrame
     undecodable: int
+    ranges_by_number: DataFrame
 
 
 def encode_to_target(
@@ -89,7 +94,7 @@ def encode_hiding_repeats(
 
     decoded = decode_hidden(written.select(identifier, "code").toDF("id", "code"), ranges).select("id", "value")
     undecodable = placed.select(identifier, "_number").exceptAll(decoded).count()
-    return HiddenRepeats(written, placed.select(identifier, "low_code", "high_code"), undecodable)
+    return HiddenRepeats(written, placed.select(identifier, "low_code", "high_code"), undecodable, ranges)
 
 
 def decode_hidden(coded: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -99,6 +104,43 @@ def decode_hidden(coded: DataFrame, ranges: DataFrame) -> DataFrame:
     return stacked(line.where("_begun IS NULL").drop("_begun"), coded.where("code IS NULL"))
 
 
+def rewrite_for_hidden(requests: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each distinct range request with the ``low_code`` and ``high_code`` that enclose just the codes of its numbers.
+
+    A number has many codes here, so even a request for one amount becomes a range. Its bounds are ends of the stored
+    ``ranges``, or minus infinity, and both are null if no stored number is within the request. Null bounds are open;
+    NaN and swapped ones match nothing. The bounds are sorted in among the numbers, and never paired with them.
+    """
+    low, high = "coalesce(low_value + 0D, double('-inf'))", "coalesce(high_value + 0D, double('inf'))"
+    ends = range_search.distinct_requests(requests).selectExpr(
+        "request_id", "account_id", f"stack(2, {low}, -1, nanvl({high}, double('-inf')), 1) AS (value, side)"
+    )
+    line = stacked(ranges.selectExpr("value", "0 AS side", "high_code"), ends)
+    line = scan(line, ["value", "side", "request_id"], {"passed": highest("high_code")}).where("side != 0")
+    passed = line.groupBy("request_id", "account_id").agg(
+        F.expr("coalesce(max(IF(side < 0, passed, NULL)), double('-inf')) AS low"),
+        F.expr("max(IF(side > 0, passed, NULL)) AS high"),
+    )
+    bounds = [f"IF(low < high, {end}, NULL) AS {end}_code" for end in ("low", "high")]
+    return passed.selectExpr("request_id", "account_id", *bounds)
+
+
+def search_hidden(requests: DataFrame, coded: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per range request, its ``matches`` among the records that ``encode_hiding_repeats`` wrote with an ``account_id``.
+
+    The search runs on codes. Only the first and the last match are decoded, to the exact ``least_value`` and
+    ``greatest_value``, which are null without a match. The work is linear in requests plus records.
+    """
+    one_key = {"key_id": F.lit(0)}
+    asked = materialize_sized(rewrite_for_hidden(requests, ranges).withColumns(one_key)).frame
+    store = coded.select("account_id", "code").dropna(subset="code").withColumns(one_key)
+    found = range_search.matching_rows(range_search.scoped_ranges(asked).frame, store, ["code"])
+    ends = materialize_sized(found.selectExpr("request_id", "matches", "stack(2, first.code, last.code) AS code")).frame
+    decoded = look_up(ends, decode_hidden(ends.select("code").distinct(), ranges), ["code"])
+    answers = "coalesce(max(matches), 0) AS matches", "min(value) AS least_value", "max(value) AS greatest_value"
+    return stacked(decoded, asked.select("request_id")).groupBy("request_id").agg(*map(F.expr, answers))
+
+
 def _stored_as(number: str, buckets: Sized, path: str) -> Key:
     stored = write_table(buckets.frame, path).withColumnRenamed("bucket_id", number)
     return Key(Sized(stored, buckets.rows), number=number)

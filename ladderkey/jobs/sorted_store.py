@@ -1,14 +1,15 @@
-"""Searching and extending the folder that ``write_sorted_codes`` lays out, always by way of its index.
+"""Searching and maintaining the folder that ``write_sorted_codes`` lays out, always by way of its index.
 
-No file is ever changed. A delivery of new records writes new files in place of those that its codes fall into, and then
-a new version of the index; readers take the latest version that is complete. So they see the old store or the new one,
-and never a mix. A row's position is its place in its file plus the ``first_position`` that the index has for that file,
-which lets the files behind an insertion stay as they are.
+No file is ever changed. A delivery, a deletion or a compaction writes new files in place of those that it touches, and
+then a new version of the index; readers take the latest version that is complete. So they see the old store or the new
+one, and never a mix. A row's position is its place in its file plus the ``first_position`` that the index has for that
+file, which lets the files behind a change stay as they are. One change may run at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,11 @@ from ladderkey.functions.numbers import double_sql, with_number
 from ladderkey.jobs.store import ROWS_PER_FILE
 from ladderkey.operators import range_search
 from ladderkey.operators.intervals import IntervalIndex
-from ladderkey.operators.joins import join_sized, stacked
+from ladderkey.operators.joins import broadcast_if_small, join_sized, stacked
 from ladderkey.operators.key_ring import KeyRing, under_each
-from ladderkey.operators.scans import highest, scan, total, weight_in_ranges
+from ladderkey.operators.scans import ROW_COUNT, highest, scan, total, weight_in_ranges
 from ladderkey.sources.files import check_apart_from, matching_paths, replacing, write_table
-from ladderkey.workspace import Sized, materialize, materialize_sized
+from ladderkey.workspace import Sized, materialize, materialize_measured, materialize_sized
 
 _INDEX = (
     "key_id long, file_name string, row_count long, first_position long, least_code double, greatest_code double, "
@@ -29,7 +30,10 @@ _INDEX = (
 )
 # A file that a delivery wrote has ``is_new``, and the id of a new record as ``coded_id``.
 _ROW = "coded_id long, account_id long, code double, is_new boolean"
-_ORDER = "code", "is_new", "coded_id"
+_IDENTITY = ["is_new", "coded_id"]
+_ORDER = "code", *_IDENTITY
+_RUN = "key_id", "run"
+_FILE = "folder || '/' || file_name AS file"
 
 
 class SortedStore:
@@ -66,7 +70,8 @@ class SortedStore:
         begins = ranges.selectExpr("key_id", "low_code AS code", "high_code", "request_id")
         line = stacked(begins, self.index().withColumn("code", F.col("greatest_code")))
         line = scan(line, ["code", "first_position", "request_id"], {"reached": highest("high_code")}, by=["key_id"])
-        found = range_search.matching_rows(ranges, self._rows(line.where("reached >= least_code")))
+        reached = self._rows(line.where("reached >= least_code"))
+        found = range_search.matching_rows(ranges, reached, ["sort_position", "coded_id"])
         asked = under_each(requests.select("request_id"), ring.monotone)
         return asked.join(found, ["request_id", "key_id"], "left").selectExpr(
             "request_id",
@@ -81,7 +86,7 @@ class SortedStore:
 
         Among equal codes they come after the stored rows, by id. Rows with one id are copies, and a record that the
         store has already is skipped, so a delivery can be repeated or restarted. Those without a code are added to
-        ``quarantine`` with their ``status``. One delivery may run at a time.
+        ``quarantine`` with their ``status``.
         """
         key_id, index = ring.current.key_id, materialize(self.index())
         check_apart_from([records, *ring.tables], self._path)
@@ -95,12 +100,59 @@ class SortedStore:
         if not fresh.rows:
             return
         files = materialize(_with_runs(index.where(f"key_id = {key_id}L"), fresh.frame))
-        written = self._rewrite(files.where("is_touched"), fresh.frame, key_id, rows_per_file)
-        kept = files.where("NOT is_touched AND file_name IS NOT NULL").drop("first_position")
-        files = stacked(written.withColumn("ends_run", F.lit(False)), kept.withColumn("ends_run", F.lit(True)))
-        renewed = scan(files, ["run", "ends_run", "first_row"], {"first_position": total("row_count")})
-        index = stacked(renewed.select(index.columns), index.where(f"key_id != {key_id}L"))
-        write_table(index, self._index_path(max(self._versions(), default=0) + 1))
+        rows = self._with_fresh(files.where("is_touched"), fresh.frame.withColumn("key_id", F.expr(f"{key_id}L")))
+        others = index.where(f"key_id != {key_id}L").withColumn("run", F.col("first_position"))
+        kept = stacked(files.where("NOT is_touched AND file_name IS NOT NULL"), others)
+        self._replace_runs(kept, rows, rows_per_file)
+
+    def delete(self, unwanted: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
+        """Take out the rows that ``unwanted`` names by ``origin`` and ``row_id``, as ``read`` does, and count them.
+
+        Only the ids are read to find them, and only the files that hold one are rewritten. Names that are null,
+        repeated or not in the store do no harm, so a deletion can be repeated or restarted. A deleted record can be
+        delivered again. The rows stay on disk until the ``superseded_files`` are removed.
+        """
+        named = unwanted.where("origin IN ('stored', 'new') AND row_id IS NOT NULL")
+        named = named.selectExpr("origin = 'new' AS is_new", "bigint(row_id) AS coded_id").distinct()
+        named, measured = materialize_measured(named, stored="count_if(NOT is_new)")
+        named = broadcast_if_small(Sized(named, measured["row_count"]))
+        index = materialize(self.index().withColumn("start", F.col("first_position")))
+
+        searched = self._rows(index if measured["stored"] else index.where("new_rows > 0"), "start")
+        holders = searched.join(named, _IDENTITY, "left_semi").groupBy("key_id", "start").count()
+        holders, measured = materialize_measured(holders, deleted="coalesce(sum(count), 0)")
+        if measured["deleted"]:
+            marked = index.join(holders, ["key_id", "start"], "left")
+            files = materialize(_in_runs(marked.withColumn("is_touched", F.expr("count IS NOT NULL"))))
+            remaining = self._rows(files.where("is_touched"), "run").join(named, _IDENTITY, "left_anti")
+            self._replace_runs(files.where("NOT is_touched"), remaining, rows_per_file)
+        return measured["deleted"]
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> int:
+        """Join neighbouring files of a key that are each less than half full, and count the files so replaced.
+
+        Deliveries and deletions leave such files, and every search has to open them. No row changes its position.
+        """
+        files = _in_runs(self.index().withColumn("is_touched", F.expr(f"2 * row_count < {rows_per_file}")))
+        files = scan(files, ["first_position"], {}, {"neighbours": ROW_COUNT}, by=[*_RUN, "is_touched"])
+        files = _in_runs(files.withColumn("is_touched", F.expr("is_touched AND neighbours > 1")).drop("run"))
+        sizes = {"files": "count_if(is_touched)", "moved": "sum(IF(is_touched, row_count, 0))"}
+        files, measured = materialize_measured(files, **sizes)
+        if measured["files"]:
+            rows, tasks = self._rows(files.where("is_touched"), "run"), -(-measured["moved"] // rows_per_file)
+            self._replace_runs(files.where("NOT is_touched"), rows, rows_per_file, tasks)
+        return measured["files"]
+
+    def superseded_files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the files of codes that the current index does not name.
+
+        A retention policy can remove them once no earlier search and no change is still running.
+        """
+        folders = "key_id=*", "_deliveries/*"
+        folders = [path for pattern in folders for path in matching_paths(self._spark, f"{self._path}/codes/{pattern}")]
+        reader = self._spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        present = reader.load(folders).drop("content").withColumn("file", F.substring_index("path", "/codes/", -1))
+        return present.join(self.index().selectExpr(_FILE), "file", "left_anti").drop("file")
 
     def _index_path(self, version: int) -> str:
         # Later versions lie inside the first, where readers of that skip them and a new layout replaces them.
@@ -112,11 +164,12 @@ class SortedStore:
 
     def _rows(self, entries: DataFrame, *carried: str) -> DataFrame:
         """The rows of just the files of these entries of the index. Spark's reader takes them as a list of paths."""
-        named = entries.selectExpr("folder || '/' || file_name AS file", "key_id", "first_position", *carried)
+        named = entries.selectExpr(_FILE, "key_id", "first_position", *carried)
         listed = named.toArrow()
         paths = [f"{self._path}/codes/{file}" for file in listed["file"].to_pylist()]
         if not paths:
-            return self._spark.createDataFrame([], f"{_ROW}, key_id long, sort_position long, run long")
+            numbers = [f"{name} long" for name in ("key_id", "sort_position", *carried)]
+            return self._spark.createDataFrame([], ", ".join([_ROW, *numbers]))
         rows = self._spark.read.schema(_ROW).option("ignoreMissingFiles", False).parquet(*paths).selectExpr(
             "* EXCEPT (is_new)",
             "is_new IS TRUE AS is_new",
@@ -127,18 +180,29 @@ class SortedStore:
         placed = rows.withColumn("sort_position", F.expr("first_position + row_index"))
         return placed.drop("file", "row_index", "first_position")
 
-    def _rewrite(self, touched: DataFrame, fresh: DataFrame, key_id: int, rows_per_file: int) -> DataFrame:
-        """Write the rows of the touched files and the fresh ones in order, run by run, and describe the new files."""
+    def _with_fresh(self, touched: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The rows of the touched files and the fresh ones, each with its ``run``."""
         runs = materialize_sized(touched.groupBy("run").agg(F.min("low").alias("low"), F.max("high").alias("high")))
         placed = IntervalIndex(runs, "low", "high").join(fresh, "code", "around").select(*fresh.columns, "around.run")
-        rows = placed.union(self._rows(touched.where("file_name IS NOT NULL"), "run").select(placed.columns))
+        return placed.union(self._rows(touched.where("file_name IS NOT NULL"), "run").select(placed.columns))
+
+    def _replace_runs(self, kept: DataFrame, rows: DataFrame, rows_per_file: int, tasks: int | None = None) -> None:
+        """Write ``rows``, and then an index in which each run's new files come before the ``kept`` one that ends it."""
+        written = self._write_runs(rows, rows_per_file, tasks).withColumn("ends_run", F.lit(False))
+        files = stacked(written, kept.drop("first_position").withColumn("ends_run", F.lit(True)))
+        index = scan(files, ["run", "ends_run", "first_row"], {"first_position": total("row_count")}, by=["key_id"])
+        write_table(index.select(self.index().columns), self._index_path(max(self._versions(), default=0) + 1))
+
+    def _write_runs(self, rows: DataFrame, rows_per_file: int, tasks: int | None) -> DataFrame:
+        """Write the rows in order, run by run, and describe the new files."""
+        rows, order = rows.select(*_RUN, *_ORDER, "account_id"), (*_RUN, *_ORDER)
+        spread = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
         folder = f"_deliveries/{uuid.uuid4().hex}"
-        writer = replacing(rows.repartitionByRange("run", *_ORDER).sortWithinPartitions("run", *_ORDER))
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._path}/codes/{folder}", partitionBy="run")
+        writer = replacing(spread.sortWithinPartitions(*order)).option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(f"{self._path}/codes/{folder}", partitionBy=list(_RUN))
         written = self._spark.read.schema(rows.schema).parquet(f"{self._path}/codes/{folder}")
-        return written.groupBy("run", F.expr("_metadata.file_name AS file_name")).agg(
-            F.expr(f"{key_id}L AS key_id"),
-            F.expr(f"'{folder}/run=' || run AS folder"),
+        return written.groupBy(*_RUN, F.expr("_metadata.file_name AS file_name")).agg(
+            F.expr(f"'{folder}/key_id=' || key_id || '/run=' || run AS folder"),
             F.expr("count(*) AS row_count"),
             F.expr("count_if(is_new) AS new_rows"),
             F.expr("min(code) AS least_code"),
@@ -164,5 +228,9 @@ def _with_runs(files: DataFrame, fresh: DataFrame) -> DataFrame:
     files = stacked(files.withColumn("high", F.col("greatest_code")), beyond)
     files = materialize(scan(files, ["first_position"], {"low": highest("high")}).fillna(float("-inf"), ["low"]))
     hits = weight_in_ranges(fresh.groupBy("code").count().toDF("x", "weight"), files, [], ["first_position"])
-    files = files.join(hits.selectExpr("first_position", "weight > 0 AS is_touched"), "first_position")
-    return scan(files, ["first_position"], {"run": total("IF(is_touched, 0, 1)")})
+    return _in_runs(files.join(hits.selectExpr("first_position", "weight > 0 AS is_touched"), "first_position"), by=())
+
+
+def _in_runs(files: DataFrame, by: Sequence[str] = ("key_id",)) -> DataFrame:
+    """Number the ``run``s: neighbouring files that are each ``is_touched``, and the untouched one that follows them."""
+    return scan(files, ["first_position"], {"run": total("IF(is_touched, 0, 1)")}, by=by)

@@ -178,13 +178,13 @@ def _as_records(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.rec.fromarrays(list(map(np.asarray, table.columns)), names=table.column_names)
 
 
-def matching_rows(ranges: DataFrame, store: DataFrame) -> DataFrame:
+def matching_rows(ranges: DataFrame, store: DataFrame, shown: Sequence[str]) -> DataFrame:
     """For each of ``code_ranges`` with any ``matches``: their count, and the ``first`` and ``last`` in code order.
 
-    ``store`` also has ``sort_position``, and those two are structs of it and ``coded_id``. The ends of the ranges are
+    Those two are structs of the columns ``shown``, which also order rows of equal code. The ends of the ranges are
     sorted in among the rows. The count of rows before an end gives the matches, and is the number of the row beside it.
     """
-    stored = _in_both_scopes(store).selectExpr(*_SCOPE, "code", "0 AS side", "struct(sort_position, coded_id) AS row")
+    stored = _in_both_scopes(store).selectExpr(*_SCOPE, "code", "0 AS side", f"struct({', '.join(shown)}) AS row")
     ends = ranges.selectExpr(*_SCOPE, "request_id", "stack(2, low_code, -1, high_code, 1) AS (code, side)")
     order = [*_SCOPE, "code", "side", "row", "request_id"]
     line, count = materialize_sized(scan(stacked(stored, ends), order, {"passed": total("IF(side = 0, 1, 0)")}))
@@ -199,7 +199,12 @@ def matching_rows(ranges: DataFrame, store: DataFrame) -> DataFrame:
 
 def code_ranges(requests: DataFrame, ring: KeyRing) -> Sized:
     """The ``low_code`` and ``high_code`` of each request under each monotone key where it can match anything."""
-    ranges = rewrite_requests(requests, ring, ring.monotone).where("low_code <= high_code")
+    return scoped_ranges(rewrite_requests(requests, ring, ring.monotone))
+
+
+def scoped_ranges(rewritten: DataFrame) -> Sized:
+    """Requests with ``key_id``, ``low_code`` and ``high_code``, made ready to be searched; empty ones are left out."""
+    ranges = rewritten.where("low_code <= high_code")
     return materialize_sized(ranges.selectExpr("request_id", "key_id", *_REQUEST_SCOPE, "low_code", "high_code"))
 
 

@@ -37,13 +37,18 @@ def encode_to_target_distribution(spark: SparkSession, data_dir: str) -> DataFra
 
 def encode_hiding_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the amounts with a code of its own, and the range of codes that its number has."""
-    amounts, folder = Tables(spark, data_dir).read("amounts"), run_folder(spark, "hidden")
-    outputs = f"{folder}/keys", f"{folder}/amounts"
-    hidden = disguise.encode_hiding_repeats(amounts, "record_id", "value", DEFAULT_THRESHOLD, EXAMPLE_SECRET, *outputs)
+    hidden = _hidden_amounts(Tables(spark, data_dir))
     coded = hidden.coded.join(hidden.ranges, "record_id")
     return coded.select("record_id", "bucket_id", "low_code", "high_code", "code")
 
 
+def search_hidden_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per range request, how many of those records match, and their least and greatest amount, found on the codes."""
+    tables = Tables(spark, data_dir)
+    hidden = _hidden_amounts(tables)
+    return disguise.search_hidden(tables.read("range_requests"), hidden.coded, hidden.ranges_by_number)
+
+
 def encode_lineitem_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The protected ``lineitem``, as stored: four columns replaced by codes under four independent keys."""
     lineitem, folder = Tables(spark, data_dir).read("lineitem"), run_folder(spark, "protected")
@@ -115,3 +120,9 @@ def decode_coded_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     decoded = tables.key_ring().decode(tables.read("coded_amounts"))
     return decoded.select("coded_id", "key_id", "bucket_no", "value", "status")
+
+
+def _hidden_amounts(tables: Tables) -> disguise.HiddenRepeats:
+    amounts, folder = tables.read("amounts"), run_folder(tables.spark, "hidden")
+    outputs = f"{folder}/keys", f"{folder}/amounts"
+    return disguise.encode_hiding_repeats(amounts, "record_id", "value", DEFAULT_THRESHOLD, EXAMPLE_SECRET, *outputs)

@@ -122,3 +122,17 @@ RANGES_OF_REPEATS = query(
     MONOTONE_KEY,
     encoded_by_own_key("coded", "numbers"),
 )
+
+SEARCH_HIDDEN_REPEATS = query(
+    """SELECT request_id, coalesce(matches, 0) AS matches, least_value, greatest_value
+       FROM requests LEFT JOIN (
+           SELECT request_id, count(*) AS matches, min(x) AS least_value, max(x) AS greatest_value
+           FROM requests r JOIN (SELECT DISTINCT record_id, account_id, x FROM numbers) n ON x BETWEEN low AND high
+           WHERE NOT isnan(high) AND (r.account_id IS NULL OR r.account_id = n.account_id)
+           GROUP BY request_id) USING (request_id)""",
+    AMOUNTS,
+    """requests AS (
+        SELECT DISTINCT request_id, account_id, coalesce(low_value, '-inf'::DOUBLE) AS low,
+                        coalesce(high_value, 'inf'::DOUBLE) AS high
+        FROM range_requests)""",
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderkey.jobs import store
 from ladderkey.jobs.sorted_store import SortedStore
-from ladderkey.operators import coded_analytics, range_search
+from ladderkey.operators import changes, coded_analytics, range_search
 from ladderkey.sources.tables import AMOUNT_DECIMALS, Tables
 from ladderkey.workspace import run_folder
 
@@ -83,6 +83,16 @@ def append_sorted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return laid_out.read()
 
 
+def delete_sorted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout of ``append_sorted_codes`` without the records whose latest valid change deletes them."""
+    tables = Tables(spark, data_dir)
+    laid_out = _sorted_store(tables)
+    laid_out.append(tables.read("amounts"), tables.key_ring())
+    latest = changes.latest_per_record(changes.valid_changes(tables.read("amount_changes")))
+    laid_out.delete(latest.where("deleted").selectExpr("'new' AS origin", "record_id AS row_id"))
+    return laid_out.read()
+
+
 def coded_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written statements: each account's exact total and running balance by month, across all readable keys."""
     tables = Tables(spark, data_dir)

@@ -1,6 +1,15 @@
 """What the queries of ``search`` return, in DuckDB SQL."""
 
-from ladderkey.plans.shared_sql import AMOUNTS, KEYS, MATCHES_REQUEST, READABLE, code_ranges, encoded, query
+from ladderkey.plans.shared_sql import (
+    AMOUNTS,
+    KEYS,
+    MATCHES_REQUEST,
+    READABLE,
+    WINNING_CHANGES,
+    code_ranges,
+    encoded,
+    query,
+)
 
 REWRITE_RANGE_REQUESTS = query(
     "SELECT request_id, key_id, is_empty, low_code, high_code FROM ranges", KEYS, code_ranges("monotone")
@@ -78,14 +87,23 @@ SEARCH_SORTED_CODES = query(
     f"placed AS (SELECT s.*, account_id FROM ({WRITE_SORTED_CODES}) s JOIN coded_amounts USING (coded_id))",
 )
 
+_SORTED_WITH_RECORDS = """
+SELECT *, row_number() OVER (PARTITION BY key_id ORDER BY code, origin DESC, row_id) - 1 AS sort_position
+FROM (SELECT 'stored' AS origin, coded_id AS row_id, account_id, key_id, code
+      FROM coded_amounts WHERE key_id IS NOT NULL AND isfinite(code)
+      UNION ALL SELECT DISTINCT 'new', record_id, account_id, key_id, code FROM coded WHERE code IS NOT NULL)"""
+
 APPEND_SORTED_CODES = query(
-    """SELECT *, row_number() OVER (PARTITION BY key_id ORDER BY code, origin DESC, row_id) - 1 AS sort_position
-       FROM (SELECT 'stored' AS origin, coded_id AS row_id, account_id, key_id, code
-             FROM coded_amounts WHERE key_id IS NOT NULL AND isfinite(code)
-             UNION ALL SELECT DISTINCT 'new', record_id, account_id, key_id, code FROM coded WHERE code IS NOT NULL)""",
+    _SORTED_WITH_RECORDS, AMOUNTS, KEYS, encoded("coded", "(SELECT * FROM numbers, current_key)")
+)
+
+DELETE_SORTED_CODES = query(
+    _SORTED_WITH_RECORDS,
     AMOUNTS,
     KEYS,
-    encoded("coded", "(SELECT * FROM numbers, current_key)"),
+    WINNING_CHANGES,
+    "remaining AS (SELECT * FROM numbers WHERE record_id NOT IN (SELECT record_id FROM winners WHERE deleted))",
+    encoded("coded", "(SELECT * FROM remaining, current_key)"),
 )
 
 CODED_ACCOUNT_STATEMENTS = query(

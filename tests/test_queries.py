@@ -22,7 +22,7 @@ NEED_TWO_NUMBERS = {
     *("bucket_fit_errors", "fit_bucket_lines", "threshold_sweep", "tune_threshold", "bucketize_by_error"),
     *("merge_small_buckets", "sampled_buckets", "cut_coarser_key", "rebuild_key_from_counts"),
     *("decode_table", "resume_key_file", "restore_coded_csv", "renew_store_key"),
-    *("encode_to_target_distribution", "encode_hiding_repeats"),
+    *("encode_to_target_distribution", "encode_hiding_repeats", "search_hidden_repeats"),
 }
 
 

@@ -164,3 +164,21 @@ def test_only_the_secret_orders_equal_numbers(spark, tmp_path, large_data_plans)
     codes, others = hidden(table, "one"), hidden(table, "another")
     assert codes == hidden(table.repartition(3), "one")
     assert codes != others and Counter(codes.values()) == Counter(others.values())
+
+
+def test_searches_on_hidden_repeats_find_what_the_plain_numbers_give(spark, tmp_path):
+    rows = [(no, no % 3 or None, 5.0 if no < 40 else float(no % 9) if no % 10 else None) for no in range(120)]
+    table = spark.createDataFrame(rows, "id long, account_id long, pay double").coalesce(1)
+    hidden = disguise.encode_hiding_repeats(table, "id", "pay", 4, "one", f"{tmp_path}/keys", f"{tmp_path}/out")
+    bounds = [None, -np.inf, -1.0, -0.0, 4.5, float(np.nextafter(5, 0)), 5.0, 8.0, 9.0, np.inf, np.nan]
+    asked = list(enumerate((account, low, high) for account in (None, 1, 7) for low in bounds for high in bounds))
+    schema = "request_id long, account_id long, low_value double, high_value double"
+    requests = spark.createDataFrame([(no, *request) for no, request in asked] * 2, schema).coalesce(1)
+
+    def answer(account, low, high):
+        own = [pay for _, holder, pay in rows if pay is not None and account in (None, holder)]
+        inside = [pay for pay in own if (low is None or low <= pay) and (high is None or pay <= high)]
+        return len(inside), min(inside, default=None), max(inside, default=None)
+
+    found = disguise.search_hidden(requests, hidden.coded, spark.read.parquet(f"{tmp_path}/keys/ranges"))
+    assert tuples(found) == [(no, *answer(*request)) for no, request in asked]

@@ -1,4 +1,4 @@
-"""Searching and extending the sorted store: which files are opened, which are rewritten, and what a stop leaves."""
+"""Searching and changing the sorted store: which files are opened, which are rewritten, and what a stop leaves."""
 
 from pathlib import Path
 
@@ -39,6 +39,11 @@ def files_by_least_code(laid_out, tmp_path):
     return {(row.key_id, row.least_code): Path(tmp_path, "codes", row.folder, row.file_name) for row in index}
 
 
+def stopping(index, path):
+    index.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    raise RuntimeError("stopped for the test")
+
+
 def test_a_search_opens_only_the_files_it_needs_and_fails_without_one_of_those(spark, laid_out, tmp_path):
     files, ring = files_by_least_code(laid_out, tmp_path), ring_of(spark)
     for unneeded in ((1, 50), (2, 20)):
@@ -56,10 +61,6 @@ def test_deliveries_rewrite_only_the_files_they_fall_into_and_survive_a_stop(spa
     ring, before = ring_of(spark), files_by_least_code(laid_out, tmp_path)
     first, second = {5: 10, 1: 1, 2: 60, 8: "N/A", 9: 65}, {0: 10, 2: 60, 3: 35.5, 8: "N/A"}
 
-    def stopping(index, path):
-        index.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-        raise RuntimeError("stopped for the test")
-
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(sorted_store, "write_table", stopping)
         laid_out.append(records(spark, first), ring)
@@ -81,3 +82,41 @@ def test_deliveries_rewrite_only_the_files_they_fall_into_and_survive_a_stop(spa
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine")) == [(8, 7, "no_number"), (9, 7, "above")]
     with pytest.raises(NoCurrentKey):
         laid_out.append(records(spark, first), ring_of(spark, "compat"))
+
+
+def test_a_deletion_rewrites_only_the_files_of_its_rows_and_survives_a_stop(spark, laid_out, tmp_path, monkeypatch):
+    before, gone = files_by_least_code(laid_out, tmp_path), [1, 9, 10, 11, 99]
+    names = [("stored", no) for no in [*gone, 1, 500, None]] + [("new", 3), (None, 4), ("other", 5)]
+    unwanted = spark.createDataFrame(names, "origin string, row_id long").coalesce(1)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(sorted_store, "write_table", stopping)
+        laid_out.delete(unwanted)
+    assert laid_out.read().count() == len(CODES) + 1
+
+    assert [laid_out.delete(unwanted), laid_out.delete(unwanted)] == [len(gone), 0]
+    left = [(no, code) for no, code in enumerate(CODES) if no not in gone]
+    expected = [(1, position, *row) for position, row in enumerate(left)]
+    after = {row.file_name for row in laid_out.index().where("folder = 'key_id=1'").collect()}
+    assert len(after) == 3 and not after & {before[1, 10].name, before[1, 50].name}
+
+    # The three files that held a deleted row, and the one that the stopped run wrote.
+    superseded = [Path(row.path.removeprefix("file:")) for row in laid_out.superseded_files().collect()]
+    assert len(superseded) == 4
+    for path in superseded:
+        path.write_text("damaged for the test")
+    assert tuples(laid_out.read(), "key_id", "sort_position", "row_id", "code") == expected
+
+
+def test_a_store_can_be_emptied_and_filled_again(spark, laid_out):
+    assert laid_out.delete(laid_out.read()) == len(CODES) + 1
+    assert laid_out.read().isEmpty() and laid_out.compact() == 0
+    laid_out.append(records(spark, {4: 3, 5: 1}), ring_of(spark))
+    assert tuples(laid_out.read(), "sort_position", "row_id", "code") == [(0, 5, 2), (1, 4, 6)]
+
+
+def test_compaction_joins_small_neighbours_and_moves_no_row(laid_out, tmp_path):
+    rows, before = tuples(laid_out.read().fillna(0)), files_by_least_code(laid_out, tmp_path)
+    assert [laid_out.compact(rows_per_file) for rows_per_file in (6, 20, 20)] == [0, 5, 0]
+    assert tuples(laid_out.index(), "key_id", "first_position", "row_count") == [(1, 0, 15), (2, 0, 1)]
+    assert files_by_least_code(laid_out, tmp_path)[2, 20] == before[2, 20]
+    assert tuples(laid_out.read().fillna(0)) == rows
