@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The binary columns of packed vectors, and the type of the entries in each.
+_PACKINGS = {"singles": np.dtype("<f4"), "doubles": np.dtype("<f8")}
+
 
 def usual_width(rows: DataFrame, vector: Column) -> int:
     """The most common length of the vectors that are not empty, the least among equals; 1 if there are none."""
@@ -25,3 +29,37 @@ def usable(vector: Column, width: int) -> Column:
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A row for each vector that is not null."""
     return pc.list_flatten(vectors).to_numpy().reshape(-1, width)
+
+
+def packed(rows: DataFrame, width: int) -> DataFrame:
+    """Each ``vector`` as bytes: as ``singles`` if that loses nothing, else as ``doubles``. The other column is empty.
+
+    Spark converts an array entry by entry on its way to Python, but copies bytes in one piece.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = as_matrix(batch["vector"], width)
+            with np.errstate(over="ignore"):
+                fits = (matrix.astype(_PACKINGS["singles"]) == matrix).all(axis=1)
+            columns = (_as_bytes(matrix, chosen, kind) for chosen, kind in zip((fits, ~fits), _PACKINGS.values()))
+            yield pa.record_batch(dict(zip(_PACKINGS, columns)))
+
+    return rows.mapInArrow(pack, ", ".join(f"{name} binary" for name in _PACKINGS))
+
+
+def unpacked(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """A row of doubles for each of some ``packed`` vectors, in no particular order."""
+    parts = []
+    for name, kind in _PACKINGS.items():
+        column = batch[name].cast(pa.large_binary())
+        _, offsets, data = column.buffers()
+        first, last = np.frombuffer(offsets, np.int64)[[column.offset, column.offset + len(column)]]
+        parts.append(np.frombuffer(data[first:last] if last > first else b"", kind))
+    return np.concatenate(parts, dtype=float).reshape(-1, width)
+
+
+def _as_bytes(matrix: np.ndarray, chosen: np.ndarray, kind: np.dtype) -> pa.Array:
+    offsets = np.append(0, np.cumsum(chosen * matrix.shape[1] * kind.itemsize))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix[chosen].astype(kind).tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(matrix), buffers).cast(pa.binary())

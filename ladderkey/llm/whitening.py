@@ -3,6 +3,7 @@
 The covariance is never formed. ``chebyshev`` asks only for its product with a thin block ``Q``, and one pass over the
 centred vectors ``X`` gives that as the sum of ``X.T @ (X @ Q)`` over all batches. A task holds one batch and one such
 sum, and Spark adds the sums up, so what leaves the executors is as large as ``Q`` however many rows there are.
+As there are some twenty passes, the vectors are first stored as plain bytes, which Spark hands on without decoding.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from ladderkey.errors import UnusableInput
 from ladderkey.llm.arrays import offsets_of
 from ladderkey.llm.chebyshev import leading_eigenpairs
 from ladderkey.llm.frames import boxed, staged, unboxed
-from ladderkey.llm.vectors import as_matrix, usable, usual_width
+from ladderkey.llm.vectors import as_matrix, packed, unpacked, usable, usual_width
 
 # A direction with less than this share of the greatest variance cannot be told from one that has none.
 LEAST_VARIANCE = 1e-11
+# A task with much fewer entries than this spends a pass mostly on starting.
+TASK_ENTRIES = 2_000_000
 
 
 class Centre(NamedTuple):
@@ -36,7 +39,9 @@ class Centre(NamedTuple):
     sums: np.ndarray
 
     def removed_from(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors - self.origin - self.sums / max(self.rows, 1)
+        centred = vectors - self.origin
+        centred -= self.sums / max(self.rows, 1)
+        return centred
 
 
 class Whitening(NamedTuple):
@@ -74,11 +79,11 @@ def fit_whitening(rows: DataFrame, components: int, column: str = "embedding", t
     if components < 1 or tolerance <= 0:
         raise UnusableInput("needs at least one component and a tolerance above 0")
     width = usual_width(rows, rows[column])
-    distinct = staged(rows.select(usable(rows[column], width).alias("vector")).dropna().distinct())
-    vectors, count = distinct.frame, distinct.rows
+    distinct = staged(packed(rows.select(usable(rows[column], width).alias("vector")).dropna().distinct(), width))
+    vectors, count = distinct.frame.coalesce(distinct.rows * width // TASK_ENTRIES + 1), distinct.rows
     if not count:
         return Whitening(Centre(0, np.zeros(width), np.zeros(width)), np.zeros((width, 0)), np.zeros(0))
-    origin = np.array(vectors.first().vector)
+    (origin,) = unpacked(distinct.frame.limit(1).toArrow().to_batches()[0], width)
     centre = Centre(count, origin, _summed(vectors, width, lambda batch: (batch - origin).sum(axis=0)))
 
     def covariance_times(block: np.ndarray) -> np.ndarray:
@@ -124,10 +129,10 @@ def _measured(model: Whitening, vectors: DataFrame) -> Whitening:
 
 
 def _summed(vectors: DataFrame, width: int, of_batch: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flattened sum of an array that is computed from each batch of the vectors."""
+    """The flattened sum of an array that is computed from each batch of the ``packed`` vectors."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.ravel(sum((of_batch(as_matrix(batch["vector"], width)) for batch in batches), 0.0))
+        total = np.ravel(sum((of_batch(unpacked(batch, width)) for batch in batches), 0.0))
         yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
 
     cells = vectors.mapInArrow(of_task, "cell long, part double").groupBy("cell").agg(F.sum("part").alias("total"))

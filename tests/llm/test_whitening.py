@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from ladderkey.llm import chebyshev
+from ladderkey.llm.vectors import packed, unpacked
 from ladderkey.llm.whitening import fit_whitening, whiten
 from tests.llm.corpora import assert_columns_survive, documents
 
@@ -56,6 +57,14 @@ def table(spark, vectors):
     return documents(spark, [(no or None, vector, "mine") for no, vector in enumerate(vectors)], SCHEMA)
 
 
+def test_packing_loses_no_bit_and_halves_the_vectors_that_fit_single_precision(spark):
+    vectors = [[0.5, -3.0], [0.1, 1.0], [1e300, 5e-324], [2.0**24, 1e6], [2.0**24 + 1, 0.0]]
+    rows = table(spark, vectors).selectExpr("embedding AS vector")
+    (batch,) = packed(rows, 2).toArrow().combine_chunks().to_batches()
+    assert sorted(map(len, batch["singles"].to_pylist())) == [0, 0, 0, 8, 8]
+    assert sorted(row for part in (batch[:2], batch[2:]) for row in unpacked(part, 2).tolist()) == sorted(vectors)
+
+
 def test_matches_a_dense_decomposition_far_from_zero_and_among_odd_rows(spark):
     random = np.random.default_rng(0)
     near_zero = np.round(random.normal(size=(400, 20)) * 1000 * 0.7 ** np.arange(20) @ random.normal(size=(20, 20)))
