@@ -58,20 +58,10 @@ class CsvLayout:
             names.append(name if name and name.lower() not in map(str.lower, names) else f"_c{len(names)}")
         return names
 
-    def fields(self, line: str) -> list[Column]:
-        """The layout's fields in the column ``line``. Whatever follows the last is cut off unread."""
-        count, text = len(self.columns), F.col(line)
-        head = F.regexp_extract(text, f"(?s)^{_FIELD}(?:,{_FIELD}){{0,{count - 1}}}+", 0)
-        with_quotes = F.regexp_extract_all(F.concat(head, F.lit(",")), F.lit(f"(?s)({_FIELD}),"))
-        has_quotes = text.contains('"')
-
-        def field(position: int) -> Column:
-            written = F.get(with_quotes, position)
-            unquoted = F.regexp_replace(F.regexp_replace(written, r'(?s)^"(.*)"\z', "$1"), r'\\(["\\])', "$1")
-            plain = F.split_part(text, F.lit(","), F.lit(position + 1))
-            return F.nullif(F.when(has_quotes, unquoted).otherwise(plain), F.lit(""))
-
-        return [field(position).alias(name) for position, name in enumerate(self.names)]
+    def as_fields(self, lines: DataFrame, *kept: str) -> DataFrame:
+        """The layout's fields of ``line_text`` as columns, followed by the columns ``kept``."""
+        fields = [f"{_field(position)} AS {quoted(name)}" for position, name in enumerate(self.names)]
+        return self._cut(lines).selectExpr(*fields, *map(quoted, kept))
 
     def is_header(self, line: str) -> Column:
         """Whether the column ``line`` is the expected header, ignoring ASCII case only."""
@@ -81,8 +71,23 @@ class CsvLayout:
 
     def with_value(self, lines: DataFrame, *, infinite: bool = False) -> DataFrame:
         """Add ``value``: the number in the value field of ``line_text``, as ``with_number`` reads it."""
-        field = self.fields("line_text")[[name.lower() for name in self.names].index(self.value_column.lower())]
-        return with_number(lines.withColumn("value", field), infinite=infinite)
+        field = _field([name.lower() for name in self.names].index(self.value_column.lower()))
+        return with_number(self._cut(lines).withColumn("value", F.expr(field)).drop("_written"), infinite=infinite)
+
+    def _cut(self, lines: DataFrame) -> DataFrame:
+        """Add ``_written``, the fields as they stand in the line, so that it is cut up once for all of them."""
+        count, text = len(self.columns), F.col("line_text")
+        head = F.regexp_extract(text, f"(?s)^{_FIELD}(?:,{_FIELD}){{0,{count - 1}}}+", 0)
+        with_quotes = F.regexp_extract_all(F.concat(head, F.lit(",")), F.lit(f"(?s)({_FIELD}),"))
+        written = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ",", count + 1))
+        return lines.withColumn("_written", written)
+
+
+def _field(position: int) -> str:
+    """SQL for one of the ``_written`` fields without its quotes and escapes; null if it is missing or empty."""
+    written = f"get(_written, {position})"
+    unquoted = rf"""regexp_replace(regexp_replace({written}, r'(?s)^"(.*)"\z', '$1'), r'\\(["\\])', '$1')"""
+    return f"""nullif(IF(startswith({written}, '"'), {unquoted}, {written}), '')"""
 
 
 BRANCH_FILES = CsvLayout(("ref", "branch", "value", "remark"), subfolders=("file_id long",))
@@ -153,7 +158,7 @@ class Delivery:
 
     def _fields(self, lines: DataFrame) -> DataFrame:
         data = without_files(lines.where("trim(line_text) != ''"), self.refused)
-        return data.select(*self.layout.fields("line_text"), *lines.columns[3:], "source_file")
+        return self.layout.as_fields(data, *lines.columns[3:], "source_file")
 
     def _numbered(self, text: DataFrame, *added: str) -> DataFrame:
         numbered = with_number(text, self.layout.value_column, "_number").selectExpr("*", *added)

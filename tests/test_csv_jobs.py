@@ -2,6 +2,8 @@
 
 import csv
 import gzip
+import random
+import re
 import zlib
 
 import pytest
@@ -213,10 +215,33 @@ def test_fields_are_unquoted_and_no_line_fails(spark):
         '"a"b,"c\N{LINE SEPARATOR}",3,': ('"a"b', "c\N{LINE SEPARATOR}", "3", None),
         '"' + r"\"," * 100_000 + '",b': ('",' * 100_000, "b", None, None),
     }
-    fields = spark.createDataFrame([(line,) for line in lines], "line string").select(*BRANCH_FILES.fields("line"))
+    fields = BRANCH_FILES.as_fields(spark.createDataFrame([(line,) for line in lines], "line_text string"))
     assert list(map(tuple, fields.collect())) == list(lines.values())
 
 
+def test_any_fields_survive_being_written_with_or_without_quotes(spark):
+    rng = random.Random(0)
+
+    def written(field):
+        is_bare = not re.search(r'[,"\\]', field) and rng.random() < 0.7
+        return field if is_bare else '"' + re.sub(r'["\\]', r"\\\g<0>", field) + '"'
+
+    def some_field():
+        return "".join(rng.choices('ab é7,"\\', k=rng.randrange(4)))
+
+    records = [[some_field() for _ in range(rng.randrange(1, 7))] for _ in range(2000)]
+    lines = spark.createDataFrame([(",".join(map(written, record)),) for record in records], "line_text string")
+    expected = [tuple(field or None for field in [*record, "", "", ""][:4]) for record in records]
+    assert list(map(tuple, BRANCH_FILES.as_fields(lines).collect())) == expected
+
+
+@pytest.mark.parametrize("table", [Delivery.text, Delivery.judged, Delivery.accepted])
+def test_a_line_is_cut_up_once_for_all_its_fields(spark, tmp_path, table):
+    folder = write_folder(tmp_path / "in", one=[HEADER, 'a,"b",3,d'])
+    plan = table(Delivery(spark, folder))._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("regexp_extract_all("), plan.count(" split(")) == (1, 1)
+
+
 @pytest.mark.parametrize(
     ("query", "column", "expected"),
     [
