@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.llm.frames import staged
+from ladderkey.operators.joins import join_salted
 from ladderkey.workspace import Sized
 
 # A graph is contracted until it has no more edges than this, 16 MB, and a task finishes what is left.
@@ -20,18 +21,19 @@ def connected_components(edges: Sized, level: int = 0) -> DataFrame:
     """For edges between the longs ``a`` and ``b``, each ``node`` with its ``component``, which is one of its nodes.
 
     In each round every node takes the name of its neighbour with the least hash, itself included, and nodes of one
-    name merge. That shrinks the graph by a constant share, and the neighbours of a hub are reduced before any shuffle.
+    name merge. That shrinks the graph by a constant share. A hub may have any share of the edges: its neighbours are
+    reduced before they are shuffled, and its edges are spread over many tasks to be renamed.
     """
     if edges.rows <= TASK_EDGES:
         return edges.frame.select("a", "b").repartition(1).mapInArrow(_finish, "node long, component long")
     neighbours = edges.frame.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
     names = staged(neighbours.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({level}, other)) AS name"))).frame
-    merged = edges.frame
-    for end in ("a", "b"):
-        merged = merged.join(names.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("name", end)
+    half = staged(_renamed(edges.frame, "a", names))
+    merged = _renamed(half.frame, "b", names)
     merged = staged(merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    half.discard()
     of_names = connected_components(Sized(merged.frame, merged.rows), level + 1).withColumnRenamed("node", "name")
-    return names.join(of_names, "name", "left").selectExpr("node", "coalesce(component, name) AS component")
+    return join_salted(names, of_names, ["name"], "left").selectExpr("node", "coalesce(component, name) AS component")
 
 
 def local_components(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +49,10 @@ def local_components(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, nodes[root]
 
 
+def _renamed(edges: DataFrame, end: str, names: DataFrame) -> DataFrame:
+    return join_salted(edges, names.withColumnRenamed("node", end), [end]).drop(end).withColumnRenamed("name", end)
+
+
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if ends := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
         nodes, components = local_components(np.concatenate(ends, axis=1))
