@@ -12,19 +12,33 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A string, a number, or what stands between them. The quantifiers give nothing back, so matching takes linear time.
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-+.\deE]*+|[^-"\d]++'
+_TOKEN = rf'{_STRING}|[-\d][-+.\deE]*+|[^-"\d]++'
 _NUMBER = r"^(-?)(\d+)\.?(\d*)[eE]?(.*)"
-# Where this is not found, a text has only integers that fit a long and are spelled right already.
-_UNUSUAL_NUMBER = r"\d[.eE]|-0|\d{19}"
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![.eE\d])"
+# A text whose numbers all fit a long and are spelled right already. Digits inside its strings do not matter.
+_PLAIN_TEXT = rf'^(?:{_STRING}|{_PLAIN_INTEGER}|[^-"\d]++)*+\z'
+
+
+def given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is computed once, however often it is used."""
+    # Plain indexing would work out the type of the whole expression anew for every row.
+    return F.element_at(F.transform(F.array(value), result), 1)
 
 
 def parse_whole(text: Column) -> Column:
     """The variant of a text that is exactly one JSON value without repeated keys; null for any other."""
-    # Spark's parser stops after the first value. Only a text without leftovers lets it reach a mark put behind it.
-    mark = F.md5(text)
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
-    return F.when(F.try_variant_get(marked, "$[1]", "string") == mark, F.try_variant_get(marked, "$[0]", "variant"))
+
+    def before(mark: Column) -> Column:
+        """Spark's parser stops after the first value. Only a text without leftovers lets it reach a mark behind it."""
+
+        def first_of(pair: Column) -> Column:
+            return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+        return given(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), first_of)
+
+    return given(F.md5(text), before)
 
 
 def canonical(text: Column, parsed: Column) -> Column:
@@ -36,20 +50,20 @@ def canonical(text: Column, parsed: Column) -> Column:
         hidden = _with_numbers(text, lambda number: F.concat(opening, _spelling(number), closing))
         return F.replace(F.replace(F.to_json(F.try_parse_json(hidden)), opening), closing)
 
-    is_plain = parsed.isNull() | ~text.rlike(_UNUSUAL_NUMBER)
-    return F.when(is_plain, F.to_json(parsed)).otherwise(_given(F.md5(text), with_numbers_hidden))
+    is_plain = parsed.isNull() | text.rlike(_PLAIN_TEXT)
+    return F.when(is_plain, F.to_json(parsed)).otherwise(given(F.md5(text), with_numbers_hidden))
 
 
 def comparable(value: Column) -> Column:
     """A text that is the same for variants of equal value."""
     text = F.to_json(value)
-    return F.when(text.rlike(_UNUSUAL_NUMBER), _with_numbers(text, _spelling)).otherwise(text)
+    return F.when(text.rlike(_PLAIN_TEXT), text).otherwise(_with_numbers(text, _spelling))
 
 
 def has_infinite_number(text: Column) -> Column:
     """Whether a JSON text holds a number that a reader with doubles would take for infinite."""
     is_infinite = F.exists(_tokens(text), lambda token: F.abs(token.try_cast("double")).eqNullSafe(float("inf")))
-    return F.when(text.rlike(_UNUSUAL_NUMBER), is_infinite).otherwise(False)
+    return F.when(~text.rlike(_PLAIN_TEXT), is_infinite).otherwise(False)
 
 
 def _tokens(text: Column) -> Column:
@@ -61,11 +75,6 @@ def _with_numbers(text: Column, change: Callable[[Column], Column]) -> Column:
     return F.array_join(changed, "")
 
 
-def _given(value: Column, result: Callable[[Column], Column]) -> Column:
-    """``result`` of a value that is computed once, however often it is used."""
-    return F.transform(F.array(value), result)[0]
-
-
 def _spelling(number: Column) -> Column:
     """A number whose exponent does not fit in 32 bits stays as it is."""
     sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, group) for group in range(1, 5))
@@ -73,7 +82,7 @@ def _spelling(number: Column) -> Column:
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
     point = shift + F.length(significant) - F.length(fraction)
     parts = F.struct(F.rtrim(significant, F.lit("0")).alias("digits"), point.alias("point"))
-    return F.when(significant == "", "0").otherwise(F.coalesce(F.concat(sign, _given(parts, _laid_out)), number))
+    return F.when(significant == "", "0").otherwise(F.coalesce(F.concat(sign, given(parts, _laid_out)), number))
 
 
 def _laid_out(parts: Column) -> Column:

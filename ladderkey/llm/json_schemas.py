@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
-from ladderkey.llm.canonical_json import comparable
+from ladderkey.llm.canonical_json import comparable, given
 
 # How Spark's name for the type of a variant begins, for each type of JSON Schema.
 TYPE_PATTERNS = {
@@ -22,8 +22,8 @@ TYPE_PATTERNS = {
     "number": "^(BIGINT|DECIMAL|DOUBLE)",
     "integer": "^(BIGINT|DECIMAL|DOUBLE)",
 }
-KEYWORDS = {"type", "enum", "minimum", "maximum", "minLength", "maxLength", "pattern", "items"}
-KEYWORDS |= {"properties", "required", "additionalProperties"}
+OBJECT_KEYWORDS = {"properties", "required", "additionalProperties"}
+KEYWORDS = {"type", "enum", "minimum", "maximum", "minLength", "maxLength", "pattern", "items", *OBJECT_KEYWORDS}
 ANNOTATIONS = {"$schema", "title", "description", "default", "examples"}
 
 
@@ -35,13 +35,36 @@ def violations(value: Column, schema: Mapping[str, Any], path: Column | None = N
     if unknown := set(schema) - KEYWORDS - ANNOTATIONS:
         raise UnusableInput(f"these schema keywords are not supported: {', '.join(sorted(unknown))}")
     path = F.lit("$") if path is None else path
-    own = [F.when(broken, F.concat(path, F.lit(f": {keyword}"))) for keyword, broken in _own_rules(value, schema)]
-    lists = [F.array(*own).cast("array<string>"), *_inner_violations(value, schema, path)]
-    return F.array_compact(F.flatten(F.array_compact(F.array(*lists))))
 
+    def of_value(known: Column) -> Column:
+        def own(own_type: Column) -> Column:
+            rules = _own_rules(known, own_type, schema)
+            broken = [F.when(is_broken, F.concat(path, F.lit(f": {keyword}"))) for keyword, is_broken in rules]
+            return F.array(*broken).cast("array<string>")
 
-def _own_rules(value: Column, schema: Mapping[str, Any]) -> Iterator[tuple[str, Column]]:
-    own_type = F.schema_of_variant(value)
+        def of_fields(fields: Column) -> Column:
+            return _joined(*_field_violations(fields, schema, path))
+
+        def of_item(item: Column, at: Column) -> Column:
+            return violations(item, schema["items"], F.concat(path, F.lit("["), at.cast("string"), F.lit("]")))
+
+        lists = [given(F.schema_of_variant(known), own)]
+        if OBJECT_KEYWORDS & set(schema):
+            lists.append(given(known.try_cast("map<string, variant>"), of_fields))
+        if "items" in schema:
+            lists.append(F.flatten(F.transform(known.try_cast("array<variant>"), of_item)))
+        return _joined(*lists)
+
+    # Spark shares no subexpression among conditions, so the value, its type and its fields are each bound once.
+    return given(value, of_value)
+
+
+def _joined(*lists: Column) -> Column:
+    """All entries of some lists, without nulls. A list may be null itself."""
+    return F.array_compact(F.flatten(F.array_compact(F.array(*lists).cast("array<array<string>>"))))
+
+
+def _own_rules(value: Column, own_type: Column, schema: Mapping[str, Any]) -> Iterator[tuple[str, Column]]:
     number = F.when(own_type.rlike(TYPE_PATTERNS["number"]), value.try_cast("double"))
     string = F.when(own_type.rlike(TYPE_PATTERNS["string"]), value.try_cast("string"))
 
@@ -49,8 +72,10 @@ def _own_rules(value: Column, schema: Mapping[str, Any]) -> Iterator[tuple[str,
         return own_type.rlike(TYPE_PATTERNS[kind]) & (number % 1 == 0 if kind == "integer" else F.lit(True))
 
     def is_among(options: list) -> Column:
-        listed = F.parse_json(F.lit(json.dumps(options))).cast("array<variant>")
-        return F.array_contains(F.transform(listed, comparable), comparable(value))
+        strings = [option for option in options if isinstance(option, str)]
+        others = json.dumps([option for option in options if not isinstance(option, str)])
+        listed = F.transform(F.parse_json(F.lit(others)).cast("array<variant>"), comparable)
+        return F.when(string.isNotNull(), string.isin(strings)).otherwise(F.array_contains(listed, comparable(value)))
 
     rules = {
         "type": lambda kinds: ~F.array_max(F.array(*map(has_type, [kinds] if isinstance(kinds, str) else kinds))),
@@ -64,8 +89,8 @@ def _own_rules(value: Column, schema: Mapping[str, Any]) -> Iterator[tuple[str,
     return ((keyword, rule(schema[keyword])) for keyword, rule in rules.items() if keyword in schema)
 
 
-def _inner_violations(value: Column, schema: Mapping[str, Any], path: Column) -> Iterator[Column]:
-    fields, properties = value.try_cast("map<string, variant>"), schema.get("properties", {})
+def _field_violations(fields: Column, schema: Mapping[str, Any], path: Column) -> Iterator[Column]:
+    properties = schema.get("properties", {})
 
     def inside(name: str | Column, suffix: str = "") -> Column:
         return F.concat(path, F.lit("."), F.lit(name), F.lit(suffix))
@@ -81,10 +106,3 @@ def _inner_violations(value: Column, schema: Mapping[str, Any], path: Column) ->
         yield F.transform(others, lambda name: inside(name, ": additionalProperties"))
     elif additional is not True:
         yield F.flatten(F.transform(others, lambda name: violations(fields[name], additional, inside(name))))
-
-    if "items" in schema:
-
-        def of_item(item: Column, at: Column) -> Column:
-            return violations(item, schema["items"], F.format_string("%s[%d]", path, at))
-
-        yield F.flatten(F.transform(value.try_cast("array<variant>"), of_item))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ladderkey.errors import UnusableInput
 from ladderkey.llm import call_order, tool_calls
-from ladderkey.llm.canonical_json import canonical, parse_whole
+from ladderkey.llm.canonical_json import canonical, has_infinite_number, parse_whole
 from ladderkey.llm.frames import staged
 from ladderkey.llm.json_schemas import violations
 from ladderkey.llm.tool_calls import link_tool_calls
@@ -224,6 +224,28 @@ def test_only_one_whole_value_is_json(spark):
     assert dict(texts.select("text", F.to_json(parse_whole(F.col("text")))).collect()) == cases
 
 
+def test_digits_count_as_numbers_only_outside_strings(spark):
+    long_list = "[" + ",".join(['"1e999\\""', "-7"] * 100_000) + "]"
+    cases = {
+        r'["1.50", "-0", "1e999"]': (r'["1.50","-0","1e999"]', False),
+        r'["\"", 1.50, "\\", -0]': (r'["\"",1.5,"\\",0]', False),
+        r'{"\\": 1e999, "true": true}': (r'{"\\":1e+999,"true":true}', True),
+        f"[{'9' * 18}, -{'9' * 19}, 1{'0' * 21}]": (f"[{'9' * 18},-{'9' * 19},1e+21]", False),
+        long_list: (long_list, False),
+    }
+    text, texts = F.col("text"), spark.createDataFrame([(case,) for case in cases], "text string")
+    found = texts.select(canonical(text, parse_whole(text)), has_infinite_number(text)).collect()
+    assert list(map(tuple, found)) == list(cases.values())
+
+
+@pytest.mark.parametrize("options", [[], ["1"], [1], ["a", None, [1], {"a": 1.5}]])
+def test_an_enum_admits_just_its_own_values(spark, options):
+    values = ["1", 1, "a", "A", "null", None, [1], "[1]", {"a": 1.5}, {}]
+    texts = spark.range(1).select(F.explode(F.lit(list(map(json.dumps, values)))).alias("text"))
+    found = texts.select(violations(F.parse_json("text"), {"enum": options})).collect()
+    assert [not broken for (broken,) in found] == [value in options for value in values]
+
+
 def test_schema_keywords(spark):
     schema = {
         "type": "object",
