@@ -18,7 +18,7 @@ from ladderkey.operators.ranking import count_by
 from ladderkey.operators.scaling import fit_monotone_key
 from ladderkey.operators.scans import ROW_COUNT, highest, scan, scan_stored, total
 from ladderkey.sources.files import check_apart_from, side_by_side, write_table
-from ladderkey.workspace import Sized, materialize_sized
+from ladderkey.workspace import Sized, counted, materialize, materialize_sized
 
 
 class HiddenRepeats(NamedTuple):
@@ -98,9 +98,13 @@ def encode_hiding_repeats(
 
 
 def decode_hidden(coded: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add the exact ``value`` behind each ``code`` of ``encode_hiding_repeats``, from its stored ``ranges``."""
+    """Add the exact ``value`` behind each ``code`` of ``encode_hiding_repeats``, from its stored ``ranges``.
+
+    ``coded`` is read several times, so give a stored table.
+    """
     begins = ranges.selectExpr("low_code AS code", "value AS _begun")
-    line = scan(stacked(coded.where("code IS NOT NULL"), begins), ["code", "_begun"], {"value": highest("_begun")})
+    line = counted(stacked(coded.where("code IS NOT NULL"), begins))
+    line = scan_stored(line, ["code", "_begun"], {"value": highest("_begun")})
     return stacked(line.where("_begun IS NULL").drop("_begun"), coded.where("code IS NULL"))
 
 
@@ -115,8 +119,8 @@ def rewrite_for_hidden(requests: DataFrame, ranges: DataFrame) -> DataFrame:
     ends = range_search.distinct_requests(requests).selectExpr(
         "request_id", "account_id", f"stack(2, {low}, -1, nanvl({high}, double('-inf')), 1) AS (value, side)"
     )
-    line = stacked(ranges.selectExpr("value", "0 AS side", "high_code"), ends)
-    line = scan(line, ["value", "side", "request_id"], {"passed": highest("high_code")}).where("side != 0")
+    line = counted(stacked(ranges.selectExpr("value", "0 AS side", "high_code"), materialize(ends)))
+    line = scan_stored(line, ["value", "side", "request_id"], {"passed": highest("high_code")}).where("side != 0")
     passed = line.groupBy("request_id", "account_id").agg(
         F.expr("coalesce(max(IF(side < 0, passed, NULL)), double('-inf')) AS low"),
         F.expr("max(IF(side > 0, passed, NULL)) AS high"),
@@ -136,7 +140,7 @@ def search_hidden(requests: DataFrame, coded: DataFrame, ranges: DataFrame) -> D
     store = coded.select("account_id", "code").dropna(subset="code").withColumns(one_key)
     found = range_search.matching_rows(range_search.scoped_ranges(asked).frame, store, ["code"])
     ends = materialize_sized(found.selectExpr("request_id", "matches", "stack(2, first.code, last.code) AS code")).frame
-    decoded = look_up(ends, decode_hidden(ends.select("code").distinct(), ranges), ["code"])
+    decoded = look_up(ends, decode_hidden(materialize(ends.select("code").distinct()), ranges), ["code"])
     answers = "coalesce(max(matches), 0) AS matches", "min(value) AS least_value", "max(value) AS greatest_value"
     return stacked(decoded, asked.select("request_id")).groupBy("request_id").agg(*map(F.expr, answers))
 

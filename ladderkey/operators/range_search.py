@@ -183,18 +183,23 @@ def matching_rows(ranges: DataFrame, store: DataFrame, shown: Sequence[str]) ->
 
     Those two are structs of the columns ``shown``, which also order rows of equal code. The ends of the ranges are
     sorted in among the rows. The count of rows before an end gives the matches, and is the number of the row beside it.
+    Only such rows are kept after the sort, so the store is shuffled once and never copied. Both tables are read
+    several times, and must be stored ones.
     """
     stored = _in_both_scopes(store).selectExpr(*_SCOPE, "code", "0 AS side", f"struct({', '.join(shown)}) AS row")
     ends = ranges.selectExpr(*_SCOPE, "request_id", "stack(2, low_code, -1, high_code, 1) AS (code, side)")
-    order = [*_SCOPE, "code", "side", "row", "request_id"]
-    line, count = materialize_sized(scan(stacked(stored, ends), order, {"passed": total("IF(side = 0, 1, 0)")}))
+    line = Sized(stacked(stored, ends), 2 * (store.count() + ranges.count()))
+    passed, sides = {"passed": total("IF(side = 0, 1, 0)")}, {"side_before": "lag(side)", "side_after": "lead(side)"}
+    line = scan_stored(line, ["code", "side", "row", "request_id"], passed, by=_SCOPE[::-1], beside=sides)
+    line = line.where("NOT (side = 0 AND side_before <=> 0 AND side_after <=> 0)")
+    line, count = materialize_sized(line.select(*_SCOPE, "request_id", "side", "passed", "row"))
     bounds = "min(passed) AS first", "max(passed) - 1 AS last", "max(passed) - min(passed) AS matches"
-    found = line.where("side != 0").groupBy("request_id", "key_id").agg(*map(F.expr, bounds)).where("matches > 0")
-    numbered = Sized(line.where("side = 0").select("passed", "row"), count)
+    found = line.where("side != 0").groupBy("request_id", *_SCOPE).agg(*map(F.expr, bounds)).where("matches > 0")
+    numbered = Sized(line.where("side = 0").select(*_SCOPE, "passed", "row"), count)
     for end in ("first", "last"):
-        found = join_sized(found.withColumnRenamed(end, "passed"), numbered, ["passed"])
+        found = join_sized(found.withColumnRenamed(end, "passed"), numbered, [*_SCOPE, "passed"])
         found = found.drop("passed").withColumnRenamed("row", end)
-    return found
+    return found.drop("everyone", "account")
 
 
 def code_ranges(requests: DataFrame, ring: KeyRing) -> Sized:
