@@ -5,26 +5,30 @@ from __future__ import annotations
 import hashlib
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.functions.formulas import rescale
 from ladderkey.functions.numbers import double_sql, finite_numbers, quoted, with_number
 from ladderkey.jobs.protect import build_monotone_key, check_free, check_row_count
 from ladderkey.operators import range_search
-from ladderkey.operators.codec import Key
-from ladderkey.operators.joins import join_sized, look_up, stacked
+from ladderkey.operators.codec import CODE_BOUNDS, Key
+from ladderkey.operators.joins import look_up, stacked
 from ladderkey.operators.ranking import count_by
 from ladderkey.operators.scaling import fit_monotone_key
-from ladderkey.operators.scans import ROW_COUNT, highest, scan, scan_stored, total
+from ladderkey.operators.scans import highest, scan, scan_stored, total
 from ladderkey.sources.files import check_apart_from, side_by_side, write_table
 from ladderkey.workspace import Sized, counted, materialize, materialize_sized
 
+# So much of a hash orders equal numbers. A tie among a billion of them has a chance below 1e-11.
+DRAW_BYTES = 12
+
 
 class HiddenRepeats(NamedTuple):
-    """The written records, the ``low_code`` and ``high_code`` of each by its id, and how many do not decode.
+    """The written records, the range of each, and how many do not decode.
 
-    ``ranges_by_number`` is the stored table that decoding and searching need.
+    ``ranges`` has each record's id, ``bucket_id``, ``low_code``, ``high_code`` and ``code``. ``ranges_by_number`` is
+    the stored table that decoding and searching need.
     """
 
     coded: DataFrame
@@ -80,21 +84,18 @@ def encode_hiding_repeats(
     check_apart_from([table], keys_path, output_path)
     check_free(table.drop(column), "bucket_id", "code", "low_code", "high_code")
     key, identifier = build_monotone_key(table, column, threshold, f"{keys_path}/key"), quoted(id_column)
-    draw = F.sha2(F.concat(F.lit(hashlib.sha256(secret.encode()).hexdigest()), F.col(identifier).cast("string")), 256)
     records = with_number(table, column, "_number").drop(column).dropDuplicates([id_column])
-    records = materialize_sized(records.withColumn("_draw", F.unhex(draw)))
+    records = materialize_sized(records.withColumn("_draw", _draw(secret, identifier)))
 
     ranges = write_table(_ranges(records.frame.selectExpr("_number AS value"), key, threshold), f"{keys_path}/ranges")
-    lookup = Sized(ranges.withColumnsRenamed({"value": "_number", "records": "_equals"}), ranges.count())
-    ranked = scan_stored(records, ["_draw"], {"_earlier": ROW_COUNT}, by=["_number"])
-    code = F.expr("low_code + (_earlier + 0.5D) / _equals * (high_code - low_code)")
-    placed = materialize_sized(join_sized(ranked, lookup, ["_number"], "left").withColumn("code", code)).frame
-    written = write_table(placed.drop("_number", "_draw", "_earlier", "_equals", "low_code", "high_code"), output_path)
+    placed = materialize(_placed(records, ranges))
+    written = write_table(placed.drop("_number", "low_code", "high_code"), output_path)
     check_row_count(written, records.rows)
 
     decoded = decode_hidden(written.select(identifier, "code").toDF("id", "code"), ranges).select("id", "value")
     undecodable = placed.select(identifier, "_number").exceptAll(decoded).count()
-    return HiddenRepeats(written, placed.select(identifier, "low_code", "high_code"), undecodable, ranges)
+    by_record = placed.select(identifier, "bucket_id", "low_code", "high_code", "code")
+    return HiddenRepeats(written, by_record, undecodable, ranges)
 
 
 def decode_hidden(coded: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -150,11 +151,32 @@ def _stored_as(number: str, buckets: Sized, path: str) -> Key:
     return Key(Sized(stored, buckets.rows), number=number)
 
 
+def _draw(secret: str, identifier: str) -> Column:
+    """The bytes that order a record among those with its number; empty for a null id."""
+    keyed = F.concat(F.lit(hashlib.sha256(secret.encode()).hexdigest()), F.col(identifier).cast("string"))
+    return F.unhex(F.substring(F.coalesce(F.sha2(keyed, 256), F.lit("")), 1, 2 * DRAW_BYTES))
+
+
 def _ranges(numbers: DataFrame, key: Key, threshold: int) -> DataFrame:
     """For each ``value``, its ``records`` and its share of its bucket's codes."""
-    counts = key.with_bucket(count_by(numbers.dropna(), "value")).withColumn("bucket_id", F.expr("bucket.bucket_id"))
+    counts = key.with_bucket(count_by(numbers.dropna(), "value"))
+    counts = counts.select("value", "cnt", *(f"bucket.{name}" for name in ("bucket_id", *CODE_BOUNDS)))
     counts = scan(counts, ["value"], {"below": total("cnt")}, {"held": total("cnt")}, ["bucket_id"], threshold)
-    codes = "bucket.min_encrypted_value", "bucket.max_encrypted_value"
     passed = {"low_code": "below", "high_code": "below + cnt"}
-    ends = [rescale(records, ("0", "held"), codes).alias(name) for name, records in passed.items()]
+    ends = [rescale(records, ("0", "held"), CODE_BOUNDS).alias(name) for name, records in passed.items()]
     return counts.select("value", "bucket_id", F.col("cnt").alias("records"), *ends)
+
+
+def _placed(records: Sized, ranges: DataFrame) -> DataFrame:
+    """Replace each record's ``_draw`` by the bucket and range of its ``_number``, and its own ``code`` in there.
+
+    A range has no draw, so it is sorted in just before its records. One shuffle thus both ranks them and hands them
+    their range.
+    """
+    opening = counted(ranges.selectExpr("value AS _number", "struct(* EXCEPT (value)) AS _opened"))
+    line = Sized(stacked(records.frame, opening.frame), records.rows + opening.rows)
+    before = {"_range": highest("_opened"), "_earlier": total("int(_opened IS NULL)")}
+    line = scan_stored(line, ["_draw"], before, by=["_number"]).where("_opened IS NULL")
+    line = line.select("*", "_range.bucket_id", "_range.low_code", "_range.high_code")
+    code = F.expr("low_code + (_earlier + 0.5D) / _range.records * (high_code - low_code)")
+    return line.withColumn("code", code).drop("_draw", "_opened", *before)

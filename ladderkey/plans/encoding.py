@@ -38,8 +38,7 @@ def encode_to_target_distribution(spark: SparkSession, data_dir: str) -> DataFra
 def encode_hiding_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the amounts with a code of its own, and the range of codes that its number has."""
     hidden = _hidden_amounts(Tables(spark, data_dir))
-    coded = hidden.coded.join(hidden.ranges, "record_id")
-    return coded.select("record_id", "bucket_id", "low_code", "high_code", "code")
+    return hidden.ranges.select("record_id", "bucket_id", "low_code", "high_code", "code")
 
 
 def search_hidden_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
