@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ladderkey.functions.numbers import in_whole_units
 from ladderkey.operators.codec import Key
-from ladderkey.operators.joins import broadcast_if_small, join_sized, look_up, stacked
+from ladderkey.operators.joins import broadcast_if_small, join_sized, look_up, sieved, stacked
 from ladderkey.operators.key_ring import KeyRing, under_each, uses_one_of, with_extent
 from ladderkey.operators.ranking import medians
 from ladderkey.operators.scans import highest, lowest
@@ -58,14 +58,16 @@ def equal_amounts(records: DataFrame, store: DataFrame, ring: KeyRing) -> DataFr
     """The records (``record_id``, ``account_id``, ``value``) whose account already has that amount in the store.
 
     Each number is encoded under every monotone key. The store is first reduced to one row per account and
-    code, so that a popular price of a busy account does not multiply.
+    code, so that a popular price of a busy account does not multiply. Few of the new codes are in it, so the
+    others are sieved out before the join.
     """
     same = ["account_id", "key_id", "code"]
     stored = store.where(uses_one_of(ring.monotone)).dropna(subset=same).groupBy(*same)
-    stored = stored.agg(F.expr("count(*) AS matches"), F.expr("min(coded_id) AS first_coded_id"))
+    stored = materialize_sized(stored.agg(F.expr("count(*) AS matches"), F.expr("min(coded_id) AS first_coded_id")))
     coded = ring.open(ring.monotone).encode(under_each(records.where("account_id IS NOT NULL"), ring.monotone))
+    hits = join_sized(sieved(coded, stored, same), stored, same)
     # Copies of a record are dropped only after the join, when most rows are gone.
-    hits = look_up(coded, stored, same).select("record_id", "account_id", "matches", "first_coded_id").distinct()
+    hits = hits.select("record_id", "account_id", "matches", "first_coded_id").distinct()
     return hits.groupBy("record_id", "account_id").agg(
         F.expr("sum(matches) AS matches"), F.expr("min(first_coded_id) AS first_coded_id")
     )
