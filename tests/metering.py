@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -26,10 +28,26 @@ def metered(spark: SparkSession) -> Iterator[Meter]:
         yield meter
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    tracker, inner = context.statusTracker(), context._jsc.sc()
-    inner.listenerBus().waitUntilEmpty()
-    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        stage = inner.statusStore().lastStageAttempt(number)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {}
+    for job in context.statusTracker().getJobIdsForGroup(group):
+        stages |= _recorded_stages(context, job)
+    for stage in stages.values():
         meter.rows_read += stage.inputRecords()
         meter.rows_shuffled += stage.shuffleWriteRecords()
         meter.bytes_shuffled += stage.shuffleWriteBytes()
+
+
+def _recorded_stages(context: SparkContext, job: int) -> dict:
+    """A job's stages by number. A long session forgets skipped ones first, and only those may be missing."""
+    store, numbers, stages = context._jsc.sc().statusStore(), context.statusTracker().getJobInfo(job).stageIds, {}
+    for number in numbers:
+        try:
+            stages[number] = store.lastStageAttempt(number)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
+    if len(stages) < len(numbers):
+        ran, summary = sum(stage.status().name() != "SKIPPED" for stage in stages.values()), store.job(job)
+        assert ran >= summary.numCompletedStages() + summary.numFailedStages(), "a stage that ran is off the record"
+    return stages
