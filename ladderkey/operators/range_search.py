Shuffle the store and the ranges of stream_range_answers once

Symptom: stream_range_answers shuffled about four times the size of its input.
Evidence: on 1M stored rows and 100,000 requests, 57 of 82 MB came from shuffling the index twice (to drop repeats, then to sort), with an end marker per group, and 18 MB from sending every range twice.
Fix: the index is sorted once, by account first, and drops repeats after that sort; it needs no end markers, and a range whose ends share a part goes there once.
Effect: at 1 GB of input CPU 1135 -> 1105 s, shuffle 0.91 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 203 -> 109 MB; at 6 GB of input CPU 4417 -> 3415 s, shuffle 5.26 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.22 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 438 -> 218 MB; with hot keys, at 1 GB of input CPU 1291 -> 1004 s, shuffle 0.88 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 203 -> 109 MB.

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderkey.functions.searching import count_below, long_list
@@ -30,9 +30,10 @@ from ladderkey.workspace import Sized, materialize_measured, materialize_sized,
 _SCOPE = ["key_id", "everyone", "account"]
 _REQUEST_SCOPE = ["account_id IS NULL AS everyone", "coalesce(account_id, 0) AS account"]
 
-_GAP_GROUP = [*_SCOPE, "lane"]
-_GAP_ORDER = [*_GAP_GROUP, "code", "side"]
-# A part of the stored gaps has this many times the square root of their number.
+# The account comes first, so that one part of the index usually answers a request under all keys.
+_INDEX_GROUP = [*_SCOPE[::-1], "lane"]
+_INDEX_ORDER = [*_INDEX_GROUP, "code"]
+# A part of the index has this many times the square root of the number of indexed rows.
 PART_ROWS_PER_ROOT = 16
 
 
@@ -115,62 +116,88 @@ def first_page(requests: DataFrame, store: DataFrame, ring: KeyRing, size: int)
 class ExtremesIndex:
     """The store, prepared once, so that each batch of requests costs two lookups per request and key.
 
-    It lists the gaps between neighbouring codes of a scope. The gap around a range's low end leads to
-    its first match, and the gap around its high end to its last. The gaps are stored in order, in parts
-    whose number and size both grow as the root of the store, and never move again: the ends of a batch's ranges
-    go to tasks that read just the parts which those lie in.
+    It lists the codes of each scope with their ``value``, and the ``highest_value`` up to each. A range's first
+    match gives its least value, and its last match the greatest. The codes are stored in order, in parts
+    whose number and size both grow as the root of the store, and never move again: a batch's ranges
+    go to tasks that read just the parts which their ends lie in.
     """
 
     def __init__(self, store: DataFrame, ring: KeyRing):
         self._ring = ring
         decoded = _in_both_scopes(_decode_with_level(ring.readable(store), ring))
-        with_last_gap = "stack(2, code, value, double('inf'), double(NULL)) AS (code, value)"
-        codes = decoded.selectExpr(*_GAP_GROUP, with_last_gap).distinct()
+        # The source partition breaks ties, so that the rows of a very common code are divided among tasks.
+        codes = decoded.selectExpr(*_INDEX_ORDER, "value", "spark_partition_id() AS source")
         codes, measured = materialize_measured(codes, lanes="array_join(collect_set(lane), ' ')")
         self._lanes, count = [int(lane) for lane in measured["lanes"].split()], measured["row_count"]
 
+        # Repeats are neighbours after the sort, where dropping them takes no shuffle of its own.
         before = {"previous_code": highest("code"), "previous_value": highest("value")}
-        gaps = scan_stored(Sized(codes, count), ["code"], before, by=_GAP_GROUP).selectExpr(
-            *_GAP_GROUP,
-            "code",
-            "0 AS side",
-            "value",
-            *before,
-            f"monotonically_increasing_id() div {PART_ROWS_PER_ROOT * math.isqrt(count + 1)} AS part",
+        index = (
+            scan_stored(Sized(codes, count), ["code", "source"], before, by=_INDEX_GROUP)
+            .where("NOT (code <=> previous_code AND value <=> previous_value)")
+            .selectExpr(
+                *_INDEX_ORDER,
+                "value",
+                "greatest(value, previous_value) AS highest_value",
+                f"monotonically_increasing_id() div {PART_ROWS_PER_ROOT * math.isqrt(count + 1)} AS part",
+            )
         )
-        gaps = write_table(gaps, run_folder(store.sparkSession, "gaps"), by="part")
-        facts = F.collect_set("_metadata.file_path"), F.to_json(F.max(F.struct(*_GAP_ORDER)))
-        parts = sorted(gaps.select("*", "_metadata").groupBy("part").agg(*facts).collect())
-        self._files = [files for _, files, _ in parts]
-        self._last_gaps = sorted_constant(gaps.select(*_GAP_ORDER), [last for *_, last in parts])
+        index = write_table(index, run_folder(store.sparkSession, "extremes"), by="part").withColumn("side", F.lit(0))
+        place = F.struct(*_INDEX_ORDER, "side")
+        facts = F.collect_set("_metadata.file_path"), F.to_json(F.min(place)), F.to_json(F.max(place))
+        parts = sorted(index.select("*", "_metadata").groupBy("part").agg(*facts).collect())
+        self._files = [files for _, files, _, _ in parts]
+        self._firsts = sorted_constant(index.select(*_INDEX_ORDER, "side"), [first for _, _, first, _ in parts])
+        self._lasts = sorted_constant(index.select(*_INDEX_ORDER, "side"), [last for *_, last in parts])
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Per request, the least and the greatest decoded amount that matches it; null if none does."""
         ranges = code_ranges(requests, self._ring).frame.withColumn("lane", F.explode(long_list(self._lanes)))
-        ends = ranges.selectExpr("*", "stack(2, -1, low_code, 1, high_code) AS (side, code)")
-        parts_before = count_below(self._last_gaps, len(self._files), F.struct(*_GAP_ORDER))
-        ends = ends.withColumn("part", parts_before).where(f"part < {len(self._files)}")
-        by_part = ends.repartitionByRange("part", "request_id").sortWithinPartitions("part")
+        by_part = self._in_end_parts(ranges).repartitionByRange("part", "request_id").sortWithinPartitions("part")
         found = by_part.mapInArrow(partial(_search_parts, files=self._files), "request_id long, value double")
         return _per_request(requests, found, "min(value) AS least_value", "max(value) AS greatest_value")
 
+    def _in_end_parts(self, ranges: DataFrame) -> DataFrame:
+        """List each range under the first and the last ``part`` that it overlaps, and only once if they are the same.
+
+        A bound that lies in the other part excludes nothing from this one, so it is left open.
+        """
+
+        def passed(edges: Column, code: str, side: int) -> Column:
+            end = F.struct(*_INDEX_GROUP, F.col(code).alias("code"), F.lit(side).alias("side"))
+            return count_below(edges, len(self._files), end)
+
+        ends = {"low_part": passed(self._lasts, "low_code", -1), "high_part": passed(self._firsts, "high_code", 1) - 1}
+        parts = "explode(IF(low_part <= high_part, array_distinct(array(low_part, high_part)), NULL))"
+        listed = ranges.withColumns(ends).withColumn("part", F.expr(parts))
+        return listed.selectExpr(
+            "request_id",
+            "part",
+            *_INDEX_GROUP,
+            "part = low_part AS has_low",
+            "part = high_part AS has_high",
+            "IF(part = low_part, low_code, double('-inf')) AS low_code",
+            "IF(part = high_part, high_code, double('inf')) AS high_code",
+        )
+
 
 def _search_parts(batches: Iterator[pa.RecordBatch], files: Sequence[list[str]]) -> Iterator[pa.RecordBatch]:
-    """For each end of a range, the value at the inner side of the gap around it, if that lies within the range."""
+    """For each end that a range has in its part, the value at the match nearest to it, if anything matches."""
     held = None
     for batch in batches:
-        every_end = _as_records(batch)
-        for part in np.unique(every_end["part"]):
+        every_range = _as_records(batch)
+        for part in np.unique(every_range["part"]):
             if part != held:
                 tables = [pq.ParquetFile(path, filesystem=own).read() for own, path in map(open_in_task, files[part])]
-                gaps = _as_records(pa.concat_tables(tables).sort_by([(name, "ascending") for name in _GAP_ORDER]))
-                held, places = part, np.rec.fromarrays([gaps[name] for name in _GAP_ORDER])
-            ends = every_end[every_end["part"] == part]
-            around = gaps[places.searchsorted(np.rec.fromarrays([ends[name] for name in _GAP_ORDER], places.dtype))]
-            is_low, in_group = ends["side"] < 0, np.all([around[name] == ends[name] for name in _GAP_GROUP], axis=0)
-            inside = np.where(is_low, around["code"] <= ends["high_code"], around["previous_code"] >= ends["low_code"])
-            values = np.where(is_low, around["value"], around["previous_value"])
-            yield pa.record_batch({"request_id": ends["request_id"].copy(), "value": values}).filter(in_group & inside)
+                codes = _as_records(pa.concat_tables(tables).sort_by([(name, "ascending") for name in _INDEX_ORDER]))
+                held, places = part, np.rec.fromarrays([codes[name] for name in _INDEX_ORDER])
+            ranges = every_range[every_range["part"] == part]
+            group = [ranges[name] for name in _INDEX_GROUP]
+            start = places.searchsorted(np.rec.fromarrays([*group, ranges["low_code"]], places.dtype), "left")
+            stop = places.searchsorted(np.rec.fromarrays([*group, ranges["high_code"]], places.dtype), "right")
+            for has_end, match, value in ("has_low", start, "value"), ("has_high", stop - 1, "highest_value"):
+                found = ranges[has_end] & (start < stop)
+                yield pa.record_batch({"request_id": ranges["request_id"][found], "value": codes[value][match[found]]})
 
 
 def _as_records(table: pa.Table | pa.RecordBatch) -> np.ndarray:
