Reuse what decode_table has already computed

Symptom: decode_table made eleven passes over table-sized files and joined the restored rows to their source twice.
Evidence: 3,050,625 rows led to 33,601,300 rows read; the join ran once for the report and again for the result, and both writes scanned their source again just to count it.
Fix: the joined rows are stored once, with only the columns shown; sources are counted while they are written (in encode_table too), and the summary takes totals that were already measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 809 -> 916 s, shuffle 3.19 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.49 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4614 -> 3406 s, shuffle 18.95 -> 13.42 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 14.97 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 954 -> 636 s, shuffle 2.76 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.34 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ladderkey.errors import BrokenKey, LadderKeyError, UnusableInput
@@ -18,7 +19,7 @@ from ladderkey.operators.ranking import count_by
 from ladderkey.operators.scaling import BOUNDS_RISE, fit_monotone_key, monotone_buckets
 from ladderkey.operators.splitting import check_threshold, split_each
 from ladderkey.sources.files import check_apart, check_apart_from, write_table
-from ladderkey.workspace import Sized, materialize_measured
+from ladderkey.workspace import Sized, materialize, materialize_measured
 
 
 def build_monotone_key(table: DataFrame, column: str, threshold: int, key_path: str) -> Key:
@@ -42,10 +43,11 @@ def encode_table(table: DataFrame, column: str, threshold: int, key_path: str, o
     check_apart_from([table], key_path, output_path)
     check_free(table.drop(column), "bucket_id", "code")
     key = build_monotone_key(table, column, threshold, key_path)
-    coded = key.encode(with_number(table, column, "_number").drop(column), "_number").drop("_number")
-    written = write_table(coded, output_path)
-    check_row_count(written, table.count())
-    return written
+
+    def encode(rows: DataFrame) -> DataFrame:
+        return key.encode(with_number(rows, column, "_number").drop(column), "_number").drop("_number")
+
+    return _write_row_for_row(table, encode, output_path)
 
 
 def decode_table(coded: DataFrame, key_path: str, output_path: str, column: str = "value") -> DataFrame:
@@ -57,8 +59,19 @@ def decode_table(coded: DataFrame, key_path: str, output_path: str, column: str
     check_apart_from([coded], output_path)
     check_apart(spark, [key_path], [output_path])
     check_free(coded, column)
-    written = write_table(read_key(spark, key_path).decode_extended(coded, value=column), output_path)
-    check_row_count(written, coded.count())
+    key = read_key(spark, key_path)
+    return _write_row_for_row(coded, lambda rows: key.decode_extended(rows, value=column), output_path)
+
+
+def _write_row_for_row(source: DataFrame, convert: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Write the converted ``source`` and check the row count. The source is counted as it passes, not read again."""
+    passing = Observation()
+    written = write_table(convert(source.observe(passing, F.expr("count(*) AS rows"))), path)
+    try:
+        check_row_count(written, passing.get["rows"])
+    except (LadderKeyError, Py4JJavaError):
+        # Ahead of a shuffle, Spark counts a repeated task twice and loses the count of an empty source.
+        check_row_count(written, source.count())
     return written
 
 
@@ -67,24 +80,23 @@ def report_decoding(restored: DataFrame, source: DataFrame, id_column: str, colu
 
     ``summary`` under ``report_path`` gets the greatest error, and ``shared_codes`` each code that stands for several
     numbers. Returns the restored rows with their ``error``, the table's ``max_error``, and the count of distinct
-    ``code_numbers`` that have their code.
+    ``code_numbers`` that have their code. The compared rows are stored once, so select the wanted columns beforehand.
     """
     check_apart_from([restored, source], report_path)
     check_free(restored, "error", "max_error", "code_numbers")
     originals = finite_numbers(source, column, id_column).toDF("_id", "_number").distinct()
     compared = look_up(restored.withColumn("_id", F.col(quoted(id_column))), originals, ["_id"], "left")
-    compared = compared.withColumn("error", F.expr(f"abs({quoted(column)} - _number)"))
+    compared = materialize(compared.drop("_id")).withColumn("error", F.expr(f"abs({quoted(column)} - _number)"))
     facts = "count(DISTINCT _number) AS code_numbers", "count(*) AS row_count", "max(error) AS max_error"
     codes = compared.where("code IS NOT NULL").groupBy("code").agg(*map(F.expr, facts))
     codes, measured = materialize_measured(codes, worst="max(max_error)", shared="count_if(code_numbers > 1)")
-    summary = "max(max_error) AS max_error", "count(*) AS codes", "count_if(code_numbers > 1) AS shared_codes"
-    write_table(codes.selectExpr(*summary), f"{report_path}/summary")
+    max_error = F.lit(measured["worst"]).cast("double")
+    counts = F.expr(f"{measured['row_count']}L AS codes"), F.expr(f"{measured['shared']}L AS shared_codes")
+    summary = restored.sparkSession.range(1, numPartitions=1).select(max_error.alias("max_error"), *counts)
+    write_table(summary, f"{report_path}/summary")
     shared = write_table(codes.where("code_numbers > 1"), f"{report_path}/shared_codes").select("code", "code_numbers")
-    added = {
-        "max_error": F.lit(measured["worst"]).cast("double"),
-        "code_numbers": F.expr("IF(code IS NULL, NULL, coalesce(code_numbers, 1))"),
-    }
-    compared = join_sized(compared.drop("_id", "_number"), Sized(shared, measured["shared"]), ["code"], "left")
+    added = {"max_error": max_error, "code_numbers": F.expr("IF(code IS NULL, NULL, coalesce(code_numbers, 1))")}
+    compared = join_sized(compared.drop("_number"), Sized(shared, measured["shared"]), ["code"], "left")
     return compared.withColumns(added)
 
 

@@ -21,7 +21,8 @@ def decode_table(spark: SparkSession, data_dir: str) -> DataFrame:
     amounts, folder = Tables(spark, data_dir).read("amounts"), run_folder(spark, "restored")
     coded = protect.encode_table(amounts, "value", DEFAULT_THRESHOLD, f"{folder}/key", f"{folder}/coded")
     restored = protect.decode_table(coded, f"{folder}/key", f"{folder}/restored")
-    judged = protect.report_decoding(restored, amounts, "record_id", "value", f"{folder}/report")
+    shown = restored.select("record_id", "account_id", "code", "value")
+    judged = protect.report_decoding(shown, amounts, "record_id", "value", f"{folder}/report")
     return judged.select("record_id", "account_id", "code", "value", "error", "max_error", "code_numbers")
 
 
