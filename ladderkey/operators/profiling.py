@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ladderkey.functions.formulas import curve_falls
 from ladderkey.functions.numbers import is_finite, with_number
 from ladderkey.operators.curve import curves_of
-from ladderkey.operators.joins import broadcast_if_small, join_sized
+from ladderkey.operators.joins import broadcast_if_small, join_sized, stacked
 from ladderkey.operators.ranking import count_by
 from ladderkey.operators.scaling import scale_buckets
 from ladderkey.operators.splitting import split_each
@@ -16,20 +16,35 @@ from ladderkey.workspace import Sized, materialize, materialize_sized
 
 
 def profile_text(rows: DataFrame, by: str, record: str) -> DataFrame:
-    """Per ``by`` and ``kind`` of the text ``value``, its rows, records, spellings and, if finite, its numbers."""
+    """Per ``by`` and ``kind`` of the text ``value``, its rows, records, spellings and, if finite, its numbers.
+
+    Several distinct counts in one aggregate would make each task hold a wide entry for every record, spelling and
+    number that it reads. So records and spellings are counted apart, and the numbers from the distinct spellings.
+    """
+    records = _with_kind(rows).groupBy(by, "kind").agg(F.expr(f"count(DISTINCT {record}) AS records"))
+    spellings = _with_kind(count_by(rows, by, "value"))
+    numbers = spellings.groupBy(by, "kind", "finite").agg(
+        F.expr("sum(cnt) AS cnt"), F.expr("count(value) AS spellings")
+    )
+    totals = (
+        "sum(cnt) AS row_count",
+        "sum(records) AS records",
+        "sum(spellings) AS spellings",
+        "nullif(count(finite), 0) AS distinct_values",
+        "min(finite) AS min_value",
+        "max(finite) AS max_value",
+    )
+    return stacked(numbers, records).groupBy(by, "kind").agg(*map(F.expr, totals))
+
+
+def _with_kind(rows: DataFrame) -> DataFrame:
+    """Add the ``kind`` of the text ``value`` and, as ``finite``, its number if it is a finite one."""
     parsed = with_number(rows, "value", "number", infinite=True)
     parsed = parsed.withColumn("finite", F.expr(f"IF({is_finite('number')}, number, NULL)"))
     kind = r"""CASE WHEN finite IS NOT NULL THEN 'finite'
                     WHEN number IS NOT NULL THEN 'infinite'
                     WHEN value RLIKE r'[^\x00-\x20]' THEN 'not_number' ELSE 'missing' END"""
-    return parsed.groupBy(by, F.expr(f"{kind} AS kind")).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"count(DISTINCT {record}) AS records"),
-        F.expr("count(DISTINCT value) AS spellings"),
-        F.expr("nullif(count(DISTINCT finite), 0) AS distinct_values"),
-        F.expr("min(finite) AS min_value"),
-        F.expr("max(finite) AS max_value"),
-    )
+    return parsed.withColumn("kind", F.expr(kind))
 
 
 def dataset_counts(entries: DataFrame) -> DataFrame:
